@@ -1,0 +1,36 @@
+"""Literals and small predicates."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(text: str) -> str:
+    """A string literal, safe for apostrophes and backslashes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_in(expression: str, values: Iterable[str]) -> str:
+    return f"{expression} IN ({', '.join(map(literal, values))})"
+
+
+def choose(expression: str, cases: Mapping[str, object], default: str = "NULL") -> str:
+    """The case, itself an expression, that the text value of `expression` selects."""
+    branches = " ".join(f"WHEN {literal(value)} THEN {result}" for value, result in cases.items())
+    return f"CASE {expression} {branches} ELSE {default} END"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` bound to `value`, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One aliased column per keyword, for `select` and `agg`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def nulls_last(*columns: str) -> str:
+    """A struct that holds the columns and sorts like them, each ascending with nulls last."""
+    return f"struct({', '.join(f'{column} IS NULL AS no_{column}, {column}' for column in columns)})"
