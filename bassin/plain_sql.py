@@ -1,0 +1,51 @@
+"""The jobs restated as plain DuckDB SQL, which the tests compare the Spark results with.
+
+Each statement is a file `<package>/sql/<name>.sql` beside the code that it restates. It may read
+other statements by name, as if they were tables, and use two shorthands:
+
+    {{whole nb_alloc}}                          that field of the JSON column `doc`, typed
+    {{mart_imbalance with stg_offers=other}}    that statement as a subquery, reading other tables
+"""
+
+import re
+from collections.abc import Mapping
+from pathlib import Path
+
+STATEMENTS = {file.stem: file for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+
+_TEXT = "json_extract_string(doc, '$.{0}')"
+_IS_NUMBER = rf"json_type(doc, '$.{{0}}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR {_TEXT} SIMILAR TO '-?\d+(\.\d+)?'"
+_FIELDS = {
+    "text": f"nullif({_TEXT}, '')",
+    "decimal": f"CASE WHEN {_IS_NUMBER} THEN try_cast({_TEXT} AS DOUBLE) END",
+    "whole": f"CASE WHEN {_IS_NUMBER} THEN try_cast(round(try_cast({_TEXT} AS DECIMAL(38, 15))) AS BIGINT) END",
+    "month": rf"CASE WHEN {_TEXT} SIMILAR TO '\d\d\d\d-\d\d' THEN try_cast({_TEXT} || '-01' AS DATE) END",
+}
+
+
+def statement(name: str) -> str:
+    """The named statement as one query over the input tables."""
+    return expand(f"SELECT * FROM {name}")
+
+
+def expand(query: str, instead: Mapping[str, str] | None = None) -> str:
+    """`query` after the definitions of the statements that it reads; `instead` swaps tables throughout."""
+    definitions: dict[str, str] = {}
+
+    def table(match: re.Match) -> str:
+        name = (instead or {}).get(match[2], match[2])
+        if name in STATEMENTS and name not in definitions:
+            definitions[name] = resolve(STATEMENTS[name].read_text(encoding="utf-8"))
+        return f"{match[1]} {name}"
+
+    def subquery(match: re.Match) -> str:
+        return f"({expand(f'SELECT * FROM {match[1]}', dict(swap.split('=') for swap in match[2].split()))})"
+
+    def resolve(text: str) -> str:
+        text = re.sub(r"\b(FROM|JOIN) (\w+)", table, text)
+        text = re.sub(r"\{\{(\w+) with ([^}]+)}}", subquery, text)
+        return re.sub(r"\{\{(\w+) ([\w.]+)}}", lambda match: _FIELDS[match[1]].format(match[2]), text)
+
+    body = resolve(query)
+    common = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())
+    return f"WITH {common}\nSELECT * FROM (\n{body}\n)" if definitions else body
