@@ -1,8 +1,13 @@
 """The four published datasets: their fields, their calendar and how their service pages them."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from enum import Enum
 
+from pyspark.sql import Column
+
+from bassin.functions.columns import choose
+
 
 class Kind(Enum):
     """What a JSON field is typed as."""
@@ -35,7 +40,13 @@ class Field:
 
 @dataclass(frozen=True)
 class Dataset:
-    """One source. `period`, `area` and `measure` name the fields that say when, where and how many."""
+    """One source.
+
+    `period`, `area` and `measure` name the fields that say when, where and how many. Its service
+    holds the years from `first_year` on, and sends `page_size` records at a time under
+    `records_key`; `dropped_keys` are removed from them as they are collected. The scheduled build
+    starts `hours_until_build` after the midnight that begins a collection day.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -65,6 +76,15 @@ class Dataset:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def only(self, *columns: str) -> "Dataset":
+        """The same source with just these fields. Spark cannot prune a JSON parse by itself."""
+        return replace(self, fields=tuple(map(self.field, columns)))
+
+    def with_text_periods(self) -> "Dataset":
+        """The same source with its months left as they were written, valid or not."""
+        fields = (replace(field, kind=Kind.TEXT) if field.kind is Kind.MONTH else field for field in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 BENEFITS = Dataset(
     name="benefits",
@@ -160,3 +180,8 @@ def dataset_named(name: str) -> Dataset:
         if dataset.name == name:
             return dataset
     raise ValueError(f"unknown source {name!r}; expected one of {[dataset.name for dataset in DATASETS]}")
+
+
+def per_source(value_of: Callable[[Dataset], object], datasets: Iterable[Dataset] = DATASETS) -> Column:
+    """For rows of mixed sources, the value or column that belongs to each row's `source_name`."""
+    return choose("source_name", {dataset.name: value_of(dataset) for dataset in datasets})

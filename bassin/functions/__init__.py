@@ -1,5 +1 @@
-"""Row-level building blocks.
-
-They take and return Spark SQL expression text, so one definition serves `selectExpr`, lambda
-bodies and catalog views alike, and all of them run in the JVM.
-"""
+"""Row-level building blocks. All are made of Spark's built-in functions, so they run in the JVM."""

@@ -1,21 +1,30 @@
-"""Ratios that are null on a null input or a zero divisor."""
+"""Ratios that are null on a null input or a zero divisor, and conditional aggregates."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def ratio(numerator: str, denominator: str, scale: int = 1, decimals: int | None = None) -> str:
+from bassin.functions.columns import ColumnOrName, as_column
+
+
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 1, decimals: int | None = None) -> Column:
     """`scale * numerator / denominator`, rounded half away from zero if `decimals` is given.
 
     Scaling comes before the one division, so an exact tie such as 23 / 160 = 14.375 % is still a
     tie when it is rounded.
     """
-    quotient = f"try_divide({scale}D * ({numerator}), {denominator})"
-    return quotient if decimals is None else f"round({quotient}, {decimals})"
+    quotient = F.try_divide(as_column(numerator) * float(scale), denominator)
+    return quotient if decimals is None else F.round(quotient, decimals)
+
+
+def percent_change(value: ColumnOrName, base: ColumnOrName, decimals: int | None = None) -> Column:
+    return ratio(as_column(value).cast("double") - as_column(base), base, scale=100, decimals=decimals)
 
 
-def percent_change(value: str, base: str, decimals: int | None = None) -> str:
-    return ratio(f"double({value}) - {base}", base, scale=100, decimals=decimals)
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """The sum over the rows that meet the condition; null if there is nothing to add."""
+    return F.sum(F.when(condition, as_column(value)))
 
 
-def array_median(values: str) -> str:
-    """The median of a short sorted array, null if it is empty."""
-    lower, upper = f"int((size({values}) - 1) DIV 2)", f"int(size({values}) DIV 2)"
-    return f"(get({values}, {lower}) + get({values}, {upper})) / 2"
+def last_loaded_where(condition: Column, value: ColumnOrName) -> Column:
+    """The value of the greatest `record_id` among the rows that meet the condition; null if there is none."""
+    return F.max_by(value, F.when(condition, F.col("record_id")))

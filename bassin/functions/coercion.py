@@ -1,27 +1,36 @@
-"""From the text of a JSON field to its column type. What does not fit becomes null."""
+"""From a JSON field to its column type. What does not fit becomes null.
 
-from bassin.datasets import Kind
+Nearly all numbers come as JSON numbers, which the parser reads directly. The record is opened a
+second time only for the others, such as a number in quotes or one that a double cannot hold exactly.
+"""
 
-_PLAIN_NUMBER = r"^-?\d+(\.\d+)?\z"
-_EXPONENT_NUMBER = r"^-?\d\.\d+E-?\d+\z"
-_MONTH = r"^(?!0000)\d{4}-(0[1-9]|1[0-2])\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from bassin.datasets import Field, Kind
 
-def coerce(text: str, kind: Kind, record: str) -> str:
-    """`text` as `kind`; `record` is the JSON text that the field was read from."""
-    if kind is Kind.TEXT:
-        return f"if({text} = '', NULL, {text})"
-    if kind is Kind.MONTH:
-        return f"if({text} RLIKE r'{_MONTH}', try_cast({text} AS DATE), NULL)"
-    if kind is Kind.WHOLE:
-        # Going through a decimal rounds half away from zero and keeps all 19 digits.
-        return f"if({_is_number(text, record)}, try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT), NULL)"
-    number = f"try_cast({text} AS DOUBLE)"
-    is_finite = f"(octet_length({text}) < 300 OR abs({number}) < double('inf'))"
-    return f"if({_is_number(text, record)} AND {is_finite}, {number}, NULL)"
+PARSED_AS = {Kind.TEXT: "string", Kind.MONTH: "string", Kind.DECIMAL: "double", Kind.WHOLE: "double"}
 
+_PLAIN_NUMBER = r"r'^-?\d+(\.\d+)?\z'"
 
-def _is_number(text: str, record: str) -> str:
-    """The parser prints very large and very small JSON numbers with an exponent; a string may not have one."""
-    unquoted = f"""NOT contains({record}, concat('"', {text}, '"'))"""
-    return f"({text} RLIKE r'{_PLAIN_NUMBER}' OR ({text} RLIKE r'{_EXPONENT_NUMBER}' AND {unquoted}))"
+# `value` is the field as parsed, and `text` is the field read again as text.
+_RULES = {
+    Kind.TEXT: "if({value} = '', NULL, {value})",
+    Kind.MONTH: """
+        CASE WHEN octet_length({value}) = 7 AND substr({value}, 5, 1) = '-' AND {value} >= '0001'
+             THEN try_cast({value} || '-01' AS DATE) END""",
+    Kind.DECIMAL: """
+        CASE WHEN abs({value}) < double('inf') THEN {value}
+             WHEN {text} RLIKE {plain} AND abs(try_cast({text} AS DOUBLE)) < double('inf')
+             THEN try_cast({text} AS DOUBLE) END""",
+    Kind.WHOLE: """
+        CASE WHEN abs({value}) < 1e15 THEN bigint(if({value} = rint({value}), {value}, round({value})))
+             WHEN {value} IS NOT NULL OR {text} RLIKE {plain}
+             THEN try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT) END""",
+}
+
+
+def coerce(field: Field, parsed: str, record: str) -> Column:
+    """The typed field. Column `record` has the JSON text, and column `parsed` its struct or null if it is invalid."""
+    text = f"get_json_object(if({parsed} IS NULL, NULL, {record}), '$.{field.path}')"
+    return F.expr(_RULES[field.kind].format(value=f"{parsed}.{field.path}", text=text, plain=_PLAIN_NUMBER))

@@ -1,74 +1,86 @@
-"""Strict handling of JSON text.
+"""Strict handling of JSON text. Two habits of Spark's JSON parser have to be worked around.
 
-Spark's JSON functions stop after the first value and ignore what follows, so two glued records
-would pass for one. Texts are therefore parsed inside an array that ends in a marker: a text is
-exactly one JSON value if the marker comes out second.
+It stops after the first value and ignores what follows, so two glued records would pass for one.
+A text is therefore *framed* as `[<text>,null]`, and is one JSON value if that null comes out second
+and last.
+
+Asked for a value as text, it drops the quotes of a string, so "7" and 7 look the same. Where that
+matters, strings are *marked* first by a space after every quote: they then all begin with a space,
+which no other value does.
 """
 
 from collections.abc import Iterable
 
-from bassin.functions.expressions import is_in, let
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bassin.functions.columns import ColumnOrName
+from bassin.operators.frames import with_column_once
 
-WHITE_SPACE = r"' \t\r\n'"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_MARKER = "__end_of_text__"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: str, fields: Iterable[str] = ()) -> str:
-    """A struct of `fields` ("name: type"), null unless the text is exactly one JSON object.
+def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, schema: str) -> DataFrame:
+    """Add the text parsed as `schema`, or null unless it is exactly one JSON value of that kind.
 
-    A field of another JSON type is null, except that a string field takes any value as its text.
+    A member of another JSON type is null, except that a string member takes any value as its text.
     """
-    schema = f"array<struct<{', '.join([*fields, f'{_MARKER}: boolean'])}>>"
-    framed = _parse_before_marker(text, f'{{"{_MARKER}": true}}', schema)
-    return let("framed", framed, f"if(size(framed) = 2 AND get(framed, 1).{_MARKER}, get(framed, 0), NULL)")
+    framed = F.col("_framed")
+    value = F.when((F.array_size(framed) == 2) & F.isnull(F.get(framed, 1)), F.get(framed, 0))
+    return with_column_once(rows, "_framed", _parse_framed(text, schema)).select(*rows.columns, value.alias(name))
 
 
-def is_json(text: str) -> str:
+def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON value of any type."""
-    framed = _parse_before_marker(text, f'"{_MARKER}"', "array<string>")
-    return f"(slice({framed}, 2, 2) <=> array('{_MARKER}'))"
-
+    return F.slice(_parse_framed(text, "string"), 2, 2).eqNullSafe(F.array(F.lit(None)))
 
-def array_elements(text: str) -> str:
-    """The JSON text of each element, null unless the text is exactly one JSON array."""
-    framed = _parse_before_marker(text, f'["{_MARKER}"]', "array<array<string>>")
-    elements = _requoted("get(framed, 0)", text, "$")
-    return let("framed", framed, f"if(slice(framed, 2, 2) = array(array('{_MARKER}')), {elements}, NULL)")
 
+def is_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one JSON object."""
+    nulls = F.transform(_parse_framed(text, "struct<_: string>"), lambda value: F.isnull(value))
+    return nulls.eqNullSafe(F.lit([False, True]))
 
-def member_elements(text: str, key: str) -> str:
-    """The JSON text of each element of the array that a valid object holds under `key`, else null."""
-    return let("member", f"from_json({text}, '{key} array<string>').{key}", _requoted("member", text, f"$.{key}"))
 
+def elements_as_json(elements: Column, text: Column, member: str | None = None) -> Column:
+    """The JSON text of `elements`, which were parsed as array<string> from `text` or from its `member`.
 
-def without_keys(text: str, keys: Iterable[str]) -> str:
-    """A valid JSON value less the given outer keys; all other members keep their order and type."""
-    plain = f"map_entries(from_json({text}, 'map<string, string>'))"
-    typed = f"map_values(from_json({text}, 'map<string, variant>'))"
-    member = f"concat(to_json(CAST(plain.key AS VARIANT)), ':', {_as_json('plain.value', 'typed')})"
-    members = f"zip_with({plain}, {typed}, (plain, typed) -> if({is_in('plain.key', keys)}, NULL, {member}))"
-    return f"if(startswith({text}, '{{'), concat('{{', array_join({members}, ','), '}}'), {text})"
+    The text is parsed again only if some element might have been a string.
+    """
+    look_like_objects = F.forall(elements, lambda element: F.isnull(element) | element.startswith('{"'))
+    may_quote_an_object = text.contains("{\\") | text.contains("\\u007")
+    if member is None:
+        marked = F.from_json(_mark_strings(text), "array<string>")
+    else:
+        marked = F.from_json(_mark_strings(text), f"` {member}` array<string>")[f" {member}"]
+    if_in_doubt = F.when(~look_like_objects | may_quote_an_object, marked).otherwise(F.array())
+    return F.zip_with(elements, if_in_doubt, _as_json)
+
+
+def without_keys(element: Column, keys: Iterable[str]) -> Column:
+    """One of the `elements_as_json` less the given outer keys; all other members keep their order and type."""
+    members = F.map_entries(F.from_json(_mark_strings(element), "map<string, string>"))
+    kept = F.filter(members, lambda member: ~member.key.isin([f" {key}" for key in keys]))
+    texts = F.transform(kept, lambda member: F.concat_ws(":", _quoted(member.key), _as_json(member.value, member.value)))
+    unmarked = F.replace(F.array_join(texts, ","), F.lit('" '), F.lit('"'))
+    return F.when(element.startswith("{"), F.concat(F.lit("{"), unmarked, F.lit("}"))).otherwise(element)
+
+
+def key_count(text: ColumnOrName) -> Column:
+    """The number of outer keys of a valid JSON value, null unless it is an object."""
+    return F.array_size(F.array_distinct(F.json_object_keys(text)))
 
 
-def key_count(text: str) -> str:
-    """The number of outer keys of a valid JSON value, null unless it is an object."""
-    return f"array_size(array_distinct(json_object_keys({text})))"
+def _parse_framed(text: ColumnOrName, schema: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
 
 
-def _parse_before_marker(text: str, marker: str, schema: str) -> str:
-    return f"from_json(concat('[', {text}, ',{marker}]'), '{schema}', {_STRICT})"
+def _mark_strings(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def _as_json(plain: str, typed: str) -> str:
-    """JSON text of a value read both as a string, which unquotes, and as a variant, which turns 7.0 into 7."""
-    return f"if(schema_of_variant({typed}) = 'STRING', to_json({typed}), coalesce({plain}, 'null'))"
+def _quoted(text: Column) -> Column:
+    return F.to_json(text.cast("variant"))
 
 
-def _requoted(elements: str, text: str, path: str) -> str:
-    """Elements as JSON text. The second parse is skipped when all of them are surely objects."""
-    all_objects = f"forall({elements}, element -> startswith(element, '{{') IS TRUE)"
-    no_brace_in_a_string = rf"""NOT contains({text}, '"{{') AND NOT contains({text}, r'"\u007')"""
-    typed = f"try_variant_get(try_parse_json({text}), '{path}', 'array<variant>')"
-    mixed = f"zip_with({elements}, coalesce({typed}, array()), (plain, typed) -> {_as_json('plain', 'typed')})"
-    return f"if({all_objects} AND {no_brace_in_a_string}, {elements}, {mixed})"
+def _as_json(value: Column, marked: Column) -> Column:
+    return F.when(marked.startswith(" "), _quoted(value)).otherwise(F.coalesce(value, F.lit("null")))

@@ -3,75 +3,83 @@
 from collections.abc import Sequence
 from string import Formatter
 
-# Label and folder layout per frequency, over the calendar parts below.
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from bassin.functions.columns import ColumnOrName, as_column
+
+# Archive label and folder path of each frequency, in terms of the calendar parts below.
 LAYOUTS = {
-    "hourly": ("{year}{month}{day}_{hour}", "year={year}/month={month}/day={day}/hour={hour}"),
-    "daily": ("{year}{month}{day}", "year={year}/month={month}/day={day}"),
-    "weekly": ("{year}_W{monday_week}", "year={year}/week={iso_week}"),
-    "monthly": ("{year}{month}", "year={year}/month={month}"),
-    "quarterly": ("{year}_Q{quarter}", "year={year}/quarter=Q{quarter}"),
-    "yearly": ("{year}", "year={year}"),
+    "hourly": ("{year:04}{month:02}{day:02}_{hour:02}", "year={year:04}/month={month:02}/day={day:02}/hour={hour:02}"),
+    "daily": ("{year:04}{month:02}{day:02}", "year={year:04}/month={month:02}/day={day:02}"),
+    "weekly": ("{year:04}_W{monday_week:02}", "year={year:04}/week={iso_week:02}"),
+    "monthly": ("{year:04}{month:02}", "year={year:04}/month={month:02}"),
+    "quarterly": ("{year:04}_Q{quarter}", "year={year:04}/quarter=Q{quarter}"),
+    "yearly": ("{year:04}", "year={year:04}"),
 }
 FREQUENCIES = tuple(LAYOUTS)
 
-# Expression and width of each calendar part; Monday weeks are 0 before the year's first Monday.
-_PARTS = {
-    "year": ("year({0})", 4),
-    "quarter": ("quarter({0})", 1),
-    "month": ("month({0})", 2),
-    "day": ("day({0})", 2),
-    "hour": ("hour({0})", 2),
-    "iso_week": ("weekofyear({0})", 2),
-    "monday_week": ("(dayofyear({0}) + 6 - weekday({0})) DIV 7", 2),
+
+def monday_week(day: ColumnOrName) -> Column:
+    """The week counted from the year's first Monday, and 0 before it."""
+    return F.floor((F.dayofyear(day) + 6 - F.weekday(day)) / 7)
+
+
+_CALENDAR_PARTS = {
+    "year": F.year,
+    "quarter": F.quarter,
+    "month": F.month,
+    "day": F.dayofmonth,
+    "hour": F.hour,
+    "iso_week": F.weekofyear,
+    "monday_week": monday_week,
 }
 
 
-def month_number(day: str) -> str:
-    """Months since year 0, so that consecutive calendar months differ by one."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+def period_label(moment: ColumnOrName, frequency: str) -> Column:
+    """The label that an archive made at `moment` carries in its name."""
+    return _render(_layout(frequency)[0], moment)
 
 
-def months_apart(earlier: str, later: str) -> str:
-    """Month boundaries crossed: 31 January to 1 February is one."""
-    return f"({month_number(later)} - {month_number(earlier)})"
+def period_folder(moment: ColumnOrName, frequency: str) -> Column:
+    """The partition folder that `moment` falls in."""
+    return _render(_layout(frequency)[1], moment)
 
 
-def months_around(series: Sequence[str], month: str, first: int, last: int) -> str:
-    """A window over the calendar months of a series from `first` to `last`, counted from the row's own."""
-    bounds = " AND ".join(f"{-offset} PRECEDING" if offset < 0 else f"{offset} FOLLOWING" for offset in (first, last))
-    return f"OVER (PARTITION BY {', '.join(series)} ORDER BY {month_number(month)} RANGE BETWEEN {bounds})"
+def month_number(day: ColumnOrName) -> Column:
+    """A running number, in which consecutive calendar months differ by one."""
+    return F.year(day) * 12 + F.month(day)
 
 
-def utc_time(instant: str) -> str:
-    """An instant as the zone-less UTC time that all tables use."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Month boundaries crossed: 31 January to 1 February is one."""
+    return month_number(later) - month_number(earlier)
 
 
-def seconds_between(earlier: str, later: str) -> str:
-    """Seconds, with their fraction, between two zone-less times."""
-    return f"double(CAST({later} - {earlier} AS DECIMAL(20, 6)))"
+def by_calendar_month(series: Sequence[str], month: str) -> WindowSpec:
+    """A window over each series whose `rangeBetween` counts calendar months, whether or not they have a row."""
+    return Window.partitionBy(*series).orderBy(month_number(month))
 
 
-def is_year(text: str) -> str:
-    """Whether a text is exactly four digits."""
-    return f"(length({text}) = 4 AND {text} NOT RLIKE '[^0-9]')"
+def four_digit_year(text: ColumnOrName) -> Column:
+    """The year that a text of exactly four digits states, else null."""
+    text = as_column(text)
+    return F.when(text.rlike(r"^\d{4}\z"), text.try_cast("int"))
 
 
-def weekdays_in_month(first_day: str) -> str:
-    """How many days of the month fall on Monday to Friday."""
-    start = f"weekday({first_day})"
-    end = f"({start} + day(last_day({first_day})))"
-    return f"(5 * ({end} DIV 7) + least({end} % 7, 5) - least({start}, 5))"
+def utc_time(instant: ColumnOrName) -> Column:
+    """An instant as the zone-less UTC time that all tables use."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
-def period_label(moment: str, frequency: str) -> str:
-    """The label that an archive made at `moment` carries in its name."""
-    return _render(_layout(frequency)[0], moment)
+def start_of_hour(time: ColumnOrName) -> Column:
+    """A zone-less time cut back to the hour. `date_trunc` would route it through the session's time zone."""
+    return as_column(time).cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def period_folder(moment: str, frequency: str) -> str:
-    """The partition folder that `moment` falls in."""
-    return _render(_layout(frequency)[1], moment)
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """Seconds, with their fraction, between two zone-less times."""
+    return (as_column(later) - as_column(earlier)).cast("decimal(20, 6)").cast("double")
 
 
 def _layout(frequency: str) -> tuple[str, str]:
@@ -80,9 +88,7 @@ def _layout(frequency: str) -> tuple[str, str]:
     return LAYOUTS[frequency]
 
 
-def _render(layout: str, moment: str) -> str:
-    pieces = []
-    for text, part, _, _ in Formatter().parse(layout):
-        expression, width = _PARTS[part]
-        pieces += [f"'{text}'", f"lpad(string({expression.format(moment)}), {width}, '0')"]
-    return f"concat({', '.join(pieces)})"
+def _render(layout: str, moment: ColumnOrName) -> Column:
+    pieces = list(Formatter().parse(layout))
+    pattern = "".join(f"{text}%{width}d" for text, _, width, _ in pieces)
+    return F.format_string(pattern, *(_CALENDAR_PARTS[part](moment) for _, part, _, _ in pieces))

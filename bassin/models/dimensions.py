@@ -1,34 +1,41 @@
 """The territory and age-band dimensions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import choose, is_in, literal, named, nulls_last
-from bassin.vocabulary import AGE_BAND_LABELS, MAIN_AGE_BANDS, WORKING_AGE_BANDS
+from bassin.functions.columns import choose, nulls_last
+from bassin.vocabulary import AGE_BAND_LABELS, MAIN_AGE_BANDS, TERRITORY_COLUMNS, WORKING_AGE_BANDS
 
-TERRITORY_COLUMNS = ("code_departement", "departement", "code_region", "region")
 _UNRANKED = 99
 
 
 def dim_territory(offers: DataFrame) -> DataFrame:
-    """One name and region per code seen in offers: the first by region code, name and region name."""
+    """One name and region per code seen in offers: the first by region code, name and region name.
+
+    The minimum of a struct needs a sort, so the offers are first reduced to their few distinct labels.
+    """
     return (
         offers.where("code_departement IS NOT NULL")
         .select(*TERRITORY_COLUMNS)
         .distinct()
         .groupBy("code_departement")
-        .agg(*named(label=f"min({nulls_last('code_region', 'departement', 'region')})"))
+        .agg(F.min(nulls_last("code_region", "departement", "region")).alias("label"))
         .select("code_departement", "label.departement", "label.code_region", "label.region")
     )
 
 
 def dim_age_band(population: DataFrame) -> DataFrame:
     """Each age code of the census, in display order. A code outside the main bands is its own label and comes last."""
-    labels = {band: literal(label) for band, label in AGE_BAND_LABELS.items()}
+    age = F.col("age")
     ranks = {band: rank for rank, band in enumerate(MAIN_AGE_BANDS, start=1)}
-    columns = named(
-        code_tranche_age="age",
-        libelle_tranche_age=choose("age", labels, default="age"),
-        est_population_active=f"({is_in('age', WORKING_AGE_BANDS)}) IS TRUE",
-        ordre_affichage=choose("age", ranks, default=str(_UNRANKED)),
+    return (
+        population.select(age)
+        .distinct()
+        .select(
+            age.alias("code_tranche_age"),
+            choose(age, AGE_BAND_LABELS).otherwise(age).alias("libelle_tranche_age"),
+            age.isin(*WORKING_AGE_BANDS).eqNullSafe(True).alias("est_population_active"),
+            choose(age, ranks).otherwise(_UNRANKED).alias("ordre_affichage"),
+        )
+        .orderBy("ordre_affichage", "code_tranche_age")
     )
-    return population.select("age").distinct().select(*columns).orderBy("ordre_affichage", "code_tranche_age")

@@ -1,50 +1,56 @@
 """Monthly figures set against the working-age population of their year.
 
 These models are SQL, because the warehouse keeps them as catalog views; the functions below run
-the same text over DataFrames.
+the same text over DataFrames. Like `lookup`, they join on a struct so that a hot territory can be
+split. The census has no null keys, so a null code or month matches nothing.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bassin.functions.arithmetic import ratio
-from bassin.functions.expressions import is_in, literal, named
-from bassin.functions.periods import is_year
+from bassin.functions.columns import sql_literal
 from bassin.operators.joins import lookup
-from bassin.vocabulary import CENSUS_TOTAL, COLLECTED_OFFERS, TOTAL, WORKING_AGE_BANDS
+from bassin.vocabulary import CENSUS_TOTAL, COLLECTED_OFFERS, TERRITORY, TERRITORY_MONTH, TOTAL, WORKING_AGE_BANDS
 
 # Collected offers of a stated job type; the published totals would count each offer twice.
-IS_COLLECTED_DETAIL = f"type_d_offre_d_emploi = {literal(COLLECTED_OFFERS)} AND type_d_emploi != '{TOTAL}'"
+IS_COLLECTED_DETAIL = f"type_d_offre_d_emploi = {sql_literal(COLLECTED_OFFERS)} AND type_d_emploi != '{TOTAL}'"
+
+CLAIMANT_RATE = "round(try_divide(100D * nb_alloc, population_active), 2)"
+OFFER_DENSITY = "round(try_divide(1000D * nb_offres_collectees, population_active), 4)"
+
+# What unemployment_rate carries over from a benefit record, and what offers_enriched groups by.
+CLAIMANT_FIGURES = ("nb_alloc", "nb_indemnises", "nb_od", "nb_reprises", "aj_moy", "depense")
+RATE_COLUMNS = ("annee_mois", "code_departement", "departement", "region", *CLAIMANT_FIGURES, "duree_moy")
+OFFER_GRAIN = ("date", "code_departement", "departement", "code_region", "region", "type_d_emploi", "qualification")
 
 ACTIVE_POPULATION = f"""
     SELECT geo AS code_departement, try_cast(time_period AS INT) AS annee, sum(obs_value_niveau) AS population_active
     FROM {{stg_population}}
-    WHERE sex = '{CENSUS_TOTAL}' AND {is_in("age", WORKING_AGE_BANDS)} AND geo IS NOT NULL AND {is_year("time_period")}
-    GROUP BY geo, time_period
+    WHERE sex = '{CENSUS_TOTAL}'
+      AND age IN ({", ".join(map(sql_literal, WORKING_AGE_BANDS))})
+      AND geo IS NOT NULL
+      AND length(time_period) = 4 AND time_period NOT RLIKE '[^0-9]'
+    GROUP BY ALL
 """
 
-CLAIMANT_RATE = ratio("nb_alloc", "population_active", scale=100, decimals=2)
-OFFER_DENSITY = ratio("nb_offres_collectees", "population_active", scale=1000, decimals=4)
-
 UNEMPLOYMENT_RATE = f"""
-    SELECT record_id, annee_mois, benefits.code_departement, departement, region,
-           nb_alloc, nb_indemnises, nb_od, nb_reprises, aj_moy, depense, duree_moy,
-           population_active, {CLAIMANT_RATE} AS taux_chomage_indemnise
-    FROM {{stg_benefits}} AS benefits
+    SELECT benefits.*, population_active, {CLAIMANT_RATE} AS taux_chomage_indemnise
+    FROM (SELECT record_id, {", ".join(RATE_COLUMNS)} FROM {{stg_benefits}}) AS benefits
     LEFT JOIN ({ACTIVE_POPULATION}) AS census
-      ON census.code_departement = benefits.code_departement AND census.annee = year(annee_mois)
+      ON struct(census.code_departement, census.annee) = struct(benefits.code_departement, year(annee_mois) AS annee)
 """
 
 OFFERS_ENRICHED = f"""
     SELECT collected.*, population_active, {OFFER_DENSITY} AS offres_pour_1000_actifs
     FROM (
-        SELECT date, code_departement, departement, code_region, region, type_d_emploi, qualification,
-               sum(nombre_d_offres_d_emploi) AS nb_offres_collectees
+        SELECT {", ".join(OFFER_GRAIN)}, sum(nombre_d_offres_d_emploi) AS nb_offres_collectees
         FROM {{stg_offers}}
         WHERE {IS_COLLECTED_DETAIL}
         GROUP BY ALL
     ) AS collected
     LEFT JOIN ({ACTIVE_POPULATION}) AS census
-      ON census.code_departement = collected.code_departement AND census.annee = year(date)
+      ON struct(census.code_departement, census.annee) = struct(collected.code_departement, year(date) AS annee)
 """
 
 
@@ -72,19 +78,12 @@ def rate_latest_census(benefits: DataFrame, working_age: DataFrame) -> DataFrame
     censuses = (
         working_age.where("population_active > 0")
         .groupBy("code_departement")
-        .agg(*named(censuses="collect_list(struct(annee, population_active))"))
+        .agg(F.collect_list(F.struct(F.col("annee").alias("census_year"), "population_active")).alias("censuses"))
     )
-    dated = benefits.dropna(subset=["code_departement", "annee_mois"])
+    so_far = F.filter("censuses", lambda census: census.census_year <= F.year("annee_mois"))
     return (
-        lookup(dated, censuses, ["code_departement"], "left")
-        .selectExpr("*", "array_max(filter(censuses, census -> census.annee <= year(annee_mois))) AS census")
-        .selectExpr(
-            "record_id",
-            "code_departement",
-            "annee_mois",
-            "nb_alloc",
-            "census.annee AS census_year",
-            "census.population_active",
-            f"{ratio('nb_alloc', 'census.population_active', scale=100)} AS rate",
-        )
+        lookup(benefits.dropna(subset=TERRITORY_MONTH), censuses, TERRITORY, "left")
+        .withColumn("census", F.array_max(so_far))
+        .select("record_id", *TERRITORY_MONTH, "nb_alloc", "census.*")
+        .withColumn("rate", ratio("nb_alloc", "population_active", scale=100))
     )

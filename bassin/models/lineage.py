@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from bassin.datasets import DATASETS, Dataset
 from bassin.models import dimensions, intermediate, marts
 from bassin.storage.warehouse import INTERMEDIATE, MARTS, STAGING, Warehouse
+from bassin.vocabulary import TERRITORY
 
 
 @dataclass(frozen=True)
 class Model:
-    """A model is staged from a `dataset`, kept as a `view` of its parents, or stored as their `transform`."""
+    """A model is staged from a `dataset`, kept as a `view` of its parents, or stored as their `transform`.
+
+    If its dependants all need the same `summary` of it, a build computes that once and gives them only that.
+    """
 
     name: str
     layer: str
@@ -20,36 +24,49 @@ class Model:
     dataset: Dataset | None = None
     view: str | None = None
     transform: Callable[..., DataFrame] | None = None
+    summary: Callable[[DataFrame], DataFrame] | None = None
     cluster_by: tuple[str, ...] = ()
 
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         return warehouse.replace(self.layer, self.name, rows, self.cluster_by)
 
+    def register(self, warehouse: Warehouse) -> DataFrame:
+        """Enter the stored table, or the view over its registered parents, in the session's catalog."""
+        if self.view is None:
+            return warehouse.register(self.layer, self.name)
+        tables = {parent: warehouse.sql_name(MODELS[parent].layer, parent) for parent in self.parents}
+        return warehouse.replace_view(self.layer, self.name, self.view.format(**tables))
+
+
+def _mart(name: str, transform: Callable[..., DataFrame], cluster_by: tuple[str, ...]) -> Model:
+    parents = ("unemployment_rate", "offers_enriched", "dim_territory")
+    return Model(name, MARTS, parents, transform=transform, cluster_by=cluster_by)
 
-_MART_PARENTS = ("unemployment_rate", "offers_enriched", "dim_territory")
-_BY_MONTH = ("annee_mois", "code_departement")
 
 # A model depends only on models of earlier waves, so those of one wave can be built side by side.
 WAVES = (
     tuple(Model(dataset.staging_model, STAGING, dataset=dataset) for dataset in DATASETS),
     (
         Model(
-            "unemployment_rate", INTERMEDIATE, ("stg_benefits", "stg_population"), view=intermediate.UNEMPLOYMENT_RATE
+            "unemployment_rate",
+            INTERMEDIATE,
+            ("stg_benefits", "stg_population"),
+            view=intermediate.UNEMPLOYMENT_RATE,
+        ),
+        Model(
+            "offers_enriched",
+            INTERMEDIATE,
+            ("stg_offers", "stg_population"),
+            view=intermediate.OFFERS_ENRICHED,
+            summary=marts.monthly_offers,
         ),
-        Model("offers_enriched", INTERMEDIATE, ("stg_offers", "stg_population"), view=intermediate.OFFERS_ENRICHED),
         Model("dim_territory", MARTS, ("stg_offers",), transform=dimensions.dim_territory),
         Model("dim_age_band", MARTS, ("stg_population",), transform=dimensions.dim_age_band),
     ),
     (
-        Model(
-            "mart_territory_snapshot",
-            MARTS,
-            _MART_PARENTS,
-            transform=marts.territory_snapshot,
-            cluster_by=marts.TERRITORY,
-        ),
-        Model("mart_imbalance", MARTS, _MART_PARENTS, transform=marts.imbalance, cluster_by=_BY_MONTH),
-        Model("mart_monthly_evolution", MARTS, _MART_PARENTS, transform=marts.monthly_evolution, cluster_by=_BY_MONTH),
+        _mart("mart_territory_snapshot", marts.territory_snapshot, cluster_by=TERRITORY),
+        _mart("mart_imbalance", marts.imbalance, cluster_by=("annee_mois", "code_departement")),
+        _mart("mart_monthly_evolution", marts.monthly_evolution, cluster_by=("annee_mois", "code_departement")),
     ),
 )
 

@@ -1,8 +1,8 @@
 """The analysis marts.
 
-All take the same three inputs: `rates` (the unemployment_rate model), `offers` (collected offers
-with `code_departement`, `date` and `nb_offres_collectees`, at any grain) and `territories` (the
-dimension). Both sides are reduced to territory and month before they meet, so no join fans out.
+All take the same three inputs: `rates` (the unemployment_rate model), `offers` (the result of
+`monthly_offers`) and `territories` (the dimension). The offers have one row per territory and month
+before they meet the rates, so no join fans out.
 """
 
 from collections.abc import Sequence
@@ -11,73 +11,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bassin.functions.arithmetic import percent_change, ratio
-from bassin.functions.expressions import named
-from bassin.models.dimensions import TERRITORY_COLUMNS
-from bassin.models.intermediate import OFFER_DENSITY
-from bassin.operators.frames import derive
+from bassin.models.intermediate import CLAIMANT_FIGURES, OFFER_DENSITY
 from bassin.operators.joins import lookup
 from bassin.operators.latest import latest
 from bassin.operators.ordering import with_previous
+from bassin.vocabulary import RATE, TERRITORY, TERRITORY_COLUMNS, TERRITORY_MONTH
 
-TERRITORY = ("code_departement",)
-TERRITORY_MONTH = ("code_departement", "annee_mois")
 EVOLUTION_COUNTS = ("nb_alloc", "nb_od", "nb_reprises")
 
-_PANEL_FIGURES = (
-    "nb_alloc",
-    "nb_indemnises",
-    "nb_od",
-    "nb_reprises",
-    "aj_moy",
-    "depense",
-    "population_active",
-    "taux_chomage_indemnise",
-)
+_PANEL_FIGURES = (*CLAIMANT_FIGURES, "population_active", RATE)
+
+
+def monthly_offers(collected: DataFrame) -> DataFrame:
+    """`nb_offres` per territory and month, from `nb_offres_collectees` at any finer grain."""
+    return (
+        collected.withColumnRenamed("date", "annee_mois")
+        .dropna(subset=TERRITORY_MONTH)
+        .groupBy(*TERRITORY_MONTH)
+        .agg(F.sum("nb_offres_collectees").alias("nb_offres"))
+    )
 
 
 def territory_snapshot(rates: DataFrame, offers: DataFrame, territories: DataFrame) -> DataFrame:
     """The latest figures of each known territory. Claimants and offers each have their own latest month."""
-    figures = ["population_active", "nb_alloc", "nb_indemnises", "taux_chomage_indemnise", "aj_moy", "depense"]
-    newest = latest(
-        rates.dropna(subset=TERRITORY_MONTH), TERRITORY, ["annee_mois", *figures], by="struct(annee_mois, record_id)"
-    )
-    newest_offers = latest(_monthly_offers(offers), TERRITORY, ["nb_offres"], by="annee_mois")
+    figures = ["annee_mois", "population_active", "nb_alloc", "nb_indemnises", RATE, "aj_moy", "depense"]
     return (
-        newest.join(territories, "code_departement")
-        .join(newest_offers, "code_departement", "left")
-        .selectExpr(
-            *TERRITORY_COLUMNS, "annee_mois AS derniere_periode", *figures, "nb_offres AS nb_offres_dernier_mois"
-        )
+        latest(rates.dropna(subset=TERRITORY_MONTH), TERRITORY, figures, by=F.struct("annee_mois", "record_id"))
+        .join(territories, "code_departement")
+        .join(latest(offers, TERRITORY, ["nb_offres"], by="annee_mois"), "code_departement", "left")
+        .select(*TERRITORY_COLUMNS, *figures, "nb_offres")
+        .withColumnsRenamed({"annee_mois": "derniere_periode", "nb_offres": "nb_offres_dernier_mois"})
     )
 
 
 def imbalance(rates: DataFrame, offers: DataFrame, territories: DataFrame) -> DataFrame:
     """Claimants per offer, and a score that raises this ratio by the unemployment rate."""
-    # The weight 1 + rate / 100 in basis points is a whole number, which keeps rounding ties exact.
-    weighted_claimants = "nb_alloc * rint(10000 + 100 * taux_chomage_indemnise)"
-    return _distinct_figures(rates, offers, territories, ["nb_alloc"]).selectExpr(
+    # The weight 1 + rate / 100 is a whole number of basis points, which keeps rounding ties exact.
+    weighted_claimants = F.col("nb_alloc") * F.rint(10_000 + 100 * F.col(RATE))
+    return _distinct_figures(rates, offers, territories, ["nb_alloc"]).select(
         "annee_mois",
         *TERRITORY_COLUMNS,
         "nb_alloc",
         "nb_offres",
-        "taux_chomage_indemnise",
+        RATE,
         "population_active",
-        f"{ratio('nb_alloc', 'nb_offres', decimals=2)} AS ratio_demandeurs_offres",
-        f"{ratio(weighted_claimants, '10000D * nb_offres', decimals=4)} AS score_desequilibre",
+        ratio("nb_alloc", "nb_offres", decimals=2).alias("ratio_demandeurs_offres"),
+        ratio(weighted_claimants, 10_000.0 * F.col("nb_offres"), decimals=4).alias("score_desequilibre"),
     )
 
 
 def monthly_series(rates: DataFrame, offers: DataFrame, territories: DataFrame) -> DataFrame:
     """The rows of the evolution mart, without the two columns that need them sorted."""
-    figures = _distinct_figures(rates, offers, territories, EVOLUTION_COUNTS)
-    return figures.withColumnRenamed("nb_offres", "nb_offres_collectees").selectExpr(
-        "annee_mois",
-        *TERRITORY_COLUMNS,
-        *EVOLUTION_COUNTS,
-        "taux_chomage_indemnise",
-        "population_active",
-        "nb_offres_collectees",
-        f"{OFFER_DENSITY} AS offres_pour_1000_actifs",
+    return (
+        _distinct_figures(rates, offers, territories, EVOLUTION_COUNTS)
+        .withColumnRenamed("nb_offres", "nb_offres_collectees")
+        .select("annee_mois", *TERRITORY_COLUMNS, *EVOLUTION_COUNTS, RATE, "population_active", "nb_offres_collectees")
+        .withColumn("offres_pour_1000_actifs", F.expr(OFFER_DENSITY))
     )
 
 
@@ -85,9 +74,8 @@ def monthly_evolution(rates: DataFrame, offers: DataFrame, territories: DataFram
     """Each territory's series, with offer density and the change since its preceding row, even across a gap."""
     order = [F.asc_nulls_last(column) for column in ("annee_mois", *EVOLUTION_COUNTS)]
     series = monthly_series(rates, offers, territories)
-    return derive(
-        with_previous(series, "nb_alloc_mois_precedent", "nb_alloc", order, within=TERRITORY),
-        evolution_alloc_pct=percent_change("nb_alloc", "nb_alloc_mois_precedent", decimals=2),
+    return with_previous(series, "nb_alloc_mois_precedent", "nb_alloc", order, within=TERRITORY).withColumn(
+        "evolution_alloc_pct", percent_change("nb_alloc", "nb_alloc_mois_precedent", decimals=2)
     )
 
 
@@ -100,21 +88,12 @@ def territory_month_panel(rates: DataFrame, offers: DataFrame, territories: Data
     """The `rate_panel` with the region and the month's offers, counted once. Unknown territories stay."""
     return (
         rate_panel(rates)
-        .join(_monthly_offers(offers), list(TERRITORY_MONTH), "left")
+        .join(offers, list(TERRITORY_MONTH), "left")
         .join(territories.select("code_departement", "code_region"), "code_departement", "left")
         .select(*TERRITORY_MONTH, "code_region", *_PANEL_FIGURES, "nb_offres")
     )
 
 
-def _monthly_offers(offers: DataFrame) -> DataFrame:
-    return (
-        offers.withColumnRenamed("date", "annee_mois")
-        .dropna(subset=TERRITORY_MONTH)
-        .groupBy(*TERRITORY_MONTH)
-        .agg(*named(nb_offres="sum(nb_offres_collectees)"))
-    )
-
-
 def _distinct_figures(rates: DataFrame, offers: DataFrame, territories: DataFrame, counts: Sequence[str]) -> DataFrame:
     """One row per known territory, month and distinct `counts`, with the month's offers.
 
@@ -125,12 +104,10 @@ def _distinct_figures(rates: DataFrame, offers: DataFrame, territories: DataFram
         rates.where("code_departement IS NOT NULL")
         .groupBy(*TERRITORY_MONTH, *counts)
         .agg(
-            *named(
-                copies="count(*)",
-                taux_chomage_indemnise="max(taux_chomage_indemnise)",
-                population_active="max(population_active)",
-            )
+            F.count("*").alias("copies"),
+            F.max(RATE).alias(RATE),
+            F.max("population_active").alias("population_active"),
         )
     )
-    with_offers = lookup(merged, _monthly_offers(offers), TERRITORY_MONTH, "left")
-    return lookup(derive(with_offers, nb_offres="nb_offres * copies").drop("copies"), territories, TERRITORY)
+    known = lookup(lookup(merged, offers, TERRITORY_MONTH, "left"), territories, TERRITORY)
+    return known.withColumn("nb_offres", F.col("nb_offres") * F.col("copies"))

@@ -1,16 +1,24 @@
-"""The models computed straight from the raw tables, for questions that need no warehouse."""
+"""The models computed straight from the raw tables, for questions that need no warehouse.
 
-from functools import cached_property
+Parsing JSON is most of the cost of any of them, so each asks only for the fields and records that it uses.
+"""
+
+from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, JOBSEEKERS, OFFERS, POPULATION, Dataset
-from bassin.functions.expressions import named
 from bassin.models import dimensions, intermediate, marts
-from bassin.models.staging import stage
-from bassin.operators.parallelism import concurrently
+from bassin.models.intermediate import IS_COLLECTED_DETAIL, OFFER_GRAIN, RATE_COLUMNS
+from bassin.models.staging import mentioning, stage
+from bassin.operators.parallelism import concurrently, side_by_side
 from bassin.sources.snapshots import Records, raw_records
 from bassin.storage.scratch import checkpoint, materialize
+from bassin.vocabulary import CENSUS_TOTAL, COLLECTED_OFFERS, TERRITORY_COLUMNS, WORKING_AGE_BANDS
+
+_OFFER_COUNT = ("type_d_offre_d_emploi", "type_d_emploi", OFFERS.measure)
 
 
 class Models:
@@ -19,6 +27,9 @@ class Models:
     def __init__(self, spark: SparkSession, records: Records):
         self._spark = spark
         self._records = records
+        self._kept: dict[Dataset, DataFrame] = {}
+        self._shared_inputs: tuple[DataFrame, DataFrame, DataFrame] | None = None
+        self._lock = Lock()
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, snapshots: str = "current") -> "Models":
@@ -27,81 +38,105 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def keeping(self, *names: str) -> "Models":
-        """Compute the named models now, so that several readers of one do not each parse its JSON."""
-        stored = concurrently(self._spark, lambda name: materialize(self[name]), names)
-        vars(self).update(zip(names, stored))
+    def keeping(self, *datasets: Dataset) -> "Models":
+        """Stage these sources now, so that several readers of one do not each parse its JSON."""
+        staged = concurrently(self._spark, lambda dataset: materialize(self.staged(dataset)), datasets)
+        self._kept.update(zip(datasets, staged))
         return self
 
-    @cached_property
+    def staged(self, dataset: Dataset, *columns: str, needs: Sequence[Sequence[str]] = ()) -> DataFrame:
+        """A source's `record_id` and typed `columns`, or all of them.
+
+        A caller that goes on to keep only the rows with one of the values of each list in `needs`
+        says so here, and most other records are then skipped unparsed.
+        """
+        columns = tuple(dict.fromkeys(columns or dataset.columns))
+        if dataset in self._kept:
+            return self._kept[dataset].select("record_id", *columns)
+        raw = self._records(dataset)
+        for values in needs:
+            raw = mentioning(raw, values)
+        return stage(raw, dataset.only(*columns))
+
+    def collected_offers(self, *columns: str) -> DataFrame:
+        """The staged offers that were collected and have a job type of their own, with at least these columns."""
+        return self.staged(OFFERS, *columns, *_OFFER_COUNT, needs=[[COLLECTED_OFFERS]]).where(IS_COLLECTED_DETAIL)
+
+    @property
     def stg_benefits(self) -> DataFrame:
-        return self._stage(BENEFITS)
+        return self.staged(BENEFITS)
 
-    @cached_property
+    @property
     def stg_offers(self) -> DataFrame:
-        return self._stage(OFFERS)
+        return self.staged(OFFERS)
 
-    @cached_property
+    @property
     def stg_jobseekers(self) -> DataFrame:
-        return self._stage(JOBSEEKERS)
+        return self.staged(JOBSEEKERS)
 
-    @cached_property
+    @property
     def stg_population(self) -> DataFrame:
-        return self._stage(POPULATION)
+        return self.staged(POPULATION)
 
-    @cached_property
+    @property
     def active_population(self) -> DataFrame:
-        return intermediate.active_population(self.stg_population)
+        return intermediate.active_population(self._working_age_census())
 
-    @cached_property
+    @property
     def unemployment_rate(self) -> DataFrame:
-        return intermediate.unemployment_rate(self.stg_benefits, self.stg_population)
+        return intermediate.unemployment_rate(self.staged(BENEFITS, *RATE_COLUMNS), self._working_age_census())
 
-    @cached_property
+    @property
     def offers_enriched(self) -> DataFrame:
-        return intermediate.offers_enriched(self.stg_offers, self.stg_population)
+        return intermediate.offers_enriched(self.collected_offers(*OFFER_GRAIN), self._working_age_census())
 
-    @cached_property
+    @property
     def dim_territory(self) -> DataFrame:
-        return dimensions.dim_territory(self.stg_offers)
+        return dimensions.dim_territory(self.staged(OFFERS, *TERRITORY_COLUMNS))
 
-    @cached_property
+    @property
     def dim_age_band(self) -> DataFrame:
-        return dimensions.dim_age_band(self.stg_population)
+        return dimensions.dim_age_band(self.staged(POPULATION, "age"))
 
-    @cached_property
+    @property
     def mart_territory_snapshot(self) -> DataFrame:
-        return marts.territory_snapshot(*self._mart_inputs)
+        return marts.territory_snapshot(*self.mart_inputs())
 
-    @cached_property
+    @property
     def mart_imbalance(self) -> DataFrame:
-        return marts.imbalance(*self._mart_inputs)
+        return marts.imbalance(*self.mart_inputs())
 
-    @cached_property
+    @property
     def mart_monthly_evolution(self) -> DataFrame:
-        return marts.monthly_evolution(*self._mart_inputs)
+        return marts.monthly_evolution(*self.mart_inputs())
 
-    @cached_property
+    @property
     def monthly_series(self) -> DataFrame:
-        return marts.monthly_series(*self._mart_inputs)
-
-    @cached_property
-    def rate_panel(self) -> DataFrame:
-        return marts.rate_panel(self.unemployment_rate)
+        return marts.monthly_series(*self.mart_inputs())
 
-    @cached_property
+    @property
     def territory_month_panel(self) -> DataFrame:
-        return marts.territory_month_panel(*self._mart_inputs)
-
-    @cached_property
-    def _mart_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Rates, offers and territories. One pass over the offers, the largest source, yields both of the latter."""
-        offers = checkpoint(
-            self.stg_offers.groupBy(*dimensions.TERRITORY_COLUMNS, "date").agg(
-                *named(nb_offres_collectees=f"sum(if({intermediate.IS_COLLECTED_DETAIL}, {OFFERS.measure}, NULL))")
+        return marts.territory_month_panel(*self.mart_inputs())
+
+    def mart_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Rates, monthly offers and territories. One pass over the offers, the largest source, serves all marts."""
+        with self._lock:
+            if self._shared_inputs is None:
+                offers, rates = side_by_side(self._spark, self._offers_by_label, lambda: self.unemployment_rate)
+                monthly = marts.monthly_offers(offers.where("is_collected"))
+                self._shared_inputs = rates, monthly, dimensions.dim_territory(offers)
+            return self._shared_inputs
+
+    def _offers_by_label(self) -> DataFrame:
+        is_collected = F.expr(IS_COLLECTED_DETAIL)
+        return checkpoint(
+            self.staged(OFFERS, *TERRITORY_COLUMNS, "date", *_OFFER_COUNT)
+            .groupBy(*TERRITORY_COLUMNS, "date")
+            .agg(
+                F.bool_or(is_collected).alias("is_collected"),
+                F.sum(F.when(is_collected, F.col(OFFERS.measure))).alias("nb_offres_collectees"),
             )
         )
-        return self.unemployment_rate, offers, dimensions.dim_territory(offers)
 
-    def _stage(self, dataset: Dataset) -> DataFrame:
-        return stage(self._records(dataset), dataset)
+    def _working_age_census(self) -> DataFrame:
+        return self.staged(POPULATION, needs=[[CENSUS_TOTAL], WORKING_AGE_BANDS])

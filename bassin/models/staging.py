@@ -1,101 +1,89 @@
 """Typing raw JSON records into the columns that their dataset declares.
 
 A missing field, a JSON null, an empty string and every field of a record that is not a valid
-JSON object are null. Text is kept as it is, and a value that does not fit its type becomes null.
+JSON object are null. Text is kept as it is. A number may come in quotes, and a whole number is
+rounded half away from zero. A month must be written YYYY-MM. What does not fit becomes null.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bassin.datasets import Dataset, Field, Kind
-from bassin.functions.coercion import coerce
-from bassin.functions.expressions import let
-from bassin.functions.json_text import parse_object
-from bassin.operators.frames import derive_once
+from bassin.datasets import Dataset, Kind
+from bassin.functions.coercion import PARSED_AS, coerce
+from bassin.functions.columns import ColumnOrName, first_that_holds
+from bassin.functions.json_text import with_parsed
 from bassin.operators.parallelism import spread
 
 PARSED = "_record"
 
 
 def stage(
-    raw: DataFrame,
-    dataset: Dataset,
-    carry: Sequence[str] = ("record_id",),
-    strict: bool = False,
-    periods_as_text: bool = False,
+    raw: DataFrame, dataset: Dataset, carry: Sequence[ColumnOrName] = ("record_id",), strict: bool = False
 ) -> DataFrame:
     """One typed row per row of a raw table, after its `carry` columns."""
-    return type_records(spread(raw, "record_id"), dataset, carry, strict, periods_as_text)
+    return type_records(spread(raw, "record_id"), dataset, carry, strict)
 
 
 def type_records(
-    records: DataFrame, dataset: Dataset, carry: Sequence[str], strict: bool = False, periods_as_text: bool = False
+    records: DataFrame, dataset: Dataset, carry: Sequence[ColumnOrName], strict: bool = False
 ) -> DataFrame:
     """Type the JSON text in `raw_data`, in a batch or a stream.
 
     In `strict` mode the job fails, naming the column, at a record or value that cannot be typed.
     """
     parsed = parse_records(records, dataset)
-    fields = [_as_text(field) if periods_as_text and field.kind is Kind.MONTH else field for field in dataset.fields]
     if strict:
-        fault = f"if({PARSED} IS NULL, 'the record', {untypable_column(fields)})"
-        message = f"concat('{dataset.name}: cannot type ', {fault}, ' of ', coalesce(raw_data, 'null'))"
-        parsed = parsed.where(f"if({fault} IS NULL, true, raise_error({message}))")
-    return parsed.selectExpr(*carry, *typed_columns(fields))
+        fault = F.when(F.isnull(PARSED), "the record").otherwise(untypable_column(dataset))
+        message = F.format_string(f"{dataset.name}: cannot type %s of %s", fault, "raw_data")
+        parsed = parsed.where(F.when(fault.isNull(), True).otherwise(F.raise_error(message)))
+    return parsed.select(*carry, *typed_columns(dataset))
 
 
-def parse_records(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add the struct `PARSED`, which has the text of each declared field and is null unless the record is an object."""
-    return derive_once(records, PARSED, _parsed(dataset.fields))
+def mentioning(raw: DataFrame, values: Iterable[str]) -> DataFrame:
+    """The records that may have one of the text values, found without parsing them.
+
+    A record can hold a value only by spelling it out or by using an escape, so this loses none
+    that a filter on the typed column keeps. That filter still has to follow.
+    """
+    text = F.col("raw_data")
+    is_candidate = text.contains("\\")
+    for value in values:
+        is_candidate = text.contains(value) | is_candidate
+    return raw.where(is_candidate)
 
 
-def headline(dataset: Dataset) -> str:
-    """When, where and how many, as a struct that has the same shape for the `raw_data` of every source."""
-    period, area, measure = map(dataset.field, (dataset.period, dataset.area, dataset.measure))
-    values = f"{_typed(_as_text(period))} AS period_text, {_typed(area)} AS area_text"
-    return let(PARSED, _parsed([period, area, measure]), f"struct({values}, double({_typed(measure)}) AS main_value)")
+def parse_records(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add the struct `PARSED`, which has the declared fields and is null unless the record is a JSON object."""
+    members: dict = {}
+    for field in dataset.fields:
+        *parents, key = field.path.split(".")
+        level = members
+        for parent in parents:
+            level = level.setdefault(parent, {})
+        level[key] = PARSED_AS[field.kind]
+    return with_parsed(records, PARSED, "raw_data", _as_schema(members))
 
 
-def typed_columns(fields: Iterable[Field]) -> list[str]:
-    return [f"{_typed(field)} AS {field.name}" for field in fields]
+def typed_columns(dataset: Dataset) -> list[Column]:
+    """The declared columns of parsed records."""
+    return [coerce(field, PARSED, "raw_data").alias(field.name) for field in dataset.fields]
 
 
-def untypable_column(fields: Iterable[Field]) -> str:
-    """The name of the first column that has a value but not one of its type, else null."""
-    return first_column_where(
+def untypable_column(dataset: Dataset) -> Column:
+    """Of parsed records, the alphabetically first column that has a value but not one of its type, else null."""
+    return first_that_holds(
         {
-            field.name: f"{PARSED}.{field.path} != '' AND {_typed(field)} IS NULL"
-            for field in fields
+            field.name: F.isnull(coerce(field, PARSED, "raw_data"))
+            & (F.get_json_object("raw_data", f"$.{field.path}") != "")
+            for field in map(dataset.field, sorted(dataset.columns))
             if field.kind is not Kind.TEXT
         }
     )
 
 
-def first_column_where(conditions: Mapping[str, str]) -> str:
-    """The alphabetically first column name whose condition holds, else null."""
-    branches = " ".join(f"WHEN {conditions[name]} THEN '{name}'" for name in sorted(conditions))
-    return f"CASE {branches} END" if conditions else "string(NULL)"
-
-
-def _parsed(fields: Iterable[Field]) -> str:
-    return parse_object("raw_data", _members([field.path.split(".") for field in fields]))
-
-
-def _typed(field: Field) -> str:
-    return coerce(f"{PARSED}.{field.path}", field.kind, "raw_data")
-
-
-def _as_text(field: Field) -> Field:
-    return Field(field.name, Kind.TEXT, field.nested_path)
-
-
-def _members(paths: list[list[str]]) -> list[str]:
-    """Schema members that read the value at each path as text."""
-    below: dict[str, list[list[str]]] = {}
-    for key, *rest in paths:
-        below.setdefault(key, []).extend([rest] if rest else [])
-    return [
-        f"`{key}`: struct<{', '.join(_members(rests))}>" if rests else f"`{key}`: string"
-        for key, rests in below.items()
-    ]
+def _as_schema(member: dict | str) -> str:
+    if isinstance(member, str):
+        return member
+    return "struct<" + ", ".join(f"`{key}`: {_as_schema(value)}" for key, value in member.items()) + ">"

@@ -1,28 +1,40 @@
 """Comparing two states of a keyed table, and bringing the older one up to date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bassin.operators.joins import lookup
 
 
 def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key of either side: the keys, which must not be null, and each side's row as `old` and `new`."""
-    sides = old.selectExpr(*keys, "struct(*) AS old"), new.selectExpr(*keys, "struct(*) AS new")
-    return sides[0].join(sides[1], list(keys), "full")
+    """One row per key of either side, with each side's other columns as the structs `old` and `new`.
+
+    Keys must be unique on each side and not null. The struct of a side that lacks the key is null.
+    """
+
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*keys, F.struct(*(column for column in side.columns if column not in keys)).alias(name))
+
+    return packed(old, "old").join(packed(new, "new"), list(keys), "full")
 
 
-def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], is_updated: str) -> DataFrame:
+def change_feed(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], differs: Callable[[Column, Column], Column]
+) -> DataFrame:
     """The rows to insert, update or delete, with their `change_type`; a deleted row has its old values.
 
-    Null keys are equal. `is_updated` is a condition on the structs `old` and `new` of a key that
-    both sides have.
+    Null keys are equal. `differs` compares the old and the new row of a key that both sides have.
     """
-    old, new = (side.selectExpr("*", f"struct({', '.join(keys)}) AS _key") for side in (old, new))
-    change = f"CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' WHEN {is_updated} THEN 'update' END"
-    changes = pair_up(old, new, ["_key"]).selectExpr("coalesce(new, old) AS _values", f"{change} AS change_type")
-    return changes.where("change_type IS NOT NULL").select("_values.*", "change_type").drop("_key")
+    key, before, after = F.struct(*keys).alias("_key"), F.col("old"), F.col("new")
+    change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").when(differs(before, after), "update")
+    return (
+        pair_up(old.select("*", key), new.select("*", key), ["_key"])
+        .select(F.coalesce(after, before).alias("row"), change.alias("change_type"))
+        .where("change_type IS NOT NULL")
+        .select("row.*", "change_type")
+    )
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

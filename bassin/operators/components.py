@@ -5,8 +5,8 @@ grows with the logarithm of the longest chain, and no step gathers a node's neig
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
 from bassin.operators.joins import lookup
 from bassin.storage.scratch import checkpoint
 
@@ -33,19 +33,19 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(*named(degree="count(*)", smaller="count_if(neighbour < node)"))
-    return nodes.where("smaller > 0 AND degree > 1").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
+    return nodes.where("smallest < node AND degree > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node that it knows."""
-    smallest = edges.groupBy("node").agg(*named(smallest="min(neighbour)")).withColumnRenamed("node", "neighbour")
+    smallest = edges.groupBy("node").agg(F.min("neighbour").alias("smallest")).withColumnRenamed("node", "neighbour")
     moved = lookup(edges, smallest, ["neighbour"], "left")
     return moved.selectExpr("node", "coalesce(smallest, neighbour) AS neighbour").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(*named(smallest="min(neighbour)"))
+    smallest = edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
     moved = lookup(edges, smallest, ["node"])
     return moved.selectExpr("if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour").distinct()

@@ -1,33 +1,36 @@
 """Small conveniences for shaping plans."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from bassin.functions.expressions import literal
 
-
-def derive(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add or replace columns, given as SQL expressions."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
-
-
-def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed exactly once per row.
 
     Catalyst copies a projected expression into every filter that it pushes below the projection,
-    which would parse each JSON text several times. Nothing is pushed through a generator.
+    which would parse each JSON text several times. It pushes no such filter through a generator.
     """
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
-def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the frames, after a first column that tells which frame each came from."""
-    return stack(frame.selectExpr(f"{literal(label)} AS {column}", "*") for label, frame in frames.items())
+    return union_all(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few bookkeeping rows in one partition, sent through Arrow so that no Python worker has to start."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bassin.storage.scratch import checkpoint
+
 # At most this many narrow rows, some tens of megabytes, are ever broadcast on purpose.
 BROADCAST_ROW_LIMIT = 500_000
 
+_SALTS = 32
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a `dimension` of one row per key. A null key matches a null key.
@@ -17,13 +21,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     later step relies on. Joining on a struct of the keys guarantees that, even where a side was
     just aggregated by the same keys.
     """
-    key = F.struct(*keys)
-    return facts.withColumn("_key", key).join(dimension.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+    key = F.struct(*keys).alias("_key")
+    values = [column for column in dimension.columns if column not in keys]
+    return facts.select("*", key).join(dimension.select(key, *values), "_key", how).drop("_key")
 
 
-def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count narrow stored rows and mark them for broadcast if few, so that the wide side is not shuffled."""
-    return F.broadcast(stored) if stored.count() <= row_limit else stored
+def broadcast_if_small(narrow: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Compute and count narrow rows, and mark them for broadcast if few, so that the wide side is not shuffled."""
+    narrow = checkpoint(narrow)
+    return F.broadcast(narrow) if narrow.count() <= row_limit else narrow
 
 
 def salted_lookup(
@@ -36,7 +42,6 @@ def salted_lookup(
     """
     if stored.count() <= row_limit:
         return facts.join(F.broadcast(stored), list(keys))
-    salts = 32
-    copies = stored.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    salted = facts.selectExpr("*", f"pmod(hash({salt_from}), {salts}) AS _salt")
+    copies = stored.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(salt_from), F.lit(_SALTS)))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
+from bassin.functions.columns import ColumnOrName
 
 
-def latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str], by: str = "record_id") -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], values: Sequence[str], by: ColumnOrName = "record_id") -> DataFrame:
     """The keys, with the `values` of their row of greatest `by`, which must not tie within a key.
 
     As an aggregation, this reduces a key to one row per task before the shuffle.
     """
-    return rows.groupBy(*keys).agg(*named(**{value: f"max_by({value}, {by})" for value in values}))
+    return rows.groupBy(*keys).agg(*(F.max_by(value, by).alias(value) for value in values))

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
-from bassin.operators.frames import derive
 from bassin.operators.joins import lookup
 from bassin.storage.scratch import checkpoint
 
@@ -27,8 +26,12 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> Data
     """For (id, vector) points, the `k` nearest others of each, as (id, rank, neighbour, distance)."""
     points = checkpoint(points)
     # Equal points search once, as one site. A site needs k + 1 of its ids, one of which may be the asker's own.
-    ranked = derive(points, rank="row_number() OVER (PARTITION BY vector ORDER BY id)").where(f"rank <= {k + 1}")
-    sites = checkpoint(ranked.groupBy("vector").agg(*named(ids="array_sort(collect_list(id))")))
+    sites = checkpoint(
+        points.withColumn("rank", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+        .where(F.col("rank") <= k + 1)
+        .groupBy("vector")
+        .agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    )
     if (site_count := sites.count()) == 0:
         return points.selectExpr("id", "0 AS rank", "id AS neighbour", "0D AS distance")
     cells = _sampled_cells(sites, site_count, cell_size)
@@ -47,12 +50,13 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> Data
     residents = checkpoint(sites.mapInPandas(settle, "vector array<double>, ids array<string>, cell int"))
     at_home = checkpoint(_search(residents, residents.selectExpr("vector", "cell AS home", "cell"), k + 1))
     away = _search(residents, at_home.mapInPandas(travel, "vector array<double>, home int, cell int"), k + 1)
-    best = f"slice(array_sort(flatten(collect_list(arrays_zip(distances, neighbours)))), 1, {k + 1})"
-    found = at_home.unionByName(away).groupBy("vector").agg(*named(best=best))
+    candidates = F.flatten(F.collect_list(F.arrays_zip("distances", "neighbours")))
+    found = at_home.unionByName(away).groupBy("vector").agg(F.slice(F.sort_array(candidates), 1, k + 1).alias("best"))
+    others = F.filter("best", lambda match: match.neighbours != F.col("id"))
     return (
         lookup(points, found, ["vector"])
-        .selectExpr("id", f"posexplode(slice(filter(best, match -> match.neighbours != id), 1, {k}))")
-        .selectExpr("id", "pos + 1 AS rank", "col.neighbours AS neighbour", "col.distances AS distance")
+        .select("id", F.posexplode(F.slice(others, 1, k)).alias("position", "match"))
+        .selectExpr("id", "position + 1 AS rank", "match.neighbours AS neighbour", "match.distances AS distance")
     )
 
 

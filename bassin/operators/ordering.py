@@ -7,53 +7,63 @@ it needs from the slices before. There are fewer such values than slices, so the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
+from bassin.functions.columns import ColumnOrName
 from bassin.storage.scratch import checkpoint
 
-_IN_SLICE = "PARTITION BY _group, _slice ORDER BY _row"
-_ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
-_ALL_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+Order = Sequence[ColumnOrName]
 
-Order = Sequence[Column | str]
 
-
-def with_running_total(rows: DataFrame, name: str, weight: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of the non-null `weight` up to and including each row of its group."""
-    sliced = _with_carry(rows, within, order, f"sum({weight})", f"sum(_summary) OVER ({_ACROSS_SLICES} {_ALL_BEFORE})")
-    total = f"coalesce(_carry, 0) + sum({weight}) OVER ({_IN_SLICE} ROWS UNBOUNDED PRECEDING)"
-    return sliced.selectExpr(*rows.columns, f"{total} AS {name}")
+def with_running_total(
+    rows: DataFrame, name: str, weight: ColumnOrName, order: Order, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of `weight`, which is never null, up to and including each row of its group."""
+    earlier_slices = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _with_carry(rows, within, order, summary=F.sum(weight), carry=F.sum("_summary").over(earlier_slices))
+    so_far = F.sum(weight).over(_in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return sliced.select(*rows.columns, (F.zeroifnull("_carry") + so_far).alias(name))
 
 
 def with_position(rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's number, from 1, in its group."""
-    return with_running_total(rows, name, "1", order, within)
+    return with_running_total(rows, name, F.lit(1), order, within)
 
 
 def with_previous(rows: DataFrame, name: str, value: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add the `value` of the group's preceding row, null for its first row."""
-    sliced = _with_carry(rows, within, order, f"max_by({value}, _row)", f"lag(_summary) OVER ({_ACROSS_SLICES})")
-    return sliced.selectExpr(*rows.columns, f"lag({value}, 1, _carry) OVER ({_IN_SLICE}) AS {name}")
+    carry = F.lag("_summary").over(_across_slices())
+    sliced = _with_carry(rows, within, order, summary=F.max_by(value, "_row"), carry=carry)
+    in_slice = _in_slice()
+    previous = F.when(F.row_number().over(in_slice) == 1, F.col("_carry")).otherwise(F.lag(value).over(in_slice))
+    return sliced.select(*rows.columns, previous.alias(name))
+
+
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy("_group", "_slice").orderBy("_row")
+
+
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_slice")
 
 
-def _with_carry(rows: DataFrame, within: Sequence[str], order: Order, summary: str, carry: str) -> DataFrame:
+def _with_carry(rows: DataFrame, within: Sequence[str], order: Order, summary: Column, carry: Column) -> DataFrame:
     """Sorted slices, where `_carry` is the `carry` over the `summary` of a group's earlier slices."""
     sliced = checkpoint(
         rows.repartitionByRange(*within, *order)
         .sortWithinPartitions(*within, *order)
-        .selectExpr(
+        .select(
             "*",
-            f"struct({', '.join(within) or 0}) AS _group",
-            "spark_partition_id() AS _slice",
-            "monotonically_increasing_id() AS _row",
+            F.struct(*within or [F.lit(0)]).alias("_group"),
+            F.spark_partition_id().alias("_slice"),
+            F.monotonically_increasing_id().alias("_row"),
         )
     )
     carries = (
         sliced.groupBy("_group", "_slice")
-        .agg(*named(_summary=summary))
-        .selectExpr("_group", "_slice", f"{carry} AS _carry")
+        .agg(summary.alias("_summary"))
+        .select("_group", "_slice", carry.alias("_carry"))
         .where("_carry IS NOT NULL")
     )
     return sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")

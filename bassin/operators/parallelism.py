@@ -4,29 +4,23 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.storage.filesystem import file_size
+from bassin.session import SMALLEST_SPLIT_BYTES, SPLITS_PER_CORE
+from bassin.storage.filesystem import source_bytes
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Spark does not split files into pieces smaller than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 _CONCURRENT_ACTIONS = 8
 
 
 def has_few_splits(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` would leave at least half of the cores without a task."""
-    spark = rows.sparkSession
-    most = spark.sparkContext.defaultParallelism // 2
-    files = rows.inputFiles()
-    if not 0 < len(files) <= most:
-        return False
-    return sum(file_size(spark, unquote(file)) for file in files) <= most * _SMALLEST_SPLIT_BYTES
+    """Whether the files behind `rows` are too small to give every core its share of splits."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return source_bytes(rows) < cores * SPLITS_PER_CORE * SMALLEST_SPLIT_BYTES
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+"""The Spark settings that suit these jobs. Results do not depend on any of them."""
 
 from collections.abc import Mapping
 
@@ -10,12 +10,35 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build has more than the default 100 pieces of generated code, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SMALLEST_SPLIT_BYTES = 512 << 10
+SPLITS_PER_CORE = 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("bassin").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def tune_file_scans(spark: SparkSession) -> None:
+    """Fill in the scan settings that the session has left unset.
+
+    By default Spark plans about one split per core. A snapshot fills only a stretch of a raw table,
+    so most of those splits would be empty while a few parsed everything. By default it also lists
+    each of up to 10,000 landed files in a task of its own.
+    """
+    tasks = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.files.openCostInBytes": SMALLEST_SPLIT_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)

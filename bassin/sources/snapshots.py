@@ -1,4 +1,4 @@
-"""Choosing which collections of an append-only raw table a build reads.
+"""Choosing which collections of an append-only raw table a job reads.
 
 Each collection brings the whole history again, so adding up several of them counts every figure
 several times. The choice is a filter on `snapshot_date` that reaches the Parquet scan.
@@ -13,9 +13,24 @@ from pyspark.sql import functions as F
 from bassin.datasets import Dataset
 from bassin.sources.tables import read_raw
 
+# Gives the raw rows to work on for each source.
 Records = Callable[[Dataset], DataFrame]
 
 
+def raw_records(spark: SparkSession, data_dir: str, snapshots: str = "current") -> Records:
+    """The records of each source's "current" snapshot, or of "all" its snapshots."""
+    if snapshots == "current":
+        return lambda dataset: current_snapshot(read_raw(spark, data_dir, dataset))
+    if snapshots == "all":
+        return lambda dataset: read_raw(spark, data_dir, dataset)
+    raise ValueError(f"snapshots must be 'current' or 'all', not {snapshots!r}")
+
+
+def newest_date(raw: DataFrame) -> Column:
+    """The day of the current snapshot, as a scalar subquery."""
+    return raw.select(F.max("snapshot_date")).scalar()
+
+
 def current_snapshot(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("snapshot_date") == newest_date(raw))
 
@@ -34,17 +49,3 @@ def snapshot_as_of(raw: DataFrame, day: date) -> DataFrame:
 def snapshot_dates(raw: DataFrame) -> list[date]:
     """The collection days, oldest first: at most one per day of the calendar."""
     return sorted(row.snapshot_date for row in raw.select("snapshot_date").distinct().collect())
-
-
-def raw_records(spark: SparkSession, data_dir: str, snapshots: str = "current") -> Records:
-    """The records to stage for each source: those of its "current" snapshot, or of "all" of them."""
-    if snapshots == "current":
-        return lambda dataset: current_snapshot(read_raw(spark, data_dir, dataset))
-    if snapshots == "all":
-        return lambda dataset: read_raw(spark, data_dir, dataset)
-    raise ValueError(f"snapshots must be 'current' or 'all', not {snapshots!r}")
-
-
-def newest_date(raw: DataFrame) -> Column:
-    """The day of the current snapshot, as a scalar subquery."""
-    return raw.selectExpr("max(snapshot_date)").scalar()

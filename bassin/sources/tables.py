@@ -1,13 +1,18 @@
-"""The input tables, each a Parquet file or folder `<data_dir>/<name>.parquet`."""
+"""The input tables, each a Parquet file or folder `<data_dir>/<name>.parquet`.
+
+Ingestion writes its raw tables in this layout, so the RAW folder of a warehouse is a `data_dir` too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bassin.datasets import DATASETS, Dataset
 from bassin.operators.parallelism import has_few_splits
+from bassin.session import tune_file_scans
 from bassin.storage.filesystem import is_folder
 
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
-RAW_SCHEMA = "record_id bigint, snapshot_date date, source_file string, loaded_at timestamp_ntz, raw_data string"
+# A raw table may be partitioned by snapshot_date, and Spark expects a partition column last.
+RAW_SCHEMA = "record_id bigint, source_file string, loaded_at timestamp_ntz, raw_data string, snapshot_date date"
 RESPONSE_SCHEMA = (
     "response_id bigint, source_name string, zone_code string, run_date date, query_year int, page_limit int, "
     "page_offset int, page_number int, attempt int, http_status int, fetched_at timestamp_ntz, body string"
@@ -24,8 +29,12 @@ SCHEMAS = {
     "file_notices": NOTICE_SCHEMA,
 }
 
+# Bounds a micro-batch, and so the work that is repeated after a stop.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    tune_file_scans(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -34,14 +43,22 @@ def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     return read_table(spark, data_dir, dataset.raw_table)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table as a stream of the files that it has and that are added to it."""
+    tune_file_scans(spark)
     location = f"{data_dir}/{name}.parquet"
     if not is_folder(spark, location):
         # A file stream takes a folder or a pattern, but not the name of a single file.
         location = f"{data_dir}/{name}.{{parquet}}"
-    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch or 10_000)
-    rows = stream.parquet(location)
-    if has_few_splits(read_table(spark, data_dir, name)):
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(location)
+
+
+def stream_raw(
+    spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A source's records as they are loaded. A small table is shared among all cores, as a batch job would do."""
+    records = stream_table(spark, data_dir, dataset.raw_table, files_per_batch)
+    if has_few_splits(read_raw(spark, data_dir, dataset)):
+        return records.repartition(spark.sparkContext.defaultParallelism, "record_id")
+    return records

@@ -1,6 +1,6 @@
-"""Read-only questions to the file systems that the session itself uses."""
+"""The file systems that the session itself uses. This is the only module that reaches into the JVM."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -19,9 +19,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
-def file_size(spark: SparkSession, location: str) -> int:
+def make_folder(spark: SparkSession, location: str) -> None:
     filesystem, path = _resolve(spark, location)
-    return filesystem.getFileStatus(path).getLen()
+    filesystem.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, path = _resolve(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if not filesystem.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the first table that `rows` reads, from the file listing that Spark already has."""
+    return int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
 
 
 def _resolve(spark: SparkSession, location: str):

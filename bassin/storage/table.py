@@ -137,8 +137,8 @@ class KeyedTable:
         return self.table.read([commit])
 
     def _versioned(self, commits: Sequence[Commit]) -> DataFrame:
-        version = r"bigint(regexp_extract(_metadata.file_path, r'/v(\d+)-[^/]+/[^/]+$', 1))"
-        return self.table.read(commits).withColumn("_version", F.expr(version))
+        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[^/]+/[^/]+$", 1).cast("bigint")
+        return self.table.read(commits).withColumn("_version", version)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [column for column in rows.columns if column != "_version"]
@@ -149,8 +149,10 @@ class KeyedTable:
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows laid out in key ranges, so that Parquet statistics let readers skip files.
 
-    The row hash lets a key with very many rows spread over several ranges.
+    A hash of the row lets a key with very many rows spread over several ranges. It leaves out
+    doubles, because a retried task may add them up in another order and must still route each row alike.
     """
     if not keys:
         return rows
-    return rows.repartitionByRange(*keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*keys)
+    exact = [name for name, kind in rows.dtypes if kind != "double"]
+    return rows.repartitionByRange(*keys, F.xxhash64(*exact)).sortWithinPartitions(*keys)

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bassin.functions.expressions import literal
+from bassin.functions.columns import sql_literal
 from bassin.storage.filesystem import qualified
 from bassin.storage.scratch import scratch_folder
 from bassin.storage.table import Table
@@ -27,15 +27,16 @@ def schema_name(layer: str | None, default: str = DEFAULT_SCHEMA) -> str:
 
 
 class Warehouse:
-    """Tables at `<location>/<SCHEMA>/<name>`, known to SQL as `<catalog_prefix><SCHEMA>.<name>`."""
+    """Tables at `<location>/<SCHEMA>/<name>`, known to SQL as `<catalog_prefix><SCHEMA>.<name>`.
 
-    def __init__(
-        self, spark: SparkSession, location: str, catalog_prefix: str = "", default_schema: str = DEFAULT_SCHEMA
-    ):
+    A trial warehouse serves a single run. Its tables enter the catalog only when they are registered.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str = "", is_trial: bool = False):
         self.spark = spark
         self.location = qualified(spark, location)
         self.catalog_prefix = catalog_prefix
-        self.default_schema = default_schema
+        self.is_trial = is_trial
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -43,10 +44,13 @@ class Warehouse:
         """The warehouse at `location`; without one, a new trial warehouse in the shared scratch folder."""
         if location is not None:
             return cls(spark, location)
-        return cls(spark, scratch_folder(spark, "warehouse"), catalog_prefix=f"trial_{uuid4().hex[:12]}_")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid4().hex[:12]}_", is_trial=True)
+
+    def folder(self, layer: str | None) -> str:
+        return f"{self.location}/{schema_name(layer)}"
 
     def path(self, layer: str | None, name: str) -> str:
-        return f"{self.location}/{schema_name(layer, self.default_schema)}/{name}"
+        return f"{self.folder(layer)}/{name}"
 
     def sql_name(self, layer: str | None, name: str) -> str:
         return f"{self._catalog_schema(layer)}.`{name}`"
@@ -60,17 +64,22 @@ class Warehouse:
         return self._tables.setdefault(location, Table(self.spark, location, schema))
 
     def replace(self, layer: str | None, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table atomically, point the catalog at it and return it as stored."""
+        """Replace a table atomically and return it as stored."""
         table = self.table(layer, name)
         commit = table.replace(rows, cluster_by)
-        self._point_catalog(layer, name, table.folder(commit), rows.schema)
-        return table.read([commit])
+        return table.read([commit]) if self.is_trial else self.register(layer, name)
 
     def register(self, layer: str | None, name: str) -> DataFrame:
-        """Make a table that an earlier session replaced known to this session's catalog, and return it."""
-        table = self.table(layer, name)
-        rows = table.read()
-        self._point_catalog(layer, name, table.folder(table.commits()[0]), rows.schema)
+        """Point the catalog at the present content of a table that is replaced as a whole, and return that content."""
+        table, sql_name = self.table(layer, name), self.sql_name(layer, name)
+        commits = table.commits()
+        rows = table.read(commits)
+        folder = sql_literal(table.folder(commits[0]))
+        self._create_schema(layer)
+        if self.spark.catalog.tableExists(sql_name):
+            self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {folder}")
+        else:
+            self.spark.sql(f"CREATE TABLE {sql_name} ({rows.schema.toDDL()}) USING parquet LOCATION {folder}")
         return rows
 
     def replace_view(self, layer: str | None, name: str, query: str) -> DataFrame:
@@ -79,17 +88,8 @@ class Warehouse:
         return self.spark.table(self.sql_name(layer, name))
 
     def _catalog_schema(self, layer: str | None) -> str:
-        return f"`{self.catalog_prefix}{schema_name(layer, self.default_schema)}`"
+        return f"`{self.catalog_prefix}{schema_name(layer)}`"
 
     def _create_schema(self, layer: str | None) -> None:
-        location = literal(self.path(layer, ""))
+        location = sql_literal(self.folder(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._catalog_schema(layer)} LOCATION {location}")
-
-    def _point_catalog(self, layer: str | None, name: str, folder: str, schema: StructType) -> None:
-        self._create_schema(layer)
-        table = self.sql_name(layer, name)
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(folder)}")
-        else:
-            columns = schema.toNullable().toDDL()
-            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {literal(folder)}")

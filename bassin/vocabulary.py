@@ -1,4 +1,12 @@
-"""Category values as the services publish them, and the business thresholds built on them."""
+"""Keys and category values as the services publish them, and the business thresholds built on them."""
+
+# The keys of a territory and of its monthly figures, and the columns that describe it.
+TERRITORY = ("code_departement",)
+TERRITORY_MONTH = ("code_departement", "annee_mois")
+TERRITORY_COLUMNS = ("code_departement", "departement", "code_region", "region")
+
+# The compensated-unemployment rate: claimants as a percentage of the working-age population.
+RATE = "taux_chomage_indemnise"
 
 # Kinds of job offer.
 COLLECTED_OFFERS = "Offres d'emploi collectées"
