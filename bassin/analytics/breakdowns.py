@@ -4,43 +4,36 @@ Each is first reduced to its finest grain, and only those few rows are multiplie
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.functions.arithmetic import ratio
-from bassin.functions.expressions import is_in, literal, named
-from bassin.models.intermediate import IS_COLLECTED_DETAIL
-from bassin.models.marts import TERRITORY_MONTH
-from bassin.operators.frames import derive
+from bassin.datasets import OFFERS
+from bassin.functions.arithmetic import ratio, sum_where
 from bassin.operators.latest import latest
-from bassin.vocabulary import COLLECTED_OFFERS, FILLED_OFFERS, OFFER_KINDS, TOTAL
+from bassin.vocabulary import COLLECTED_OFFERS, FILLED_OFFERS, RATE, SPENDING_FIGURES, TERRITORY_MONTH, TOTAL
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The quantile sketch misses a rank by at most one part in this many.
+_QUANTILE_ACCURACY = 10_000
 
 
 def regional_curve(evolution: DataFrame) -> DataFrame:
     """Monthly claimants, offers and population-weighted rate of each region and of the country."""
-    rated = "FILTER (WHERE taux_chomage_indemnise IS NOT NULL)"
-    territories = (
+    return (
         evolution.where("annee_mois IS NOT NULL")
         .groupBy("annee_mois", "code_region", "code_departement")
         .agg(
-            *named(
-                nb_alloc="sum(nb_alloc)",
-                offers="sum(nb_offres_collectees)",
-                rated_claimants=f"sum(nb_alloc) {rated}",
-                rated_population=f"sum(population_active) {rated}",
-            )
+            F.sum("nb_alloc").alias("claimants"),
+            F.sum("nb_offres_collectees").alias("offers"),
+            sum_where(F.isnotnull(RATE), "nb_alloc").alias("rated_claimants"),
+            sum_where(F.isnotnull(RATE), "population_active").alias("rated_population"),
         )
-    )
-    return (
-        territories.groupingSets([["annee_mois", "code_region"], ["annee_mois"]], "annee_mois", "code_region")
+        .groupingSets([["annee_mois", "code_region"], ["annee_mois"]], "annee_mois", "code_region")
         .agg(
-            *named(
-                area_level="if(grouping(code_region) = 1, 'national', 'region')",
-                territories="count(*)",
-                nb_alloc="sum(nb_alloc)",
-                nb_offres_collectees="sum(offers)",
-                rate=ratio("sum(rated_claimants)", "sum(rated_population)", scale=100),
-            )
+            F.when(F.grouping("code_region") == 1, "national").otherwise("region").alias("area_level"),
+            F.count("*").alias("territories"),
+            F.sum("claimants").alias("nb_alloc"),
+            F.sum("offers").alias("nb_offres_collectees"),
+            ratio(F.sum("rated_claimants"), F.sum("rated_population"), scale=100).alias("rate"),
         )
         .select("annee_mois", "area_level", "code_region", "territories", "nb_alloc", "nb_offres_collectees", "rate")
     )
@@ -48,74 +41,85 @@ def regional_curve(evolution: DataFrame) -> DataFrame:
 
 def imbalance_heatmap(imbalance: DataFrame) -> DataFrame:
     """A row per territory and year, with the mean score of each calendar month as m01 to m12."""
-    cells = {f"m{month:02d}": f"avg(if(month(annee_mois) = {month}, score_desequilibre, NULL))" for month in range(1, 13)}
+    month, score = F.month("annee_mois"), F.col("score_desequilibre")
     return (
         imbalance.where("annee_mois IS NOT NULL")
-        .groupBy("code_departement", *named(annee="year(annee_mois)"), "departement")
-        .agg(*named(**cells))
+        .groupBy("code_departement", F.year("annee_mois").alias("annee"), "departement")
+        .agg(*(F.avg(F.when(month == number, score)).alias(f"m{number:02d}") for number in range(1, 13)))
     )
 
 
 def score_quantiles(imbalance: DataFrame) -> DataFrame:
-    """Each year's exact extremes of the score, and quantiles from a sketch with a rank error of 0.01 %."""
-    quantiles = f"percentile_approx(score_desequilibre, array({', '.join(map(str, _QUANTILES.values()))}), 10000)"
+    """Each year's exact extremes of the score, and its quantiles from a sketch that tasks merge."""
+    score = F.col("score_desequilibre")
+    quantiles = F.percentile_approx(score, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        imbalance.where("score_desequilibre IS NOT NULL")
-        .groupBy(*named(annee="year(annee_mois)"))
+        imbalance.where(score.isNotNull())
+        .groupBy(F.year("annee_mois").alias("annee"))
         .agg(
-            *named(score_count="count(*)", min_score="min(score_desequilibre)", max_score="max(score_desequilibre)"),
-            *named(**{name: f"{quantiles}[{position}]" for position, name in enumerate(_QUANTILES)}),
+            F.count("*").alias("score_count"),
+            F.min(score).alias("min_score"),
+            F.max(score).alias("max_score"),
+            *(quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)),
         )
     )
 
 
-def offers_cube(offers: DataFrame) -> DataFrame:
+def offers_cube(collected: DataFrame) -> DataFrame:
     """Collected offers and territories for all 16 groupings; `rolled_up` has a bit for each column left out."""
     dimensions = ["annee", "code_region", "type_d_emploi", "qualification"]
     return (
-        derive(offers.where(IS_COLLECTED_DETAIL), annee="year(date)")
+        collected.withColumn("annee", F.year("date"))
         .groupBy(*dimensions, "code_departement")
-        .agg(*named(offers="sum(nombre_d_offres_d_emploi)"))
+        .agg(F.sum(OFFERS.measure).alias("offers"))
         .cube(*dimensions)
-        .agg(*named(rolled_up="int(grouping_id())", offers="sum(offers)", territories="count(DISTINCT code_departement)"))
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.sum("offers").alias("offers"),
+            F.count_distinct("code_departement").alias("territories"),
+        )
         .select("rolled_up", *dimensions, "offers", "territories")
     )
 
 
 def spending_rollup(benefits: DataFrame, territories: DataFrame) -> DataFrame:
     """Yearly spending, and the daily allowance weighted by paid claimants, per territory, region and country."""
-    figures = ["depense", "aj_moy", "nb_indemnises"]
-    yearly = (
-        latest(benefits.dropna(subset=[*TERRITORY_MONTH, *figures]), TERRITORY_MONTH, figures)
-        .groupBy("code_departement", *named(annee="year(annee_mois)"))
-        .agg(*named(spending="sum(depense)", paid="sum(nb_indemnises)", allowances="sum(aj_moy * nb_indemnises)"))
-        .join(territories, "code_departement")
-    )
-    areas = ["annee", "code_region", "code_departement"]
-    totals = dict(
-        spending="sum(spending)",
-        paid_months="sum(paid)",
-        spending_per_paid_month=ratio("sum(spending)", "sum(paid)"),
-        daily_allowance=ratio("sum(allowances)", "sum(paid)"),
-    )
-    level = "CASE grouping_id() WHEN 0 THEN 'territory' WHEN 1 THEN 'region' ELSE 'national' END"
+    areas, amounts = ["annee", "code_region", "code_departement"], ["spending", "paid_months", "allowances"]
+    level = F.when(F.grouping_id() == 0, "territory").when(F.grouping_id() == 1, "region").otherwise("national")
     return (
-        yearly.groupingSets([areas, areas[:2], areas[:1]], *areas)
-        .agg(*named(area_level=level, **totals))
-        .select("annee", "area_level", "code_region", "code_departement", *totals)
+        latest(benefits.dropna(subset=[*TERRITORY_MONTH, *SPENDING_FIGURES]), TERRITORY_MONTH, SPENDING_FIGURES)
+        .groupBy("code_departement", F.year("annee_mois").alias("annee"))
+        .agg(
+            F.sum("depense").alias("spending"),
+            F.sum("nb_indemnises").alias("paid_months"),
+            F.sum(F.col("aj_moy") * F.col("nb_indemnises")).alias("allowances"),
+        )
+        .join(territories, "code_departement")
+        .groupingSets([areas, areas[:2], areas[:1]], *areas)
+        .agg(level.alias("area_level"), *(F.sum(amount).alias(amount) for amount in amounts))
+        .select(
+            "annee",
+            "area_level",
+            "code_region",
+            "code_departement",
+            "spending",
+            "paid_months",
+            ratio("spending", "paid_months").alias("spending_per_paid_month"),
+            ratio("allowances", "paid_months").alias("daily_allowance"),
+        )
     )
 
 
 def offer_fill_rate(offers: DataFrame) -> DataFrame:
     """Filled over collected offers, per territory, year and job type."""
-
-    def total(kind: str) -> str:
-        return f"sum(nombre_d_offres_d_emploi) FILTER (WHERE type_d_offre_d_emploi = {literal(kind)})"
-
-    sums = (
-        offers.dropna(subset=["code_departement", "date", "nombre_d_offres_d_emploi"])
-        .where(f"type_d_emploi != '{TOTAL}' AND {is_in('type_d_offre_d_emploi', OFFER_KINDS)}")
-        .groupBy("code_departement", *named(annee="year(date)"), "type_d_emploi")
-        .agg(*named(collected=total(COLLECTED_OFFERS), filled=total(FILLED_OFFERS)))
+    kind = F.col("type_d_offre_d_emploi")
+    return (
+        offers.dropna(subset=["code_departement", "date", OFFERS.measure])
+        .where((F.col("type_d_emploi") != TOTAL) & kind.isin(COLLECTED_OFFERS, FILLED_OFFERS))
+        .groupBy("code_departement", F.year("date").alias("annee"), "type_d_emploi")
+        .agg(
+            sum_where(kind == COLLECTED_OFFERS, OFFERS.measure).alias("collected"),
+            sum_where(kind == FILLED_OFFERS, OFFERS.measure).alias("filled"),
+        )
+        .withColumn("fill_rate", ratio("filled", "collected"))
     )
-    return derive(sums, fill_rate=ratio("filled", "collected"))

@@ -1,14 +1,15 @@
 """The population and its job seekers by age."""
 
-from pyspark.sql import DataFrame
-
-from bassin.datasets import JOBSEEKERS
-from bassin.functions.arithmetic import percent_change, ratio
-from bassin.functions.expressions import is_in, named
-from bassin.functions.periods import is_year, months_around
-from bassin.operators.frames import derive, derive_once
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bassin.datasets import JOBSEEKERS, POPULATION
+from bassin.functions.arithmetic import last_loaded_where, percent_change, ratio
+from bassin.functions.periods import by_calendar_month, four_digit_year, months_later
+from bassin.operators.frames import with_column_once
+from bassin.operators.joins import lookup
 from bassin.operators.latest import latest
-from bassin.vocabulary import CENSUS_TOTAL, HEAD_COUNT, MAIN_AGE_BANDS, TOTAL
+from bassin.vocabulary import CENSUS_TOTAL, HEAD_COUNT, MAIN_AGE_BANDS, MEN, TOTAL, WOMEN
 
 _BAND_COLUMNS = ("under_15", "from_15_to_24", "from_25_to_54", "from_55_to_64", "from_65")
 _RAKING_TOLERANCE = 1e-8
@@ -17,16 +18,33 @@ _BISECTIONS = 52
 
 def age_structure(population: DataFrame) -> DataFrame:
     """The five main bands of each place, year and sex, and the young and old per person of working age."""
-    bands = {column: _last_value(f"age = '{band}'") for column, band in zip(_BAND_COLUMNS, MAIN_AGE_BANDS)}
-    structure = (
-        population.dropna(subset=["geo", "obs_value_niveau"])
-        .where(f"rp_measure = '{HEAD_COUNT}' AND {is_year('time_period')}")
-        .where(f"{is_in('sex', ['M', 'F', CENSUS_TOTAL])} AND {is_in('age', MAIN_AGE_BANDS)}")
-        .groupBy("geo", *named(annee="try_cast(time_period AS INT)"), "sex")
-        .agg(*named(**bands))
+    age = F.col("age")
+    young, *working_age, old = map(F.col, _BAND_COLUMNS)
+    bands = zip(MAIN_AGE_BANDS, _BAND_COLUMNS)
+    return (
+        population.withColumn("annee", four_digit_year("time_period"))
+        .dropna(subset=["geo", "annee", POPULATION.measure])
+        .where(F.col("rp_measure") == HEAD_COUNT)
+        .where(F.col("sex").isin(MEN, WOMEN, CENSUS_TOTAL) & age.isin(*MAIN_AGE_BANDS))
+        .groupBy("geo", "annee", "sex")
+        .agg(*(last_loaded_where(age == band, POPULATION.measure).alias(column) for band, column in bands))
+        .withColumn("dependency_ratio", ratio(young + old, sum(working_age)))
+    )
+
+
+def jobseeker_age_shares(jobseekers: DataFrame) -> DataFrame:
+    """Each age band's share of its month's job seekers, and its change over exactly twelve months."""
+    group = ["champ", "type_de_donnees", "categorie"]
+    series = [*group, "age_detaille"]
+    bands = jobseekers.dropna().where(F.col("age_detaille") != TOTAL)
+    counts = latest(bands.withColumnRenamed(JOBSEEKERS.measure, "jobseekers"), [*series, "date"], ["jobseekers"])
+    totals = counts.groupBy(*group, "date").agg(F.sum("jobseekers").alias("all_ages"))
+    year_before = months_later("jobseekers", -12, by_calendar_month(series, "date"))
+    return lookup(counts, totals, [*group, "date"]).select(
+        *counts.columns,
+        ratio("jobseekers", "all_ages", scale=100).alias("share_pct"),
+        percent_change("jobseekers", year_before).alias("year_change_pct"),
     )
-    working_age = "from_15_to_24 + from_25_to_54 + from_55_to_64"
-    return derive(structure, dependency_ratio=ratio("under_15 + from_65", working_age))
 
 
 def rake_census(population: DataFrame) -> DataFrame:
@@ -36,81 +54,83 @@ def rake_census(population: DataFrame) -> DataFrame:
     tilted in every band. The men's total grows with it, so bisection finds it to full precision,
     also for tables on which alternating between rows and columns would hardly converge.
     """
-
-    def by_age(sex: str) -> str:
-        return f"array({', '.join(_census_cell(sex, band) for band in MAIN_AGE_BANDS)})"
-
-    tables = (
-        population.dropna(subset=["geo", "time_period"])
-        .where(f"rp_measure = '{HEAD_COUNT}' AND obs_value_niveau > 0")
-        .groupBy("geo", "time_period")
-        .agg(
-            *named(men=by_age("M"), women=by_age("F"), total=by_age(CENSUS_TOTAL)),
-            *named(sex_ratio=f"{_census_cell('M', CENSUS_TOTAL)} / {_census_cell('F', CENSUS_TOTAL)}"),
+    band, tilt = F.col("band"), F.col("tilt")
+
+    def cell(sex: str, observed: Column, fitted: Column) -> Column:
+        return F.struct(
+            F.lit(sex).alias("sex"),
+            band.age.alias("age"),
+            observed.alias("observed"),
+            F.coalesce(fitted, observed).alias("fitted"),
         )
-        .where("sex_ratio IS NOT NULL AND forall(concat(men, women, total), value -> value IS NOT NULL)")
-        .selectExpr("*", f"array{MAIN_AGE_BANDS} AS age")
-        .selectExpr("geo", "time_period", "sex_ratio", "arrays_zip(age, men, women, total) AS bands")
-    )
-    solved = derive_once(tables, "tilt", f"if({_meets_totals()}, NULL, {_tilt()})")
-    return solved.selectExpr("geo", "time_period", "tilt", "explode(bands) AS band").selectExpr(
-        "geo",
-        "time_period",
-        f"""stack(2, 'M', band.age, band.men, coalesce({_fitted_men("tilt")}, band.men),
-                     'F', band.age, band.women, coalesce({_fitted_women("tilt")}, band.women))
-            AS (sex, age, observed, fitted)""",
+
+    men, women = _fitted(band, tilt)
+    return (
+        with_column_once(_census_tables(population), "tilt", F.when(~_meets_totals(), _tilt()))
+        .withColumn("band", F.explode("bands"))
+        .select("geo", "time_period", F.inline(F.array(cell(MEN, band.men, men), cell(WOMEN, band.women, women))))
     )
 
 
-def jobseeker_age_shares(jobseekers: DataFrame) -> DataFrame:
-    """Each age band's share of its month's job seekers, and its change over exactly twelve months."""
-    series = ["champ", "type_de_donnees", "categorie", "age_detaille"]
-    counts = latest(jobseekers.dropna().where(f"age_detaille != '{TOTAL}'"), [*series, "date"], [JOBSEEKERS.measure])
-    all_ages = "sum(jobseekers) OVER (PARTITION BY champ, type_de_donnees, categorie, date)"
-    return derive(
-        counts.withColumnRenamed(JOBSEEKERS.measure, "jobseekers"),
-        share_pct=ratio("jobseekers", all_ages, scale=100),
-        year_change_pct=percent_change("jobseekers", f"max(jobseekers) {months_around(series, 'date', -12, -12)}"),
-    )
+def _census_tables(population: DataFrame) -> DataFrame:
+    """Each place and period that has all its figures: the published `sex_ratio`, and the `bands` by sex."""
 
+    def figure(sex: str, age: str) -> Column:
+        return last_loaded_where((F.col("sex") == sex) & (F.col("age") == age), POPULATION.measure)
 
-def _last_value(condition: str) -> str:
-    return f"max_by(obs_value_niveau, if({condition}, record_id, NULL))"
+    def band(age: str) -> Column:
+        sexes = {"men": MEN, "women": WOMEN, "total": CENSUS_TOTAL}
+        return F.struct(F.lit(age).alias("age"), *(figure(sex, age).alias(name) for name, sex in sexes.items()))
 
+    return (
+        population.dropna(subset=["geo", "time_period"])
+        .where((F.col("rp_measure") == HEAD_COUNT) & (F.col(POPULATION.measure) > 0))
+        .groupBy("geo", "time_period")
+        .agg(
+            (figure(MEN, CENSUS_TOTAL) / figure(WOMEN, CENSUS_TOTAL)).alias("sex_ratio"),
+            F.array(*map(band, MAIN_AGE_BANDS)).alias("bands"),
+        )
+        .where("sex_ratio IS NOT NULL")
+        .where(F.forall("bands", lambda each: F.isnotnull(each.men + each.women + each.total)))
+    )
 
-def _census_cell(sex: str, age: str) -> str:
-    return _last_value(f"sex = '{sex}' AND age = '{age}'")
 
+def _bands() -> list[Column]:
+    return [F.col("bands")[position] for position in range(len(MAIN_AGE_BANDS))]
 
-def _over_bands(term: str) -> str:
-    return f"aggregate(bands, 0D, (running, band) -> running + {term})"
 
+def _fitted(band: Column, tilt: Column) -> tuple[Column, Column]:
+    """A band's total shared between men and women by the tilted odds."""
+    scale = band.total / (band.men * tilt + band.women)
+    return band.men * tilt * scale, band.women * scale
 
-def _fitted_men(tilt: str) -> str:
-    return f"band.total * band.men / (band.men + band.women / {tilt})"
 
+def _meets_totals() -> Column:
+    bands, sex_ratio = _bands(), F.col("sex_ratio")
+    women_wanted = sum(band.total for band in bands) / (1 + sex_ratio)
+    shares_of_target = [
+        *((band.men + band.women) / band.total for band in bands),
+        sum(band.men for band in bands) / (women_wanted * sex_ratio),
+        sum(band.women for band in bands) / women_wanted,
+    ]
+    return F.forall(F.array(shares_of_target), lambda share: F.abs(share - 1) <= _RAKING_TOLERANCE)
 
-def _fitted_women(tilt: str) -> str:
-    return f"band.total * band.women / (band.women + band.men * {tilt})"
 
+def _tilt() -> Column:
+    """Bisect between the tilts that would give the most and the least male band the overall sex ratio."""
+    sex_ratio = F.col("sex_ratio")
 
-def _meets_totals() -> str:
-    def close(value: str, target: str) -> str:
-        return f"abs(({value}) / ({target}) - 1) <= {_RAKING_TOLERANCE}"
+    def middle(span: Column) -> Column:
+        return F.sqrt(span[0]) * F.sqrt(span[1])
 
-    everyone = _over_bands("band.total")
-    return f"""forall(bands, band -> {close("band.men + band.women", "band.total")})
-        AND {close(_over_bands("band.men"), f"{everyone} * sex_ratio / (1 + sex_ratio)")}
-        AND {close(_over_bands("band.women"), f"{everyone} / (1 + sex_ratio)")}"""
+    def halve(span: Column, _: Column) -> Column:
+        def add_surplus_of_men(surplus: Column, band: Column) -> Column:
+            men, women = _fitted(band, middle(span))
+            return surplus + men - sex_ratio * women
 
+        is_too_high = F.aggregate("bands", F.lit(0.0), add_surplus_of_men) > 0
+        return F.when(is_too_high, F.array(span[0], middle(span))).otherwise(F.array(middle(span), span[1]))
 
-def _tilt() -> str:
-    """Bisect between the tilts that would give the most and the least male band the overall sex ratio."""
-    extremes = "transform(bands, band -> sex_ratio * band.women / band.men)"
-    middle = "(sqrt(span.low) * sqrt(span.high))"
-    surplus_of_men = _over_bands(f"{_fitted_men(middle)} - sex_ratio * {_fitted_women(middle)}")
-    return f"""aggregate(
-        sequence(1, {_BISECTIONS}),
-        struct(array_min({extremes}) AS low, array_max({extremes}) AS high),
-        (span, step) -> if({surplus_of_men} > 0, struct(span.low, {middle} AS high), struct({middle} AS low, span.high)),
-        span -> {middle})"""
+    extremes = F.transform("bands", lambda band: sex_ratio * band.women / band.men)
+    widest = F.array(F.array_min(extremes), F.array_max(extremes))
+    return F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), widest, halve, middle)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bassin.analytics import breakdowns, demography, rankings, series
+from bassin.datasets import BENEFITS
 from bassin.models.on_demand import Models
 from bassin.storage.scratch import checkpoint
 from bassin.storage.table import Table
 from bassin.storage.warehouse import MARTS, Warehouse
-from bassin.vocabulary import ALERT_THRESHOLD
+from bassin.vocabulary import ALERT_THRESHOLD, SPENDING_FIGURES, TERRITORY_MONTH
 
 
 def rate_alert(
@@ -33,7 +34,7 @@ def most_strained_territories(spark: SparkSession, data_dir: str, count: int = 1
 
 def similar_territories(spark: SparkSession, data_dir: str, year: int = 2024, peers: int = 5) -> DataFrame:
     """Find each territory's peers: those whose rate ran closest to its own through a year."""
-    return rankings.similar_rate_curves(_rates(spark, data_dir), year, peers)
+    return rankings.similar_rate_curves(Models.over(spark, data_dir).rate_series, year, peers)
 
 
 def regional_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +54,20 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offers_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the collected offers for every combination of year, region, job type and qualification."""
-    return breakdowns.offers_cube(Models.over(spark, data_dir).stg_offers)
+    offers = Models.over(spark, data_dir).collected_offers("date", "code_departement", "code_region", "qualification")
+    return breakdowns.offers_cube(offers)
 
 
 def spending_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each year's benefit spending from territory to region to country."""
     models = Models.over(spark, data_dir)
-    return breakdowns.spending_rollup(models.stg_benefits, models.dim_territory)
+    benefits = models.staged(BENEFITS, *TERRITORY_MONTH, *SPENDING_FIGURES)
+    return breakdowns.spending_rollup(benefits, models.dim_territory)
 
 
 def offer_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of collected offers that were filled, per territory, year and job type."""
-    return breakdowns.offer_fill_rate(Models.over(spark, data_dir).stg_offers)
+    return breakdowns.offer_fill_rate(Models.over(spark, data_dir).offer_figures)
 
 
 def age_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,27 +87,27 @@ def jobseeker_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claimant_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each territory's year-on-year change and twelve-month mean of claimants."""
-    return series.year_trends(_claimants(spark, data_dir))
+    return series.year_trends(Models.over(spark, data_dir).claimant_series)
 
 
 def month_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each territory's claimant series by linear interpolation."""
-    return series.fill_gaps(_claimants(spark, data_dir))
+    return series.fill_gaps(Models.over(spark, data_dir).claimant_series)
 
 
 def high_rate_spells(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Find the unbroken periods in which a territory's rate stayed above the threshold."""
-    return series.spells_above(_rates(spark, data_dir), threshold)
+    return series.spells_above(Models.over(spark, data_dir).rate_series, threshold)
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each territory's claimants into trend and season, so that one month can be compared with the next."""
-    return series.classical_decomposition(_claimants(spark, data_dir))
+    return series.classical_decomposition(Models.over(spark, data_dir).claimant_series)
 
 
 def claimant_anomalies(spark: SparkSession, data_dir: str, limit: float = 3.5) -> DataFrame:
     """Flag monthly jumps in claimants that are far outside what is usual for the territory."""
-    return series.anomalies(_claimants(spark, data_dir), limit)
+    return series.anomalies(Models.over(spark, data_dir).claimant_series, limit)
 
 
 def offers_lead_correlation(spark: SparkSession, data_dir: str, longest_lag: int = 6) -> DataFrame:
@@ -116,12 +119,4 @@ def claimant_smoothing(
     spark: SparkSession, data_dir: str, level_weight: float = 0.5, slope_weight: float = 0.2
 ) -> DataFrame:
     """Follow the level and slope of each territory's claimants, with a forecast one step ahead."""
-    return series.holt_smoothing(_claimants(spark, data_dir), level_weight, slope_weight)
-
-
-def _claimants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.claimant_series(Models.over(spark, data_dir).stg_benefits)
-
-
-def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.rate_series(Models.over(spark, data_dir).unemployment_rate)
+    return series.holt_smoothing(Models.over(spark, data_dir).claimant_series, level_weight, slope_weight)

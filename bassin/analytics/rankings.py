@@ -3,49 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
-from bassin.operators.frames import derive
+from bassin.functions.periods import by_calendar_month, months_later
 from bassin.operators.joins import lookup
 from bassin.operators.neighbours import nearest_neighbours
 from bassin.operators.ordering import with_position, with_running_total
 from bassin.storage.scratch import checkpoint
-
-_RATE = "taux_chomage_indemnise"
+from bassin.vocabulary import RATE, TERRITORY
 
 
 def rate_alerts(snapshot: DataFrame, threshold: float) -> DataFrame:
     """The territories whose latest rate is strictly above the threshold, numbered from the worst."""
-    above = snapshot.where(F.col(_RATE) > threshold).select("code_departement", "departement", "derniere_periode", _RATE)
-    ranked = with_position(above, "alert_rank", [F.desc(_RATE), "code_departement"])
-    return derive(ranked, alert_rank="int(alert_rank)")
+    above = snapshot.where(F.col(RATE) > threshold).select("code_departement", "departement", "derniere_periode", RATE)
+    ranked = with_position(above, "alert_rank", [F.desc(RATE), "code_departement"])
+    return ranked.withColumn("alert_rank", F.col("alert_rank").cast("int"))
 
 
 def alert_lines(alerts: DataFrame) -> DataFrame:
     """One line of text per alert, such as "Haute-Lande: 13.5%", worst first."""
-    line = f"format_string('%s: %.1f%%', coalesce(departement, code_departement), {_RATE})"
-    return alerts.orderBy("alert_rank").selectExpr(f"{line} AS value")
+    line = F.format_string("%s: %.1f%%", F.coalesce("departement", "code_departement"), RATE)
+    return alerts.orderBy("alert_rank").select(line.alias("value"))
 
 
 def map_classes(snapshot: DataFrame, classes: int) -> DataFrame:
-    """Each territory's quantile class and its rank in the country and in its region; equal rates tie."""
-    rates = checkpoint(snapshot.select("code_departement", "code_region", _RATE))
+    """Each territory's quantile class and its rank in the country and in its region; equal rates tie.
+
+    Only the distinct rates of each area are sorted, each with the number of territories that have it.
+    """
+    rates = checkpoint(snapshot.select("code_departement", "code_region", RATE))
     levels = (
-        rates.where(f"{_RATE} IS NOT NULL")
-        .selectExpr("stack(2, true, string(NULL), false, code_region) AS (is_national, code_region)", _RATE)
-        .groupBy("is_national", "code_region", _RATE)
-        .agg(*named(tied="count(*)"))
-    )
-    ranked = derive(
-        with_running_total(levels, "not_lower", "tied", [F.desc(_RATE)], within=["is_national", "code_region"]),
-        rank="int(not_lower - tied + 1)",
-    )
-    national = (
-        ranked.where("is_national")
-        .withColumn("rated", rates.agg(F.count(_RATE)).scalar())
-        .select(_RATE, *named(map_class=f"int(1 + {classes} * (rated - not_lower) DIV rated)", national_rank="rank"))
+        rates.dropna(subset=RATE)
+        .groupingSets([["code_region", RATE], [RATE]], "code_region", RATE)
+        .agg((F.grouping("code_region") == 1).alias("is_national"), F.count("*").alias("tied"))
     )
-    regional = ranked.where("NOT is_national").select("code_region", _RATE, *named(region_rank="rank"))
-    return lookup(lookup(rates, national, [_RATE], "left"), regional, ["code_region", _RATE], "left")
+    counted = with_running_total(levels, "not_lower", "tied", [F.desc(RATE)], within=["is_national", "code_region"])
+    rated, not_lower = rates.agg(F.count(RATE)).scalar(), F.col("not_lower")
+    rank = (not_lower - F.col("tied") + 1).cast("int")
+    map_class = (1 + F.floor(classes * (rated - not_lower) / rated)).cast("int")
+    national = counted.where("is_national").select(RATE, map_class.alias("map_class"), rank.alias("national_rank"))
+    regional = counted.where("NOT is_national").select("code_region", RATE, rank.alias("region_rank"))
+    return lookup(lookup(rates, national, [RATE], "left"), regional, ["code_region", RATE], "left")
 
 
 def most_strained(imbalance: DataFrame, count: int) -> DataFrame:
@@ -53,19 +49,18 @@ def most_strained(imbalance: DataFrame, count: int) -> DataFrame:
     scores = (
         imbalance.where("score_desequilibre IS NOT NULL")
         .groupBy("annee_mois", "code_departement", "departement")
-        .agg(*named(score_desequilibre="max(score_desequilibre)"))
+        .agg(F.max("score_desequilibre").alias("score_desequilibre"))
     )
     ranked = with_position(scores, "rank", [F.desc("score_desequilibre"), "code_departement"], within=["annee_mois"])
-    history = "OVER (PARTITION BY code_departement ORDER BY annee_mois)"
-    previous = f"if(lag(annee_mois) {history} = add_months(annee_mois, -1), lag(rank) {history}, NULL)"
-    return ranked.selectExpr(
+    rank = F.col("rank").cast("int")
+    return ranked.select(
         "annee_mois",
-        "int(rank) AS score_rank",
+        rank.alias("score_rank"),
         "code_departement",
         "departement",
         "score_desequilibre",
-        f"int({previous}) AS previous_rank",
-    ).where(f"score_rank <= {count}")
+        months_later(rank, -1, by_calendar_month(TERRITORY, "annee_mois")).alias("previous_rank"),
+    ).where(F.col("score_rank") <= count)
 
 
 def similar_rate_curves(rates: DataFrame, year: int, peers: int) -> DataFrame:
@@ -73,7 +68,7 @@ def similar_rate_curves(rates: DataFrame, year: int, peers: int) -> DataFrame:
     curves = (
         rates.where(F.year("annee_mois") == year)
         .groupBy(F.col("code_departement").alias("id"))
-        .agg(*named(vector="array_sort(collect_list(struct(annee_mois, rate))).rate"))
+        .agg(F.sort_array(F.collect_list(F.struct("annee_mois", "rate"))).rate.alias("vector"))
         .where("size(vector) = 12")
     )
     return nearest_neighbours(curves, peers).toDF("code_departement", "peer_rank", "peer_code", "distance")

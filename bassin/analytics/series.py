@@ -4,135 +4,134 @@ A series is reduced to one row per month before any window runs, so a window par
 by the calendar however many records a territory has. Windows count calendar months, not rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bassin.functions.arithmetic import percent_change, ratio
-from bassin.functions.expressions import let, named
-from bassin.functions.periods import month_number, months_apart, months_around
-from bassin.models.marts import TERRITORY, TERRITORY_MONTH
-from bassin.operators.frames import derive
-from bassin.operators.latest import latest
-
-_WHOLE_SERIES = "OVER (PARTITION BY code_departement)"
-_BY_MONTH = "OVER (PARTITION BY code_departement ORDER BY annee_mois)"
+from bassin.functions.periods import by_calendar_month, month_number, months_apart, months_later
+from bassin.vocabulary import TERRITORY, TERRITORY_MONTH
 
 # Turns a distance in median absolute deviations into standard deviations of a normal variable.
 _NORMAL_QUARTILE = 0.6745
 
+_SMOOTHED_MONTH = "struct<annee_mois: date, nb_alloc: bigint, forecast: double, smoothed: double, slope: double>"
 
-def claimant_series(benefits: DataFrame) -> DataFrame:
-    """`nb_alloc` per territory and month, from the last loaded record that states it."""
-    return latest(benefits.dropna(subset=[*TERRITORY_MONTH, "nb_alloc"]), TERRITORY_MONTH, ["nb_alloc"])
-
-
-def rate_series(rates: DataFrame) -> DataFrame:
-    """The unemployment `rate` per territory and month, from the last loaded record that has one."""
-    rated = rates.withColumnRenamed("taux_chomage_indemnise", "rate").dropna(subset=["rate", "population_active"])
-    return latest(rated, TERRITORY_MONTH, ["rate"])
 
-
-def year_trends(series: DataFrame) -> DataFrame:
+def year_trends(claimants: DataFrame) -> DataFrame:
     """The change over twelve months, and the mean of those of the last twelve months that are present."""
-    earlier = f"max(nb_alloc) {_months(-12, -12)}"
-    return derive(
-        series,
-        nb_alloc_year_before=earlier,
-        year_change_pct=percent_change("nb_alloc", earlier),
-        months_in_mean=f"int(count(*) {_months(-11, 0)})",
-        mean_12_months=f"avg(nb_alloc) {_months(-11, 0)}",
+    year_before, last_twelve = months_later("nb_alloc", -12, _calendar()), _calendar().rangeBetween(-11, 0)
+    return claimants.withColumns(
+        {
+            "nb_alloc_year_before": year_before,
+            "year_change_pct": percent_change("nb_alloc", year_before),
+            "months_in_mean": F.count("*").over(last_twelve).cast("int"),
+            "mean_12_months": F.avg("nb_alloc").over(last_twelve),
+        }
     )
 
 
-def fill_gaps(series: DataFrame) -> DataFrame:
+def fill_gaps(claimants: DataFrame) -> DataFrame:
     """Every month from a territory's first to its last, the missing ones on the line between their neighbours."""
-    spans = derive(
-        series,
-        span=f"coalesce({months_apart('annee_mois', f'lead(annee_mois) {_BY_MONTH}')}, 1)",
-        rise=f"coalesce(double(lead(nb_alloc) {_BY_MONTH}) - nb_alloc, 0)",
+    value, span, step = F.col("nb_alloc").cast("double"), F.col("span"), F.col("step")
+    spans = claimants.withColumns(
+        {
+            "span": F.coalesce(months_apart("annee_mois", F.lead("annee_mois").over(_calendar())), F.lit(1)),
+            "rise": F.zeroifnull(F.lead(value).over(_calendar()) - value),
+        }
     )
-    return spans.selectExpr("*", "explode(sequence(0, span - 1)) AS step").selectExpr(
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), span - 1))).select(
         "code_departement",
-        "add_months(annee_mois, step) AS annee_mois",
-        "nb_alloc + rise * step / span AS claimants",
-        "step > 0 AS is_filled",
+        F.add_months("annee_mois", step).alias("annee_mois"),
+        (value + F.col("rise") * step / span).alias("claimants"),
+        (step > 0).alias("is_filled"),
     )
 
 
 def spells_above(rates: DataFrame, threshold: float) -> DataFrame:
     """The runs of consecutive months with a rate strictly above the threshold, and the peak of each."""
-    above = derive(rates, series_end=f"max(annee_mois) {_WHOLE_SERIES}").where(F.col("rate") > threshold)
+    month, rate = F.col("annee_mois"), F.col("rate")
     return (
-        derive(above, spell=f"{month_number('annee_mois')} - row_number() {_BY_MONTH}")
+        rates.withColumn("is_last", F.isnull(F.lead(month).over(_calendar())))
+        .where(rate > threshold)
+        .withColumn("spell", month_number(month) - F.row_number().over(_calendar()))
         .groupBy("code_departement", "spell")
         .agg(
-            *named(
-                first_month="min(annee_mois)",
-                last_month="max(annee_mois)",
-                spell_months="int(count(*))",
-                peak_rate="max(rate)",
-                peak_month="min_by(annee_mois, struct(-rate, annee_mois))",
-                is_ongoing="bool_or(annee_mois = series_end)",
-            )
+            F.min(month).alias("first_month"),
+            F.max(month).alias("last_month"),
+            F.count("*").cast("int").alias("spell_months"),
+            F.max(rate).alias("peak_rate"),
+            F.min_by(month, F.struct(-rate, month)).alias("peak_month"),
+            F.bool_or("is_last").alias("is_ongoing"),
         )
         .drop("spell")
     )
 
 
-def classical_decomposition(series: DataFrame) -> DataFrame:
+def classical_decomposition(claimants: DataFrame) -> DataFrame:
     """A centred twelve-month trend, each calendar month's mean ratio to it, and the series divided by that ratio."""
-    thirteen, eleven = _months(-6, 6), _months(-5, 5)
-    trend = f"if(count(*) {thirteen} = 13, (sum(double(nb_alloc)) {thirteen} + sum(double(nb_alloc)) {eleven}) / 24, NULL)"
-    factor = "avg(if(trend > 0, nb_alloc / trend, NULL)) OVER (PARTITION BY code_departement, month(annee_mois))"
-    with_factor = derive(derive(series, trend=trend), seasonal_factor=factor)
-    return derive(with_factor, adjusted=ratio("nb_alloc", "seasonal_factor"))
+    value, trend = F.col("nb_alloc").cast("double"), F.col("trend")
+    thirteen, eleven = _calendar().rangeBetween(-6, 6), _calendar().rangeBetween(-5, 5)
+    centred_mean = (F.sum(value).over(thirteen) + F.sum(value).over(eleven)) / 24
+    same_month = Window.partitionBy("code_departement", F.month("annee_mois"))
+    return (
+        claimants.withColumn("trend", F.when(F.count("*").over(thirteen) == 13, centred_mean))
+        .withColumn("seasonal_factor", F.avg(F.when(trend > 0, value / trend)).over(same_month))
+        .withColumn("adjusted", ratio(value, "seasonal_factor"))
+    )
 
 
-def anomalies(series: DataFrame, limit: float, fewest_changes: int = 12) -> DataFrame:
+def anomalies(claimants: DataFrame, limit: float, fewest_changes: int = 12) -> DataFrame:
     """Monthly changes whose robust z-score, among the territory's own changes, exceeds `limit`."""
-    changes = (
-        derive(series, previous=f"max(nb_alloc) {_months(-1, -1)}")
+    territory, deviation = Window.partitionBy(*TERRITORY), F.col("change_pct") - F.col("median_change")
+    spread = F.when(F.count("*").over(territory) >= fewest_changes, F.median(F.abs(deviation)).over(territory))
+    return (
+        claimants.withColumn("previous", months_later("nb_alloc", -1, _calendar()))
         .where("previous > 0")
-        .selectExpr(*TERRITORY_MONTH, "nb_alloc", f"{percent_change('nb_alloc', 'previous')} AS change_pct")
+        .select(*TERRITORY_MONTH, "nb_alloc", percent_change("nb_alloc", "previous").alias("change_pct"))
+        .withColumn("median_change", F.median("change_pct").over(territory))
+        .withColumn("robust_score", ratio(_NORMAL_QUARTILE * deviation, spread))
+        .where(F.abs("robust_score") > limit)
     )
-    centred = derive(changes, median_change=f"median(change_pct) {_WHOLE_SERIES}")
-    spread = f"if(count(*) {_WHOLE_SERIES} >= {fewest_changes}, median(abs(change_pct - median_change)) {_WHOLE_SERIES}, 0)"
-    scored = derive(centred, robust_score=ratio(f"{_NORMAL_QUARTILE} * (change_pct - median_change)", spread))
-    return scored.where(F.abs("robust_score") > limit)
 
 
 def lead_correlations(panel: DataFrame, longest_lag: int, fewest_pairs: int = 12) -> DataFrame:
     """Per territory and lag, the correlation of offers with the claimants that many months later."""
-    later = f"collect_list(struct(annee_mois AS month, nb_alloc AS claimants)) {_months(0, longest_lag)}"
-    varies = "min(nb_offres) < max(nb_offres) AND min(claimants) < max(claimants)"
-    pearson = ratio("covar_pop(nb_offres, claimants)", "stddev_pop(nb_offres) * stddev_pop(claimants)")
+    month = F.struct(F.col("annee_mois").alias("later_month"), F.col("nb_alloc").alias("claimants"))
+    both_vary = (F.min("nb_offres") < F.max("nb_offres")) & (F.min("claimants") < F.max("claimants"))
+    # `corr` itself raises on a constant side, even behind a condition.
+    pearson = ratio(F.covar_pop("nb_offres", "claimants"), F.stddev_pop("nb_offres") * F.stddev_pop("claimants"))
     return (
-        derive(panel, later=later)
+        panel.withColumn("following", F.collect_list(month).over(_calendar().rangeBetween(0, longest_lag)))
         .where("nb_offres IS NOT NULL")
-        .selectExpr(*TERRITORY_MONTH, "nb_offres", "inline(later)")
-        .groupBy("code_departement", *named(lag_months=months_apart("annee_mois", "month")))
-        .agg(*named(pairs="count(*)", correlation=f"if({varies}, {pearson}, NULL)"))
-        .where(f"pairs >= {fewest_pairs}")
+        .select(*TERRITORY_MONTH, "nb_offres", F.inline("following"))
+        .groupBy("code_departement", months_apart("annee_mois", "later_month").alias("lag_months"))
+        .agg(F.count("*").alias("pairs"), F.when(both_vary, pearson).alias("correlation"))
+        .where(F.col("pairs") >= fewest_pairs)
     )
 
 
-def holt_smoothing(series: DataFrame, level_weight: float, slope_weight: float) -> DataFrame:
+def holt_smoothing(claimants: DataFrame, level_weight: float, slope_weight: float) -> DataFrame:
     """Holt's level and slope after each observed month, and the forecast that was made for that month."""
-    forecast = "last.smoothed + last.slope"
-    smoothed = f"({level_weight}D * month.nb_alloc + {1 - level_weight}D * ({forecast}))"
-    slope = f"{slope_weight}D * ({smoothed} - last.smoothed) + {1 - slope_weight}D * last.slope"
-    state = f"""struct(month.annee_mois, month.nb_alloc, {forecast} AS forecast,
-                       coalesce({smoothed}, month.nb_alloc) AS smoothed, coalesce({slope}, 0) AS slope)"""
-    states = f"""aggregate(
-        months,
-        CAST(array() AS array<struct<annee_mois date, nb_alloc bigint, forecast double, smoothed double, slope double>>),
-        (states, month) -> array_append(states, {let("last", "try_element_at(states, -1)", state)}))"""
+
+    def add_month(states: Column, month: Column) -> Column:
+        last = F.try_element_at(states, F.lit(-1))
+        forecast = last.smoothed + last.slope
+        smoothed = level_weight * month.nb_alloc + (1 - level_weight) * forecast
+        slope = slope_weight * (smoothed - last.smoothed) + (1 - slope_weight) * last.slope
+        state = (
+            month.withField("forecast", forecast)
+            .withField("smoothed", F.coalesce(smoothed, month.nb_alloc))
+            .withField("slope", F.zeroifnull(slope))
+        )
+        return F.array_append(states, state)
+
+    states = F.aggregate("months", F.array().cast(f"array<{_SMOOTHED_MONTH}>"), add_month)
     return (
-        series.groupBy("code_departement")
-        .agg(*named(months="array_sort(collect_list(struct(annee_mois, nb_alloc)))"))
-        .selectExpr("code_departement", f"inline({states})")
+        claimants.groupBy("code_departement")
+        .agg(F.sort_array(F.collect_list(F.struct("annee_mois", "nb_alloc"))).alias("months"))
+        .select("code_departement", F.inline(states))
     )
 
 
-def _months(first: int, last: int) -> str:
-    return months_around(TERRITORY, "annee_mois", first, last)
+def _calendar() -> WindowSpec:
+    return by_calendar_month(TERRITORY, "annee_mois")

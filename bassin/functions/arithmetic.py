@@ -28,3 +28,9 @@ def sum_where(condition: Column, value: ColumnOrName) -> Column:
 def last_loaded_where(condition: Column, value: ColumnOrName) -> Column:
     """The value of the greatest `record_id` among the rows that meet the condition; null if there is none."""
     return F.max_by(value, F.when(condition, F.col("record_id")))
+
+
+def array_median(values: ColumnOrName) -> Column:
+    """The median of a short array without nulls; null if it is empty."""
+    ordered, size = F.sort_array(values), F.array_size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -60,7 +60,7 @@ def without_keys(element: Column, keys: Iterable[str]) -> Column:
     """One of the `elements_as_json` less the given outer keys; all other members keep their order and type."""
     members = F.map_entries(F.from_json(_mark_strings(element), "map<string, string>"))
     kept = F.filter(members, lambda member: ~member.key.isin([f" {key}" for key in keys]))
-    texts = F.transform(kept, lambda member: F.concat_ws(":", _quoted(member.key), _as_json(member.value, member.value)))
+    texts = F.transform(kept, lambda pair: F.concat_ws(":", _quoted(pair.key), _as_json(pair.value, pair.value)))
     unmarked = F.replace(F.array_join(texts, ","), F.lit('" '), F.lit('"'))
     return F.when(element.startswith("{"), F.concat(F.lit("{"), unmarked, F.lit("}"))).otherwise(element)
 

@@ -5,36 +5,36 @@ files may be applied again, or in any order, with the same result.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS
-from bassin.functions.expressions import named
 from bassin.ingestion.files import one_row_per_record
-from bassin.models.marts import TERRITORY_MONTH
 from bassin.models.staging import type_records
 from bassin.operators.changes import pair_up
 from bassin.operators.latest import latest
+from bassin.vocabulary import TERRITORY_MONTH
 
 _REQUIRED = [*TERRITORY_MONTH, "nb_alloc"]
 _FIGURES = [column for column in BENEFITS.columns if column not in TERRITORY_MONTH]
-_ORIGIN = ["landed_at", "file_id", "item_number"]
+_ORIGIN_TYPE = "struct<landed_at: timestamp_ntz, file_id: bigint, item_number: int>"
 
 
 def starting_figures(benefits: DataFrame) -> DataFrame:
     """The last staged record of each territory and month."""
-    no_origin = "CAST(NULL AS struct<landed_at: timestamp_ntz, file_id: bigint, item_number: int>)"
     figures = latest(benefits.dropna(subset=_REQUIRED), TERRITORY_MONTH, _FIGURES)
-    return figures.select("*", *named(origin=no_origin, merge_action="'kept'"))
+    return figures.withColumns({"origin": F.lit(None).cast(_ORIGIN_TYPE), "merge_action": F.lit("kept")})
 
 
 def apply_files(stored: DataFrame, parsed_files: DataFrame) -> DataFrame:
     """The stored figures after the files: a record inserts its month or replaces the whole row, nulls included."""
-    origin = f"struct({', '.join(_ORIGIN)}) AS origin"
+    origin = F.struct("landed_at", "file_id", "item_number").alias("origin")
     records = type_records(one_row_per_record(parsed_files), BENEFITS, carry=[origin]).dropna(subset=_REQUIRED)
     incoming = latest(records, TERRITORY_MONTH, [*_FIGURES, "origin"], by="origin")
-    applies = "new IS NOT NULL AND (old.origin IS NULL OR new.origin > old.origin)"
-    action = "if(old IS NULL OR old.merge_action = 'inserted', 'inserted', 'replaced')"
-    return pair_up(stored, incoming, TERRITORY_MONTH).selectExpr(
-        *TERRITORY_MONTH,
-        *(f"if({applies}, new.{column}, old.{column}) AS {column}" for column in (*_FIGURES, "origin")),
-        f"if({applies}, {action}, old.merge_action) AS merge_action",
+    old, new = F.col("old"), F.col("new")
+    applies = new.isNotNull() & (old.origin.isNull() | (new.origin > old.origin))
+    action = F.when(old.isNull() | (old.merge_action == "inserted"), "inserted").otherwise("replaced")
+    return (
+        pair_up(stored, incoming, TERRITORY_MONTH)
+        .withColumn("merged", F.when(applies, new.withField("merge_action", action)).otherwise(old))
+        .select(*TERRITORY_MONTH, "merged.*")
     )

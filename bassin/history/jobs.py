@@ -4,33 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, DATASETS, MONTHLY_DATASETS, OFFERS, Dataset
-from bassin.history import corrections, revisions, territories
-from bassin.ingestion.files import IS_ELIGIBLE, with_records
+from bassin.history import corrections, evolution, revisions, territories
+from bassin.ingestion.files import is_eligible, with_records
 from bassin.models.lineage import MODELS
-from bassin.models.marts import EVOLUTION_COUNTS
 from bassin.models.on_demand import Models
-from bassin.operators.changes import apply_changes, change_feed
-from bassin.operators.frames import stack
-from bassin.operators.parallelism import concurrently, side_by_side, spread
+from bassin.operators.changes import apply_changes
+from bassin.operators.frames import union_all
+from bassin.operators.parallelism import side_by_side, spread
 from bassin.sources.snapshots import current_snapshot, previous_snapshot, snapshot_dates
-from bassin.sources.tables import read_raw, read_table
+from bassin.sources.tables import for_each_source, read_raw, read_table
 from bassin.storage.scratch import checkpoint, materialize
 from bassin.storage.warehouse import HISTORY, MARTS, QUALITY, Warehouse
 
-_EVOLUTION_KEY = ("annee_mois", "code_departement", *EVOLUTION_COUNTS)
-
-# All other columns of the evolution mart follow from the key and these. Sums of doubles vary in their last digits.
-_EVOLUTION_UPDATED = " OR ".join(
-    [
-        f"old.{column} IS DISTINCT FROM new.{column}"
-        for column in ("departement", "code_region", "region", "nb_offres_collectees", "nb_alloc_mois_precedent")
-    ]
-    + [
-        "(old.population_active IS NULL) != (new.population_active IS NULL)",
-        "abs(old.population_active - new.population_active) > 1e-9 * greatest(abs(new.population_active), 1)",
-    ]
-)
-
 
 def raw_compaction(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store each distinct raw record once, with the snapshots it was seen in. The raw tables are left as they are."""
@@ -38,10 +23,9 @@ def raw_compaction(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
     def store(dataset: Dataset) -> DataFrame:
         compacted = revisions.compact(read_raw(spark, data_dir, dataset))
-        stored = target.replace(HISTORY, f"{dataset.name}_compacted", compacted)
-        return stored.selectExpr(f"'{dataset.name}' AS source_name", "* EXCEPT (raw_data)")
+        return target.replace(HISTORY, f"{dataset.name}_compacted", compacted).drop("raw_data")
 
-    return stack(concurrently(spark, store, DATASETS))
+    return for_each_source(spark, store)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +54,7 @@ def merge_landed_benefits(spark: SparkSession, data_dir: str, warehouse: str | N
     """Apply the landed benefit files to the stored monthly figures, and record the files that had to be rejected."""
     target = Warehouse.at(spark, warehouse)
     figures = target.table(HISTORY, "monthly_benefits")
-    files = read_table(spark, data_dir, "landed_files").where(f"file_path LIKE 'raw/benefits/%' AND {IS_ELIGIBLE}")
+    files = read_table(spark, data_dir, "landed_files").where("file_path LIKE 'raw/benefits/%'").where(is_eligible())
 
     def stored_figures() -> DataFrame:
         if not figures.exists():
@@ -101,10 +85,10 @@ def incremental_evolution_refresh(spark: SparkSession, data_dir: str, warehouse:
         return table.read() if table.exists() else mart.store(target, Models(spark, previous_records)[mart.name])
 
     old, new = side_by_side(spark, stored_mart, lambda: checkpoint(Models.over(spark, data_dir)[mart.name]))
-    changes = target.replace(MARTS, f"{mart.name}_changes", change_feed(old, new, _EVOLUTION_KEY, _EVOLUTION_UPDATED))
-    mart.store(target, apply_changes(old, changes, _EVOLUTION_KEY))
+    changes = target.replace(MARTS, f"{mart.name}_changes", evolution.changed_rows(old, new))
+    mart.store(target, apply_changes(old, changes, evolution.KEY))
     return changes.select(
-        *_EVOLUTION_KEY, "change_type", "nb_offres_collectees", "nb_alloc_mois_precedent", "evolution_alloc_pct"
+        *evolution.KEY, "change_type", "nb_offres_collectees", "nb_alloc_mois_precedent", "evolution_alloc_pct"
     )
 
 
@@ -115,12 +99,12 @@ def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def territory_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the territory dimension with the period in which each name and region was valid."""
-    periods = territories.validity_periods(Models.over(spark, data_dir).stg_offers)
-    return Warehouse.at(spark, warehouse).replace(MARTS, "dim_territory_history", periods)
+    offers = Models.over(spark, data_dir).staged(OFFERS, "code_departement", "date", "departement", "code_region")
+    return Warehouse.at(spark, warehouse).replace(MARTS, "dim_territory_history", territories.validity_periods(offers))
 
 
 def territory_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the codes that stand for one territory, across recodings, renames and lost leading zeros."""
     models = Models.over(spark, data_dir)
-    sightings = stack(rows.select("code_departement", "departement") for rows in (models.stg_benefits, models.stg_offers))
+    sightings = union_all(models.staged(dataset, "code_departement", "departement") for dataset in (BENEFITS, OFFERS))
     return territories.identity_groups(sightings)

@@ -2,20 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, OFFERS
 from bassin.functions.arithmetic import ratio
-from bassin.functions.expressions import named
-from bassin.models.marts import TERRITORY_MONTH
 from bassin.models.staging import stage
 from bassin.operators.changes import pair_up
-from bassin.operators.frames import derive
 from bassin.operators.latest import latest
 from bassin.operators.parallelism import spread
 from bassin.sources.snapshots import newest_date, snapshot_dates
-from bassin.vocabulary import OFFER_CELL
+from bassin.vocabulary import OFFER_CELL, TERRITORY_MONTH
 
 MERGED_OFFERS_SCHEMA = (
     "date date, code_departement string, type_d_offre_d_emploi string, type_d_emploi string, qualification string, "
@@ -32,10 +29,16 @@ def compact(raw: DataFrame) -> DataFrame:
     return (
         spread(raw, "record_id")
         .groupBy(F.xxhash64("raw_data").alias("text_hash"), "raw_data")
-        .agg(*named(first_record_id="min(record_id)", seen="collect_set(snapshot_date)", copies="count(*)"))
+        .agg(
+            F.min("record_id").alias("first_record_id"),
+            F.collect_set("snapshot_date").alias("seen"),
+            F.count("*").alias("copies"),
+        )
         .select(
             "first_record_id",
-            *named(first_snapshot="array_min(seen)", last_snapshot="array_max(seen)", snapshots="bigint(size(seen))"),
+            F.array_min("seen").alias("first_snapshot"),
+            F.array_max("seen").alias("last_snapshot"),
+            F.size("seen").cast("bigint").alias("snapshots"),
             "copies",
             (F.array_max("seen") == newest_date(raw)).alias("is_current"),
             "raw_data",
@@ -45,19 +48,21 @@ def compact(raw: DataFrame) -> DataFrame:
 
 def offer_cells(snapshot: DataFrame) -> DataFrame:
     """Each offer cell of one raw snapshot with its figure, which is that of its last loaded record."""
-    return latest(stage(snapshot, OFFERS).dropna(subset=OFFER_CELL), OFFER_CELL, [OFFERS.measure])
+    figures = stage(snapshot, OFFERS.only(*OFFER_CELL, OFFERS.measure)).dropna(subset=OFFER_CELL)
+    return latest(figures, OFFER_CELL, [OFFERS.measure])
 
 
 def offer_differences(older: DataFrame, newer: DataFrame) -> DataFrame:
     """The cells that were added, removed or revised between two sets of `offer_cells`."""
+    old, new = F.col("old"), F.col("new")
     return (
         pair_up(older, newer, OFFER_CELL)
-        .where("old IS DISTINCT FROM new")
-        .selectExpr(
+        .where(~old.eqNullSafe(new))
+        .select(
             *OFFER_CELL,
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'revised' END AS change_type",
-            f"old.{OFFERS.measure} AS old_value",
-            f"new.{OFFERS.measure} AS new_value",
+            F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised").alias("change_type"),
+            old[OFFERS.measure].alias("old_value"),
+            new[OFFERS.measure].alias("new_value"),
         )
     )
 
@@ -68,44 +73,45 @@ def merge_offer_cells(stored: DataFrame, cells: DataFrame, snapshot_date: date)
     A cell remembers the value that its last snapshot overwrote. Applying that snapshot again thus
     changes nothing, unless its late records have arrived meanwhile, and an older one never wins.
     """
-    day, value = f"DATE '{snapshot_date}'", OFFERS.measure
-    was_revised = f"old.first_snapshot < {day} AND old.{value} IS DISTINCT FROM old.overwritten_value"
-    paired = derive(
-        pair_up(stored, cells, OFFER_CELL),
-        applies=f"new IS NOT NULL AND (old IS NULL OR old.last_snapshot <= {day})",
-        value_before=f"if(old.last_snapshot = {day}, old.overwritten_value, old.{value})",
-        revisions_before=f"coalesce(old.revisions - int(old.last_snapshot = {day} AND {was_revised}), 0)",
+    old, new, day = F.col("old"), F.col("new"), F.lit(snapshot_date)
+    is_repeat = old.last_snapshot == day
+    overwritten = F.when(is_repeat, old.overwritten_value).otherwise(old[OFFERS.measure])
+
+    def revisions_by(cell: Column) -> Column:
+        return F.when((old.first_snapshot < day) & ~cell[OFFERS.measure].eqNullSafe(overwritten), 1).otherwise(0)
+
+    earlier_revisions = F.zeroifnull(old.revisions) - F.when(is_repeat, revisions_by(old)).otherwise(0)
+    updated = F.struct(
+        new[OFFERS.measure].alias(OFFERS.measure),
+        F.coalesce(old.first_snapshot, day).alias("first_snapshot"),
+        day.alias("last_snapshot"),
+        (earlier_revisions + revisions_by(new)).alias("revisions"),
+        overwritten.alias("overwritten_value"),
     )
-    revises = f"(old.first_snapshot < {day} AND new.{value} IS DISTINCT FROM value_before) IS TRUE"
-    return paired.selectExpr(
-        *OFFER_CELL,
-        f"if(applies, new.{value}, old.{value}) AS {value}",
-        f"coalesce(old.first_snapshot, {day}) AS first_snapshot",
-        f"if(applies, {day}, old.last_snapshot) AS last_snapshot",
-        f"if(applies, revisions_before + int({revises}), old.revisions) AS revisions",
-        "if(applies, value_before, old.overwritten_value) AS overwritten_value",
+    applies = new.isNotNull() & (old.isNull() | (old.last_snapshot <= day))
+    return (
+        pair_up(stored, cells, OFFER_CELL)
+        .withColumn("merged", F.when(applies, updated).otherwise(old))
+        .select(*OFFER_CELL, "merged.*")
     )
 
 
 def claimant_revisions(raw: DataFrame) -> DataFrame:
     """Per collection and month, how much the claimant figures moved since the collection just before."""
     days = F.lit(snapshot_dates(raw)).cast("array<date>")
-    records = stage(raw, BENEFITS, carry=["record_id", "snapshot_date"]).dropna(subset=[*TERRITORY_MONTH, "nb_alloc"])
-    figures = latest(records, ["snapshot_date", *TERRITORY_MONTH], ["nb_alloc"])
-    history = "OVER (PARTITION BY code_departement, annee_mois ORDER BY collection)"
-    pairs = derive(
-        figures.withColumn("collection", F.array_position(days, F.col("snapshot_date"))),
-        before=f"if(lag(collection) {history} = collection - 1, lag(nb_alloc) {history}, NULL)",
-    )
+    records = stage(raw, BENEFITS.only(*TERRITORY_MONTH, "nb_alloc"), carry=["record_id", "snapshot_date"]).dropna()
+    just_before = Window.partitionBy(*TERRITORY_MONTH).orderBy("collection").rangeBetween(-1, -1)
+    change = F.col("nb_alloc") - F.col("before")
     return (
-        pairs.where("before IS NOT NULL")
+        latest(records, ["snapshot_date", *TERRITORY_MONTH], ["nb_alloc"])
+        .withColumn("collection", F.array_position(days, F.col("snapshot_date")))
+        .withColumn("before", F.max("nb_alloc").over(just_before))
+        .where("before IS NOT NULL")
         .groupBy("snapshot_date", "annee_mois")
         .agg(
-            *named(
-                territories="count(*)",
-                revised="count_if(nb_alloc != before)",
-                net_change="sum(nb_alloc - before)",
-                abs_revision_pct=ratio("sum(abs(nb_alloc - before))", "sum(before)", scale=100),
-            )
+            F.count("*").alias("territories"),
+            F.count_if(change != 0).alias("revised"),
+            F.sum(change).alias("net_change"),
+            ratio(F.sum(F.abs(change)), F.sum("before"), scale=100).alias("abs_revision_pct"),
         )
     )

@@ -3,55 +3,58 @@
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named, nulls_last
+from bassin.functions.columns import nulls_last
 from bassin.operators.components import component_roots
-from bassin.operators.frames import derive
 from bassin.operators.joins import lookup
 from bassin.storage.scratch import checkpoint
 
 
 def validity_periods(offers: DataFrame) -> DataFrame:
     """One row per unbroken run of months in which a code mostly went by the same name and region code."""
-    monthly = (
+    commonest = F.min(F.struct(-F.col("count"), nulls_last("departement", "code_region").alias("label"))).label
+    over_time = Window.partitionBy("code_departement").orderBy("date")
+    return (
         offers.dropna(subset=["code_departement", "date", "departement"])
         .groupBy("code_departement", "date", "departement", "code_region")
-        .agg(*named(rarity="-count(*)"))
+        .count()
         .groupBy("code_departement", "date")
-        .agg(*named(label=f"min(struct(rarity, {nulls_last('departement', 'code_region')} AS label)).label"))
-    )
-    over_time = "OVER (PARTITION BY code_departement ORDER BY date)"
-    starts = derive(monthly, is_start=f"label IS DISTINCT FROM lag(label) {over_time}").where("is_start")
-    return starts.selectExpr(
-        "code_departement",
-        f"row_number() {over_time} AS version_number",
-        "label.departement",
-        "label.code_region",
-        "date AS valid_from",
-        f"lead(date) {over_time} AS valid_to",
+        .agg(commonest.alias("label"))
+        .withColumn("label_before", F.lag("label").over(over_time))
+        .where("label IS DISTINCT FROM label_before")
+        .select(
+            "code_departement",
+            F.row_number().over(over_time).alias("version_number"),
+            "label.departement",
+            "label.code_region",
+            F.col("date").alias("valid_from"),
+            F.lead("date").over(over_time).alias("valid_to"),
+        )
     )
 
 
 def identity_groups(sightings: DataFrame) -> DataFrame:
     """Each code with the smallest code, and the number of codes, that chains of shared names connect it to."""
+    comparable = F.arrow_udf(_comparable, "string")
     names = checkpoint(
         sightings.where("code_departement IS NOT NULL")
         .select("code_departement", "departement")
         .distinct()
-        .select(F.col("code_departement").alias("node"), F.arrow_udf(_comparable, "string")("departement").alias("name"))
+        .select(F.col("code_departement").alias("node"), comparable("departement").alias("name"))
     )
     # Linking each code to the first code of its name keeps the links linear, however common a name is.
     usable = names.where("name != ''")
-    links = lookup(usable, usable.groupBy("name").agg(*named(neighbour="min(node)")), ["name"])
+    links = lookup(usable, usable.groupBy("name").agg(F.min("node").alias("neighbour")), ["name"])
     members = (
         names.select("node")
         .distinct()
         .join(component_roots(links), "node", "left")
-        .selectExpr("node AS code_departement", "coalesce(root, node) AS group_code")
+        .select(F.col("node").alias("code_departement"), F.coalesce("root", "node").alias("group_code"))
     )
-    return lookup(members, members.groupBy("group_code").agg(*named(group_size="count(*)")), ["group_code"])
+    sizes = members.groupBy("group_code").agg(F.count("*").alias("group_size"))
+    return lookup(members, sizes, ["group_code"])
 
 
 def _comparable(names: pa.Array) -> pa.Array:

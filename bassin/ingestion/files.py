@@ -4,26 +4,38 @@ import gzip
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bassin.datasets import DATASETS
-from bassin.functions.expressions import let, named
-from bassin.functions.json_text import WHITE_SPACE, array_elements, is_json
+from bassin.functions.json_text import elements_as_json, is_json, with_parsed
 from bassin.functions.periods import utc_time
-from bassin.operators.frames import derive, derive_once
+from bassin.operators.frames import with_column_once
 from bassin.operators.joins import broadcast_if_small
+from bassin.session import tune_file_scans
+from bassin.sources.tables import ANY_FILE_AGE
 from bassin.storage.filesystem import glob, qualified
 from bassin.storage.scratch import checkpoint
 
 _CURRENT_FOLDER = f"^raw/({'|'.join(dataset.name for dataset in DATASETS)})/current/"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_VERSION_PREFIX = r"(?<=/)(\d{1,19})~(?=[^/]*$)"
+_VERSION_PREFIX = r"(?<=/)(-?\d{1,19})~(?=[^/]*$)"
 
-SOURCE_NAME = f"nullif(regexp_extract(file_path, '{_CURRENT_FOLDER}', 1), '')"
-IN_CURRENT_FOLDER = f"file_path RLIKE '{_CURRENT_FOLDER}'"
-IS_ELIGIBLE = f"({IN_CURRENT_FOLDER} AND (endswith(file_path, '.json') OR endswith(file_path, '.json.gz')))"
+
+def source_name() -> Column:
+    """The source in whose current folder a file lies, else null."""
+    return F.nullif(F.regexp_extract("file_path", _CURRENT_FOLDER, 1), F.lit("")).alias("source_name")
+
+
+def in_current_folder() -> Column:
+    return F.col("file_path").rlike(_CURRENT_FOLDER)
+
+
+def is_eligible() -> Column:
+    """Whether ingestion takes a file: it lies in a current folder and is named as JSON, packed or not."""
+    path = F.col("file_path")
+    return in_current_folder() & (path.endswith(".json") | path.endswith(".json.gz"))
 
 
 def read_folder(spark: SparkSession, landing: str) -> DataFrame:
@@ -32,14 +44,16 @@ def read_folder(spark: SparkSession, landing: str) -> DataFrame:
     A store that keeps every version of a path names them `<version id>~<name>`, and that id is the
     `file_id`. Any other file is identified by its path, size and modification time.
     """
+    tune_file_scans(spark)
     root = qualified(spark, landing)
     return _as_landed(_json_files(spark.read).load(glob(spark, f"{root}/raw/*/current")), root)
 
 
 def watch_folder(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> DataFrame:
     """`read_folder` as a stream: first the files that are there, then each new name as it appears."""
+    tune_file_scans(spark)
     root = qualified(spark, landing)
-    reader = _json_files(spark.readStream).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = _json_files(spark.readStream).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return _as_landed(reader.load(f"{root}/raw/*/current"), root)
 
 
@@ -49,29 +63,35 @@ def with_records(files: DataFrame) -> DataFrame:
     A file that is one JSON array holds its elements, and any other single value is one record.
     Otherwise each line that is not blank is a record, and one invalid line rejects the file.
     """
-    whole = rf"""if(file_text RLIKE r'^\s*\[', {array_elements("file_text")},
-                    if({is_json("file_text")}, array(btrim(file_text, {WHITE_SPACE})), NULL))"""
-    lines = r"filter(split(replace(file_text, '\r\n', '\n'), '\n'), line -> line RLIKE r'\S')"
-    by_line = let("lines", lines, f"if(forall(lines, line -> {is_json('line')}), lines, NULL)")
-    return derive(
-        derive_once(files, "records", f"if({IS_ELIGIBLE}, coalesce({whole}, {by_line}), NULL)").drop("file_text"),
-        source_name=SOURCE_NAME,
-        outcome=f"CASE WHEN NOT {IS_ELIGIBLE} THEN 'ignored' WHEN records IS NULL THEN 'rejected' ELSE 'loaded' END",
-        record_count="bigint(coalesce(array_size(records), 0))",
+    text, elements = F.col("file_text"), F.col("elements")
+    starts_as_array = text.rlike(r"^\s*\[")
+    lines = F.filter(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: line.rlike(r"\S"))
+    records = (
+        F.when(~is_eligible(), None)
+        .when(elements.isNotNull(), elements_as_json(elements, text))
+        .when(~starts_as_array & is_json(text), F.array(F.btrim(text, F.lit(" \t\r\n"))))
+        .when(F.forall(lines, is_json), lines)
+    )
+    outcome = F.when(~is_eligible(), "ignored").when(F.isnull("records"), "rejected").otherwise("loaded")
+    arrays = with_parsed(files, "elements", F.when(is_eligible() & starts_as_array, text), "array<string>")
+    return with_column_once(arrays, "records", records).select(
+        *(column for column in files.columns if column != "file_text"),
+        source_name(),
+        outcome.alias("outcome"),
+        "records",
+        F.zeroifnull(F.array_size("records")).cast("bigint").alias("record_count"),
     )
 
 
 def one_row_per_record(parsed: DataFrame) -> DataFrame:
     """Each record of each file as `raw_data`, with its `item_number` from 1."""
-    items = parsed.selectExpr("*", "posexplode(records) AS (position, raw_data)")
-    return derive(items, item_number="position + 1").drop("position", "records")
+    items = parsed.select("*", F.posexplode("records").alias("position", "raw_data"))
+    return items.withColumn("item_number", F.col("position") + 1).drop("position", "records")
 
 
 def live_versions(files: DataFrame) -> DataFrame:
-    """Per path, the `file_id` of the version that landed last and the number of `versions`. No text is read."""
-    return files.groupBy("file_path").agg(
-        *named(file_id="max(struct(landed_at, file_id)).file_id", versions="count(*)")
-    )
+    """Per path, the `file_id` of the version that landed last. No text is read."""
+    return files.groupBy("file_path").agg(F.max(F.struct("landed_at", "file_id")).file_id.alias("file_id"))
 
 
 def only(files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -79,7 +99,7 @@ def only(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(checkpoint(chosen.select("file_id"))), "file_id", "left_semi")
 
 
-def _json_files(reader: DataFrameReader | DataStreamReader):
+def _json_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
     return (
         reader.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -89,15 +109,15 @@ def _json_files(reader: DataFrameReader | DataStreamReader):
 
 def _as_landed(files: DataFrame, root: str) -> DataFrame:
     """The text is null, which rejects the file, if it is damaged gzip or not UTF-8."""
-    is_packed = F.col("path").endswith(".gz")
-    unpacked = F.arrow_udf(_gunzip, "binary")(F.when(is_packed, F.col("content")))
-    path = f"substring(path, {len(root) + 2})"
-    version = f"try_cast(regexp_extract({path}, r'{_VERSION_PREFIX}', 1) AS BIGINT)"
-    return files.withColumn("content", F.when(is_packed, unpacked).otherwise(F.col("content"))).selectExpr(
-        f"coalesce({version}, xxhash64({path}, length, modificationTime)) AS file_id",
-        f"regexp_replace({path}, r'{_VERSION_PREFIX}', '') AS file_path",
-        f"{utc_time('modificationTime')} AS landed_at",
-        "try_validate_utf8(string(content)) AS file_text",
+    path, content = F.substr("path", F.lit(len(root) + 2)), F.col("content")
+    is_packed = path.endswith(".gz")
+    unpacked = F.arrow_udf(_gunzip, "binary")(F.when(is_packed, content))
+    version = F.regexp_extract(path, _VERSION_PREFIX, 1).try_cast("bigint")
+    return files.select(
+        F.coalesce(version, F.xxhash64(path, "length", "modificationTime")).alias("file_id"),
+        F.regexp_replace(path, _VERSION_PREFIX, "").alias("file_path"),
+        utc_time("modificationTime").alias("landed_at"),
+        F.try_validate_utf8(F.when(is_packed, unpacked).otherwise(content).cast("string")).alias("file_text"),
     )
 
 

@@ -1,67 +1,69 @@
 """Looking into the landing folder without loading anything."""
 
-from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bassin.datasets import DATASETS
-from bassin.functions.expressions import choose, named
+from bassin.datasets import DATASETS, Dataset
+from bassin.functions.arithmetic import sum_where
 from bassin.functions.periods import period_folder, period_label, seconds_between
 from bassin.ingestion.files import (
-    IN_CURRENT_FOLDER,
-    IS_ELIGIBLE,
-    SOURCE_NAME,
+    in_current_folder,
+    is_eligible,
     live_versions,
     one_row_per_record,
+    source_name,
     with_records,
 )
-from bassin.models.staging import headline
-from bassin.operators.frames import derive
+from bassin.models.staging import type_records
+from bassin.operators.frames import small_frame, union_all
 from bassin.operators.parallelism import spread
+from bassin.storage.scratch import checkpoint
 
-_FILES_OPENED_FIRST = 32
+_FILES_OPENED_FIRST = 16
 
 
 def listing(files: DataFrame) -> DataFrame:
     """The live version of each path in a current folder. Texts are reduced to size and checksum before the shuffle."""
-    version = "struct(landed_at, file_id, bigint(octet_length(file_text)) AS size_bytes, md5(file_text) AS text_md5)"
+    size, checksum = F.octet_length("file_text").cast("bigint"), F.md5("file_text")
+    version = F.struct("landed_at", "file_id", size.alias("size_bytes"), checksum.alias("text_md5"))
     return (
-        files.where(IN_CURRENT_FOLDER)
-        .selectExpr("file_path", f"{version} AS version")
+        files.where(in_current_folder())
+        .select("file_path", version.alias("version"))
         .groupBy("file_path")
-        .agg(*named(live="max(version)", versions="count(*)"))
-        .selectExpr(
+        .agg(F.max("version").alias("live"), F.count("*").alias("versions"))
+        .select(
             "file_path",
-            f"{SOURCE_NAME} AS source_name",
-            *(f"live.{column}" for column in ("file_id", "landed_at", "size_bytes", "text_md5")),
+            source_name(),
+            "live.file_id",
+            "live.landed_at",
+            "live.size_bytes",
+            "live.text_md5",
             "versions",
-            f"{IS_ELIGIBLE} AS is_eligible",
+            is_eligible().alias("is_eligible"),
         )
     )
 
 
 def load_status(files: DataFrame, notices: DataFrame) -> DataFrame:
     """Per source, the files that notices have brought in or that still wait for one, and the slowest notice."""
-    first_notices = notices.groupBy("file_id").agg(*named(noticed_at="min(delivered_at)"))
-    parsed = with_records(spread(files.where(IS_ELIGIBLE), "file_id")).drop("records")
-    every_source = files.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([dataset.name for dataset in DATASETS])).alias("source_name")
-    )
-    loaded = "FILTER (WHERE outcome = 'loaded' AND noticed_at IS NOT NULL)"
+    first_notices = notices.groupBy("file_id").agg(F.min("delivered_at").alias("noticed_at"))
+    parsed = with_records(spread(files.where(is_eligible()), "file_id")).drop("records")
+    every_source = small_frame(files.sparkSession, [[dataset.name] for dataset in DATASETS], "source_name string")
+    outcome, is_noticed = F.col("outcome"), F.isnotnull("noticed_at")
+    is_loaded = is_noticed & (outcome == "loaded")
     return (
         parsed.join(first_notices, "file_id", "left")
         .unionByName(every_source, allowMissingColumns=True)
         .groupBy("source_name")
         .agg(
-            *named(
-                files_loaded=f"count(*) {loaded}",
-                files_rejected="count_if(outcome = 'rejected' AND noticed_at IS NOT NULL)",
-                files_waiting="count_if(outcome IS NOT NULL AND noticed_at IS NULL)",
-                records_loaded=f"coalesce(sum(record_count) {loaded}, 0)",
-                last_loaded_at=f"max(noticed_at) {loaded}",
-                max_delay_seconds=f"max({seconds_between('landed_at', 'noticed_at')}) {loaded}",
-            )
+            F.count_if(is_loaded).alias("files_loaded"),
+            F.count_if(is_noticed & (outcome == "rejected")).alias("files_rejected"),
+            F.count_if(~is_noticed & outcome.isNotNull()).alias("files_waiting"),
+            F.zeroifnull(sum_where(is_loaded, "record_count")).alias("records_loaded"),
+            F.max(F.when(is_loaded, F.col("noticed_at"))).alias("last_loaded_at"),
+            F.max(F.when(is_loaded, seconds_between("landed_at", "noticed_at"))).alias("max_delay_seconds"),
         )
     )
 
@@ -71,34 +73,48 @@ def preview(files: DataFrame, size: int) -> DataFrame:
 
     The first few files nearly always hold that many. All files are opened only when they do not.
     """
-    live = live_versions(files.where(f"{IS_ELIGIBLE} AND endswith(file_path, '.json')"))
-    leading = _first_per_source(derive(live, source_name=SOURCE_NAME), "file_path", _FILES_OPENED_FIRST).collect()
-    parsed = with_records(files.where(F.col("file_id").isin([file.file_id for file in leading])))
-    opened, found = Counter(), Counter()
-    for file in parsed.select("source_name", "record_count").collect():
-        opened[file.source_name] += 1
-        found[file.source_name] += file.record_count
-    if any(opened[source] == _FILES_OPENED_FIRST and found[source] < size for source in opened):
-        parsed = with_records(files).join(live, "file_id", "left_semi")
-    records = one_row_per_record(derive(parsed, records=f"slice(records, 1, {size})"))
-    typed = choose("source_name", {dataset.name: headline(dataset) for dataset in DATASETS})
-    return _first_per_source(records, "file_path, item_number", size).selectExpr(
-        "file_path", "item_number", "source_name", f"inline(array({typed}))"
-    )
+    plain = files.where(is_eligible() & F.col("file_path").endswith(".json"))
+    live = live_versions(plain)
+    leading = _first_per_source(live.select("*", source_name()), ["file_path"], _FILES_OPENED_FIRST).collect()
+    records = _first_records(with_records(plain.where(F.col("file_id").isin([file.file_id for file in leading]))), size)
+    opened, found = [file.source_name for file in leading], dict(records.groupBy("source_name").count().collect())
+    if any(opened.count(source) == _FILES_OPENED_FIRST and found.get(source, 0) < size for source in opened):
+        records = _first_records(with_records(plain), size, among=live)
+    return union_all(_headline(records, dataset) for dataset in DATASETS)
 
 
-def period_labels(files: DataFrame, frequencies: list[str]) -> DataFrame:
+def period_labels(files: DataFrame, frequencies: Sequence[str]) -> DataFrame:
     """The archive label and the folder of each file at each frequency."""
-    cells = [
-        f"'{frequency}', {period_label('landed_at', frequency)}, {period_folder('landed_at', frequency)}"
+    places = [
+        F.struct(
+            F.lit(frequency).alias("frequency"),
+            period_label("landed_at", frequency).alias("period_label"),
+            period_folder("landed_at", frequency).alias("folder_path"),
+        )
         for frequency in frequencies
     ]
-    return files.selectExpr(
-        "file_id", f"stack({len(cells)}, {', '.join(cells)}) AS (frequency, period_label, folder_path)"
-    )
+    return files.select("file_id", F.inline(F.array(places)))
+
 
+def _first_records(parsed: DataFrame, size: int, among: DataFrame | None = None) -> DataFrame:
+    heads = parsed.withColumn("records", F.slice("records", 1, size))
+    if among is not None:
+        heads = heads.join(among, "file_id", "left_semi")
+    return checkpoint(_first_per_source(one_row_per_record(heads), ["file_path", "item_number"], size))
 
-def _first_per_source(rows: DataFrame, order: str, count: int) -> DataFrame:
+
+def _first_per_source(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Spark applies the rank limit within each task before the shuffle."""
-    ranked = derive(rows, _rank=f"row_number() OVER (PARTITION BY source_name ORDER BY {order})")
-    return ranked.where(f"_rank <= {count}").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy("source_name").orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _headline(records: DataFrame, dataset: Dataset) -> DataFrame:
+    place = ["file_path", "item_number", "source_name"]
+    shown = dataset.only(dataset.period, dataset.area, dataset.measure).with_text_periods()
+    return type_records(records.where(F.col("source_name") == dataset.name), shown, carry=place).select(
+        *place,
+        F.col(dataset.period).alias("period_text"),
+        F.col(dataset.area).alias("area_text"),
+        F.col(dataset.measure).cast("double").alias("main_value"),
+    )

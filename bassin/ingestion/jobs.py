@@ -5,16 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bassin.datasets import DATASETS, Dataset
-from bassin.functions.expressions import named
 from bassin.functions.periods import FREQUENCIES
 from bassin.ingestion import inventory, layouts, streams
-from bassin.ingestion.files import IS_ELIGIBLE, live_versions, only, read_folder, watch_folder, with_records
+from bassin.ingestion.files import is_eligible, live_versions, only, read_folder, watch_folder, with_records
 from bassin.ingestion.raw_store import RawStore
 from bassin.models.on_demand import Models
 from bassin.models.staging import stage
-from bassin.operators.frames import stack
-from bassin.operators.parallelism import concurrently, spread
-from bassin.sources.tables import read_raw, read_table, stream_table
+from bassin.operators.parallelism import spread
+from bassin.sources.tables import for_each_source, read_raw, read_table, stream_table
 from bassin.storage.warehouse import RAW, STAGING, Warehouse
 
 
@@ -69,7 +67,7 @@ def ndjson_export(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Rewrite the live landed files as JSON lines, which can be read in pieces, and count what was written."""
-    files = _landed(spark, data_dir, landing).where(IS_ELIGIBLE)
+    files = _landed(spark, data_dir, landing).where(is_eligible())
     parsed = with_records(spread(only(files, live_versions(files)), "file_id"))
     return layouts.count_exported(layouts.export_json_lines(parsed, Warehouse.at(spark, warehouse).path(RAW, "ndjson")))
 
@@ -79,25 +77,22 @@ def raw_to_typed_tables(spark: SparkSession, data_dir: str, warehouse: str | Non
     target = Warehouse.at(spark, warehouse)
 
     def replace_and_total(dataset: Dataset) -> DataFrame:
-        typed = stage(read_raw(spark, data_dir, dataset), dataset, periods_as_text=True)
-        value = dataset.measure
-        return (
-            target.replace(STAGING, f"typed_{dataset.name}", typed)
-            .groupBy(*named(source_name=f"'{dataset.name}'", period_text=dataset.period))
-            .agg(*named(row_count="count(*)", value_count=f"count({value})", value_sum=f"sum(double({value}))"))
-        )
+        typed = stage(read_raw(spark, data_dir, dataset), dataset.with_text_periods())
+        return layouts.control_totals(target.replace(STAGING, f"typed_{dataset.name}", typed), dataset)
 
-    return stack(concurrently(spark, replace_and_total, DATASETS))
+    return for_each_source(spark, replace_and_total)
 
 
 def year_partitioned_offers(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, year: int = 2023, only_that_year: bool = False
 ) -> DataFrame:
     """Store the typed offers by year, all years or `only_that_year`, and total one year from its own files."""
-    location = Warehouse.at(spark, warehouse).path(STAGING, "offers_by_year")
-    offers = Models.over(spark, data_dir).stg_offers
-    layouts.write_offers_by_year(offers.where(f"year(date) = {year:d}") if only_that_year else offers, location)
-    return layouts.monthly_offer_totals(layouts.read_offers_of_year(spark, location, year))
+    table, offers = layouts.OffersByYear(Warehouse.at(spark, warehouse)), Models.over(spark, data_dir).stg_offers
+    if only_that_year:
+        table.replace_year(offers, year)
+    else:
+        table.replace_all(offers)
+    return layouts.monthly_offer_totals(table.read_year(year))
 
 
 def _landed(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:

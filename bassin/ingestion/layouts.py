@@ -1,12 +1,13 @@
 """The same records in layouts that suit other readers: JSON lines, and typed offers divided by year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.datasets import OFFERS
-from bassin.functions.expressions import named
+from bassin.datasets import OFFERS, Dataset
 from bassin.ingestion.files import one_row_per_record
-from bassin.operators.frames import derive, derive_once
+from bassin.operators.frames import with_column_once
 from bassin.storage.table import Table
+from bassin.storage.warehouse import STAGING, Warehouse
 from bassin.vocabulary import TOTAL
 
 
@@ -16,54 +17,70 @@ def export_json_lines(parsed: DataFrame, location: str) -> DataFrame:
     A line is {"record": <the record>, "file_id": ..., "file_path": ..., "item_number": ...}, so it
     can be traced although the output files are few, large and splittable.
     """
-    origin = "to_json(struct(file_id, file_path, item_number))"
+    origin = F.to_json(F.struct("file_id", "file_path", "item_number"))
     # Valid JSON has line breaks only between tokens.
-    one_line = r"replace(replace(raw_data, '\n', ' '), '\r', ' ')"
-    lines = one_row_per_record(parsed).selectExpr(
-        "source_name", f"""concat('{{"record":', {one_line}, ',', substring({origin}, 2)) AS value"""
-    )
+    record = F.replace(F.replace("raw_data", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    line = F.concat(F.lit('{"record":'), record, F.lit(","), F.substr(origin, F.lit(2)))
+    lines = one_row_per_record(parsed).select(line.alias("value"), "source_name")
     export = Table(parsed.sparkSession, location, file_format="text", partition_by="source_name")
     return export.read([export.replace(lines)])
 
 
 def count_exported(lines: DataFrame) -> DataFrame:
     """Per landed file, the exported lines, their records' outer keys, and those of the keys that are JSON null."""
+    values = F.coalesce(F.map_values("line.record"), F.array())
     return (
-        derive_once(lines, "line", "from_json(value, 'file_id bigint, record map<string, string>')")
+        with_column_once(lines, "line", F.from_json("value", "file_id bigint, record map<string, string>"))
         .groupBy("line.file_id", "source_name")
         .agg(
-            *named(
-                line_count="count(*)",
-                field_count="coalesce(sum(array_size(map_keys(line.record))), 0)",
-                filled_count="coalesce(sum(array_size(array_compact(map_values(line.record)))), 0)",
-            )
+            F.count("*").alias("line_count"),
+            F.sum(F.size(values)).alias("field_count"),
+            F.sum(F.size(values) - F.size(F.array_compact(values))).alias("null_count"),
         )
-        .selectExpr("* EXCEPT (filled_count)", "field_count - filled_count AS null_count")
     )
 
 
-def write_offers_by_year(offers: DataFrame, location: str) -> None:
-    """Replace the years that `offers` has rows for and leave all others alone. Undated rows have their own folder."""
-    by_year = derive(offers, annee="year(date)").hint("rebalance", "annee")
-    by_year.write.partitionBy("annee").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(location)
+def control_totals(typed: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per period as written, a typed table's rows and the count and sum of its main figure."""
+    return typed.groupBy(F.col(dataset.period).alias("period_text")).agg(
+        F.count("*").alias("row_count"),
+        F.count(dataset.measure).alias("value_count"),
+        F.sum(F.col(dataset.measure).cast("double")).alias("value_sum"),
+    )
+
+
+class OffersByYear:
+    """Typed offers in one partition per year; undated ones have a partition of their own."""
 
+    def __init__(self, warehouse: Warehouse):
+        columns = ", ".join(f"{field.name} {field.kind.value}" for field in OFFERS.fields)
+        location, schema = warehouse.path(STAGING, "offers_by_year"), f"record_id bigint, {columns}, annee int"
+        self._table = Table(warehouse.spark, location, schema, partition_by="annee")
 
-def read_offers_of_year(spark: SparkSession, location: str, year: int) -> DataFrame:
-    """One year's offers; the files of other years are not opened."""
-    columns = ", ".join(f"{field.name} {field.kind.value}" for field in OFFERS.fields)
-    return spark.read.schema(f"record_id bigint, {columns}, annee int").parquet(location).where(f"annee = {year:d}")
+    def replace_all(self, offers: DataFrame) -> None:
+        self._table.replace(_by_year(offers))
+
+    def replace_year(self, offers: DataFrame, year: int) -> None:
+        """Replace one year by its rows of `offers`. The files of all other years stay as they are."""
+        self._table.append(_by_year(offers.where(F.year("date") == year)))
+
+    def read_year(self, year: int) -> DataFrame:
+        return self._table.read_partition(year)
 
 
 def monthly_offer_totals(offers: DataFrame) -> DataFrame:
     """Rows, territories and offers per month and kind of offer, without the published totals."""
     return (
-        offers.where(f"type_d_emploi != '{TOTAL}'")
+        offers.where(F.col("type_d_emploi") != TOTAL)
         .groupBy("date", "type_d_offre_d_emploi")
         .agg(
-            *named(
-                row_count="count(*)",
-                territories="count(DISTINCT code_departement)",
-                offers="sum(nombre_d_offres_d_emploi)",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct("code_departement").alias("territories"),
+            F.sum(OFFERS.measure).alias("offers"),
         )
     )
+
+
+def _by_year(offers: DataFrame) -> DataFrame:
+    """Rebalancing gathers a small year into few files, and splits a large one over many tasks."""
+    return offers.withColumn("annee", F.year("date")).hint("rebalance", "annee")

@@ -1,17 +1,17 @@
 """The four append-only raw tables of a warehouse, and the history of the files loaded into them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.datasets import Dataset, dataset_named
+from bassin.datasets import DATASETS, Dataset, per_source
 from bassin.functions.periods import utc_time
 from bassin.ingestion.files import one_row_per_record, with_records
-from bassin.operators.frames import derive
 from bassin.operators.joins import broadcast_if_small
 from bassin.operators.ordering import with_running_total
-from bassin.operators.parallelism import concurrently, spread
-from bassin.sources.tables import RAW_SCHEMA
+from bassin.sources.tables import LOAD, RAW_SCHEMA, table_location
+from bassin.storage.filesystem import glob, make_folder, move
 from bassin.storage.scratch import checkpoint
-from bassin.storage.table import Commit, Table
+from bassin.storage.table import Commit
 from bassin.storage.warehouse import RAW, Warehouse
 
 _FILE = ["file_id", "file_path"]
@@ -19,19 +19,24 @@ _HISTORY_SCHEMA = (
     "file_id bigint, file_path string, landed_at timestamp_ntz, source_name string, outcome string, "
     "record_count bigint, last_record_id bigint, loaded_at timestamp_ntz"
 )
-_PERIODS = {"monthly": "MONTH", "yearly": "YEAR"}
+_PERIODS = {"monthly": "month", "yearly": "year"}
 
 
 class RawStore:
     """Loads each file exactly once, whichever stream or backfill brings it and however often.
 
-    A load writes its records first and its history last, all under one commit name, and records
-    count only once that name is in the history. What a stopped load left behind is never read.
+    A load writes its records out of sight, then its history, and then moves the records into the
+    raw tables. What stopped before its history is never read; what stopped after it is finished by
+    the next load. There is one loader at a time. The other jobs read the raw tables at `data_dir`.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.data_dir = warehouse.folder(RAW)
+        self._spark = warehouse.spark
         self._history = warehouse.table(RAW, "load_history", _HISTORY_SCHEMA)
+        for dataset in DATASETS:
+            make_folder(self._spark, self._location(dataset))
 
     def history(self) -> DataFrame:
         """One row per file seen so far, with its `outcome`: loaded, rejected or ignored."""
@@ -39,52 +44,61 @@ class RawStore:
 
     def records(self, dataset: Dataset) -> DataFrame:
         """A source's raw table, with the `file_id` and `item_number` that each record came from."""
-        table, finished = self._table(dataset), set(self._history.commits())
-        return table.read([commit for commit in table.commits() if commit in finished])
+        schema = f"file_id bigint, item_number int, {RAW_SCHEMA}"
+        return self._spark.read.schema(schema).parquet(self._location(dataset)).drop(LOAD)
 
     def load(self, files: DataFrame) -> DataFrame:
         """Append the records of those files that are not in the history yet, and return their new history rows."""
         last_record_id = 0
-        files = spread(files, "file_id")
-        if self._history.exists():
-            history = self.history()
+        if commits := self._history.commits():
+            self._publish(commits[-1])
+            history = self._history.read(commits)
             files = files.join(history.select(*_FILE), _FILE, "left_anti")
-            last_record_id = history.selectExpr("coalesce(max(last_record_id), 0)").first()[0]
+            last_record_id = history.agg(F.zeroifnull(F.max("last_record_id"))).first()[0]
+        commit = Commit.new(len(commits))
         parsed = with_records(files).persist()
         try:
             entries = _history_entries(parsed, last_record_id)
-            numbers = broadcast_if_small(entries.select(*_FILE, "last_record_id", "loaded_at"))
-            numbered = parsed.join(numbers, _FILE)
-            sources = entries.where("record_count > 0").select("source_name").distinct().collect()
-            commit = Commit.new(self._history.next_version())
-            concurrently(
-                self.warehouse.spark,
-                lambda dataset: self._table(dataset).write(_raw_rows(numbered, dataset), commit),
-                [dataset_named(source.source_name) for source in sources],
-            )
-            return self._history.read([self._history.write(entries, commit)])
+            numbered = parsed.join(broadcast_if_small(entries.select(*_FILE, "last_record_id", "loaded_at")), _FILE)
+            _raw_rows(numbered).write.parquet(self._unpublished(commit), partitionBy=["source_name", "snapshot_date"])
         finally:
             parsed.unpersist()
+        self._history.write(entries, commit)
+        self._publish(commit)
+        return self._history.read([commit])
 
-    def _table(self, dataset: Dataset) -> Table:
-        return self.warehouse.table(RAW, dataset.raw_table, f"{RAW_SCHEMA}, file_id bigint, item_number int")
+    def _publish(self, commit: Commit) -> None:
+        for dataset in DATASETS:
+            for folder in glob(self._spark, f"{self._unpublished(commit)}/source_name={dataset.name}/snapshot_date=*"):
+                snapshot = folder.rsplit("/", 1)[1]
+                move(self._spark, folder, f"{self._location(dataset)}/{snapshot}/{LOAD}={commit.version}")
+
+    def _unpublished(self, commit: Commit) -> str:
+        return f"{self.data_dir}/incoming/{commit.folder_name}"
+
+    def _location(self, dataset: Dataset) -> str:
+        return table_location(self.data_dir, dataset.raw_table)
 
 
 def _history_entries(parsed: DataFrame, last_record_id: int) -> DataFrame:
     """Reserve record ids in landing order, so that a late correction outranks the record that it restates."""
     files = parsed.select(*_FILE, "landed_at", "source_name", "outcome", "record_count")
     totals = with_running_total(files, "last_record_id", "record_count", order=["landed_at", "file_path", "file_id"])
-    return checkpoint(derive(totals, last_record_id=f"last_record_id + {last_record_id}", loaded_at=utc_time("now()")))
+    return checkpoint(
+        totals.withColumns({"last_record_id": F.col("last_record_id") + last_record_id, "loaded_at": utc_time(F.now())})
+    )
 
 
-def _raw_rows(numbered: DataFrame, dataset: Dataset) -> DataFrame:
+def _raw_rows(numbered: DataFrame) -> DataFrame:
     """A file belongs to the snapshot of the month, or for a yearly source the year, in which it landed."""
-    return one_row_per_record(numbered.where(f"source_name = '{dataset.name}'")).selectExpr(
-        "last_record_id - record_count + item_number AS record_id",
-        f"trunc(date(landed_at), '{_PERIODS[dataset.frequency]}') AS snapshot_date",
-        "file_path AS source_file",
+    landed_on = F.col("landed_at").cast("date")
+    return one_row_per_record(numbered).select(
+        F.expr("last_record_id - record_count + item_number").alias("record_id"),
+        F.col("file_path").alias("source_file"),
         "loaded_at",
         "raw_data",
         "file_id",
         "item_number",
+        "source_name",
+        per_source(lambda dataset: F.trunc(landed_on, _PERIODS[dataset.frequency])).alias("snapshot_date"),
     )

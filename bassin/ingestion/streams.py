@@ -3,15 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bassin.datasets import DATASETS
-from bassin.functions.expressions import named
+from bassin.datasets import DATASETS, Dataset
 from bassin.functions.json_text import key_count
-from bassin.ingestion.files import IS_ELIGIBLE, live_versions, only
+from bassin.ingestion.files import is_eligible, live_versions, only
 from bassin.ingestion.raw_store import RawStore
 from bassin.models.staging import type_records
-from bassin.operators.frames import derive, stack
+from bassin.operators.frames import union_all
+from bassin.operators.parallelism import spread
 from bassin.storage.table import Table
 from bassin.storage.warehouse import RAW
 from bassin.streaming.runner import start
@@ -22,7 +23,7 @@ _NOTICE_LOG_SCHEMA = "file_id bigint, message_id bigint, deliveries bigint, firs
 def ingest_files(files: DataFrame, store: RawStore, every: str | None = None) -> StreamingQuery:
     """Start loading a stream of landed files. A rejected file goes into the history and stops nothing."""
     progress = store.warehouse.stream_checkpoint("ingest_files")
-    return start(files.where(IS_ELIGIBLE), lambda batch, _: store.load(batch), progress, every)
+    return start(files.where(is_eligible()), lambda batch, _: store.load(batch), progress, every)
 
 
 def ingest_announced(
@@ -33,54 +34,55 @@ def ingest_announced(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         messages = batch.groupBy("file_id", "message_id").agg(
-            *named(deliveries="count(*)", first_delivered_at="min(delivered_at)")
+            F.count("*").alias("deliveries"), F.min("delivered_at").alias("first_delivered_at")
         )
         logged = notice_log.read([notice_log.append_batch(messages, batch_id)])
-        store.load(only(landed_files(), logged.select("file_id").distinct()))
+        store.load(spread(only(landed_files(), logged.select("file_id").distinct()), "file_id"))
 
     return start(notices, load, store.warehouse.stream_checkpoint("ingest_announced"), every)
 
 
 def backfill(files: DataFrame, notices: DataFrame, store: RawStore) -> DataFrame:
     """Load the eligible files that no notice names and no later version has overwritten; return their history."""
-    unannounced = live_versions(files.where(IS_ELIGIBLE)).join(notices.select("file_id").distinct(), "file_id", "anti")
-    store.load(only(files, unannounced))
+    announced = notices.select("file_id").distinct()
+    unannounced = live_versions(files.where(is_eligible())).join(announced, "file_id", "left_anti")
+    store.load(spread(only(files, unannounced), "file_id"))
     loads = store.history().join(unannounced, "file_id", "left_semi")
     return _with_records_loaded(loads.select("file_id", "source_name", "file_path", "outcome"), store)
 
 
 def announced_files(store: RawStore) -> DataFrame:
     """Each file that a notice has named, with its deliveries and what became of it."""
-    notices = (
+    outcomes = (
         _notice_log(store)
         .read()
         .groupBy("file_id")
         .agg(
-            *named(
-                deliveries="sum(deliveries)",
-                messages="count(DISTINCT message_id)",
-                first_delivered_at="min(first_delivered_at)",
-            )
+            F.sum("deliveries").alias("deliveries"),
+            F.count_distinct("message_id").alias("messages"),
+            F.min("first_delivered_at").alias("first_delivered_at"),
         )
+        .join(store.history().select("file_id", "outcome"), "file_id", "left")
+        .fillna({"outcome": "missing"})
     )
-    outcomes = notices.join(store.history().select("file_id", "outcome"), "file_id", "left")
-    return _with_records_loaded(derive(outcomes, outcome="coalesce(outcome, 'missing')"), store)
+    return _with_records_loaded(outcomes, store)
 
 
 def loaded_records(store: RawStore) -> DataFrame:
     """Every record of the four raw tables, with its file, its number of fields and its period as written."""
-    carry = ["file_id", "item_number", "raw_data"]
-    return stack(
-        type_records(store.records(dataset), dataset, carry, periods_as_text=True).selectExpr(
+
+    def of_source(dataset: Dataset) -> DataFrame:
+        shown = [
             "file_id",
             "item_number",
-            f"'{dataset.name}' AS source_name",
-            "raw_data AS record_json",
-            f"{key_count('raw_data')} AS field_count",
-            f"{dataset.period} AS period_text",
-        )
-        for dataset in DATASETS
-    )
+            F.lit(dataset.name).alias("source_name"),
+            F.col("raw_data").alias("record_json"),
+            key_count("raw_data").alias("field_count"),
+        ]
+        typed = type_records(store.records(dataset), dataset.only(dataset.period).with_text_periods(), carry=shown)
+        return typed.withColumnRenamed(dataset.period, "period_text")
+
+    return union_all(map(of_source, DATASETS))
 
 
 def _notice_log(store: RawStore) -> Table:
@@ -89,5 +91,5 @@ def _notice_log(store: RawStore) -> Table:
 
 def _with_records_loaded(files: DataFrame, store: RawStore) -> DataFrame:
     """Counted in the raw tables themselves, so that a record lost or loaded twice would show."""
-    counts = stack(store.records(dataset) for dataset in DATASETS).groupBy("file_id").count()
-    return files.join(counts, "file_id", "left").selectExpr(*files.columns, "coalesce(count, 0) AS records_loaded")
+    counts = union_all(map(store.records, DATASETS)).groupBy("file_id").agg(F.count("*").alias("records_loaded"))
+    return files.join(counts, "file_id", "left").fillna({"records_loaded": 0})

@@ -1,19 +1,15 @@
 """Seasonally and calendar adjusted twins of the job-seeker and offer series."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.datasets import JOBSEEKERS, OFFERS
-from bassin.functions.arithmetic import percent_change
-from bassin.functions.expressions import is_in, named
-from bassin.operators.frames import derive
+from bassin.datasets import JOBSEEKERS, OFFERS, Dataset
+from bassin.functions.arithmetic import last_loaded_where, percent_change, ratio
 from bassin.operators.seasonality import borrow_from_family, seasonal_effects
-from bassin.vocabulary import ADJUSTED, OFFER_CELL, UNADJUSTED
+from bassin.vocabulary import ADJUSTED, OFFER_SERIES, UNADJUSTED
 
 SERIES = ("source_name", "area", "category", "segment", "qualification")
 
-# Seasons follow age among job seekers (school leavers, retirements) and the local economy among offers.
-_FAMILY = f"if(source_name = '{JOBSEEKERS.name}', segment, area)"
-
 
 def adjust(jobseekers: DataFrame, offers: DataFrame) -> DataFrame:
     """Every unadjusted figure with its two factors, its adjusted twin and, if there is one, the published twin.
@@ -22,47 +18,46 @@ def adjust(jobseekers: DataFrame, offers: DataFrame) -> DataFrame:
     kind of offer and the job type. Each series is adjusted directly, so adjusted totals need not be
     the sum of their adjusted parts. Published twins are only compared with, never learnt from.
     """
-    effects = derive(seasonal_effects(_figures(jobseekers, offers), SERIES), family=_FAMILY)
-    factors = derive(
-        borrow_from_family(effects, ["source_name", "family"]),
-        seasonal_factor="exp(coalesce(seasonal, 0))",
-        calendar_factor="exp(calendar)",
-    )
-    return derive(factors, adjusted="try_divide(value, seasonal_factor * calendar_factor)").selectExpr(
+    # Seasons follow age among job seekers (school leavers, retirements) and the local economy among offers.
+    family = F.when(F.col("source_name") == JOBSEEKERS.name, F.col("segment")).otherwise(F.col("area"))
+    effects = seasonal_effects(_figures(jobseekers, offers), SERIES).withColumn("family", family)
+    seasonal_factor, calendar_factor = F.exp(F.zeroifnull("seasonal")), F.exp("calendar")
+    adjusted = ratio("value", seasonal_factor * calendar_factor)
+    pattern = F.when(F.isnull("seasonal"), "none").when(F.col("own_weight") >= 0.5, "own").otherwise("family")
+    return borrow_from_family(effects, ["source_name", "family"]).select(
         *SERIES,
-        "month AS date",
-        "value AS unadjusted",
-        "seasonal_factor",
-        "calendar_factor",
-        "adjusted",
-        "CASE WHEN seasonal IS NULL THEN 'none' WHEN own_weight >= 0.5 THEN 'own' ELSE 'family' END AS pattern",
-        "published AS published_adjusted",
-        f"{percent_change('adjusted', 'published')} AS gap_pct",
+        F.col("month").alias("date"),
+        F.col("value").alias("unadjusted"),
+        seasonal_factor.alias("seasonal_factor"),
+        calendar_factor.alias("calendar_factor"),
+        adjusted.alias("adjusted"),
+        pattern.alias("pattern"),
+        F.col("published").alias("published_adjusted"),
+        percent_change(adjusted, "published").alias("gap_pct"),
     )
 
 
 def _figures(jobseekers: DataFrame, offers: DataFrame) -> DataFrame:
     """The last loaded unadjusted `value` and `published` adjusted figure of each series and month."""
-    columns = (*SERIES, "month", "type_de_donnees", "figure", "record_id")
-    people = jobseekers.dropna().selectExpr(
-        f"'{JOBSEEKERS.name}'",
-        *("champ", "categorie", "age_detaille", "string(NULL)"),
-        *("date", "type_de_donnees", JOBSEEKERS.measure, "record_id"),
-    )
-    jobs = offers.dropna(subset=[*OFFER_CELL, OFFERS.measure]).selectExpr(
-        f"'{OFFERS.name}'",
-        *("code_departement", "type_d_offre_d_emploi", "type_d_emploi", "qualification"),
-        *("date", "type_de_donnees", OFFERS.measure, "record_id"),
-    )
-
-    def last_of(kind: str) -> str:
-        return f"max_by(figure, if(type_de_donnees = '{kind}', record_id, NULL))"
-
+    kind = F.col("type_de_donnees")
     return (
-        people.toDF(*columns)
-        .unionByName(jobs.toDF(*columns))
-        .where(is_in("type_de_donnees", [UNADJUSTED, ADJUSTED]))
+        _as_series(jobseekers, JOBSEEKERS, ("champ", "categorie", "age_detaille"))
+        .unionByName(_as_series(offers, OFFERS, OFFER_SERIES), allowMissingColumns=True)
         .groupBy(*SERIES, "month")
-        .agg(*named(value=last_of(UNADJUSTED), published=last_of(ADJUSTED)))
+        .agg(
+            last_loaded_where(kind == UNADJUSTED, "figure").alias("value"),
+            last_loaded_where(kind == ADJUSTED, "figure").alias("published"),
+        )
         .where("value IS NOT NULL")
     )
+
+
+def _as_series(staged: DataFrame, dataset: Dataset, keys: tuple[str, ...]) -> DataFrame:
+    return staged.select(
+        F.lit(dataset.name).alias("source_name"),
+        *(F.col(key).alias(name) for key, name in zip(keys, SERIES[1:])),
+        F.col(dataset.period).alias("month"),
+        F.col(dataset.measure).alias("figure"),
+        "type_de_donnees",
+        "record_id",
+    ).dropna()

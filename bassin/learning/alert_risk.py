@@ -1,70 +1,71 @@
 """The probability that a territory's rate is above the alert threshold three months on."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bassin.functions.arithmetic import array_median
-from bassin.functions.expressions import let
-from bassin.functions.periods import months_around
-from bassin.models.marts import TERRITORY, TERRITORY_MONTH
-from bassin.operators.frames import derive
+from bassin.functions.periods import by_calendar_month, months_later
 from bassin.storage.scratch import checkpoint
+from bassin.vocabulary import RATE, TERRITORY, TERRITORY_MONTH
 
 MONTHS_AHEAD = 3
 
-
-def _margin_at(offset: int) -> str:
-    return f"max(margin) {months_around(TERRITORY, 'annee_mois', offset, offset)}"
-
-
-def _clipped(expression: str, bound: float) -> str:
-    return f"greatest(least(coalesce({expression}, 0), {bound}D), -{bound}D)"
-
-
-_RECENT = f"array_sort(collect_list(margin) {months_around(TERRITORY, 'annee_mois', -2, 0)})"
-
-# All in terms of `margin`, the logarithm of the rate over the threshold, and none looks past its own month.
-# Clipping keeps the wild rates that a faulty census gives from steering the fit.
-FEATURES = {
-    "margin_now": _clipped("margin", 0.5),
-    "margin_of_late": _clipped(let("recent", _RECENT, array_median("recent")), 0.5),
-    "last_quarter": _clipped(f"margin - {_margin_at(-3)}", 0.2),
-    "quarter_before": _clipped(f"{_margin_at(-3)} - {_margin_at(-6)}", 0.2),
-    "coming_quarter_last_year": _clipped(f"{_margin_at(MONTHS_AHEAD - 12)} - {_margin_at(-12)}", 0.2),
-}
-
-# Used while the history shows only one outcome: a rate tends to stay on its side of the threshold.
-_PERSISTENCE = "15 * margin_now"
+# Log-odds per unit of margin, used while the history shows only one outcome: a rate tends to stay on its side.
+_PERSISTENCE = 15
+_SMALLEST_RATE = 0.01
 
 
 def alert_risk(panel: DataFrame, threshold: float, year: int) -> DataFrame:
     """Score the months of `year` with a logistic regression on the outcomes that were known before that year."""
-    examples = checkpoint(_examples(panel, threshold))
+    features = _features(threshold)
+    later_rate = months_later(RATE, MONTHS_AHEAD, by_calendar_month(TERRITORY, "annee_mois"))
+    examples = checkpoint(
+        panel.select(*TERRITORY_MONTH, RATE)
+        .dropna()
+        .withColumns({"will_alert": later_rate > threshold, **features})
+        .where("will_alert IS NOT NULL")
+    )
     training = examples.where(F.add_months("annee_mois", MONTHS_AHEAD) < date(year, 1, 1))
-    return examples.where(F.year("annee_mois") == year).selectExpr(
-        *TERRITORY_MONTH,
-        "taux_chomage_indemnise",
-        "will_alert",
-        f"1 / (1 + exp(-({_fit_log_odds(training)}))) AS probability",
+    probability = 1 / (1 + F.exp(-_fit_log_odds(training, list(features))))
+    return examples.where(F.year("annee_mois") == year).select(
+        *TERRITORY_MONTH, RATE, "will_alert", probability.alias("probability")
     )
 
 
-def _examples(panel: DataFrame, threshold: float) -> DataFrame:
-    rate = "taux_chomage_indemnise"
-    later = f"max({rate}) {months_around(TERRITORY, 'annee_mois', MONTHS_AHEAD, MONTHS_AHEAD)}"
-    rated = derive(panel.select(*TERRITORY_MONTH, rate).dropna(), margin=f"ln(greatest({rate}, 0.01D) / {threshold}D)")
-    return derive(rated, will_alert=f"{later} > {threshold}D", **FEATURES).where("will_alert IS NOT NULL")
+def _features(threshold: float) -> dict[str, Column]:
+    """All in terms of the margin, the logarithm of the rate over the threshold; none looks past its own month.
+
+    Clipping keeps the wild rates that a faulty census gives from steering the fit.
+    """
+    margin = F.ln(F.greatest(F.col(RATE), F.lit(_SMALLEST_RATE)) / threshold)
+    calendar = by_calendar_month(TERRITORY, "annee_mois")
+
+    def before(months: int) -> Column:
+        return months_later(margin, -months, calendar)
+
+    def clipped(value: Column, bound: float) -> Column:
+        return F.greatest(F.least(F.zeroifnull(value), F.lit(bound)), F.lit(-bound))
+
+    return {
+        "margin_now": clipped(margin, 0.5),
+        "margin_of_late": clipped(array_median(F.collect_list(margin).over(calendar.rangeBetween(-2, 0))), 0.5),
+        "last_quarter": clipped(margin - before(3), 0.2),
+        "quarter_before": clipped(before(3) - before(6), 0.2),
+        "coming_quarter_last_year": clipped(before(12 - MONTHS_AHEAD) - before(12), 0.2),
+    }
 
 
-def _fit_log_odds(training: DataFrame) -> str:
+def _fit_log_odds(training: DataFrame, features: Sequence[str]) -> Column:
     """The fitted log-odds. Weights are rounded so that the order in which tasks finish leaves no trace."""
-    if not training.selectExpr("min(will_alert) != max(will_alert)").first()[0]:
-        return _PERSISTENCE
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(derive(assembled, label="double(will_alert)"))
-    terms = (f"{weight:.4f}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), FEATURES))
-    return " + ".join([f"{model.intercept:.4f}D", *terms])
+    if not training.agg(F.min("will_alert") != F.max("will_alert")).first()[0]:
+        return _PERSISTENCE * F.col("margin_now")
+    labelled = training.withColumn("label", F.col("will_alert").cast("double"))
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
+    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(assembled)
+    weights = model.coefficients.toArray().round(4).tolist()
+    return round(model.intercept, 4) + sum(weight * F.col(feature) for weight, feature in zip(weights, features))

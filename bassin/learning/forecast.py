@@ -1,14 +1,15 @@
 """Claimant forecasts: the seasonally adjusted level, carried on with a fading trend and reseasonalised."""
 
 from datetime import date
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
-from bassin.functions.periods import months_apart, months_around
-from bassin.models.marts import TERRITORY
-from bassin.operators.frames import derive
+from bassin.functions.arithmetic import ratio
+from bassin.functions.periods import by_calendar_month, months_apart, months_later
 from bassin.operators.seasonality import seasonal_effects
+from bassin.vocabulary import TERRITORY
 
 _FEWEST_MONTHS = 24
 # Medians over the last months, so that one spike or missing report does not carry into the forecast.
@@ -23,42 +24,49 @@ def forecast_claimants(series: DataFrame, origin: date, horizon: int) -> DataFra
 
     `baseline` is the value at the origin. `actual` is the later value, which the model never sees.
     """
-    whole = "OVER (PARTITION BY code_departement)"
-    effects = seasonal_effects(_past_and_horizon(series, f"DATE '{origin.replace(day=1)}'", horizon), TERRITORY)
-    adjusted = derive(derive(effects, factor="exp(coalesce(seasonal, 0) + calendar)"), adjusted="try_divide(value, factor)")
-    earlier = f"max(adjusted) {months_around(TERRITORY, 'month', -_TREND_STEP, -_TREND_STEP)}"
-    growing = derive(adjusted, growth=f"(ln(adjusted) - ln({earlier})) / {_TREND_STEP}")
-    trending = derive(growing, trend=f"coalesce(median(if(ahead > -{_TREND_MONTHS}, growth, NULL)) {whole}, 0)")
-    level = f"median(if(ahead > -{_LEVEL_MONTHS}, adjusted * exp(-trend * ahead), NULL)) {whole}"
-    faded_months = f"{_DAMPING}D * (1 - pow({_DAMPING}D, ahead)) / {1 - _DAMPING}D"
+    territory, calendar = Window.partitionBy(*TERRITORY), by_calendar_month(TERRITORY, "month")
+    ahead, adjusted, trend, projected = F.col("ahead"), F.col("adjusted"), F.col("trend"), F.col("projected")
+    growth = (F.ln(adjusted) - F.ln(months_later(adjusted, -_TREND_STEP, calendar))) / _TREND_STEP
+    level = F.median(F.when(ahead > -_LEVEL_MONTHS, adjusted * F.exp(-trend * ahead))).over(territory)
+    faded_months = _DAMPING * (1 - F.pow(_DAMPING, ahead)) / (1 - _DAMPING)
+    finite = F.when(projected < inf, projected).otherwise(F.col("baseline"))
     return (
-        derive(trending, projected=f"{level} * exp(trend * {faded_months}) * factor")
-        .where("ahead > 0")
-        .selectExpr(
+        seasonal_effects(_past_and_horizon(series, origin.replace(day=1), horizon), TERRITORY)
+        .withColumn("factor", F.exp(F.zeroifnull("seasonal") + F.col("calendar")))
+        .withColumn("adjusted", ratio("value", "factor"))
+        .withColumn("growth", growth)
+        .withColumn("trend", F.zeroifnull(F.median(F.when(ahead > -_TREND_MONTHS, F.col("growth"))).over(territory)))
+        .withColumn("projected", level * F.exp(trend * faded_months) * F.col("factor"))
+        .where(ahead > 0)
+        .select(
             "code_departement",
-            "month AS annee_mois",
-            "round(greatest(if(projected < double('inf'), projected, baseline), 0), 2) AS forecast",
+            F.col("month").alias("annee_mois"),
+            F.round(F.greatest(finite, F.lit(0)), 2).alias("forecast"),
             "baseline",
             "actual",
         )
     )
 
 
-def _past_and_horizon(series: DataFrame, origin: str, horizon: int) -> DataFrame:
+def _past_and_horizon(series: DataFrame, origin: date, horizon: int) -> DataFrame:
     """The months to learn from, with a `value`, and every month to forecast, with at most an `actual`."""
-    months = derive(series, ahead=months_apart(origin, "annee_mois")).where(f"ahead <= {horizon}")
-    territories = (
-        months.groupBy("code_departement")
-        .agg(*named(claimants="map_from_entries(collect_list(struct(ahead, nb_alloc)))", known="count_if(ahead <= 0)"))
-        .where(f"known >= {_FEWEST_MONTHS} AND claimants[0] IS NOT NULL")
-    )
-    return territories.selectExpr(
-        "*", f"explode(array_union(map_keys(claimants), sequence(1, {horizon}))) AS ahead"
-    ).selectExpr(
-        "code_departement",
-        f"add_months({origin}, ahead) AS month",
-        "ahead",
-        "if(ahead <= 0, claimants[ahead], NULL) AS value",
-        "if(ahead > 0, claimants[ahead], NULL) AS actual",
-        "claimants[0] AS baseline",
+    ahead, claimants = F.col("ahead"), F.col("claimants")
+    return (
+        series.withColumn("ahead", months_apart(F.lit(origin), "annee_mois"))
+        .where(ahead <= horizon)
+        .groupBy("code_departement")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(ahead, "nb_alloc"))).alias("claimants"),
+            F.count_if(ahead <= 0).alias("known"),
+        )
+        .where((F.col("known") >= _FEWEST_MONTHS) & claimants[0].isNotNull())
+        .withColumn("ahead", F.explode(F.array_union(F.map_keys(claimants), F.sequence(F.lit(1), F.lit(horizon)))))
+        .select(
+            "code_departement",
+            F.add_months(F.lit(origin), ahead).alias("month"),
+            ahead,
+            F.when(ahead <= 0, claimants[ahead]).alias("value"),
+            F.when(ahead > 0, claimants[ahead]).alias("actual"),
+            claimants[0].alias("baseline"),
+        )
     )

@@ -4,24 +4,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.analytics.series import claimant_series
+from bassin.datasets import BENEFITS
 from bassin.learning import adjusted_series, alert_risk, forecast, spending, typology
+from bassin.models.marts import rate_panel
 from bassin.models.on_demand import Models
-from bassin.vocabulary import ALERT_THRESHOLD
+from bassin.vocabulary import ALERT_THRESHOLD, SPENDING_FIGURES, TERRITORY_MONTH
 
 
 def claimant_forecast(
     spark: SparkSession, data_dir: str, origin: date = date(2024, 6, 1), horizon: int = 6
 ) -> DataFrame:
     """Forecast each territory's claimants from what was known at `origin`, beside what then happened."""
-    return forecast.forecast_claimants(claimant_series(Models.over(spark, data_dir).stg_benefits), origin, horizon)
+    return forecast.forecast_claimants(Models.over(spark, data_dir).claimant_series, origin, horizon)
 
 
 def alert_risk_model(
     spark: SparkSession, data_dir: str, year: int = 2024, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """Give each territory-month of a year the probability of an alert three months later, learnt on earlier years."""
-    return alert_risk.alert_risk(Models.over(spark, data_dir).rate_panel, threshold, year)
+    return alert_risk.alert_risk(rate_panel(Models.over(spark, data_dir).unemployment_rate), threshold, year)
 
 
 def territory_typology(spark: SparkSession, data_dir: str, kinds: int = 5) -> DataFrame:
@@ -31,7 +32,8 @@ def territory_typology(spark: SparkSession, data_dir: str, kinds: int = 5) -> Da
 
 def spending_model(spark: SparkSession, data_dir: str, first_unseen_year: int = 2024) -> DataFrame:
     """Predict monthly spending from paid claimants and the allowance, to fill in missing amounts and spot odd ones."""
-    return spending.expected_spending(Models.over(spark, data_dir).stg_benefits, first_unseen_year)
+    benefits = Models.over(spark, data_dir).staged(BENEFITS, *TERRITORY_MONTH, *SPENDING_FIGURES)
+    return spending.expected_spending(benefits, first_unseen_year)
 
 
 def official_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:

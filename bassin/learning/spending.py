@@ -1,55 +1,46 @@
 """Monthly spending as a power law of paid claimants and the daily allowance."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bassin.functions.arithmetic import ratio
-from bassin.functions.expressions import named
-from bassin.models.marts import TERRITORY_MONTH
-from bassin.operators.frames import derive
 from bassin.operators.latest import latest
 from bassin.storage.scratch import checkpoint
+from bassin.vocabulary import SPENDING_FIGURES, TERRITORY_MONTH
 
-_REGRESSORS = ("ln(nb_indemnises)", "ln(aj_moy)")
-_RESPONSE = "ln(depense)"
 _COLLINEAR_BELOW = 1e-12
 
 
 def expected_spending(benefits: DataFrame, first_unseen_year: int) -> DataFrame:
     """Each territory-month's spending beside what a least-squares fit on the logarithms of earlier years expects."""
     usable = benefits.dropna(subset=TERRITORY_MONTH).where("nb_indemnises > 0 AND aj_moy > 0")
-    months = checkpoint(
-        derive(
-            latest(usable, TERRITORY_MONTH, ["nb_indemnises", "aj_moy", "depense"]),
-            is_training=f"(year(annee_mois) < {first_unseen_year:d} AND depense > 0) IS TRUE",
-        )
-    )
-    predicted = derive(months, predicted=f"exp({_fit(months.where('is_training'))})")
-    return predicted.selectExpr(
-        *TERRITORY_MONTH, "depense", "is_training", "predicted", f"{ratio('depense', 'predicted')} AS actual_to_predicted"
+    is_training = ((F.year("annee_mois") < first_unseen_year) & (F.col("depense") > 0)).eqNullSafe(True)
+    months = checkpoint(latest(usable, TERRITORY_MONTH, SPENDING_FIGURES).withColumn("is_training", is_training))
+    fitted = _least_squares(months.where("is_training"), F.ln("depense"), [F.ln("nb_indemnises"), F.ln("aj_moy")])
+    return months.select(*TERRITORY_MONTH, "depense", "is_training", F.exp(fitted).alias("predicted")).withColumn(
+        "actual_to_predicted", ratio("depense", "predicted")
     )
 
 
-def _fit(training: DataFrame) -> str:
+def _least_squares(training: DataFrame, response: Column, regressors: list[Column]) -> Column:
     """The fitted response, or null unless the fit is unique.
 
     One aggregation gives the means and covariances. MLlib would quietly pick one of many solutions.
     """
-    variables = (*_REGRESSORS, _RESPONSE)
-    covariances = (f"array({', '.join(f'covar_pop({x}, {y})' for y in variables)})" for x in _REGRESSORS)
+    variables = [*regressors, response]
     moments = training.agg(
-        *named(
-            varies=" AND ".join(f"min({x}) < max({x})" for x in _REGRESSORS),
-            means=f"array({', '.join(f'avg({variable})' for variable in variables)})",
-            covariances=f"array({', '.join(covariances)})",
-        )
+        F.array([F.min(x) < F.max(x) for x in regressors]).alias("varies"),
+        F.array([F.avg(variable) for variable in variables]).alias("means"),
+        F.array([F.array([F.covar_pop(x, y) for y in variables]) for x in regressors]).alias("covariances"),
     ).first()
-    if not moments.varies:
-        return "double(NULL)"
+    no_fit = F.lit(None).cast("double")
+    if not all(moments.varies):
+        return no_fit
     means, system = np.array(moments.means), np.array(moments.covariances)
     normal, target = system[:, :-1], system[:, -1]
     if np.linalg.det(normal) < _COLLINEAR_BELOW * normal.diagonal().prod():
-        return "double(NULL)"
+        return no_fit
     slopes = np.linalg.solve(normal, target)
-    terms = (f"{slope:.17e} * {regressor}" for slope, regressor in zip(slopes, _REGRESSORS))
-    return " + ".join([f"{means[-1] - slopes @ means[:-1]:.17e}", *terms])
+    intercept = float(means[-1] - slopes @ means[:-1])
+    return intercept + sum(slope * regressor for slope, regressor in zip(slopes.tolist(), regressors))

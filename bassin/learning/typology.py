@@ -3,32 +3,22 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
 from bassin.operators.parallelism import concurrently
 from bassin.storage.scratch import checkpoint
+from bassin.vocabulary import RATE
 
-_TRAITS = {
-    "median_rate": "median(taux_chomage_indemnise)",
-    "median_allowance": "median(aj_moy)",
-    "median_log_density": "median(ln(1000D * nb_offres / population_active))",
-}
+_TRAITS = ("median_rate", "median_allowance", "median_log_density")
 _RESTARTS = 8
 _TERRITORIES_PER_TASK = 20_000
 
 
 def typology(panel: DataFrame, kinds: int) -> DataFrame:
     """Each territory's three medians and its `cluster_id`; clusters are numbered by rising rate."""
-    profiles = checkpoint(
-        panel.dropna(subset=["taux_chomage_indemnise", "aj_moy"])
-        .where("nb_offres > 0 AND population_active > 0")
-        .groupBy("code_departement")
-        .agg(*named(**_TRAITS))
-    )
-    spreads = {trait: f"array(avg({trait}), if(min({trait}) < max({trait}), stddev_pop({trait}), 0))" for trait in _TRAITS}
-    count, *moments = profiles.agg(F.count("*"), *named(**spreads)).first()
+    profiles = checkpoint(_profiles(panel))
+    count, *moments = profiles.agg(F.count("*"), *map(_mean_and_deviation, _TRAITS)).first()
     if not any(deviation for _, deviation in moments):
         return profiles.withColumn("cluster_id", F.lit(0))
     scaled = [
@@ -46,3 +36,18 @@ def typology(panel: DataFrame, kinds: int) -> DataFrame:
     ranks = np.argsort(np.lexsort(np.array(best.clusterCenters()).round(9).T[::-1]))
     cluster_id = F.get(F.lit(ranks.tolist()), "prediction").alias("cluster_id")
     return best.transform(points).select(*profiles.columns, cluster_id)
+
+
+def _profiles(panel: DataFrame) -> DataFrame:
+    log_density = F.ln(1000.0 * F.col("nb_offres") / F.col("population_active"))
+    return (
+        panel.dropna(subset=[RATE, "aj_moy"])
+        .where("nb_offres > 0 AND population_active > 0")
+        .groupBy("code_departement")
+        .agg(*(F.median(figure).alias(trait) for figure, trait in zip((RATE, "aj_moy", log_density), _TRAITS)))
+    )
+
+
+def _mean_and_deviation(trait: str) -> Column:
+    """A constant trait has no deviation at all, whatever rounding would make of it."""
+    return F.array(F.avg(trait), F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)))

@@ -15,6 +15,7 @@ from bassin.vocabulary import CENSUS_TOTAL, COLLECTED_OFFERS, TERRITORY, TERRITO
 
 # Collected offers of a stated job type; the published totals would count each offer twice.
 IS_COLLECTED_DETAIL = f"type_d_offre_d_emploi = {sql_literal(COLLECTED_OFFERS)} AND type_d_emploi != '{TOTAL}'"
+OFFER_COUNT_COLUMNS = ("type_d_offre_d_emploi", "type_d_emploi", "nombre_d_offres_d_emploi")
 
 CLAIMANT_RATE = "round(try_divide(100D * nb_alloc, population_active), 2)"
 OFFER_DENSITY = "round(try_divide(1000D * nb_offres_collectees, population_active), 4)"

@@ -79,6 +79,17 @@ def monthly_evolution(rates: DataFrame, offers: DataFrame, territories: DataFram
     )
 
 
+def claimant_series(benefits: DataFrame) -> DataFrame:
+    """`nb_alloc` per territory and month, from the last loaded record that states it."""
+    return latest(benefits.dropna(subset=[*TERRITORY_MONTH, "nb_alloc"]), TERRITORY_MONTH, ["nb_alloc"])
+
+
+def rate_series(rates: DataFrame) -> DataFrame:
+    """The `rate` per territory and month, from the last loaded record that has one."""
+    rated = rates.withColumnRenamed(RATE, "rate").dropna(subset=["rate", "population_active"])
+    return latest(rated, TERRITORY_MONTH, ["rate"])
+
+
 def rate_panel(rates: DataFrame) -> DataFrame:
     """The figures of each territory and month, from its last loaded record that states the claimants."""
     return latest(rates.dropna(subset=[*TERRITORY_MONTH, "nb_alloc"]), TERRITORY_MONTH, _PANEL_FIGURES)

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, JOBSEEKERS, OFFERS, POPULATION, Dataset
 from bassin.models import dimensions, intermediate, marts
-from bassin.models.intermediate import IS_COLLECTED_DETAIL, OFFER_GRAIN, RATE_COLUMNS
+from bassin.models.intermediate import IS_COLLECTED_DETAIL, OFFER_COUNT_COLUMNS, OFFER_GRAIN, RATE_COLUMNS
 from bassin.models.staging import mentioning, stage
 from bassin.operators.parallelism import concurrently, side_by_side
 from bassin.sources.snapshots import Records, raw_records
 from bassin.storage.scratch import checkpoint, materialize
-from bassin.vocabulary import CENSUS_TOTAL, COLLECTED_OFFERS, TERRITORY_COLUMNS, WORKING_AGE_BANDS
-
-_OFFER_COUNT = ("type_d_offre_d_emploi", "type_d_emploi", OFFERS.measure)
+from bassin.vocabulary import (
+    CENSUS_TOTAL,
+    COLLECTED_OFFERS,
+    OFFER_CELL,
+    TERRITORY_COLUMNS,
+    TERRITORY_MONTH,
+    WORKING_AGE_BANDS,
+)
 
 
 class Models:
@@ -60,7 +65,13 @@ class Models:
 
     def collected_offers(self, *columns: str) -> DataFrame:
         """The staged offers that were collected and have a job type of their own, with at least these columns."""
-        return self.staged(OFFERS, *columns, *_OFFER_COUNT, needs=[[COLLECTED_OFFERS]]).where(IS_COLLECTED_DETAIL)
+        offers = self.staged(OFFERS, *columns, *OFFER_COUNT_COLUMNS, needs=[[COLLECTED_OFFERS]])
+        return offers.where(IS_COLLECTED_DETAIL)
+
+    @property
+    def offer_figures(self) -> DataFrame:
+        """The staged offers reduced to their cell and its figure."""
+        return self.staged(OFFERS, *OFFER_CELL, OFFERS.measure)
 
     @property
     def stg_benefits(self) -> DataFrame:
@@ -114,6 +125,14 @@ class Models:
     def monthly_series(self) -> DataFrame:
         return marts.monthly_series(*self.mart_inputs())
 
+    @property
+    def claimant_series(self) -> DataFrame:
+        return marts.claimant_series(self.staged(BENEFITS, *TERRITORY_MONTH, "nb_alloc"))
+
+    @property
+    def rate_series(self) -> DataFrame:
+        return marts.rate_series(self.unemployment_rate)
+
     @property
     def territory_month_panel(self) -> DataFrame:
         return marts.territory_month_panel(*self.mart_inputs())
@@ -130,7 +149,7 @@ class Models:
     def _offers_by_label(self) -> DataFrame:
         is_collected = F.expr(IS_COLLECTED_DETAIL)
         return checkpoint(
-            self.staged(OFFERS, *TERRITORY_COLUMNS, "date", *_OFFER_COUNT)
+            self.staged(OFFERS, *TERRITORY_COLUMNS, "date", *OFFER_COUNT_COLUMNS)
             .groupBy(*TERRITORY_COLUMNS, "date")
             .agg(
                 F.bool_or(is_collected).alias("is_collected"),

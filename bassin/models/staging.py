@@ -34,11 +34,15 @@ def type_records(
     In `strict` mode the job fails, naming the column, at a record or value that cannot be typed.
     """
     parsed = parse_records(records, dataset)
-    if strict:
-        fault = F.when(F.isnull(PARSED), "the record").otherwise(untypable_column(dataset))
-        message = F.format_string(f"{dataset.name}: cannot type %s of %s", fault, "raw_data")
-        parsed = parsed.where(F.when(fault.isNull(), True).otherwise(F.raise_error(message)))
-    return parsed.select(*carry, *typed_columns(dataset))
+    if not strict:
+        return parsed.select(*carry, *typed_columns(dataset))
+    fault = F.when(F.isnull(PARSED), "the record").otherwise(untypable_column(dataset))
+    message = F.format_string(f"{dataset.name}: cannot type %s of %s", fault, "raw_data")
+    return (
+        parsed.select("*", *typed_columns(dataset))
+        .where(F.when(fault.isNull(), True).otherwise(F.raise_error(message)))
+        .select(*carry, *dataset.columns)
+    )
 
 
 def mentioning(raw: DataFrame, values: Iterable[str]) -> DataFrame:
@@ -72,11 +76,10 @@ def typed_columns(dataset: Dataset) -> list[Column]:
 
 
 def untypable_column(dataset: Dataset) -> Column:
-    """Of parsed records, the alphabetically first column that has a value but not one of its type, else null."""
+    """Of the `typed_columns`, the alphabetically first that is null although `raw_data` has a value for it."""
     return first_that_holds(
         {
-            field.name: F.isnull(coerce(field, PARSED, "raw_data"))
-            & (F.get_json_object("raw_data", f"$.{field.path}") != "")
+            field.name: F.isnull(field.name) & (F.get_json_object("raw_data", f"$.{field.path}") != "")
             for field in map(dataset.field, sorted(dataset.columns))
             if field.kind is not Kind.TEXT
         }

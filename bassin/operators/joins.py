@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bassin.storage.scratch import checkpoint
-
 # At most this many narrow rows, some tens of megabytes, are ever broadcast on purpose.
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -26,10 +24,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.select("*", key).join(dimension.select(key, *values), "_key", how).drop("_key")
 
 
-def broadcast_if_small(narrow: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute and count narrow rows, and mark them for broadcast if few, so that the wide side is not shuffled."""
-    narrow = checkpoint(narrow)
-    return F.broadcast(narrow) if narrow.count() <= row_limit else narrow
+def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Count narrow stored rows, and mark them for broadcast if few, so that the wide side is not shuffled."""
+    return F.broadcast(stored) if stored.count() <= row_limit else stored
 
 
 def salted_lookup(

@@ -11,11 +11,11 @@ a window over one series, so the whole estimate takes one shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import let, named
-from bassin.functions.periods import months_around, weekdays_in_month
-from bassin.operators.frames import derive
+from bassin.functions.arithmetic import array_median
+from bassin.functions.periods import by_calendar_month, months_later, weekdays_in_month
 from bassin.operators.joins import lookup
 from bassin.storage.scratch import materialize
 
@@ -25,8 +25,10 @@ _OUTLIER_LIMIT = 4
 _SIGNIFICANCE = 3
 # Standard deviation of a normal variable per median distance between two draws of it.
 _SIGMA_PER_MEDIAN_GAP = 1.048
+_LEAST_NOISE = 1e-9
 _FEWEST_YEARLY_PAIRS = 6
 _FEWEST_MONTHS_OF_A_YEAR = 10
+_FEWEST_MONTHS_FOR_WORKDAYS = 24
 _FEWEST_RELATIVES = 3
 
 
@@ -37,47 +39,17 @@ def seasonal_effects(observations: DataFrame, series: Sequence[str], years_aroun
     `seasonal` is null with less than about a year of data, and its `uncertainty`, a variance, with
     less than a year and a half.
     """
-    keys = ", ".join(series)
-    whole = f"OVER (PARTITION BY {keys})"
-    same_year = f"OVER (PARTITION BY {keys}, year(month) ORDER BY month"
-    all_year = f"{same_year} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    same_month = f"""OVER (PARTITION BY {keys}, month(month) ORDER BY year(month)
-                           RANGE BETWEEN {years_around} PRECEDING AND {years_around} FOLLOWING)"""
-
-    def change(expression: str, months: int) -> str:
-        return f"{expression} - max({expression}) {months_around(series, 'month', -months, -months)}"
-
-    # An even number of steps is joined by a zero, so that of two that disagree the calmer one is trusted.
-    odd_steps = "array_sort(if(size(steps) % 2 = 0, array_append(steps, 0D), steps))"
-    stages = [
-        dict(level="ln(value)", workdays=f"ln({weekdays_in_month('month')} * 1.4D / day(last_day(month)))"),
-        dict(step=change("level", 1), workday_step=change("workdays", 1)),
-        dict(yearly_gap=f"abs({change('step', 12)})"),
-        dict(
-            noise=f"""if(count(yearly_gap) {whole} >= {_FEWEST_YEARLY_PAIRS},
-                         {_SIGMA_PER_MEDIAN_GAP} * median(yearly_gap) {whole} + 1e-9, NULL)"""
-        ),
-        dict(usual=let("steps", f"collect_list(step) {same_month}", f"get({odd_steps}, int(size(steps) DIV 2))")),
-        dict(step=f"if(abs(step - usual) > {_OUTLIER_LIMIT} * noise, NULL, step)"),
-        dict(
-            mean_step=f"avg(step) {same_month}",
-            mean_workday_step=f"avg(if(step IS NULL, NULL, workday_step)) {same_month}",
-            years=f"count(step) {same_month}",
-        ),
-        dict(sensitivity=_significant_slope("step - mean_step", "workday_step - mean_workday_step", whole)),
-        dict(seasonal_step="mean_step - sensitivity * mean_workday_step", calendar="sensitivity * workdays"),
-        dict(rise=f"coalesce(seasonal_step - avg(seasonal_step) {all_year}, 0)"),
-        dict(height=f"sum(rise) {same_year})"),
-        dict(
-            seasonal=f"""if(count(seasonal_step) {all_year} >= {_FEWEST_MONTHS_OF_A_YEAR},
-                            height - ln(avg(exp(height)) {all_year}), NULL)""",
-            uncertainty=f"try_divide(noise * noise, avg(years) {all_year})",
-        ),
-    ]
-    rows = _whole_years(observations, series)
-    for columns in stages:
-        rows = derive(rows, **columns)
-    return rows.where("is_given").select(*observations.columns, "seasonal", "calendar", "uncertainty")
+    same_month = Window.partitionBy(*series, F.month("month")).orderBy(F.year("month"))
+    same_month = same_month.rangeBetween(-years_around, years_around)
+    return (
+        _whole_years(observations, series)
+        .transform(_with_steps, series)
+        .transform(_without_outliers, same_month)
+        .transform(_with_seasonal_steps, series, same_month)
+        .transform(_with_yearly_pattern, series)
+        .where("is_given")
+        .select(*observations.columns, "seasonal", "calendar", "uncertainty")
+    )
 
 
 def borrow_from_family(effects: DataFrame, family: Sequence[str]) -> DataFrame:
@@ -87,32 +59,113 @@ def borrow_from_family(effects: DataFrame, family: Sequence[str]) -> DataFrame:
     series thus takes its pattern from its relatives, and a clearly different one keeps its own.
     """
     effects = materialize(effects)
+    own, common, variety = F.col("seasonal"), F.col("common"), F.col("variety")
     relatives = (
         effects.dropna(subset=["seasonal", "uncertainty"])
         .groupBy(*family, "month")
-        .agg(*named(size="count(*)", common="avg(seasonal)", variety="greatest(variance(seasonal) - avg(uncertainty), 0)"))
-        .where(f"size >= {_FEWEST_RELATIVES}")
+        .agg(
+            F.count("*").alias("relatives"),
+            F.avg(own).alias("common"),
+            F.greatest(F.variance(own) - F.avg("uncertainty"), F.lit(0)).alias("variety"),
+        )
+        .where(F.col("relatives") >= _FEWEST_RELATIVES)
+    )
+    signal_share = F.zeroifnull(F.try_divide(variety, variety + F.col("uncertainty")))
+    return (
+        lookup(effects, relatives, [*family, "month"], "left")
+        .withColumn("own_weight", F.when(own.isNull(), 0).when(common.isNull(), 1).otherwise(signal_share))
+        .withColumn("seasonal", F.coalesce(common + F.col("own_weight") * (own - common), common, own))
+        .select(*effects.columns, "own_weight")
     )
-    own_weight = """CASE WHEN seasonal IS NULL THEN 0 WHEN common IS NULL THEN 1
-                         ELSE coalesce(try_divide(variety, variety + uncertainty), 0) END"""
-    blend = "coalesce(common + own_weight * (seasonal - common), common, seasonal)"
-    weighted = derive(lookup(effects, relatives, [*family, "month"], "left"), own_weight=own_weight)
-    return derive(weighted, seasonal=blend).select(*effects.columns, "own_weight")
 
 
 def _whole_years(observations: DataFrame, series: Sequence[str]) -> DataFrame:
     """All twelve months of each year that a series touches; `is_given` marks the rows that were there."""
     others = [column for column in observations.columns if column not in (*series, "month")]
-    months = "flatten(transform(collect_set(year(month)), y -> transform(sequence(1, 12), m -> make_date(y, m, 1))))"
+    given = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*others))))
+
+    def months_of(new_year: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(11)), lambda later: F.add_months(new_year, later))
+
+    def with_cell(month: Column) -> Column:
+        return F.struct(month.alias("month"), F.col("given")[month].alias("cell"))
+
     return (
         observations.groupBy(*series)
-        .agg(*named(given=f"map_from_entries(collect_list(struct(month, struct({', '.join(others)}))))", months=months))
-        .selectExpr(*series, "inline(transform(months, month -> struct(month AS month, given[month] AS cell)))")
-        .selectExpr(*series, "month", "cell.*", "cell IS NOT NULL AS is_given")
+        .agg(given.alias("given"), F.collect_set(F.trunc("month", "year")).alias("years"))
+        .select(*series, F.inline(F.transform(F.flatten(F.transform("years", months_of)), with_cell)))
+        .select(*series, "month", "cell.*", F.isnotnull("cell").alias("is_given"))
+    )
+
+
+def _with_steps(months: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add each month's `step` and `workday_step`, and the `noise` by which the series' steps vary between years."""
+    calendar, whole = by_calendar_month(series, "month"), Window.partitionBy(*series)
+    level, workdays, step = F.ln("value"), F.col("workdays"), F.col("step")
+    usual_weekdays = F.dayofmonth(F.last_day("month")) * 5 / 7
+    noise = _SIGMA_PER_MEDIAN_GAP * F.median("yearly_gap").over(whole) + _LEAST_NOISE
+    return (
+        months.withColumn("workdays", F.ln(weekdays_in_month("month") / usual_weekdays))
+        .withColumns(
+            {
+                "step": level - months_later(level, -1, calendar),
+                "workday_step": workdays - months_later(workdays, -1, calendar),
+            }
+        )
+        .withColumn("yearly_gap", F.abs(step - months_later(step, -12, calendar)))
+        .withColumn("noise", F.when(F.count("yearly_gap").over(whole) >= _FEWEST_YEARLY_PAIRS, noise))
+    )
+
+
+def _without_outliers(steps: DataFrame, same_month: WindowSpec) -> DataFrame:
+    """An even number of steps is joined by a zero, so that of two that disagree the calmer one is trusted."""
+    step, peers = F.col("step"), F.col("peers")
+    is_outlier = F.abs(step - array_median(peers)) > _OUTLIER_LIMIT * F.col("noise")
+    return (
+        steps.withColumn("peers", F.collect_list(step).over(same_month))
+        .withColumn("peers", F.when(F.size(peers) % 2 == 0, F.array_append(peers, 0.0)).otherwise(peers))
+        .withColumn("step", F.when(is_outlier, None).otherwise(step))
+        .drop("peers")
+    )
+
+
+def _with_seasonal_steps(steps: DataFrame, series: Sequence[str], same_month: WindowSpec) -> DataFrame:
+    """Split the usual step of each calendar month into its `seasonal_step` and the `calendar` effect."""
+    step, workday_step = F.col("step"), F.col("workday_step")
+    usual_step, usual_workday_step, sensitivity = F.col("usual_step"), F.col("usual_workday_step"), F.col("sensitivity")
+    slope = _significant_slope(step - usual_step, workday_step - usual_workday_step, Window.partitionBy(*series))
+    return (
+        steps.withColumns(
+            {
+                "usual_step": F.avg(step).over(same_month),
+                "usual_workday_step": F.avg(F.when(step.isNotNull(), workday_step)).over(same_month),
+                "years": F.count(step).over(same_month),
+            }
+        )
+        .withColumn("sensitivity", slope)
+        .withColumn("seasonal_step", usual_step - sensitivity * usual_workday_step)
+        .withColumn("calendar", sensitivity * F.col("workdays"))
+    )
+
+
+def _with_yearly_pattern(steps: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add up each year's seasonal steps, less their drift, into effects whose factors average one."""
+    year, step = Window.partitionBy(*series, F.year("month")), F.col("seasonal_step")
+    seasonal = F.col("height") - F.ln(F.avg(F.exp("height")).over(year))
+    return (
+        steps.withColumn("rise", F.zeroifnull(step - F.avg(step).over(year)))
+        .withColumn("height", F.sum("rise").over(year.orderBy("month")))
+        .withColumns(
+            {
+                "seasonal": F.when(F.count(step).over(year) >= _FEWEST_MONTHS_OF_A_YEAR, seasonal),
+                "uncertainty": F.try_divide(F.col("noise") ** 2, F.avg("years").over(year)),
+            }
+        )
     )
 
 
-def _significant_slope(response: str, regressor: str, window: str) -> str:
+def _significant_slope(response: Column, regressor: Column, series: WindowSpec) -> Column:
     """The least-squares slope, or 0 unless it is significant once twelve monthly means are allowed for."""
-    slope, fit, count = (f"{name}({response}, {regressor}) {window}" for name in ("regr_slope", "regr_r2", "regr_count"))
-    return f"if({count} >= 24 AND {fit} * ({count} - 13) > {_SIGNIFICANCE**2} * (1 - {fit}), coalesce({slope}, 0), 0)"
+    slope, fit, count = (moment(response, regressor).over(series) for moment in (F.regr_slope, F.regr_r2, F.regr_count))
+    is_significant = (count >= _FEWEST_MONTHS_FOR_WORKDAYS) & (fit * (count - 13) > _SIGNIFICANCE**2 * (1 - fit))
+    return F.zeroifnull(F.when(is_significant, slope))

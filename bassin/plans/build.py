@@ -1,26 +1,30 @@
 """Building models into a warehouse, each checked before anything is built on it."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bassin.datasets import DATASETS, Dataset
+from bassin.functions.periods import utc_time
 from bassin.models.lineage import MODELS, WAVES, Model, affected_by
 from bassin.models.staging import stage
-from bassin.operators.parallelism import concurrently
-from bassin.quality.checks import ROW_COUNT, count_failures
+from bassin.operators.frames import small_frame
+from bassin.operators.parallelism import concurrently, side_by_side
+from bassin.quality.checks import audit
 from bassin.quality.suite import CHECKS
 from bassin.sources.snapshots import Records
+from bassin.storage.scratch import checkpoint
+from bassin.storage.table import Table
 from bassin.storage.warehouse import QUALITY, Warehouse
 
 log = logging.getLogger(__name__)
 
+_RESULT_SCHEMA = "build int, model string, check_name string, column_name string, failures bigint, passed boolean"
+
 
 class Gate(StrEnum):
     """What a failing check does: stop the models that depend on its model, or only warn."""
@@ -31,12 +35,13 @@ class Gate(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one model. A skipped model has no rows; `failures` is keyed by check and column."""
+    """What became of one model, as read back. A skipped model has no rows; `failures` is keyed by check and column."""
 
     model: Model
     rows: DataFrame | None = None
     row_count: int | None = None
-    failures: dict[tuple[str, str], int] = field(default_factory=dict)
+    control_total: int | float | None = None
+    failures: Mapping[tuple[str, str], int] = field(default_factory=dict)
 
     @property
     def failed_checks(self) -> int | None:
@@ -59,24 +64,24 @@ class ChecksFailed(RuntimeError):
 
 
 def build(
-    warehouse: Warehouse, records: Records, datasets: Iterable[Dataset] = DATASETS, gate: str = Gate.STRICT
+    warehouse: Warehouse,
+    records: Records,
+    datasets: Iterable[Dataset] = DATASETS,
+    gate: str = Gate.STRICT,
+    controls: Mapping[str, str] | None = None,
 ) -> list[Outcome]:
     """Restage `datasets`, rebuild everything downstream of them and store the results of all checks.
 
     Other parents are read as stored, and a skipped model keeps its stored table. Each table is
-    replaced atomically, so a build that stopped is simply run again.
+    replaced atomically, so a build that stopped is simply run again. `controls` names a column to sum per model.
     """
-    gate = Gate(gate)
-    selected = affected_by(datasets)
-    usable = {name: warehouse.register(MODELS[name].layer, name) for name in _other_parents(selected)}
-    outcomes: list[Outcome] = []
+    gate, selected = Gate(gate), affected_by(datasets)
+    builder = _Builder(warehouse, records, gate, controls or {})
+    builder.inputs.update({name: MODELS[name].register(warehouse) for name in _other_parents(selected)})
+    outcomes = []
     for wave in WAVES:
-        due = [model for model in wave if model.name in selected]
-        for outcome in concurrently(warehouse.spark, lambda model: _attempt(model, warehouse, records, usable), due):
-            outcomes.append(outcome)
-            if outcome.status == "passed" or gate is Gate.WARN:
-                usable[outcome.model.name] = outcome.rows
-    _store_check_results(warehouse, outcomes)
+        outcomes += concurrently(warehouse.spark, builder.attempt, [model for model in wave if model.name in selected])
+    _store_check_results(check_results(warehouse), outcomes)
     if failed := models_that("failed", outcomes):
         if gate is Gate.STRICT:
             raise ChecksFailed(outcomes)
@@ -86,60 +91,66 @@ def build(
 
 def seed(warehouse: Warehouse, records: Records, datasets: Iterable[Dataset]) -> None:
     """Store, unchecked, the models that a build of `datasets` reads but does not build, as a new warehouse needs."""
-    needed = _other_parents(affected_by(datasets))
-    stored: dict[str, DataFrame] = {}
+    needed, builder = _other_parents(affected_by(datasets)), _Builder(warehouse, records)
     for wave in WAVES:
-        due = [model for model in wave if model.name in needed]
-        tables = concurrently(warehouse.spark, lambda model: _replace(model, warehouse, records, stored), due)
-        stored.update((model.name, rows) for model, rows in zip(due, tables))
+        concurrently(warehouse.spark, builder.provide, [model for model in wave if model.name in needed])
 
 
 def models_that(status: str, outcomes: Iterable[Outcome]) -> list[str]:
     return [outcome.model.name for outcome in outcomes if outcome.status == status]
 
 
-def check_results(warehouse: Warehouse) -> DataFrame:
+def check_results(warehouse: Warehouse) -> Table:
     """The result of every check of every build so far; builds are numbered from 0."""
-    return warehouse.table(QUALITY, "check_results").read()
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few bookkeeping rows as a DataFrame, sent through Arrow so that no Python worker has to start."""
-    fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)
+    return warehouse.table(QUALITY, "check_results")
+
+
+@dataclass
+class _Builder:
+    """`inputs` has what the dependants of each usable model read."""
+
+    warehouse: Warehouse
+    records: Records
+    gate: Gate = Gate.STRICT
+    controls: Mapping[str, str] = field(default_factory=dict)
+    inputs: dict[str, DataFrame] = field(default_factory=dict)
+
+    def attempt(self, model: Model) -> Outcome:
+        if not all(parent in self.inputs for parent in model.parents):
+            return Outcome(model)
+        rows = self._replace(model)
+        found, handed_on = side_by_side(
+            self.warehouse.spark,
+            lambda: audit(rows, CHECKS[model.name], self.controls.get(model.name)).first(),
+            lambda: checkpoint(model.summary(rows)) if model.summary else rows,
+        )
+        failures = {(result.check_name, result.column_name): result.failures for result in found.results}
+        outcome = Outcome(model, rows, found.row_count, found.control_total, failures)
+        if outcome.status == "passed" or self.gate is Gate.WARN:
+            self.inputs[model.name] = handed_on
+        return outcome
+
+    def provide(self, model: Model) -> None:
+        self.inputs[model.name] = self._replace(model)
+
+    def _replace(self, model: Model) -> DataFrame:
+        table = self.warehouse.table(model.layer, model.name)
+        if model.dataset:
+            table.replace(stage(self.records(model.dataset), model.dataset))
+        elif model.transform:
+            table.replace(model.transform(*(self.inputs[parent] for parent in model.parents)), model.cluster_by)
+        return model.register(self.warehouse)
 
 
 def _other_parents(selected: Sequence[str]) -> list[str]:
     return sorted({parent for name in selected for parent in MODELS[name].parents}.difference(selected))
 
 
-def _attempt(model: Model, warehouse: Warehouse, records: Records, usable: dict[str, DataFrame]) -> Outcome:
-    if not all(parent in usable for parent in model.parents):
-        return Outcome(model)
-    rows = _replace(model, warehouse, records, usable)
-    results = count_failures(rows, CHECKS[model.name]).collect()
-    row_count = next(result[ROW_COUNT] for result in results if result[ROW_COUNT] is not None)
-    failures = {(result.check_name, result.column_name): result.failures for result in results}
-    return Outcome(model, rows, row_count, failures)
-
-
-def _replace(model: Model, warehouse: Warehouse, records: Records, usable: dict[str, DataFrame]) -> DataFrame:
-    if model.view:
-        tables = {parent: warehouse.sql_name(MODELS[parent].layer, parent) for parent in model.parents}
-        return warehouse.replace_view(model.layer, model.name, model.view.format(**tables))
-    if model.dataset:
-        return model.store(warehouse, stage(records(model.dataset), model.dataset))
-    return model.store(warehouse, model.transform(*(usable[parent] for parent in model.parents)))
-
-
-def _store_check_results(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
-    table = warehouse.table(QUALITY, "check_results")
+def _store_check_results(table: Table, outcomes: Sequence[Outcome]) -> None:
     build_number = table.next_version()
     results = [
         (build_number, outcome.model.name, check, column, failures, failures == 0)
         for outcome in outcomes
         for (check, column), failures in outcome.failures.items()
     ]
-    schema = "build int, model string, check_name string, column_name string, failures bigint, passed boolean"
-    table.append(small_frame(warehouse.spark, results, schema).selectExpr("*", "now() AS checked_at").coalesce(1))
+    table.append(small_frame(table.spark, results, _RESULT_SCHEMA).withColumn("checked_at", utc_time(F.now())))

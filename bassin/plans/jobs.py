@@ -3,48 +3,58 @@
 Under the "strict" gate a failing check stops the dependent models and fails the job; under "warn"
 it is only recorded. A named warehouse is guarded by the strict gate unless `gate` says otherwise.
 Without one the build is a trial in scratch space, where nobody reads the tables, and only warns.
+
+A refresh stages the "current" `snapshots`, or "all" of them. Given `collected_since`, it refuses to
+start unless each of its sources has a snapshot of that day or later.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.datasets import BENEFITS, DATASETS, JOBSEEKERS, MONTHLY_DATASETS, OFFERS, POPULATION, Dataset
+from bassin.datasets import DATASETS, MONTHLY_DATASETS, POPULATION, Dataset
 from bassin.ingestion.files import watch_folder
 from bassin.ingestion.raw_store import RawStore
 from bassin.ingestion.streams import ingest_files
-from bassin.operators.frames import stack
-from bassin.plans.build import ChecksFailed, Gate, build, models_that, seed, small_frame
+from bassin.operators.frames import small_frame, union_all
+from bassin.plans.build import ChecksFailed, Gate, build, models_that, seed
 from bassin.sources.collection import collect
 from bassin.sources.landing import Landing
-from bassin.sources.services import RecordedService, Scope
-from bassin.sources.snapshots import raw_records, snapshot_as_of, snapshot_dates
+from bassin.sources.services import RecordedService, Scope, Service
+from bassin.sources.snapshots import raw_records, require_fresh, snapshot_as_of, snapshot_dates
 from bassin.sources.tables import read_raw
-from bassin.storage.warehouse import Warehouse
+from bassin.storage.warehouse import QUALITY, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The column whose sum stands for a model's content in the report of each refresh.
-_MONTHLY_CONTROLS = {
-    "stg_benefits": BENEFITS.measure,
-    "stg_offers": OFFERS.measure,
-    "stg_jobseekers": JOBSEEKERS.measure,
-    "unemployment_rate": "nb_alloc",
+
+@dataclass(frozen=True)
+class _Refresh:
+    """The sources that a refresh restages, and per model the column whose sum stands for it in the report."""
+
+    name: str
+    datasets: Sequence[Dataset]
+    control_type: str
+    controls: Mapping[str, str]
+
+
+_BUILT_ON_RATES = ("unemployment_rate", "mart_territory_snapshot", "mart_imbalance", "mart_monthly_evolution")
+_COUNTS = {
+    **{dataset.staging_model: dataset.measure for dataset in MONTHLY_DATASETS},
+    **dict.fromkeys(_BUILT_ON_RATES, "nb_alloc"),
     "offers_enriched": "nb_offres_collectees",
-    "mart_territory_snapshot": "nb_alloc",
-    "mart_imbalance": "nb_alloc",
-    "mart_monthly_evolution": "nb_alloc",
 }
-_ANNUAL_CONTROLS = {
+_CENSUS_FIGURES = {
     "stg_population": POPULATION.measure,
-    "unemployment_rate": "population_active",
-    "offers_enriched": "population_active",
     "dim_age_band": "ordre_affichage",
-    "mart_territory_snapshot": "population_active",
-    "mart_imbalance": "population_active",
-    "mart_monthly_evolution": "population_active",
+    **dict.fromkeys((*_BUILT_ON_RATES, "offers_enriched"), "population_active"),
 }
+_MONTHLY = _Refresh("monthly", MONTHLY_DATASETS, "bigint", _COUNTS)
+_ANNUAL = _Refresh("annual", [POPULATION], "double", _CENSUS_FIGURES)
+_FULL = _Refresh("full", DATASETS, "bigint", _COUNTS)
 
 
 def monthly_refresh(
@@ -53,9 +63,10 @@ def monthly_refresh(
     warehouse: str | None = None,
     gate: str | None = None,
     snapshots: str = "current",
+    collected_since: date | None = None,
 ) -> DataFrame:
     """Restage the three monthly sources, rebuild and check what depends on them, and report control totals."""
-    return _refresh(spark, data_dir, warehouse, gate, snapshots, MONTHLY_DATASETS, _MONTHLY_CONTROLS, "bigint")
+    return _refresh(_MONTHLY, spark, data_dir, warehouse, gate, snapshots, collected_since)
 
 
 def annual_refresh(
@@ -64,9 +75,21 @@ def annual_refresh(
     warehouse: str | None = None,
     gate: str | None = None,
     snapshots: str = "current",
+    collected_since: date | None = None,
 ) -> DataFrame:
     """Restage the census, rebuild and check what depends on it, and report control totals."""
-    return _refresh(spark, data_dir, warehouse, gate, snapshots, [POPULATION], _ANNUAL_CONTROLS, "double")
+    return _refresh(_ANNUAL, spark, data_dir, warehouse, gate, snapshots, collected_since)
+
+
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    gate: str | None = None,
+    snapshots: str = "current",
+) -> DataFrame:
+    """Build and check all eleven models from the raw tables, to set up a warehouse or to recover one."""
+    return _refresh(_FULL, spark, data_dir, warehouse, gate, snapshots, collected_since=None)
 
 
 def initial_load(
@@ -75,6 +98,8 @@ def initial_load(
     landing: str | None = None,
     warehouse: str | None = None,
     gate: str | None = None,
+    service: Service | None = None,
+    scope: Scope = Scope(),
 ) -> DataFrame:
     """Collect, land, ingest, build and check everything for the first time, and return the imbalance mart.
 
@@ -82,7 +107,7 @@ def initial_load(
     the same landing folder and warehouse: no step repeats work that it had finished.
     """
     folder, target = Landing.at(spark, landing), Warehouse.at(spark, warehouse)
-    collect(RecordedService.in_folder(spark, data_dir), Scope(), folder, newest_complete_only=True)
+    collect(service or RecordedService.in_folder(spark, data_dir), scope, folder, newest_complete_only=True)
     store = RawStore(target)
     ingest_files(watch_folder(spark, folder.location), store).awaitTermination()
     outcomes = build(target, store.records, DATASETS, _gate(gate, warehouse))
@@ -94,7 +119,7 @@ def gated_build_replay(spark: SparkSession, data_dir: str, warehouse: str | None
     target = Warehouse.at(spark, warehouse)
     raw = {dataset: read_raw(spark, data_dir, dataset) for dataset in DATASETS}
     report = []
-    for day in snapshot_dates(stack(raw[dataset] for dataset in MONTHLY_DATASETS)):
+    for day in snapshot_dates(union_all(raw[dataset] for dataset in MONTHLY_DATASETS)):
         records = {dataset: snapshot_as_of(rows, day) for dataset, rows in raw.items()}
         try:
             outcomes = build(target, records.get)
@@ -102,32 +127,30 @@ def gated_build_replay(spark: SparkSession, data_dir: str, warehouse: str | None
             outcomes = failure.outcomes
             log.warning("build of %s: checks failed on %s", day, ", ".join(models_that("failed", outcomes)))
         report += [(day, each.model.name, each.status, each.row_count, each.failed_checks) for each in outcomes]
-    return small_frame(spark, report, "run_date date, model string, status string, row_count bigint, failed_checks int")
+    schema = "run_date date, model string, status string, row_count bigint, failed_checks int"
+    return target.replace(QUALITY, "replay_report", small_frame(spark, report, schema))
 
 
 def _refresh(
+    refresh: _Refresh,
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None,
     gate: str | None,
     snapshots: str,
-    datasets: Sequence[Dataset],
-    controls: Mapping[str, str],
-    control_type: str,
+    collected_since: date | None,
 ) -> DataFrame:
+    if collected_since:
+        require_fresh(spark, data_dir, refresh.datasets, collected_since)
     target, records = Warehouse.at(spark, warehouse), raw_records(spark, data_dir, snapshots)
-    if warehouse is None:
-        seed(target, records, datasets)
-    return stack(
-        outcome.rows.selectExpr(
-            f"'{outcome.model.name}' AS model",
-            f"'{outcome.model.layer}' AS layer",
-            "count(*) AS row_count",
-            f"{outcome.failed_checks} AS failed_checks",
-            f"sum({control_type}({controls.get(outcome.model.name, 'NULL')})) AS control_total",
-        )
-        for outcome in build(target, records, datasets, _gate(gate, warehouse))
-    )
+    if target.is_trial:
+        seed(target, records, refresh.datasets)
+    outcomes = build(target, records, refresh.datasets, _gate(gate, warehouse), refresh.controls)
+    report = [
+        (each.model.name, each.model.layer, each.row_count, each.failed_checks, each.control_total) for each in outcomes
+    ]
+    schema = f"model string, layer string, row_count bigint, failed_checks int, control_total {refresh.control_type}"
+    return target.replace(QUALITY, f"{refresh.name}_refresh_report", small_frame(spark, report, schema))
 
 
 def _gate(gate: str | None, warehouse: str | None) -> Gate:

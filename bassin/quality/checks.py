@@ -3,121 +3,174 @@
 As in SQL, a null fails only a not-null check.
 """
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import is_in, named
 from bassin.functions.periods import months_apart
-from bassin.operators.frames import derive, stack
 
-ROW_COUNT = "row_count"
+
+class Check(ABC):
+    name: str
+    column: str
+
+    @abstractmethod
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        """One row per failure."""
 
 
 @dataclass(frozen=True)
-class Check:
-    """`violation` is true of a row that is wrong by itself. With `counts_rows`, each such row is one failure."""
+class RowCheck(Check):
+    """Fails once per row for which the SQL condition `is_wrong` holds."""
 
     name: str
     column: str
-    failing_rows: Callable[[DataFrame], DataFrame]
-    violation: str | None = None
-    counts_rows: bool = False
+    is_wrong: str
 
+    def violation(self) -> Column:
+        return F.expr(self.is_wrong)
 
-def row_check(name: str, column: str, violation: str) -> Check:
-    return Check(name, column, lambda rows: rows.where(violation), violation, counts_rows=True)
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.violation())
 
 
-def not_null(*columns: str) -> list[Check]:
-    return [row_check("not_null", column, f"{column} IS NULL") for column in columns]
+def not_null(*columns: str) -> list[RowCheck]:
+    return [RowCheck("not_null", column, f"{column} IS NULL") for column in columns]
 
 
-def accepted_values(column: str, values: Sequence[str]) -> Check:
+@dataclass(frozen=True)
+class AcceptedValues(Check):
     """Fails once per value outside the list, and tells how many rows have it."""
-    violation = f"NOT {is_in(column, values)}"
 
-    def refused(rows: DataFrame) -> DataFrame:
-        return rows.where(violation).groupBy(*named(value_field=column)).agg(*named(n_records="count(*)"))
+    name = "accepted_values"
+    column: str
+    values: tuple[str, ...]
+
+    def violation(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
+    def refused_value(self) -> Column:
+        return F.when(self.violation(), F.col(self.column))
 
-    return Check("accepted_values", column, refused, violation)
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        return refused_values(rows, [self])
 
 
-def unique(column: str) -> Check:
+@dataclass(frozen=True)
+class Unique(Check):
     """Fails once per value that several rows have."""
-    return Check("unique", column, lambda rows: key_counts(rows, [column]).where("n_records > 1"))
+
+    name = "unique"
+    column: str
+
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        return key_counts(rows, [self.column]).where("n_records > 1")
 
 
-def coverage(column: str, minimum: int) -> Check:
+@dataclass(frozen=True)
+class Coverage(Check):
     """Fails once if the column has fewer than `minimum` distinct values."""
 
-    def too_few(rows: DataFrame) -> DataFrame:
-        return rows.agg(*named(found=f"count(DISTINCT {column})")).where(f"found < {minimum}")
+    name = "coverage"
+    column: str
+    minimum: int
 
-    return Check("coverage", column, too_few)
+    def verdict(self, rows: DataFrame) -> DataFrame:
+        found = F.count_distinct(self.column)
+        minimum = F.lit(self.minimum)
+        return rows.agg(found.alias("found"), minimum.alias("minimum"), (found >= minimum).alias("passed"))
 
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        return self.verdict(rows).where("NOT passed")
 
-def no_month_gaps(month: str, per: str) -> Check:
-    """Fails once per month that follows a hole in the series of a `per`."""
 
-    def gaps(rows: DataFrame) -> DataFrame:
-        months = rows.select(per, month).where(f"{month} IS NOT NULL").distinct()
-        steps = derive(months, mois_precedent=f"lag({month}) OVER (PARTITION BY {per} ORDER BY {month})")
-        return derive(steps, missing_months=f"{months_apart('mois_precedent', month)} - 1").where("missing_months > 0")
+@dataclass(frozen=True)
+class NoMonthGaps(Check):
+    """Fails once per month that follows a hole in a `series`."""
 
-    return Check("month_gaps", month, gaps)
+    name = "month_gaps"
+    column: str
+    series: str
+
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.select(self.series, self.column)
+            .dropna(subset=self.column)
+            .distinct()
+            .withColumn("mois_precedent", F.lag(self.column).over(Window.partitionBy(self.series).orderBy(self.column)))
+            .withColumn("missing_months", months_apart("mois_precedent", self.column) - 1)
+            .where("missing_months > 0")
+        )
+
+
+@dataclass(frozen=True)
+class Relationship(Check):
+    """Fails once per code that the one-column table `parents` lacks, and tells how many rows have it."""
 
+    name = "relationships"
+    column: str
+    parents: DataFrame
 
-def relationship(column: str, parents: DataFrame, parent_column: str) -> Check:
-    """Fails once per code that the parent table lacks, and tells how many rows have it."""
+    def failing_rows(self, rows: DataFrame) -> DataFrame:
+        codes = key_counts(rows, [self.column]).withColumnRenamed(self.column, "missing_code")
+        return codes.join(self.parents.toDF("missing_code"), "missing_code", "left_anti")
 
-    def orphans(rows: DataFrame) -> DataFrame:
-        codes = key_counts(rows, [column]).withColumnRenamed(column, "missing_code")
-        return codes.join(parents.selectExpr(f"{parent_column} AS missing_code"), "missing_code", "left_anti")
 
-    return Check("relationships", column, orphans)
+def audit(rows: DataFrame, checks: Sequence[Check], control: str | None = None) -> DataFrame:
+    """One row: `row_count`, the sum of the `control` column, and `results` with the failures of each check.
 
+    Row checks and value lists share one pass, in which all rows without a refused value fall into
+    one group. Each other check reads just its own columns.
+    """
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    refused = [check.refused_value().alias(check.column) for check in checks if isinstance(check, AcceptedValues)]
+    groups = rows.groupBy(*refused).agg(
+        F.count("*").alias("row_count"),
+        F.sum(control or F.lit(None)).alias("control_total"),
+        *(F.count_if(check.violation()).alias(f"{check.name}_{check.column}") for check in row_checks),
+    )
 
-def refused_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The values that break any of the checks, with their number of rows, in one pass."""
-    cells = [f"'{check.column}', if({check.violation}, {check.column}, NULL)" for check in checks]
+    def result(check: Check) -> Column:
+        if isinstance(check, RowCheck):
+            failures = F.zeroifnull(F.sum(f"{check.name}_{check.column}"))
+        elif isinstance(check, AcceptedValues):
+            failures = F.count_distinct(check.column)
+        else:
+            failures = check.failing_rows(rows).agg(F.count("*")).scalar()
+        name, column = F.lit(check.name), F.lit(check.column)
+        return F.struct(name.alias("check_name"), column.alias("column_name"), failures.alias("failures"))
+
+    return groups.agg(
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.sum("control_total").alias("control_total"),
+        F.array(*map(result, checks)).alias("results"),
+    )
+
+
+def refused_values(rows: DataFrame, checks: Sequence[AcceptedValues]) -> DataFrame:
+    """The values that any of the lists refuses, with their number of rows, in one pass."""
     return (
-        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value_field)")
+        rows.select(*(check.refused_value().alias(check.column) for check in checks))
+        .unpivot([], None, "column_name", "value_field")
         .where("value_field IS NOT NULL")
         .groupBy("column_name", "value_field")
-        .agg(*named(n_records="count(*)"))
+        .agg(F.count("*").alias("n_records"))
     )
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The number of rows per key that has no null in it."""
-    return rows.dropna(subset=key).groupBy(*key).agg(*named(n_records="count(*)"))
+    return rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("n_records"))
 
 
 def key_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: how many keys there are, how many of them repeat, and in how many rows."""
+    repeats = F.col("n_records") > 1
     return key_counts(rows, key).agg(
-        *named(
-            key_count="count(*)",
-            failures="count_if(n_records > 1)",
-            failing_rows="coalesce(sum(n_records) FILTER (WHERE n_records > 1), 0)",
-        )
+        F.count("*").alias("key_count"),
+        F.count_if(repeats).alias("failures"),
+        F.zeroifnull(F.sum(F.when(repeats, F.col("n_records")))).alias("failing_rows"),
     )
-
-
-def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: `check_name`, `column_name`, `failures`, and `row_count` for those that count rows.
-
-    All checks that count rows share one pass; each of the others reads only its own columns.
-    """
-    per_row = [check for check in checks if check.counts_rows]
-    counts = [
-        check.failing_rows(rows).selectExpr(f"'{check.name}'", f"'{check.column}'", "bigint(NULL)", "count(*)")
-        for check in checks
-        if not check.counts_rows
-    ]
-    if per_row:
-        cells = [f"'{check.name}', '{check.column}', count(*), count_if({check.violation})" for check in per_row]
-        counts.append(rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})"))
-    return stack(count.toDF("check_name", "column_name", ROW_COUNT, "failures") for count in counts)

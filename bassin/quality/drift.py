@@ -1,51 +1,67 @@
 """Which JSON fields and types each snapshot of a source has."""
 
-from pyspark.sql import DataFrame
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from bassin.functions.expressions import choose, let, named
-from bassin.functions.json_text import parse_object
-from bassin.operators.frames import derive
 from bassin.operators.parallelism import spread
 
-# JSON types by the first letters of Spark's name for a variant's type; all others are numbers.
-_JSON_TYPES = {"STRI": "'string'", "BOOL": "'boolean'", "ARRA": "'array'", "VOID": "'null'", "OBJE": "'object'"}
+_JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
+_COUNTS = pa.schema(
+    {"snapshot_date": pa.date32(), "field_path": pa.string(), "json_type": pa.string(), "record_count": pa.int64()}
+)
 
 
 def field_inventory(raw: DataFrame) -> DataFrame:
     """Records per snapshot, dotted field path and JSON type, and whether no earlier snapshot had that pair.
 
-    Most records have the same fields, so records are counted per list of fields first and only
-    the few distinct lists are exploded.
+    No built-in function descends to any depth, so each task walks its own records and hands on only counts.
     """
-    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fields = f"if({parse_object('raw_data')} IS NULL, NULL, {_leaf_fields('raw_data')})"
-    shapes = spread(raw, "record_id").selectExpr("snapshot_date", f"{fields} AS fields")
-    counts = (
-        shapes.groupBy("snapshot_date", "fields")
-        .count()
-        .selectExpr("snapshot_date", "inline(array_distinct(fields))", "count")
+    first_seen = F.min("snapshot_date").over(Window.partitionBy("field_path", "json_type"))
+    return (
+        spread(raw, "record_id")
+        .select("snapshot_date", "raw_data")
+        .mapInArrow(_count_fields, from_arrow_schema(_COUNTS))
         .groupBy("snapshot_date", "field_path", "json_type")
-        .agg(*named(record_count="sum(count)"))
+        .agg(F.sum("record_count").alias("record_count"))
+        .withColumn("is_new", F.col("snapshot_date") == first_seen)
     )
-    return derive(counts, is_new="snapshot_date = min(snapshot_date) OVER (PARTITION BY field_path, json_type)")
 
 
-def _leaf_fields(text: str) -> str:
-    """Path and type of each value below an object, at any depth, that is not itself an object.
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """NaN and Infinity are not JSON; reading them as integers makes the decoder refuse them."""
+    decode = json.JSONDecoder(parse_int=float, parse_constant=int).decode
+    for batch in batches:
+        layouts = Counter()
+        for day, text in zip(batch["snapshot_date"].cast(pa.int32()).to_pylist(), batch["raw_data"].to_pylist()):
+            try:
+                record = decode(text or "")
+                if isinstance(record, dict):
+                    layouts[day, _layout(record)] += 1
+            except (ValueError, RecursionError):
+                continue
+        rows = [(day, *field, count) for (day, layout), count in layouts.items() for field in set(_fields(layout))]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=_COUNTS)
 
-    Each pass opens the objects of one more level. A text has no more levels than opening braces.
-    """
-    opened = f"if(field.json_type = 'object', {_members('field.value', 'field.field_path')}, array(field))"
-    deeper = f"flatten(transform(fields, field -> {opened}))"
-    leaves = f"""aggregate(
-        array_repeat(0, int(octet_length({text}) - octet_length(replace({text}, '{{'))) - 1),
-        {_members(f"try_parse_json({text})", "NULL")},
-        (fields, pass) -> if(array_contains(fields.json_type, 'object'), {deeper}, fields))"""
-    return f"transform({leaves}, leaf -> struct(leaf.field_path, leaf.json_type))"
-
-
-def _members(value: str, path: str) -> str:
-    json_type = let("name", "left(schema_of_variant(member.value), 4)", choose("name", _JSON_TYPES, "'number'"))
-    return f"""transform(
-        map_entries(CAST({value} AS MAP<STRING, VARIANT>)),
-        member -> struct(concat_ws('.', {path}, member.key) AS field_path, {json_type} AS json_type, member.value))"""
+
+def _layout(record: dict) -> tuple:
+    """An object's keys, and the type of each value or its own layout. Most records share a few layouts."""
+    kinds = tuple(map(type, record.values()))
+    if dict in kinds:
+        kinds = tuple(_layout(value) if kind is dict else kind for kind, value in zip(kinds, record.values()))
+    return tuple(record), kinds
+
+
+def _fields(layout: tuple, prefix: str = "") -> Iterator[tuple[str, str]]:
+    for key, kind in zip(*layout):
+        if isinstance(kind, tuple):
+            yield from _fields(kind, f"{prefix}{key}.")
+        else:
+            # An escape may spell half a character, which has no UTF-8 form.
+            yield f"{prefix}{key}".encode(errors="replace").decode(), _JSON_TYPES[kind]

@@ -1,36 +1,38 @@
 """How recent the data behind the marts is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
 from bassin.functions.periods import months_apart
 from bassin.storage.scratch import checkpoint
 
 
 def territory_freshness(benefits: DataFrame, offers: DataFrame, working_age: DataFrame) -> DataFrame:
     """Each territory's last month per source, how far that trails the source, and whether the sources agree."""
-    sightings = (
-        benefits.selectExpr("code_departement", "annee_mois")
-        .unionByName(offers.select("code_departement", "date"), allowMissingColumns=True)
-        .unionByName(working_age.where("population_active > 0").drop("population_active"), allowMissingColumns=True)
-    )
     # Rows without a code stay until the newest months are known, since they count towards those.
     last = checkpoint(
-        sightings.groupBy("code_departement").agg(
-            *named(last_benefits="max(annee_mois)", last_offers="max(date)", last_census="max(annee)")
+        benefits.select("code_departement", "annee_mois")
+        .unionByName(offers.select("code_departement", "date"), allowMissingColumns=True)
+        .unionByName(working_age.where("population_active > 0").drop("population_active"), allowMissingColumns=True)
+        .groupBy("code_departement")
+        .agg(
+            F.max("annee_mois").alias("last_benefits"),
+            F.max("date").alias("last_offers"),
+            F.max("annee").alias("last_census"),
         )
     )
-    newest = last.selectExpr("struct(max(last_benefits) AS benefits, max(last_offers) AS offers)").scalar()
+    newest = last.agg(F.struct(F.max("last_benefits").alias("benefits"), F.max("last_offers").alias("offers")))
+    is_aligned = (F.col("last_benefits") == F.col("last_offers")) & (F.col("last_census") >= F.year("last_offers"))
     return (
         last.where("code_departement IS NOT NULL AND coalesce(last_benefits, last_offers) IS NOT NULL")
-        .withColumn("newest", newest)
-        .selectExpr(
+        .withColumn("newest", newest.scalar())
+        .select(
             "code_departement",
             "last_benefits",
             "last_offers",
-            f"{months_apart('last_benefits', 'newest.benefits')} AS benefits_lag",
-            f"{months_apart('last_offers', 'newest.offers')} AS offers_lag",
+            months_apart("last_benefits", "newest.benefits").alias("benefits_lag"),
+            months_apart("last_offers", "newest.offers").alias("offers_lag"),
             "last_census",
-            "(last_benefits = last_offers AND last_census >= year(last_offers)) IS TRUE AS is_aligned",
+            is_aligned.eqNullSafe(True).alias("is_aligned"),
         )
     )

@@ -1,21 +1,21 @@
 """Check, reconcile and profile the raw tables in `data_dir` and the models built from them."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bassin.datasets import DATASETS, Dataset
-from bassin.models.marts import TERRITORY, TERRITORY_MONTH
+from bassin.datasets import BENEFITS, DATASETS, OFFERS, POPULATION, Dataset
 from bassin.models.on_demand import Models
-from bassin.operators.frames import stack, stack_labelled
+from bassin.operators.frames import union_labelled
 from bassin.operators.parallelism import concurrently
 from bassin.quality import checks, drift, freshness, profiling, reconciliation, suite
 from bassin.quality.quarantine import triage
 from bassin.sources.snapshots import current_snapshot
-from bassin.sources.tables import read_raw
+from bassin.sources.tables import for_each_source, read_raw
 from bassin.storage.scratch import checkpoint
 from bassin.storage.warehouse import QUALITY, STAGING, Warehouse
-
-_STAGING_MODELS = tuple(dataset.staging_model for dataset in DATASETS)
-_MART_SOURCES = ("stg_benefits", "stg_offers", "stg_population")
+from bassin.vocabulary import OFFER_CELL, RATE, TERRITORY, TERRITORY_MONTH
 
 _GRAINS = {
     "dim_age_band": ("code_tranche_age",),
@@ -29,67 +29,66 @@ _GRAINS = {
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run all 48 checks without replacing any model, and store how often each one fails."""
-    models = Models.over(spark, data_dir).keeping(*_STAGING_MODELS)
-    counts = {model: checks.count_failures(models[model], declared) for model, declared in suite.CHECKS.items()}
-    report = stack_labelled("model", counts).drop(checks.ROW_COUNT).selectExpr("*", "failures = 0 AS passed")
+    models = Models.over(spark, data_dir).keeping(BENEFITS, OFFERS, POPULATION)
+    audits = _per_model(spark, lambda model: checks.audit(models[model], suite.CHECKS[model]), suite.CHECKS)
+    report = audits.select("model", F.inline("results")).withColumn("passed", F.col("failures") == 0)
     return Warehouse.at(spark, warehouse).replace(QUALITY, "quality_report", report)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each of the 36 columns that must not have any."""
-    models = Models.over(spark, data_dir).keeping(*_MART_SOURCES)
-    counts = {
-        model: checks.count_failures(models[model], suite.checks_named(model, "not_null")) for model in suite.CHECKS
-    }
-    return stack_labelled("model", counts).drop("check_name")
+    models = Models.over(spark, data_dir).keeping(BENEFITS, OFFERS, POPULATION)
+
+    def audit(model: str) -> DataFrame:
+        return checks.audit(models[model], suite.checks_named(model, "not_null"))
+
+    results = _per_model(spark, audit, suite.CHECKS).select("*", F.inline("results"))
+    return results.select("model", "column_name", "row_count", "failures")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated keys in the dimensions, and repeated territory-months in the monthly models."""
-    models = Models.over(spark, data_dir).keeping(*_MART_SOURCES)
-    return stack_labelled("model", {model: checks.key_summary(models[model], key) for model, key in _GRAINS.items()})
+    models = Models.over(spark, data_dir).keeping(BENEFITS, OFFERS, POPULATION)
+    return _per_model(spark, lambda model: checks.key_summary(models[model], _GRAINS[model]), _GRAINS)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged categories that nobody expects, with the number of records that have each."""
-    models = Models.over(spark, data_dir)
-    declared = {model: suite.checks_named(model, "accepted_values") for model in _STAGING_MODELS}
-    return stack_labelled(
-        "model", {model: checks.refused_values(models[model], lists) for model, lists in declared.items() if lists}
-    )
+    models, refused = Models.over(spark, data_dir), {}
+    for dataset in DATASETS:
+        if lists := suite.checks_named(dataset.staging_model, "accepted_values"):
+            rows = models.staged(dataset, *(check.column for check in lists))
+            refused[dataset.staging_model] = checks.refused_values(rows, lists)
+    return union_labelled("model", refused)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benefit and census codes that the territory dimension lacks, and that so never reach a mart."""
-    models = Models.over(spark, data_dir)
+    models, orphans = Models.over(spark, data_dir), {}
     known = checkpoint(models.dim_territory.select("code_departement"))
-    orphans = {
-        model: checks.relationship(column, known, "code_departement").failing_rows(models[model])
-        for model, column in (("stg_benefits", "code_departement"), ("stg_population", "geo"))
-    }
-    return stack_labelled("model", orphans)
+    for dataset in (BENEFITS, POPULATION):
+        codes = models.staged(dataset, dataset.area)
+        orphans[dataset.staging_model] = checks.Relationship(dataset.area, known).failing_rows(codes)
+    return union_labelled("model", orphans)
 
 
 def check_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records whose rate is below 0 or above 50 percent, usually the mark of a faulty census figure."""
     return suite.RATE_RANGE.failing_rows(Models.over(spark, data_dir).unemployment_rate).select(
-        "record_id", "annee_mois", "code_departement", "nb_alloc", "population_active", "taux_chomage_indemnise"
+        "record_id", "annee_mois", "code_departement", "nb_alloc", "population_active", RATE
     )
 
 
 def check_territory_coverage(spark: SparkSession, data_dir: str, minimum: int = suite.MINIMUM_TERRITORIES) -> DataFrame:
     """Tell whether the snapshot mart has enough territories to stand for the whole country."""
-    return (
-        Models.over(spark, data_dir)
-        .mart_territory_snapshot.selectExpr("count(code_departement) AS territories")
-        .selectExpr("territories", f"{minimum} AS minimum", f"territories >= {minimum} AS passed")
-    )
+    snapshot = Models.over(spark, data_dir).mart_territory_snapshot
+    return checks.Coverage("code_departement", minimum).verdict(snapshot).withColumnRenamed("found", "territories")
 
 
 def check_score_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the imbalance rows that corrections have pushed to a negative score."""
     return suite.SCORE_NON_NEGATIVE.failing_rows(Models.over(spark, data_dir).mart_imbalance).select(
-        "annee_mois", "code_departement", "nb_alloc", "nb_offres", "taux_chomage_indemnise", "score_desequilibre"
+        "annee_mois", "code_departement", "nb_alloc", "nb_offres", RATE, "score_desequilibre"
     )
 
 
@@ -107,23 +106,22 @@ def staging_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None
         target.replace(STAGING, f"clean_{dataset.name}", sound)
         return faulty
 
-    return target.replace(QUALITY, "quarantine", stack(concurrently(spark, keep_sound, DATASETS)).hint("rebalance"))
+    return target.replace(QUALITY, "quarantine", for_each_source(spark, keep_sound).hint("rebalance"))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON fields and types of every snapshot, marking those that a source never sent before."""
-    inventories = {dataset.name: drift.field_inventory(read_raw(spark, data_dir, dataset)) for dataset in DATASETS}
-    return stack_labelled("source_name", inventories)
+    return for_each_source(spark, lambda dataset: drift.field_inventory(read_raw(spark, data_dir, dataset)))
 
 
 def duplicate_offer_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find offer figures that were loaded more than once, and by how much they inflate the sums."""
-    return reconciliation.duplicate_offer_cells(Models.over(spark, data_dir).stg_offers)
+    return reconciliation.duplicate_offer_cells(Models.over(spark, data_dir).offer_figures)
 
 
 def offers_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find published offer totals that disagree with the sum over job types that the marts use."""
-    return reconciliation.offer_totals(Models.over(spark, data_dir).stg_offers)
+    return reconciliation.offer_totals(Models.over(spark, data_dir).offer_figures)
 
 
 def jobseeker_category_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,27 +132,30 @@ def jobseeker_category_reconciliation(spark: SparkSession, data_dir: str) -> Dat
 def territory_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each territory trails each source, to spot snapshot rows that are stale or mix months."""
     models = Models.over(spark, data_dir)
-    return freshness.territory_freshness(models.stg_benefits, models.stg_offers, models.active_population)
+    benefits, offers = (models.staged(dataset, dataset.area, dataset.period) for dataset in (BENEFITS, OFFERS))
+    return freshness.territory_freshness(benefits, offers, models.active_population)
 
 
 def raw_audit_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Draw a few raw records from every loaded file, by a rule that an auditor can apply again."""
-    samples = {dataset.name: profiling.audit_sample(read_raw(spark, data_dir, dataset), size) for dataset in DATASETS}
-    return stack_labelled("source_name", samples)
+    return for_each_source(spark, lambda dataset: profiling.audit_sample(read_raw(spark, data_dir, dataset), size))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and nulls and estimate the distinct values of every staged column."""
     models = Models.over(spark, data_dir)
     profiles = {
-        dataset.staging_model: profiling.column_profile(models[dataset.staging_model], dataset.columns)
-        for dataset in DATASETS
+        dataset.staging_model: profiling.column_profile(models.staged(dataset), dataset.columns) for dataset in DATASETS
     }
-    return stack_labelled("model", profiles)
+    return union_labelled("model", profiles)
 
 
 def approx_series_coverage(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store a small sketch of each month's offer series, and estimate coverage per month, year and overall."""
-    sketches = profiling.monthly_series_sketches(Models.over(spark, data_dir).stg_offers)
+    sketches = profiling.monthly_series_sketches(Models.over(spark, data_dir).staged(OFFERS, *OFFER_CELL))
     stored = Warehouse.at(spark, warehouse).replace(QUALITY, "offer_series_sketches", sketches)
     return profiling.series_coverage(stored)
+
+
+def _per_model(spark: SparkSession, examine: Callable[[str], DataFrame], models: Iterable[str]) -> DataFrame:
+    return union_labelled("model", dict(zip(models, concurrently(spark, examine, models))))

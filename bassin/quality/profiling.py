@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from bassin.functions.expressions import named
-from bassin.operators.frames import derive
 from bassin.vocabulary import OFFER_CELL, OFFER_SERIES
 
 # Sketches of 2^14 entries have a standard error of 0.8 %.
@@ -15,12 +14,16 @@ _SKETCH_BITS = 14
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows, nulls and estimated distinct values of each column, in one pass."""
 
-    def figures(column: str) -> str:
-        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
-        return f"'{column}', count(*), count_if({column} IS NULL), hll_sketch_estimate({sketch})"
+    def figures(column: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        )
 
-    profile = rows.selectExpr(f"stack({len(columns)}, {', '.join(map(figures, columns))})")
-    return profile.toDF("column_name", "row_count", "null_count", "approx_distinct")
+    return rows.agg(F.array(*map(figures, columns)).alias("profile")).select(F.inline("profile"))
 
 
 def monthly_series_sketches(offers: DataFrame) -> DataFrame:
@@ -32,27 +35,23 @@ def monthly_series_sketches(offers: DataFrame) -> DataFrame:
         offers.dropna(subset=OFFER_CELL)
         .groupBy("date")
         .agg(
-            *named(
-                row_count="count(*)",
-                series=f"theta_sketch_agg(xxhash64({', '.join(OFFER_SERIES)}), {_SKETCH_BITS})",
-                territories=f"theta_sketch_agg(xxhash64(code_departement), {_SKETCH_BITS})",
-            )
+            F.count("*").alias("row_count"),
+            F.theta_sketch_agg(F.xxhash64(*OFFER_SERIES), _SKETCH_BITS).alias("series"),
+            F.theta_sketch_agg(F.xxhash64("code_departement"), _SKETCH_BITS).alias("territories"),
         )
     )
 
 
 def series_coverage(sketches: DataFrame) -> DataFrame:
     """Reporting series and territories per month, per year and over 'all', from the monthly sketches alone."""
-    periods = "array(date_format(date, 'yyyy-MM'), date_format(date, 'yyyy'), 'all')"
+    periods = F.array(F.date_format("date", "yyyy-MM"), F.date_format("date", "yyyy"), F.lit("all"))
     return (
-        sketches.selectExpr("*", f"explode({periods}) AS period_text")
+        sketches.withColumn("period_text", F.explode(periods))
         .groupBy("period_text")
         .agg(
-            *named(
-                row_count="sum(row_count)",
-                approx_series=f"theta_sketch_estimate(theta_union_agg(series, {_SKETCH_BITS}))",
-                approx_territories=f"theta_sketch_estimate(theta_union_agg(territories, {_SKETCH_BITS}))",
-            )
+            F.sum("row_count").alias("row_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("series", _SKETCH_BITS)).alias("approx_series"),
+            F.theta_sketch_estimate(F.theta_union_agg("territories", _SKETCH_BITS)).alias("approx_territories"),
         )
     )
 
@@ -63,10 +62,10 @@ def audit_sample(raw: DataFrame, size: int) -> DataFrame:
     Spark applies the rank limit within each task before the shuffle, so a huge file is no hot spot.
     """
     load = ["snapshot_date", "source_file"]
-    draw = "row_number() OVER (PARTITION BY snapshot_date, source_file ORDER BY sha2(string(record_id), 256))"
+    by_digest = Window.partitionBy(*load).orderBy(F.sha2(F.col("record_id").cast("string"), 256))
     return (
-        derive(raw, draw=draw)
-        .where(f"draw <= {size}")
-        .join(raw.groupBy(*load).agg(*named(load_rows="count(*)")), load)
+        raw.withColumn("draw", F.row_number().over(by_digest))
+        .where(F.col("draw") <= size)
+        .join(raw.groupBy(*load).agg(F.count("*").alias("load_rows")), load)
         .select("record_id", *load, "raw_data", "load_rows")
     )

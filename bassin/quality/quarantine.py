@@ -1,14 +1,17 @@
 """Separating the records that would fail the staging checks from those that can be built on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bassin.datasets import Dataset
-from bassin.models.staging import PARSED, first_column_where, parse_records, typed_columns, untypable_column
-from bassin.operators.frames import derive
+from bassin.functions.columns import choose, first_that_holds
+from bassin.models.staging import PARSED, parse_records, typed_columns, untypable_column
 from bassin.operators.parallelism import spread
 from bassin.quality.suite import checks_named
 from bassin.storage.scratch import materialize
 
+_COLUMN_FAULTS = ("bad_value", "missing_value", "unknown_value")
+
 
 def triage(raw: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     """The sound records, typed, and the faulty ones with their text. Each record is in exactly one of the two.
@@ -16,37 +19,32 @@ def triage(raw: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     A fault's `reason` is the first that applies of not_object, bad_value (cannot be typed),
     missing_value (fails a not-null check) and unknown_value (is not an accepted value).
     """
-    typed = parse_records(spread(raw, "record_id"), dataset).selectExpr(
-        "record_id",
-        "raw_data",
-        *typed_columns(dataset.fields),
-        f"{PARSED} IS NULL AS not_object",
-        f"{untypable_column(dataset.fields)} AS bad_value",
-    )
-    checked = derive(
-        typed,
-        missing_value=_first_violation(dataset, "not_null"),
-        unknown_value=_first_violation(dataset, "accepted_values"),
-    )
-    judged = derive(
-        checked,
-        reason="""CASE WHEN not_object THEN 'not_object'
-                       WHEN bad_value IS NOT NULL THEN 'bad_value'
-                       WHEN missing_value IS NOT NULL THEN 'missing_value'
-                       WHEN unknown_value IS NOT NULL THEN 'unknown_value' END""",
-        column_name="if(not_object, NULL, coalesce(bad_value, missing_value, unknown_value))",
-    )
+    reason = first_that_holds({"not_object": F.isnull(PARSED)} | {name: F.isnotnull(name) for name in _COLUMN_FAULTS})
     verdicts = materialize(
-        judged.selectExpr(
-            "record_id", *dataset.columns, "reason", "column_name", "if(reason IS NULL, NULL, raw_data) AS raw_data"
+        parse_records(spread(raw, "record_id"), dataset)
+        .select("record_id", "raw_data", PARSED, *typed_columns(dataset))
+        .withColumns(
+            {
+                "bad_value": untypable_column(dataset),
+                "missing_value": _first_violation(dataset, "not_null"),
+                "unknown_value": _first_violation(dataset, "accepted_values"),
+            }
+        )
+        .withColumn("reason", reason)
+        .select(
+            "record_id",
+            *dataset.columns,
+            "reason",
+            choose("reason", {name: F.col(name) for name in _COLUMN_FAULTS}).alias("column_name"),
+            F.when(F.isnotnull("reason"), F.col("raw_data")).alias("raw_data"),
         )
     )
-    faulty = verdicts.where("reason IS NOT NULL").selectExpr(
-        f"'{dataset.name}' AS source_name", "record_id", "reason", "column_name", "raw_data"
+    return (
+        verdicts.where("reason IS NULL").select("record_id", *dataset.columns),
+        verdicts.where("reason IS NOT NULL").select("record_id", "reason", "column_name", "raw_data"),
     )
-    return verdicts.where("reason IS NULL").select("record_id", *dataset.columns), faulty
 
 
-def _first_violation(dataset: Dataset, check_name: str) -> str:
-    checks = checks_named(dataset.staging_model, check_name)
-    return first_column_where({check.column: check.violation for check in checks})
+def _first_violation(dataset: Dataset, check_name: str) -> Column:
+    checks = sorted(checks_named(dataset.staging_model, check_name), key=lambda check: check.column)
+    return first_that_holds({check.column: check.violation() for check in checks})

@@ -1,73 +1,69 @@
 """Published figures that contradict each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bassin.datasets import JOBSEEKERS
-from bassin.functions.expressions import choose, literal, named
-from bassin.operators.frames import derive
-from bassin.operators.latest import latest
+from bassin.datasets import JOBSEEKERS, OFFERS
+from bassin.functions.arithmetic import last_loaded_where, sum_where
 from bassin.vocabulary import COMBINED_CATEGORIES, OFFER_CELL, SINGLE_CATEGORIES, TOTAL
 
 
 def duplicate_offer_cells(offers: DataFrame) -> DataFrame:
     """Offer figures that were loaded more than once, and the offers that all but the last copy add to a sum."""
-    per_value = (
+    value = F.col(OFFERS.measure)
+    all_copies, last_copy = F.sum(value * F.col("records")), F.max_by(value, "record_id")
+    return (
         offers.dropna(subset=OFFER_CELL)
-        .groupBy(*OFFER_CELL, *named(offers="nombre_d_offres_d_emploi"))
-        .agg(*named(records="count(*)", record_id="max(record_id)"))
-    )
-    cells = per_value.groupBy(*OFFER_CELL).agg(
-        *named(
-            copies="sum(records)",
-            distinct_values="count(offers)",
-            excess_offers="coalesce(sum(offers * records), 0) - coalesce(max_by(offers, record_id), 0)",
+        .groupBy(*OFFER_CELL, value)
+        .agg(F.count("*").alias("records"), F.max("record_id").alias("record_id"))
+        .groupBy(*OFFER_CELL)
+        .agg(
+            F.sum("records").alias("copies"),
+            F.count(value).alias("distinct_values"),
+            (F.zeroifnull(all_copies) - F.zeroifnull(last_copy)).alias("excess_offers"),
         )
+        .where("copies > 1")
     )
-    return cells.where("copies > 1")
 
 
 def offer_totals(offers: DataFrame) -> DataFrame:
     """Groups of offers whose published total is absent, stands alone or is not the sum of its job types."""
-    sides = (
-        offers.dropna(subset=[*OFFER_CELL, "nombre_d_offres_d_emploi"])
+    is_total, published, detail = F.col("type_d_emploi") == TOTAL, F.col("published_total"), F.col("detail_total")
+    problem = F.when(published.isNull(), "no_total").when(detail.isNull(), "no_detail").otherwise("mismatch")
+    return (
+        offers.dropna(subset=[*OFFER_CELL, OFFERS.measure])
         .groupBy("date", "code_departement", "type_d_offre_d_emploi", "qualification")
         .agg(
-            *named(
-                published_total=f"sum(nombre_d_offres_d_emploi) FILTER (WHERE type_d_emploi = '{TOTAL}')",
-                detail_total=f"sum(nombre_d_offres_d_emploi) FILTER (WHERE type_d_emploi != '{TOTAL}')",
-            )
+            sum_where(is_total, OFFERS.measure).alias("published_total"),
+            sum_where(~is_total, OFFERS.measure).alias("detail_total"),
         )
-    )
-    return derive(
-        sides.where("published_total IS DISTINCT FROM detail_total"),
-        difference="published_total - detail_total",
-        problem="""CASE WHEN published_total IS NULL THEN 'no_total'
-                        WHEN detail_total IS NULL THEN 'no_detail'
-                        ELSE 'mismatch' END""",
+        .where(~published.eqNullSafe(detail))
+        .withColumns({"difference": published - detail, "problem": problem})
     )
 
 
 def jobseeker_categories(jobseekers: DataFrame) -> DataFrame:
     """Combined job-seeker categories that lack a member or are not the sum of their members."""
     group = ["date", "champ", "type_de_donnees", "age_detaille"]
-    figures = latest(jobseekers.dropna(), [*group, "categorie"], [JOBSEEKERS.measure])
-    counts_towards = {category: f"array({literal(category)})" for category in COMBINED_CATEGORIES} | {
-        member: f"array({', '.join(literal(combined) for combined in COMBINED_CATEGORIES if member in combined)})"
-        for member in SINGLE_CATEGORIES
-    }
-    sums = (
-        figures.selectExpr("*", f"explode({choose('categorie', counts_towards)}) AS combined")
-        .groupBy(*group, "combined")
-        .agg(
-            *named(
-                published=f"max({JOBSEEKERS.measure}) FILTER (WHERE categorie = combined)",
-                members="int(count_if(categorie != combined))",
-                member_sum=f"sum(if(categorie != combined, {JOBSEEKERS.measure}, 0))",
-            )
-        )
-        .where("published IS NOT NULL")
-        .withColumnRenamed("combined", "categorie")
+    figures = [
+        last_loaded_where(F.col("categorie") == category, JOBSEEKERS.measure).alias(category)
+        for category in SINGLE_CATEGORIES + COMBINED_CATEGORIES
+    ]
+    lacks_member, differs = F.col("members") < F.length("categorie"), F.col("published") != F.col("member_sum")
+    return (
+        jobseekers.dropna()
+        .groupBy(*group)
+        .agg(*figures)
+        .select(*group, F.inline(F.array(*map(_against_members, COMBINED_CATEGORIES))))
+        .withColumn("problem", F.when(lacks_member, "incomplete").when(differs, "mismatch"))
+        .dropna(subset=["published", "problem"])
+    )
+
+
+def _against_members(combined: str) -> Column:
+    return F.struct(
+        F.lit(combined).alias("categorie"),
+        F.col(combined).alias("published"),
+        sum(F.isnotnull(member).cast("int") for member in combined).alias("members"),
+        sum(F.zeroifnull(member) for member in combined).alias("member_sum"),
     )
-    problem = """CASE WHEN members < length(categorie) THEN 'incomplete'
-                      WHEN published != member_sum THEN 'mismatch' END"""
-    return derive(sums, problem=problem).where("problem IS NOT NULL")

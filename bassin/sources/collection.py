@@ -4,16 +4,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from bassin.datasets import Dataset
-from bassin.functions.expressions import choose, named
-from bassin.functions.json_text import member_elements, without_keys
-from bassin.operators.frames import derive
-from bassin.operators.joins import broadcast_if_small, lookup
+from bassin.datasets import Dataset, per_source
+from bassin.functions.json_text import elements_as_json, with_parsed, without_keys
+from bassin.operators.joins import broadcast_if_small
 from bassin.operators.parallelism import spread
 from bassin.sources.landing import Landing
-from bassin.sources.paging import MAX_PAGES, PAGE_REF, RUN, RUN_YEAR, ZONE, Traffic
+from bassin.sources.paging import MAX_PAGES, RUN, RUN_YEAR, ZONE, Traffic
 from bassin.sources.services import Scope, Service
 from bassin.storage.scratch import checkpoint, materialize
 
@@ -34,8 +33,8 @@ class Collection:
 
     def records(self) -> DataFrame:
         """One row per collected record, with its page and its JSON text as `raw_data`."""
-        items = self.pages.selectExpr(*RUN_YEAR, "page_ref", "posexplode(records) AS (position, raw_data)")
-        return derive(items, item_number="position + 1").drop("position")
+        items = self.pages.select(*RUN_YEAR, "page_ref", F.posexplode("records").alias("position", "raw_data"))
+        return items.withColumn("item_number", F.col("position") + 1).drop("position")
 
 
 def collect(
@@ -55,50 +54,50 @@ def collect(
     responses = service.responses(scope)
     traffic = Traffic(responses)
     years = checkpoint(_years_to_play(traffic, newest_complete_only))
-    pages = materialize(_pages(responses, traffic, years, scope.datasets))
+    pages = materialize(_pages(responses, traffic.answers(years.where("is_complete")), scope.datasets))
     runs = years.groupBy(*RUN, "is_complete").agg(
-        *named(
-            failed_years="array_sort(collect_list(if(is_failed, query_year, NULL)))",
-            capped_years="array_sort(collect_list(if(is_capped, query_year, NULL)))",
-        )
+        _years_where("is_failed").alias("failed_years"), _years_where("is_capped").alias("capped_years")
     )
-    report = landing.land(runs, derive(pages, part=f"page_order DIV {pages_per_file}"))
+    report = landing.land(runs, pages.withColumn("part", F.floor(F.col("page_order") / pages_per_file)))
     _warn_of_problems(report, landing)
     return Collection(report, pages)
 
 
 def _years_to_play(traffic: Traffic, newest_complete_only: bool) -> DataFrame:
-    run, zone = f"PARTITION BY {', '.join(RUN)}", f"PARTITION BY {', '.join(ZONE)}"
-    years = derive(
-        traffic.progress,
-        is_complete=f"NOT bool_or(is_failed) OVER ({run})",
-        pages_before=f"sum(pages_answered) OVER ({run} ORDER BY query_year DESC) - pages_answered",
+    run = Window.partitionBy(*RUN)
+    later_years = run.orderBy(F.desc("query_year")).rowsBetween(Window.unboundedPreceding, -1)
+    years = traffic.progress.withColumns(
+        {
+            "is_complete": ~F.bool_or("is_failed").over(run),
+            "pages_before": F.zeroifnull(F.sum("pages_answered").over(later_years)),
+        }
     )
     if not newest_complete_only:
         return years
-    return derive(years, newest=f"max(if(is_complete, run_date, NULL)) OVER ({zone})").where("run_date = newest")
+    newest = F.max(F.when(F.col("is_complete"), F.col("run_date"))).over(Window.partitionBy(*ZONE))
+    return years.withColumn("newest", newest).where("run_date = newest")
 
 
-def _pages(responses: DataFrame, traffic: Traffic, years: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """The needed pages of the complete runs, numbered through each run from its newest year."""
-    answers = (
-        lookup(traffic.requests, years.where("is_complete"), RUN_YEAR)
-        .where("page_index BETWEEN 0 AND pages_needed - 1")
-        .selectExpr("answer_id AS response_id", f"{PAGE_REF} AS page_ref", "pages_before + page_index AS page_order")
-    )
-    records = choose("source_name", {dataset.name: _records_of_page(dataset) for dataset in datasets})
-    return (
-        spread(responses, "response_id")
-        .join(broadcast_if_small(checkpoint(answers)), "response_id")
-        .selectExpr(*RUN_YEAR, "page_ref", "page_order", f"coalesce({records}, array()) AS records")
+def _years_where(flag: str) -> Column:
+    return F.sort_array(F.collect_list(F.when(F.col(flag), F.col("query_year"))))
+
+
+def _pages(responses: DataFrame, answers: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The records of the answers, whose pages are numbered through each run from its newest year."""
+    places = answers.select("response_id", "page_ref", F.expr("pages_before + page_index").alias("page_order"))
+    bodies = spread(responses, "response_id").join(broadcast_if_small(checkpoint(places)), "response_id")
+    members = ", ".join(sorted({f"{dataset.records_key}: array<string>" for dataset in datasets}))
+    records = F.coalesce(per_source(_records_of_page, datasets), F.array())
+    return with_parsed(bodies, "answer", "body", f"struct<{members}>").select(
+        *RUN_YEAR, "page_ref", "page_order", records.alias("records")
     )
 
 
-def _records_of_page(dataset: Dataset) -> str:
-    records = member_elements("body", dataset.records_key)
+def _records_of_page(dataset: Dataset) -> Column:
+    records = elements_as_json(F.col("answer")[dataset.records_key], F.col("body"), dataset.records_key)
     if not dataset.dropped_keys:
         return records
-    return f"transform({records}, record -> {without_keys('record', dataset.dropped_keys)})"
+    return F.transform(records, lambda record: without_keys(record, dataset.dropped_keys))
 
 
 def _warn_of_problems(report: DataFrame, landing: Landing) -> None:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, JOBSEEKERS, OFFERS, POPULATION, Paging, dataset_named
 from bassin.functions.json_text import key_count
@@ -17,9 +18,9 @@ from bassin.sources.landing import Landing
 from bassin.sources.paging import Traffic
 from bassin.sources.services import RecordedService, Scope, Service
 
-# What is shown of each collected record beside its text.
+# The fields that are shown, typed, beside the text of each collected record.
 _SHOWN = {
-    BENEFITS: (f"{key_count('record_json')} AS field_count", "annee_mois", "code_departement", "nb_alloc"),
+    BENEFITS: ("annee_mois", "code_departement", "nb_alloc"),
     OFFERS: ("date", "code_departement", "nombre_d_offres_d_emploi"),
     JOBSEEKERS: ("date", "categorie", "age_detaille", "nombre_de_demandeurs_d_emploi"),
     POPULATION: ("geo", "age", "sex", "obs_value_niveau"),
@@ -37,15 +38,19 @@ def collect_source(
     last_year: int | None = None,
     service: Service | None = None,
 ) -> DataFrame:
-    """Land a snapshot for each complete run of one source, and return the collected records with their page."""
+    """Land a snapshot for each complete run of one source, and return the collected records with their page.
+
+    Where collection removes fields, `field_count` tells how many each record has left.
+    """
     dataset = dataset_named(source)
     scope = Scope([dataset], zones, run_date, first_year, last_year)
     collection = collect(service or RecordedService.in_folder(spark, data_dir), scope, Landing.at(spark, landing))
     page = "page_offset" if dataset.paging is Paging.OFFSET else "page_number"
-    place = ["zone_code", "run_date", "query_year", page, "item_number"]
-    records = collection.records().withColumnRenamed("page_ref", page)
-    typed = type_records(records, dataset, carry=[*place, "raw_data AS record_json"])
-    return typed.selectExpr(*place, "record_json", *_SHOWN[dataset])
+    place = ["zone_code", "run_date", "query_year", F.col("page_ref").alias(page), "item_number"]
+    content = [F.col("raw_data").alias("record_json")]
+    if dataset.dropped_keys:
+        content.append(key_count("raw_data").alias("field_count"))
+    return type_records(collection.records(), dataset.only(*_SHOWN[dataset]), carry=[*place, *content])
 
 
 def collect_benefits(spark: SparkSession, data_dir: str, **options) -> DataFrame:

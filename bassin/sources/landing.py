@@ -17,20 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bassin.datasets import DATASETS
-from bassin.functions.expressions import choose, named
+from bassin.datasets import per_source
 from bassin.functions.periods import period_label
-from bassin.operators.frames import derive
 from bassin.sources.paging import RUN, ZONE
 from bassin.storage.filesystem import is_folder, qualified
 from bassin.storage.folder import Folder
 from bassin.storage.scratch import checkpoint, scratch_folder
 from bassin.storage.table import Table
 
+_RECORD_SEPARATOR = ",\n"
 _MANIFEST = "snapshot.manifest"
-_ARCHIVE_LABEL = choose(
-    "source_name", {dataset.name: period_label("run_date", dataset.frequency) for dataset in DATASETS}
-)
+_MANIFEST_SCHEMA = "source_name string, zone_code string, collected_on date"
+_SNAPSHOT_FOLDER = "/(raw/[^/]+/(current|archive)/[^/]+)/[^/]+$"
 
 
 class Landing:
@@ -48,7 +46,9 @@ class Landing:
         """Start each zone's first pending run by moving its current snapshot, if it has one, to the archive."""
 
         def begin_first(zone: _ZoneFolder, zone_runs: list[dict]) -> list[str]:
-            any(zone.begin(run["run_date"], run["label"]) for run in zone_runs)
+            for run in zone_runs:
+                if zone.begin(run["run_date"], run["label"]):
+                    break
             return ["pending"] * len(zone_runs)
 
         if is_folder(self.spark, f"{self.location}/raw"):
@@ -64,24 +64,27 @@ class Landing:
         root.create("raw")
         with root.workspace() as incoming:
             written = checkpoint(self._write_parts(pages, incoming))
-            counted = derive(runs.join(written, list(RUN), "left"), record_count="coalesce(record_count, 0)")
+            counted = runs.join(written, list(RUN), "left").fillna({"record_count": 0})
             played = self._per_zone(counted, lambda zone, zone_runs: [zone.play(run, incoming) for run in zone_runs])
             return self.reports.read([self.reports.append(played)])
 
     def snapshots(self) -> DataFrame:
         """Each current and archived snapshot, with the day it was collected and its records as read back."""
-        lines = self.spark.read.text(f"{self.location}/raw", recursiveFileLookup=True)
-        folder = "regexp_extract(_metadata.file_path, '/(raw/[^/]+/(current|archive)/[^/]+)/[^/]+$', 1)"
-        is_manifest = f"_metadata.file_name = '{_MANIFEST}'"
-        files = lines.groupBy(*named(folder=folder, manifest=f"if({is_manifest}, value, NULL)")).agg(
-            *named(records=f"count_if(NOT {is_manifest} AND value NOT IN ('[', ']'))")
+        line, is_manifest = F.col("value"), F.col("_metadata.file_name") == _MANIFEST
+        files = (
+            self.spark.read.text(f"{self.location}/raw", recursiveFileLookup=True)
+            .groupBy(F.col("_metadata.file_path").alias("path"), F.when(is_manifest, line).alias("manifest"))
+            .agg(F.count_if(~is_manifest & ~line.isin("[", "]")).alias("records"))
         )
-        manifest = "from_json(max(manifest), 'source_name string, zone_code string, collected_on date')"
+        # A zone code is escaped once in its folder's name, and once more in the URL that Spark reports.
         return (
-            files.groupBy("folder")
-            .agg(*named(manifest=manifest, record_count="sum(records)"))
+            files.groupBy(F.regexp_extract("path", _SNAPSHOT_FOLDER, 1).alias("folder"))
+            .agg(
+                F.from_json(F.max("manifest"), _MANIFEST_SCHEMA).alias("manifest"),
+                F.sum("records").alias("record_count"),
+            )
             .where("manifest IS NOT NULL AND folder != ''")
-            .selectExpr("url_decode(url_decode(folder)) AS snapshot_path", "manifest.*", "record_count")
+            .select(F.url_decode(F.url_decode("folder")).alias("snapshot_path"), "manifest.*", "record_count")
         )
 
     def _write_parts(self, pages: DataFrame, incoming: str) -> DataFrame:
@@ -91,15 +94,16 @@ class Landing:
         def write(part: pa.Table) -> pa.Table:
             run = part.select([*RUN, "part"]).slice(0, 1)
             source, zone, day, number = run.to_pylist()[0].values()
-            lines = ",\n".join(part.sort_by("page_order")["lines"].to_pylist())
+            records = _RECORD_SEPARATOR.join(part.sort_by("page_order")["lines"].to_pylist())
             folder = _ZoneFolder(location, source, zone)
             path = f"{folder.staged(incoming, day)}/{day}-{number:05d}.json"
-            folder.root.write(path, f"[\n{lines}\n]\n".encode(), drafts=incoming)
+            folder.root.write(path, f"[\n{records}\n]\n".encode(), drafts=incoming)
             return run.select(RUN).append_column("records", [[sum(part["records"].to_pylist())]])
 
+        lines = F.array_join("records", _RECORD_SEPARATOR)
         return (
             pages.where("size(records) > 0")
-            .select(*RUN, "part", "page_order", *named(lines=r"array_join(records, ',\n')", records="size(records)"))
+            .select(*RUN, "part", "page_order", lines.alias("lines"), F.size("records").alias("records"))
             .groupBy(*RUN, "part")
             .applyInArrow(write, "source_name string, zone_code string, run_date date, records bigint")
             .groupBy(*RUN)
@@ -117,10 +121,10 @@ class Landing:
             return ordered.drop_columns("label").append_column("status", [statuses])
 
         return (
-            derive(runs, label=_ARCHIVE_LABEL)
+            runs.withColumn("label", per_source(lambda dataset: period_label("run_date", dataset.frequency)))
             .repartition(self.spark.sparkContext.defaultParallelism, *ZONE)
             .groupBy(*ZONE)
-            .applyInArrow(apply, derive(runs, status="string(NULL)").schema)
+            .applyInArrow(apply, runs.withColumn("status", F.lit("")).schema)
         )
 
 

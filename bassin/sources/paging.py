@@ -10,12 +10,12 @@ Bodies are reduced to a few numbers as they are scanned, so none is shuffled her
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bassin.datasets import DATASETS, Paging
-from bassin.functions.expressions import choose, is_in, named
-from bassin.functions.json_text import parse_object
-from bassin.operators.frames import derive, derive_once
+from bassin.datasets import DATASETS, Paging, per_source
+from bassin.functions.arithmetic import sum_where
+from bassin.functions.json_text import with_parsed
 from bassin.operators.joins import lookup
 from bassin.operators.parallelism import spread
 from bassin.storage.scratch import checkpoint
@@ -30,17 +30,6 @@ MAX_PAGES = 500
 # Pages are indexed from 0 whatever the service; the probe comes before them.
 PROBE = -1
 
-IS_NUMBERED = is_in("source_name", [dataset.name for dataset in DATASETS if dataset.paging is Paging.NUMBERED])
-PAGE_SIZE = choose("source_name", {dataset.name: dataset.page_size for dataset in DATASETS})
-PAGE_REF = f"int(if({IS_NUMBERED}, page_index + 1, greatest(page_index, 0) * {PAGE_SIZE}))"
-
-_FIRST_YEAR = choose("source_name", {dataset.name: dataset.first_year for dataset in DATASETS})
-_PAGE_INDEX = f"""
-    CASE WHEN query_year IS NULL THEN NULL
-         WHEN {IS_NUMBERED} THEN if(page_number BETWEEN 1 AND {MAX_PAGES}, page_number - 1, NULL)
-         WHEN page_limit = 1 AND page_offset = 0 THEN {PROBE}
-         WHEN page_limit = {PAGE_SIZE} AND page_offset >= 0 AND page_offset % {PAGE_SIZE} = 0
-         THEN page_offset DIV {PAGE_SIZE} END"""
 _PAGES_PER_BLOCK = 10_000
 
 
@@ -53,62 +42,75 @@ class Traffic:
     @cached_property
     def years(self) -> DataFrame:
         """Per run and year, the `announced` count and `pages_needed`. Years out of range share a null year."""
+        page, announced = F.col("page_index"), F.col("announced")
         years = self.requests.groupBy(*RUN_YEAR).agg(
-            *named(
-                announced=f"max(if(page_index = {PROBE} AND answer_id IS NOT NULL, coalesce(total_count, 0), NULL))",
-                continued=f"collect_list(if({IS_NUMBERED} AND NOT is_last, page_index, NULL))",
-            )
+            F.max(F.when((page == PROBE) & F.isnotnull("answer_id"), F.zeroifnull("total_count"))).alias("announced"),
+            F.collect_list(F.when(_is_numbered() & ~F.col("is_last"), page)).alias("continued"),
+        )
+        # `continued` has at most MAX_PAGES entries.
+        first_to_end = F.array_min(F.array_except(F.sequence(F.lit(0), F.size("continued")), "continued"))
+        pages_needed = (
+            F.when(F.isnull("query_year"), 0)
+            .when(_is_numbered(), F.least(first_to_end + 1, F.lit(MAX_PAGES)))
+            .when(announced > 0, F.ceil(announced / _page_size()))
+            .otherwise(0)
         )
-        first_to_end = "array_min(array_except(sequence(0L, size(continued)), continued))"
-        pages_needed = f"""
-            CASE WHEN query_year IS NULL THEN 0
-                 WHEN {IS_NUMBERED} THEN least({first_to_end} + 1, {MAX_PAGES})
-                 WHEN announced > 0 THEN (announced - 1) DIV {PAGE_SIZE} + 1
-                 ELSE 0 END"""
-        return derive(years, pages_needed=pages_needed).drop("continued")
+        return years.select(*RUN_YEAR, "announced", pages_needed.alias("pages_needed"))
 
     @cached_property
     def progress(self) -> DataFrame:
         """`years` with `pages_answered`, the records `received` if they are counted, `is_failed` and `is_capped`."""
-        is_received = "page_index BETWEEN 0 AND pages_needed - 1 AND answer_id IS NOT NULL"
-        progress = (
+        is_received = _is_needed_page() & F.isnotnull("answer_id")
+        lacks_probe = F.isnotnull("query_year") & ~_is_numbered() & F.isnull("announced")
+        return (
             lookup(self.requests, self.years, RUN_YEAR)
             .groupBy(*RUN_YEAR, "announced", "pages_needed")
-            .agg(*named(pages_answered=f"count_if({is_received})", received=f"sum(if({is_received}, record_count, 0))"))
+            .agg(
+                F.count_if(is_received).alias("pages_answered"),
+                F.zeroifnull(sum_where(is_received, "record_count")).alias("received"),
+            )
+            .withColumn("is_failed", (F.col("pages_answered") < F.col("pages_needed")) | lacks_probe)
+            .withColumn("is_capped", _is_numbered() & (F.col("pages_needed") == MAX_PAGES))
         )
-        lacks_probe = f"query_year IS NOT NULL AND NOT {IS_NUMBERED} AND announced IS NULL"
-        return derive(
-            progress,
-            is_failed=f"pages_answered < pages_needed OR ({lacks_probe})",
-            is_capped=f"{IS_NUMBERED} AND pages_needed = {MAX_PAGES}",
+
+    def answers(self, years: DataFrame) -> DataFrame:
+        """The `response_id` that answers each needed page of some of the `years`, beside that year's columns."""
+        return (
+            lookup(self.requests, years, RUN_YEAR)
+            .where(_is_needed_page())
+            .select(*years.columns, "page_index", _page_ref(), F.col("answer_id").alias("response_id"))
         )
 
     def completeness(self) -> DataFrame:
         """Announced against received records per run and year, with a one-word verdict."""
-        status = """CASE WHEN is_failed THEN 'failed' WHEN is_capped THEN 'capped'
-                         WHEN received < announced THEN 'short' WHEN received > announced THEN 'over'
-                         ELSE 'complete' END"""
-        return derive(self.progress.where("query_year IS NOT NULL"), status=status).drop("is_failed", "is_capped")
+        surplus = F.try_subtract("received", "announced")
+        status = (
+            F.when(F.col("is_failed"), "failed")
+            .when(F.col("is_capped"), "capped")
+            .when(surplus < 0, "short")
+            .when(surplus > 0, "over")
+            .otherwise("complete")
+        )
+        return self.progress.where("query_year IS NOT NULL").withColumn("status", status).drop("is_failed", "is_capped")
 
     def missing_requests(self) -> DataFrame:
         """The needed requests that have no answer, whether they were tried or not."""
+        first, last, block = F.when(_is_numbered(), 0).otherwise(PROBE), F.col("pages_needed") - 1, F.col("block")
         # A year of very many pages is cut into blocks first, so that no single task lists them all.
-        blocks = self.years.where("query_year IS NOT NULL").selectExpr(
-            *RUN_YEAR,
-            "pages_needed",
-            f"explode(sequence(if({IS_NUMBERED}, 0, {PROBE}), pages_needed - 1, {_PAGES_PER_BLOCK})) AS block",
-        )
-        needed = blocks.repartition(self.requests.sparkSession.sparkContext.defaultParallelism).selectExpr(
-            *RUN_YEAR, f"explode(sequence(block, least(block + {_PAGES_PER_BLOCK}, pages_needed) - 1)) AS page_index"
+        needed = (
+            self.years.where("query_year IS NOT NULL")
+            .withColumn("block", F.explode(F.sequence(first, last, F.lit(_PAGES_PER_BLOCK))))
+            .repartition(self.requests.sparkSession.sparkContext.defaultParallelism, *RUN_YEAR, "block")
+            .withColumn("page_index", F.explode(F.sequence(block, F.least(block + _PAGES_PER_BLOCK - 1, last))))
         )
         return (
             needed.join(self.requests, [*RUN_YEAR, "page_index"], "left")
             .where("answer_id IS NULL")
-            .selectExpr(
+            .select(
                 *RUN_YEAR,
-                f"if(page_index = {PROBE}, 'probe', 'page') AS request_kind",
-                f"{PAGE_REF} AS page_ref",
-                "coalesce(attempts, 0) AS attempts",
+                F.when(F.col("page_index") == PROBE, "probe").otherwise("page").alias("request_kind"),
+                _page_ref(),
+                F.zeroifnull("attempts").alias("attempts"),
                 "last_status",
             )
         )
@@ -117,28 +119,56 @@ class Traffic:
 def _requests(responses: DataFrame, count_records: bool) -> DataFrame:
     """One row per request, with what its answer says. Requests that no run needs have a null `page_index`."""
     members = ["total_count: bigint", "paging: struct<isLast: boolean>"]
-    record_count = "int(NULL)"
+    record_count = F.lit(None).cast("int")
     if count_records:
         members += sorted({f"{dataset.records_key}: array<string>" for dataset in DATASETS})
-        records = choose("source_name", {dataset.name: f"answer.{dataset.records_key}" for dataset in DATASETS})
-        record_count = f"coalesce(array_size({records}), 0)"
-    in_range = derive(
-        spread(responses, "response_id"),
-        query_year=f"if(query_year BETWEEN {_FIRST_YEAR} AND year(run_date), query_year, NULL)",
+        record_count = F.array_size(per_source(lambda dataset: F.col("answer")[dataset.records_key]))
+    year, first_year = F.col("query_year"), per_source(lambda dataset: dataset.first_year)
+    attempts = (
+        spread(responses, "response_id")
+        .withColumn("query_year", F.when(year.between(first_year, F.year("run_date")), year))
+        .withColumn("page_index", _page_index())
     )
-    parsed = derive_once(
-        derive(in_range, page_index=_PAGE_INDEX),
-        "answer",
-        parse_object("if(http_status = 200 AND page_index IS NOT NULL, body, NULL)", members),
-    )
-    answer_id = "if(answer IS NULL, NULL, response_id)"
-    return parsed.groupBy(*RUN_YEAR, "page_index").agg(
-        *named(
-            attempts="count(*)",
-            last_status="max_by(http_status, response_id)",
-            answer_id=f"min({answer_id})",
-            total_count=f"min_by(answer.total_count, {answer_id})",
-            is_last=f"min_by(answer.paging.isLast, {answer_id})",
-            record_count=f"min_by({record_count}, {answer_id})",
+    body = F.when((F.col("http_status") == 200) & F.isnotnull("page_index"), F.col("body"))
+    answer_id = F.when(F.isnotnull("answer"), F.col("response_id"))
+    return (
+        with_parsed(attempts, "answer", body, f"struct<{', '.join(members)}>")
+        .groupBy(*RUN_YEAR, "page_index")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("http_status", "response_id").alias("last_status"),
+            F.min(answer_id).alias("answer_id"),
+            F.min_by("answer.total_count", answer_id).alias("total_count"),
+            F.min_by("answer.paging.isLast", answer_id).alias("is_last"),
+            F.min_by(record_count, answer_id).alias("record_count"),
         )
     )
+
+
+def _is_numbered() -> Column:
+    return F.col("source_name").isin([dataset.name for dataset in DATASETS if dataset.paging is Paging.NUMBERED])
+
+
+def _is_needed_page() -> Column:
+    return F.col("page_index").between(0, F.col("pages_needed") - 1)
+
+
+def _page_size() -> Column:
+    return per_source(lambda dataset: dataset.page_size)
+
+
+def _page_index() -> Column:
+    limit, offset, number, size = F.col("page_limit"), F.col("page_offset"), F.col("page_number"), _page_size()
+    return (
+        F.when(F.isnull("query_year"), None)
+        .when(_is_numbered(), F.when(number.between(1, MAX_PAGES), number - 1))
+        .when((limit == 1) & (offset == 0), PROBE)
+        .when((limit == size) & (offset >= 0) & (offset % size == 0), (offset / size).cast("int"))
+    )
+
+
+def _page_ref() -> Column:
+    """What the service calls a page: its number from 1, or the offset of its first record."""
+    index = F.col("page_index")
+    offset = F.greatest(index, F.lit(0)) * _page_size()
+    return F.when(_is_numbered(), index + 1).otherwise(offset).cast("int").alias("page_ref")

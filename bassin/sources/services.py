@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bassin.datasets import DATASETS, Dataset, Paging, dataset_named
-from bassin.operators.frames import stack
+from bassin.operators.frames import union_all
 from bassin.sources.paging import MAX_PAGES, RUN, Traffic
 from bassin.sources.tables import RESPONSE_SCHEMA, read_table
 from bassin.storage.table import Table
@@ -145,7 +145,7 @@ class LiveService:
                 F.explode(F.lit(years).cast("array<int>")).alias("query_year"),
             )
 
-        return stack(map(years_of, scope.datasets))
+        return union_all(map(years_of, scope.datasets))
 
     def _request(self, missing: DataFrame) -> None:
         log, client = self._log.read(), self._client

@@ -4,7 +4,7 @@ Each collection brings the whole history again, so adding up several of them cou
 several times. The choice is a filter on `snapshot_date` that reaches the Parquet scan.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,10 @@ from bassin.sources.tables import read_raw
 Records = Callable[[Dataset], DataFrame]
 
 
+class StaleSources(RuntimeError):
+    """A source that a job needs has not been collected in time."""
+
+
 def raw_records(spark: SparkSession, data_dir: str, snapshots: str = "current") -> Records:
     """The records of each source's "current" snapshot, or of "all" its snapshots."""
     if snapshots == "current":
@@ -26,6 +30,13 @@ def raw_records(spark: SparkSession, data_dir: str, snapshots: str = "current")
     raise ValueError(f"snapshots must be 'current' or 'all', not {snapshots!r}")
 
 
+def require_fresh(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset], since: date) -> None:
+    """Fail unless each source has been collected since that day. A build runs by the clock, whatever has arrived."""
+    is_recent = F.col("snapshot_date") >= since
+    if stale := [each.name for each in datasets if read_raw(spark, data_dir, each).where(is_recent).isEmpty()]:
+        raise StaleSources(f"no snapshot since {since} for {', '.join(stale)}")
+
+
 def newest_date(raw: DataFrame) -> Column:
     """The day of the current snapshot, as a scalar subquery."""
     return raw.select(F.max("snapshot_date")).scalar()

@@ -3,15 +3,17 @@
 Ingestion writes its raw tables in this layout, so the RAW folder of a warehouse is a `data_dir` too.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bassin.datasets import DATASETS, Dataset
-from bassin.operators.parallelism import has_few_splits
+from bassin.operators.frames import union_labelled
+from bassin.operators.parallelism import concurrently, has_few_splits
 from bassin.session import tune_file_scans
 from bassin.storage.filesystem import is_folder
 
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
-# A raw table may be partitioned by snapshot_date, and Spark expects a partition column last.
 RAW_SCHEMA = "record_id bigint, source_file string, loaded_at timestamp_ntz, raw_data string, snapshot_date date"
 RESPONSE_SCHEMA = (
     "response_id bigint, source_name string, zone_code string, run_date date, query_year int, page_limit int, "
@@ -29,13 +31,23 @@ SCHEMAS = {
     "file_notices": NOTICE_SCHEMA,
 }
 
+# Ingestion partitions a raw table by snapshot_date, and within that by the number of the load.
+LOAD = "load"
+
 # Bounds a micro-batch, and so the work that is repeated after a stop.
 FILES_PER_BATCH = 10_000
 
+# By default a file stream ignores a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
+
+def table_location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tune_file_scans(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(_stored_schema(name)).parquet(table_location(data_dir, name)).drop(LOAD)
 
 
 def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -43,15 +55,21 @@ def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     return read_table(spark, data_dir, dataset.raw_table)
 
 
+def for_each_source(spark: SparkSession, job: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """Run `job` for the four sources side by side, and return all its rows after their `source_name`."""
+    results = concurrently(spark, job, DATASETS)
+    return union_labelled("source_name", {dataset.name: rows for dataset, rows in zip(DATASETS, results)})
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table as a stream of the files that it has and that are added to it."""
     tune_file_scans(spark)
-    location = f"{data_dir}/{name}.parquet"
+    location = table_location(data_dir, name)
     if not is_folder(spark, location):
         # A file stream takes a folder or a pattern, but not the name of a single file.
         location = f"{data_dir}/{name}.{{parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(location)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(_stored_schema(name)).parquet(location).drop(LOAD)
 
 
 def stream_raw(
@@ -62,3 +80,8 @@ def stream_raw(
     if has_few_splits(read_raw(spark, data_dir, dataset)):
         return records.repartition(spark.sparkContext.defaultParallelism, "record_id")
     return records
+
+
+def _stored_schema(name: str) -> str:
+    """Partition columns have to come last. A table that has no loads reads as null there."""
+    return f"{SCHEMAS[name]}, {LOAD} int"

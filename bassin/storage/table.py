@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bassin.operators.latest import latest
-from bassin.storage.filesystem import glob
+from bassin.storage.filesystem import glob, is_folder
 
 FULL, DELTA = "full", "delta"
 
@@ -76,6 +76,14 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         return self.spark.read.load(folders, self.file_format, self.schema)
 
+    def read_partition(self, value: object) -> DataFrame:
+        """One partition, as the newest write that has it left it. No other partition is listed or opened."""
+        for commit in reversed(self.commits()):
+            partition = f"{self.folder(commit)}/{self.partition_by}={value}"
+            if is_folder(self.spark, partition):
+                return self.spark.read.load(partition, self.file_format, self.schema, basePath=self.folder(commit))
+        return self.read([])
+
     def replace(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Commit:
         return self.write(clustered(rows, cluster_by), Commit.new(self.next_version(), FULL))
 

@@ -5,17 +5,14 @@ snapshot, territory and month instead of every record, and a side that never com
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bassin.datasets import BENEFITS, OFFERS
 from bassin.functions.arithmetic import ratio
-from bassin.functions.expressions import named
-from bassin.models.intermediate import IS_COLLECTED_DETAIL
-from bassin.models.staging import type_records
-from bassin.operators.frames import derive
 from bassin.storage.table import KeyedTable
 from bassin.storage.warehouse import LIVE, Warehouse
 from bassin.streaming import runner
+from bassin.streaming.arrivals import claimant_figures, collected_offers
 
 _KEY = ["snapshot_date", "code_departement", "annee_mois"]
 _SCHEMA = (
@@ -31,18 +28,12 @@ def table(warehouse: Warehouse) -> KeyedTable:
 def start(
     raw_benefits: DataFrame, raw_offers: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    claimants = type_records(raw_benefits, BENEFITS, carry=["snapshot_date", "record_id"])
-    offers = (
-        type_records(raw_offers, OFFERS, carry=["snapshot_date"])
-        .where(IS_COLLECTED_DETAIL)
-        .withColumnsRenamed({"date": "annee_mois", OFFERS.measure: "nb_offres"})
-    )
-    matched = (
-        claimants.select(*_KEY, "record_id", "nb_alloc")
-        .dropna()
-        .unionByName(offers.select(*_KEY, "nb_offres").dropna(), allowMissingColumns=True)
+    offers = collected_offers(raw_offers).withColumnRenamed("date", "annee_mois")
+    updates = (
+        claimant_figures(raw_benefits)
+        .unionByName(offers, allowMissingColumns=True)
         .groupBy(*_KEY)
-        .agg(*named(nb_alloc="max_by(nb_alloc, record_id)", nb_offres="sum(nb_offres)"))
+        .agg(F.max_by("nb_alloc", "record_id").alias("nb_alloc"), F.sum("nb_offres").alias("nb_offres"))
+        .withColumn("claimants_per_offer", ratio("nb_alloc", "nb_offres"))
     )
-    updates = derive(matched, claimants_per_offer=ratio("nb_alloc", "nb_offres"))
     return runner.start(updates, table(warehouse).upsert, warehouse.stream_checkpoint("claimants_per_offer"), every)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bassin.datasets import BENEFITS, DATASETS, OFFERS
 from bassin.models.on_demand import Models
-from bassin.sources.tables import stream_table
+from bassin.sources.tables import stream_raw
 from bassin.storage.warehouse import Warehouse
 from bassin.streaming import claimants_per_offer, latest_benefits, load_windows, offer_totals, rate_alerts
 from bassin.vocabulary import ALERT_THRESHOLD
@@ -19,7 +19,7 @@ def stream_offer_totals(
 ) -> DataFrame:
     """Total the collected offers per snapshot, territory and month, counting a redelivered record once."""
     target = Warehouse.at(spark, warehouse)
-    offer_totals.start(stream_table(spark, data_dir, OFFERS.raw_table), target, every).awaitTermination()
+    offer_totals.start(stream_raw(spark, data_dir, OFFERS), target, every).awaitTermination()
     return offer_totals.table(target).read()
 
 
@@ -28,7 +28,7 @@ def stream_latest_benefits(
 ) -> DataFrame:
     """Track each territory's latest claimant figure and its change, even if an old snapshot comes in last."""
     target = Warehouse.at(spark, warehouse)
-    latest_benefits.start(stream_table(spark, data_dir, BENEFITS.raw_table), target, every).awaitTermination()
+    latest_benefits.start(stream_raw(spark, data_dir, BENEFITS), target, every).awaitTermination()
     return latest_benefits.read(target)
 
 
@@ -41,7 +41,7 @@ def stream_rate_alerts(
 ) -> DataFrame:
     """Log one alert per territory and month as soon as a record puts its rate above the threshold."""
     target = Warehouse.at(spark, warehouse)
-    raw, working_age = stream_table(spark, data_dir, BENEFITS.raw_table), Models.over(spark, data_dir).active_population
+    raw, working_age = stream_raw(spark, data_dir, BENEFITS), Models.over(spark, data_dir).active_population
     rate_alerts.start(raw, working_age, target, threshold, every).awaitTermination()
     return rate_alerts.table(target).read()
 
@@ -51,7 +51,7 @@ def stream_claimants_per_offer(
 ) -> DataFrame:
     """Match arriving benefit and offer records into claimants per offer, whichever source comes first."""
     target = Warehouse.at(spark, warehouse)
-    benefits, offers = (stream_table(spark, data_dir, dataset.raw_table) for dataset in (BENEFITS, OFFERS))
+    benefits, offers = (stream_raw(spark, data_dir, dataset) for dataset in (BENEFITS, OFFERS))
     claimants_per_offer.start(benefits, offers, target, every).awaitTermination()
     return claimants_per_offer.table(target).read()
 
@@ -61,6 +61,6 @@ def stream_load_windows(
 ) -> DataFrame:
     """Count records, files, unreadable records and records too late for the build, per source and hour of loading."""
     target = Warehouse.at(spark, warehouse)
-    raw = {dataset: stream_table(spark, data_dir, dataset.raw_table) for dataset in DATASETS}
+    raw = {dataset: stream_raw(spark, data_dir, dataset) for dataset in DATASETS}
     load_windows.start(raw, target, every).awaitTermination()
     return load_windows.table(target).read()

@@ -5,18 +5,18 @@ ever matter again, so that table is all the state there is.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bassin.datasets import BENEFITS
 from bassin.functions.arithmetic import percent_change
-from bassin.functions.expressions import named
-from bassin.models.staging import type_records
 from bassin.storage.table import KeyedTable
 from bassin.storage.warehouse import LIVE, Warehouse
 from bassin.streaming import runner
+from bassin.streaming.arrivals import claimant_figures
+from bassin.vocabulary import TERRITORY_MONTH
 
 # Figures compare by month, then by who speaks for that month: the newer snapshot, then the later record.
-_FIGURE = "struct(annee_mois, snapshot_date, record_id, nb_alloc)"
+_FIGURE = ("annee_mois", "snapshot_date", "record_id", "nb_alloc")
 _STATE_SCHEMA = (
     "code_departement string, "
     "figures array<struct<annee_mois: date, snapshot_date: date, record_id: bigint, nb_alloc: bigint>>"
@@ -25,44 +25,42 @@ _STATE_SCHEMA = (
 
 def read(warehouse: Warehouse) -> DataFrame:
     """One row per territory, with its latest month, the observed month before that, and the change between them."""
-    months = _state(warehouse).read().selectExpr("*", "get(figures, 0) AS newest", "get(figures, 1) AS previous")
-    return months.selectExpr(
+    territories = _state(warehouse).read()
+    newest, previous = F.get("figures", 0), F.get("figures", 1)
+    return territories.select(
         "code_departement",
-        "newest.annee_mois AS derniere_periode",
-        "newest.snapshot_date",
-        "newest.nb_alloc",
-        "previous.annee_mois AS previous_month",
-        "previous.nb_alloc AS previous_nb_alloc",
-        f"{percent_change('newest.nb_alloc', 'previous.nb_alloc')} AS change_pct",
+        newest.annee_mois.alias("derniere_periode"),
+        newest.snapshot_date.alias("snapshot_date"),
+        newest.nb_alloc.alias("nb_alloc"),
+        previous.annee_mois.alias("previous_month"),
+        previous.nb_alloc.alias("previous_nb_alloc"),
+        percent_change(newest.nb_alloc, previous.nb_alloc).alias("change_pct"),
     )
 
 
 def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     state = _state(warehouse)
-    figures = (
-        type_records(raw, BENEFITS, carry=["snapshot_date", "record_id"])
-        .dropna(subset=["code_departement", "annee_mois", "nb_alloc"])
-        .selectExpr("code_departement", f"{_FIGURE} AS figure")
-    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = (
-            batch.groupBy("code_departement", "figure.annee_mois")
-            .agg(*named(figure="max(figure)"))
-            .groupBy("code_departement")
-            .agg(*named(arrived="slice(sort_array(collect_list(figure), false), 1, 2)"))
-        )
-        best_first = "sort_array(concat(arrived, coalesce(figures, array())), false)"
-        winners = "filter(known, (figure, rank) -> figure.annee_mois IS DISTINCT FROM get(known, rank - 1).annee_mois)"
-        changed = (
-            arrived.join(state.read(), "code_departement", "left")
-            .selectExpr("code_departement", "figures AS before", f"{best_first} AS known")
-            .selectExpr("code_departement", "before", f"slice({winners}, 1, 2) AS figures")
-            .where("figures IS DISTINCT FROM before")
-        )
-        state.upsert(changed.drop("before"), batch_id)
+        state.upsert(_changed_territories(batch, state.read()), batch_id)
+
+    return runner.start(claimant_figures(raw), update, warehouse.stream_checkpoint("latest_benefits"), every)
 
-    return runner.start(figures, update, warehouse.stream_checkpoint("latest_benefits"), every)
+
+def _changed_territories(batch: DataFrame, state: DataFrame) -> DataFrame:
+    best_first = F.sort_array(F.concat("arrived", F.coalesce("before", F.array())), asc=False)
+    winners = F.filter("known", lambda figure, rank: ~figure.annee_mois.eqNullSafe(F.get("known", rank - 1).annee_mois))
+    return (
+        batch.groupBy(*TERRITORY_MONTH)
+        .agg(F.max(F.struct(*_FIGURE)).alias("figure"))
+        .groupBy("code_departement")
+        .agg(F.slice(F.sort_array(F.collect_list("figure"), asc=False), 1, 2).alias("arrived"))
+        .join(state.withColumnRenamed("figures", "before"), "code_departement", "left")
+        .withColumn("known", best_first)
+        .withColumn("figures", F.slice(winners, 1, 2))
+        .where("figures IS DISTINCT FROM before")
+        .select("code_departement", "figures")
+    )
 
 
 def _state(warehouse: Warehouse) -> KeyedTable:

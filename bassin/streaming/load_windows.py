@@ -7,12 +7,13 @@ again the hours that it touched.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bassin.datasets import Dataset
-from bassin.functions.expressions import named
-from bassin.functions.json_text import parse_object
-from bassin.operators.frames import stack
+from bassin.functions.json_text import is_object
+from bassin.functions.periods import start_of_hour
+from bassin.operators.frames import union_labelled
 from bassin.operators.joins import lookup
 from bassin.storage.table import KeyedTable
 from bassin.storage.warehouse import LIVE, Warehouse
@@ -32,29 +33,36 @@ def table(warehouse: Warehouse) -> KeyedTable:
 def start(raw: Mapping[Dataset, DataFrame], warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     hours, files = table(warehouse), KeyedTable(warehouse.table(LIVE, "hourly_file_loads"), [*_HOUR, "source_file"])
     updates = (
-        stack(_arrivals(stream, dataset) for dataset, stream in raw.items())
+        union_labelled("source_name", {dataset.name: _arrivals(stream, dataset) for dataset, stream in raw.items()})
         .groupBy(*files.keys)
-        .agg(*named(record_count="count(*)", unreadable="count_if(is_unreadable)", missed_build="count_if(is_late)"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if("is_unreadable").alias("unreadable"),
+            F.count_if("is_late").alias("missed_build"),
+        )
     )
 
     def roll_up(batch: DataFrame, batch_id: int) -> None:
         touched = files.upsert(batch, batch_id).select(*_HOUR).distinct()
-        figures = named(
-            record_count="sum(record_count)",
-            file_count="count(*)",
-            unreadable="sum(unreadable)",
-            missed_build="sum(missed_build)",
-        )
-        hours.upsert(lookup(files.read(), touched, _HOUR).groupBy(*_HOUR).agg(*figures), batch_id)
+        hours.upsert(_per_hour(lookup(files.read(), touched, _HOUR)), batch_id)
 
     return runner.start(updates, roll_up, warehouse.stream_checkpoint("load_windows"), every)
 
 
 def _arrivals(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    return raw.selectExpr(
-        f"'{dataset.name}' AS source_name",
-        "CAST(date(loaded_at) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(loaded_at)) AS window_start",
+    wait = F.make_dt_interval(hours=F.lit(dataset.hours_until_build))
+    return raw.select(
+        start_of_hour("loaded_at").alias("window_start"),
         "source_file",
-        f"{parse_object('raw_data')} IS NULL AS is_unreadable",
-        f"loaded_at >= CAST(snapshot_date AS TIMESTAMP_NTZ) + INTERVAL {dataset.hours_until_build} HOURS AS is_late",
+        (~is_object("raw_data")).alias("is_unreadable"),
+        (F.col("loaded_at") >= F.col("snapshot_date").cast("timestamp_ntz") + wait).alias("is_late"),
+    )
+
+
+def _per_hour(files: DataFrame) -> DataFrame:
+    return files.groupBy(*_HOUR).agg(
+        F.sum("record_count").alias("record_count"),
+        F.count("*").alias("file_count"),
+        F.sum("unreadable").alias("unreadable"),
+        F.sum("missed_build").alias("missed_build"),
     )

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bassin.datasets import OFFERS
-from bassin.functions.expressions import named
-from bassin.models.intermediate import IS_COLLECTED_DETAIL
-from bassin.models.staging import type_records
 from bassin.sources.snapshots import snapshot_dates
 from bassin.storage.table import Commit, KeyedTable, Table
 from bassin.storage.warehouse import LIVE, Warehouse
 from bassin.streaming import runner
+from bassin.streaming.arrivals import collected_offers
 
 _KEY = ["snapshot_date", "code_departement", "date"]
 
@@ -28,16 +25,12 @@ def table(warehouse: Warehouse) -> KeyedTable:
 
 def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     totals, ledger = table(warehouse), warehouse.table(LIVE, "counted_offer_records")
-    records = (
-        type_records(raw, OFFERS, carry=["snapshot_date", "raw_data"])
-        .where(IS_COLLECTED_DETAIL)
-        .dropna(subset=[*_KEY, OFFERS.measure])
-        .selectExpr(*_KEY, f"{OFFERS.measure} AS nb_offres", "unhex(sha2(raw_data, 256)) AS digest")
-    )
+    digest = F.unhex(F.sha2("raw_data", 256))
+    records = collected_offers(raw, "raw_data").select(*_KEY, "nb_offres", digest.alias("digest"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         unseen = ledger.read([_record_unseen(batch.distinct(), ledger, batch_id)])
-        added = _summed(unseen.selectExpr(*_KEY, "1L AS record_count", "nb_offres"))
+        added = _summed(unseen.withColumn("record_count", F.lit(1)))
         if totals.exists():
             added = _summed(added.unionByName(totals.read().join(added, _KEY, "left_semi")))
         totals.upsert(added, batch_id)
@@ -59,4 +52,4 @@ def _record_unseen(records: DataFrame, ledger: Table, batch_id: int) -> Commit:
 
 
 def _summed(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_KEY).agg(*named(record_count="sum(record_count)", nb_offres="sum(nb_offres)"))
+    return parts.groupBy(*_KEY).agg(F.sum("record_count").alias("record_count"), F.sum("nb_offres").alias("nb_offres"))

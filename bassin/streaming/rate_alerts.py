@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bassin.datasets import BENEFITS
-from bassin.functions.expressions import named
 from bassin.functions.periods import utc_time
 from bassin.models.intermediate import CLAIMANT_RATE
-from bassin.models.staging import type_records
-from bassin.operators.frames import derive
 from bassin.operators.joins import salted_lookup
 from bassin.storage.table import KeyedTable, Table
 from bassin.storage.warehouse import LIVE, Warehouse
 from bassin.streaming import runner
+from bassin.streaming.arrivals import claimant_figures
 from bassin.vocabulary import ALERT_THRESHOLD
 
 _KEY = ["code_departement", "annee_mois"]
@@ -42,27 +39,23 @@ def start(
     breaches, log, census = table(warehouse), alert_log(warehouse), warehouse.table(LIVE, "rate_alert_population")
     if not census.exists():
         census.replace(working_age)
-    claimants = type_records(raw, BENEFITS, carry=["snapshot_date", "record_id"]).dropna(subset=[*_KEY, "nb_alloc"])
-    matched = salted_lookup(
-        derive(claimants, annee="year(annee_mois)"), census.read(), ["code_departement", "annee"], "record_id"
-    )
+    claimants = claimant_figures(raw).withColumn("annee", F.year("annee_mois"))
     updates = (
-        derive(matched, rate=CLAIMANT_RATE)
+        salted_lookup(claimants, census.read(), ["code_departement", "annee"], salt_from="record_id")
+        .withColumn("rate", F.expr(CLAIMANT_RATE))
         .where(F.col("rate") > threshold)
         .groupBy(*_KEY)
         .agg(
-            *named(
-                breaches="count(*)",
-                peak_rate="max(rate)",
-                first_snapshot="min(snapshot_date)",
-                last_snapshot="max(snapshot_date)",
-            )
+            F.count("*").alias("breaches"),
+            F.max("rate").alias("peak_rate"),
+            F.min("snapshot_date").alias("first_snapshot"),
+            F.max("snapshot_date").alias("last_snapshot"),
         )
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        written = breaches.upsert(batch, batch_id)
-        unraised = written.join(log.read(), _KEY, "left_anti")
-        log.append_batch(unraised.selectExpr(*_KEY, "peak_rate AS rate", f"{utc_time('now()')} AS raised_at"), batch_id)
+        unraised = breaches.upsert(batch, batch_id).join(log.read(), _KEY, "left_anti")
+        alerts = unraised.select(*_KEY, F.col("peak_rate").alias("rate"), utc_time(F.now()).alias("raised_at"))
+        log.append_batch(alerts, batch_id)
 
     return runner.start(updates, publish, warehouse.stream_checkpoint("rate_alerts"), every)

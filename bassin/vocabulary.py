@@ -8,6 +8,9 @@ TERRITORY_COLUMNS = ("code_departement", "departement", "code_region", "region")
 # The compensated-unemployment rate: claimants as a percentage of the working-age population.
 RATE = "taux_chomage_indemnise"
 
+# What explains a month's spending: the amount, the mean daily allowance and the claimants who were paid.
+SPENDING_FIGURES = ("depense", "aj_moy", "nb_indemnises")
+
 # Kinds of job offer.
 COLLECTED_OFFERS = "Offres d'emploi collectées"
 FILLED_OFFERS = "Offres d'emploi satisfaites"
@@ -48,7 +51,8 @@ OVERLAPPING_AGE_BANDS = ("Y_LT20", "Y20T64", "Y25T39", "Y40T54", "Y65T79", "Y_GE
 
 # Census codes for "all ages" or "both sexes", for the sexes, and for the head count.
 CENSUS_TOTAL = "_T"
-SEXES = ("M", "F", "T", CENSUS_TOTAL)
+MEN, WOMEN = "M", "F"
+SEXES = (MEN, WOMEN, "T", CENSUS_TOTAL)
 HEAD_COUNT = "POP"
 
 # A compensated-unemployment rate above this percentage raises an alert.

@@ -96,7 +96,7 @@ class Inputs:
 
     def raw(self, source: str, *records, snapshot: date = JANUARY, hours_late: float = 1, file: str = "a.json") -> None:
         loaded_at = datetime.combine(snapshot, time()) + timedelta(hours=hours_late)
-        self.add(f"{source}_raw", [(next(self._ids), snapshot, file, loaded_at, as_text(each)) for each in records])
+        self.add(f"{source}_raw", [(next(self._ids), file, loaded_at, as_text(each), snapshot) for each in records])
 
     def responses(self, source: str, *attempts: tuple, zone: str = "01", run: date = APRIL, year: int = 2024) -> None:
         """An attempt is (page, body) or (page, body, status); a page is "probe", an offset or a page number."""
