@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.analytics import breakdowns, demography, rankings, series
+from bassin.analytics import breakdowns, demography, market, rankings, series
 from bassin.datasets import BENEFITS
 from bassin.models.on_demand import Models
 from bassin.storage.scratch import checkpoint
@@ -120,3 +120,19 @@ def claimant_smoothing(
 ) -> DataFrame:
     """Follow the level and slope of each territory's claimants, with a forecast one step ahead."""
     return series.holt_smoothing(Models.over(spark, data_dir).claimant_series, level_weight, slope_weight)
+
+
+def mismatch_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each month's imbalance in one number: the share of claimants who live where the offers are not."""
+    return market.mismatch_index(Models.over(spark, data_dir).territory_month_panel)
+
+
+def offer_growth_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each territory's yearly change in offers into a national, a job-mix and a local effect."""
+    offers = Models.over(spark, data_dir).collected_offers("code_departement", "date", "qualification")
+    return market.shift_share(offers)
+
+
+def claimant_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each monthly change in claimants into entries and exits, to tell more job losses from slower hiring."""
+    return market.claimant_flows(Models.over(spark, data_dir).staged(BENEFITS, *TERRITORY_MONTH, *market.FLOW_FIGURES))

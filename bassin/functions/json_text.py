@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.functions.columns import ColumnOrName
+from bassin.functions.columns import ColumnOrName, as_column
 from bassin.operators.frames import with_column_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -71,7 +71,12 @@ def key_count(text: ColumnOrName) -> Column:
 
 
 def _parse_framed(text: ColumnOrName, schema: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
+    """Null if the text closes the frame by itself; two cheap tests spare nearly all texts that extra parse."""
+    text = as_column(text)
+    opened = F.concat(F.lit("["), text)
+    closes_frame = text.contains("]") & text.rlike(r"null\s*]") & F.json_array_length(opened).isNotNull()
+    framed = F.when(~closes_frame, F.concat(opened, F.lit(",null]")))
+    return F.from_json(framed, f"array<{schema}>", _STRICT)
 
 
 def _mark_strings(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bassin.datasets import OFFERS, Dataset
 from bassin.ingestion.files import one_row_per_record
 from bassin.operators.frames import with_column_once
+from bassin.storage.filesystem import glob
 from bassin.storage.table import Table
 from bassin.storage.warehouse import STAGING, Warehouse
 from bassin.vocabulary import TOTAL
@@ -23,7 +24,9 @@ def export_json_lines(parsed: DataFrame, location: str) -> DataFrame:
     line = F.concat(F.lit('{"record":'), record, F.lit(","), F.substr(origin, F.lit(2)))
     lines = one_row_per_record(parsed).select(line.alias("value"), "source_name")
     export = Table(parsed.sparkSession, location, file_format="text", partition_by="source_name")
-    return export.read([export.replace(lines)])
+    commit = export.replace(lines)
+    # Spark cannot read back a partitioned text folder that has no partition.
+    return export.read([commit]) if glob(export.spark, f"{export.folder(commit)}/source_name=*") else lines.limit(0)
 
 
 def count_exported(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from bassin.models.staging import type_records
 from bassin.sources.collection import collect
 from bassin.sources.landing import Landing
 from bassin.sources.paging import Traffic
+from bassin.sources.reliability import reliability
 from bassin.sources.services import RecordedService, Scope, Service
+from bassin.sources.tables import read_table
 
 # The fields that are shown, typed, beside the text of each collected record.
 _SHOWN = {
@@ -89,3 +91,8 @@ def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that failed runs still lack, which are all that a restart has to fetch."""
     return Traffic(RecordedService.in_folder(spark, data_dir).responses(Scope())).missing_requests()
+
+
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how each day's requests ended and why attempts failed, to see whether the retries are enough."""
+    return reliability(read_table(spark, data_dir, "api_responses"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from bassin.session import build_session
+from tests.awkward import awkward_tables
 from tests.support import Inputs
 
 
@@ -13,7 +14,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -26,9 +27,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def sample() -> str:
+    """The sample tables. TEST_DATA_DIR is the folder that holds sf0.001, sf0.01 and sf0.1."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """Small tables in which much is wrong."""
+    return awkward_tables(Inputs(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return Inputs(tmp_path_factory.mktemp("empty")).dir
 
 
 @pytest.fixture
@@ -37,6 +49,16 @@ def inputs(tmp_path) -> Inputs:
     return Inputs(tmp_path / "tables")
 
 
+@pytest.fixture
+def warehouse(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def landing(tmp_path) -> str:
+    return str(tmp_path / "landing")
+
+
 @pytest.fixture
 def settings(spark) -> Iterator:
     """Changes session settings for the length of one test."""

@@ -2,14 +2,18 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from bassin.plain_sql import expand
@@ -100,12 +104,21 @@ class Inputs:
 
     def responses(self, source: str, *attempts: tuple, zone: str = "01", run: date = APRIL, year: int = 2024) -> None:
         """An attempt is (page, body) or (page, body, status); a page is "probe", an offset or a page number."""
-        rows = []
+        rows, tries = [], Counter()
         for page, body, *status in attempts:
-            request = (1000, None, page) if source == "population" else (1, 0, None) if page == "probe" else (100, page, None)
-            rows.append((next(self._ids), source, zone, run, year, *request, 1, *(status or [200]), LANDED, as_text(body)))
+            tries[page] += 1
+            reply = (tries[page], *(status or [200]), LANDED, as_text(body))
+            rows.append((next(self._ids), source, zone, run, year, *_request(source, page), *reply))
         self.add("api_responses", rows)
 
+    def complete_run(self, source: str, *records, **run) -> None:
+        """The traffic of a run that gets these records at the first try."""
+        if source == "population":
+            self.responses(source, (1, {"observations": records, "paging": {"isLast": True}}), **run)
+            return
+        pages = [(start, {"results": records[start : start + 100]}) for start in range(0, len(records), 100)]
+        self.responses(source, ("probe", {"total_count": len(records)}), *pages, **run)
+
     def file(self, path: str, content, minutes_late: int = 0) -> int:
         file_id = next(self._ids)
         self.add("landed_files", [(file_id, path, LANDED + timedelta(minutes=minutes_late), as_text(content))])
@@ -142,16 +155,42 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert all(map(_is_close, got, wanted)), f"{exact_first}\n   got {got}\nwanted {wanted}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     assert_same(actual, duck(data_dir, f"SELECT * FROM {name}"))
 
 
+def files_under(folder: Path | str) -> dict[str, int]:
+    """When each file below the folder was last written."""
+    return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to stop, as if its process were lost, at the first call of a method that `when` picks."""
+    original = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if when(*arguments):
+            raise OSError("stopped for the test")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def _request(source: str, page: str | int) -> tuple:
+    """Page limit, offset and number."""
+    if source == "population":
+        return 1000, None, page
+    return (1, 0, None) if page == "probe" else (100, page, None)
+
+
 def _comparable(frame: DataFrame | pa.Table) -> pa.Table:
     table = frame if isinstance(frame, pa.Table) else frame.toArrow()
     if "record_json" not in table.column_names:

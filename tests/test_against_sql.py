@@ -1,15 +1,44 @@
-"""Every job that plain SQL can restate gives the same rows as that SQL."""
+"""Every job that plain SQL can restate gives the same rows as that SQL, and all others cope with odd tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from bassin.catalogue import all_jobs
 from bassin.plain_sql import STATEMENTS
 from tests.support import assert_matches_sql
 
-JOBS = {name: job for name, job in all_jobs().items() if name in STATEMENTS}
+JOBS = all_jobs()
+RESTATED = [name for name in JOBS if name in STATEMENTS]
+OTHERS = [name for name in JOBS if name not in (*STATEMENTS, "collect_source", "ingest_folder")]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The jobs of all selected cases, run a few at a time because each leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", RESTATED)
+def test_same_rows_as_sql(results, request, name, tables):
+    assert_matches_sql(results[name, tables].result(), request.getfixturevalue(tables), name)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("name", OTHERS)
+def test_rows_come_only_from_data(results, name, tables):
+    has_rows = results[name, tables].result().num_rows > 0
+    assert has_rows == (tables == "awkward" or name == "approx_column_profile")
