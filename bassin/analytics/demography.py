@@ -120,17 +120,17 @@ def _tilt() -> Column:
     """Bisect between the tilts that would give the most and the least male band the overall sex ratio."""
     sex_ratio = F.col("sex_ratio")
 
-    def middle(span: Column) -> Column:
-        return F.sqrt(span[0]) * F.sqrt(span[1])
+    def between(low: Column, high: Column) -> Column:
+        return F.struct(low.alias("low"), (F.sqrt(low) * F.sqrt(high)).alias("middle"), high.alias("high"))
 
     def halve(span: Column, _: Column) -> Column:
         def add_surplus_of_men(surplus: Column, band: Column) -> Column:
-            men, women = _fitted(band, middle(span))
-            return surplus + men - sex_ratio * women
+            men = band.men * span.middle
+            return surplus + band.total * (men - sex_ratio * band.women) / (men + band.women)
 
         is_too_high = F.aggregate("bands", F.lit(0.0), add_surplus_of_men) > 0
-        return F.when(is_too_high, F.array(span[0], middle(span))).otherwise(F.array(middle(span), span[1]))
+        return F.when(is_too_high, between(span.low, span.middle)).otherwise(between(span.middle, span.high))
 
     extremes = F.transform("bands", lambda band: sex_ratio * band.women / band.men)
-    widest = F.array(F.array_min(extremes), F.array_max(extremes))
-    return F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), widest, halve, middle)
+    widest = between(F.array_min(extremes), F.array_max(extremes))
+    return F.aggregate(F.array_repeat(F.lit(0), _BISECTIONS), widest, halve, lambda span: span.middle)

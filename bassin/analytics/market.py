@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bassin.datasets import OFFERS
 from bassin.functions.arithmetic import ratio, sum_where
 from bassin.functions.periods import by_calendar_month, months_later
+from bassin.operators.frames import shared
 from bassin.operators.joins import lookup
 from bassin.operators.latest import latest
 from bassin.storage.scratch import checkpoint
@@ -50,7 +51,7 @@ def shift_share(collected: DataFrame) -> DataFrame:
     growth of the territory's kinds of job adds to that, and the local effect is the rest. A year
     is reported if the country has offers in it and in the year before.
     """
-    cells = checkpoint(_beside_year_before(collected))
+    cells = shared(_beside_year_before(collected))
     kinds = cells.groupBy("annee", *_KIND_OF_JOB).agg(_growth().alias("kind_growth"))
     country = cells.groupBy("annee").agg(F.when(F.sum("offers") != 0, _growth()).alias("growth")).dropna()
     territories = (

@@ -8,7 +8,8 @@ WITH cells AS (
 pairs AS (
     SELECT code_departement, kind, annee, coalesce(n, 0) AS later, coalesce(m, 0) AS earlier
     FROM cells
-    FULL JOIN (SELECT code_departement, kind, annee + 1 AS annee, n AS m FROM cells) USING (code_departement, kind, annee)
+    FULL JOIN (SELECT code_departement, kind, annee + 1 AS annee, n AS m FROM cells)
+        USING (code_departement, kind, annee)
 ),
 grown AS (
     SELECT *, nullif(sum(later) OVER country, 0) / nullif(sum(earlier) OVER country, 0) - 1 AS growth,

@@ -23,6 +23,7 @@ _OPTIONS = {
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[date]: {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
 }
 
 

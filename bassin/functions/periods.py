@@ -66,12 +66,6 @@ def months_later(value: ColumnOrName, months: int, calendar: WindowSpec) -> Colu
     return F.max(value).over(calendar.rangeBetween(months, months))
 
 
-def weekdays_in_month(first_day: ColumnOrName) -> Column:
-    """The month's Mondays to Fridays: twenty in its first four weeks, and those among the days left."""
-    days, weekday = F.dayofmonth(F.last_day(first_day)), F.weekday(first_day)
-    return 20 + sum(((days > 28 + extra) & ((weekday + extra) % 7 < 5)).cast("int") for extra in range(3))
-
-
 def four_digit_year(text: ColumnOrName) -> Column:
     """The year that a text of exactly four digits states, else null."""
     text = as_column(text)

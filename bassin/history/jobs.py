@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bassin.datasets import BENEFITS, DATASETS, MONTHLY_DATASETS, OFFERS, Dataset
+from bassin.datasets import BENEFITS, MONTHLY_DATASETS, OFFERS, Dataset
 from bassin.history import corrections, evolution, revisions, territories
 from bassin.ingestion.files import is_eligible, with_records
 from bassin.models.lineage import MODELS
@@ -30,9 +30,7 @@ def raw_compaction(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offer figures that the newest collection added, removed or revised."""
-    raw = read_raw(spark, data_dir, OFFERS)
-    older, newer = revisions.offer_cells(previous_snapshot(raw)), revisions.offer_cells(current_snapshot(raw))
-    return revisions.offer_differences(older, newer)
+    return revisions.offer_differences(read_raw(spark, data_dir, OFFERS))
 
 
 def offers_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -45,8 +43,7 @@ def offers_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = No
     merged_up_to = table.read().agg(F.max("last_snapshot")).first()[0] if table.exists() else None
     for day in snapshot_dates(raw):
         if merged_up_to is None or day >= merged_up_to:
-            cells = revisions.offer_cells(raw.where(F.col("snapshot_date") == day))
-            table.replace(revisions.merge_offer_cells(table.read(), cells, day))
+            table.replace(revisions.merge_offers(table.read(), raw, day))
     return table.read().drop("overwritten_value")
 
 
@@ -82,7 +79,7 @@ def incremental_evolution_refresh(spark: SparkSession, data_dir: str, warehouse:
 
     def stored_mart() -> DataFrame:
         table = target.table(mart.layer, mart.name)
-        return table.read() if table.exists() else mart.store(target, Models(spark, previous_records)[mart.name])
+        return table.read() if table.exists() else mart.store(target, Models(previous_records)[mart.name])
 
     old, new = side_by_side(spark, stored_mart, lambda: checkpoint(Models.over(spark, data_dir)[mart.name]))
     changes = target.replace(MARTS, f"{mart.name}_changes", evolution.changed_rows(old, new))

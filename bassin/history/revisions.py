@@ -1,17 +1,17 @@
 """Comparing and merging the snapshots of a raw table."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, OFFERS
-from bassin.functions.arithmetic import ratio
+from bassin.functions.arithmetic import last_loaded_where, ratio
 from bassin.models.staging import stage
-from bassin.operators.changes import pair_up
 from bassin.operators.latest import latest
 from bassin.operators.parallelism import spread
-from bassin.sources.snapshots import newest_date, snapshot_dates
+from bassin.sources.snapshots import snapshot_dates
 from bassin.vocabulary import OFFER_CELL, TERRITORY_MONTH
 
 MERGED_OFFERS_SCHEMA = (
@@ -19,86 +19,88 @@ MERGED_OFFERS_SCHEMA = (
     "nombre_d_offres_d_emploi bigint, first_snapshot date, last_snapshot date, revisions int, overwritten_value bigint"
 )
 
+_DAYS_PER_MASK = 62
+
 
 def compact(raw: DataFrame) -> DataFrame:
     """One row per distinct text, with when and how often it was loaded.
 
-    The text is shuffled once, after a map-side combine. Its hash leads the key only to speed up
-    sorting, since all records start with the same characters.
+    The text is shuffled once, after a map-side combine. Its snapshots are gathered as one bit each,
+    because a distinct count would shuffle it twice and a set would have it sorted.
     """
+    days, day = _collection_days(raw), F.col("snapshot_date")
+
+    def snapshots_among(block: tuple[date, ...]) -> Column:
+        position = F.array_position(F.lit(list(block)), day)
+        return F.bit_count(F.bit_or(F.when(position > 0, F.pow(2, position).cast("bigint")).otherwise(0)))
+
     return (
         spread(raw, "record_id")
-        .groupBy(F.xxhash64("raw_data").alias("text_hash"), "raw_data")
+        .groupBy("raw_data")
         .agg(
             F.min("record_id").alias("first_record_id"),
-            F.collect_set("snapshot_date").alias("seen"),
+            F.min(day).alias("first_snapshot"),
+            F.max(day).alias("last_snapshot"),
+            sum(map(snapshots_among, batched(days, _DAYS_PER_MASK))).cast("bigint").alias("snapshots"),
             F.count("*").alias("copies"),
-        )
-        .select(
-            "first_record_id",
-            F.array_min("seen").alias("first_snapshot"),
-            F.array_max("seen").alias("last_snapshot"),
-            F.size("seen").cast("bigint").alias("snapshots"),
-            "copies",
-            (F.array_max("seen") == newest_date(raw)).alias("is_current"),
-            "raw_data",
+            (F.max(day) == days[-1]).alias("is_current"),
         )
     )
 
 
-def offer_cells(snapshot: DataFrame) -> DataFrame:
-    """Each offer cell of one raw snapshot with its figure, which is that of its last loaded record."""
-    figures = stage(snapshot, OFFERS.only(*OFFER_CELL, OFFERS.measure)).dropna(subset=OFFER_CELL)
-    return latest(figures, OFFER_CELL, [OFFERS.measure])
-
-
-def offer_differences(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """The cells that were added, removed or revised between two sets of `offer_cells`."""
+def offer_differences(raw: DataFrame) -> DataFrame:
+    """The cells that the newest snapshot added, removed or revised. A cell's last loaded record speaks for it."""
+    days, day = _collection_days(raw)[-2:], F.col("snapshot_date")
     old, new = F.col("old"), F.col("new")
     return (
-        pair_up(older, newer, OFFER_CELL)
+        _offer_records(raw.where(day >= days[0]))
+        .groupBy(*OFFER_CELL)
+        .agg(_last_record(day < days[-1]).alias("old"), _last_record(day == days[-1]).alias("new"))
         .where(~old.eqNullSafe(new))
         .select(
             *OFFER_CELL,
             F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised").alias("change_type"),
-            old[OFFERS.measure].alias("old_value"),
-            new[OFFERS.measure].alias("new_value"),
+            old.figure.alias("old_value"),
+            new.figure.alias("new_value"),
         )
     )
 
 
-def merge_offer_cells(stored: DataFrame, cells: DataFrame, snapshot_date: date) -> DataFrame:
-    """The stored cells after a snapshot: new ones inserted, known ones overwritten and absent ones kept.
+def merge_offers(stored: DataFrame, raw: DataFrame, snapshot_date: date) -> DataFrame:
+    """The stored cells after one snapshot of `raw`: new ones inserted, known ones overwritten and absent ones kept.
 
     A cell remembers the value that its last snapshot overwrote. Applying that snapshot again thus
     changes nothing, unless its late records have arrived meanwhile, and an older one never wins.
+    One aggregation both picks a cell's last record and sets it beside the stored row, so nothing is sorted.
     """
-    old, new, day = F.col("old"), F.col("new"), F.lit(snapshot_date)
-    is_repeat = old.last_snapshot == day
-    overwritten = F.when(is_repeat, old.overwritten_value).otherwise(old[OFFERS.measure])
-
-    def revisions_by(cell: Column) -> Column:
-        return F.when((old.first_snapshot < day) & ~cell[OFFERS.measure].eqNullSafe(overwritten), 1).otherwise(0)
-
-    earlier_revisions = F.zeroifnull(old.revisions) - F.when(is_repeat, revisions_by(old)).otherwise(0)
-    updated = F.struct(
-        new[OFFERS.measure].alias(OFFERS.measure),
-        F.coalesce(old.first_snapshot, day).alias("first_snapshot"),
-        day.alias("last_snapshot"),
-        (earlier_revisions + revisions_by(new)).alias("revisions"),
-        overwritten.alias("overwritten_value"),
-    )
-    applies = new.isNotNull() & (old.isNull() | (old.last_snapshot <= day))
+    day, new = F.lit(snapshot_date), F.col("new")
+    value, first, last = F.col(OFFERS.measure), F.col("first_snapshot"), F.col("last_snapshot")
+    overwritten = F.when(last == day, F.col("overwritten_value")).otherwise(value)
+
+    def revisions_by(figure: Column) -> Column:
+        return F.when((first < day) & ~figure.eqNullSafe(overwritten), 1).otherwise(0)
+
+    earlier_revisions = F.zeroifnull("revisions") - F.when(last == day, revisions_by(value)).otherwise(0)
+    updates = {
+        OFFERS.measure: new.figure,
+        "first_snapshot": F.coalesce(first, day),
+        "last_snapshot": day,
+        "revisions": earlier_revisions + revisions_by(new.figure),
+        "overwritten_value": overwritten,
+    }
+    applies = new.isNotNull() & (last.isNull() | (last <= day))
     return (
-        pair_up(stored, cells, OFFER_CELL)
-        .withColumn("merged", F.when(applies, updated).otherwise(old))
-        .select(*OFFER_CELL, "merged.*")
+        stored.unionByName(_offer_records(raw.where(F.col("snapshot_date") == day)), allowMissingColumns=True)
+        .groupBy(*OFFER_CELL)
+        .agg(*(F.max(name).alias(name) for name in updates), _last_record(F.isnotnull("record_id")).alias("new"))
+        .withColumns({name: F.when(applies, update).otherwise(F.col(name)) for name, update in updates.items()})
+        .drop("new")
     )
 
 
 def claimant_revisions(raw: DataFrame) -> DataFrame:
     """Per collection and month, how much the claimant figures moved since the collection just before."""
-    days = F.lit(snapshot_dates(raw)).cast("array<date>")
+    days = F.lit(_collection_days(raw))
     records = stage(raw, BENEFITS.only(*TERRITORY_MONTH, "nb_alloc"), carry=["record_id", "snapshot_date"]).dropna()
     just_before = Window.partitionBy(*TERRITORY_MONTH).orderBy("collection").rangeBetween(-1, -1)
     change = F.col("nb_alloc") - F.col("before")
@@ -115,3 +117,19 @@ def claimant_revisions(raw: DataFrame) -> DataFrame:
             ratio(F.sum(F.abs(change)), F.sum("before"), scale=100).alias("abs_revision_pct"),
         )
     )
+
+
+def _collection_days(raw: DataFrame) -> list[date]:
+    """Never empty: for a table without rows, any day gives the same result."""
+    return snapshot_dates(raw) or [date.max]
+
+
+def _offer_records(raw: DataFrame) -> DataFrame:
+    records = stage(raw, OFFERS.only(*OFFER_CELL, OFFERS.measure), carry=["record_id", "snapshot_date"])
+    return records.dropna(subset=OFFER_CELL).withColumnRenamed(OFFERS.measure, "figure")
+
+
+def _last_record(condition: Column) -> Column:
+    """The last loaded `figure` that meets the condition, in a struct so that a null one differs from none."""
+    figure = last_loaded_where(condition, "figure").alias("figure")
+    return F.when(F.bool_or(condition), F.struct(figure))

@@ -13,7 +13,7 @@ from bassin.functions.json_text import elements_as_json, is_json, with_parsed
 from bassin.functions.periods import utc_time
 from bassin.operators.frames import with_column_once
 from bassin.operators.joins import broadcast_if_small
-from bassin.session import tune_file_scans
+from bassin.session import apply_defaults
 from bassin.sources.tables import ANY_FILE_AGE
 from bassin.storage.filesystem import glob, qualified
 from bassin.storage.scratch import checkpoint
@@ -44,14 +44,14 @@ def read_folder(spark: SparkSession, landing: str) -> DataFrame:
     A store that keeps every version of a path names them `<version id>~<name>`, and that id is the
     `file_id`. Any other file is identified by its path, size and modification time.
     """
-    tune_file_scans(spark)
+    apply_defaults(spark)
     root = qualified(spark, landing)
     return _as_landed(_json_files(spark.read).load(glob(spark, f"{root}/raw/*/current")), root)
 
 
 def watch_folder(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> DataFrame:
     """`read_folder` as a stream: first the files that are there, then each new name as it appears."""
-    tune_file_scans(spark)
+    apply_defaults(spark)
     root = qualified(spark, landing)
     reader = _json_files(spark.readStream).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
     return _as_landed(reader.load(f"{root}/raw/*/current"), root)

@@ -19,7 +19,6 @@ from bassin.ingestion.files import (
 from bassin.models.staging import type_records
 from bassin.operators.frames import small_frame, union_all
 from bassin.operators.parallelism import spread
-from bassin.storage.scratch import checkpoint
 
 _FILES_OPENED_FIRST = 16
 
@@ -100,7 +99,7 @@ def _first_records(parsed: DataFrame, size: int, among: DataFrame | None = None)
     heads = parsed.withColumn("records", F.slice("records", 1, size))
     if among is not None:
         heads = heads.join(among, "file_id", "left_semi")
-    return checkpoint(_first_per_source(one_row_per_record(heads), ["file_path", "item_number"], size))
+    return _first_per_source(one_row_per_record(heads), ["file_path", "item_number"], size)
 
 
 def _first_per_source(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

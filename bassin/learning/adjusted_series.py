@@ -1,5 +1,8 @@
 """Seasonally and calendar adjusted twins of the job-seeker and offer series."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from bassin.vocabulary import ADJUSTED, OFFER_SERIES, UNADJUSTED
 SERIES = ("source_name", "area", "category", "segment", "qualification")
 
 
-def adjust(jobseekers: DataFrame, offers: DataFrame) -> DataFrame:
+def adjust(jobseekers: DataFrame, offers: DataFrame, holidays: Sequence[date] = ()) -> DataFrame:
     """Every unadjusted figure with its two factors, its adjusted twin and, if there is one, the published twin.
 
     For job seekers `category` is the category and `segment` the age band; for offers they are the
@@ -20,7 +23,7 @@ def adjust(jobseekers: DataFrame, offers: DataFrame) -> DataFrame:
     """
     # Seasons follow age among job seekers (school leavers, retirements) and the local economy among offers.
     family = F.when(F.col("source_name") == JOBSEEKERS.name, F.col("segment")).otherwise(F.col("area"))
-    effects = seasonal_effects(_figures(jobseekers, offers), SERIES).withColumn("family", family)
+    effects = seasonal_effects(_figures(jobseekers, offers), SERIES, holidays).withColumn("family", family)
     seasonal_factor, calendar_factor = F.exp(F.zeroifnull("seasonal")), F.exp("calendar")
     adjusted = ratio("value", seasonal_factor * calendar_factor)
     pattern = F.when(F.isnull("seasonal"), "none").when(F.col("own_weight") >= 0.5, "own").otherwise("family")

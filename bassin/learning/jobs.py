@@ -1,14 +1,15 @@
 """Fit models to the current snapshots of the raw tables in `data_dir`. Reruns give the same results."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.datasets import BENEFITS
+from bassin.datasets import BENEFITS, OFFERS
 from bassin.learning import adjusted_series, alert_risk, forecast, spending, typology
 from bassin.models.marts import rate_panel
 from bassin.models.on_demand import Models
-from bassin.vocabulary import ALERT_THRESHOLD, SPENDING_FIGURES, TERRITORY_MONTH
+from bassin.vocabulary import ALERT_THRESHOLD, OFFER_CELL, SPENDING_FIGURES, TERRITORY_MONTH
 
 
 def claimant_forecast(
@@ -36,7 +37,8 @@ def spending_model(spark: SparkSession, data_dir: str, first_unseen_year: int =
     return spending.expected_spending(benefits, first_unseen_year)
 
 
-def official_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+def official_seasonal_adjustment(spark: SparkSession, data_dir: str, holidays: Sequence[date] = ()) -> DataFrame:
     """Take season and working days out of every job-seeker and offer series, beside the published adjusted figure."""
     models = Models.over(spark, data_dir)
-    return adjusted_series.adjust(models.stg_jobseekers, models.stg_offers)
+    offers = models.staged(OFFERS, *OFFER_CELL, OFFERS.measure, "type_de_donnees")
+    return adjusted_series.adjust(models.stg_jobseekers, offers, holidays)

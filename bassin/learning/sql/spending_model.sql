@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT code_departement, annee_mois, depense, coalesce(year(annee_mois) < 2024 AND depense > 0, false) AS is_training,
+    SELECT code_departement, annee_mois, depense,
+           coalesce(year(annee_mois) < 2024 AND depense > 0, false) AS is_training,
            ln(nb_indemnises) AS x, ln(aj_moy) AS z, CASE WHEN depense > 0 THEN ln(depense) END AS y
     FROM stg_benefits
     WHERE code_departement IS NOT NULL AND annee_mois IS NOT NULL AND nb_indemnises > 0 AND aj_moy > 0

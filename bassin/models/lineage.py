@@ -15,7 +15,8 @@ from bassin.vocabulary import TERRITORY
 class Model:
     """A model is staged from a `dataset`, kept as a `view` of its parents, or stored as their `transform`.
 
-    If its dependants all need the same `summary` of it, a build computes that once and gives them only that.
+    If its dependants all need the same `summary` of it, a build computes that once, straight from
+    its parents, and gives them only that.
     """
 
     name: str
@@ -24,7 +25,7 @@ class Model:
     dataset: Dataset | None = None
     view: str | None = None
     transform: Callable[..., DataFrame] | None = None
-    summary: Callable[[DataFrame], DataFrame] | None = None
+    summary: Callable[..., DataFrame] | None = None
     cluster_by: tuple[str, ...] = ()
 
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ WAVES = (
             INTERMEDIATE,
             ("stg_offers", "stg_population"),
             view=intermediate.OFFERS_ENRICHED,
-            summary=marts.monthly_offers,
+            summary=lambda offers, population: marts.monthly_offers(offers.where(intermediate.IS_COLLECTED_DETAIL)),
         ),
         Model("dim_territory", MARTS, ("stg_offers",), transform=dimensions.dim_territory),
         Model("dim_age_band", MARTS, ("stg_population",), transform=dimensions.dim_age_band),
@@ -80,3 +81,9 @@ def affected_by(datasets: Iterable[Dataset]) -> list[str]:
         if affected.intersection(model.parents):
             affected.add(model.name)
     return [name for name in MODELS if name in affected]
+
+
+def register_all(warehouse: Warehouse) -> None:
+    """Make a built warehouse known to SQL. A build does so itself; a later session without a metastore needs this."""
+    for model in MODELS.values():
+        model.register(warehouse)

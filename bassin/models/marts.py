@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bassin.datasets import OFFERS
 from bassin.functions.arithmetic import percent_change, ratio
 from bassin.models.intermediate import CLAIMANT_FIGURES, OFFER_DENSITY
 from bassin.operators.joins import lookup
@@ -23,12 +24,12 @@ _PANEL_FIGURES = (*CLAIMANT_FIGURES, "population_active", RATE)
 
 
 def monthly_offers(collected: DataFrame) -> DataFrame:
-    """`nb_offres` per territory and month, from `nb_offres_collectees` at any finer grain."""
+    """`nb_offres` per territory and month, from the collected offers at any finer grain."""
     return (
         collected.withColumnRenamed("date", "annee_mois")
         .dropna(subset=TERRITORY_MONTH)
         .groupBy(*TERRITORY_MONTH)
-        .agg(F.sum("nb_offres_collectees").alias("nb_offres"))
+        .agg(F.sum(OFFERS.measure).alias("nb_offres"))
     )
 
 

@@ -1,21 +1,26 @@
-"""The models computed straight from the raw tables, for questions that need no warehouse.
+"""The models as DataFrames, computed from raw tables or read from a built warehouse.
 
-Parsing JSON is most of the cost of any of them, so each asks only for the fields and records that it uses.
+Parsing JSON is most of the cost of computing any of them, so each asks only for the fields and records that it uses.
 """
 
-from collections.abc import Sequence
-from threading import Lock
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, JOBSEEKERS, OFFERS, POPULATION, Dataset
+from bassin.functions.arithmetic import sum_where
 from bassin.models import dimensions, intermediate, marts
 from bassin.models.intermediate import IS_COLLECTED_DETAIL, OFFER_COUNT_COLUMNS, OFFER_GRAIN, RATE_COLUMNS
+from bassin.models.lineage import MODELS
 from bassin.models.staging import mentioning, stage
-from bassin.operators.parallelism import concurrently, side_by_side
+from bassin.operators.frames import shared
+from bassin.operators.parallelism import concurrently
 from bassin.sources.snapshots import Records, raw_records
+from bassin.sources.tables import has_raw_tables
 from bassin.storage.scratch import checkpoint, materialize
+from bassin.storage.warehouse import RAW, Warehouse
 from bassin.vocabulary import (
     CENSUS_TOTAL,
     COLLECTED_OFFERS,
@@ -27,27 +32,38 @@ from bassin.vocabulary import (
 
 
 class Models:
-    """Each model as an attribute, or by name. A source is read only if a model that is asked for needs it."""
+    """Each model as an attribute, or by name. It is computed from `records` unless it is among the `stored` ones.
 
-    def __init__(self, spark: SparkSession, records: Records):
-        self._spark = spark
+    A source is read only if a model that is asked for needs it.
+    """
+
+    def __init__(self, records: Records, stored: Mapping[str, DataFrame] | None = None):
         self._records = records
-        self._kept: dict[Dataset, DataFrame] = {}
-        self._shared_inputs: tuple[DataFrame, DataFrame, DataFrame] | None = None
-        self._lock = Lock()
+        self._stored = dict(stored or {})
+        for name, rows in self._stored.items():
+            setattr(self, name, rows)
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, snapshots: str = "current") -> "Models":
-        return cls(spark, raw_records(spark, data_dir, snapshots))
+        """The models of the raw tables in `data_dir` or, if that is a warehouse, those that it has stored."""
+        if has_raw_tables(spark, data_dir):
+            return cls(raw_records(spark, data_dir, snapshots))
+        warehouse = Warehouse(spark, data_dir)
+        tables = {model.name: warehouse.table(model.layer, model.name) for model in MODELS.values()}
+        stored = {name: table.read() for name, table in tables.items() if snapshots == "current" and table.exists()}
+        return cls(raw_records(spark, warehouse.folder(RAW), snapshots), stored)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def keeping(self, *datasets: Dataset) -> "Models":
-        """Stage these sources now, so that several readers of one do not each parse its JSON."""
-        staged = concurrently(self._spark, lambda dataset: materialize(self.staged(dataset)), datasets)
-        self._kept.update(zip(datasets, staged))
-        return self
+    def keeping(self, spark: SparkSession, *datasets: Dataset) -> "Models":
+        """For a caller of many models: `datasets` are staged, and the offers summed, once and in advance."""
+        names = [dataset.staging_model for dataset in datasets if dataset.staging_model not in self._stored]
+        stored = self._stored | dict(zip(names, concurrently(spark, lambda name: materialize(self[name]), names)))
+        offers = checkpoint(Models(self._records, stored).offers_by_label)
+        return Models(
+            self._records, {"offers_by_label": offers, "dim_territory": dimensions.dim_territory(offers), **stored}
+        )
 
     def staged(self, dataset: Dataset, *columns: str, needs: Sequence[Sequence[str]] = ()) -> DataFrame:
         """A source's `record_id` and typed `columns`, or all of them.
@@ -56,8 +72,8 @@ class Models:
         says so here, and most other records are then skipped unparsed.
         """
         columns = tuple(dict.fromkeys(columns or dataset.columns))
-        if dataset in self._kept:
-            return self._kept[dataset].select("record_id", *columns)
+        if dataset.staging_model in self._stored:
+            return self._stored[dataset.staging_model].select("record_id", *columns)
         raw = self._records(dataset)
         for values in needs:
             raw = mentioning(raw, values)
@@ -68,94 +84,96 @@ class Models:
         offers = self.staged(OFFERS, *columns, *OFFER_COUNT_COLUMNS, needs=[[COLLECTED_OFFERS]])
         return offers.where(IS_COLLECTED_DETAIL)
 
-    @property
-    def offer_figures(self) -> DataFrame:
-        """The staged offers reduced to their cell and its figure."""
-        return self.staged(OFFERS, *OFFER_CELL, OFFERS.measure)
-
-    @property
+    @cached_property
     def stg_benefits(self) -> DataFrame:
         return self.staged(BENEFITS)
 
-    @property
+    @cached_property
     def stg_offers(self) -> DataFrame:
         return self.staged(OFFERS)
 
-    @property
+    @cached_property
     def stg_jobseekers(self) -> DataFrame:
         return self.staged(JOBSEEKERS)
 
-    @property
+    @cached_property
     def stg_population(self) -> DataFrame:
         return self.staged(POPULATION)
 
-    @property
+    @cached_property
+    def offer_figures(self) -> DataFrame:
+        """The staged offers reduced to their cell and its figure."""
+        return self.staged(OFFERS, *OFFER_CELL, OFFERS.measure)
+
+    @cached_property
+    def offers_by_label(self) -> DataFrame:
+        """All that the marts need of the offers, the largest source, from one pass: names and monthly sums."""
+        is_collected = F.expr(IS_COLLECTED_DETAIL)
+        return shared(
+            self.staged(OFFERS, *TERRITORY_COLUMNS, "date", *OFFER_COUNT_COLUMNS)
+            .groupBy(*TERRITORY_COLUMNS, "date")
+            .agg(
+                F.bool_or(is_collected).alias("is_collected"),
+                sum_where(is_collected, OFFERS.measure).alias(OFFERS.measure),
+            )
+        )
+
+    @cached_property
     def active_population(self) -> DataFrame:
-        return intermediate.active_population(self._working_age_census())
+        return intermediate.active_population(self._working_age_census)
 
-    @property
+    @cached_property
     def unemployment_rate(self) -> DataFrame:
-        return intermediate.unemployment_rate(self.staged(BENEFITS, *RATE_COLUMNS), self._working_age_census())
+        return intermediate.unemployment_rate(self.staged(BENEFITS, *RATE_COLUMNS), self._working_age_census)
 
-    @property
+    @cached_property
     def offers_enriched(self) -> DataFrame:
-        return intermediate.offers_enriched(self.collected_offers(*OFFER_GRAIN), self._working_age_census())
+        return intermediate.offers_enriched(self.collected_offers(*OFFER_GRAIN), self._working_age_census)
 
-    @property
+    @cached_property
     def dim_territory(self) -> DataFrame:
         return dimensions.dim_territory(self.staged(OFFERS, *TERRITORY_COLUMNS))
 
-    @property
+    @cached_property
     def dim_age_band(self) -> DataFrame:
         return dimensions.dim_age_band(self.staged(POPULATION, "age"))
 
-    @property
+    @cached_property
     def mart_territory_snapshot(self) -> DataFrame:
-        return marts.territory_snapshot(*self.mart_inputs())
+        return marts.territory_snapshot(*self._mart_inputs)
 
-    @property
+    @cached_property
     def mart_imbalance(self) -> DataFrame:
-        return marts.imbalance(*self.mart_inputs())
+        return marts.imbalance(*self._mart_inputs)
 
-    @property
+    @cached_property
     def mart_monthly_evolution(self) -> DataFrame:
-        return marts.monthly_evolution(*self.mart_inputs())
+        return marts.monthly_evolution(*self._mart_inputs)
 
-    @property
+    @cached_property
     def monthly_series(self) -> DataFrame:
-        return marts.monthly_series(*self.mart_inputs())
+        """The rows of the evolution mart, for a caller that needs no change since the previous month."""
+        if "mart_monthly_evolution" in self._stored:
+            return self.mart_monthly_evolution
+        return marts.monthly_series(*self._mart_inputs)
 
-    @property
+    @cached_property
     def claimant_series(self) -> DataFrame:
         return marts.claimant_series(self.staged(BENEFITS, *TERRITORY_MONTH, "nb_alloc"))
 
-    @property
+    @cached_property
     def rate_series(self) -> DataFrame:
         return marts.rate_series(self.unemployment_rate)
 
-    @property
+    @cached_property
     def territory_month_panel(self) -> DataFrame:
-        return marts.territory_month_panel(*self.mart_inputs())
-
-    def mart_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Rates, monthly offers and territories. One pass over the offers, the largest source, serves all marts."""
-        with self._lock:
-            if self._shared_inputs is None:
-                offers, rates = side_by_side(self._spark, self._offers_by_label, lambda: self.unemployment_rate)
-                monthly = marts.monthly_offers(offers.where("is_collected"))
-                self._shared_inputs = rates, monthly, dimensions.dim_territory(offers)
-            return self._shared_inputs
-
-    def _offers_by_label(self) -> DataFrame:
-        is_collected = F.expr(IS_COLLECTED_DETAIL)
-        return checkpoint(
-            self.staged(OFFERS, *TERRITORY_COLUMNS, "date", *OFFER_COUNT_COLUMNS)
-            .groupBy(*TERRITORY_COLUMNS, "date")
-            .agg(
-                F.bool_or(is_collected).alias("is_collected"),
-                F.sum(F.when(is_collected, F.col(OFFERS.measure))).alias("nb_offres_collectees"),
-            )
-        )
+        return marts.territory_month_panel(*self._mart_inputs)
+
+    @cached_property
+    def _mart_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        offers = marts.monthly_offers(self.offers_by_label.where("is_collected"))
+        return self.unemployment_rate, offers, dimensions.dim_territory(self.offers_by_label)
 
+    @cached_property
     def _working_age_census(self) -> DataFrame:
         return self.staged(POPULATION, needs=[[CENSUS_TOTAL], WORKING_AGE_BANDS])

@@ -19,6 +19,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def shared(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that several branches of one plan can read while its input is scanned once.
+
+    Spark reuses a shuffle only if the branches leave it identical, so a generator keeps their
+    different filters and projections from being pushed into it.
+    """
+    return aggregate.select(F.inline(F.array(F.struct(*aggregate.columns))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

@@ -14,7 +14,7 @@ from bassin.storage.filesystem import source_bytes
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_ACTIONS = 8
+_CONCURRENT_ACTIONS = 12
 
 
 def has_few_splits(rows: DataFrame) -> bool:

@@ -5,20 +5,25 @@ lasting shift in level is just one or two outliers:
 
     step = drift + seasonal step of the calendar month + sensitivity * change in working days + noise
 
-Seasonal steps are averaged over a moving span of years, so the pattern may evolve. Everything is
-a window over one series, so the whole estimate takes one shuffle.
+Seasonal steps are averaged over a moving span of years, so the pattern may evolve. Spark gathers
+each series into one row, which the calendar bounds, and a task fits a whole batch of them at once.
+As windows, the same fit sorts every row seven times.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bassin.functions.arithmetic import array_median
-from bassin.functions.periods import by_calendar_month, months_later, weekdays_in_month
 from bassin.operators.joins import lookup
 from bassin.storage.scratch import materialize
 
+_EFFECTS = ("seasonal", "calendar", "uncertainty")
+_YEARS_AROUND = range(-3, 4)
 # Steps further than this many standard deviations from their calendar month's median are left out.
 _OUTLIER_LIMIT = 4
 # A working-day sensitivity is applied only from this t-value on.
@@ -32,23 +37,31 @@ _FEWEST_MONTHS_FOR_WORKDAYS = 24
 _FEWEST_RELATIVES = 3
 
 
-def seasonal_effects(observations: DataFrame, series: Sequence[str], years_around: int = 3) -> DataFrame:
+def seasonal_effects(observations: DataFrame, series: Sequence[str], holidays: Sequence[date] = ()) -> DataFrame:
     """Add the logarithmic `seasonal` and `calendar` effects to rows with one `value` per series and `month`.
 
-    A row whose value is null or not positive informs nothing but gets its effects all the same.
-    `seasonal` is null with less than about a year of data, and its `uncertainty`, a variance, with
-    less than a year and a half.
+    Working days are Monday to Friday less the `holidays`. A row whose value is null or not positive
+    informs nothing but gets its effects all the same. `seasonal` is null with less than about a
+    year of data, and its `uncertainty`, a variance, with less than a year and a half.
     """
-    same_month = Window.partitionBy(*series, F.month("month")).orderBy(F.year("month"))
-    same_month = same_month.rangeBetween(-years_around, years_around)
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{effect}: double' for effect in _EFFECTS)}>>")
+    def effects(months: pa.Array, values: pa.Array) -> pa.Array:
+        lengths = months.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        years = _Years(owners, months.flatten().to_numpy(zero_copy_only=False))
+        grids = _fit(years, values.flatten().to_numpy(zero_copy_only=False), holidays)
+        columns = [pa.array(grid[years.cells], from_pandas=True) for grid in grids]
+        return pa.ListArray.from_arrays(np.r_[0, lengths.cumsum()], pa.StructArray.from_arrays(columns, _EFFECTS))
+
+    others = [column for column in observations.columns if column not in series]
     return (
-        _whole_years(observations, series)
-        .transform(_with_steps, series)
-        .transform(_without_outliers, same_month)
-        .transform(_with_seasonal_steps, series, same_month)
-        .transform(_with_yearly_pattern, series)
-        .where("is_given")
-        .select(*observations.columns, "seasonal", "calendar", "uncertainty")
+        observations.repartition(*series)
+        .groupBy(*series)
+        .agg(F.collect_list(F.struct(*others)).alias("given"))
+        .withColumn("fitted", effects("given.month", F.col("given.value").cast("array<double>")))
+        .select(*series, F.inline(F.arrays_zip("given", "fitted")))
+        .select(*series, "given.*", "fitted.*")
     )
 
 
@@ -79,93 +92,86 @@ def borrow_from_family(effects: DataFrame, family: Sequence[str]) -> DataFrame:
     )
 
 
-def _whole_years(observations: DataFrame, series: Sequence[str]) -> DataFrame:
-    """All twelve months of each year that a series touches; `is_given` marks the rows that were there."""
-    others = [column for column in observations.columns if column not in (*series, "month")]
-    given = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*others))))
+class _Years:
+    """The layout of grids with a row for each year that a series touches, and a column for each month."""
 
-    def months_of(new_year: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(11)), lambda later: F.add_months(new_year, later))
+    _KEYS_PER_SERIES = 1 << 20
 
-    def with_cell(month: Column) -> Column:
-        return F.struct(month.alias("month"), F.col("given")[month].alias("cell"))
+    def __init__(self, owners: np.ndarray, days: np.ndarray):
+        year, month = np.divmod(days.astype("datetime64[M]").astype(int), 12)
+        keys = owners * self._KEYS_PER_SERIES + year
+        self._keys, first, row = np.unique(keys, return_index=True, return_inverse=True)
+        self._owners = owners[first].repeat(12)
+        self.cells = (row, month)
+        self.months = (12 * year[first, None] + np.arange(12)).astype("datetime64[M]")
 
-    return (
-        observations.groupBy(*series)
-        .agg(given.alias("given"), F.collect_set(F.trunc("month", "year")).alias("years"))
-        .select(*series, F.inline(F.transform(F.flatten(F.transform("years", months_of)), with_cell)))
-        .select(*series, "month", "cell.*", F.isnotnull("cell").alias("is_given"))
-    )
+    def later(self, grid: np.ndarray, years: int) -> np.ndarray:
+        """Each cell's value that many years on, or NaN."""
+        return pd.DataFrame(grid, self._keys).reindex(self._keys + years).to_numpy()
 
+    def around(self, grid: np.ndarray) -> np.ndarray:
+        return np.stack([self.later(grid, years) for years in _YEARS_AROUND])
 
-def _with_steps(months: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add each month's `step` and `workday_step`, and the `noise` by which the series' steps vary between years."""
-    calendar, whole = by_calendar_month(series, "month"), Window.partitionBy(*series)
-    level, workdays, step = F.ln("value"), F.col("workdays"), F.col("step")
-    usual_weekdays = F.dayofmonth(F.last_day("month")) * 5 / 7
-    noise = _SIGMA_PER_MEDIAN_GAP * F.median("yearly_gap").over(whole) + _LEAST_NOISE
-    return (
-        months.withColumn("workdays", F.ln(weekdays_in_month("month") / usual_weekdays))
-        .withColumns(
-            {
-                "step": level - months_later(level, -1, calendar),
-                "workday_step": workdays - months_later(workdays, -1, calendar),
-            }
-        )
-        .withColumn("yearly_gap", F.abs(step - months_later(step, -12, calendar)))
-        .withColumn("noise", F.when(F.count("yearly_gap").over(whole) >= _FEWEST_YEARLY_PAIRS, noise))
-    )
+    def steps(self, grid: np.ndarray) -> np.ndarray:
+        return np.diff(grid, prepend=self.later(grid, -1)[:, -1:])
 
+    def per_series(self, grid: np.ndarray, statistic: str) -> np.ndarray:
+        return pd.Series(grid.ravel()).groupby(self._owners).transform(statistic).to_numpy().reshape(grid.shape)
 
-def _without_outliers(steps: DataFrame, same_month: WindowSpec) -> DataFrame:
-    """An even number of steps is joined by a zero, so that of two that disagree the calmer one is trusted."""
-    step, peers = F.col("step"), F.col("peers")
-    is_outlier = F.abs(step - array_median(peers)) > _OUTLIER_LIMIT * F.col("noise")
-    return (
-        steps.withColumn("peers", F.collect_list(step).over(same_month))
-        .withColumn("peers", F.when(F.size(peers) % 2 == 0, F.array_append(peers, 0.0)).otherwise(peers))
-        .withColumn("step", F.when(is_outlier, None).otherwise(step))
-        .drop("peers")
-    )
 
+def _fit(years: _Years, values: np.ndarray, holidays: Sequence[date]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    level = np.full(years.months.shape, np.nan)
+    level[years.cells] = np.log(np.where(values > 0, values, np.nan))
+    workdays = _log_workdays(years.months, holidays)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        step, noise = _without_outliers(years, years.steps(level))
+        workday_step = np.where(np.isnan(step), np.nan, years.steps(workdays))
+        usual_step, draws = _mean_and_count(years.around(step), axis=0)
+        usual_workday_step, _ = _mean_and_count(years.around(workday_step), axis=0)
+        sensitivity = _significant_slope(years, step - usual_step, workday_step - usual_workday_step)
+        seasonal = _yearly_pattern(usual_step - sensitivity * usual_workday_step)
+        return seasonal, sensitivity * workdays, noise**2 / draws.mean(axis=1, keepdims=True)
 
-def _with_seasonal_steps(steps: DataFrame, series: Sequence[str], same_month: WindowSpec) -> DataFrame:
-    """Split the usual step of each calendar month into its `seasonal_step` and the `calendar` effect."""
-    step, workday_step = F.col("step"), F.col("workday_step")
-    usual_step, usual_workday_step, sensitivity = F.col("usual_step"), F.col("usual_workday_step"), F.col("sensitivity")
-    slope = _significant_slope(step - usual_step, workday_step - usual_workday_step, Window.partitionBy(*series))
-    return (
-        steps.withColumns(
-            {
-                "usual_step": F.avg(step).over(same_month),
-                "usual_workday_step": F.avg(F.when(step.isNotNull(), workday_step)).over(same_month),
-                "years": F.count(step).over(same_month),
-            }
-        )
-        .withColumn("sensitivity", slope)
-        .withColumn("seasonal_step", usual_step - sensitivity * usual_workday_step)
-        .withColumn("calendar", sensitivity * F.col("workdays"))
-    )
 
+def _log_workdays(months: np.ndarray, holidays: Sequence[date]) -> np.ndarray:
+    """Working days against five sevenths of the month. The length of the month is part of its season."""
+    start, end = months.astype("datetime64[D]"), (months + 1).astype("datetime64[D]")
+    workdays = np.busday_count(start, end, holidays=list(holidays)).clip(min=1)
+    return np.log(workdays / ((end - start).astype(int) * 5 / 7))
 
-def _with_yearly_pattern(steps: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add up each year's seasonal steps, less their drift, into effects whose factors average one."""
-    year, step = Window.partitionBy(*series, F.year("month")), F.col("seasonal_step")
-    seasonal = F.col("height") - F.ln(F.avg(F.exp("height")).over(year))
-    return (
-        steps.withColumn("rise", F.zeroifnull(step - F.avg(step).over(year)))
-        .withColumn("height", F.sum("rise").over(year.orderBy("month")))
-        .withColumns(
-            {
-                "seasonal": F.when(F.count(step).over(year) >= _FEWEST_MONTHS_OF_A_YEAR, seasonal),
-                "uncertainty": F.try_divide(F.col("noise") ** 2, F.avg("years").over(year)),
-            }
-        )
-    )
 
+def _without_outliers(years: _Years, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The usual steps, and the noise by which each series' steps vary between years.
 
-def _significant_slope(response: Column, regressor: Column, series: WindowSpec) -> Column:
-    """The least-squares slope, or 0 unless it is significant once twelve monthly means are allowed for."""
-    slope, fit, count = (moment(response, regressor).over(series) for moment in (F.regr_slope, F.regr_r2, F.regr_count))
+    An even number of steps is joined by a zero, so that of two that disagree the calmer one is trusted.
+    """
+    gap = np.abs(step - years.later(step, -1))
+    noise = _SIGMA_PER_MEDIAN_GAP * years.per_series(gap, "median") + _LEAST_NOISE
+    noise[years.per_series(gap, "count") < _FEWEST_YEARLY_PAIRS] = np.nan
+    peers = years.around(step)
+    count = np.isfinite(peers).sum(axis=0, keepdims=True)
+    ordered = np.sort(np.concatenate([peers, np.where(count % 2, np.nan, 0)]), axis=0)
+    median = np.take_along_axis(ordered, count // 2, axis=0)[0]
+    return np.where(np.abs(step - median) > _OUTLIER_LIMIT * noise, np.nan, step), noise
+
+
+def _significant_slope(years: _Years, response: np.ndarray, regressor: np.ndarray) -> np.ndarray:
+    """Each series' least-squares slope, or 0 unless it is significant once twelve monthly means are allowed for."""
+    x, y, count = regressor, response, years.per_series(response, "count")
+    xx, xy, yy = (years.per_series(product, "sum") for product in (x * x, x * y, y * y))
+    fit = xy**2 / (xx * yy)
     is_significant = (count >= _FEWEST_MONTHS_FOR_WORKDAYS) & (fit * (count - 13) > _SIGNIFICANCE**2 * (1 - fit))
-    return F.zeroifnull(F.when(is_significant, slope))
+    return np.where(is_significant, xy / xx, 0)
+
+
+def _yearly_pattern(seasonal_step: np.ndarray) -> np.ndarray:
+    """Each year's seasonal steps, less their drift, added up into effects whose factors average one."""
+    drift, months = _mean_and_count(seasonal_step, axis=1)
+    height = np.nancumsum(seasonal_step - drift[:, None], axis=1)
+    height[months < _FEWEST_MONTHS_OF_A_YEAR] = np.nan
+    return height - np.log(np.exp(height).mean(axis=1, keepdims=True))
+
+
+def _mean_and_count(values: np.ndarray, axis: int) -> tuple[np.ndarray, np.ndarray]:
+    count = np.isfinite(values).sum(axis)
+    return np.nansum(values, axis) / count, count

@@ -122,7 +122,7 @@ class _Builder:
         found, handed_on = side_by_side(
             self.warehouse.spark,
             lambda: audit(rows, CHECKS[model.name], self.controls.get(model.name)).first(),
-            lambda: checkpoint(model.summary(rows)) if model.summary else rows,
+            lambda: checkpoint(model.summary(*self._parents(model))) if model.summary else rows,
         )
         failures = {(result.check_name, result.column_name): result.failures for result in found.results}
         outcome = Outcome(model, rows, found.row_count, found.control_total, failures)
@@ -133,12 +133,15 @@ class _Builder:
     def provide(self, model: Model) -> None:
         self.inputs[model.name] = self._replace(model)
 
+    def _parents(self, model: Model) -> list[DataFrame]:
+        return [self.inputs[parent] for parent in model.parents]
+
     def _replace(self, model: Model) -> DataFrame:
         table = self.warehouse.table(model.layer, model.name)
         if model.dataset:
             table.replace(stage(self.records(model.dataset), model.dataset))
         elif model.transform:
-            table.replace(model.transform(*(self.inputs[parent] for parent in model.parents)), model.cluster_by)
+            table.replace(model.transform(*self._parents(model)), model.cluster_by)
         return model.register(self.warehouse)
 
 

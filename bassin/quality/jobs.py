@@ -1,13 +1,13 @@
 """Check, reconcile and profile the raw tables in `data_dir` and the models built from them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, DATASETS, OFFERS, POPULATION, Dataset
 from bassin.models.on_demand import Models
-from bassin.operators.frames import union_labelled
+from bassin.operators.frames import shared, union_labelled
 from bassin.operators.parallelism import concurrently
 from bassin.quality import checks, drift, freshness, profiling, reconciliation, suite
 from bassin.quality.quarantine import triage
@@ -29,27 +29,24 @@ _GRAINS = {
 
 def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run all 48 checks without replacing any model, and store how often each one fails."""
-    models = Models.over(spark, data_dir).keeping(BENEFITS, OFFERS, POPULATION)
-    audits = _per_model(spark, lambda model: checks.audit(models[model], suite.CHECKS[model]), suite.CHECKS)
+    models = Models.over(spark, data_dir).keeping(spark, BENEFITS, OFFERS, POPULATION)
+    audits = _per_model(spark, models, checks.audit, suite.CHECKS)
     report = audits.select("model", F.inline("results")).withColumn("passed", F.col("failures") == 0)
     return Warehouse.at(spark, warehouse).replace(QUALITY, "quality_report", report)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in each of the 36 columns that must not have any."""
-    models = Models.over(spark, data_dir).keeping(BENEFITS, OFFERS, POPULATION)
-
-    def audit(model: str) -> DataFrame:
-        return checks.audit(models[model], suite.checks_named(model, "not_null"))
-
-    results = _per_model(spark, audit, suite.CHECKS).select("*", F.inline("results"))
+    models = Models.over(spark, data_dir).keeping(spark, BENEFITS, OFFERS, POPULATION)
+    declared = {model: suite.checks_named(model, "not_null") for model in suite.CHECKS}
+    results = _per_model(spark, models, checks.audit, declared).select("*", F.inline("results"))
     return results.select("model", "column_name", "row_count", "failures")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated keys in the dimensions, and repeated territory-months in the monthly models."""
-    models = Models.over(spark, data_dir).keeping(BENEFITS, OFFERS, POPULATION)
-    return _per_model(spark, lambda model: checks.key_summary(models[model], _GRAINS[model]), _GRAINS)
+    models = Models.over(spark, data_dir).keeping(spark, BENEFITS, POPULATION)
+    return _per_model(spark, models, checks.key_summary, _GRAINS)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +62,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benefit and census codes that the territory dimension lacks, and that so never reach a mart."""
     models, orphans = Models.over(spark, data_dir), {}
-    known = checkpoint(models.dim_territory.select("code_departement"))
+    known = shared(models.dim_territory.select("code_departement"))
     for dataset in (BENEFITS, POPULATION):
         codes = models.staged(dataset, dataset.area)
         orphans[dataset.staging_model] = checks.Relationship(dataset.area, known).failing_rows(codes)
@@ -157,5 +154,14 @@ def approx_series_coverage(spark: SparkSession, data_dir: str, warehouse: str |
     return profiling.series_coverage(stored)
 
 
-def _per_model(spark: SparkSession, examine: Callable[[str], DataFrame], models: Iterable[str]) -> DataFrame:
-    return union_labelled("model", dict(zip(models, concurrently(spark, examine, models))))
+def _per_model(
+    spark: SparkSession, models: Models, summarise: Callable[..., DataFrame], arguments: Mapping[str, Sequence]
+) -> DataFrame:
+    """A one-row summary of each model named in `arguments`, computed side by side."""
+
+    def summary(model: str) -> DataFrame:
+        # No check reads the two columns for which the evolution mart has to be sorted.
+        rows = models.monthly_series if model == "mart_monthly_evolution" else models[model]
+        return checkpoint(summarise(rows, arguments[model]))
+
+    return union_labelled("model", dict(zip(arguments, concurrently(spark, summary, arguments)))).coalesce(1)

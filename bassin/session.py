@@ -26,18 +26,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_file_scans(spark: SparkSession) -> None:
-    """Fill in the scan settings that the session has left unset.
-
-    By default Spark plans about one split per core. A snapshot fills only a stretch of a raw table,
-    so most of those splits would be empty while a few parsed everything. By default it also lists
-    each of up to 10,000 landed files in a task of its own.
-    """
+def apply_defaults(spark: SparkSession) -> None:
+    """Fill in the performance settings that the session has left unset. One that it has set is never changed."""
     tasks = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
     defaults = {
+        # A snapshot fills only a stretch of a raw table, so with one split per core a few would parse everything.
         "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.files.openCostInBytes": SMALLEST_SPLIT_BYTES,
+        # Spark would list each of up to 10,000 landed files in a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        # A partitioned write with so few partitions need not sort its records first.
+        "spark.sql.maxConcurrentOutputFileWriters": 8,
+        # The JVM compiles no longer method. Typing many fields can fuse into one, which then runs three times slower.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
     }
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:

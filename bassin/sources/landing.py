@@ -70,18 +70,19 @@ class Landing:
 
     def snapshots(self) -> DataFrame:
         """Each current and archived snapshot, with the day it was collected and its records as read back."""
-        line, is_manifest = F.col("value"), F.col("_metadata.file_name") == _MANIFEST
-        files = (
-            self.spark.read.text(f"{self.location}/raw", recursiveFileLookup=True)
-            .groupBy(F.col("_metadata.file_path").alias("path"), F.when(is_manifest, line).alias("manifest"))
-            .agg(F.count_if(~is_manifest & ~line.isin("[", "]")).alias("records"))
-        )
+        text, is_manifest = F.col("value"), F.col("_metadata.file_name") == _MANIFEST
         # A zone code is escaped once in its folder's name, and once more in the URL that Spark reports.
         return (
-            files.groupBy(F.regexp_extract("path", _SNAPSHOT_FOLDER, 1).alias("folder"))
+            self.spark.read.text(f"{self.location}/raw", wholetext=True, recursiveFileLookup=True)
+            .select(
+                F.regexp_extract("_metadata.file_path", _SNAPSHOT_FOLDER, 1).alias("folder"),
+                F.when(is_manifest, text).alias("manifest"),
+                F.json_array_length(text).alias("records"),
+            )
+            .groupBy("folder")
             .agg(
                 F.from_json(F.max("manifest"), _MANIFEST_SCHEMA).alias("manifest"),
-                F.sum("records").alias("record_count"),
+                F.zeroifnull(F.sum("records")).alias("record_count"),
             )
             .where("manifest IS NOT NULL AND folder != ''")
             .select(F.url_decode(F.url_decode("folder")).alias("snapshot_path"), "manifest.*", "record_count")

@@ -1,5 +1,6 @@
 WITH attempts AS (
-    SELECT *, coalesce(CASE WHEN http_status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok,
+    SELECT *,
+           coalesce(CASE WHEN http_status = 200 AND json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok,
            (zone_code, query_year, page_limit, page_offset, page_number)::TEXT AS request
     FROM api_responses
 )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bassin.datasets import DATASETS, Dataset
 from bassin.operators.frames import union_labelled
 from bassin.operators.parallelism import concurrently, has_few_splits
-from bassin.session import tune_file_scans
-from bassin.storage.filesystem import is_folder
+from bassin.session import apply_defaults
+from bassin.storage.filesystem import glob, is_folder
 
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 RAW_SCHEMA = "record_id bigint, source_file string, loaded_at timestamp_ntz, raw_data string, snapshot_date date"
@@ -45,8 +45,12 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_raw_tables(spark: SparkSession, data_dir: str) -> bool:
+    return bool(glob(spark, table_location(data_dir, "*_raw")))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    tune_file_scans(spark)
+    apply_defaults(spark)
     return spark.read.schema(_stored_schema(name)).parquet(table_location(data_dir, name)).drop(LOAD)
 
 
@@ -63,7 +67,7 @@ def for_each_source(spark: SparkSession, job: Callable[[Dataset], DataFrame]) ->
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table as a stream of the files that it has and that are added to it."""
-    tune_file_scans(spark)
+    apply_defaults(spark)
     location = table_location(data_dir, name)
     if not is_folder(spark, location):
         # A file stream takes a folder or a pattern, but not the name of a single file.

@@ -181,7 +181,7 @@ def stopping_at(owner: object, method: str, when: Callable[..., bool] = lambda *
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def _request(source: str, page: str | int) -> tuple:

@@ -2,10 +2,11 @@ from datetime import date
 
 import pytest
 
+from bassin.catalogue import all_jobs
 from bassin.cli import main
 from bassin.datasets import OFFERS
 from bassin.ingestion.raw_store import RawStore
-from bassin.models.lineage import MODELS
+from bassin.models.lineage import MODELS, register_all
 from bassin.plans import jobs
 from bassin.plans.build import ChecksFailed, check_results, models_that
 from bassin.sources.snapshots import StaleSources
@@ -44,7 +45,7 @@ def test_refreshes_leave_other_models_alone_and_survive_a_stop(spark, awkward, w
     assert_matches_sql(jobs.monthly_refresh(spark, awkward, warehouse, gate="warn"), awkward, "monthly_refresh")
     assert files_under(f"{warehouse}/STAGING/stg_population") == population
 
-    monthly = [f"{warehouse}/{table}" for table in ("STAGING/stg_benefits", "STAGING/stg_offers", "MARTS/dim_territory")]
+    monthly = [f"{warehouse}/{name}" for name in ("STAGING/stg_benefits", "STAGING/stg_offers", "MARTS/dim_territory")]
     files = list(map(files_under, monthly))
     jobs.annual_refresh(spark, awkward, warehouse, gate="warn")
     assert list(map(files_under, monthly)) == files
@@ -53,7 +54,18 @@ def test_refreshes_leave_other_models_alone_and_survive_a_stop(spark, awkward, w
         name = f"{model.layer}.{model.name}"
         assert (spark.catalog.getTable(name).tableType == "VIEW") == (model.layer == "INTERMEDIATE")
         assert_matches_sql(spark.table(name), awkward, model.name)
-    assert rows(check_results(Warehouse(spark, warehouse)).read().groupBy("build").count()) == [(0, 48), (1, 37), (2, 26)]
+    results = check_results(Warehouse(spark, warehouse)).read()
+    assert rows(results.groupBy("build").count()) == [(0, 48), (1, 37), (2, 26)]
+
+
+def test_a_built_warehouse_answers_questions_without_any_json(spark, awkward, warehouse):
+    jobs.full_refresh(spark, awkward, warehouse, gate="warn")
+    for name in ("rate_alert", "regional_curve", "offers_cube", "territory_month_panel", "quality_report"):
+        result = all_jobs()[name](spark, warehouse)
+        assert_matches_sql(result, awkward, name)
+        assert not any("_raw" in file for file in result.inputFiles())
+    register_all(Warehouse(spark, warehouse, catalog_prefix="later_"))
+    assert_matches_sql(spark.table("later_INTERMEDIATE.offers_enriched"), awkward, "offers_enriched")
 
 
 def test_the_default_gate_names_the_failing_model_and_builds_the_independent_ones(spark, inputs, warehouse):
@@ -106,5 +118,6 @@ def test_a_refresh_refuses_stale_sources(spark, inputs):
 def test_the_command_line_passes_options_and_writes_the_result(spark, inputs, tmp_path):
     inputs.file("a.json", "")
     output = str(tmp_path / "labels")
-    assert main(["period_labels", "--data-dir", inputs.dir, "--frequencies", "yearly", "daily", "--output", output]) == 0
+    options = ["--data-dir", inputs.dir, "--frequencies", "yearly", "daily", "--output", output]
+    assert main(["period_labels", *options]) == 0
     assert rows(spark.read.parquet(output), "period_label") == [("2025",), ("20250201",)]

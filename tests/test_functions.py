@@ -1,7 +1,6 @@
 """Row-level functions against Python's own JSON and calendar. The broken JSON texts are made up for the tests."""
 
 import json
-from calendar import monthrange
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -75,15 +74,6 @@ def test_an_unknown_frequency_is_refused():
         periods.period_label("x", "fortnightly")
 
 
-def test_weekdays_of_a_month(spark):
-    months = [date(year, month, 1) for year in range(2020, 2028) for month in range(1, 13)]
-    expected = [
-        sum(first.replace(day=day + 1).weekday() < 5 for day in range(monthrange(first.year, first.month)[1]))
-        for first in months
-    ]
-    assert evaluate(spark, periods.weekdays_in_month("x"), months, "date") == expected
-
-
 def test_months_apart_counts_boundaries(spark):
     days = [date(2024, 2, 1), date(2024, 1, 1), date(2025, 1, 1), None]
     assert evaluate(spark, periods.months_apart(F.lit(date(2024, 1, 31)), "x"), days, "date") == [1, 0, 12, None]

@@ -34,7 +34,8 @@ def test_offer_merges_survive_a_stop_a_repeat_and_late_records(spark, inputs, wa
 
 def test_benefit_files_may_be_applied_again_and_out_of_order(spark, inputs, warehouse):
     inputs.raw("benefits", benefit("kept"), benefit("replaced", depense=5))
-    inputs.file("raw/benefits/current/fix.json", [benefit("replaced", claimants=1), benefit("inserted")], minutes_late=9)
+    corrections = [benefit("replaced", claimants=1), benefit("inserted")]
+    inputs.file("raw/benefits/current/fix.json", corrections, minutes_late=9)
     rejected = inputs.file("raw/benefits/current/cut.json", "[{")
     jobs.merge_landed_benefits(spark, inputs.dir, warehouse)
     inputs.file("raw/benefits/current/older.json", [benefit("replaced", claimants=2)])

@@ -105,14 +105,16 @@ def test_adjusted_series_come_close_to_the_published_ones(spark, sample):
 
 def test_adjustment_removes_season_and_working_days_but_keeps_shifts_and_spikes(spark, inputs):
     firsts = np.array([*MONTHS, date(2025, 1, 1)], "datetime64[D]")
-    workdays = np.busday_count(firsts[:-1], firsts[1:]) / (np.diff(firsts).astype(int) * 5 / 7)
+    holidays = [date(2022, 5, 2), date(2022, 5, 3), date(2023, 11, 1)]
+    workdays = np.busday_count(firsts[:-1], firsts[1:], holidays=holidays) / (np.diff(firsts).astype(int) * 5 / 7)
     steady = 1e5 * 1.004 ** np.arange(48)
     eventful = steady * np.where(np.arange(48) >= 20, 1.3, 1) * np.where(np.arange(48) == 29, 2, 1)
     counts = {index: round(value) for index, value in enumerate(eventful * SEASON) if index != 13}
     inputs.raw("jobseekers", *(jobseeker(month=month_name(index), people=count) for index, count in counts.items()))
     inputs.raw("offers", *(offer("a", month_name(i), round(n)) for i, n in enumerate(steady * SEASON * workdays)))
     inputs.raw("offers", offer("short", offers=0), offer("short", "2024-02", -4))
-    adjusted = frame(jobs.official_seasonal_adjustment(spark, inputs.dir)).sort_values("date").groupby("area").adjusted
+    result = frame(jobs.official_seasonal_adjustment(spark, inputs.dir, holidays))
+    adjusted = result.sort_values("date").groupby("area").adjusted
     assert list(adjusted.get_group("North")) == pytest.approx(np.delete(eventful, 13), rel=0.01)
     assert list(adjusted.get_group("a")) == pytest.approx(steady, rel=0.01)
     assert list(adjusted.get_group("short")) == [0, -4]

@@ -15,9 +15,8 @@ def test_a_rate_needs_the_census_of_its_own_year(spark, inputs):
     inputs.raw("benefits", *(benefit(month=f"{year}-06", claimants=23) for year in range(2020, 2024)))
     inputs.raw("population", census(year="2021", people=100), census(year="2021", people=60, measure="OTHER"))
     inputs.raw("population", census(year="2021", sex="M"), census(year="2021", age="_T"), census(year="2022", people=0))
-    assert [rate for _, rate in rows(jobs.unemployment_rate(spark, inputs.dir), "annee_mois", RATE)] == [
-        *(None, 14.38, None, None)
-    ]
+    rates = rows(jobs.unemployment_rate(spark, inputs.dir), "annee_mois", RATE)
+    assert [rate for _, rate in rates] == [None, 14.38, None, None]
     fallback = rows(jobs.rate_latest_census(spark, inputs.dir), "census_year", "rate")
     assert fallback == [(None, None), *[(2021, 14.375)] * 3]
 

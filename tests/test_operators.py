@@ -24,7 +24,8 @@ def skewed(spark):
     """Most rows share one key, and keys and values are sometimes null."""
     random = Random(0)
     keys = ["hot"] * 20 + [None, "a", "b", "y", "z"]
-    values = [(place, random.choice(keys), random.choice([None, 1, 2, 3])) for place in random.sample(range(3000), 3000)]
+    places = random.sample(range(3000), 3000)
+    values = [(place, random.choice(keys), random.choice([None, 1, 2, 3])) for place in places]
     return small_frame(spark, values, "place int, key string, value int").repartition(8)
 
 

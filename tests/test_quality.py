@@ -1,6 +1,5 @@
 """Checks, quarantine and profiles. The faulty records are made up for the tests."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from bassin.datasets import DATASETS
@@ -85,7 +84,8 @@ def test_series_coverage_is_near_the_exact_one(spark, awkward):
         FROM stg_offers, unnest([strftime(date, '%Y-%m'), strftime(date, '%Y'), 'all']) AS periods (period)
         WHERE date IS NOT NULL AND {" || ".join(OFFER_SERIES)} IS NOT NULL
         GROUP BY period"""
-    for found, wanted in zip(rows(jobs.approx_series_coverage(spark, awkward)), rows(duck(awkward, exact)), strict=True):
+    coverage = jobs.approx_series_coverage(spark, awkward)
+    for found, wanted in zip(rows(coverage), rows(duck(awkward, exact)), strict=True):
         assert found[:2] == wanted[:2] and all(map(is_near, found[2:], wanted[2:]))
 
 

@@ -12,7 +12,7 @@ JOBS = all_jobs()
 
 
 def test_the_snapshot_reaches_the_scan_and_each_record_is_parsed_once(spark, sample):
-    plan = final_plan(Models.over(spark, sample).claimant_series).split("== Initial Plan ==\n   Hash")[0]
+    plan = final_plan(Models.over(spark, sample).claimant_series)
     assert "EqualTo(snapshot_date," in plan
     assert "source_file" not in plan and "loaded_at" not in plan
     assert len(re.findall("from_json", plan)) == 1
@@ -22,3 +22,8 @@ def test_the_snapshot_reaches_the_scan_and_each_record_is_parsed_once(spark, sam
 def test_results_hold_without_broadcasts_and_over_many_partitions(spark, sample, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_matches_sql(JOBS[name](spark, sample), sample, name)
+
+
+def test_the_marts_read_the_offers_once_for_both_sums_and_names(spark, sample):
+    plan = final_plan(Models.over(spark, sample).mart_imbalance)
+    assert len(re.findall("from_json.*type_d_offre_d_emploi", plan)) == 1

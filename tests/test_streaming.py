@@ -18,7 +18,7 @@ STREAMS = jobs_of("streaming")
 
 
 def deliver(source: str, inputs: Inputs, third: int) -> None:
-    """Copy a random third of the monthly records. The census comes whole and first, since alerts fix it at the start."""
+    """Copy a random third of the monthly records. The census comes whole and first, as alerts fix it at the start."""
     for dataset in DATASETS:
         records = [tuple(row.values()) for row in pq.read_table(f"{source}/{dataset.raw_table}.parquet").to_pylist()]
         Random(0).shuffle(records)
@@ -64,9 +64,8 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark, inputs, settings):
     for source, hours in [("offers", 2.99), ("offers", 3), ("population", 25.99), ("population", 26)]:
         inputs.raw(source, {}, hours_late=hours)
     windows = jobs.stream_load_windows(spark, inputs.dir)
-    assert [(start.hour, late) for start, late in rows(windows, "window_start", "missed_build")] == [
-        *((2, 0), (3, 1), (1, 0), (2, 1))
-    ]
+    late_per_hour = [(start.hour, late) for start, late in rows(windows, "window_start", "missed_build")]
+    assert late_per_hour == [(2, 0), (3, 1), (1, 0), (2, 1)]
 
 
 def test_a_stream_follows_the_raw_tables_that_ingestion_fills(spark, inputs, warehouse):
