@@ -1,44 +1,51 @@
-"""Strict handling of JSON text. Two habits of Spark's JSON parser have to be worked around.
+"""Strict handling of JSON text. Three habits of Spark's JSON parser have to be worked around.
 
 It stops after the first value and ignores what follows, so two glued records would pass for one.
-A text is therefore *framed* as `[<text>,null]`, and is one JSON value if that null comes out second
-and last.
+A text is therefore *framed* as `{"": <text>, "<boundary>": null}`, and is one JSON value if the
+boundary comes out as the second key. The boundary is random, so no text can bring its own.
+
+It takes a syntax error within a member for a value of the wrong type, and may read on. That member
+is then null, so a text with a null member is checked once more without asking for any.
 
 Asked for a value as text, it drops the quotes of a string, so "7" and 7 look the same. Where that
 matters, strings are *marked* first by a space after every quote: they then all begin with a space,
 which no other value does.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.functions.columns import ColumnOrName, as_column
+from bassin.functions.columns import ColumnOrName
 from bassin.operators.frames import with_column_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BOUNDARY = token_hex(8)
 
 
-def with_parsed(rows: DataFrame, name: str, text: ColumnOrName, schema: str) -> DataFrame:
+def with_parsed(
+    rows: DataFrame, name: str, text: ColumnOrName, schema: str, is_whole: Callable[[Column], Column] = F.isnotnull
+) -> DataFrame:
     """Add the text parsed as `schema`, or null unless it is exactly one JSON value of that kind.
 
     A member of another JSON type is null, except that a string member takes any value as its text.
+    `is_whole` tells that a parsed object has all the members expected of it, and needs no second check.
     """
-    framed = F.col("_framed")
-    value = F.when((F.array_size(framed) == 2) & F.isnull(F.get(framed, 1)), F.get(framed, 0))
-    return with_column_once(rows, "_framed", _parse_framed(text, schema)).select(*rows.columns, value.alias(name))
+    parsed = F.transform(F.array(_parse_framed(text, schema)), _content)
+    confirmed = F.filter(parsed, lambda value: F.isnull(value) | is_whole(value) | is_object(text))
+    return with_column_once(rows, name, F.get(confirmed, 0))
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one JSON value of any type."""
-    return F.slice(_parse_framed(text, "string"), 2, 2).eqNullSafe(F.array(F.lit(None)))
+    """Whether the text is exactly one JSON value. An object, the usual case, is checked without being copied."""
+    return is_object(text) | _is_intact(_parse_framed(text, "string"))
 
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON object."""
-    nulls = F.transform(_parse_framed(text, "struct<_: string>"), lambda value: F.isnull(value))
-    return nulls.eqNullSafe(F.lit([False, True]))
+    return F.exists(F.array(_parse_framed(text, "struct<_: string>")), lambda frame: F.isnotnull(_content(frame)))
 
 
 def elements_as_json(elements: Column, text: Column, member: str | None = None) -> Column:
@@ -71,12 +78,16 @@ def key_count(text: ColumnOrName) -> Column:
 
 
 def _parse_framed(text: ColumnOrName, schema: str) -> Column:
-    """Null if the text closes the frame by itself; two cheap tests spare nearly all texts that extra parse."""
-    text = as_column(text)
-    opened = F.concat(F.lit("["), text)
-    closes_frame = text.contains("]") & text.rlike(r"null\s*]") & F.json_array_length(opened).isNotNull()
-    framed = F.when(~closes_frame, F.concat(opened, F.lit(",null]")))
-    return F.from_json(framed, f"array<{schema}>", _STRICT)
+    framed = F.concat(F.lit('{"":'), text, F.lit(f',"{_BOUNDARY}":null}}'))
+    return F.from_json(framed, f"map<string, {schema}>", _STRICT)
+
+
+def _is_intact(frame: ColumnOrName) -> Column:
+    return F.get(F.map_keys(frame), 1).eqNullSafe(_BOUNDARY)
+
+
+def _content(frame: Column) -> Column:
+    return F.when(_is_intact(frame), frame[""])
 
 
 def _mark_strings(text: Column) -> Column:

@@ -39,22 +39,22 @@ def is_eligible() -> Column:
 
 
 def read_folder(spark: SparkSession, landing: str) -> DataFrame:
-    """The JSON files that now lie in the current folders of a landing folder.
+    """The files, other than hidden ones, that now lie in the current folders of a landing folder.
 
     A store that keeps every version of a path names them `<version id>~<name>`, and that id is the
     `file_id`. Any other file is identified by its path, size and modification time.
     """
     apply_defaults(spark)
     root = qualified(spark, landing)
-    return _as_landed(_json_files(spark.read).load(glob(spark, f"{root}/raw/*/current")), root)
+    return _as_landed(_whole_files(spark.read).load(glob(spark, f"{root}/raw/*/current")), root)
 
 
 def watch_folder(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> DataFrame:
-    """`read_folder` as a stream: first the files that are there, then each new name as it appears."""
+    """The JSON files of `read_folder` as a stream: first those that are there, then each new name as it appears."""
     apply_defaults(spark)
     root = qualified(spark, landing)
-    reader = _json_files(spark.readStream).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_landed(reader.load(f"{root}/raw/*/current"), root)
+    reader = _whole_files(spark.readStream).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return _as_landed(reader.load(f"{root}/raw/*/current", pathGlobFilter="*.{json,json.gz}"), root)
 
 
 def with_records(files: DataFrame) -> DataFrame:
@@ -63,13 +63,14 @@ def with_records(files: DataFrame) -> DataFrame:
     A file that is one JSON array holds its elements, and any other single value is one record.
     Otherwise each line that is not blank is a record, and one invalid line rejects the file.
     """
-    text, elements = F.col("file_text"), F.col("elements")
-    starts_as_array = text.rlike(r"^\s*\[")
-    lines = F.filter(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: line.rlike(r"\S"))
+    text, elements, white_space = F.col("file_text"), F.col("elements"), F.lit(" \t\r\n")
+    starts_as_array = F.ltrim(text, white_space).startswith("[")
+    all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = F.filter(all_lines, lambda line: F.ltrim(line, white_space) != "")
     records = (
         F.when(~is_eligible(), None)
         .when(elements.isNotNull(), elements_as_json(elements, text))
-        .when(~starts_as_array & is_json(text), F.array(F.btrim(text, F.lit(" \t\r\n"))))
+        .when(~starts_as_array & is_json(text), F.array(F.btrim(text, white_space)))
         .when(F.forall(lines, is_json), lines)
     )
     outcome = F.when(~is_eligible(), "ignored").when(F.isnull("records"), "rejected").otherwise("loaded")
@@ -99,12 +100,8 @@ def only(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(checkpoint(chosen.select("file_id"))), "file_id", "left_semi")
 
 
-def _json_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    return (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.{json,json.gz}")
-    )
+def _whole_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
+    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
 
 
 def _as_landed(files: DataFrame, root: str) -> DataFrame:

@@ -48,9 +48,9 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.load_status(_landed(spark, data_dir), read_table(spark, data_dir, "file_notices"))
 
 
-def landed_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_file_listing(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """List what lies in each source's current folder, with size, checksum and whether ingestion would take it."""
-    return inventory.listing(_landed(spark, data_dir))
+    return inventory.listing(_landed(spark, data_dir, landing))
 
 
 def landed_preview(spark: SparkSession, data_dir: str, size: int = 10, landing: str | None = None) -> DataFrame:

@@ -47,6 +47,12 @@ class RawStore:
         schema = f"file_id bigint, item_number int, {RAW_SCHEMA}"
         return self._spark.read.schema(schema).parquet(self._location(dataset)).drop(LOAD)
 
+    def register(self, dataset: Dataset) -> DataFrame:
+        """Show a loaded raw table to SQL with its records as variants, as in `SELECT raw_data:nb_alloc::int`."""
+        columns = "record_id, snapshot_date, source_file, loaded_at, try_parse_json(raw_data) AS raw_data"
+        query = f"SELECT {columns} FROM parquet.`{self._location(dataset)}`"
+        return self.warehouse.replace_view(RAW, dataset.raw_table, query)
+
     def load(self, files: DataFrame) -> DataFrame:
         """Append the records of those files that are not in the history yet, and return their new history rows."""
         last_record_id = 0

@@ -6,6 +6,8 @@ rounded half away from zero. A month must be written YYYY-MM. What does not fit
 """
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_, getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,10 @@ def mentioning(raw: DataFrame, values: Iterable[str]) -> DataFrame:
 
 def parse_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Add the struct `PARSED`, which has the declared fields and is null unless the record is a JSON object."""
+
+    def has_all_fields(record: Column) -> Column:
+        return reduce(and_, (F.isnotnull(reduce(getitem, field.path.split("."), record)) for field in dataset.fields))
+
     members: dict = {}
     for field in dataset.fields:
         *parents, key = field.path.split(".")
@@ -67,7 +73,7 @@ def parse_records(records: DataFrame, dataset: Dataset) -> DataFrame:
         for parent in parents:
             level = level.setdefault(parent, {})
         level[key] = PARSED_AS[field.kind]
-    return with_parsed(records, PARSED, "raw_data", _as_schema(members))
+    return with_parsed(records, PARSED, "raw_data", _as_schema(members), is_whole=has_all_fields)
 
 
 def typed_columns(dataset: Dataset) -> list[Column]:

@@ -104,7 +104,7 @@ def initial_load(
     """Collect, land, ingest, build and check everything for the first time, and return the imbalance mart.
 
     Each zone of each source contributes its newest complete run. After a stop, run it again with
-    the same landing folder and warehouse: no step repeats work that it had finished.
+    the same landing folder and warehouse: no record is landed or loaded twice.
     """
     folder, target = Landing.at(spark, landing), Warehouse.at(spark, warehouse)
     collect(service or RecordedService.in_folder(spark, data_dir), scope, folder, newest_complete_only=True)

@@ -33,6 +33,8 @@ def apply_defaults(spark: SparkSession) -> None:
         # A snapshot fills only a stretch of a raw table, so with one split per core a few would parse everything.
         "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.files.openCostInBytes": SMALLEST_SPLIT_BYTES,
+        # A row may be a whole file of a megabyte, and the default batch of 4,096 such rows does not fit a column.
+        "spark.sql.parquet.columnarReaderBatchSize": 512,
         # Spark would list each of up to 10,000 landed files in a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         # A partitioned write with so few partitions need not sort its records first.

@@ -119,10 +119,15 @@ class Traffic:
 def _requests(responses: DataFrame, count_records: bool) -> DataFrame:
     """One row per request, with what its answer says. Requests that no run needs have a null `page_index`."""
     members = ["total_count: bigint", "paging: struct<isLast: boolean>"]
-    record_count = F.lit(None).cast("int")
     if count_records:
         members += sorted({f"{dataset.records_key}: array<string>" for dataset in DATASETS})
-        record_count = F.array_size(per_source(lambda dataset: F.col("answer")[dataset.records_key]))
+
+    def record_count(answer: Column) -> Column:
+        return F.array_size(per_source(lambda dataset: answer[dataset.records_key])) if count_records else F.lit(0)
+
+    def is_whole(answer: Column) -> Column:
+        return (F.isnotnull(answer.total_count) | F.isnotnull(answer.paging.isLast)) & F.isnotnull(record_count(answer))
+
     year, first_year = F.col("query_year"), per_source(lambda dataset: dataset.first_year)
     attempts = (
         spread(responses, "response_id")
@@ -132,7 +137,7 @@ def _requests(responses: DataFrame, count_records: bool) -> DataFrame:
     body = F.when((F.col("http_status") == 200) & F.isnotnull("page_index"), F.col("body"))
     answer_id = F.when(F.isnotnull("answer"), F.col("response_id"))
     return (
-        with_parsed(attempts, "answer", body, f"struct<{', '.join(members)}>")
+        with_parsed(attempts, "answer", body, f"struct<{', '.join(members)}>", is_whole)
         .groupBy(*RUN_YEAR, "page_index")
         .agg(
             F.count("*").alias("attempts"),
@@ -140,7 +145,7 @@ def _requests(responses: DataFrame, count_records: bool) -> DataFrame:
             F.min(answer_id).alias("answer_id"),
             F.min_by("answer.total_count", answer_id).alias("total_count"),
             F.min_by("answer.paging.isLast", answer_id).alias("is_last"),
-            F.min_by(record_count, answer_id).alias("record_count"),
+            F.min_by(record_count(F.col("answer")), answer_id).alias("record_count"),
         )
     )
 

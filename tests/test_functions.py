@@ -29,7 +29,7 @@ def evaluate(spark, column, values, kind="string") -> list:
 def test_json_is_exactly_one_value(spark):
     valid = ["{}", ' {"a": [1]}\n', "[]", "7", '"x"', "null", "true", "[{}]"]
     invalid = [None, "", " ", "{", "{}{}", "{} {}", "{},{}", "{},", "{}]", "{'a': 1}", '{"a": NaN}', "07", "1,null"]
-    invalid += ["{},null]", '{"a": "\t"}', '{"a": 1,}', '{"a": "\\x"}']
+    invalid += ["{},null]", "{}}", '{},"a":null}', '{},"":{}', '{"a": "\t"}', '{"a": 1,}', '{"a": "\\x"}']
     assert evaluate(spark, is_json("x"), valid + invalid) == [True] * len(valid) + [False] * len(invalid)
     assert evaluate(spark, is_object("x"), valid + invalid) == [True] * 2 + [False] * (len(valid + invalid) - 2)
 

@@ -49,6 +49,8 @@ def test_real_files_are_loaded_or_rejected(spark, landing, warehouse, store):
     refused = rows(store.history().where("outcome = 'rejected'"), "file_path")
     assert refused == [(f"raw/offers/current/{name}",) for name in rejected]
     assert set(rows(store.records(OFFERS), "source_file")) == {("raw/offers/current/é 1%.json",)}
+    strays = jobs.landed_file_listing(spark, "unused", landing).where("NOT is_eligible")
+    assert rows(strays, "file_path", "size_bytes") == [("raw/offers/current/a.JSON", 3)]
 
 
 @pytest.mark.parametrize("step", [(Table, "write"), (raw_store, "move")], ids=["before history", "after history"])
@@ -65,10 +67,12 @@ def test_a_restart_loses_and_repeats_nothing(spark, landing, warehouse, store, s
 def test_an_overwritten_file_is_a_new_snapshot_for_the_models(spark, empty, landing, warehouse, store):
     land(landing, "offers/current/a.json", [offer(offers=1)])
     jobs.ingest_folder(spark, landing, warehouse)
+    store.register(OFFERS)
     land(landing, "offers/current/a.json", [offer(offers=2)], day=date(2025, 3, 2))
     jobs.ingest_backfill(spark, empty, warehouse, landing)
     assert rows(store.records(OFFERS), "snapshot_date") == [(date(2025, 2, 1),), (date(2025, 3, 1),)]
     assert rows(stg_offers(spark, store.data_dir), OFFERS.measure) == [(2,)]
+    assert rows(spark.sql(f"SELECT raw_data:{OFFERS.measure}::int FROM RAW.offers_raw")) == [(1,), (2,)]
 
 
 def test_notices_load_a_file_once_across_batches(spark, inputs, warehouse):

@@ -15,7 +15,7 @@ def test_the_snapshot_reaches_the_scan_and_each_record_is_parsed_once(spark, sam
     plan = final_plan(Models.over(spark, sample).claimant_series)
     assert "EqualTo(snapshot_date," in plan
     assert "source_file" not in plan and "loaded_at" not in plan
-    assert len(re.findall("from_json", plan)) == 1
+    assert len(re.findall(r"from_json\(\S*annee_mois", plan)) == 1
 
 
 @pytest.mark.parametrize("name", ["mart_monthly_evolution", "rate_map_classes", "most_strained_territories"])

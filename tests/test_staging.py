@@ -2,12 +2,13 @@
 
 import json
 from datetime import date
+from itertools import product
 
 import pytest
 
-from bassin.datasets import BENEFITS
+from bassin.datasets import BENEFITS, POPULATION
 from bassin.models import jobs
-from bassin.models.staging import type_records
+from bassin.models.staging import PARSED, parse_records, type_records
 from bassin.operators.frames import small_frame
 from bassin.storage.warehouse import STAGING, Warehouse
 from tests.support import DECEMBER, benefit, census, offer, rows
@@ -44,6 +45,23 @@ def test_a_record_that_is_no_object_keeps_its_row_without_any_field(spark, input
     assert rows(jobs.stg_benefits(spark, inputs.dir), *BENEFITS.columns) == [(None,) * 20] * 6
 
 
+@pytest.mark.parametrize(("dataset", "record"), [(BENEFITS, benefit(aj_moy=1.5, fdd="2")), (POPULATION, census())])
+def test_no_slip_of_one_character_is_judged_differently_than_by_python(spark, dataset, record):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    whole = json.dumps(record)
+    texts = {whole[:place] for place in range(len(whole))} | {
+        whole[:place] + slip + whole[place + lost :]
+        for place, slip, lost in product(range(len(whole) + 1), ["", *'"\\{}[],:\t x0'], (0, 1))
+    }
+    parsed = parse_records(small_frame(spark, zip(texts), "raw_data string"), dataset)
+    assert set(rows(parsed.dropna(subset=PARSED), "raw_data")) ^ set(zip(filter(is_object, texts))) == set()
+
+
 def test_only_the_newest_snapshot_is_staged_whenever_it_arrived(spark, inputs):
     inputs.raw("offers", offer(offers=1), offer(offers=1))
     inputs.raw("offers", offer(offers=2), snapshot=DECEMBER, hours_late=2000)
