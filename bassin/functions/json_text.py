@@ -33,9 +33,9 @@ def with_parsed(
     A member of another JSON type is null, except that a string member takes any value as its text.
     `is_whole` tells that a parsed object has all the members expected of it, and needs no second check.
     """
-    parsed = F.transform(F.array(_parse_framed(text, schema)), _content)
-    confirmed = F.filter(parsed, lambda value: F.isnull(value) | is_whole(value) | is_object(text))
-    return with_column_once(rows, name, F.get(confirmed, 0))
+    framed, value = with_column_once(rows, "_frame", _parse_framed(text, schema)), _content("_frame")
+    is_valid = _is_intact("_frame") & (is_whole(value) | F.isnotnull(F.json_object_keys(text)))
+    return with_column_once(framed, name, F.when(is_valid, value)).drop("_frame")
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -45,7 +45,8 @@ def is_json(text: ColumnOrName) -> Column:
 
 def is_object(text: ColumnOrName) -> Column:
     """Whether the text is exactly one JSON object."""
-    return F.exists(F.array(_parse_framed(text, "struct<_: string>")), lambda frame: F.isnotnull(_content(frame)))
+    parsed_once = F.array(_parse_framed(text, "struct<_: string>"))
+    return F.exists(parsed_once, lambda frame: _is_intact(frame) & F.isnotnull(_content(frame)))
 
 
 def elements_as_json(elements: Column, text: Column, member: str | None = None) -> Column:
@@ -86,8 +87,8 @@ def _is_intact(frame: ColumnOrName) -> Column:
     return F.get(F.map_keys(frame), 1).eqNullSafe(_BOUNDARY)
 
 
-def _content(frame: Column) -> Column:
-    return F.when(_is_intact(frame), frame[""])
+def _content(frame: ColumnOrName) -> Column:
+    return F.get(F.map_values(frame), 0)
 
 
 def _mark_strings(text: Column) -> Column:

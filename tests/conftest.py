@@ -12,7 +12,8 @@ from tests.support import Inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # A failed task gets a second try, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             # On tables this small, the JVM's optimising compiler costs more than it saves.

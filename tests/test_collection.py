@@ -11,6 +11,7 @@ from bassin.sources import jobs
 from bassin.sources.collection import collect
 from bassin.sources.landing import Landing
 from bassin.sources.services import LiveService, RecordedService, Request, Scope, url_fetcher
+from bassin.storage.folder import Folder
 from bassin.storage.table import Table
 from tests.support import APRIL, JUNE, MAY, benefit, census, files_under, offer, rows, stopping_at
 
@@ -88,6 +89,26 @@ def test_a_rerun_after_a_stop_lands_each_record_once(spark, inputs, landing):
     assert landed(landing) == {**archived, "current/offers_01.json": [offer(offers=2)]}
 
 
+def test_a_task_that_is_lost_while_moving_snapshots_is_simply_retried(spark, inputs, landing, tmp_path, monkeypatch):
+    move, marker = Folder.move, tmp_path / "lost"
+
+    def move_and_get_lost_once(folder: Folder, source: str, target: str) -> None:
+        move(folder, source, target)
+        if "/archive/" in target and not marker.exists():
+            marker.touch()
+            raise OSError("lost for the test")
+
+    monkeypatch.setattr(Folder, "move", move_and_get_lost_once)
+    inputs.complete_run("offers", offer(offers=1), run=APRIL)
+    inputs.complete_run("offers", offer(offers=2), run=MAY)
+    jobs.collect_offers(spark, inputs.dir, landing=landing)
+    assert marker.exists()
+    assert landed(landing) == {
+        "archive/offers_01_202505.json": [offer(offers=1)],
+        "current/offers_01.json": [offer(offers=2)],
+    }
+
+
 def test_endless_pages_are_kept_up_to_the_limit_with_a_warning(spark, inputs, caplog):
     page = {"observations": [census()], "paging": {"isLast": False}}
     inputs.responses("population", *((number, page) for number in range(1, 503)))
