@@ -26,6 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in the performance settings that the session has left unset. One that it has set is never changed."""
     tasks = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
@@ -42,6 +46,9 @@ def apply_defaults(spark: SparkSession) -> None:
         # The JVM compiles no longer method. Typing many fields can fuse into one, which then runs three times slower.
         "spark.sql.codegen.hugeMethodLimit": 8000,
     }
+    if is_single_machine(spark):
+        # Each partition of a stateful stream commits files of its own, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = tasks
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)

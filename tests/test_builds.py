@@ -4,7 +4,7 @@ import pytest
 
 from bassin.catalogue import all_jobs
 from bassin.cli import main
-from bassin.datasets import OFFERS
+from bassin.datasets import DATASETS, OFFERS
 from bassin.ingestion.raw_store import RawStore
 from bassin.models.lineage import MODELS, register_all
 from bassin.plans import jobs
@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     benefit,
     census,
+    duck,
     files_under,
     jobseeker,
     offer,
@@ -95,6 +96,22 @@ def test_a_replay_gates_each_day_and_keeps_the_last_sound_marts(spark, inputs, w
     assert "build of 2025-01-01: checks failed on unemployment_rate" in caplog.text
 
 
+def test_a_replay_equals_ungated_builds_of_each_day_with_the_gate_applied_by_hand(spark, awkward, tmp_path):
+    expected = []
+    for day in (NOVEMBER, DECEMBER, JANUARY):
+        then, status = Inputs(tmp_path / str(day)), {}
+        for table in (dataset.raw_table for dataset in DATASETS):
+            then.add(table, rows(duck(awkward, f"SELECT * FROM {table} WHERE snapshot_date <= '{day}'")))
+        ungated = duck(then.dir, "SELECT model, row_count, failed_checks FROM full_refresh")
+        figures = {model: rest for model, *rest in rows(ungated)}
+        for name, model in MODELS.items():
+            is_due = all(status[parent] == "passed" for parent in model.parents)
+            row_count, failed_checks = figures[name] if is_due else (None, None)
+            status[name] = "skipped" if not is_due else "failed" if failed_checks else "passed"
+            expected.append((day, name, status[name], row_count, failed_checks))
+    assert rows(jobs.gated_build_replay(spark, awkward)) == sorted(expected)
+
+
 def test_a_first_load_restarts_at_any_stage_without_loading_twice(spark, inputs, landing, warehouse):
     for source, record in (("benefits", benefit()), ("offers", offer()), ("population", census())):
         inputs.complete_run(source, record)

@@ -12,7 +12,7 @@ from bassin.learning.forecast import forecast_claimants
 from bassin.learning.typology import typology
 from bassin.operators.frames import small_frame
 from bassin.vocabulary import RATE
-from tests.support import assert_same, benefit, jobseeker, month_name, offer, rows
+from tests.support import assert_same, benefit, duck, jobseeker, month_name, offer, rows
 
 MONTHS = [date(2021 + index // 12, index % 12 + 1, 1) for index in range(48)]
 SEASON = 1 + 0.2 * np.sin(np.arange(48) * np.pi / 6)
@@ -22,6 +22,37 @@ def frame(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def test_the_observed_columns_of_the_forecast(spark, awkward):
+    observed = """
+        SELECT * FROM (
+            SELECT code_departement, unnest(range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 MONTH))::DATE
+                       AS annee_mois,
+                   max(nb_alloc) FILTER (annee_mois = '2024-06-01') AS baseline
+            FROM claimant_series WHERE annee_mois <= '2024-06-01'
+            GROUP BY 1 HAVING count(*) >= 24 AND baseline IS NOT NULL
+        ) NATURAL LEFT JOIN (SELECT * RENAME (nb_alloc AS actual) FROM claimant_series)"""
+    assert_same(jobs.claimant_forecast(spark, awkward).drop("forecast"), duck(awkward, observed))
+
+
+def test_the_examples_and_labels_of_the_alert_risk(spark, awkward):
+    examples = f"""
+        SELECT own.code_departement, own.annee_mois, own.{RATE}, later.{RATE} > 12 AS will_alert
+        FROM territory_month_panel own JOIN territory_month_panel later
+          ON later.code_departement = own.code_departement AND later.annee_mois = own.annee_mois + INTERVAL 3 MONTH
+        WHERE year(own.annee_mois) = 2024 AND own.{RATE} IS NOT NULL AND will_alert IS NOT NULL"""
+    assert_same(jobs.alert_risk_model(spark, awkward).drop("probability"), duck(awkward, examples))
+
+
+def test_the_medians_of_the_typology(spark, awkward):
+    medians = f"""
+        SELECT code_departement, median({RATE}) AS median_rate, median(aj_moy) AS median_allowance,
+               median(ln(1000 * nb_offres / population_active)) AS median_log_density
+        FROM territory_month_panel
+        WHERE {RATE} IS NOT NULL AND aj_moy IS NOT NULL AND nb_offres > 0 AND population_active > 0
+        GROUP BY 1"""
+    assert_same(jobs.territory_typology(spark, awkward).drop("cluster_id"), duck(awkward, medians))
+
+
 def test_the_forecast_beats_the_last_value_on_held_out_months(spark, sample):
     held_out = frame(jobs.claimant_forecast(spark, sample)).query("actual > 0")
     errors = held_out[["forecast", "baseline"]].div(held_out.actual, axis=0).sub(1).abs().median()
