@@ -6,7 +6,7 @@ from posixpath import dirname
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 _RENAMES_FOLDERS = ("local", "hdfs")
 
@@ -20,10 +20,14 @@ class Folder:
     def create(self, path: str) -> None:
         self._files.create_dir(f"{self._root}/{path}")
 
+    def open(self, path: str) -> NativeFile:
+        """A file that can be read at any place."""
+        return self._files.open_input_file(f"{self._root}/{path}")
+
     def read(self, path: str) -> str | None:
         """The text of a small file, or None if it does not exist."""
         try:
-            with self._files.open_input_file(f"{self._root}/{path}") as file:
+            with self.open(path) as file:
                 return file.read().decode()
         except FileNotFoundError:
             return None
