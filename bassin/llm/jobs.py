@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from bassin.llm.byte_pairs import BytePairCodec
 from bassin.llm.classifier import NeighbourVote
 from bassin.llm.context_mixing import ContextMixer
+from bassin.llm.line_dedup import without_duplicate_lines
 from bassin.llm.main_text import with_main_text
+from bassin.llm.near_duplicates import WordSketches, near_duplicate_components
 from bassin.llm.packing import cut_into_pieces, pack
 from bassin.llm.repetition import with_repetition_verdict
 from bassin.llm.token_files import ShardFormat, TokenFiles
 from bassin.llm.tokenizing import id_count, tokenizer_file, with_token_ids
 from bassin.llm.unigram import UnigramModel
+from bassin.llm.vector_index import VectorIndex
 from bassin.sources.tables import table_location
 from bassin.storage.scratch import scratch_folder
 
@@ -70,6 +73,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_main_text(read(spark, data_dir, "pages", "page_id", "url", "html")).drop("html")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 85 percent alike, and mark one of each group."""
+    return near_duplicate_components(read(spark, data_dir, "documents"), WordSketches(threshold=0.85))
+
+
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much every document repeats itself, and tell whether it is fit to keep."""
     return with_repetition_verdict(read(spark, data_dir, "documents", "doc_id", "text")).select(
@@ -86,6 +94,12 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest to each one whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, having learnt from the labels of three quarters of them."""
     scored = quality_model(spark, data_dir).score(read(spark, data_dir, "documents", "doc_id", "text"))
@@ -108,6 +122,11 @@ def token_file_index(
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the lines that an earlier line of the corpus equals or resembles."""
+    return without_duplicate_lines(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give the digests of both results."""
     codec = BytePairCodec(spark, tokenizer_file(RANKS, tokenizer_dir))
