@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bassin.operators.frames import unused_name
+
 # At most this many narrow rows, some tens of megabytes, are ever broadcast on purpose.
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -19,9 +21,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     later step relies on. Joining on a struct of the keys guarantees that, even where a side was
     just aggregated by the same keys.
     """
-    key = F.struct(*keys).alias("_key")
+    name = unused_name(facts, "_key")
+    key = F.struct(*keys).alias(name)
     values = [column for column in dimension.columns if column not in keys]
-    return facts.select("*", key).join(dimension.select(key, *values), "_key", how).drop("_key")
+    return facts.select("*", key).join(dimension.select(key, *values), name, how).drop(name)
 
 
 def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

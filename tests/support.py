@@ -131,10 +131,9 @@ class Inputs:
 def duck(data_dir: str, query: str) -> pa.Table:
     """The result of a query that may read the input tables and the plain SQL statements."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(expand(query)).to_arrow_table()
 
 
