@@ -8,11 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.llm.batches import flat_bytes, odd_constants, offsets_of, scrambled, text_of, unused_name
+from bassin.llm.batches import flat_bytes, odd_constants, offsets_of, scrambled, text_of
 from bassin.llm.shingling import ShingleSimilarity
 from bassin.llm.similarity_classes import Tiling, similarity_classes
 from bassin.llm.steps import stored
-from bassin.operators.frames import with_column_once
+from bassin.operators.frames import unused_name, with_column_once
 from bassin.operators.joins import lookup
 
 

@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bassin.llm.batches import coded_words, hashes_of, odd_constants, scrambled, text_of, unused_name, with_measures
+from bassin.llm.batches import coded_words, hashes_of, odd_constants, scrambled, text_of, with_measures
 from bassin.llm.shingling import ShingleSimilarity, distinct_rows
 from bassin.llm.similarity_classes import Tiling, fingerprint, similarity_classes
 from bassin.llm.steps import stored
+from bassin.operators.frames import unused_name
 from bassin.operators.joins import lookup
 
 _UNFILLED = np.iinfo(np.uint64).max

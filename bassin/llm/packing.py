@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from bassin.llm.batches import unused_name
 from bassin.llm.steps import stored
 from bassin.llm.tokenizing import ID, id_count
+from bassin.operators.frames import unused_name
 
 RESIDUAL_NORM, DOT_PRODUCT = "residual_norm", "dot_product"
 
@@ -79,24 +79,22 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), pool_size: int = 40
     sequences the one opened first is taken. A repeated row is packed each time. A piece whose
     `length` is null, negative or beyond the capacity gets a sequence of its own.
     """
-    row, pool = unused_name(pieces, "row"), unused_name(pieces, "pool")
-    pieces = pieces.drop("sequence_id", "offset")
-    numbered = stored(pieces.withColumn(row, F.monotonically_increasing_id()))
+    boxed = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece"))
+    numbered = stored(boxed.withColumn("row", F.monotonically_increasing_id()))
     n_pools = max(1, ceil(numbered.count() / pool_size))
 
     def pack_pool(rows: pa.Table) -> pa.Table:
-        numbers = rows[row].to_numpy()
+        numbers = rows["row"].to_numpy()
         lengths = rows["length"].fill_null(-1).to_numpy().astype(np.int64)
         order = np.lexsort((numbers, -lengths))
         sequence_ids, offsets = np.empty((2, len(order)), np.int64)
         openers, offsets[order] = best_fit(lengths[order], capacity)
         sequence_ids[order] = numbers[order][openers]
-        placed = rows.drop_columns([row, pool]).append_column("sequence_id", pa.array(sequence_ids))
-        return placed.append_column("offset", pa.array(offsets))
+        return pa.table({"piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType(numbered.drop(row).schema.fields).add("sequence_id", LongType()).add("offset", LongType())
-    pooled = numbered.withColumn(pool, F.pmod(F.xxhash64(row), F.lit(n_pools)))
-    return pooled.groupBy(pool).applyInArrow(pack_pool, schema)
+    schema = StructType([numbered.schema["piece"]]).add("sequence_id", LongType()).add("offset", LongType())
+    pools = numbered.withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(n_pools))).groupBy("pool")
+    return pools.applyInArrow(pack_pool, schema).select("piece.*", "sequence_id", "offset")
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

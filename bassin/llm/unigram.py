@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.llm.batches import coded_words, offsets_of, owners_of, row_sums, slices, text_of, unused_name, with_measures
+from bassin.llm.batches import coded_words, offsets_of, owners_of, row_sums, slices, text_of, with_measures
 from bassin.llm.steps import stored
+from bassin.operators.frames import unused_name
 from bassin.operators.joins import lookup
 
 # The end token is the empty text, which no word can be.
