@@ -25,6 +25,11 @@ def sum_where(condition: Column, value: ColumnOrName) -> Column:
     return F.sum(F.when(condition, as_column(value)))
 
 
+def wide_sum(value: ColumnOrName) -> Column:
+    """The sum of whole numbers as a decimal, which no stray figure can make overflow."""
+    return F.sum(as_column(value).cast("decimal(28, 0)"))
+
+
 def last_loaded_where(condition: Column, value: ColumnOrName) -> Column:
     """The value of the greatest `record_id` among the rows that meet the condition; null if there is none."""
     return F.max_by(value, F.when(condition, F.col("record_id")))

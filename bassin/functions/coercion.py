@@ -8,29 +8,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bassin.datasets import Field, Kind
+from bassin.functions.json_text import member_as_written
 
 PARSED_AS = {Kind.TEXT: "string", Kind.MONTH: "string", Kind.DECIMAL: "double", Kind.WHOLE: "double"}
 
 _PLAIN_NUMBER = r"r'^-?\d+(\.\d+)?\z'"
 
-# `value` is the field as parsed, and `text` is the field read again as text.
+# `value` is the field as parsed. Read again, it is `quoted` if it is a string, and `text` as it was written.
 _RULES = {
-    Kind.TEXT: "if({value} = '', NULL, {value})",
+    Kind.TEXT: """
+        CASE WHEN contains({value}, '.') OR contains({value}, 'Infinity') THEN {text}
+             WHEN {value} != '' THEN {value} END""",
     Kind.MONTH: """
         CASE WHEN octet_length({value}) = 7 AND substr({value}, 5, 1) = '-' AND {value} >= '0001'
              THEN try_cast({value} || '-01' AS DATE) END""",
     Kind.DECIMAL: """
         CASE WHEN abs({value}) < double('inf') THEN {value}
-             WHEN {text} RLIKE {plain} AND abs(try_cast({text} AS DOUBLE)) < double('inf')
-             THEN try_cast({text} AS DOUBLE) END""",
+             WHEN {quoted} RLIKE {plain} AND abs(try_cast({quoted} AS DOUBLE)) < double('inf')
+             THEN try_cast({quoted} AS DOUBLE) END""",
     Kind.WHOLE: """
-        CASE WHEN abs({value}) < 1e15 THEN bigint(if({value} = rint({value}), {value}, round({value})))
-             WHEN {value} IS NOT NULL OR {text} RLIKE {plain}
+        CASE WHEN abs({value}) < 1e15 AND abs({value} - rint({value})) != 0.5D THEN bigint(rint({value}))
+             WHEN {value} IS NOT NULL OR {quoted} RLIKE {plain}
              THEN try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT) END""",
 }
 
 
 def coerce(field: Field, parsed: str, record: str) -> Column:
     """The typed field. Column `record` has the JSON text, and column `parsed` its struct or null if it is invalid."""
-    text = f"get_json_object(if({parsed} IS NULL, NULL, {record}), '$.{field.path}')"
-    return F.expr(_RULES[field.kind].format(value=f"{parsed}.{field.path}", text=text, plain=_PLAIN_NUMBER))
+    valid = f"if({parsed} IS NULL, NULL, {record})"
+    texts = {"text": member_as_written(valid, field.path), "quoted": f"get_json_object({valid}, '$.{field.path}')"}
+    return F.expr(_RULES[field.kind].format(value=f"{parsed}.{field.path}", plain=_PLAIN_NUMBER, **texts))

@@ -1,4 +1,4 @@
-"""Strict handling of JSON text. Three habits of Spark's JSON parser have to be worked around.
+"""Strict handling of JSON text. Four habits of Spark's JSON parser have to be worked around.
 
 It stops after the first value and ignores what follows, so two glued records would pass for one.
 A text is therefore *framed* as `{"": <text>, "<boundary>": null}`, and is one JSON value if the
@@ -10,6 +10,9 @@ is then null, so a text with a null member is checked once more without asking f
 Asked for a value as text, it drops the quotes of a string, so "7" and 7 look the same. Where that
 matters, strings are *marked* first by a space after every quote: they then all begin with a space,
 which no other value does.
+
+It passes a number with a fraction or an exponent through a double, which changes its spelling and
+may lose digits. Such numbers are therefore *kept* inside strings while a text is taken apart.
 """
 
 from collections.abc import Callable, Iterable
@@ -18,12 +21,20 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.functions.columns import ColumnOrName
+from bassin.functions.columns import ColumnOrName, sql_literal
 from bassin.operators.frames import with_column_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BOUNDARY = token_hex(8)
 
+# From the end of the last match: all that is no such number, whole strings included, and then the number.
+_NEXT_DECIMAL = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+_NUMBER_START, _NUMBER_END = f'"<{_BOUNDARY}', f'>{_BOUNDARY}"'
+_KEPT_DECIMAL = f"$1{_NUMBER_START}$2{_NUMBER_END}"
+
 
 def with_parsed(
     rows: DataFrame, name: str, text: ColumnOrName, schema: str, is_whole: Callable[[Column], Column] = F.isnotnull
@@ -73,6 +84,22 @@ def without_keys(element: Column, keys: Iterable[str]) -> Column:
     return F.when(element.startswith("{"), F.concat(F.lit("{"), unmarked, F.lit("}"))).otherwise(element)
 
 
+def numbers_kept(text: ColumnOrName) -> Column:
+    """The text with its decimal numbers inside strings. It is valid JSON exactly if it was before."""
+    return F.regexp_replace(text, _NEXT_DECIMAL, _KEPT_DECIMAL)
+
+
+def numbers_restored(text: Column) -> Column:
+    """Any JSON text cut out of `numbers_kept`, with its numbers as they were written."""
+    return F.replace(F.replace(text, F.lit(_NUMBER_START)), F.lit(_NUMBER_END))
+
+
+def member_as_written(text: str, path: str) -> str:
+    """SQL for the content of a string member of `text`, or the JSON of any other with its numbers as written."""
+    kept = f"regexp_replace({text}, {sql_literal(_NEXT_DECIMAL)}, {sql_literal(_KEPT_DECIMAL)})"
+    return f"""regexp_replace(get_json_object({kept}, '$.{path}'), '"?<{_BOUNDARY}|>{_BOUNDARY}"?', '')"""
+
+
 def key_count(text: ColumnOrName) -> Column:
     """The number of outer keys of a valid JSON value, null unless it is an object."""
     return F.array_size(F.array_distinct(F.json_object_keys(text)))

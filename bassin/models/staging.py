@@ -12,10 +12,11 @@ from operator import and_, getitem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.datasets import Dataset, Kind
+from bassin.datasets import DATASETS, Dataset, Kind
 from bassin.functions.coercion import PARSED_AS, coerce
 from bassin.functions.columns import ColumnOrName, first_that_holds
 from bassin.functions.json_text import with_parsed
+from bassin.operators.frames import union_all
 from bassin.operators.parallelism import spread
 
 PARSED = "_record"
@@ -47,6 +48,22 @@ def type_records(
     )
 
 
+def headlines(records: DataFrame, dataset: Dataset, carry: Sequence[str]) -> DataFrame:
+    """Each record's period as written, its area and its main figure, under names that all sources share."""
+    shown = dataset.only(dataset.period, dataset.area, dataset.measure).with_text_periods()
+    return type_records(records, shown, carry).select(
+        *carry,
+        F.col(dataset.period).alias("period_text"),
+        F.col(dataset.area).alias("area_text"),
+        F.col(dataset.measure).cast("double").alias("main_value"),
+    )
+
+
+def mixed_headlines(records: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The `headlines` of records of any `source_name`."""
+    return union_all(headlines(records.where(F.col("source_name") == each.name), each, carry) for each in DATASETS)
+
+
 def mentioning(raw: DataFrame, values: Iterable[str]) -> DataFrame:
     """The records that may have one of the text values, found without parsing them.
 

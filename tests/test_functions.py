@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from bassin.functions import periods
 from bassin.functions.arithmetic import array_median, percent_change, ratio
 from bassin.functions.columns import sql_literal
-from bassin.functions.json_text import elements_as_json, is_json, is_object, key_count, with_parsed, without_keys
+from bassin.functions.json_text import (
+    elements_as_json,
+    is_json,
+    is_object,
+    key_count,
+    numbers_kept,
+    numbers_restored,
+    with_parsed,
+    without_keys,
+)
 from bassin.operators.frames import small_frame
 
 TRICKY_TEXT = st.text('ab é"\\{}[]:,\n😀', max_size=5) | st.sampled_from(["drop", " drop", '{"a":1}', "null", "7"])
@@ -49,6 +58,14 @@ def test_array_elements_survive_being_cut_out(spark, values):
         ]
 
 
+def test_keeping_numbers_mends_no_invalid_text_and_is_undone_exactly(spark):
+    valid = ["1.5", '[-0.0e-0, "1.5\\\\", 2E+3, true, "\\"7.0"]', '{"1.5": 1.5 }']
+    valid.append(json.dumps(["x\n" * 99_999, *[1] * 99_999, 0.5]))
+    invalid = ["{1.5: 2}", "[01.5]", "[1.]", "[1.5.5]", "[1e]", "[-.5]", "[1.5 2.5]", '["a" 1.5]', '["1.5]']
+    assert evaluate(spark, is_json(numbers_kept("x")), valid + invalid) == [True] * len(valid) + [False] * len(invalid)
+    assert evaluate(spark, numbers_restored(numbers_kept("x")), valid + invalid) == valid + invalid
+
+
 def test_only_objects_have_keys(spark):
     assert evaluate(spark, key_count("x"), ['{"a": {"b": 1}, "c": null}', "{}", "[1]", '"a"']) == [2, 0, None, None]
 

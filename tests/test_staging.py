@@ -17,12 +17,17 @@ from tests.support import DECEMBER, benefit, census, offer, rows
 TYPED = {
     "nb_alloc": {
         **{"12": 12, "2.5": 3, "-2.5": -3, "2.49": 2, "1e3": 1000, '"12"': 12, '"-0.5"': -1, '"007"': 7},
+        **{"2.49999999999999999": 2, "-0.50000000000000001": -1, "25e-1": 3, "3.5": 4, "2.51": 3},
         **{"9007199254740993": 9007199254740993, '"9223372036854775807"': 2**63 - 1},
         **dict.fromkeys(["1e30", "9223372036854775808", "true", "[1]", "{}", "null", '""', '"1e3"', '"+4"', '" 4"']),
         **dict.fromkeys(['"n.d."', '"<5"', '"1 250"', '"37,5"', '"5."', '".5"', '"NaN"', '"12\\n"']),
     },
     "aj_moy": {"35.64": 35.64, "7": 7.0, '"-1.25"': -1.25, "1E2": 100.0, '"Infinity"': None, "1e999": None},
     "code_departement": {'"02A"': "02A", "7": "7", '" é "': " é ", '"\\u00e9"': "é", "true": "true", '""': None},
+    "departement": {
+        **{number: number for number in ("12345678.5", "1.10", "1e999", "-0.12345678901234567890")},
+        **{'"St. 1.10 \\"e\\""': 'St. 1.10 "e"', '"Infinity"': "Infinity", '[1.10, "2.0"]': '[1.10,"2.0"]'},
+    },
     "annee_mois": {
         '"2023-04"': date(2023, 4, 1),
         **dict.fromkeys(['"2023-13"', '"2023-00"', '"03/2023"', '"2023-04-15"', '"2023-4"', '"2023-4 "', "202304"]),
