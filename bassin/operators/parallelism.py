@@ -8,30 +8,22 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.session import SMALLEST_SPLIT_BYTES, SPLITS_PER_CORE
-from bassin.storage.filesystem import source_bytes
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_CONCURRENT_ACTIONS = 12
-
+# A session setting, unset by default: the number of tasks among which JSON text is dealt before it is parsed.
+PARSING_TASKS_SETTING = "spark.bassin.parsingTasks"
 
-def has_few_splits(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are too small to give every core its share of splits."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return source_bytes(rows) < cores * SPLITS_PER_CORE * SMALLEST_SPLIT_BYTES
+_CONCURRENT_ACTIONS = 12
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Share a small input among all cores before parsing it; a large input is not shuffled.
+    """Rows to be parsed where they are read, unless the session sets `PARSING_TASKS_SETTING`.
 
-    JSON text shrinks some forty times in Parquet, so a file too small to split can still hold
-    seconds of parsing.
+    That shuffle pays only for tables with fewer Parquet row groups than there are cores.
     """
-    if not has_few_splits(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
+    n_tasks = rows.sparkSession.conf.get(PARSING_TASKS_SETTING, None)
+    return rows.repartition(int(n_tasks), unique_key) if n_tasks else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

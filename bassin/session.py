@@ -1,6 +1,7 @@
-"""The Spark settings that suit these jobs. Results do not depend on any of them."""
+"""The Spark settings that suit these jobs. Results do not depend on any of them, and no job leaves one changed."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +13,18 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build has more than the default 100 pieces of generated code, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM compiles no longer method. Typing many fields can fuse into one, which then runs three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording Python call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # JSON text shrinks some forty times in Parquet, so even a small split holds seconds of parsing.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A row may be a whole file of a megabyte, and the default batch of 4,096 such rows does not fit a column.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A partitioned write with so few partitions need not sort its records first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-SMALLEST_SPLIT_BYTES = 512 << 10
-SPLITS_PER_CORE = 4
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without `master`, the one given to spark-submit applies."""
@@ -30,25 +36,14 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the performance settings that the session has left unset. One that it has set is never changed."""
-    tasks = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
-    defaults = {
-        # A snapshot fills only a stretch of a raw table, so with one split per core a few would parse everything.
-        "spark.sql.files.minPartitionNum": tasks,
-        "spark.sql.files.openCostInBytes": SMALLEST_SPLIT_BYTES,
-        # A row may be a whole file of a megabyte, and the default batch of 4,096 such rows does not fit a column.
-        "spark.sql.parquet.columnarReaderBatchSize": 512,
-        # Spark would list each of up to 10,000 landed files in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        # A partitioned write with so few partitions need not sort its records first.
-        "spark.sql.maxConcurrentOutputFileWriters": 8,
-        # The JVM compiles no longer method. Typing many fields can fuse into one, which then runs three times slower.
-        "spark.sql.codegen.hugeMethodLimit": 8000,
-    }
-    if is_single_machine(spark):
-        # Each partition of a stateful stream commits files of its own, and adaptive execution cannot merge them.
-        defaults["spark.sql.shuffle.partitions"] = tasks
-    for setting, value in defaults.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+@contextmanager
+def by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of the block, unless the session has set it."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

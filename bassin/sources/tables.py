@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bassin.datasets import DATASETS, Dataset
 from bassin.operators.frames import union_labelled
-from bassin.operators.parallelism import concurrently, has_few_splits
-from bassin.session import apply_defaults
+from bassin.operators.parallelism import concurrently, spread
 from bassin.storage.filesystem import glob, is_folder
 
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
@@ -27,6 +26,7 @@ NOTICE_SCHEMA = (
 SCHEMAS = {
     **{dataset.raw_table: RAW_SCHEMA for dataset in DATASETS},
     "api_responses": RESPONSE_SCHEMA,
+    "api_later_responses": RESPONSE_SCHEMA,
     "landed_files": FILE_SCHEMA,
     "file_notices": NOTICE_SCHEMA,
 }
@@ -50,7 +50,6 @@ def has_raw_tables(spark: SparkSession, data_dir: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    apply_defaults(spark)
     return spark.read.schema(_stored_schema(name)).parquet(table_location(data_dir, name)).drop(LOAD)
 
 
@@ -67,7 +66,6 @@ def for_each_source(spark: SparkSession, job: Callable[[Dataset], DataFrame]) ->
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table as a stream of the files that it has and that are added to it."""
-    apply_defaults(spark)
     location = table_location(data_dir, name)
     if not is_folder(spark, location):
         # A file stream takes a folder or a pattern, but not the name of a single file.
@@ -79,11 +77,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def stream_raw(
     spark: SparkSession, data_dir: str, dataset: Dataset, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A source's records as they are loaded. A small table is shared among all cores, as a batch job would do."""
-    records = stream_table(spark, data_dir, dataset.raw_table, files_per_batch)
-    if has_few_splits(read_raw(spark, data_dir, dataset)):
-        return records.repartition(spark.sparkContext.defaultParallelism, "record_id")
-    return records
+    """A source's records as they are loaded."""
+    return spread(stream_table(spark, data_dir, dataset.raw_table, files_per_batch), "record_id")
 
 
 def _stored_schema(name: str) -> str:

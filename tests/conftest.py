@@ -32,6 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample tables. TEST_DATA_DIR is the folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests on the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
