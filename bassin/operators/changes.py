@@ -1,12 +1,12 @@
-"""Comparing two states of a keyed table, and bringing the older one up to date."""
+"""Comparing two states of a keyed table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.operators.joins import lookup
-
 
 def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either side, with each side's other columns as the structs `old` and `new`.
@@ -37,7 +37,9 @@ def change_feed(
     )
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored` after a change feed. Applying the same feed again changes nothing."""
-    untouched = lookup(stored, changes.select(*keys), keys, "left_anti")
-    return untouched.unionByName(changes.where("change_type != 'delete'").select(*stored.columns))
+def differs_in(old: Column, new: Column, exact: Sequence[str], tolerances: Mapping[str, float]) -> Column:
+    """Whether two rows differ in one of the `exact` fields, or in another by more than its tolerance."""
+    differences = [~old[name].eqNullSafe(new[name]) for name in exact]
+    for name, tolerance in tolerances.items():
+        differences += [old[name].isNull() != new[name].isNull(), F.abs(new[name] - old[name]) > tolerance]
+    return reduce(or_, differences)

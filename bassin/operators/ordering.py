@@ -31,13 +31,31 @@ def with_position(rows: DataFrame, name: str, order: Order, within: Sequence[str
     return with_running_total(rows, name, F.lit(1), order, within)
 
 
-def with_previous(rows: DataFrame, name: str, value: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Add the `value` of the group's preceding row, null for its first row."""
+def with_previous(
+    rows: DataFrame, name: str, value: str, order: Order, within: Sequence[str] = (), slice_above: int = 1_000_000
+) -> DataFrame:
+    """Add the `value` of the group's preceding row, null for its first row.
+
+    Only groups of more than `slice_above` rows are sliced. All others take a plain window, which shuffles them once.
+    """
+    grouped = checkpoint(rows).withColumn("_group", _group(within))
+    sizes = grouped.groupBy("_group").count()
+    # There are fewer such groups than millions of rows.
+    large = checkpoint(sizes.where(F.col("count") > slice_above).select("_group"))
+    plain = F.lag(value).over(Window.partitionBy("_group").orderBy(*order)).alias(name)
+    if large.isEmpty():
+        return grouped.select(*rows.columns, plain)
     carry = F.lag("_summary").over(_across_slices())
-    sliced = _with_carry(rows, within, order, summary=F.max_by(value, "_row"), carry=carry)
+    in_large = grouped.join(F.broadcast(large), "_group", "left_semi").drop("_group")
+    sliced = _with_carry(in_large, within, order, summary=F.max_by(value, "_row"), carry=carry)
     in_slice = _in_slice()
     previous = F.when(F.row_number().over(in_slice) == 1, F.col("_carry")).otherwise(F.lag(value).over(in_slice))
-    return sliced.select(*rows.columns, previous.alias(name))
+    in_others = grouped.join(F.broadcast(large), "_group", "left_anti")
+    return in_others.select(*rows.columns, plain).unionByName(sliced.select(*rows.columns, previous.alias(name)))
+
+
+def _group(within: Sequence[str]) -> Column:
+    return F.struct(*within or [F.lit(0)])
 
 
 def _in_slice() -> WindowSpec:
@@ -55,7 +73,7 @@ def _with_carry(rows: DataFrame, within: Sequence[str], order: Order, summary: C
         .sortWithinPartitions(*within, *order)
         .select(
             "*",
-            F.struct(*within or [F.lit(0)]).alias("_group"),
+            _group(within).alias("_group"),
             F.spark_partition_id().alias("_slice"),
             F.monotonically_increasing_id().alias("_row"),
         )

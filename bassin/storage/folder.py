@@ -20,6 +20,14 @@ class Folder:
     def create(self, path: str) -> None:
         self._files.create_dir(f"{self._root}/{path}")
 
+    def status(self, path: str) -> fs.FileInfo:
+        return self._files.get_file_info(f"{self._root}/{path}")
+
+    def entries(self, path: str, recursive: bool) -> list[tuple[str, fs.FileInfo]]:
+        """The path and status of all that lies in a subfolder, hidden names included; nothing if there is none."""
+        selector = fs.FileSelector(f"{self._root}/{path}", allow_not_found=True, recursive=recursive)
+        return [(status.path[len(self._root) + 1 :], status) for status in self._files.get_file_info(selector)]
+
     def open(self, path: str) -> NativeFile:
         """A file that can be read at any place."""
         return self._files.open_input_file(f"{self._root}/{path}")

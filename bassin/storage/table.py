@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bassin.operators.latest import latest
-from bassin.storage.filesystem import glob, is_folder
+from bassin.storage.change_sets import change_set, merging_query
+from bassin.storage.filesystem import glob
 
-FULL, DELTA = "full", "delta"
+FULL, DELTA, CHANGES = "full", "delta", "changes"
 
 
 class Commit(NamedTuple):
-    """One write: a `full` one replaces all before it, a `delta` adds to them."""
+    """One write: a `full` one replaces all before it, a `delta` adds to them, and `changes` amend them."""
 
     version: int
     kind: str
@@ -47,7 +48,6 @@ class Table:
     location: str
     schema: StructType | str | None = None
     file_format: str = "parquet"
-    partition_by: str | None = None
 
     def commits(self) -> list[Commit]:
         """The finished writes that make up the present content, oldest first."""
@@ -71,22 +71,21 @@ class Table:
 
     def read(self, commits: Collection[Commit] | None = None) -> DataFrame:
         """The present content, or only that of `commits`. Later writes do not disturb the result."""
-        folders = [self.folder(commit) for commit in (self.commits() if commits is None else commits)]
+        commits = self.commits() if commits is None else commits
+        folders = [self.folder(commit) for commit in commits]
+        if any(commit.kind == CHANGES for commit in commits):
+            return self.spark.sql(merging_query(self.spark, folders[0], folders[1:]))
         if not folders and self.schema is None:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         return self.spark.read.load(folders, self.file_format, self.schema)
 
-    def read_partition(self, value: object) -> DataFrame:
-        """One partition, as the newest write that has it left it. No other partition is listed or opened."""
-        for commit in reversed(self.commits()):
-            partition = f"{self.folder(commit)}/{self.partition_by}={value}"
-            if is_folder(self.spark, partition):
-                return self.spark.read.load(partition, self.file_format, self.schema, basePath=self.folder(commit))
-        return self.read([])
-
     def replace(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Commit:
         return self.write(clustered(rows, cluster_by), Commit.new(self.next_version(), FULL))
 
+    def amend(self, feed: DataFrame, keys: Sequence[str]) -> Commit:
+        """Apply a change feed to a table that was written whole. No stored file is read or rewritten."""
+        return self.write(change_set(feed, keys), Commit.new(self.next_version(), CHANGES))
+
     def append(self, rows: DataFrame) -> Commit:
         return self.write(rows, Commit.new(self.next_version()))
 
@@ -95,10 +94,11 @@ class Table:
         written = [commit for commit in self._finished() if commit.version == batch_id]
         return written[0] if written else self.write(rows, Commit.new(batch_id))
 
-    def write(self, rows: DataFrame, commit: Commit) -> Commit:
+    def write(self, rows: DataFrame, commit: Commit, partition_by: str | None = None) -> Commit:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self.folder(commit), self.file_format, partitionBy=self.partition_by)
-        self.schema = rows.schema
+        writer.save(self.folder(commit), self.file_format, "append", partition_by)
+        if commit.kind != CHANGES and not partition_by:
+            self.schema = rows.schema
         return commit
 
     def _finished(self) -> list[Commit]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bassin.functions.columns import sql_literal
+from bassin.storage.change_sets import merging_query
 from bassin.storage.filesystem import qualified
 from bassin.storage.scratch import scratch_folder
 from bassin.storage.table import Table
@@ -70,16 +71,26 @@ class Warehouse:
         return table.read([commit]) if self.is_trial else self.register(layer, name)
 
     def register(self, layer: str | None, name: str) -> DataFrame:
-        """Point the catalog at the present content of a table that is replaced as a whole, and return that content."""
-        table, sql_name = self.table(layer, name), self.sql_name(layer, name)
+        """Point the catalog at the present content of a table that is replaced as a whole, and return that content.
+
+        While a table has amendments, the catalog shows it as a view.
+        """
+        table, sql_name, catalog = self.table(layer, name), self.sql_name(layer, name), self.spark.catalog
         commits = table.commits()
-        rows = table.read(commits)
-        folder = sql_literal(table.folder(commits[0]))
+        rows, (base, *amendments) = table.read(commits), map(table.folder, commits)
         self._create_schema(layer)
-        if self.spark.catalog.tableExists(sql_name):
-            self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {folder}")
+        kind = catalog.getTable(sql_name).tableType if catalog.tableExists(sql_name) else None
+        if kind == "EXTERNAL" and not amendments:
+            self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {sql_literal(base)}")
+            return rows
+        if kind in ("EXTERNAL", "VIEW"):
+            # Neither entry owns any file.
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {sql_name}")
+        if amendments:
+            self.replace_view(layer, name, merging_query(self.spark, base, amendments))
         else:
-            self.spark.sql(f"CREATE TABLE {sql_name} ({rows.schema.toDDL()}) USING parquet LOCATION {folder}")
+            columns = rows.schema.toDDL()
+            self.spark.sql(f"CREATE TABLE {sql_name} ({columns}) USING parquet LOCATION {sql_literal(base)}")
         return rows
 
     def replace_view(self, layer: str | None, name: str, query: str) -> DataFrame:

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bassin.operators.changes import apply_changes, change_feed
+from bassin.operators.changes import change_feed
 from bassin.operators.components import component_roots
 from bassin.operators.frames import small_frame
 from bassin.operators.joins import broadcast_if_small, lookup, salted_lookup
 from bassin.operators.neighbours import nearest_neighbours
 from bassin.operators.ordering import with_previous, with_running_total
+from bassin.storage.table import Table
 from tests.support import assert_same, final_plan, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -33,10 +34,11 @@ def skewed(spark):
 def test_sliced_windows_equal_plain_ones(skewed, settings, within):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     window = Window.partitionBy(*within).orderBy("place")
-    assert_same(
-        with_previous(skewed, "result", "value", ["place"], within),
-        skewed.withColumn("result", F.lag("value").over(window)),
-    )
+    for slice_above in (0, 500, 3000):
+        assert_same(
+            with_previous(skewed, "result", "value", ["place"], within, slice_above),
+            skewed.withColumn("result", F.lag("value").over(window)),
+        )
     assert_same(
         with_running_total(skewed, "result", "place", ["place"], within),
         skewed.withColumn("result", F.sum("place").over(window)),
@@ -86,10 +88,13 @@ def test_nearest_neighbours_are_exact_also_among_many_equal_points(spark, count)
         assert distance == pytest.approx(np.sort(distances[int(point)])[rank])
 
 
-def test_a_change_feed_turns_old_into_new_once(spark):
+def test_a_change_feed_turns_old_into_new_once(spark, tmp_path):
     old = small_frame(spark, [(None, 1), ("same", 1), ("gone", 1)], "key string, value int")
     new = small_frame(spark, [(None, None), ("same", 1), ("new", 2)], "key string, value int")
     changes = change_feed(old, new, ["key"], lambda before, after: ~before.eqNullSafe(after))
     assert rows(changes) == [(None, None, "update"), ("gone", 1, "delete"), ("new", 2, "insert")]
-    assert_same(apply_changes(old, changes, ["key"]), new)
-    assert_same(apply_changes(new, changes, ["key"]), new)
+    table = Table(spark, str(tmp_path))
+    table.replace(old)
+    for _ in range(2):
+        table.amend(changes, ["key"])
+        assert_same(table.read(), new)
