@@ -1,26 +1,19 @@
-"""Landed files as rows of (file_id, file_path, landed_at, file_text), and the records in them."""
+"""Which landed files are loaded, and the records in them."""
 
-import gzip
-import zlib
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from bassin.datasets import DATASETS
-from bassin.functions.json_text import elements_as_json, is_json, with_parsed
-from bassin.functions.periods import utc_time
+from bassin.functions.json_text import elements_as_json, is_json, numbers_kept, numbers_restored, with_parsed
+from bassin.ingestion.pieces import ARRAY, LINES
 from bassin.operators.frames import with_column_once
-from bassin.operators.joins import broadcast_if_small
-from bassin.session import apply_defaults
-from bassin.sources.tables import ANY_FILE_AGE
-from bassin.storage.filesystem import glob, qualified
-from bassin.storage.scratch import checkpoint
+from bassin.storage.scratch import materialize
+
+VERSION = ("file_id", "file_path", "landed_at")
 
 _CURRENT_FOLDER = f"^raw/({'|'.join(dataset.name for dataset in DATASETS)})/current/"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_VERSION_PREFIX = r"(?<=/)(-?\d{1,19})~(?=[^/]*$)"
 
 
 def source_name() -> Column:
@@ -38,93 +31,71 @@ def is_eligible() -> Column:
     return in_current_folder() & (path.endswith(".json") | path.endswith(".json.gz"))
 
 
-def read_folder(spark: SparkSession, landing: str) -> DataFrame:
-    """The files, other than hidden ones, that now lie in the current folders of a landing folder.
-
-    A store that keeps every version of a path names them `<version id>~<name>`, and that id is the
-    `file_id`. Any other file is identified by its path, size and modification time.
-    """
-    apply_defaults(spark)
-    root = qualified(spark, landing)
-    return _as_landed(_whole_files(spark.read).load(glob(spark, f"{root}/raw/*/current")), root)
-
-
-def watch_folder(spark: SparkSession, landing: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The JSON files of `read_folder` as a stream: first those that are there, then each new name as it appears."""
-    apply_defaults(spark)
-    root = qualified(spark, landing)
-    reader = _whole_files(spark.readStream).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_landed(reader.load(f"{root}/raw/*/current", pathGlobFilter="*.{json,json.gz}"), root)
-
-
-def with_records(files: DataFrame) -> DataFrame:
-    """Swap each file's text for its `records`, and add its `source_name`, `outcome` and `record_count`.
+def with_records(pieces: DataFrame) -> DataFrame:
+    """Swap the text of each piece of opened files for its `records`, which are null if it is invalid or not eligible.
 
     A file that is one JSON array holds its elements, and any other single value is one record.
     Otherwise each line that is not blank is a record, and one invalid line rejects the file.
     """
     text, elements, white_space = F.col("file_text"), F.col("elements"), F.lit(" \t\r\n")
+    in_array, in_lines = F.col("layout").eqNullSafe(ARRAY), F.col("layout").eqNullSafe(LINES)
     starts_as_array = F.ltrim(text, white_space).startswith("[")
     all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     lines = F.filter(all_lines, lambda line: F.ltrim(line, white_space) != "")
     records = (
-        F.when(~is_eligible(), None)
-        .when(elements.isNotNull(), elements_as_json(elements, text))
-        .when(~starts_as_array & is_json(text), F.array(F.btrim(text, white_space)))
+        F.when(~is_eligible() | (in_array & (F.zeroifnull(F.array_size(elements)) == 0)), None)
+        .when(elements.isNotNull(), F.transform(elements_as_json(elements, F.col("array_text")), numbers_restored))
+        .when(~starts_as_array & ~in_lines & is_json(text), F.array(F.btrim(text, white_space)))
         .when(F.forall(lines, is_json), lines)
     )
-    outcome = F.when(~is_eligible(), "ignored").when(F.isnull("records"), "rejected").otherwise("loaded")
-    arrays = with_parsed(files, "elements", F.when(is_eligible() & starts_as_array, text), "array<string>")
+    array_text = F.when(is_eligible() & starts_as_array & ~in_lines, numbers_kept(text))
+    arrays = with_parsed(with_column_once(pieces, "array_text", array_text), "elements", "array_text", "array<string>")
     return with_column_once(arrays, "records", records).select(
-        *(column for column in files.columns if column != "file_text"),
-        source_name(),
-        outcome.alias("outcome"),
-        "records",
-        F.zeroifnull(F.array_size("records")).cast("bigint").alias("record_count"),
+        *VERSION, source_name(), "piece", "is_gone", "records", F.array_size("records").alias("piece_records")
     )
 
 
-def one_row_per_record(parsed: DataFrame) -> DataFrame:
-    """Each record of each file as `raw_data`, with its `item_number` from 1."""
-    items = parsed.select("*", F.posexplode("records").alias("position", "raw_data"))
-    return items.withColumn("item_number", F.col("position") + 1).drop("position", "records")
-
+def with_file_totals(pieces: DataFrame) -> DataFrame:
+    """Add each file's `outcome` and `record_count`, and the `items_before` each piece. Files that are gone go."""
+    file, count = Window.partitionBy("file_id", "file_path"), F.col("piece_records")
+    is_invalid = F.bool_or(count.isNull()).over(file)
+    totals = {
+        "outcome": F.when(~is_eligible(), "ignored").when(is_invalid, "rejected").otherwise("loaded"),
+        "record_count": F.when(is_invalid, 0).otherwise(F.sum(count).over(file)),
+        "items_before": F.sum(count).over(file.orderBy("piece")) - count,
+        "is_gone": F.bool_or("is_gone").over(file),
+    }
+    return pieces.withColumns(totals).where("NOT is_gone").drop("is_gone")
 
-def live_versions(files: DataFrame) -> DataFrame:
-    """Per path, the `file_id` of the version that landed last. No text is read."""
-    return files.groupBy("file_path").agg(F.max(F.struct("landed_at", "file_id")).file_id.alias("file_id"))
 
+def file_outcomes(pieces: DataFrame) -> DataFrame:
+    """One row per file, with its `outcome` (loaded, rejected or ignored) and `record_count`."""
+    totals = with_file_totals(pieces.drop("records"))
+    return totals.select(*VERSION, "source_name", "outcome", "record_count").distinct()
 
-def only(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The files whose id is in `chosen`. Their text is not shuffled unless very many are chosen."""
-    return files.join(broadcast_if_small(checkpoint(chosen.select("file_id"))), "file_id", "left_semi")
 
+def one_row_per_record(pieces: DataFrame, items_before: Column | int = 0) -> DataFrame:
+    """Each record as `raw_data`, with its `item_number` from 1."""
+    items = pieces.select("*", F.posexplode("records").alias("position", "raw_data"))
+    item_number = (F.col("position") + 1 + items_before).cast("int")
+    return items.withColumn("item_number", item_number).drop("position", "records")
 
-def _whole_files(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    return reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
 
+@dataclass(frozen=True)
+class ParsedFiles:
+    """Opened files, parsed once into the shared folder: a file may be overwritten before a lost task is repeated."""
 
-def _as_landed(files: DataFrame, root: str) -> DataFrame:
-    """The text is null, which rejects the file, if it is damaged gzip or not UTF-8."""
-    path, content = F.substr("path", F.lit(len(root) + 2)), F.col("content")
-    is_packed = path.endswith(".gz")
-    unpacked = F.arrow_udf(_gunzip, "binary")(F.when(is_packed, content))
-    version = F.regexp_extract(path, _VERSION_PREFIX, 1).try_cast("bigint")
-    return files.select(
-        F.coalesce(version, F.xxhash64(path, "length", "modificationTime")).alias("file_id"),
-        F.regexp_replace(path, _VERSION_PREFIX, "").alias("file_path"),
-        utc_time("modificationTime").alias("landed_at"),
-        F.try_validate_utf8(F.when(is_packed, unpacked).otherwise(content).cast("string")).alias("file_text"),
-    )
-
+    pieces: DataFrame
 
-def _gunzip(contents: pa.Array) -> pa.Array:
-    """Spark's own codecs would fail the whole batch at one damaged file."""
+    @classmethod
+    def of(cls, opened: DataFrame) -> "ParsedFiles":
+        return cls(materialize(with_records(opened)))
 
-    def unpack(content: bytes | None) -> bytes | None:
-        try:
-            return None if content is None else gzip.decompress(content)
-        except (OSError, EOFError, zlib.error):
-            return None
+    def totals(self) -> DataFrame:
+        """The pieces `with_file_totals` and without their records, which are therefore not shuffled."""
+        return with_file_totals(self.pieces.drop("records"))
 
-    return pa.array(map(unpack, contents.to_pylist()), pa.binary())
+    def beside_records(self, totals: DataFrame) -> DataFrame:
+        """The rows of `totals` that belong to loaded files, each with its `records` again."""
+        key = ["file_id", "file_path", "piece"]
+        return self.pieces.select(*key, "records").join(totals, key).where("outcome = 'loaded'")

@@ -1,37 +1,45 @@
 """Looking into the landing folder without loading anything."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bassin.datasets import DATASETS, Dataset
+from bassin.datasets import DATASETS
 from bassin.functions.arithmetic import sum_where
+from bassin.functions.columns import choose
 from bassin.functions.periods import period_folder, period_label, seconds_between
 from bassin.ingestion.files import (
-    in_current_folder,
+    file_outcomes,
     is_eligible,
-    live_versions,
     one_row_per_record,
     source_name,
+    with_file_totals,
     with_records,
 )
-from bassin.models.staging import type_records
-from bassin.operators.frames import small_frame, union_all
-from bassin.operators.parallelism import spread
+from bassin.ingestion.landed import LandedFiles
+from bassin.models.staging import mixed_headlines
+from bassin.operators.frames import small_frame
 
-_FILES_OPENED_FIRST = 16
+# A preview opens so many files of a source at a time: few at first, and more while it is still short of records.
+_FEWEST_FILES_OPENED, _MOST_FILES_OPENED = 16, 4096
 
 
-def listing(files: DataFrame) -> DataFrame:
+def live_versions(versions: DataFrame) -> DataFrame:
+    """Per path, the version that landed last."""
+    others = [column for column in versions.columns if column not in ("file_path", "landed_at", "file_id")]
+    newest = F.max(F.struct("landed_at", "file_id", *others)).alias("live")
+    return versions.groupBy("file_path").agg(newest).select("file_path", "live.*")
+
+
+def listing(files: LandedFiles) -> DataFrame:
     """The live version of each path in a current folder. Texts are reduced to size and checksum before the shuffle."""
-    size, checksum = F.octet_length("file_text").cast("bigint"), F.md5("file_text")
-    version = F.struct("landed_at", "file_id", size.alias("size_bytes"), checksum.alias("text_md5"))
+    version = F.struct("landed_at", "file_id", "size_bytes", "text_md5")
     return (
-        files.where(in_current_folder())
-        .select("file_path", version.alias("version"))
+        files.checksums()
         .groupBy("file_path")
-        .agg(F.max("version").alias("live"), F.count("*").alias("versions"))
+        .agg(F.max(version).alias("live"), F.count("*").alias("versions"))
         .select(
             "file_path",
             source_name(),
@@ -45,11 +53,11 @@ def listing(files: DataFrame) -> DataFrame:
     )
 
 
-def load_status(files: DataFrame, notices: DataFrame) -> DataFrame:
+def load_status(files: LandedFiles, notices: DataFrame) -> DataFrame:
     """Per source, the files that notices have brought in or that still wait for one, and the slowest notice."""
     first_notices = notices.groupBy("file_id").agg(F.min("delivered_at").alias("noticed_at"))
-    parsed = with_records(spread(files.where(is_eligible()), "file_id")).drop("records")
-    every_source = small_frame(files.sparkSession, [[dataset.name] for dataset in DATASETS], "source_name string")
+    parsed = file_outcomes(with_records(files.open(files.versions().where(is_eligible()))))
+    every_source = small_frame(notices.sparkSession, [[dataset.name] for dataset in DATASETS], "source_name string")
     outcome, is_noticed = F.col("outcome"), F.isnotnull("noticed_at")
     is_loaded = is_noticed & (outcome == "loaded")
     return (
@@ -67,19 +75,32 @@ def load_status(files: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def preview(files: DataFrame, size: int) -> DataFrame:
+def preview(files: LandedFiles, size: int) -> DataFrame:
     """Period, area and main figure of each source's first `size` records, in the live uncompressed files by path.
 
-    The first few files nearly always hold that many. All files are opened only when they do not.
+    Each source's files are opened in that order, until it has enough records or no more files.
     """
-    plain = files.where(is_eligible() & F.col("file_path").endswith(".json"))
-    live = live_versions(plain)
-    leading = _first_per_source(live.select("*", source_name()), ["file_path"], _FILES_OPENED_FIRST).collect()
-    records = _first_records(with_records(plain.where(F.col("file_id").isin([file.file_id for file in leading]))), size)
-    opened, found = [file.source_name for file in leading], dict(records.groupBy("source_name").count().collect())
-    if any(opened.count(source) == _FILES_OPENED_FIRST and found.get(source, 0) < size for source in opened):
-        records = _first_records(with_records(plain), size, among=live)
-    return union_all(_headline(records, dataset) for dataset in DATASETS)
+    live = live_versions(files.versions().where(is_eligible() & F.col("file_path").endswith(".json")))
+    live, place = live.select("*", source_name()), ["file_path", "item_number", "source_name"]
+    read_up_to, found, step = {dataset.name: "" for dataset in DATASETS}, defaultdict(list), _FEWEST_FILES_OPENED
+    while read_up_to:
+        unread = live.where(F.col("file_path") > choose("source_name", read_up_to))
+        chosen = _first_per_source(unread, ["file_path"], step).toArrow()
+        heads = with_records(files.open(live.sparkSession.createDataFrame(chosen, live.schema)))
+        heads = with_file_totals(heads.withColumn("records", F.slice("records", 1, size))).where("outcome = 'loaded'")
+        records = _first_per_source(one_row_per_record(heads, F.col("items_before")), place, size)
+        for record in sorted(records.select(*place, "raw_data").collect()):
+            found[record.source_name].append(record)
+        last_paths = chosen.group_by("source_name").aggregate([("file_path", "max")]).to_pydict()
+        read_up_to = {
+            source: path
+            for source, path in zip(last_paths["source_name"], last_paths["file_path_max"])
+            if len(found[source]) < size
+        }
+        step = min(4 * step, _MOST_FILES_OPENED)
+    shown = [record for records in found.values() for record in records[:size]]
+    schema = "file_path string, item_number int, source_name string, raw_data string"
+    return mixed_headlines(small_frame(live.sparkSession, shown, schema), carry=place)
 
 
 def period_labels(files: DataFrame, frequencies: Sequence[str]) -> DataFrame:
@@ -95,25 +116,7 @@ def period_labels(files: DataFrame, frequencies: Sequence[str]) -> DataFrame:
     return files.select("file_id", F.inline(F.array(places)))
 
 
-def _first_records(parsed: DataFrame, size: int, among: DataFrame | None = None) -> DataFrame:
-    heads = parsed.withColumn("records", F.slice("records", 1, size))
-    if among is not None:
-        heads = heads.join(among, "file_id", "left_semi")
-    return _first_per_source(one_row_per_record(heads), ["file_path", "item_number"], size)
-
-
 def _first_per_source(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Spark applies the rank limit within each task before the shuffle."""
     rank = F.row_number().over(Window.partitionBy("source_name").orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-
-
-def _headline(records: DataFrame, dataset: Dataset) -> DataFrame:
-    place = ["file_path", "item_number", "source_name"]
-    shown = dataset.only(dataset.period, dataset.area, dataset.measure).with_text_periods()
-    return type_records(records.where(F.col("source_name") == dataset.name), shown, carry=place).select(
-        *place,
-        F.col(dataset.period).alias("period_text"),
-        F.col(dataset.area).alias("area_text"),
-        F.col(dataset.measure).cast("double").alias("main_value"),
-    )

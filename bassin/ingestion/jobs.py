@@ -1,51 +1,108 @@
-"""Load landed files into the raw tables of a `warehouse`, inspect them, and store their records in other layouts."""
+"""Load landed files into the raw tables of a `warehouse`, inspect them, and store their records in other layouts.
+
+The files are those of the `landing` folder, or else the versions in the `landed_files` table of
+`data_dir`. `snapshot_date` states the collection day of files that this library did not collect.
+With an interval `every`, such as "1 minute", a loading job keeps running.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bassin.datasets import Dataset
 from bassin.functions.periods import FREQUENCIES
-from bassin.ingestion import inventory, layouts, streams
-from bassin.ingestion.files import is_eligible, live_versions, only, read_folder, watch_folder, with_records
+from bassin.ingestion import inventory, layouts, status, streams
+from bassin.ingestion.files import ParsedFiles, is_eligible
+from bassin.ingestion.landed import FileFolder, FileTable, LandedFiles
+from bassin.ingestion.load_history import LoadHistory
 from bassin.ingestion.raw_store import RawStore
 from bassin.models.on_demand import Models
 from bassin.models.staging import stage
-from bassin.operators.parallelism import spread
 from bassin.sources.tables import for_each_source, read_raw, read_table, stream_table
+from bassin.storage.scratch import checkpoint
 from bassin.storage.warehouse import RAW, STAGING, Warehouse
 
 
 def ingest_folder(
-    spark: SparkSession, landing: str, warehouse: str | None = None, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    warehouse: str | None = None,
+    every: str | None = None,
+    snapshot_date: date | None = None,
 ) -> DataFrame:
-    """Stream the JSON files of a landing folder into the four raw tables, and return all records loaded."""
-    store = RawStore(Warehouse.at(spark, warehouse))
-    streams.ingest_files(watch_folder(spark, landing), store, every).awaitTermination()
+    """Load each new version of the JSON files in a landing folder into the raw tables, and return all their records."""
+    files, store = FileFolder(spark, landing), RawStore(Warehouse.at(spark, warehouse), snapshot_date)
+    if every:
+        streams.keep_sweeping(files, store, every).awaitTermination()
+    else:
+        streams.sweep(files, store)
     return streams.loaded_records(store)
 
 
 def ingest_on_notice(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    every: str | None = None,
+    landing: str | None = None,
+    snapshot_date: date | None = None,
 ) -> DataFrame:
     """Load each file once when a notice names it, however late or often notices come, and tell what became of it."""
-    store = RawStore(Warehouse.at(spark, warehouse))
-    notices = stream_table(spark, data_dir, "file_notices")
-    streams.ingest_announced(notices, lambda: _landed(spark, data_dir), store, every).awaitTermination()
+    store = RawStore(Warehouse.at(spark, warehouse), snapshot_date)
+    _follow_notices(spark, data_dir, landing, store, every)
     return streams.announced_files(store)
 
 
+def ingest_relanded_files(
+    spark: SparkSession,
+    data_dir: str,
+    landing: str,
+    warehouse: str | None = None,
+    every: str | None = None,
+    closing_sweep: bool = False,
+    snapshot_date: date | None = None,
+) -> DataFrame:
+    """Read what lies at each announced path of a folder whose files are overwritten, and list the versions read.
+
+    A `closing_sweep` then reads the versions that no notice has led to.
+    """
+    store = RawStore(Warehouse.at(spark, warehouse), snapshot_date)
+    _follow_notices(spark, data_dir, landing, store, every)
+    if closing_sweep:
+        streams.sweep(FileFolder(spark, landing), store)
+    return streams.versions_read(store)
+
+
 def ingest_backfill(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    landing: str | None = None,
+    snapshot_date: date | None = None,
 ) -> DataFrame:
     """Load the landed files whose notice never came, which nothing else would pick up."""
-    notices = read_table(spark, data_dir, "file_notices")
-    return streams.backfill(_landed(spark, data_dir, landing), notices, RawStore(Warehouse.at(spark, warehouse)))
+    store = RawStore(Warehouse.at(spark, warehouse), snapshot_date)
+    return streams.backfill(_landed(spark, data_dir, landing), read_table(spark, data_dir, "file_notices"), store)
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each source's loaded, rejected and waiting files, and give its worst notice delay."""
-    return inventory.load_status(_landed(spark, data_dir), read_table(spark, data_dir, "file_notices"))
+    return inventory.load_status(FileTable(spark, data_dir), read_table(spark, data_dir, "file_notices"))
+
+
+def stored_status(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Give a running warehouse's loads and backlog per day and source, from its history and without writing."""
+    return status.daily_status(LoadHistory(spark, Warehouse(spark, warehouse).folder(RAW)))
+
+
+def warehouse_status(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, landing: str | None = None
+) -> DataFrame:
+    """Catch up with the notices, then give the warehouse's loads and backlog per day and source."""
+    store = RawStore(Warehouse.at(spark, warehouse))
+    _follow_notices(spark, data_dir, landing, store)
+    return stored_status(spark, store.warehouse.location)
 
 
 def landed_file_listing(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
@@ -60,16 +117,17 @@ def landed_preview(spark: SparkSession, data_dir: str, size: int = 10, landing:
 
 def period_labels(spark: SparkSession, data_dir: str, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
     """Give each landed file the archive label and the folder that it has at each collection frequency."""
-    return inventory.period_labels(_landed(spark, data_dir), list(frequencies))
+    return inventory.period_labels(FileTable(spark, data_dir).versions(), list(frequencies))
 
 
 def ndjson_export(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Rewrite the live landed files as JSON lines, which can be read in pieces, and count what was written."""
-    files = _landed(spark, data_dir, landing).where(is_eligible())
-    parsed = with_records(spread(only(files, live_versions(files)), "file_id"))
-    return layouts.count_exported(layouts.export_json_lines(parsed, Warehouse.at(spark, warehouse).path(RAW, "ndjson")))
+    files, export = _landed(spark, data_dir, landing), layouts.JsonLinesExport(Warehouse.at(spark, warehouse))
+    live = checkpoint(inventory.live_versions(files.versions().where(is_eligible())))
+    export.replace(ParsedFiles.of(files.open(live)))
+    return export.counts()
 
 
 def raw_to_typed_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -95,6 +153,12 @@ def year_partitioned_offers(
     return layouts.monthly_offer_totals(table.read_year(year))
 
 
-def _landed(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """The files in the `landing` folder, or else the file versions kept in the `landed_files` table."""
-    return read_folder(spark, landing) if landing else read_table(spark, data_dir, "landed_files")
+def _landed(spark: SparkSession, data_dir: str, landing: str | None) -> LandedFiles:
+    return FileFolder(spark, landing) if landing else FileTable(spark, data_dir)
+
+
+def _follow_notices(
+    spark: SparkSession, data_dir: str, landing: str | None, store: RawStore, every: str | None = None
+) -> None:
+    notices = stream_table(spark, data_dir, "file_notices")
+    streams.ingest_announced(notices, _landed(spark, data_dir, landing), store, every).awaitTermination()

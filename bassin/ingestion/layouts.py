@@ -1,46 +1,76 @@
 """The same records in layouts that suit other readers: JSON lines, and typed offers divided by year."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bassin.datasets import OFFERS, Dataset
-from bassin.ingestion.files import one_row_per_record
+from bassin.datasets import DATASETS, OFFERS, Dataset
+from bassin.ingestion.files import ParsedFiles
 from bassin.operators.frames import with_column_once
-from bassin.storage.filesystem import glob
-from bassin.storage.table import Table
-from bassin.storage.warehouse import STAGING, Warehouse
+from bassin.operators.joins import broadcast_if_small
+from bassin.storage.filesystem import is_folder
+from bassin.storage.folder import Folder
+from bassin.storage.partitioned import PartitionedTable
+from bassin.storage.warehouse import RAW, STAGING, Warehouse
 from bassin.vocabulary import TOTAL
 
 
-def export_json_lines(parsed: DataFrame, location: str) -> DataFrame:
-    """Replace the export at `location` with one line per record, in a folder per source, and return its lines.
+class JsonLinesExport:
+    """Bare records, one to a line, in `RAW/ndjson/<source>/<file_id>_<piece>.json`.
 
-    A line is {"record": <the record>, "file_id": ..., "file_path": ..., "item_number": ...}, so it
-    can be traced although the output files are few, large and splittable.
+    The table `RAW/ndjson_files` leads from a file's id to the landed path.
     """
-    origin = F.to_json(F.struct("file_id", "file_path", "item_number"))
-    # Valid JSON has line breaks only between tokens.
-    record = F.replace(F.replace("raw_data", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    line = F.concat(F.lit('{"record":'), record, F.lit(","), F.substr(origin, F.lit(2)))
-    lines = one_row_per_record(parsed).select(line.alias("value"), "source_name")
-    export = Table(parsed.sparkSession, location, file_format="text", partition_by="source_name")
-    commit = export.replace(lines)
-    # Spark cannot read back a partitioned text folder that has no partition.
-    return export.read([commit]) if glob(export.spark, f"{export.folder(commit)}/source_name=*") else lines.limit(0)
-
-
-def count_exported(lines: DataFrame) -> DataFrame:
-    """Per landed file, the exported lines, their records' outer keys, and those of the keys that are JSON null."""
-    values = F.coalesce(F.map_values("line.record"), F.array())
-    return (
-        with_column_once(lines, "line", F.from_json("value", "file_id bigint, record map<string, string>"))
-        .groupBy("line.file_id", "source_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum(F.size(values)).alias("field_count"),
-            F.sum(F.size(values) - F.size(F.array_compact(values))).alias("null_count"),
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.location = warehouse.path(RAW, "ndjson")
+
+    def replace(self, parsed: ParsedFiles) -> None:
+        """Assemble the export out of sight and swap it in. The one before is kept under `RAW/superseded`."""
+        root = self._warehouse.folder(RAW)
+        pieces = self._warehouse.replace(RAW, "ndjson_files", parsed.totals().where("piece_records > 0"))
+        # Valid JSON has line breaks only between tokens.
+        lines = F.transform("records", lambda record: F.regexp_replace(record, "[\r\n]", " "))
+        contents = parsed.beside_records(broadcast_if_small(pieces)).select(
+            F.format_string("%s/%d_%06d.json", "source_name", "file_id", "piece").alias("path"),
+            F.concat(F.array_join(lines, "\n"), F.lit("\n")).cast("binary").alias("content"),
+        )
+        with Folder(root).workspace() as incoming:
+
+            def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                folder = Folder(root)
+                for file in (file for batch in batches for file in batch.to_pylist()):
+                    folder.write(f"{incoming}/ndjson/{file['path']}", file["content"], drafts=incoming)
+                yield from ()
+
+            for dataset in DATASETS:
+                Folder(root).create(f"{incoming}/ndjson/{dataset.name}")
+            contents.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+            if is_folder(self._warehouse.spark, self.location):
+                Folder(root).move("ndjson", f"superseded/ndjson-before-{incoming}")
+            Folder(root).move(f"{incoming}/ndjson", "ndjson")
+
+    def counts(self) -> DataFrame:
+        """Per landed file, the exported lines, their records' outer keys, and those of the keys that are JSON null."""
+        origin = r"/([^/]+)/(-?\d+)_\d+\.json$"
+        lines = self._warehouse.spark.read.text(self.location, recursiveFileLookup=True).select(
+            F.regexp_extract("_metadata.file_path", origin, 2).cast("bigint").alias("file_id"),
+            F.regexp_extract("_metadata.file_path", origin, 1).alias("source_name"),
+            "value",
+        )
+        is_object = F.ltrim("value", F.lit(" \t")).startswith("{")
+        members = F.from_json(F.when(is_object, F.col("value")), "map<string, string>")
+        return (
+            with_column_once(lines, "values", F.coalesce(F.map_values(members), F.array()))
+            .groupBy("file_id", "source_name")
+            .agg(
+                F.count("*").alias("line_count"),
+                F.sum(F.size("values")).alias("field_count"),
+                F.sum(F.size("values") - F.size(F.array_compact("values"))).alias("null_count"),
+            )
         )
-    )
 
 
 def control_totals(typed: DataFrame, dataset: Dataset) -> DataFrame:
@@ -57,18 +87,18 @@ class OffersByYear:
 
     def __init__(self, warehouse: Warehouse):
         columns = ", ".join(f"{field.name} {field.kind.value}" for field in OFFERS.fields)
-        location, schema = warehouse.path(STAGING, "offers_by_year"), f"record_id bigint, {columns}, annee int"
-        self._table = Table(warehouse.spark, location, schema, partition_by="annee")
+        table = warehouse.table(STAGING, "offers_by_year", f"record_id bigint, {columns}")
+        self._table = PartitionedTable(table, "annee", F.year("date"))
 
     def replace_all(self, offers: DataFrame) -> None:
-        self._table.replace(_by_year(offers))
+        self._table.replace(offers)
 
     def replace_year(self, offers: DataFrame, year: int) -> None:
-        """Replace one year by its rows of `offers`. The files of all other years stay as they are."""
-        self._table.append(_by_year(offers.where(F.year("date") == year)))
+        """Replace one year by its rows of `offers`, even by none. The files of all other years stay as they are."""
+        self._table.replace(offers.where(F.year("date") == year), [year])
 
     def read_year(self, year: int) -> DataFrame:
-        return self._table.read_partition(year)
+        return self._table.read([year])
 
 
 def monthly_offer_totals(offers: DataFrame) -> DataFrame:
@@ -82,8 +112,3 @@ def monthly_offer_totals(offers: DataFrame) -> DataFrame:
             F.sum(OFFERS.measure).alias("offers"),
         )
     )
-
-
-def _by_year(offers: DataFrame) -> DataFrame:
-    """Rebalancing gathers a small year into few files, and splits a large one over many tasks."""
-    return offers.withColumn("annee", F.year("date")).hint("rebalance", "annee")

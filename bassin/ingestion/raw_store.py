@@ -1,51 +1,57 @@
-"""The four append-only raw tables of a warehouse, and the history of the files loaded into them."""
+"""The four append-only raw tables of a warehouse."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bassin.datasets import DATASETS, Dataset, per_source
+from bassin.datasets import DATASETS, Dataset
 from bassin.functions.periods import utc_time
-from bassin.ingestion.files import one_row_per_record, with_records
-from bassin.operators.joins import broadcast_if_small
+from bassin.ingestion.files import VERSION, ParsedFiles, one_row_per_record
+from bassin.ingestion.landed import LandedFiles
+from bassin.ingestion.load_history import LoadHistory, delivery
+from bassin.operators.joins import broadcast_if_small, lookup
 from bassin.operators.ordering import with_running_total
-from bassin.sources.tables import LOAD, RAW_SCHEMA, table_location
+from bassin.sources.tables import LOAD, table_location
 from bassin.storage.filesystem import glob, make_folder, move
 from bassin.storage.scratch import checkpoint
 from bassin.storage.table import Commit
 from bassin.storage.warehouse import RAW, Warehouse
 
 _FILE = ["file_id", "file_path"]
-_HISTORY_SCHEMA = (
-    "file_id bigint, file_path string, landed_at timestamp_ntz, source_name string, outcome string, "
-    "record_count bigint, last_record_id bigint, loaded_at timestamp_ntz"
-)
-_PERIODS = {"monthly": "month", "yearly": "year"}
 
 
+@dataclass
 class RawStore:
-    """Loads each file exactly once, whichever stream or backfill brings it and however often.
+    """Loads each version of a file exactly once, whichever job brings it and however often.
+
+    A load takes about `bytes_per_load` of files at most. It writes its records out of sight, then
+    its history, and then moves the records into the raw tables, which plain Parquet readers and
+    streams can therefore follow. What stopped before its history is never read; what stopped after
+    it is finished by the next load. There is one loader at a time.
 
-    A load writes its records out of sight, then its history, and then moves the records into the
-    raw tables. What stopped before its history is never read; what stopped after it is finished by
-    the next load. There is one loader at a time. The other jobs read the raw tables at `data_dir`.
+    `snapshot_date` is the collection day of files that do not tell their own.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.data_dir = warehouse.folder(RAW)
-        self._spark = warehouse.spark
-        self._history = warehouse.table(RAW, "load_history", _HISTORY_SCHEMA)
+    warehouse: Warehouse
+    snapshot_date: date | None = None
+    bytes_per_load: int = 256 << 30
+
+    def __post_init__(self):
+        self.data_dir = self.warehouse.folder(RAW)
+        self._spark = self.warehouse.spark
+        self.log = LoadHistory(self._spark, self.data_dir)
         for dataset in DATASETS:
             make_folder(self._spark, self._location(dataset))
 
     def history(self) -> DataFrame:
-        """One row per file seen so far, with its `outcome`: loaded, rejected or ignored."""
-        return self._history.read()
+        """One row per version handled so far, with its `outcome`: loaded, rejected or ignored."""
+        return self.log.loads.read()
 
     def records(self, dataset: Dataset) -> DataFrame:
-        """A source's raw table, with the `file_id` and `item_number` that each record came from."""
-        schema = f"file_id bigint, item_number int, {RAW_SCHEMA}"
-        return self._spark.read.schema(schema).parquet(self._location(dataset)).drop(LOAD)
+        return self.log.records(dataset)
 
     def register(self, dataset: Dataset) -> DataFrame:
         """Show a loaded raw table to SQL with its records as variants, as in `SELECT raw_data:nb_alloc::int`."""
@@ -53,25 +59,56 @@ class RawStore:
         query = f"SELECT {columns} FROM parquet.`{self._location(dataset)}`"
         return self.warehouse.replace_view(RAW, dataset.raw_table, query)
 
-    def load(self, files: DataFrame) -> DataFrame:
-        """Append the records of those files that are not in the history yet, and return their new history rows."""
-        last_record_id = 0
-        if commits := self._history.commits():
+    def note_landed(self, versions: DataFrame) -> None:
+        """Remember versions that have landed, so that the status shows them as waiting until they are handled."""
+        self.log.landings.append(versions.select(*VERSION).join(self.log.landings.read(), _FILE, "left_anti"))
+
+    def load(self, files: LandedFiles, versions: DataFrame) -> None:
+        """Append the records of those `versions` that are not in the history yet; no other file is opened.
+
+        A column `noticed_at`, if there is one, goes into the history.
+        """
+        if commits := self.log.loads.commits():
             self._publish(commits[-1])
-            history = self._history.read(commits)
-            files = files.join(history.select(*_FILE), _FILE, "left_anti")
-            last_record_id = history.agg(F.zeroifnull(F.max("last_record_id"))).first()[0]
-        commit = Commit.new(len(commits))
-        parsed = with_records(files).persist()
-        try:
-            entries = _history_entries(parsed, last_record_id)
-            numbered = parsed.join(broadcast_if_small(entries.select(*_FILE, "last_record_id", "loaded_at")), _FILE)
-            _raw_rows(numbered).write.parquet(self._unpublished(commit), partitionBy=["source_name", "snapshot_date"])
-        finally:
-            parsed.unpersist()
-        self._history.write(entries, commit)
+            versions = versions.join(self.log.loads.read(commits), _FILE, "left_anti")
+        if "noticed_at" not in versions.columns:
+            versions = versions.withColumn("noticed_at", F.lit(None).cast("timestamp_ntz"))
+        for batch in self._batches(checkpoint(versions)):
+            self._load_batch(ParsedFiles.of(files.open(batch)), batch.select(*_FILE, "noticed_at"))
+
+    def _batches(self, versions: DataFrame) -> Iterator[DataFrame]:
+        """The versions in landing order. The parts of a collected snapshot stay together, so none is half loaded."""
+        total = versions.agg(F.sum("size_bytes")).first()[0]
+        if total is None:
+            return
+        if total <= self.bytes_per_load:
+            yield versions
+            return
+        is_part = delivery() != F.col("file_path")
+        keyed = versions.withColumn("unit", F.struct(delivery(), F.when(~is_part, F.col("file_id"))))
+        units = keyed.groupBy("unit").agg(F.max("landed_at").alias("landed_at"), F.sum("size_bytes").alias("bytes"))
+        ends = with_running_total(units, "end", "bytes", ["landed_at", "unit"])
+        numbers = ends.select("unit", F.floor((F.col("end") - F.col("bytes")) / self.bytes_per_load).alias("batch"))
+        numbered = checkpoint(lookup(keyed, numbers, ["unit"]))
+        for (batch,) in numbered.select("batch").distinct().orderBy("batch").toLocalIterator():
+            yield numbered.where(F.col("batch") == batch)
+
+    def _load_batch(self, parsed: ParsedFiles, notices: DataFrame) -> None:
+        """Record ids follow the landing order, so that a late correction outranks the record that it restates."""
+        commit = Commit.new(self.log.loads.next_version())
+        ids_before = self.history().agg(F.zeroifnull(F.max("last_record_id"))).scalar()
+        count = F.when(F.col("outcome") == "loaded", F.col("piece_records")).otherwise(0)
+        counted = with_running_total(parsed.totals(), "end", count, ["landed_at", "file_path", "file_id", "piece"])
+        pieces = checkpoint(
+            self.log.with_snapshot_dates(counted, self.snapshot_date).withColumns(
+                {"end": F.col("end") + ids_before, "loaded_at": utc_time(F.now())}
+            )
+        )
+        records = _raw_rows(parsed.beside_records(broadcast_if_small(pieces)))
+        records.write.parquet(self._unpublished(commit), partitionBy=["source_name", "snapshot_date"])
+        files = pieces.groupBy(pieces.drop("piece", "piece_records", "items_before", "end").columns)
+        self.log.loads.write(files.agg(F.max("end").alias("last_record_id")).join(notices, _FILE), commit)
         self._publish(commit)
-        return self._history.read([commit])
 
     def _publish(self, commit: Commit) -> None:
         for dataset in DATASETS:
@@ -86,25 +123,14 @@ class RawStore:
         return table_location(self.data_dir, dataset.raw_table)
 
 
-def _history_entries(parsed: DataFrame, last_record_id: int) -> DataFrame:
-    """Reserve record ids in landing order, so that a late correction outranks the record that it restates."""
-    files = parsed.select(*_FILE, "landed_at", "source_name", "outcome", "record_count")
-    totals = with_running_total(files, "last_record_id", "record_count", order=["landed_at", "file_path", "file_id"])
-    return checkpoint(
-        totals.withColumns({"last_record_id": F.col("last_record_id") + last_record_id, "loaded_at": utc_time(F.now())})
-    )
-
-
-def _raw_rows(numbered: DataFrame) -> DataFrame:
-    """A file belongs to the snapshot of the month, or for a yearly source the year, in which it landed."""
-    landed_on = F.col("landed_at").cast("date")
-    return one_row_per_record(numbered).select(
-        F.expr("last_record_id - record_count + item_number").alias("record_id"),
+def _raw_rows(pieces: DataFrame) -> DataFrame:
+    return one_row_per_record(pieces, F.col("items_before")).select(
+        F.expr("end - piece_records - items_before + item_number").alias("record_id"),
         F.col("file_path").alias("source_file"),
         "loaded_at",
         "raw_data",
         "file_id",
         "item_number",
         "source_name",
-        per_source(lambda dataset: F.trunc(landed_on, _PERIODS[dataset.frequency])).alias("snapshot_date"),
+        "snapshot_date",
     )

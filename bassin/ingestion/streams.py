@@ -1,52 +1,68 @@
 """Loading files as they land, as they are announced, or afterwards if no notice came."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bassin.datasets import DATASETS, Dataset
 from bassin.functions.json_text import key_count
-from bassin.ingestion.files import is_eligible, live_versions, only
+from bassin.ingestion.files import is_eligible
+from bassin.ingestion.inventory import live_versions
+from bassin.ingestion.landed import FileFolder, LandedFiles
 from bassin.ingestion.raw_store import RawStore
-from bassin.models.staging import type_records
+from bassin.models.staging import headlines, type_records
 from bassin.operators.frames import union_all
-from bassin.operators.parallelism import spread
-from bassin.storage.table import Table
-from bassin.storage.warehouse import RAW
+from bassin.operators.joins import lookup
+from bassin.storage.scratch import checkpoint
 from bassin.streaming.runner import start
 
-_NOTICE_LOG_SCHEMA = "file_id bigint, message_id bigint, deliveries bigint, first_delivered_at timestamp_ntz"
+
+def sweep(files: LandedFiles, store: RawStore) -> None:
+    """Load every eligible version that has not been read. A rejected file goes into the history and stops nothing."""
+    store.load(files, files.versions().where(is_eligible()))
 
 
-def ingest_files(files: DataFrame, store: RawStore, every: str | None = None) -> StreamingQuery:
-    """Start loading a stream of landed files. A rejected file goes into the history and stops nothing."""
-    progress = store.warehouse.stream_checkpoint("ingest_files")
-    return start(files.where(is_eligible()), lambda batch, _: store.load(batch), progress, every)
+def keep_sweeping(files: LandedFiles, store: RawStore, every: str) -> StreamingQuery:
+    """Start a stream that sweeps at the interval `every`. The load history, not the stream, knows what is new."""
+    ticks = store.warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, lambda *_: sweep(files, store), store.warehouse.stream_checkpoint("sweeps"), every)
 
 
 def ingest_announced(
-    notices: DataFrame, landed_files: Callable[[], DataFrame], store: RawStore, every: str | None = None
+    notices: DataFrame, files: LandedFiles, store: RawStore, every: str | None = None
 ) -> StreamingQuery:
-    """Start loading the files that a stream of notices names. `landed_files` is called anew for every batch."""
-    notice_log = _notice_log(store)
+    """Start loading the files that a stream of notices names, opening no others.
+
+    A notice names a version of the table by its id. A real folder keeps no old versions, so there it
+    names the version that lies at its path.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if isinstance(files, FileFolder):
+            versions = checkpoint(files.versions_at(batch.select("file_path").distinct()))
+            found = lookup(batch, versions.select("file_path", F.col("file_id").alias("found")), ["file_path"], "left")
+            batch = found.withColumn("file_id", F.coalesce("found", "file_id"))
+        else:
+            versions = files.versions()
+        if every:
+            store.note_landed(versions.where(is_eligible()))
         messages = batch.groupBy("file_id", "message_id").agg(
             F.count("*").alias("deliveries"), F.min("delivered_at").alias("first_delivered_at")
         )
-        logged = notice_log.read([notice_log.append_batch(messages, batch_id)])
-        store.load(spread(only(landed_files(), logged.select("file_id").distinct()), "file_id"))
+        store.log.notices.append_batch(messages, batch_id)
+        noticed = messages.groupBy("file_id").agg(F.min("first_delivered_at").alias("noticed_at"))
+        store.load(files, versions.join(noticed, "file_id"))
 
+    store.note_landed(files.versions().where(is_eligible()))
     return start(notices, load, store.warehouse.stream_checkpoint("ingest_announced"), every)
 
 
-def backfill(files: DataFrame, notices: DataFrame, store: RawStore) -> DataFrame:
+def backfill(files: LandedFiles, notices: DataFrame, store: RawStore) -> DataFrame:
     """Load the eligible files that no notice names and no later version has overwritten; return their history."""
     announced = notices.select("file_id").distinct()
-    unannounced = live_versions(files.where(is_eligible())).join(announced, "file_id", "left_anti")
-    store.load(spread(only(files, unannounced), "file_id"))
+    live = live_versions(files.versions().where(is_eligible()))
+    unannounced = checkpoint(live.join(announced, "file_id", "left_anti"))
+    store.load(files, unannounced)
     loads = store.history().join(unannounced, "file_id", "left_semi")
     return _with_records_loaded(loads.select("file_id", "source_name", "file_path", "outcome"), store)
 
@@ -54,8 +70,7 @@ def backfill(files: DataFrame, notices: DataFrame, store: RawStore) -> DataFrame
 def announced_files(store: RawStore) -> DataFrame:
     """Each file that a notice has named, with its deliveries and what became of it."""
     outcomes = (
-        _notice_log(store)
-        .read()
+        store.log.notices.read()
         .groupBy("file_id")
         .agg(
             F.sum("deliveries").alias("deliveries"),
@@ -68,6 +83,16 @@ def announced_files(store: RawStore) -> DataFrame:
     return _with_records_loaded(outcomes, store)
 
 
+def versions_read(store: RawStore) -> DataFrame:
+    """Each eligible version in the history, with the number of its raw records and the sum of their main figure."""
+    figures = union_all(headlines(store.records(dataset), dataset, carry=["file_id"]) for dataset in DATASETS)
+    totals = figures.groupBy("file_id").agg(
+        F.count("*").alias("records_loaded"), F.sum("main_value").alias("value_sum")
+    )
+    read = store.history().where(is_eligible()).select("file_id", "file_path", "source_name", "noticed_at", "outcome")
+    return read.join(totals, "file_id", "left").fillna({"records_loaded": 0})
+
+
 def loaded_records(store: RawStore) -> DataFrame:
     """Every record of the four raw tables, with its file, its number of fields and its period as written."""
 
@@ -85,10 +110,6 @@ def loaded_records(store: RawStore) -> DataFrame:
     return union_all(map(of_source, DATASETS))
 
 
-def _notice_log(store: RawStore) -> Table:
-    return store.warehouse.table(RAW, "notice_log", _NOTICE_LOG_SCHEMA)
-
-
 def _with_records_loaded(files: DataFrame, store: RawStore) -> DataFrame:
     """Counted in the raw tables themselves, so that a record lost or loaded twice would show."""
     counts = union_all(map(store.records, DATASETS)).groupBy("file_id").agg(F.count("*").alias("records_loaded"))

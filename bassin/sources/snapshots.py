@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bassin.datasets import Dataset
-from bassin.sources.tables import read_raw
+from bassin.ingestion.load_history import LoadHistory
+from bassin.sources.tables import has_raw_tables, read_raw
+from bassin.storage.warehouse import RAW, Warehouse
 
 # Gives the raw rows to work on for each source.
 Records = Callable[[Dataset], DataFrame]
@@ -21,13 +23,25 @@ class StaleSources(RuntimeError):
     """A source that a job needs has not been collected in time."""
 
 
+def raw_folder(spark: SparkSession, data_dir: str) -> str:
+    """`data_dir` if it holds raw tables, or else the folder in which the warehouse at `data_dir` keeps them."""
+    return data_dir if has_raw_tables(spark, data_dir) else Warehouse(spark, data_dir).folder(RAW)
+
+
 def raw_records(spark: SparkSession, data_dir: str, snapshots: str = "current") -> Records:
-    """The records of each source's "current" snapshot, or of "all" its snapshots."""
-    if snapshots == "current":
-        return lambda dataset: current_snapshot(read_raw(spark, data_dir, dataset))
+    """The records of each source's "current" snapshot, or of "all" its snapshots.
+
+    Raw tables that ingestion filled have a load history. Their current records are those that it
+    shows to be in force, which keeps a zone on its last complete run while others move on.
+    """
+    if snapshots not in ("current", "all"):
+        raise ValueError(f"snapshots must be 'current' or 'all', not {snapshots!r}")
+    folder = raw_folder(spark, data_dir)
     if snapshots == "all":
-        return lambda dataset: read_raw(spark, data_dir, dataset)
-    raise ValueError(f"snapshots must be 'current' or 'all', not {snapshots!r}")
+        return lambda dataset: read_raw(spark, folder, dataset)
+    if (history := LoadHistory(spark, folder)).loads.exists():
+        return history.records_in_force
+    return lambda dataset: current_snapshot(read_raw(spark, folder, dataset))
 
 
 def require_fresh(spark: SparkSession, data_dir: str, datasets: Iterable[Dataset], since: date) -> None:

@@ -3,19 +3,38 @@
 import gzip
 import json
 import os
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from bassin.datasets import OFFERS
 from bassin.ingestion import jobs, raw_store
+from bassin.ingestion.landed import FileFolder, FileTable
 from bassin.ingestion.layouts import OffersByYear
 from bassin.ingestion.raw_store import RawStore
-from bassin.models.jobs import stg_offers
+from bassin.ingestion.streams import sweep
+from bassin.models.jobs import stg_offers, stg_population
+from bassin.sources.jobs import collect_offers
+from bassin.storage.scratch import checkpoint
 from bassin.storage.table import Table
 from bassin.storage.warehouse import Warehouse
-from tests.support import as_text, assert_matches_sql, benefit, census, files_under, offer, rows, stopping_at
+from tests.support import (
+    APRIL,
+    LANDED,
+    MAY,
+    as_text,
+    assert_matches_sql,
+    benefit,
+    census,
+    files_under,
+    final_plan,
+    offer,
+    rows,
+    stopping_at,
+)
+
+FEBRUARY, MARCH = date(2025, 2, 1), date(2025, 3, 1)
 
 
 def land(landing: str, path: str, content, day: date = date(2025, 2, 3)) -> None:
@@ -50,18 +69,24 @@ def test_real_files_are_loaded_or_rejected(spark, landing, warehouse, store):
     assert refused == [(f"raw/offers/current/{name}",) for name in rejected]
     assert set(rows(store.records(OFFERS), "source_file")) == {("raw/offers/current/é 1%.json",)}
     strays = jobs.landed_file_listing(spark, "unused", landing).where("NOT is_eligible")
-    assert rows(strays, "file_path", "size_bytes") == [("raw/offers/current/a.JSON", 3)]
+    expected = [("raw/offers/current/.keep", 0), ("raw/offers/current/a.JSON", 3)]
+    assert rows(strays, "file_path", "size_bytes") == expected
 
 
-@pytest.mark.parametrize("step", [(Table, "write"), (raw_store, "move")], ids=["before history", "after history"])
-def test_a_restart_loses_and_repeats_nothing(spark, landing, warehouse, store, step):
+@pytest.mark.parametrize(
+    ("step", "order"),
+    [((Table, "write"), "312"), ((raw_store, "move"), "123")],
+    ids=["before history", "after history"],
+)
+def test_a_restart_loses_and_repeats_nothing(spark, landing, warehouse, store, step, order):
+    """A load that stopped before its history is made anew, in landing order with all else that is waiting."""
     land(landing, "offers/current/b.json", [1, 2])
     with stopping_at(*step):
         jobs.ingest_folder(spark, landing, warehouse)
     assert store.records(OFFERS).isEmpty()
     land(landing, "offers/current/a.json", [3], day=date(2020, 1, 1))
     jobs.ingest_folder(spark, landing, warehouse)
-    assert rows(store.records(OFFERS), "record_id", "raw_data") == [(1, "1"), (2, "2"), (3, "3")]
+    assert rows(store.records(OFFERS), "record_id", "raw_data") == list(enumerate(order, start=1))
 
 
 def test_an_overwritten_file_is_a_new_snapshot_for_the_models(spark, empty, landing, warehouse, store):
@@ -75,6 +100,110 @@ def test_an_overwritten_file_is_a_new_snapshot_for_the_models(spark, empty, land
     assert rows(spark.sql(f"SELECT raw_data:{OFFERS.measure}::int FROM RAW.offers_raw")) == [(1,), (2,)]
 
 
+def test_every_version_of_every_eligible_name_loads_once(spark, landing, warehouse, store):
+    land(landing, "offers/current/offers.json", [1])
+    jobs.ingest_folder(spark, landing, warehouse)
+    for name, content in {"offers.json": [1], "_fix.json": [2], ".deep/.json": [3]}.items():
+        land(landing, f"offers/current/{name}", content, day=MARCH)
+    for _ in range(2):
+        assert rows(jobs.ingest_folder(spark, landing, warehouse), "record_json") == [("1",), ("1",), ("2",), ("3",)]
+
+
+def test_runs_that_are_ingested_on_one_day_keep_their_own_dates(spark, inputs, landing, warehouse, store):
+    for run in (APRIL, MAY):
+        inputs.complete_run("offers", offer(offers=run.month), run=run)
+        collect_offers(spark, inputs.dir, landing=landing)
+        jobs.ingest_folder(spark, landing, warehouse)
+    assert rows(store.records(OFFERS), "snapshot_date") == [(APRIL,), (MAY,)]
+    assert rows(stg_offers(spark, store.data_dir), OFFERS.measure) == [(5,)]
+
+
+def test_a_correction_hides_nothing_and_lasts_until_a_snapshot_is_stated(spark, landing, warehouse, store):
+    def staged_after(name: str, figure: int, day: date, **options) -> list[int]:
+        land(landing, f"offers/current/{name}.json", [offer(offers=figure)], day)
+        jobs.ingest_folder(spark, landing, warehouse, **options)
+        return [figure for (figure,) in rows(stg_offers(spark, store.data_dir), OFFERS.measure)]
+
+    land(landing, "offers/current/offers.json", [offer(offers=1), offer(offers=2)])
+    assert staged_after("fix", 3, MARCH) == [1, 2, 3]
+    assert rows(store.records(OFFERS), "snapshot_date") == [(FEBRUARY,)] * 3
+    assert staged_after("fix", 4, APRIL) == [1, 2, 4]
+    assert staged_after("offers_of_may", 5, MAY, snapshot_date=MAY) == [5]
+
+
+def test_large_files_are_read_in_pieces_and_loads_are_bounded_by_bytes(spark, landing, warehouse):
+    records = [{"text": 'a "],[" \\', "list": [item, {"b": "é,\n"}]} if item % 3 else [item] for item in range(40)]
+    lines = "".join(f"{as_text(record)}\r\n\n" for record in records)
+    sound = {"array.json": records, "lines.json": lines, "pretty.json": json.dumps(records, indent=1)}
+    sound |= {f"{name}.gz": gzip.compress(as_text(content).encode()) for name, content in sound.items()}
+    faulty = {"cut.json": as_text(records)[:-1], "comma.json": f"{as_text(records)[:-1]},]", "late.json": lines + "{"}
+    for name, content in {**sound, **faulty, "one.json": {"all": records}}.items():
+        land(landing, f"offers/current/{name}", content)
+    files = FileFolder(spark, landing, piece_bytes=97)
+    store = RawStore(Warehouse(spark, warehouse), bytes_per_load=7000)
+    assert files.open(files.versions()).where("length(file_text) > 300").count() == 1
+    sweep(files, store)
+    assert len(store.log.loads.commits()) == 2
+    assert store.history().where("outcome = 'rejected'").count() == len(faulty)
+    loaded = rows(store.records(OFFERS), "record_id", "source_file", "item_number", "raw_data")
+    assert [row[0] for row in loaded] == list(range(1, len(sound) * len(records) + 2))
+    for name in sound:
+        found = [(number, json.loads(text)) for _, path, number, text in loaded if path.endswith(name)]
+        assert found == list(enumerate(records, start=1))
+
+
+def test_a_version_that_is_overwritten_after_the_listing_is_left_for_the_next_sweep(spark, landing, store):
+    land(landing, "offers/current/a.json", [1])
+    files = FileFolder(spark, landing)
+    listed = checkpoint(files.versions())
+    land(landing, "offers/current/a.json", [2], day=MARCH)
+    store.load(files, listed)
+    sweep(files, store)
+    assert rows(store.records(OFFERS), "raw_data") == [("2",)] and store.history().count() == 1
+
+
+def test_a_notice_reads_the_version_that_lies_at_its_path_and_no_other_file(spark, inputs, landing, warehouse):
+    def read(**options) -> list[tuple]:
+        versions = jobs.ingest_relanded_files(spark, inputs.dir, landing, warehouse, **options)
+        return rows(versions, "value_sum", "noticed_at", "outcome", "records_loaded")
+
+    land(landing, "offers/current/_a.json", [offer(offers=1), offer(offers=2)])
+    land(landing, "offers/current/silent.json", "[")
+    land(landing, "offers/outside.json", [offer()])
+    for delay, name in enumerate(["_a.json", "_a.json", "gone.json", "../outside.json"], start=1):
+        inputs.notice(0, delay, delay, f"raw/offers/current/{name}")
+    first = (3, LANDED + timedelta(seconds=1), "loaded", 2)
+    assert read() == [first]
+    land(landing, "offers/current/_a.json", [offer(offers=5)], day=MARCH)
+    inputs.notice(0, 1, 9, "raw/offers/current/_a.json")
+    second = (5, LANDED + timedelta(seconds=9), "loaded", 1)
+    assert read(closing_sweep=True) == [(None, None, "rejected", 0), first, second]
+
+
+def test_only_the_announced_ids_are_scanned_in_the_table(spark, inputs, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    _, wanted, _ = (inputs.file("raw/offers/current/a.json", []) for _ in range(3))
+    files = FileTable(spark, inputs.dir)
+    plan = final_plan(files.open(checkpoint(files.versions().where(f"file_id = {wanted}"))))
+    assert f"GreaterThanOrEqual(file_id,{wanted}), LessThanOrEqual(file_id,{wanted})" in plan
+
+
+def test_the_status_of_each_day_comes_from_the_history_alone(spark, inputs, warehouse):
+    slow, rejected, _ = (inputs.file(f"raw/offers/current/{len(text)}.json", text) for text in ("[1, 2]", "[1", "[3]"))
+    inputs.notice(slow, 1, seconds_late=5 * 86_400)
+    inputs.notice(rejected, 2, seconds_late=-3600)
+    jobs.ingest_on_notice(spark, inputs.dir, warehouse)
+    inputs.notice(slow, 1, seconds_late=86_400)
+    jobs.warehouse_status(spark, inputs.dir, warehouse)
+    files, status = files_under(warehouse), jobs.stored_status(spark, warehouse)
+    assert status.count() == 8 and rows(status.where("source_name = 'offers'").drop("source_name")) == [
+        (FEBRUARY, 0, 1, 0, 2, LANDED, None, None),
+        (date(2025, 2, 2), 1, 1, 2, 1, LANDED, LANDED + timedelta(days=1), "raw/offers/current/6.json"),
+    ]
+    assert files_under(warehouse) == files
+    assert all("_history/" in file or "notice_log/" in file for file in status.inputFiles())
+
+
 def test_notices_load_a_file_once_across_batches(spark, inputs, warehouse):
     first, second = (inputs.file("raw/offers/current/a.json", [offer()] * count) for count in (2, 3))
     inputs.notice(first, message_id=1, seconds_late=50)
@@ -103,15 +232,19 @@ def test_the_preview_looks_past_any_number_of_useless_files(spark, inputs):
     assert_matches_sql(preview, inputs.dir, "landed_preview")
 
 
-def test_the_export_keeps_every_record_and_a_rerun_replaces_it(spark, empty, landing, warehouse):
+def test_the_export_is_one_copy_of_the_bare_records_and_can_be_loaded_again(spark, empty, landing, warehouse, tmp_path):
     records = [census(), {"text": 'é\n"😀"\u2028', "none": None, "big": 10**30, "list": [[], {}]}, "7", None]
-    land(landing, "population/current/a.json", json.dumps(records, indent=2))
+    land(landing, "population/current/a.json", json.dumps(records, indent=2).replace("1000\n", "1000.000\n"))
     for _ in range(2):
         assert rows(jobs.ndjson_export(spark, empty, warehouse, landing), "line_count", "null_count") == [(4, 1)]
-    newest = max(Path(warehouse, "RAW/ndjson").iterdir())
-    lines = [json.loads(line) for part in newest.glob("*=population/part*") for line in part.read_bytes().splitlines()]
-    assert [line["record"] for line in lines] == records
-    assert {line["file_path"] for line in lines} == {"raw/population/current/a.json"}
+    (exported,) = map(Path, files_under(f"{warehouse}/RAW/ndjson"))
+    assert list(map(json.loads, exported.read_bytes().splitlines())) == records and b"1000.000" in exported.read_bytes()
+    ((file_id, origin),) = rows(Warehouse(spark, warehouse).table("RAW", "ndjson_files").read(), "file_id", "file_path")
+    assert exported.parts[-2:] == ("population", f"{file_id}_000000.json") and origin == "raw/population/current/a.json"
+
+    land(str(tmp_path), f"population/current/{exported.name}", exported.read_bytes())
+    jobs.ingest_folder(spark, str(tmp_path), warehouse)
+    assert rows(stg_population(spark, warehouse), "geo", "obs_value_niveau") == [(None, None)] * 3 + [("001", 1000)]
 
 
 def test_one_year_is_read_and_rewritten_by_itself(spark, inputs, warehouse):
@@ -125,3 +258,5 @@ def test_one_year_is_read_and_rewritten_by_itself(spark, inputs, warehouse):
     assert {Path(file).parent.name for file in totals.inputFiles()} == {"annee=2023"}
     assert files.items() <= files_under(warehouse).items()
     assert OffersByYear(Warehouse(spark, warehouse)).read_year(2022).count() == 1
+    inputs.raw("offers", offer(month="2022-01"), snapshot=date(2025, 2, 1))
+    assert jobs.year_partitioned_offers(spark, inputs.dir, warehouse, only_that_year=True).isEmpty()
