@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bassin.datasets import Dataset, per_source
-from bassin.functions.json_text import elements_as_json, with_parsed, without_keys
+from bassin.datasets import DATASETS, Dataset, per_source
+from bassin.functions.json_text import elements_as_json, numbers_kept, numbers_restored, with_parsed, without_keys
+from bassin.operators.frames import with_column_once
 from bassin.operators.joins import broadcast_if_small
 from bassin.operators.parallelism import spread
 from bassin.sources.landing import Landing
@@ -21,8 +22,6 @@ log = logging.getLogger(__name__)
 # Bounds a landed file, and so the work and memory of the task that writes or reads it.
 PAGES_PER_FILE = 200
 
-_RUNS_NAMED_IN_LOG = 20
-
 
 @dataclass(frozen=True)
 class Collection:
@@ -33,7 +32,8 @@ class Collection:
 
     def records(self) -> DataFrame:
         """One row per collected record, with its page and its JSON text as `raw_data`."""
-        items = self.pages.select(*RUN_YEAR, "page_ref", F.posexplode("records").alias("position", "raw_data"))
+        page = [*RUN_YEAR, "page_ref", "response_id"]
+        items = self.pages.select(*page, F.posexplode("records").alias("position", "raw_data"))
         return items.withColumn("item_number", F.col("position") + 1).drop("position")
 
 
@@ -52,14 +52,26 @@ def collect(
     if not newest_complete_only:
         landing.archive_current(service.runs(scope))
     responses = service.responses(scope)
-    traffic = Traffic(responses)
+    return land_runs(responses, Traffic(responses), landing, scope.datasets, newest_complete_only, pages_per_file)
+
+
+def land_runs(
+    responses: DataFrame,
+    traffic: Traffic,
+    landing: Landing,
+    datasets: Sequence[Dataset] = DATASETS,
+    newest_complete_only: bool = False,
+    pages_per_file: int = PAGES_PER_FILE,
+    is_late: bool = False,
+) -> Collection:
+    """Land those runs of `responses` that their `traffic` shows to be complete, and report on all of them."""
     years = checkpoint(_years_to_play(traffic, newest_complete_only))
-    pages = materialize(_pages(responses, traffic.answers(years.where("is_complete")), scope.datasets))
+    pages = materialize(_pages(responses, traffic.answers(years.where("is_complete")), datasets))
     runs = years.groupBy(*RUN, "is_complete").agg(
         _years_where("is_failed").alias("failed_years"), _years_where("is_capped").alias("capped_years")
     )
-    report = landing.land(runs, pages.withColumn("part", F.floor(F.col("page_order") / pages_per_file)))
-    _warn_of_problems(report, landing)
+    report = landing.land(runs, pages.withColumn("part", F.floor(F.col("page_order") / pages_per_file)), is_late)
+    _warn_of_problems(report, landing.reports.location)
     return Collection(report, pages)
 
 
@@ -88,26 +100,29 @@ def _pages(responses: DataFrame, answers: DataFrame, datasets: Sequence[Dataset]
     bodies = spread(responses, "response_id").join(broadcast_if_small(checkpoint(places)), "response_id")
     members = ", ".join(sorted({f"{dataset.records_key}: array<string>" for dataset in datasets}))
     records = F.coalesce(per_source(_records_of_page, datasets), F.array())
-    return with_parsed(bodies, "answer", "body", f"struct<{members}>").select(
-        *RUN_YEAR, "page_ref", "page_order", records.alias("records")
+    bodies = with_column_once(bodies, "text", numbers_kept("body"))
+    return with_parsed(bodies, "answer", "text", f"struct<{members}>").select(
+        *RUN_YEAR, "page_ref", "page_order", "response_id", F.transform(records, numbers_restored).alias("records")
     )
 
 
 def _records_of_page(dataset: Dataset) -> Column:
-    records = elements_as_json(F.col("answer")[dataset.records_key], F.col("body"), dataset.records_key)
+    records = elements_as_json(F.col("answer")[dataset.records_key], F.col("text"), dataset.records_key)
     if not dataset.dropped_keys:
         return records
     return F.transform(records, lambda record: without_keys(record, dataset.dropped_keys))
 
 
-def _warn_of_problems(report: DataFrame, landing: Landing) -> None:
-    troubled = report.where("NOT is_complete OR size(capped_years) > 0").orderBy("is_complete", *RUN, ascending=False)
-    runs = troubled.take(_RUNS_NAMED_IN_LOG + 1)
-    for run in runs[:_RUNS_NAMED_IN_LOG]:
+def _warn_of_problems(report: DataFrame, reports: str) -> None:
+    """Name every run that failed or reached the page limit, streaming them to the log a partition at a time."""
+    n_failed = n_capped = 0
+    for run in report.where("NOT is_complete OR size(capped_years) > 0").hint("rebalance").toLocalIterator():
         name = f"{run.source_name}, zone {run.zone_code}, run of {run.run_date}"
         if run.failed_years:
+            n_failed += 1
             log.warning("%s failed: requests for %s went unanswered", name, run.failed_years)
         if run.capped_years:
+            n_capped += 1
             log.warning("%s may be incomplete: %s reached %d pages", name, run.capped_years, MAX_PAGES)
-    if len(runs) > _RUNS_NAMED_IN_LOG:
-        log.warning("more runs had problems; all are listed in %s", landing.reports.location)
+    if n_failed or n_capped:
+        log.warning("%d runs failed and %d reached the page limit; see %s", n_failed, n_capped, reports)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, JOBSEEKERS, OFFERS, POPULATION, Paging, dataset_named
 from bassin.functions.json_text import key_count
-from bassin.models.staging import type_records
+from bassin.models.staging import mixed_headlines, type_records
 from bassin.sources.collection import collect
 from bassin.sources.landing import Landing
-from bassin.sources.paging import Traffic
+from bassin.sources.paging import RUN_YEAR, Traffic, is_from_later_log
 from bassin.sources.reliability import reliability
+from bassin.sources.resumption import resume
 from bassin.sources.services import RecordedService, Scope, Service
 from bassin.sources.tables import read_table
 
@@ -93,6 +94,21 @@ def collection_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return Traffic(RecordedService.in_folder(spark, data_dir).responses(Scope())).missing_requests()
 
 
+def collection_resume(
+    spark: SparkSession, data_dir: str, landing: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """Fetch what failed runs still lack, land the runs that this completes, and return all their records.
+
+    The `api_later_responses` table stands in for the services unless a `service` is given.
+    """
+    responses = RecordedService.in_folder(spark, data_dir).responses(Scope())
+    service = service or RecordedService.in_folder(spark, data_dir, "api_later_responses")
+    text = F.col("raw_data")
+    shown = {"fetched_later": is_from_later_log(), "record_json": text, "field_count": key_count(text)}
+    records = resume(responses, service, Landing.at(spark, landing)).records().withColumns(shown)
+    return mixed_headlines(records, carry=[*RUN_YEAR, "page_ref", "item_number", *shown])
+
+
 def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how each day's requests ended and why attempts failed, to see whether the retries are enough."""
     return reliability(read_table(spark, data_dir, "api_responses"))

@@ -4,7 +4,7 @@
     raw/<source>/archive/<source>_<zone>_<label>.json/...
 
 A snapshot is a folder of JSON arrays of bounded size, so a large zone is written by many tasks
-and read by many. Part names carry the run date, which lets a file stream see every new snapshot.
+and read by many. Part names carry the run date, which ingestion takes as their snapshot date.
 Snapshots are assembled out of sight and then moved into place, by the executors.
 """
 
@@ -25,6 +25,9 @@ from bassin.storage.folder import Folder
 from bassin.storage.scratch import checkpoint, scratch_folder
 from bassin.storage.table import Table
 
+# The end of the path of a collected part, with its run date.
+COLLECTED_PART = r"(?<=\.json)/(\d{4}-\d\d-\d\d)-\d{5,}\.json$"
+
 _RECORD_SEPARATOR = ",\n"
 _MANIFEST = "snapshot.manifest"
 _MANIFEST_SCHEMA = "source_name string, zone_code string, collected_on date"
@@ -36,6 +39,7 @@ class Landing:
         self.spark = spark
         self.location = qualified(spark, location)
         self.reports = Table(spark, f"{self.location}/reports")
+        self.resume_reports = Table(spark, f"{self.location}/resume_reports")
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> "Landing":
@@ -54,18 +58,20 @@ class Landing:
         if is_folder(self.spark, f"{self.location}/raw"):
             self._per_zone(runs, begin_first).write.format("noop").mode("append").save()
 
-    def land(self, runs: DataFrame, pages: DataFrame) -> DataFrame:
+    def land(self, runs: DataFrame, pages: DataFrame, is_late: bool = False) -> DataFrame:
         """Play each zone's runs in date order, and return them as added to the run reports.
 
         A run archives the snapshot before it and, if it `is_complete`, lands the `records` of its
         pages. Its `status` is landed or failed, or skipped if it or a later run was played before.
+        A run that `is_late` lands even after later ones, in the archive if their snapshot is current.
         """
+        play = _ZoneFolder.play_late if is_late else _ZoneFolder.play
         root = Folder(self.location)
         root.create("raw")
         with root.workspace() as incoming:
             written = checkpoint(self._write_parts(pages, incoming))
             counted = runs.join(written, list(RUN), "left").fillna({"record_count": 0})
-            played = self._per_zone(counted, lambda zone, zone_runs: [zone.play(run, incoming) for run in zone_runs])
+            played = self._per_zone(counted, lambda zone, zone_runs: [play(zone, run, incoming) for run in zone_runs])
             return self.reports.read([self.reports.append(played)])
 
     def snapshots(self) -> DataFrame:
@@ -97,7 +103,7 @@ class Landing:
             source, zone, day, number = run.to_pylist()[0].values()
             records = _RECORD_SEPARATOR.join(part.sort_by("page_order")["lines"].to_pylist())
             folder = _ZoneFolder(location, source, zone)
-            path = f"{folder.staged(incoming, day)}/{day}-{number:05d}.json"
+            path = folder.staged_part(incoming, day, number)
             folder.root.write(path, f"[\n{records}\n]\n".encode(), drafts=incoming)
             return run.select(RUN).append_column("records", [[sum(part["records"].to_pylist())]])
 
@@ -143,30 +149,55 @@ class _ZoneFolder:
     def staged(self, incoming: str, day: date) -> str:
         return f"{incoming}/{self.name}_{day}"
 
+    def staged_part(self, incoming: str, day: date, number: int) -> str:
+        return f"{self.staged(incoming, day)}/{day}-{number:05d}.json"
+
     def begin(self, day: date, label: str) -> bool:
         """Make room for the run of `day`, unless it has landed already or a later run has begun."""
-        collected_on = self._collected_on(self.current)
-        if collected_on == str(day) or (self.root.read(self.last_run) or "") > str(day):
+        if self._collected_on(self.current) == str(day) or (self.root.read(self.last_run) or "") > str(day):
             return False
-        self.root.write(self.last_run, str(day).encode())
-        if collected_on is not None:
-            archive = f"raw/{self.source}/archive/{self.name}_{label}.json"
-            if displaced := self._collected_on(archive):
-                self.root.move(archive, f"superseded/{self.name}_{displaced}.json")
-            self.root.move(self.current, archive)
+        self._make_room(day, label)
         return True
 
     def play(self, run: dict, incoming: str) -> str:
-        day = run["run_date"]
-        is_due = self.begin(day, run["label"])
+        is_due = self.begin(run["run_date"], run["label"])
+        if not run["is_complete"]:
+            return "failed"
+        if is_due:
+            self._put(run, incoming, self.current)
+        return "landed" if is_due else "skipped"
+
+    def play_late(self, run: dict, incoming: str) -> str:
+        """A receipt remembers that the run has landed, wherever later runs move it."""
+        day, current = str(run["run_date"]), self._collected_on(self.current) or ""
+        receipt, archive = f"resumed/{self.name}_{day}", f"raw/{self.source}/archive/{self.name}_{day}.json"
         if not run["is_complete"]:
             return "failed"
-        if not is_due:
+        if self.root.read(receipt):
             return "skipped"
+        if day not in (current, self._collected_on(archive)):
+            if current < day:
+                self._make_room(run["run_date"], run["label"])
+            self._put(run, incoming, self.current if current < day else archive)
+        self.root.write(receipt, day.encode())
+        return "landed"
+
+    def _make_room(self, day: date, label: str) -> None:
+        self.root.write(self.last_run, max(str(day), self.root.read(self.last_run) or "").encode())
+        if self._collected_on(self.current):
+            archive = f"raw/{self.source}/archive/{self.name}_{label}.json"
+            if displaced := self._collected_on(archive):
+                self.root.move(archive, f"superseded/{self.name}_{displaced}.json")
+            self.root.move(self.current, archive)
+
+    def _put(self, run: dict, incoming: str, snapshot: str) -> None:
+        """A run without records lands an empty part, so that it too replaces the zone's earlier records."""
+        day = run["run_date"]
+        if not run["record_count"]:
+            self.root.write(self.staged_part(incoming, day, 0), b"[]\n")
         manifest = {"source_name": self.source, "zone_code": self.zone, "collected_on": str(day)}
         self.root.write(f"{self.staged(incoming, day)}/{_MANIFEST}", json.dumps(manifest).encode())
-        self.root.move(self.staged(incoming, day), self.current)
-        return "landed"
+        self.root.move(self.staged(incoming, day), snapshot)
 
     def _collected_on(self, snapshot: str) -> str | None:
         manifest = self.root.read(f"{snapshot}/{_MANIFEST}")

@@ -8,6 +8,7 @@ JSON object as body, and a run with an unanswered needed request fails as a whol
 Bodies are reduced to a few numbers as they are scanned, so none is shuffled here.
 """
 
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,16 @@ MAX_PAGES = 500
 PROBE = -1
 
 _PAGES_PER_BLOCK = 10_000
+_IDS_PER_LOG = Decimal(2**64)
+
+
+def later_by(responses: DataFrame, n_logs: Column) -> DataFrame:
+    """A log renumbered to follow `n_logs` others, so that they can be read as one in which their answers come first."""
+    return responses.withColumn("response_id", (F.col("response_id") + n_logs * _IDS_PER_LOG).cast("decimal(38, 0)"))
+
+
+def is_from_later_log() -> Column:
+    return F.col("response_id") >= _IDS_PER_LOG / 2
 
 
 class Traffic:
@@ -81,6 +92,14 @@ class Traffic:
             .select(*years.columns, "page_index", _page_ref(), F.col("answer_id").alias("response_id"))
         )
 
+    def needed_attempts(self, responses: DataFrame) -> DataFrame:
+        """Those rows of a part of the log that ask for something needed, and are not behind an answer."""
+        is_needed = (F.col("page_index") == PROBE) | _is_needed_page()
+        needed = lookup(self.requests.select(*RUN_YEAR, "page_index", "answer_id"), self.years, RUN_YEAR)
+        attempts = responses.withColumn("page_index", _page_index()).join(needed, [*RUN_YEAR, "page_index"])
+        is_repeat = (F.col("response_id") > F.col("answer_id")).eqNullSafe(True)
+        return attempts.where(is_needed & ~is_repeat).select(responses.columns)
+
     def completeness(self) -> DataFrame:
         """Announced against received records per run and year, with a one-word verdict."""
         surplus = F.try_subtract("received", "announced")

@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from bassin.datasets import DATASETS, Dataset, Paging, dataset_named
 from bassin.operators.frames import union_all
-from bassin.sources.paging import MAX_PAGES, RUN, Traffic
+from bassin.sources.paging import MAX_PAGES, RUN, RUN_YEAR, Traffic, later_by
 from bassin.sources.tables import RESPONSE_SCHEMA, read_table
-from bassin.storage.table import Table
+from bassin.storage.table import Commit, Table
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,9 @@ class Scope:
     first_year: int | None = None
     last_year: int | None = None
 
+    def on(self, run_date: date) -> "Scope":
+        return replace(self, run_date=run_date)
+
     def select(self, responses: DataFrame) -> DataFrame:
         rows = responses.where(F.col("source_name").isin([dataset.name for dataset in self.datasets]))
         if self.zones is not None:
@@ -53,6 +56,12 @@ class Service(Protocol):
     def responses(self, scope: Scope) -> DataFrame:
         """The traffic of those runs, one row per attempt."""
 
+    def missing_answers(self, known: DataFrame) -> DataFrame:
+        """The traffic of asking for just what the runs in `known` lack, and for what those answers make needed.
+
+        A row without an attempt tells of a year that a run has to cover.
+        """
+
 
 class RecordedService:
     """Answers from a log of earlier traffic. The scope is pushed down to the scan of that log."""
@@ -61,8 +70,8 @@ class RecordedService:
         self._log = log
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str) -> "RecordedService":
-        return cls(read_table(spark, data_dir, "api_responses"))
+    def in_folder(cls, spark: SparkSession, data_dir: str, table: str = "api_responses") -> "RecordedService":
+        return cls(read_table(spark, data_dir, table))
 
     def runs(self, scope: Scope) -> DataFrame:
         return self.responses(scope).select(*RUN).distinct()
@@ -70,6 +79,14 @@ class RecordedService:
     def responses(self, scope: Scope) -> DataFrame:
         return scope.select(self._log)
 
+    def missing_answers(self, known: DataFrame) -> DataFrame:
+        offered = self._log.join(known.select(*RUN).distinct(), list(RUN), "left_semi")
+        last_of_all = later_by(offered.withColumn("own_id", F.col("response_id")), F.lit(2**31))
+        asked = Traffic(known.unionByName(last_of_all.drop("own_id"))).needed_attempts(last_of_all)
+        attempts = asked.drop("response_id").withColumnRenamed("own_id", "response_id")
+        years = offered.select(*RUN_YEAR).subtract(known.select(*RUN_YEAR).distinct())
+        return attempts.unionByName(years, allowMissingColumns=True)
+
 
 @dataclass(frozen=True)
 class Request:
@@ -125,11 +142,16 @@ class LiveService:
         return self._years(scope).select(*RUN).distinct()
 
     def responses(self, scope: Scope) -> DataFrame:
-        for kind in ("probe", "page"):
-            known = scope.select(self._log.read()).unionByName(self._years(scope), allowMissingColumns=True)
-            self._request(Traffic(known).missing_requests().where(F.col("request_kind") == kind))
+        self.missing_answers(scope.select(self._log.read()).unionByName(self._years(scope), allowMissingColumns=True))
         return scope.select(self._log.read())
 
+    def missing_answers(self, known: DataFrame) -> DataFrame:
+        commits = []
+        for kind in ("probe", "page"):
+            missing = Traffic(known.unionByName(self._log.read(commits))).missing_requests()
+            commits.append(self._request(missing.where(F.col("request_kind") == kind)))
+        return self._log.read(commits)
+
     def _years(self, scope: Scope) -> DataFrame:
         if scope.zones is None or scope.run_date is None:
             raise ValueError("a live collection needs its zones and its run date")
@@ -147,7 +169,7 @@ class LiveService:
 
         return union_all(map(years_of, scope.datasets))
 
-    def _request(self, missing: DataFrame) -> None:
+    def _request(self, missing: DataFrame) -> Commit:
         log, client = self._log.read(), self._client
         schema = log.drop("response_id").schema
         arrow_schema = to_arrow_schema(schema)
@@ -160,7 +182,7 @@ class LiveService:
 
         first_id = log.selectExpr("coalesce(max(response_id) + 1, 0)").first()[0]
         traffic = missing.repartition(self._connections).mapInArrow(exchange, schema)
-        self._log.append(traffic.selectExpr(f"{first_id} + monotonically_increasing_id() AS response_id", "*"))
+        return self._log.append(traffic.selectExpr(f"{first_id} + monotonically_increasing_id() AS response_id", "*"))
 
 
 @dataclass(frozen=True)

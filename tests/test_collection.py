@@ -34,6 +34,22 @@ def test_records_land_whole_but_for_their_geometry(spark, inputs, landing):
     assert "Côte-d'Été" in next(Path(landing).rglob("2025-*.json")).read_text(encoding="utf-8")
 
 
+@pytest.mark.parametrize("source", ["benefits", "offers"])
+def test_numbers_land_as_they_were_written(spark, inputs, source):
+    records = ['{"a":0.12345678901234567890,"b":[1e999,-0.0,1.50],"c":"2.50\\" 1.0"}', "12345678.5"]
+    inputs.responses(source, ("probe", {"total_count": 2}), (0, f'{{"took": 0.25, "results": [{", ".join(records)}]}}'))
+    collected = jobs.collect_source(spark, inputs.dir, source)
+    assert rows(collected, "item_number", "record_json") == list(enumerate(records, start=1))
+
+
+def test_every_troubled_run_is_named_in_the_log(spark, inputs, landing, caplog):
+    for zone in range(30):
+        inputs.responses("offers", ("probe", None, 500), zone=str(zone))
+    jobs.collect_offers(spark, inputs.dir, landing=landing)
+    assert caplog.text.count("went unanswered") == 30
+    assert f"30 runs failed and 0 reached the page limit; see file:{landing}/reports" in caplog.text
+
+
 def test_only_the_zones_day_and_years_asked_for_are_collected(spark, inputs):
     for zone, run, year in [("01", MAY, 2023), ("01", APRIL, 2023), ("02", MAY, 2023), ("01", MAY, 2022)]:
         inputs.complete_run("offers", offer(), zone=zone, run=run, year=year)
