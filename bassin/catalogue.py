@@ -3,20 +3,37 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from bassin.plans import trials
 
 PACKAGES = ("sources", "ingestion", "models", "quality", "plans", "history", "analytics", "streaming", "learning")
 
 
 def jobs_of(package: str) -> dict[str, Callable[..., DataFrame]]:
-    module = import_module(f"bassin.{package}.jobs")
+    return _functions_of(import_module(f"bassin.{package}.jobs"))
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}
+
+
+def trial_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs that need nothing but a folder of tables, with the builds as trials."""
+    jobs = {name: job for name, job in all_jobs().items() if _required(job) == ["spark", "data_dir"]}
+    return jobs | _functions_of(trials)
+
+
+def _required(job: Callable) -> list[str]:
+    parameters = inspect.signature(job).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty and each.kind is not each.VAR_KEYWORD]
+
+
+def _functions_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: member
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    return {name: job for package in PACKAGES for name, job in jobs_of(package).items()}

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args
@@ -27,10 +27,10 @@ _OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, and return 1 if a gate stopped it."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
+    """Run one of `jobs`, by default of the catalogue, and return 1 if a gate stopped it."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     job, output, rows = options.pop("job"), options.pop("output"), options.pop("rows")
     try:
         result = job(build_session(), **options)
@@ -44,10 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bassin", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -1,8 +1,7 @@
 """Build and check the warehouse.
 
-Under the "strict" gate a failing check stops the dependent models and fails the job; under "warn"
-it is only recorded. A named warehouse is guarded by the strict gate unless `gate` says otherwise.
-Without one the build is a trial in scratch space, where nobody reads the tables, and only warns.
+Under the default "strict" `gate` a failing check stops the dependent models and fails the job; under
+"warn" it is only recorded. Without a `warehouse`, a job builds in scratch space.
 
 A refresh stages the "current" `snapshots`, or "all" of them. Given `collected_since`, it refuses to
 start unless each of its sources has a snapshot of that day or later.
@@ -16,17 +15,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bassin.datasets import DATASETS, MONTHLY_DATASETS, POPULATION, Dataset
-from bassin.ingestion.files import watch_folder
+from bassin.ingestion.landed import FileFolder
 from bassin.ingestion.raw_store import RawStore
-from bassin.ingestion.streams import ingest_files
+from bassin.ingestion.streams import sweep
 from bassin.operators.frames import small_frame, union_all
 from bassin.plans.build import ChecksFailed, Gate, build, models_that, seed
+from bassin.plans.cycle import Cycles
 from bassin.sources.collection import collect
 from bassin.sources.landing import Landing
 from bassin.sources.services import RecordedService, Scope, Service
 from bassin.sources.snapshots import raw_records, require_fresh, snapshot_as_of, snapshot_dates
 from bassin.sources.tables import read_raw
 from bassin.storage.warehouse import QUALITY, Warehouse
+from bassin.vocabulary import ALERT_THRESHOLD
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ def monthly_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    gate: str | None = None,
+    gate: str = Gate.STRICT,
     snapshots: str = "current",
     collected_since: date | None = None,
 ) -> DataFrame:
@@ -73,7 +74,7 @@ def annual_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    gate: str | None = None,
+    gate: str = Gate.STRICT,
     snapshots: str = "current",
     collected_since: date | None = None,
 ) -> DataFrame:
@@ -85,7 +86,7 @@ def full_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    gate: str | None = None,
+    gate: str = Gate.STRICT,
     snapshots: str = "current",
 ) -> DataFrame:
     """Build and check all eleven models from the raw tables, to set up a warehouse or to recover one."""
@@ -97,7 +98,7 @@ def initial_load(
     data_dir: str,
     landing: str | None = None,
     warehouse: str | None = None,
-    gate: str | None = None,
+    gate: str = Gate.STRICT,
     service: Service | None = None,
     scope: Scope = Scope(),
 ) -> DataFrame:
@@ -109,11 +110,33 @@ def initial_load(
     folder, target = Landing.at(spark, landing), Warehouse.at(spark, warehouse)
     collect(service or RecordedService.in_folder(spark, data_dir), scope, folder, newest_complete_only=True)
     store = RawStore(target)
-    ingest_files(watch_folder(spark, folder.location), store).awaitTermination()
-    outcomes = build(target, store.records, DATASETS, _gate(gate, warehouse))
+    sweep(FileFolder(spark, folder.location), store)
+    outcomes = build(target, raw_records(spark, store.data_dir), DATASETS, gate)
     return next(outcome.rows for outcome in outcomes if outcome.model.name == "mart_imbalance")
 
 
+def monthly_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    landing: str | None = None,
+    warehouse: str | None = None,
+    gate: str = Gate.STRICT,
+    threshold: float = ALERT_THRESHOLD,
+    service: Service | None = None,
+    scope: Scope = Scope(),
+) -> DataFrame:
+    """Collect, ingest, rebuild and alert for every outstanding month, and list what each changed in the imbalance mart.
+
+    A complete run replaces its zone's records, and a failed one leaves them in force; the tables
+    `cycle_zones` and `cycle_loads` in QUALITY report on that. A month that the strict gate stops
+    stays outstanding. Running the job again doubles no record and no alert line.
+    """
+    service = service or RecordedService.in_folder(spark, data_dir)
+    cycles = Cycles(service, Landing.at(spark, landing), Warehouse.at(spark, warehouse), gate, threshold)
+    cycles.catch_up(scope)
+    return cycles.changes.read()
+
+
 def gated_build_replay(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the warehouse as of each past collection day, to see what the strict gate would have let through."""
     target = Warehouse.at(spark, warehouse)
@@ -145,13 +168,9 @@ def _refresh(
     target, records = Warehouse.at(spark, warehouse), raw_records(spark, data_dir, snapshots)
     if target.is_trial:
         seed(target, records, refresh.datasets)
-    outcomes = build(target, records, refresh.datasets, _gate(gate, warehouse), refresh.controls)
+    outcomes = build(target, records, refresh.datasets, gate, refresh.controls)
     report = [
         (each.model.name, each.model.layer, each.row_count, each.failed_checks, each.control_total) for each in outcomes
     ]
     schema = f"model string, layer string, row_count bigint, failed_checks int, control_total {refresh.control_type}"
     return target.replace(QUALITY, f"{refresh.name}_refresh_report", small_frame(spark, report, schema))
-
-
-def _gate(gate: str | None, warehouse: str | None) -> Gate:
-    return Gate(gate or (Gate.STRICT if warehouse else Gate.WARN))

@@ -79,6 +79,12 @@ def test_the_default_gate_names_the_failing_model_and_builds_the_independent_one
     assert rows(failed, "model", "column_name", "failures") == [("stg_offers", "type_d_emploi", 1)]
 
 
+def test_the_gate_is_strict_without_a_named_warehouse_too(spark, inputs):
+    inputs.raw("population", census(sex="X"))
+    with pytest.raises(ChecksFailed, match="stg_population"):
+        jobs.annual_refresh(spark, inputs.dir)
+
+
 def test_a_replay_gates_each_day_and_keeps_the_last_sound_marts(spark, inputs, warehouse, caplog):
     inputs.raw("benefits", benefit(), snapshot=NOVEMBER)
     add_sound_snapshot(inputs, DECEMBER)
