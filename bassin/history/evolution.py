@@ -1,29 +1,38 @@
-"""Which rows of the evolution mart changed between two builds."""
-
-from functools import reduce
-from operator import or_
+"""Which rows of the evolution mart change when its inputs do."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.models.marts import EVOLUTION_COUNTS
-from bassin.operators.changes import change_feed
+from bassin.models.marts import EVOLUTION_COUNTS, with_evolution
+from bassin.operators.changes import change_feed, differs_in
+from bassin.operators.joins import broadcast_if_small
+from bassin.storage.scratch import checkpoint
 
 KEY = ("annee_mois", "code_departement", *EVOLUTION_COUNTS)
 
 # All other columns follow from the key, these and the population.
-_COMPARED = ("departement", "code_region", "region", "nb_offres_collectees", "nb_alloc_mois_precedent")
+_INPUTS = ("departement", "code_region", "region", "nb_offres_collectees")
 # The population is a sum of doubles, whose last digits vary with the order of adding.
-_POPULATION_TOLERANCE = 1e-9
+_POPULATION_DECIMALS = 4
+
+
+def changed_rows(mart: DataFrame, series: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that bring the stored `mart` up to a stored monthly `series`.
+
+    Only the territories whose inputs have another digest than before are sorted and compared row by row.
+    """
+    changed = broadcast_if_small(checkpoint(_changed_territories(mart, series)))
+    old, new = (rows.join(changed, "code_departement", "left_semi").select(rows.columns) for rows in (mart, series))
+    return change_feed(old, with_evolution(new), KEY, _differs)
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn the `old` mart into the `new` one."""
-    return change_feed(old, new, KEY, _differs)
+def _changed_territories(mart: DataFrame, series: DataFrame) -> DataFrame:
+    """Rows are distinct on each side, so their hashes cancel exactly where both sides have the same ones."""
+    digest = F.xxhash64(F.to_json(F.struct(*KEY, *_INPUTS, F.round("population_active", _POPULATION_DECIMALS))))
+    before, after = (rows.select("code_departement", digest.alias("digest")) for rows in (mart, series))
+    differences = before.unionByName(after).groupBy("code_departement").agg(F.bit_xor("digest").alias("difference"))
+    return differences.where("difference != 0").drop("difference")
 
 
 def _differs(old: Column, new: Column) -> Column:
-    before, after = old.population_active, new.population_active
-    is_recounted = F.abs(after - before) > _POPULATION_TOLERANCE * F.greatest(F.abs(after), F.lit(1))
-    differences = [~old[column].eqNullSafe(new[column]) for column in _COMPARED]
-    return reduce(or_, differences) | (before.isNull() != after.isNull()) | is_recounted
+    return differs_in(old, new, (*_INPUTS, "nb_alloc_mois_precedent"), {"population_active": 10**-_POPULATION_DECIMALS})

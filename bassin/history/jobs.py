@@ -1,19 +1,18 @@
 """Compare, compact and merge successive collections. Merged tables are kept in `warehouse` from run to run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, MONTHLY_DATASETS, OFFERS, Dataset
 from bassin.history import corrections, evolution, revisions, territories
-from bassin.ingestion.files import is_eligible, with_records
+from bassin.ingestion.files import ParsedFiles, file_outcomes, is_eligible
+from bassin.ingestion.landed import FileTable
 from bassin.models.lineage import MODELS
 from bassin.models.on_demand import Models
-from bassin.operators.changes import apply_changes
-from bassin.operators.frames import union_all
-from bassin.operators.parallelism import side_by_side, spread
-from bassin.sources.snapshots import current_snapshot, previous_snapshot, snapshot_dates
-from bassin.sources.tables import for_each_source, read_raw, read_table
-from bassin.storage.scratch import checkpoint, materialize
+from bassin.operators.frames import small_frame, union_all
+from bassin.operators.parallelism import side_by_side
+from bassin.sources.snapshots import previous_snapshot, raw_folder, raw_records
+from bassin.sources.tables import for_each_source, read_raw
+from bassin.storage.scratch import materialize
 from bassin.storage.warehouse import HISTORY, MARTS, QUALITY, Warehouse
 
 
@@ -36,30 +35,31 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def offers_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge offer snapshots, oldest first, into a table of each cell's latest figure.
 
-    Each merge is committed by itself, and a later run goes on from the last snapshot merged.
+    Each merge is committed by itself. A later run merges the snapshots that are new or have got late records.
     """
-    table = Warehouse.at(spark, warehouse).table(HISTORY, "offer_cells", revisions.MERGED_OFFERS_SCHEMA)
-    raw = read_raw(spark, data_dir, OFFERS)
-    merged_up_to = table.read().agg(F.max("last_snapshot")).first()[0] if table.exists() else None
-    for day in snapshot_dates(raw):
-        if merged_up_to is None or day >= merged_up_to:
-            table.replace(revisions.merge_offers(table.read(), raw, day))
-    return table.read().drop("overwritten_value")
+    target, raw = Warehouse.at(spark, warehouse), read_raw(spark, data_dir, OFFERS)
+    cells = target.table(HISTORY, "offer_cells", revisions.MERGED_OFFERS_SCHEMA)
+    merges = target.table(HISTORY, "offer_merges", revisions.SNAPSHOT_EXTENT_SCHEMA)
+    for extent in sorted(revisions.snapshot_extents(raw).subtract(merges.read()).collect()):
+        cells.replace(revisions.merge_offers(cells.read(), raw, extent.snapshot_date))
+        merges.append(small_frame(spark, [extent], revisions.SNAPSHOT_EXTENT_SCHEMA))
+    return cells.read().drop("figures")
 
 
 def merge_landed_benefits(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Apply the landed benefit files to the stored monthly figures, and record the files that had to be rejected."""
     target = Warehouse.at(spark, warehouse)
     figures = target.table(HISTORY, "monthly_benefits")
-    files = read_table(spark, data_dir, "landed_files").where("file_path LIKE 'raw/benefits/%'").where(is_eligible())
+    files = FileTable(spark, data_dir)
+    versions = files.versions().where("file_path LIKE 'raw/benefits/%'").where(is_eligible())
 
     def stored_figures() -> DataFrame:
         if not figures.exists():
             figures.replace(corrections.starting_figures(Models.over(spark, data_dir).stg_benefits))
         return figures.read()
 
-    stored, parsed = side_by_side(spark, stored_figures, lambda: materialize(with_records(spread(files, "file_id"))))
-    rejected = parsed.where("outcome = 'rejected'").select("file_id", "file_path", "landed_at")
+    stored, parsed = side_by_side(spark, stored_figures, lambda: ParsedFiles.of(files.open(versions)).pieces)
+    rejected = file_outcomes(parsed).where("outcome = 'rejected'").select("file_id", "file_path", "landed_at")
     target.replace(QUALITY, "rejected_benefit_files", rejected.hint("rebalance"))
     return target.replace(HISTORY, "monthly_benefits", corrections.apply_files(stored, parsed)).select(
         "code_departement", "annee_mois", "nb_alloc", "nb_indemnises", "depense", "origin.file_id", "merge_action"
@@ -72,18 +72,21 @@ def incremental_evolution_refresh(spark: SparkSession, data_dir: str, warehouse:
     A warehouse that has no such mart yet starts from that of the previous monthly snapshots.
     """
     target, mart = Warehouse.at(spark, warehouse), MODELS["mart_monthly_evolution"]
+    records = raw_records(spark, data_dir)
 
     def previous_records(dataset: Dataset) -> DataFrame:
-        raw = read_raw(spark, data_dir, dataset)
-        return previous_snapshot(raw) if dataset in MONTHLY_DATASETS else current_snapshot(raw)
+        if dataset in MONTHLY_DATASETS:
+            return previous_snapshot(read_raw(spark, raw_folder(spark, data_dir), dataset))
+        return records(dataset)
 
     def stored_mart() -> DataFrame:
         table = target.table(mart.layer, mart.name)
         return table.read() if table.exists() else mart.store(target, Models(previous_records)[mart.name])
 
-    old, new = side_by_side(spark, stored_mart, lambda: checkpoint(Models.over(spark, data_dir)[mart.name]))
-    changes = target.replace(MARTS, f"{mart.name}_changes", evolution.changed_rows(old, new))
-    mart.store(target, apply_changes(old, changes, evolution.KEY))
+    old, series = side_by_side(spark, stored_mart, lambda: materialize(Models(records).monthly_series))
+    changes = target.replace(MARTS, f"{mart.name}_changes", evolution.changed_rows(old, series))
+    if not changes.isEmpty():
+        mart.amend(target, changes, evolution.KEY)
     return changes.select(
         *evolution.KEY, "change_type", "nb_offres_collectees", "nb_alloc_mois_precedent", "evolution_alloc_pct"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bassin.datasets import BENEFITS, OFFERS
 from bassin.functions.arithmetic import last_loaded_where, ratio
 from bassin.models.staging import stage
+from bassin.operators.changes import pair_up
 from bassin.operators.latest import latest
 from bassin.operators.parallelism import spread
 from bassin.sources.snapshots import snapshot_dates
@@ -16,8 +17,10 @@ from bassin.vocabulary import OFFER_CELL, TERRITORY_MONTH
 
 MERGED_OFFERS_SCHEMA = (
     "date date, code_departement string, type_d_offre_d_emploi string, type_d_emploi string, qualification string, "
-    "nombre_d_offres_d_emploi bigint, first_snapshot date, last_snapshot date, revisions int, overwritten_value bigint"
+    "nombre_d_offres_d_emploi bigint, first_snapshot date, last_snapshot date, revisions int, "
+    "figures array<struct<snapshot_date: date, figure: bigint>>"
 )
+SNAPSHOT_EXTENT_SCHEMA = "snapshot_date date, row_count bigint, last_record_id bigint"
 
 _DAYS_PER_MASK = 62
 
@@ -66,35 +69,34 @@ def offer_differences(raw: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_extents(raw: DataFrame) -> DataFrame:
+    """How much of each snapshot has arrived. A raw table only grows, so a late record always shows here."""
+    return raw.groupBy("snapshot_date").agg(F.count("*").alias("row_count"), F.max("record_id").alias("last_record_id"))
+
+
 def merge_offers(stored: DataFrame, raw: DataFrame, snapshot_date: date) -> DataFrame:
     """The stored cells after one snapshot of `raw`: new ones inserted, known ones overwritten and absent ones kept.
 
-    A cell remembers the value that its last snapshot overwrote. Applying that snapshot again thus
-    changes nothing, unless its late records have arrived meanwhile, and an older one never wins.
-    One aggregation both picks a cell's last record and sets it beside the stored row, so nothing is sorted.
+    A cell remembers its figure in each snapshot, and all else follows from those `figures`. So a
+    snapshot can be merged again, with or without late records, and after newer ones.
     """
-    day, new = F.lit(snapshot_date), F.col("new")
-    value, first, last = F.col(OFFERS.measure), F.col("first_snapshot"), F.col("last_snapshot")
-    overwritten = F.when(last == day, F.col("overwritten_value")).otherwise(value)
-
-    def revisions_by(figure: Column) -> Column:
-        return F.when((first < day) & ~figure.eqNullSafe(overwritten), 1).otherwise(0)
-
-    earlier_revisions = F.zeroifnull("revisions") - F.when(last == day, revisions_by(value)).otherwise(0)
-    updates = {
-        OFFERS.measure: new.figure,
-        "first_snapshot": F.coalesce(first, day),
-        "last_snapshot": day,
-        "revisions": earlier_revisions + revisions_by(new.figure),
-        "overwritten_value": overwritten,
-    }
-    applies = new.isNotNull() & (last.isNull() | (last <= day))
+    day, figures = F.lit(snapshot_date), F.col("figures")
+    cells = latest(_offer_records(raw.where(F.col("snapshot_date") == day)), OFFER_CELL, ["figure"])
+    others = F.filter(F.coalesce("old.figures", F.array()), lambda entry: entry.snapshot_date != day)
+    entry = F.when(F.isnotnull("new"), F.struct(day.alias("snapshot_date"), "new.figure"))
+    values = figures.figure
+    revised = F.filter(values, lambda value, place: (place > 0) & ~value.eqNullSafe(F.get(values, place - 1)))
     return (
-        stored.unionByName(_offer_records(raw.where(F.col("snapshot_date") == day)), allowMissingColumns=True)
-        .groupBy(*OFFER_CELL)
-        .agg(*(F.max(name).alias(name) for name in updates), _last_record(F.isnotnull("record_id")).alias("new"))
-        .withColumns({name: F.when(applies, update).otherwise(F.col(name)) for name, update in updates.items()})
-        .drop("new")
+        pair_up(stored, cells, OFFER_CELL)
+        .withColumn("figures", F.sort_array(F.array_compact(F.array_append(others, entry))))
+        .select(
+            *OFFER_CELL,
+            F.array_max(figures).figure.alias(OFFERS.measure),
+            F.array_min(figures).snapshot_date.alias("first_snapshot"),
+            F.array_max(figures).snapshot_date.alias("last_snapshot"),
+            F.size(revised).alias("revisions"),
+            figures,
+        )
     )
 
 

@@ -45,7 +45,7 @@ UNEMPLOYMENT_RATE = f"""
 OFFERS_ENRICHED = f"""
     SELECT collected.*, population_active, {OFFER_DENSITY} AS offres_pour_1000_actifs
     FROM (
-        SELECT {", ".join(OFFER_GRAIN)}, sum(nombre_d_offres_d_emploi) AS nb_offres_collectees
+        SELECT {", ".join(OFFER_GRAIN)}, try_sum(nombre_d_offres_d_emploi) AS nb_offres_collectees
         FROM {{stg_offers}}
         WHERE {IS_COLLECTED_DETAIL}
         GROUP BY ALL

@@ -7,8 +7,7 @@ from bassin.models import intermediate
 from bassin.models.lineage import MODELS
 from bassin.models.on_demand import Models
 from bassin.models.staging import stage
-from bassin.sources.snapshots import current_snapshot
-from bassin.sources.tables import read_raw
+from bassin.sources.snapshots import raw_records
 from bassin.storage.warehouse import Warehouse
 
 
@@ -91,11 +90,12 @@ def territory_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restage(spark: SparkSession, data_dir: str, dataset: Dataset, warehouse: str | None, strict: bool) -> DataFrame:
-    rows = stage(current_snapshot(read_raw(spark, data_dir, dataset)), dataset, strict=strict)
+    rows = stage(raw_records(spark, data_dir)(dataset), dataset, strict=strict)
     return MODELS[dataset.staging_model].store(Warehouse.at(spark, warehouse), rows)
 
 
 def _rebuild(
     spark: SparkSession, data_dir: str, model: str, warehouse: str | None, snapshots: str = "current"
 ) -> DataFrame:
-    return MODELS[model].store(Warehouse.at(spark, warehouse), Models.over(spark, data_dir, snapshots)[model])
+    """A rebuild starts from the raw records, also where `data_dir` is a warehouse that has the model stored."""
+    return MODELS[model].store(Warehouse.at(spark, warehouse), Models(raw_records(spark, data_dir, snapshots))[model])

@@ -1,6 +1,6 @@
 """What each model is built from, and how the warehouse stores it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,8 @@ from bassin.models import dimensions, intermediate, marts
 from bassin.storage.warehouse import INTERMEDIATE, MARTS, STAGING, Warehouse
 from bassin.vocabulary import TERRITORY
 
+_MOST_AMENDMENTS = 6
+
 
 @dataclass(frozen=True)
 class Model:
@@ -31,6 +33,15 @@ class Model:
     def store(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         return warehouse.replace(self.layer, self.name, rows, self.cluster_by)
 
+    def amend(self, warehouse: Warehouse, feed: DataFrame, keys: Sequence[str]) -> None:
+        """Store just the changes. Readers apply them one after another, so now and then they are folded in."""
+        table = warehouse.table(self.layer, self.name)
+        table.amend(feed, keys)
+        if len(table.commits()) > _MOST_AMENDMENTS:
+            self.store(warehouse, table.read())
+        elif not warehouse.is_trial:
+            self.register(warehouse)
+
     def register(self, warehouse: Warehouse) -> DataFrame:
         """Enter the stored table, or the view over its registered parents, in the session's catalog."""
         if self.view is None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bassin.datasets import OFFERS
-from bassin.functions.arithmetic import percent_change, ratio
+from bassin.functions.arithmetic import percent_change, ratio, wide_sum
 from bassin.models.intermediate import CLAIMANT_FIGURES, OFFER_DENSITY
 from bassin.operators.joins import lookup
 from bassin.operators.latest import latest
@@ -24,12 +24,12 @@ _PANEL_FIGURES = (*CLAIMANT_FIGURES, "population_active", RATE)
 
 
 def monthly_offers(collected: DataFrame) -> DataFrame:
-    """`nb_offres` per territory and month, from the collected offers at any finer grain."""
+    """`nb_offres` per territory and month, from the collected offers at any finer grain; null if it overflows."""
     return (
         collected.withColumnRenamed("date", "annee_mois")
         .dropna(subset=TERRITORY_MONTH)
         .groupBy(*TERRITORY_MONTH)
-        .agg(F.sum(OFFERS.measure).alias("nb_offres"))
+        .agg(wide_sum(OFFERS.measure).try_cast("bigint").alias("nb_offres"))
     )
 
 
@@ -73,8 +73,12 @@ def monthly_series(rates: DataFrame, offers: DataFrame, territories: DataFrame)
 
 def monthly_evolution(rates: DataFrame, offers: DataFrame, territories: DataFrame) -> DataFrame:
     """Each territory's series, with offer density and the change since its preceding row, even across a gap."""
+    return with_evolution(monthly_series(rates, offers, territories))
+
+
+def with_evolution(series: DataFrame) -> DataFrame:
+    """Complete rows of `monthly_series`, which has to hold all rows of their territories."""
     order = [F.asc_nulls_last(column) for column in ("annee_mois", *EVOLUTION_COUNTS)]
-    series = monthly_series(rates, offers, territories)
     return with_previous(series, "nb_alloc_mois_precedent", "nb_alloc", order, within=TERRITORY).withColumn(
         "evolution_alloc_pct", percent_change("nb_alloc", "nb_alloc_mois_precedent", decimals=2)
     )
@@ -122,4 +126,4 @@ def _distinct_figures(rates: DataFrame, offers: DataFrame, territories: DataFram
         )
     )
     known = lookup(lookup(merged, offers, TERRITORY_MONTH, "left"), territories, TERRITORY)
-    return known.withColumn("nb_offres", F.col("nb_offres") * F.col("copies"))
+    return known.withColumn("nb_offres", F.try_multiply("nb_offres", "copies"))

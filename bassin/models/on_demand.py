@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bassin.datasets import BENEFITS, JOBSEEKERS, OFFERS, POPULATION, Dataset
-from bassin.functions.arithmetic import sum_where
+from bassin.functions.arithmetic import wide_sum
 from bassin.models import dimensions, intermediate, marts
 from bassin.models.intermediate import IS_COLLECTED_DETAIL, OFFER_COUNT_COLUMNS, OFFER_GRAIN, RATE_COLUMNS
 from bassin.models.lineage import MODELS
 from bassin.models.staging import mentioning, stage
 from bassin.operators.frames import shared
+from bassin.operators.joins import lookup
 from bassin.operators.parallelism import concurrently
 from bassin.sources.snapshots import Records, raw_records
 from bassin.sources.tables import has_raw_tables
 from bassin.storage.scratch import checkpoint, materialize
-from bassin.storage.warehouse import RAW, Warehouse
+from bassin.storage.warehouse import Warehouse
 from bassin.vocabulary import (
     CENSUS_TOTAL,
     COLLECTED_OFFERS,
     OFFER_CELL,
+    TERRITORY,
     TERRITORY_COLUMNS,
     TERRITORY_MONTH,
     WORKING_AGE_BANDS,
@@ -51,7 +53,7 @@ class Models:
         warehouse = Warehouse(spark, data_dir)
         tables = {model.name: warehouse.table(model.layer, model.name) for model in MODELS.values()}
         stored = {name: table.read() for name, table in tables.items() if snapshots == "current" and table.exists()}
-        return cls(raw_records(spark, warehouse.folder(RAW), snapshots), stored)
+        return cls(raw_records(spark, data_dir, snapshots), stored)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -114,7 +116,7 @@ class Models:
             .groupBy(*TERRITORY_COLUMNS, "date")
             .agg(
                 F.bool_or(is_collected).alias("is_collected"),
-                sum_where(is_collected, OFFERS.measure).alias(OFFERS.measure),
+                wide_sum(F.when(is_collected, F.col(OFFERS.measure))).alias(OFFERS.measure),
             )
         )
 
@@ -157,6 +159,13 @@ class Models:
             return self.mart_monthly_evolution
         return marts.monthly_series(*self._mart_inputs)
 
+    @cached_property
+    def mart_months(self) -> DataFrame:
+        """The territory and month of each row that the marts are made of, found without summing any offer."""
+        months = self.staged(BENEFITS, *TERRITORY_MONTH).select(*TERRITORY_MONTH).distinct()
+        known = self.staged(OFFERS, *TERRITORY).select(*TERRITORY).dropna().distinct()
+        return lookup(months, known, TERRITORY)
+
     @cached_property
     def claimant_series(self) -> DataFrame:
         return marts.claimant_series(self.staged(BENEFITS, *TERRITORY_MONTH, "nb_alloc"))

@@ -1,9 +1,22 @@
 from datetime import date
 
 from bassin.history import jobs
+from bassin.models import lineage
+from bassin.models.jobs import mart_monthly_evolution
 from bassin.storage.table import Table
 from bassin.storage.warehouse import HISTORY, MARTS, QUALITY, Warehouse
-from tests.support import DECEMBER, JANUARY, NOVEMBER, assert_matches_sql, benefit, offer, rows, stopping_at
+from tests.support import (
+    DECEMBER,
+    JANUARY,
+    NOVEMBER,
+    Inputs,
+    assert_matches_sql,
+    benefit,
+    files_under,
+    offer,
+    rows,
+    stopping_at,
+)
 
 MERGED = ("nombre_d_offres_d_emploi", "first_snapshot", "last_snapshot", "revisions")
 
@@ -32,6 +45,22 @@ def test_offer_merges_survive_a_stop_a_repeat_and_late_records(spark, inputs, wa
     assert merged() == [(1, NOVEMBER, JANUARY, 0)]
 
 
+def test_a_tail_that_comes_after_a_newer_snapshot_is_merged_too(spark, inputs, warehouse):
+    inputs.raw("offers", offer("early"), snapshot=DECEMBER)
+    inputs.raw("offers", offer("both", offers=2))
+    jobs.offers_upsert(spark, inputs.dir, warehouse)
+    inputs.raw("offers", offer("both", offers=1), offer("tail"), snapshot=DECEMBER, hours_late=900)
+    inputs.raw("offers", offer("both", offers=2), snapshot=NOVEMBER, hours_late=2000)
+    assert rows(jobs.offers_upsert(spark, inputs.dir, warehouse), "code_departement", *MERGED) == [
+        ("both", 2, NOVEMBER, JANUARY, 2),
+        ("early", 10, DECEMBER, DECEMBER, 0),
+        ("tail", 10, DECEMBER, DECEMBER, 0),
+    ]
+    files = files_under(warehouse)
+    jobs.offers_upsert(spark, inputs.dir, warehouse)
+    assert files_under(warehouse) == files
+
+
 def test_benefit_files_may_be_applied_again_and_out_of_order(spark, inputs, warehouse):
     inputs.raw("benefits", benefit("kept"), benefit("replaced", depense=5))
     corrections = [benefit("replaced", claimants=1), benefit("inserted")]
@@ -52,6 +81,24 @@ def test_the_updated_mart_equals_a_rebuild_and_then_has_no_changes(spark, awkwar
         assert_matches_sql(stored, awkward, "mart_monthly_evolution")
 
 
+def test_a_change_to_one_territory_is_all_that_a_refresh_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lineage, "_MOST_AMENDMENTS", 2)
+    inputs, warehouse = Inputs(tmp_path / "RAW"), str(tmp_path)
+    table = Warehouse(spark, warehouse).table(MARTS, "mart_monthly_evolution")
+    inputs.raw("benefits", benefit("changed"), benefit("same"))
+    inputs.raw("offers", offer("changed"), offer("same"))
+    mart_monthly_evolution(spark, warehouse, warehouse)
+    for offers, kinds in [(20, ["full", "changes"]), (30, ["full", "changes", "changes"]), (40, ["full"])]:
+        inputs.raw("offers", offer("changed"))
+        changes = jobs.incremental_evolution_refresh(spark, warehouse, warehouse)
+        assert rows(changes, "code_departement", "change_type") == [("changed", "update")]
+        assert [commit.kind for commit in table.commits()] == kinds
+        assert spark.read.parquet(table.folder(table.commits()[-1])).count() == (2 if kinds == ["full"] else 1)
+        assert rows(spark.table("MARTS.mart_monthly_evolution"), "nb_offres_collectees") == [(10,), (offers,)]
+    inputs.raw("offers", offer("changed"))
+    assert rows(mart_monthly_evolution(spark, warehouse, warehouse), "nb_offres_collectees") == [(10,), (50,)]
+
+
 def test_a_name_that_returns_starts_a_new_version(spark, inputs):
     names = [("01", "Old"), ("01", "Old"), ("01", "New"), ("03", "Old"), ("04", "New"), ("04", "Old"), ("06", "Old")]
     inputs.raw("offers", *(offer(month=f"2024-{month}", departement=name) for month, name in names))
