@@ -15,12 +15,16 @@ from bassin.vocabulary import ALERT_THRESHOLD
 
 
 def stream_offer_totals(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    every: str | None = None,
+    parts: int = offer_totals.PARTS,
 ) -> DataFrame:
     """Total the collected offers per snapshot, territory and month, counting a redelivered record once."""
     target = Warehouse.at(spark, warehouse)
-    offer_totals.start(stream_raw(spark, data_dir, OFFERS), target, every).awaitTermination()
-    return offer_totals.table(target).read()
+    offer_totals.start(stream_raw(spark, data_dir, OFFERS), target, every, parts).awaitTermination()
+    return offer_totals.table(target, parts).read()
 
 
 def stream_latest_benefits(

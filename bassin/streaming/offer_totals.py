@@ -1,55 +1,50 @@
 """Running totals of collected offers, in which a record that is delivered again counts once.
 
 Remembering every record for ever is too much for the executors' state store, and a streaming
-`dropDuplicates` sends all copies of a record to one task. So a batch is deduplicated with a
-map-side combine, and then against a Parquet ledger of the digests counted so far.
+`dropDuplicates` sends all copies of a record to one task. So the digests counted so far are a Parquet
+ledger. Ledger and totals are divided into the same parts, by snapshot and a hash of the territory. A
+batch reads and rewrites only the parts that it touches, which keeps them compact and makes a replay harmless.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bassin.sources.snapshots import snapshot_dates
-from bassin.storage.table import Commit, KeyedTable, Table
+from bassin.storage.partitioned import PartitionedTable
+from bassin.storage.scratch import checkpoint
 from bassin.storage.warehouse import LIVE, Warehouse
 from bassin.streaming import runner
 from bassin.streaming.arrivals import collected_offers
 
+# The parts of a snapshot. Like the partitions of a stateful stream, they are fixed at the first start.
+PARTS = 16
+
 _KEY = ["snapshot_date", "code_departement", "date"]
+_KEY_SCHEMA = "snapshot_date date, code_departement string, date date"
 
 
-def table(warehouse: Warehouse) -> KeyedTable:
-    schema = "snapshot_date date, code_departement string, date date, record_count bigint, nb_offres bigint"
-    return KeyedTable(warehouse.table(LIVE, "offer_totals", schema), _KEY)
+def table(warehouse: Warehouse, parts: int = PARTS) -> PartitionedTable:
+    totals = warehouse.table(LIVE, "offer_totals", f"{_KEY_SCHEMA}, record_count bigint, nb_offres bigint")
+    return PartitionedTable(totals, f"part_of_{parts}", _part(parts))
 
 
-def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    totals, ledger = table(warehouse), warehouse.table(LIVE, "counted_offer_records")
+def start(raw: DataFrame, warehouse: Warehouse, every: str | None = None, parts: int = PARTS) -> StreamingQuery:
+    """With another number of `parts`, the stream counts everything anew beside the old parts."""
+    totals = table(warehouse, parts)
+    counted = warehouse.table(LIVE, "counted_offer_records", f"{_KEY_SCHEMA}, nb_offres bigint, digest binary")
+    ledger = PartitionedTable(counted, totals.name, totals.value)
     digest = F.unhex(F.sha2("raw_data", 256))
     records = collected_offers(raw, "raw_data").select(*_KEY, "nb_offres", digest.alias("digest"))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        unseen = ledger.read([_record_unseen(batch.distinct(), ledger, batch_id)])
-        added = _summed(unseen.withColumn("record_count", F.lit(1)))
-        if totals.exists():
-            added = _summed(added.unionByName(totals.read().join(added, _KEY, "left_semi")))
-        totals.upsert(added, batch_id)
-
-    return runner.start(records, add, warehouse.stream_checkpoint("offer_totals"), every)
-
+    def add(batch: DataFrame, _: int) -> None:
+        arrived = checkpoint(batch)
+        touched = [part for (part,) in arrived.select(totals.value).distinct().collect()]
+        ledger.replace(ledger.read(touched).unionByName(arrived).distinct(), touched)
+        sums = F.count("*").alias("record_count"), F.sum("nb_offres").alias("nb_offres")
+        totals.replace(ledger.read(touched).groupBy(*_KEY).agg(*sums), touched)
 
-def _record_unseen(records: DataFrame, ledger: Table, batch_id: int) -> Commit:
-    """Append the records that the ledger lacks, reading only its part for the snapshots in this batch."""
-    if not ledger.exists():
-        return ledger.append_batch(records.sortWithinPartitions("snapshot_date"), batch_id)
-    records.persist()
-    try:
-        seen = ledger.read().where(F.col("snapshot_date").isin(snapshot_dates(records)))
-        unseen = records.join(seen, ["snapshot_date", "digest"], "left_anti")
-        return ledger.append_batch(unseen.sortWithinPartitions("snapshot_date"), batch_id)
-    finally:
-        records.unpersist()
+    return runner.start(records, add, warehouse.stream_checkpoint(f"offer_totals_{parts}"), every)
 
 
-def _summed(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*_KEY).agg(F.sum("record_count").alias("record_count"), F.sum("nb_offres").alias("nb_offres"))
+def _part(parts: int) -> Column:
+    return F.concat_ws("_", "snapshot_date", F.pmod(F.xxhash64("code_departement"), F.lit(parts)))

@@ -5,6 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from bassin.session import by_default
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], object], progress: str, every: str | None = None
@@ -12,8 +17,10 @@ def start(
     """Hand the new or changed rows of each micro-batch to `write_batch`, which has to tolerate a replay.
 
     The stream resumes from the checkpoint at `progress`. It polls at the interval `every`, such as
-    "1 minute"; without one it stops when it has caught up.
+    "1 minute"; without one it stops when it has caught up. Late rows must count, so state never
+    expires; it is therefore kept in RocksDB, off the heap, unless the session names another store.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-    return writer.foreachBatch(write_batch).trigger(**trigger).start()
+    with by_default(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+        return writer.foreachBatch(write_batch).trigger(**trigger).start()

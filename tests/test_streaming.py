@@ -1,5 +1,7 @@
 """The live tables end up the same whatever the order of arrival, the batches and the restarts."""
 
+from datetime import date
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from bassin.ingestion.raw_store import RawStore
 from bassin.storage.table import Table
 from bassin.storage.warehouse import Warehouse
 from bassin.streaming import jobs, rate_alerts, runner
-from tests.support import Inputs, assert_matches_sql, benefit, census, offer, rows, stopping_at
+from tests.support import DECEMBER, JANUARY, Inputs, assert_matches_sql, benefit, census, offer, rows, stopping_at
 
 STREAMS = jobs_of("streaming")
 
@@ -49,6 +51,33 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, awkward, inp
     assert_matches_sql(STREAMS[name](spark, inputs.dir, warehouse), awkward, name)
 
 
+def test_a_small_batch_reads_and_writes_only_its_own_part(spark, inputs, warehouse):
+    inputs.raw("offers", *(offer(str(code)) for code in range(30)))
+    inputs.raw("offers", offer("0"), snapshot=DECEMBER)
+    jobs.stream_offer_totals(spark, inputs.dir, warehouse)
+    for file in Path(warehouse).glob(f"LIVE/counted_offer_records/*/*={JANUARY}_*/*.parquet"):
+        file.write_text("spoilt for the test, so that reading it would fail")
+    inputs.raw("offers", offer("0"), offer("0", offers=5), snapshot=DECEMBER)
+    totals = rows(jobs.stream_offer_totals(spark, inputs.dir, warehouse), "snapshot_date", "record_count", "nb_offres")
+    assert totals == [(DECEMBER, 2, 15)] + [(JANUARY, 1, 10)] * 30
+    assert len(list(Path(warehouse).glob("LIVE/*/v00000001-*/part_of*"))) == 2
+
+
+def test_the_two_sides_meet_in_state_that_is_kept_off_the_heap(spark, inputs, warehouse):
+    inputs.raw("benefits", benefit(claimants=7), benefit(), benefit("alone"))
+    inputs.raw("offers", offer(), offer(offers=30))
+    found = jobs.stream_claimants_per_offer(spark, inputs.dir, warehouse)
+    assert rows(found, "nb_alloc", "nb_offres", "claimants_per_offer") == [(100, None, None), (100, 40, 2.5)]
+    assert "RocksDBStateStoreProvider" in Path(warehouse, "checkpoints/claimants_per_offer/offsets/0").read_text()
+
+
+def test_an_old_snapshot_that_comes_last_does_not_win(spark, inputs):
+    inputs.raw("benefits", benefit(month="2024-03", claimants=100))
+    inputs.raw("benefits", benefit(month="2024-03", claimants=1), benefit(claimants=80), snapshot=DECEMBER)
+    found = rows(jobs.stream_latest_benefits(spark, inputs.dir))
+    assert found == [("001", date(2024, 3, 1), JANUARY, 100, date(2024, 1, 1), 80, 25)]
+
+
 def test_an_alert_is_logged_once_at_the_first_breach(spark, inputs, warehouse):
     inputs.raw("population", census())
     inputs.raw("benefits", benefit(claimants=130), benefit(month="2024-02", claimants=120))
