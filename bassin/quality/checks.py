@@ -123,13 +123,15 @@ def audit(rows: DataFrame, checks: Sequence[Check], control: str | None = None)
     """One row: `row_count`, the sum of the `control` column, and `results` with the failures of each check.
 
     Row checks and value lists share one pass, in which all rows without a refused value fall into
-    one group. Each other check reads just its own columns.
+    one group. A table without value lists is grouped by its unique key instead, which answers the
+    checks on that key too. Each other check reads just its own columns.
     """
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     refused = [check.refused_value().alias(check.column) for check in checks if isinstance(check, AcceptedValues)]
-    groups = rows.groupBy(*refused).agg(
+    key = [] if refused else [check.column for check in checks if isinstance(check, Unique)][:1]
+    groups = rows.groupBy(*refused, *key).agg(
         F.count("*").alias("row_count"),
-        F.sum(control or F.lit(None)).alias("control_total"),
+        F.try_sum(control or F.lit(None)).alias("control_total"),
         *(F.count_if(check.violation()).alias(f"{check.name}_{check.column}") for check in row_checks),
     )
 
@@ -138,6 +140,10 @@ def audit(rows: DataFrame, checks: Sequence[Check], control: str | None = None)
             failures = F.zeroifnull(F.sum(f"{check.name}_{check.column}"))
         elif isinstance(check, AcceptedValues):
             failures = F.count_distinct(check.column)
+        elif isinstance(check, Unique) and check.column in key:
+            failures = F.count_if(F.isnotnull(check.column) & (F.col("row_count") > 1))
+        elif isinstance(check, Coverage) and check.column in key:
+            failures = (F.count(check.column) < check.minimum).cast("bigint")
         else:
             failures = check.failing_rows(rows).agg(F.count("*")).scalar()
         name, column = F.lit(check.name), F.lit(check.column)
@@ -145,7 +151,7 @@ def audit(rows: DataFrame, checks: Sequence[Check], control: str | None = None)
 
     return groups.agg(
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
-        F.sum("control_total").alias("control_total"),
+        F.try_sum("control_total").alias("control_total"),
         F.array(*map(result, checks)).alias("results"),
     )
 

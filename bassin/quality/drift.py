@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from bassin.functions.json_text import is_object
+from bassin.operators.frames import with_column_once
+from bassin.operators.joins import broadcast_if_small
 from bassin.operators.parallelism import spread
+from bassin.storage.scratch import checkpoint
 
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
 _COUNTS = pa.schema(
@@ -17,51 +21,56 @@ _COUNTS = pa.schema(
 )
 
 
+def layout_examples(raw: DataFrame) -> DataFrame:
+    """One record of each layout in each snapshot, with the `record_count` that has it.
+
+    A layout is the schema of a record as a variant. One with a repeated key makes no variant, and is its own layout.
+    """
+    text = F.col("raw_data")
+    layout = F.when(is_object(text), F.coalesce(F.schema_of_variant(F.try_parse_json(text)), text))
+    counts = (
+        with_column_once(spread(raw, "record_id"), "layout", layout)
+        .where("layout IS NOT NULL")
+        .groupBy("snapshot_date", "layout")
+        .agg(F.count("*").alias("record_count"), F.min("record_id").alias("record_id"))
+    )
+    examples = raw.join(broadcast_if_small(checkpoint(counts.select("record_id", "record_count"))), "record_id")
+    return examples.select("snapshot_date", "raw_data", "record_count")
+
+
 def field_inventory(raw: DataFrame) -> DataFrame:
     """Records per snapshot, dotted field path and JSON type, and whether no earlier snapshot had that pair.
 
-    No built-in function descends to any depth, so each task walks its own records and hands on only counts.
+    Records are counted in the JVM. No built-in function descends to any depth, so the examples are walked in Python.
     """
     first_seen = F.min("snapshot_date").over(Window.partitionBy("field_path", "json_type"))
     return (
-        spread(raw, "record_id")
-        .select("snapshot_date", "raw_data")
-        .mapInArrow(_count_fields, from_arrow_schema(_COUNTS))
+        layout_examples(raw)
+        .hint("rebalance")
+        .mapInArrow(_list_fields, from_arrow_schema(_COUNTS))
         .groupBy("snapshot_date", "field_path", "json_type")
         .agg(F.sum("record_count").alias("record_count"))
         .withColumn("is_new", F.col("snapshot_date") == first_seen)
     )
 
 
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """NaN and Infinity are not JSON; reading them as integers makes the decoder refuse them."""
-    decode = json.JSONDecoder(parse_int=float, parse_constant=int).decode
+def _list_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        layouts = Counter()
-        for day, text in zip(batch["snapshot_date"].cast(pa.int32()).to_pylist(), batch["raw_data"].to_pylist()):
-            try:
-                record = decode(text or "")
-                if isinstance(record, dict):
-                    layouts[day, _layout(record)] += 1
-            except (ValueError, RecursionError):
-                continue
-        rows = [(day, *field, count) for (day, layout), count in layouts.items() for field in set(_fields(layout))]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=_COUNTS)
-
-
-def _layout(record: dict) -> tuple:
-    """An object's keys, and the type of each value or its own layout. Most records share a few layouts."""
-    kinds = tuple(map(type, record.values()))
-    if dict in kinds:
-        kinds = tuple(_layout(value) if kind is dict else kind for kind, value in zip(kinds, record.values()))
-    return tuple(record), kinds
+        counts = Counter()
+        for day, text, count in zip(*batch.to_pydict().values()):
+            for field in set(_fields(json.loads(text, parse_int=float))):
+                counts[day, *field] += count
+        if counts:
+            yield pa.record_batch([*zip(*counts), list(counts.values())], schema=_COUNTS)
 
 
-def _fields(layout: tuple, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for key, kind in zip(*layout):
-        if isinstance(kind, tuple):
-            yield from _fields(kind, f"{prefix}{key}.")
-        else:
-            # An escape may spell half a character, which has no UTF-8 form.
-            yield f"{prefix}{key}".encode(errors="replace").decode(), _JSON_TYPES[kind]
+def _fields(record: dict) -> Iterator[tuple[str, str]]:
+    objects = [("", record)]
+    while objects:
+        prefix, members = objects.pop()
+        for key, value in members.items():
+            if isinstance(value, dict):
+                objects.append((f"{prefix}{key}.", value))
+            else:
+                # An escape may spell half a character, which has no UTF-8 form.
+                yield f"{prefix}{key}".encode(errors="replace").decode(), _JSON_TYPES[type(value)]

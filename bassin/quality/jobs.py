@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,8 @@ from bassin.operators.frames import shared, union_labelled
 from bassin.operators.parallelism import concurrently
 from bassin.quality import checks, drift, freshness, profiling, reconciliation, suite
 from bassin.quality.quarantine import triage
-from bassin.sources.snapshots import current_snapshot
+from bassin.sources.snapshots import raw_records
 from bassin.sources.tables import for_each_source, read_raw
-from bassin.storage.scratch import checkpoint
 from bassin.storage.warehouse import QUALITY, STAGING, Warehouse
 from bassin.vocabulary import OFFER_CELL, RATE, TERRITORY, TERRITORY_MONTH
 
@@ -78,8 +78,8 @@ def check_rate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_territory_coverage(spark: SparkSession, data_dir: str, minimum: int = suite.MINIMUM_TERRITORIES) -> DataFrame:
     """Tell whether the snapshot mart has enough territories to stand for the whole country."""
-    snapshot = Models.over(spark, data_dir).mart_territory_snapshot
-    return checks.Coverage("code_departement", minimum).verdict(snapshot).withColumnRenamed("found", "territories")
+    dated = Models.over(spark, data_dir).mart_months.dropna()
+    return checks.Coverage("code_departement", minimum).verdict(dated).withColumnRenamed("found", "territories")
 
 
 def check_score_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def check_score_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each territory's series, after which a monthly change spans more than a month."""
-    return suite.MONTH_GAPS.failing_rows(Models.over(spark, data_dir).monthly_series)
+    return suite.MONTH_GAPS.failing_rows(Models.over(spark, data_dir).mart_months)
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -99,7 +99,7 @@ def staging_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None
     target = Warehouse.at(spark, warehouse)
 
     def keep_sound(dataset: Dataset) -> DataFrame:
-        sound, faulty = triage(current_snapshot(read_raw(spark, data_dir, dataset)), dataset)
+        sound, faulty = triage(raw_records(spark, data_dir)(dataset), dataset)
         target.replace(STAGING, f"clean_{dataset.name}", sound)
         return faulty
 
@@ -159,9 +159,10 @@ def _per_model(
 ) -> DataFrame:
     """A one-row summary of each model named in `arguments`, computed side by side."""
 
-    def summary(model: str) -> DataFrame:
+    def summary(model: str) -> pa.Table:
         # No check reads the two columns for which the evolution mart has to be sorted.
         rows = models.monthly_series if model == "mart_monthly_evolution" else models[model]
-        return checkpoint(summarise(rows, arguments[model]))
+        return summarise(rows, arguments[model]).select(F.lit(model).alias("model"), "*").toArrow()
 
-    return union_labelled("model", dict(zip(arguments, concurrently(spark, summary, arguments)))).coalesce(1)
+    summaries = pa.concat_tables(concurrently(spark, summary, arguments), promote_options="permissive")
+    return spark.createDataFrame(summaries).coalesce(1)

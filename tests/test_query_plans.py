@@ -5,8 +5,12 @@ import re
 import pytest
 
 from bassin.catalogue import all_jobs
+from bassin.datasets import OFFERS
 from bassin.models.on_demand import Models
-from tests.support import assert_matches_sql, final_plan
+from bassin.operators.parallelism import PARSING_TASKS_SETTING
+from bassin.quality import drift
+from bassin.sources.tables import read_raw
+from tests.support import assert_matches_sql, final_plan, offer, rows
 
 JOBS = all_jobs()
 
@@ -27,3 +31,20 @@ def test_results_hold_without_broadcasts_and_over_many_partitions(spark, sample,
 def test_the_marts_read_the_offers_once_for_both_sums_and_names(spark, sample):
     plan = final_plan(Models.over(spark, sample).mart_imbalance)
     assert len(re.findall("from_json.*type_d_offre_d_emploi", plan)) == 1
+
+
+def test_python_sees_one_record_of_each_layout(spark, inputs):
+    inputs.raw("offers", *(offer(str(code)) for code in range(500)), {"a": {"b": 1}}, '{"a": 1, "a": "twice"}')
+    inventory = drift.field_inventory(read_raw(spark, inputs.dir, OFFERS))
+    assert sorted(count for (count,) in rows(inventory, "record_count")) == [1, 1] + [500] * 10
+    assert rows(drift.layout_examples(read_raw(spark, inputs.dir, OFFERS)), "record_count") == [(1,), (1,), (500,)]
+    assert re.search(r"MapInArrow.*Join.*FileScan", final_plan(inventory), re.DOTALL)
+
+
+def test_json_is_shuffled_before_parsing_only_on_request_and_no_job_changes_the_session(spark, sample, settings):
+    before = spark.conf.getAll
+    assert "hashpartitioning(record_id" not in final_plan(Models.over(spark, sample).stg_jobseekers)
+    assert spark.conf.getAll == before
+    settings({PARSING_TASKS_SETTING: "3"})
+    assert "hashpartitioning(record_id" in final_plan(Models.over(spark, sample).stg_jobseekers)
+    assert_matches_sql(JOBS["mart_imbalance"](spark, sample), sample, "mart_imbalance")
