@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.analytics import breakdowns, demography, market, rankings, series
+from bassin.analytics import breakdowns, coverage, demography, market, rankings, series
 from bassin.datasets import BENEFITS
 from bassin.models.on_demand import Models
 from bassin.storage.scratch import checkpoint
-from bassin.storage.table import Table
+from bassin.storage.table import DELTA, Commit, Table
 from bassin.storage.warehouse import MARTS, Warehouse
 from bassin.vocabulary import ALERT_THRESHOLD, SPENDING_FIGURES, TERRITORY_MONTH
 
@@ -14,11 +14,15 @@ from bassin.vocabulary import ALERT_THRESHOLD, SPENDING_FIGURES, TERRITORY_MONTH
 def rate_alert(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
-    """Rank the territories whose latest rate is above the threshold and, if there are any, write the alert text."""
+    """Rank the territories whose latest rate is above the threshold and, if there are any, write the alert text.
+
+    A text is stored under a digest of its alerts, and is not written again if it would repeat the last one.
+    """
     alerts = checkpoint(rankings.rate_alerts(Models.over(spark, data_dir).mart_territory_snapshot, threshold))
-    if not alerts.isEmpty():
+    if digest := alerts.agg(F.hex(F.bit_xor(F.xxhash64(*alerts.columns)))).first()[0]:
         messages = Table(spark, Warehouse.at(spark, warehouse).path(MARTS, "rate_alert_lines"), file_format="text")
-        messages.append(rankings.alert_lines(alerts))
+        if digest not in [commit.token for commit in messages.commits()[-1:]]:
+            messages.write(rankings.alert_lines(alerts), Commit(messages.next_version(), DELTA, digest))
     return alerts
 
 
@@ -85,6 +89,15 @@ def jobseeker_age_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return demography.jobseeker_age_shares(Models.over(spark, data_dir).stg_jobseekers)
 
 
+def benefit_coverage(
+    spark: SparkSession, data_dir: str, category: str = "ABC", areas: DataFrame | None = None
+) -> DataFrame:
+    """Give claimants and paid claimants as a share of the registered job seekers, per area and month."""
+    models = Models.over(spark, data_dir)
+    benefits = models.staged(BENEFITS, *TERRITORY_MONTH, *coverage.BENEFIT_COLUMNS)
+    return coverage.benefit_coverage(models.stg_jobseekers, benefits, category, areas)
+
+
 def claimant_year_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each territory's year-on-year change and twelve-month mean of claimants."""
     return series.year_trends(Models.over(spark, data_dir).claimant_series)

@@ -1,6 +1,6 @@
 """What lies behind an imbalance: where offers are, what kind they are, and how claimants come and go."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bassin.datasets import OFFERS
@@ -48,12 +48,13 @@ def shift_share(collected: DataFrame) -> DataFrame:
     """Each territory's yearly change in offers, split into three effects that add up to it.
 
     The national effect is what the country's growth would have brought, the mix effect what the
-    growth of the territory's kinds of job adds to that, and the local effect is the rest. A year
-    is reported if the country has offers in it and in the year before.
+    growth of the territory's kinds of job adds to that, and the local effect is the rest. Two years
+    are compared over the calendar `months` for which the country has records in both, so an
+    unfinished year is no fall. A year is reported if the country has offers on both sides.
     """
     cells = shared(_beside_year_before(collected))
     kinds = cells.groupBy("annee", *_KIND_OF_JOB).agg(_growth().alias("kind_growth"))
-    country = cells.groupBy("annee").agg(F.when(F.sum("offers") != 0, _growth()).alias("growth")).dropna()
+    country = cells.groupBy("annee", "months").agg(F.when(F.sum("offers") != 0, _growth()).alias("growth")).dropna()
     territories = (
         lookup(cells, kinds, ["annee", *_KIND_OF_JOB])
         .groupBy("code_departement", "annee")
@@ -67,6 +68,7 @@ def shift_share(collected: DataFrame) -> DataFrame:
     return lookup(territories, country, ["annee"]).select(
         "code_departement",
         "annee",
+        "months",
         "offers_before",
         "offers",
         national.alias("national_effect"),
@@ -101,12 +103,22 @@ def claimant_flows(benefits: DataFrame) -> DataFrame:
 def _beside_year_before(collected: DataFrame) -> DataFrame:
     """`offers` and `offers_before` per territory, kind of job and year; a year without the cell counts as 0."""
     cell, value, years_on = ["code_departement", *_KIND_OF_JOB], F.col("value"), F.col("years_on")
-    return (
+    monthly = checkpoint(
         collected.dropna(subset=["code_departement", "date", OFFERS.measure])
-        .groupBy(*cell, F.year("date").alias("year"))
+        .groupBy(*cell, "date")
         .agg(F.sum(OFFERS.measure).alias("value"))
-        .withColumn("years_on", F.explode(F.lit([0, 1])))
-        .groupBy(*cell, (F.col("year") + years_on).alias("annee"))
+    )
+    both_years = monthly.withColumn("years_on", F.explode(F.lit([0, 1])))
+    both_years = both_years.withColumn("month", F.add_months("date", 12 * years_on))
+    comparable = (
+        both_years.groupBy("month", F.year("month").alias("annee"))
+        .agg((F.min(years_on) != F.max(years_on)).alias("is_in_both"))
+        .where("is_in_both")
+        .withColumn("months", F.count("*").over(Window.partitionBy("annee")).cast("int"))
+    )
+    return (
+        both_years.join(F.broadcast(comparable), "month")
+        .groupBy(*cell, "annee", "months")
         .agg(F.sum(value * (1 - years_on)).alias("offers"), F.sum(value * years_on).alias("offers_before"))
     )
 

@@ -1,14 +1,13 @@
 """Territories set against each other. No ranking sorts a whole month or country in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bassin.functions.periods import by_calendar_month, months_later
 from bassin.operators.joins import lookup
 from bassin.operators.neighbours import nearest_neighbours
 from bassin.operators.ordering import with_position, with_running_total
 from bassin.storage.scratch import checkpoint
-from bassin.vocabulary import RATE, TERRITORY
+from bassin.vocabulary import RATE, TERRITORY_MONTH
 
 
 def rate_alerts(snapshot: DataFrame, threshold: float) -> DataFrame:
@@ -45,22 +44,30 @@ def map_classes(snapshot: DataFrame, classes: int) -> DataFrame:
 
 
 def most_strained(imbalance: DataFrame, count: int) -> DataFrame:
-    """Each month's `count` highest scores, with the rank, however low, that the territory had a month earlier."""
-    scores = (
+    """Each month's `count` highest scores, with the rank, however low, that the territory had a month earlier.
+
+    Spark applies the rank limit before the shuffle. An earlier rank is the number of scores that
+    reach that of one of these few, at most `count` for each month of the calendar.
+    """
+    scores = checkpoint(
         imbalance.where("score_desequilibre IS NOT NULL")
         .groupBy("annee_mois", "code_departement", "departement")
         .agg(F.max("score_desequilibre").alias("score_desequilibre"))
+        .withColumn("standing", F.struct(-F.col("score_desequilibre"), "code_departement"))
+    )
+    rank = F.row_number().over(Window.partitionBy("annee_mois").orderBy("standing"))
+    top = checkpoint(scores.withColumn("score_rank", rank).where(F.col("score_rank") <= count))
+    before = scores.select(F.add_months("annee_mois", 1).alias("annee_mois"), "code_departement", "standing")
+    marks = before.join(F.broadcast(top), list(TERRITORY_MONTH), "left_semi").withColumnRenamed("standing", "mark")
+    previous_ranks = (
+        before.drop("code_departement")
+        .join(F.broadcast(marks), "annee_mois")
+        .groupBy(*TERRITORY_MONTH)
+        .agg(F.count_if(F.col("standing") <= F.col("mark")).cast("int").alias("previous_rank"))
+    )
+    return top.join(previous_ranks, list(TERRITORY_MONTH), "left").select(
+        "annee_mois", "score_rank", "code_departement", "departement", "score_desequilibre", "previous_rank"
     )
-    ranked = with_position(scores, "rank", [F.desc("score_desequilibre"), "code_departement"], within=["annee_mois"])
-    rank = F.col("rank").cast("int")
-    return ranked.select(
-        "annee_mois",
-        rank.alias("score_rank"),
-        "code_departement",
-        "departement",
-        "score_desequilibre",
-        months_later(rank, -1, by_calendar_month(TERRITORY, "annee_mois")).alias("previous_rank"),
-    ).where(F.col("score_rank") <= count)
 
 
 def similar_rate_curves(rates: DataFrame, year: int, peers: int) -> DataFrame:

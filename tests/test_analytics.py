@@ -16,14 +16,15 @@ def census_table(place: str, cells: np.ndarray, by_age: np.ndarray, by_sex: np.n
     return [census(place, people=people, age=age, sex=sex) for (sex, age), people in figures.items()]
 
 
-def test_alert_lines_are_written_worst_first_and_only_if_there_are_any(spark, inputs, warehouse):
+def test_alert_lines_are_written_once_worst_first_and_only_if_there_are_any(spark, inputs, warehouse):
     claimants = {"a": 120, "b": 135, "c": 200, "d": 135}
     inputs.raw("benefits", *(benefit(code, claimants=count) for code, count in claimants.items()))
     inputs.raw("offers", *map(offer, claimants))
     inputs.raw("population", *map(census, claimants))
     assert jobs.rate_alert(spark, inputs.dir, warehouse, threshold=20).isEmpty()
     assert not Path(warehouse).exists()
-    jobs.rate_alert(spark, inputs.dir, warehouse)
+    for _ in range(2):
+        jobs.rate_alert(spark, inputs.dir, warehouse)
     text = "".join(part.read_text() for part in sorted(Path(warehouse).rglob("part*.txt")))
     assert text == "Territory c: 20.0%\nTerritory b: 13.5%\nTerritory d: 13.5%\n"
 
@@ -81,4 +82,4 @@ def test_growth_that_a_whole_trade_shares_is_no_local_effect(spark, inputs):
     counts = {("a", "2023-01"): 10, ("a", "2024-01"): 20, ("b", "2023-01"): 10, ("b", "2024-01"): 10}
     inputs.raw("offers", *(offer(code, month, count, qualification=code) for (code, month), count in counts.items()))
     effects = rows(jobs.offer_growth_effects(spark, inputs.dir))
-    assert effects == [("a", 2024, 10, 20, 5, 5, 0), ("b", 2024, 10, 10, 5, -5, 0)]
+    assert effects == [("a", 2024, 1, 10, 20, 5, 5, 0), ("b", 2024, 1, 10, 10, 5, -5, 0)]
