@@ -112,6 +112,11 @@ def _add_traffic(inputs: Inputs, source: str, random: Random) -> None:
     inputs.responses(source, (first, None, 500), zone="03", year=2026)
     unfinished = {"total_count": 250, key: [{}], "paging": {"isLast": False}}
     inputs.responses(source, (first, unfinished), (first, {}), (100, unfinished), (150, unfinished), zone="04")
+    later = {"log": "api_later_responses"}
+    inputs.complete_run(source, *_dirty(source, Random(3), 0.1), *odd_elements, zone="01", run=JUNE, **later)
+    inputs.complete_run(source, shapes, zone="01", run=JUNE, year=2023, **later)
+    inputs.complete_run(source, shapes, zone="01", run=MAY, **later)
+    inputs.responses(source, (0, unfinished), (2, unfinished), (100, {}), (200, "{"), zone="04", **later)
 
 
 def _add_files(inputs: Inputs, source: str, random: Random) -> None:
@@ -138,4 +143,4 @@ def _add_files(inputs: Inputs, source: str, random: Random) -> None:
     for name, content in contents:
         file_id = inputs.file(f"raw/{source}/{name}", content, minutes_late=random.choice((0, 0, -46_000, 5)))
         for message in random.choice(([], [0], [0], [0, 0, 1])):
-            inputs.notice(file_id, 2 * file_id + message, seconds_late=random.choice((0.25, 90_000)))
+            inputs.notice(file_id, 2 * file_id + message, random.choice((0.25, 90_000)), f"raw/{source}/{name}")

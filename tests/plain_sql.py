@@ -11,7 +11,9 @@ import re
 from collections.abc import Mapping
 from pathlib import Path
 
-STATEMENTS = {file.stem: file for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+import bassin
+
+STATEMENTS = {file.stem: file for file in sorted(Path(bassin.__file__).parent.glob("*/sql/*.sql"))}
 
 _TEXT = "json_extract_string(doc, '$.{0}')"
 _IS_NUMBER = rf"json_type(doc, '$.{{0}}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR {_TEXT} SIMILAR TO '-?\d+(\.\d+)?'"

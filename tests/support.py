@@ -16,9 +16,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from bassin.plain_sql import expand
 from bassin.sources.tables import SCHEMAS
 from bassin.vocabulary import COLLECTED_OFFERS, JOB_TYPES
+from tests.plain_sql import expand
 
 NOVEMBER, DECEMBER, JANUARY = date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1)
 APRIL, MAY, JUNE = date(2025, 4, 1), date(2025, 5, 1), date(2025, 6, 1)
@@ -83,7 +83,7 @@ def as_text(value) -> str | None:
 
 
 class Inputs:
-    """The seven input tables as folders. Every call adds one file, and ids rise in the order of the calls."""
+    """The input tables as folders. Every call adds one file, and ids rise in the order of the calls."""
 
     def __init__(self, folder: Path):
         self.dir = str(folder)
@@ -102,14 +102,14 @@ class Inputs:
         loaded_at = datetime.combine(snapshot, time()) + timedelta(hours=hours_late)
         self.add(f"{source}_raw", [(next(self._ids), file, loaded_at, as_text(each), snapshot) for each in records])
 
-    def responses(self, source: str, *attempts: tuple, zone: str = "01", run: date = APRIL, year: int = 2024) -> None:
+    def responses(self, source: str, *attempts: tuple, zone="01", run=APRIL, year=2024, log="api_responses") -> None:
         """An attempt is (page, body) or (page, body, status); a page is "probe", an offset or a page number."""
         rows, tries = [], Counter()
         for page, body, *status in attempts:
             tries[page] += 1
             reply = (tries[page], *(status or [200]), LANDED, as_text(body))
             rows.append((next(self._ids), source, zone, run, year, *_request(source, page), *reply))
-        self.add("api_responses", rows)
+        self.add(log, rows)
 
     def complete_run(self, source: str, *records, **run) -> None:
         """The traffic of a run that gets these records at the first try."""
@@ -124,8 +124,8 @@ class Inputs:
         self.add("landed_files", [(file_id, path, LANDED + timedelta(minutes=minutes_late), as_text(content))])
         return file_id
 
-    def notice(self, file_id: int, message_id: int, seconds_late: float = 1) -> None:
-        self.add("file_notices", [(message_id, file_id, "unused", LANDED, LANDED + timedelta(seconds=seconds_late))])
+    def notice(self, file_id: int, message_id: int, seconds_late: float = 1, path: str = "unused") -> None:
+        self.add("file_notices", [(message_id, file_id, path, LANDED, LANDED + timedelta(seconds=seconds_late))])
 
 
 def duck(data_dir: str, query: str) -> pa.Table:

@@ -6,13 +6,13 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from bassin.catalogue import all_jobs
-from bassin.plain_sql import STATEMENTS
+from bassin.catalogue import trial_jobs
+from tests.plain_sql import STATEMENTS
 from tests.support import assert_matches_sql
 
-JOBS = all_jobs()
+JOBS = trial_jobs()
 RESTATED = [name for name in JOBS if name in STATEMENTS]
-OTHERS = [name for name in JOBS if name not in (*STATEMENTS, "collect_source", "ingest_folder")]
+OTHERS = [name for name in JOBS if name not in STATEMENTS]
 
 
 @pytest.fixture(scope="module")
