@@ -1,9 +1,9 @@
 """Finding the texts that share a band of their signature, which is the one step that every text goes through.
 
 A text is known here by its `tag`, a 64-bit hash. Its (bucket, tag) entries are shuffled in packed
-parcels to shards of a bounded size, and the many buckets with a single text end there. No task
-sends more than two entries of one bucket to its shard: two prove that it is shared, and the rest
-go around. A bucket with a third of the corpus therefore loads no shard with more than that.
+parcels to shards of a bounded size, and the many buckets with a single text end there. Two entries
+prove that a bucket is shared, so once a task has sent two in one batch, all its others go around the
+shard. A bucket with a third of the corpus therefore loads its shard with two entries per task.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ _ENTRIES_PER_SHARD = 1 << 17
 # Small enough for a slice's shingles to stay in the processor's cache while they are hashed again and again.
 _CHUNK_BYTES = 192 << 10
 
-# A task forgets the texts and crowded buckets that it has met once they are this many, which only costs repeated work.
+# A task remembers so many crowded buckets. One that it forgets merely sends two more entries to its shard.
 _REMEMBERED = 1 << 20
 
 
@@ -39,9 +39,9 @@ def candidate_groups(texts: DataFrame, similarity: ShingleSimilarity) -> DataFra
     that occurs more than once is in a group even if it resembles no other. One without shingles never is.
     """
     n_shards = max(1, ceil(texts.count() * similarity.n_bands / _ENTRIES_PER_SHARD))
-    parcels = texts.select("tag", "text").mapInArrow(
-        partial(_parcels, similarity, n_shards), "shard bigint, entries binary"
-    )
+    # In tag order, copies lie side by side, and a task that is repeated routes every entry as it did before.
+    ordered = texts.select("tag", "text").sortWithinPartitions("tag")
+    parcels = ordered.mapInArrow(partial(_parcels, similarity, n_shards), "shard bigint, entries binary")
     shared = stored(parcels.groupBy("shard").applyInArrow(_shared_entries, "bucket bigint, tag bigint"))
     leaders = shared.groupBy("bucket").agg(F.min("tag").alias("leader"))
     return stored(lookup(shared, leaders, ["bucket"]).select("leader", "tag").distinct())
@@ -51,25 +51,21 @@ def _parcels(
     similarity: ShingleSimilarity, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Besides its bands, each text enters the bucket named by its own tag, where it meets its exact copies."""
-    has_shingles: dict[int, bool] = {}
-    crowded = np.empty(0, np.uint64)
+    crowded = previous_tag = np.empty(0, np.uint64)
     for batch in batches:
-        if len(has_shingles) + len(crowded) > _REMEMBERED:
-            has_shingles, crowded = {}, crowded[:0]
         tags = batch["tag"].to_numpy().view(np.uint64)
-        new = {tag: row for row, tag in enumerate(tags.tolist()) if tag not in has_shingles}
-        rows = np.fromiter(new.values(), np.int64)
-        keys = _bucket_keys(batch["text"].take(rows), tags[rows], similarity)
-        has_shingles |= dict.fromkeys(new, False) | dict.fromkeys(keys[:, 0].tolist(), True)
-        repeated = [(tag, tag) for tag in distinct(np.delete(tags, rows)).tolist() if has_shingles[tag]]
+        is_new = run_starts(tags) & ~_is_among(tags, previous_tag)
+        keys = _bucket_keys(batch["text"].filter(is_new), tags[is_new], similarity)
+        with_shingles = np.append(previous_tag, keys[:, 0])
+        repeated, previous_tag = np.intersect1d(tags[~is_new], with_shingles), with_shingles[-1:]
 
         order = np.argsort(keys.ravel())
         entries = np.column_stack([keys.ravel()[order], keys[:, 0][order // keys.shape[1]]])
         places = places_in_runs(entries[:, 0])
         is_settled = (places >= 2) | _is_among(entries[:, 0], crowded)
-        crowded = distinct(np.append(crowded, entries[places == 1, 0]))
+        crowded = distinct(np.append(crowded[:_REMEMBERED], entries[places == 1, 0]))
         yield _dealt_by_bucket(entries[~is_settled], n_shards)
-        yield _sent_around(np.concatenate([entries[is_settled], np.array(repeated, np.uint64).reshape(-1, 2)]))
+        yield _sent_around(np.concatenate([entries[is_settled], np.column_stack([repeated, repeated])]))
 
 
 def _bucket_keys(texts: pa.Array, tags: np.ndarray, similarity: ShingleSimilarity) -> np.ndarray:

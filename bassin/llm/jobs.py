@@ -137,3 +137,17 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+JOBS = (
+    language_model_scores,
+    packed_sequences,
+    page_texts,
+    near_duplicate_groups,
+    repetition_report,
+    nearest_embeddings,
+    quality_scores,
+    token_file_index,
+    deduplicated_lines,
+    byte_pair_round_trip,
+)

@@ -77,7 +77,10 @@ def near_duplicate_components(
     narrow = counted.select("doc_id", "n_shingles", fingerprint("text").alias("fingerprint"))
     component_id = F.coalesce("least_id", "doc_id")
     return lookup(narrow, components, ["fingerprint"], "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 

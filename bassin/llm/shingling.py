@@ -36,7 +36,7 @@ class ShingleSimilarity(ABC):
 
     @abstractmethod
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-        """`size` coordinates for each row, none of which is empty. Two rows agree in one as often as they are similar."""
+        """`size` coordinates for each row, none being empty. Two rows agree in one as often as they are similar."""
 
     @property
     def n_bands(self) -> int:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from bassin.session import by_default
 from bassin.storage.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -13,13 +14,5 @@ def stored(rows: DataFrame) -> DataFrame:
     Spark is told to free the shuffle files of this one write when it ends. They would otherwise
     stay until a garbage collection, and the executors' disks would have to hold all passes at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP, None)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with by_default(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        if before is None:
-            settings.unset(_SHUFFLE_CLEANUP)
-        else:
-            settings.set(_SHUFFLE_CLEANUP, before)

@@ -33,6 +33,7 @@ class UnigramModel:
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
+    n_uses: int
     smoothing: float
 
     @classmethod
@@ -42,8 +43,8 @@ class UnigramModel:
         partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint, uses bigint")
         totals = partial_counts.groupBy("token").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
         vocabulary = stored(totals)
-        n_tokens, n_distinct = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
-        return cls(vocabulary, n_tokens or 0, n_distinct, smoothing)
+        sums = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
+        return cls(vocabulary, *(total or 0 for total in sums), smoothing)
 
     def score(self, docs: DataFrame, text: str = "text", broadcast_tokens: int = 250_000) -> DataFrame:
         """Replace the text by `n_tokens`, `n_known` (seen in training) and `base_score`, its log10 probability.
@@ -72,7 +73,9 @@ class UnigramModel:
 
     def _score_frequent_tokens(self, docs: DataFrame, text: str, name: str, limit: int) -> DataFrame:
         """Add a struct of the sums over each text's frequent tokens, and the list of its other tokens."""
-        short = self.vocabulary.where((F.col("uses") > 1) & (F.octet_length("token") <= 64))
+        # Fewer than 32 * limit tokens can each have such a share of all uses, which bounds what is ranked.
+        is_frequent = F.col("uses") > self.n_uses // max(32 * limit, 1)
+        short = self.vocabulary.where(is_frequent & (F.octet_length("token") <= 64))
         frequent = short.orderBy(F.desc("uses"), "token").limit(limit).select("token", "count").toArrow()
         frequent, smoothing = docs.sparkSession.sparkContext.broadcast(frequent), self.smoothing
 

@@ -37,7 +37,7 @@ class VectorIndex:
     def build(
         cls, vectors: DataFrame, location: str | None = None, shard_size: int = 16_384, degree: int = 16, beam: int = 64
     ) -> "VectorIndex":
-        """Index every row, in shards of about `shard_size` dealt by hash, at a new `location` or in a scratch folder."""
+        """Index every row, in shards of about `shard_size` dealt by hash, at a new `location` or in scratch space."""
         spark, usable = vectors.sparkSession, _usable(vectors)
         location = location or scratch_folder(spark, "index")
         n_shards = max(1, ceil(usable.count() / shard_size))

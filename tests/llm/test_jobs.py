@@ -79,13 +79,14 @@ def test_the_classifier_is_right_on_held_out_labels(spark, sample, texts, qualit
 
 def test_token_files_hold_every_document(spark, sample, token_ids):
     stored = [[*ids, 2] for ids in token_ids.values()]
-    expected = zip(token_ids, accumulate(map(len, stored), initial=0), map(len, stored), map(crc32, map(packed, stored)))
+    starts = accumulate(map(len, stored), initial=0)
+    expected = zip(token_ids, starts, map(len, stored), map(crc32, map(packed, stored)))
     assert rows(jobs.token_file_index(spark, sample)) == list(expected)
 
 
 def test_no_line_is_left_twice(spark, sample, texts):
     shortened = dict(rows(jobs.deduplicated_lines(spark, sample), "doc_id", "text"))
-    left, before = ([line for text in each.values() for line in text.split("\n") if line] for each in (shortened, texts))
+    left, before = (list(filter(None, "\n".join(each.values()).split("\n"))) for each in (shortened, texts))
     assert shortened.keys() == texts.keys()
     assert 0.9 * len(set(before)) < len(set(left)) == len(left) < len(set(before))
 

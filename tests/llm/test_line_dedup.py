@@ -35,7 +35,8 @@ def test_signatures_agree_as_often_as_lines_are_similar():
 def test_the_first_line_of_each_component_stays_as_when_comparing_all_pairs(spark):
     random = Random(0)
     variants = [with_words_changed(prose(seed % 3, 30), seed % 4, seed) for seed in range(200)]
-    pool = [*variants, *(prose(seed, 12) for seed in range(10, 60)), *["All rights reserved."] * 80, "", " ", "ok", "OK\r"]
+    pool = [*variants, *(prose(seed, 12) for seed in range(10, 60)), *["All rights reserved."] * 80]
+    pool += ["", " ", "ok", "OK\r"]
     texts = [*ODD_TEXTS * 2, *("\n".join(random.choices(pool, k=random.randint(1, 9))) for _ in range(70))]
     lines = [(doc_id, line) for doc_id, text in enumerate(texts) if text is not None for line in text.split("\n")]
     least = least_reachable([line for _, line in lines], shingles, "0.8")

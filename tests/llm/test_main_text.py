@@ -26,7 +26,8 @@ LAYOUTS = {
     "all in a form": f'<form><div class="has-sidebar"><article>{BODY}</article></div><button>Go</button></form>',
     "picture and advert within": f'<div><h1>A title</h1><p>{FIRST}</p><div><img></div><div class="ads">Buy</div>'
     f"<p>Yes.</p><p>{SECOND}</p></div>",
-    "scripts": f'<title>T</title><script>x = "</p><p>{CHATTER}"</SCRIPT ><!-- <p>{CHATTER} --><style>p{{}}</style>{BODY}',
+    "scripts": f'<title>T</title><script>x = "</p><p>{CHATTER}"</SCRIPT ><!-- <p>{CHATTER} -->'
+    f"<style>p{{}}</style>{BODY}",
 }
 
 

@@ -39,7 +39,8 @@ def test_stopping_early_gives_the_sketch_of_all_rounds(n_shingles):
     expected = [[] for _ in range(size)]
     for played, seed in enumerate(odd_constants(2 * size)):
         for throw in scrambled(members ^ seed).tolist():
-            expected[(throw >> 40) * size >> 24 if played < size else played - size].append(played << 40 | throw % 2**40)
+            place = (throw >> 40) * size >> 24 if played < size else played - size
+            expected[place].append(played << 40 | throw % 2**40)
     assert sketch(members, size=size)[0].tolist() == list(map(min, expected))
 
 

@@ -41,7 +41,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tab
         7: OTHER,
         8: rewrapped(CLEAN, 10),
     }
-    docs = documents(spark, [*texts.values(), texts[1]], [*texts, 1]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, [*texts.values(), texts[1]], [*texts, 1])
+    docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
     docs = with_columns_named(docs, "kept score n_removed document ids")
     schema, left = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -64,4 +65,5 @@ def test_a_stage_copes_by_itself_with_odd_rows_and_with_none(spark, tables, name
 
 
 def test_a_whole_run_packs_the_good_documents(spark, tables):
-    assert rows(corpus_pipeline.run(spark, tables), "doc_id") == [(doc_id,) for doc_id, good in enumerate(TRUTH) if good]
+    good = [(doc_id,) for doc_id, label in enumerate(TRUTH) if label]
+    assert rows(corpus_pipeline.run(spark, tables), "doc_id") == good

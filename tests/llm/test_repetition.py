@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 from random import Random
 
@@ -24,7 +25,7 @@ def test_the_suffix_array_equals_plain_sorting(symbols):
     symbols = [*symbols, 0]
     suffixes, common = suffix_array(np.array(symbols))
     assert suffixes.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    assert common[1:].tolist() == [len(commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(suffixes, suffixes[1:])]
+    assert common[1:].tolist() == [len(commonprefix([symbols[a:], symbols[b:]])) for a, b in pairwise(suffixes)]
 
 
 def test_all_measures_equal_brute_force(spark):
@@ -60,7 +61,8 @@ def test_each_limit_rejects_what_the_base_rule_lets_through(spark):
 
 def test_results_replace_columns_of_their_name_and_leave_the_others(spark):
     docs = with_columns_named(documents(spark, ["a b", "a b"], [None, None]), "KEPT n_words measures")
-    assert rows(with_repetition_verdict(docs), "n_words", "kept", "measures", "odd.name") == [(2, False, "mine", "mine")] * 2
+    found = rows(with_repetition_verdict(docs), "n_words", "kept", "measures", "odd.name")
+    assert found == [(2, False, "mine", "mine")] * 2
     assert with_repetition_verdict(documents(spark, [])).isEmpty()
 
 

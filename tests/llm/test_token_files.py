@@ -40,7 +40,7 @@ def test_documents_come_back_in_id_order_and_any_zstd_tool_reads_the_shards(spar
     files, docs = TokenFiles(spark, str(tmp_path)), documents(spark, texts[::-1], ids[::-1])
     files.write(with_columns_named(docs, "ids origin start"), vocabulary, 2, ShardFormat(2, shard_bytes=500))
 
-    found = [(*place, unpacked(content)) for *place, content in rows(files.read(), "start", "doc_id", "n_tokens", "ids")]
+    found = [(*place, unpacked(stored)) for *place, stored in rows(files.read(), "start", "doc_id", "n_tokens", "ids")]
     assert found == list(zip(accumulate(map(len, expected), initial=0), ids, map(len, expected), expected))
     shards = sorted(tmp_path.glob("shards/*.zst"))
     stream = zstandard.ZstdDecompressor().stream_reader(b"".join(map(Path.read_bytes, shards)), read_across_frames=True)
