@@ -35,7 +35,7 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, location: str | None = None, shard_size: int = 16_384, degree: int = 16, beam: int = 64
+        cls, vectors: DataFrame, location: str | None = None, shard_size: int = 16_384, degree: int = 24, beam: int = 96
     ) -> "VectorIndex":
         """Index every row, in shards of about `shard_size` dealt by hash, at a new `location` or in scratch space."""
         spark, usable = vectors.sparkSession, _usable(vectors)
