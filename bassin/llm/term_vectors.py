@@ -1,7 +1,8 @@
 """Whole texts as vectors of hashed term frequencies, the raw material of latent-semantic analysis.
 
-There are three families of terms: words; byte pairs, which show case, symbols and language; and
-how far back each word, and each run of three words, was last used, which shows repetition.
+The families of terms are words; byte pairs, which show case, symbols and language; and how far back
+each word, and each run of three words, was last used, which shows repetition. A few more terms tell
+how short a text is, because the frequencies of a short one are to be judged among its like.
 """
 
 import numpy as np
@@ -9,12 +10,14 @@ import pyarrow as pa
 
 from bassin.llm.batches import coded_words, flat_bytes, hashes_of, odd_constants, owners_of, scrambled
 
-_WORD_TERMS, _PAIR_TERMS, _DISTANCE_TERMS = 480, 512, 16
-N_TERMS = _WORD_TERMS + _PAIR_TERMS + 2 * _DISTANCE_TERMS
+_WORD_TERMS, _PAIR_TERMS, _DISTANCE_TERMS, _LENGTH_TERMS = 480, 512, 16, 15
+N_TERMS = _WORD_TERMS + _PAIR_TERMS + 2 * _DISTANCE_TERMS + _LENGTH_TERMS
+
+_LENGTH_WEIGHT = 0.3
 
 
 def term_vectors(texts: pa.Array) -> np.ndarray:
-    """A row of `N_TERMS` per text: the square roots of each family's shares, so that length does not count."""
+    """A row of `N_TERMS` per text: the square roots of each family's shares, and then its length."""
     words, codes, offsets = coded_words(texts)
     hashes, owners = hashes_of(words)[codes], owners_of(offsets)
     in_one_text = owners[:-2] == owners[2:]
@@ -27,12 +30,19 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
         (owners, _distance_terms(hashes, owners), _DISTANCE_TERMS),
         (run_owners, _distance_terms(runs, run_owners), _DISTANCE_TERMS),
     )
-    return np.hstack([_root_shares(len(texts), *family) for family in families])
+    shares = [_root_shares(len(texts), *family) for family in families]
+    return np.hstack([*shares, _length_terms(np.diff(offsets))], dtype=np.float32)
+
+
+def _length_terms(n_words: np.ndarray) -> np.ndarray:
+    """Two terms for each doubling of the words, of which a text shares the nearest two. All long texts are alike."""
+    place = np.minimum(2 * np.log2(1 + n_words), _LENGTH_TERMS - 1)
+    return _LENGTH_WEIGHT * np.sqrt(np.maximum(1 - np.abs(place[:, None] - np.arange(_LENGTH_TERMS)), 0))
 
 
 def _root_shares(n_texts: int, owners: np.ndarray, terms: np.ndarray, n_terms: int) -> np.ndarray:
     counts = np.bincount(owners * n_terms + terms, minlength=n_texts * n_terms).reshape(n_texts, n_terms)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
 def _byte_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
