@@ -33,7 +33,7 @@ class Capacity:
     tokens: int = 2048
     documents: int = 256
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     rule: str = RESIDUAL_NORM
 
     def __post_init__(self):

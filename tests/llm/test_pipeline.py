@@ -54,7 +54,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tab
 
     pieces = rows(corpus_pipeline.pack_sequences(spark, docs, tables).where("doc_id = 3"), "piece", "ids")
     *ids, end = (token for _, content in pieces for token in unpacked(content))
-    assert (len(pieces), end, Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER)).decode(ids)) == (2, 0, LONG)
+    assert (Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER)).decode(ids), end) == (LONG, 0)
+    assert len(pieces) == len(ids) // 2048 + 1 > 1
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
