@@ -6,7 +6,7 @@ from bassin.analytics import breakdowns, coverage, demography, market, rankings,
 from bassin.datasets import BENEFITS
 from bassin.models.on_demand import Models
 from bassin.storage.scratch import checkpoint
-from bassin.storage.table import DELTA, Commit, Table
+from bassin.storage.table import Commit, Table
 from bassin.storage.warehouse import MARTS, Warehouse
 from bassin.vocabulary import ALERT_THRESHOLD, SPENDING_FIGURES, TERRITORY_MONTH
 
@@ -21,8 +21,9 @@ def rate_alert(
     alerts = checkpoint(rankings.rate_alerts(Models.over(spark, data_dir).mart_territory_snapshot, threshold))
     if digest := alerts.agg(F.hex(F.bit_xor(F.xxhash64(*alerts.columns)))).first()[0]:
         messages = Table(spark, Warehouse.at(spark, warehouse).path(MARTS, "rate_alert_lines"), file_format="text")
-        if digest not in [commit.token for commit in messages.commits()[-1:]]:
-            messages.write(rankings.alert_lines(alerts), Commit(messages.next_version(), DELTA, digest))
+        if not any(last.token.endswith(f"_{digest}") for last in messages.commits()[-1:]):
+            commit = Commit.new(messages.next_version())
+            messages.write(rankings.alert_lines(alerts), commit._replace(token=f"{commit.token}_{digest}"))
     return alerts
 
 

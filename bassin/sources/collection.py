@@ -22,6 +22,11 @@ log = logging.getLogger(__name__)
 # Bounds a landed file, and so the work and memory of the task that writes or reads it.
 PAGES_PER_FILE = 200
 
+_WARNINGS = {
+    "failed_years": "%s: the run of %s failed in %d zones, where requests for %s went unanswered; see %s",
+    "capped_years": f"%s: the run of %s may be incomplete in %d zones, where %s reached {MAX_PAGES} pages; see %s",
+}
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -114,15 +119,9 @@ def _records_of_page(dataset: Dataset) -> Column:
 
 
 def _warn_of_problems(report: DataFrame, reports: str) -> None:
-    """Name every run that failed or reached the page limit, streaming them to the log a partition at a time."""
-    n_failed = n_capped = 0
-    for run in report.where("NOT is_complete OR size(capped_years) > 0").hint("rebalance").toLocalIterator():
-        name = f"{run.source_name}, zone {run.zone_code}, run of {run.run_date}"
-        if run.failed_years:
-            n_failed += 1
-            log.warning("%s failed: requests for %s went unanswered", name, run.failed_years)
-        if run.capped_years:
-            n_capped += 1
-            log.warning("%s may be incomplete: %s reached %d pages", name, run.capped_years, MAX_PAGES)
-    if n_failed or n_capped:
-        log.warning("%d runs failed and %d reached the page limit; see %s", n_failed, n_capped, reports)
+    """Count all runs that failed or reached the page limit, per source and day; the report names their zones."""
+    problems = report.unpivot(["source_name", "run_date"], list(_WARNINGS), "problem", "years").where("size(years) > 0")
+    all_years = F.sort_array(F.array_distinct(F.flatten(F.collect_set("years"))))
+    totals = problems.groupBy("source_name", "run_date", "problem").agg(F.count("*"), all_years)
+    for source, day, problem, n_zones, years in sorted(totals.collect()):
+        log.warning(_WARNINGS[problem], source, day, n_zones, years, reports)

@@ -42,12 +42,11 @@ def test_numbers_land_as_they_were_written(spark, inputs, source):
     assert rows(collected, "item_number", "record_json") == list(enumerate(records, start=1))
 
 
-def test_every_troubled_run_is_named_in_the_log(spark, inputs, landing, caplog):
+def test_every_troubled_run_is_counted_in_the_log(spark, inputs, landing, caplog):
     for zone in range(30):
         inputs.responses("offers", ("probe", None, 500), zone=str(zone))
     jobs.collect_offers(spark, inputs.dir, landing=landing)
-    assert caplog.text.count("went unanswered") == 30
-    assert f"30 runs failed and 0 reached the page limit; see file:{landing}/reports" in caplog.text
+    assert f"failed in 30 zones, where requests for [2024] went unanswered; see file:{landing}/reports" in caplog.text
 
 
 def test_only_the_zones_day_and_years_asked_for_are_collected(spark, inputs):

@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import time
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from bassin.ingestion import jobs, raw_store
 from bassin.ingestion.landed import FileFolder, FileTable
 from bassin.ingestion.layouts import OffersByYear
 from bassin.ingestion.raw_store import RawStore
-from bassin.ingestion.streams import sweep
+from bassin.ingestion.streams import keep_sweeping, sweep
 from bassin.models.jobs import stg_offers, stg_population
 from bassin.sources.jobs import collect_offers
 from bassin.storage.scratch import checkpoint
@@ -109,6 +110,21 @@ def test_every_version_of_every_eligible_name_loads_once(spark, landing, warehou
         assert rows(jobs.ingest_folder(spark, landing, warehouse), "record_json") == [("1",), ("1",), ("2",), ("3",)]
 
 
+def test_a_running_stream_loads_a_file_that_is_overwritten_meanwhile(spark, landing, store):
+    stream = keep_sweeping(FileFolder(spark, landing), store, every="1 second")
+    try:
+        for version, day in enumerate((FEBRUARY, MARCH), start=1):
+            land(landing, "offers/current/draft", [version], day)
+            os.replace(f"{landing}/raw/offers/current/draft", f"{landing}/raw/offers/current/a.json")
+            deadline = time.monotonic() + 120
+            while store.records(OFFERS).count() < version:
+                assert stream.isActive and time.monotonic() < deadline
+                time.sleep(0.5)
+    finally:
+        stream.stop()
+    assert rows(store.records(OFFERS), "raw_data") == [("1",), ("2",)]
+
+
 def test_runs_that_are_ingested_on_one_day_keep_their_own_dates(spark, inputs, landing, warehouse, store):
     for run in (APRIL, MAY):
         inputs.complete_run("offers", offer(offers=run.month), run=run)

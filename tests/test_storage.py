@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bassin.operators.frames import small_frame
+from bassin.storage.partitioned import PartitionedTable
 from bassin.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from bassin.storage.table import KeyedTable, Table
 from bassin.storage.warehouse import Warehouse, schema_name
@@ -35,6 +36,16 @@ def test_a_missing_table_is_empty_only_if_its_columns_are_known(spark, tmp_path)
         Table(spark, str(tmp_path)).read()
 
 
+def test_partitions_are_replaced_together_or_not_at_all_and_even_by_nothing(spark, tmp_path):
+    table = PartitionedTable(Table(spark, str(tmp_path), "id bigint"), "rest", F.col("id") % 3)
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="is not true"):
+        table.replace(spark.range(9).where(F.isnull(F.assert_true(F.col("id") < 8))), [0, 1, 2])
+    table.replace(spark.range(3, 4), [0, 1])
+    assert (rows(table.read()), rows(table.read([1, 2]))) == ([(2,), (3,)], [(2,)])
+    assert [folder.rsplit("/", 1)[1] for folder in table.superseded()] == ["rest=0", "rest=1"]
+
+
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     keyed, expected = KeyedTable(Table(spark, str(tmp_path)), ["key"], compact_every=2), {}
     for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {}, {"c": 3}, {"b": 4}]):
