@@ -55,7 +55,7 @@ def without_duplicate_lines(
     """
     key, removed, lines = (unused_name(docs, name) for name in ("document", "removed", "lines"))
     keyed = docs.withColumn(key, _document_key())
-    removals = _later_lines(docs, similarity, tiling).toDF(key, removed)
+    removals = _later_lines(docs, similarity, tiling).toDF(key, removed).hint("merge")
     split = with_column_once(lookup(keyed, removals, [key], "left"), lines, F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
     shortened = F.array_join(F.transform(staying, lambda line: F.col(lines)[line]), "\n")

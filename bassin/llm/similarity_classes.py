@@ -56,7 +56,9 @@ def similarity_classes(rows: DataFrame, similarity: ShingleSimilarity, tiling: T
     tagged = rows.withColumn("tag", F.xxhash64("text"))
     groups = candidate_groups(tagged, similarity)
     facts = {"fingerprint": fingerprint("text"), "size": F.octet_length("text"), "row": F.monotonically_increasing_id()}
-    fetched = stored(lookup(tagged, groups.select("tag").distinct(), ["tag"]).withColumns(facts))
+    # The candidates grow with the corpus, so they are joined in the same way at every size and never broadcast.
+    candidates = groups.select("tag").distinct().hint("merge")
+    fetched = stored(lookup(tagged, candidates, ["tag"]).withColumns(facts))
     nodes = stored(fetched.groupBy("tag", "fingerprint", "size").agg(F.min("row").alias("node")))
     texts = fetched.select(F.col("row").alias("node"), "text")
 
