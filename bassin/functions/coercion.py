@@ -1,40 +1,56 @@
 """From a JSON field to its column type. What does not fit becomes null.
 
-Nearly all numbers come as JSON numbers, which the parser reads directly. The record is opened a
-second time only for the others, such as a number in quotes or one that a double cannot hold exactly.
+Nearly all values can be typed as the parser first reads them. A record is parsed a second time, into
+the text of each field, only if one is in doubt: a number in quotes, say, or one that a double may have changed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bassin.datasets import Field, Kind
-from bassin.functions.json_text import member_as_written
+from bassin.functions.json_text import member_restored
 
 PARSED_AS = {Kind.TEXT: "string", Kind.MONTH: "string", Kind.DECIMAL: "double", Kind.WHOLE: "double"}
 
 _PLAIN_NUMBER = r"r'^-?\d+(\.\d+)?\z'"
 
-# `value` is the field as parsed. Read again, it is `quoted` if it is a string, and `text` as it was written.
+# `value` is the field as first parsed, and `text` is the field as it was written.
+_IS_CERTAIN = {
+    Kind.TEXT: "{value} IS NULL OR NOT (contains({value}, '.') OR contains({value}, 'Infinity'))",
+    Kind.MONTH: "true",
+    Kind.DECIMAL: "abs({value}) < double('inf')",
+    Kind.WHOLE: "abs({value}) < 1e15 AND abs({value} % 1) != 0.5D",
+}
 _RULES = {
-    Kind.TEXT: """
-        CASE WHEN contains({value}, '.') OR contains({value}, 'Infinity') THEN {text}
-             WHEN {value} != '' THEN {value} END""",
+    Kind.TEXT: "CASE WHEN {text} IS NOT NULL AND {value} != '' THEN {restored} WHEN {value} != '' THEN {value} END",
     Kind.MONTH: """
         CASE WHEN octet_length({value}) = 7 AND substr({value}, 5, 1) = '-' AND {value} >= '0001'
              THEN try_cast({value} || '-01' AS DATE) END""",
     Kind.DECIMAL: """
-        CASE WHEN abs({value}) < double('inf') THEN {value}
-             WHEN {quoted} RLIKE {plain} AND abs(try_cast({quoted} AS DOUBLE)) < double('inf')
-             THEN try_cast({quoted} AS DOUBLE) END""",
+        CASE WHEN {is_certain} THEN {value}
+             WHEN {text} RLIKE {plain} AND abs(try_cast({text} AS DOUBLE)) < double('inf')
+             THEN try_cast({text} AS DOUBLE) END""",
     Kind.WHOLE: """
-        CASE WHEN abs({value}) < 1e15 AND abs({value} - rint({value})) != 0.5D THEN bigint(rint({value}))
-             WHEN {value} IS NOT NULL OR {quoted} RLIKE {plain}
-             THEN try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT) END""",
+        CASE WHEN {is_certain} THEN bigint(rint({value}))
+             WHEN {value} IS NOT NULL OR {text} RLIKE {plain}
+             THEN try_cast(try_cast({restored} AS DECIMAL(19, 0)) AS BIGINT) END""",
 }
 
 
-def coerce(field: Field, parsed: str, record: str) -> Column:
-    """The typed field. Column `record` has the JSON text, and column `parsed` its struct or null if it is invalid."""
-    valid = f"if({parsed} IS NULL, NULL, {record})"
-    texts = {"text": member_as_written(valid, field.path), "quoted": f"get_json_object({valid}, '$.{field.path}')"}
-    return F.expr(_RULES[field.kind].format(value=f"{parsed}.{field.path}", plain=_PLAIN_NUMBER, **texts))
+def is_in_doubt(fields: Iterable[Field], parsed: str) -> Column:
+    """Whether the struct `parsed`, which is null for an invalid record, is not enough to type all fields."""
+    all_certain = " AND ".join(f"({_is_certain(field, parsed)})" for field in fields)
+    return F.expr(f"{parsed} IS NOT NULL AND ({all_certain}) IS NOT TRUE")
+
+
+def coerce(field: Field, parsed: str, written: str) -> Column:
+    """The typed field. For a record in doubt, the struct `written` has its fields as text, with their numbers kept."""
+    value, text = f"{parsed}.{field.path}", f"{written}.{field.path}"
+    terms = {"restored": member_restored(text), "is_certain": _is_certain(field, parsed), "plain": _PLAIN_NUMBER}
+    return F.expr(_RULES[field.kind].format(value=value, text=text, **terms))
+
+
+def _is_certain(field: Field, parsed: str) -> str:
+    return _IS_CERTAIN[field.kind].format(value=f"{parsed}.{field.path}")

@@ -21,7 +21,7 @@ from secrets import token_hex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bassin.functions.columns import ColumnOrName, sql_literal
+from bassin.functions.columns import ColumnOrName
 from bassin.operators.frames import with_column_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,8 +32,7 @@ _NEXT_DECIMAL = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 )
-_NUMBER_START, _NUMBER_END = f'"<{_BOUNDARY}', f'>{_BOUNDARY}"'
-_KEPT_DECIMAL = f"$1{_NUMBER_START}$2{_NUMBER_END}"
+_NUMBER_MARK = f"<{_BOUNDARY}>"
 
 
 def with_parsed(
@@ -44,7 +43,7 @@ def with_parsed(
     A member of another JSON type is null, except that a string member takes any value as its text.
     `is_whole` tells that a parsed object has all the members expected of it, and needs no second check.
     """
-    framed, value = with_column_once(rows, "_frame", _parse_framed(text, schema)), _content("_frame")
+    framed, value = rows.withColumn("_frame", _parse_framed(text, schema)), _content("_frame")
     is_valid = _is_intact("_frame") & (is_whole(value) | F.isnotnull(F.json_object_keys(text)))
     return with_column_once(framed, name, F.when(is_valid, value)).drop("_frame")
 
@@ -86,18 +85,17 @@ def without_keys(element: Column, keys: Iterable[str]) -> Column:
 
 def numbers_kept(text: ColumnOrName) -> Column:
     """The text with its decimal numbers inside strings. It is valid JSON exactly if it was before."""
-    return F.regexp_replace(text, _NEXT_DECIMAL, _KEPT_DECIMAL)
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
 
 
 def numbers_restored(text: Column) -> Column:
     """Any JSON text cut out of `numbers_kept`, with its numbers as they were written."""
-    return F.replace(F.replace(text, F.lit(_NUMBER_START)), F.lit(_NUMBER_END))
+    return F.replace(F.replace(text, F.lit(f'"{_NUMBER_MARK}')), F.lit(f'{_NUMBER_MARK}"'))
 
 
-def member_as_written(text: str, path: str) -> str:
-    """SQL for the content of a string member of `text`, or the JSON of any other with its numbers as written."""
-    kept = f"regexp_replace({text}, {sql_literal(_NEXT_DECIMAL)}, {sql_literal(_KEPT_DECIMAL)})"
-    return f"""regexp_replace(get_json_object({kept}, '$.{path}'), '"?<{_BOUNDARY}|>{_BOUNDARY}"?', '')"""
+def member_restored(member: str) -> str:
+    """SQL that does the same for a member that was parsed as a string, and so has lost the quotes of a lone number."""
+    return f"""replace(replace(replace({member}, '"{_NUMBER_MARK}'), '{_NUMBER_MARK}"'), '{_NUMBER_MARK}')"""
 
 
 def key_count(text: ColumnOrName) -> Column:

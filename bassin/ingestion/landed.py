@@ -100,10 +100,16 @@ class FileFolder:
         return _identified(self._in_tasks(self._dealt(paths.select("file_path")), _named_file, _FOUND))
 
     def open(self, versions: DataFrame) -> DataFrame:
-        files = self._dealt(versions.select(StructType.fromDDL(_KEY).names))
-        planned = self._in_tasks(files, partial(_planned, self._piece_bytes), f"{_KEY}, pieces array<{_PIECE}>")
+        """The pieces of a large file are found by one task and read by many. One task reads all of a packed file."""
+        files = versions.select(StructType.fromDDL(_KEY).names)
+        is_divisible = (F.col("size_bytes") > self._piece_bytes) & ~F.col("file_path").endswith(".gz")
+        shares = self._in_tasks(
+            self._dealt(files.where(is_divisible)), partial(_shares, self._piece_bytes), f"{_KEY}, share {_PIECE}"
+        )
+        planned = shares.unionByName(files.where(~is_divisible), allowMissingColumns=True)
         schema = f"{_KEY}, piece int, layout string, file_text string, is_gone boolean"
-        return self._in_tasks(self._dealt(planned), _read_pieces, schema).drop("size_bytes", "modified")
+        pieces = self._in_tasks(self._dealt(planned), partial(_read_pieces, self._piece_bytes), schema)
+        return pieces.drop("size_bytes", "modified")
 
     def checksums(self) -> DataFrame:
         return self._in_tasks(self._dealt(self.versions()), _checksum, f"{_KEY}, text_md5 string")
@@ -161,25 +167,20 @@ def _unpacked(folder: Folder, path: str) -> Iterator[BinaryIO]:
         yield gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(".gz") else file
 
 
-def _planned(piece_bytes: int, folder: Folder, version: dict) -> Iterator[dict]:
-    """One row per piece, except that one task has to unpack all of a compressed file."""
-    is_packed, pieces = version["file_path"].endswith(".gz"), [Piece(0, None, 0, None)]
-    if is_packed or version["size_bytes"] > piece_bytes:
-        try:
-            with _unpacked(folder, version["file_path"]) as stream:
-                pieces = pieces_of(stream, piece_bytes)
-        except (FileNotFoundError, *_DAMAGE):
-            pieces = []
-    for share in [pieces] if is_packed or not pieces else zip(pieces):
-        yield {**version, "pieces": [piece._asdict() for piece in share]}
+def _shares(piece_bytes: int, folder: Folder, version: dict) -> list[dict]:
+    try:
+        with folder.open(version["file_path"]) as stream:
+            return [{**version, "share": piece._asdict()} for piece in pieces_of(stream, piece_bytes)]
+    except FileNotFoundError:
+        return []
 
 
-def _read_pieces(folder: Folder, version: dict) -> Iterator[dict]:
+def _read_pieces(piece_bytes: int, folder: Folder, version: dict) -> Iterator[dict]:
     """Damaged gzip and text that is not UTF-8 reject a file. Any other failure to read it fails the task."""
-    path, is_whole = version["file_path"], bool(version["pieces"])
+    path, is_whole = version["file_path"], True
     try:
         with _unpacked(folder, path) as stream:
-            for piece in (Piece(**fields) for fields in version["pieces"]):
+            for piece in [Piece(**version["share"])] if version["share"] else pieces_of(stream, piece_bytes):
                 text = piece.read(stream, _LONGEST_RECORD_BYTES).decode()
                 yield {**version, "piece": piece.number, "layout": piece.layout, "file_text": text, "is_gone": False}
     except (FileNotFoundError, *_DAMAGE):

@@ -58,8 +58,8 @@ class LoadHistory:
         records = self.records(dataset).where(F.col("snapshot_date").isin(days))
         return records.join(ids, "file_id", "left_semi").drop("file_id", "item_number")
 
-    def with_snapshot_dates(self, files: DataFrame, stated: date | None) -> DataFrame:
-        """Add the `snapshot_date` of files that are about to be loaded, and whether it `is_dated` or inferred.
+    def dating(self, files: DataFrame, stated: date | None) -> dict[str, Column]:
+        """For files that are about to be loaded: their `snapshot_date`, and whether it `is_dated` or inferred.
 
         A collected file has the date of its run, and any other the `stated` one. Failing that, a file
         that lands again under a known path begins the snapshot of its month, or year for the census.
@@ -67,24 +67,25 @@ class LoadHistory:
         """
         landed_on, given = F.col("landed_at").cast("date"), F.coalesce(_run_date(), F.lit(stated).cast("date"))
         period = per_source(lambda dataset: F.trunc(landed_on, _PERIODS[dataset.frequency]))
-        files = files.withColumns({"snapshot_date": given, "is_dated": given.isNotNull(), "period": period})
-        known = self.loads.read().unionByName(files, allowMissingColumns=True).where("outcome = 'loaded'")
-        paths = known.groupBy("source_name", "file_path").agg(
-            F.collect_set("snapshot_date").alias("days"),
-            F.sort_array(F.collect_set(F.when(F.isnull("snapshot_date"), F.col("period")))).alias("periods"),
-        )
+        known = self.loads.read().unionByName(files.withColumn("snapshot_date", given), allowMissingColumns=True)
         again = F.filter("periods", lambda _, place: (place > 0) | (F.size("days") > 0))
         calendars = (
-            paths.select("source_name", "periods", F.explode_outer(F.concat("days", again)).alias("day"))
+            known.where("outcome = 'loaded'")
+            .groupBy("source_name", "file_path")
+            .agg(
+                F.collect_set("snapshot_date").alias("days"),
+                F.sort_array(F.collect_set(F.when(F.isnull("snapshot_date"), period))).alias("periods"),
+            )
+            .select("source_name", "periods", F.explode_outer(F.concat("days", again)).alias("day"))
             .groupBy("source_name")
-            .agg(F.collect_set("day").alias("days"), F.min(F.get("periods", 0)).alias("first_period"))
-        )
-        newest_before = F.array_max(F.filter("days", lambda day: day <= landed_on))
-        return (
-            files.join(F.broadcast(calendars), "source_name", "left")
-            .withColumn("snapshot_date", F.coalesce("snapshot_date", newest_before, "first_period", "period"))
-            .drop("period", "days", "first_period")
+            .agg(F.collect_set("day"), F.min(F.get("periods", 0)))
         )
+        inferred = period
+        for source, days, first_period in calendars.collect():
+            newest_before = F.array_max(F.filter(F.lit(days).cast("array<date>"), lambda day: day <= landed_on))
+            own = F.coalesce(newest_before, F.lit(first_period), period)
+            inferred = F.when(F.col("source_name") == source, own).otherwise(inferred)
+        return {"snapshot_date": F.coalesce(given, inferred), "is_dated": given.isNotNull()}
 
 
 def delivery() -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from bassin.functions.periods import utc_time
 from bassin.ingestion.files import VERSION, ParsedFiles, one_row_per_record
 from bassin.ingestion.landed import LandedFiles
 from bassin.ingestion.load_history import LoadHistory, delivery
-from bassin.operators.joins import broadcast_if_small, lookup
+from bassin.operators.joins import BROADCAST_ROW_LIMIT, lookup
 from bassin.operators.ordering import with_running_total
+from bassin.operators.parallelism import side_by_side
 from bassin.sources.tables import LOAD, table_location
 from bassin.storage.filesystem import glob, make_folder, move
 from bassin.storage.scratch import checkpoint
@@ -95,16 +96,18 @@ class RawStore:
 
     def _load_batch(self, parsed: ParsedFiles, notices: DataFrame) -> None:
         """Record ids follow the landing order, so that a late correction outranks the record that it restates."""
-        commit = Commit.new(self.log.loads.next_version())
-        ids_before = self.history().agg(F.zeroifnull(F.max("last_record_id"))).scalar()
+        commit, totals = Commit.new(self.log.loads.next_version()), parsed.totals()
         count = F.when(F.col("outcome") == "loaded", F.col("piece_records")).otherwise(0)
-        counted = with_running_total(parsed.totals(), "end", count, ["landed_at", "file_path", "file_id", "piece"])
-        pieces = checkpoint(
-            self.log.with_snapshot_dates(counted, self.snapshot_date).withColumns(
-                {"end": F.col("end") + ids_before, "loaded_at": utc_time(F.now())}
-            )
+        counted, dating, n_pieces, ids_before = side_by_side(
+            self._spark,
+            lambda: with_running_total(totals, "end", count, ["landed_at", "file_path", "file_id", "piece"]),
+            lambda: self.log.dating(totals, self.snapshot_date),
+            parsed.pieces.count,
+            lambda: self.history().agg(F.zeroifnull(F.max("last_record_id"))).first()[0],
         )
-        records = _raw_rows(parsed.beside_records(broadcast_if_small(pieces)))
+        now = utc_time(F.lit(datetime.now(UTC)))
+        pieces = counted.withColumns({**dating, "end": F.col("end") + ids_before, "loaded_at": now})
+        records = _raw_rows(parsed.beside_records(F.broadcast(pieces) if n_pieces <= BROADCAST_ROW_LIMIT else pieces))
         records.write.parquet(self._unpublished(commit), partitionBy=["source_name", "snapshot_date"])
         files = pieces.groupBy(pieces.drop("piece", "piece_records", "items_before", "end").columns)
         self.log.loads.write(files.agg(F.max("end").alias("last_record_id")).join(notices, _FILE), commit)

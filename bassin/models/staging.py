@@ -5,7 +5,7 @@ JSON object are null. Text is kept as it is. A number may come in quotes, and a
 rounded half away from zero. A month must be written YYYY-MM. What does not fit becomes null.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, getitem
 
@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bassin.datasets import DATASETS, Dataset, Kind
-from bassin.functions.coercion import PARSED_AS, coerce
+from bassin.functions.coercion import PARSED_AS, coerce, is_in_doubt
 from bassin.functions.columns import ColumnOrName, first_that_holds
-from bassin.functions.json_text import with_parsed
-from bassin.operators.frames import union_all
+from bassin.functions.json_text import numbers_kept, with_parsed
+from bassin.operators.frames import union_all, with_column_once
 from bassin.operators.parallelism import spread
 
-PARSED = "_record"
+PARSED, _WRITTEN = "_record", "_written"
 
 
 def stage(
@@ -83,19 +83,14 @@ def parse_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     def has_all_fields(record: Column) -> Column:
         return reduce(and_, (F.isnotnull(reduce(getitem, field.path.split("."), record)) for field in dataset.fields))
 
-    members: dict = {}
-    for field in dataset.fields:
-        *parents, key = field.path.split(".")
-        level = members
-        for parent in parents:
-            level = level.setdefault(parent, {})
-        level[key] = PARSED_AS[field.kind]
-    return with_parsed(records, PARSED, "raw_data", _as_schema(members), is_whole=has_all_fields)
+    parsed = with_parsed(records, PARSED, "raw_data", _schema(dataset, PARSED_AS), is_whole=has_all_fields)
+    written = F.from_json(numbers_kept("raw_data"), _schema(dataset, dict.fromkeys(Kind, "string")))
+    return with_column_once(parsed, _WRITTEN, F.when(is_in_doubt(dataset.fields, PARSED), written))
 
 
 def typed_columns(dataset: Dataset) -> list[Column]:
     """The declared columns of parsed records."""
-    return [coerce(field, PARSED, "raw_data").alias(field.name) for field in dataset.fields]
+    return [coerce(field, PARSED, _WRITTEN).alias(field.name) for field in dataset.fields]
 
 
 def untypable_column(dataset: Dataset) -> Column:
@@ -109,6 +104,17 @@ def untypable_column(dataset: Dataset) -> Column:
     )
 
 
+def _schema(dataset: Dataset, types: Mapping[Kind, str]) -> str:
+    members: dict = {}
+    for field in dataset.fields:
+        *parents, key = field.path.split(".")
+        level = members
+        for parent in parents:
+            level = level.setdefault(parent, {})
+        level[key] = types[field.kind]
+    return _as_schema(members)
+
+
 def _as_schema(member: dict | str) -> str:
     if isinstance(member, str):
         return member

@@ -24,7 +24,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that it pushes below the projection,
     which would parse each JSON text several times. It pushes no such filter through a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    # A generator outside a fused stage interprets its argument, whereas a projection is always compiled.
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def shared(aggregate: DataFrame) -> DataFrame:

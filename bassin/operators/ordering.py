@@ -41,8 +41,8 @@ def with_previous(
     grouped = checkpoint(rows).withColumn("_group", _group(within))
     sizes = grouped.groupBy("_group").count()
     # There are fewer such groups than millions of rows.
-    large = checkpoint(sizes.where(F.col("count") > slice_above).select("_group"))
-    plain = F.lag(value).over(Window.partitionBy("_group").orderBy(*order)).alias(name)
+    large = sizes.where(F.col("count") > slice_above).select("_group")
+    plain = F.lag(value).over(Window.partitionBy(*within or ["_group"]).orderBy(*order)).alias(name)
     if large.isEmpty():
         return grouped.select(*rows.columns, plain)
     carry = F.lag("_summary").over(_across_slices())

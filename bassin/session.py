@@ -7,12 +7,20 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes each plan for that page, again after every adaptive step, whether or not it is shown.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and aggregation of every task would otherwise begin by clearing a page of 64 MB.
+    "spark.buffer.pageSize": "2m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build has more than the default 100 pieces of generated code, and would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages then share one compiled class, wherever they stand in their plans.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds classes to its session, and with isolation every compilation searches the session for them.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM compiles no longer method. Typing many fields can fuse into one, which then runs three times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording Python call sites costs several JVM calls for every column expression.
