@@ -142,12 +142,12 @@ def _parsed(attributes: str) -> dict[str, str]:
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    is_main = tag == "main" or attributes.get("role") == "main"
-    is_article = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
+    is_main = "main" in (tag, attributes.get("role"))
+    is_article = is_main or "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
     # Some sites wrap the whole page in a form, or forget to close their header or menu.
     escapes = is_main or (is_article and parent.furniture in ("form", "header", "nav"))
     furniture = None if escapes else parent.furniture
-    if not is_main and _is_furniture(tag, attributes, parent.in_article):
+    if not is_main and _is_furniture(tag, attributes, parent):
         furniture = tag
     return _Element(
         tag,
@@ -159,19 +159,20 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     )
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], parent: _Element) -> bool:
     """The header of an article holds its title, so only one outside an article is furniture."""
-    if tag in _FURNITURE_TAGS or (tag == "header" and not in_article):
+    if tag in _FURNITURE_TAGS or (tag == "header" and not parent.in_article):
         return True
     if not attributes or tag in ("html", "body"):
         return False
     # The id of a heading is made from its text, and the classes of highlighted code name its syntax.
-    names = "" if tag in _HEADINGS or tag == "code" else f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    is_named_by_content = tag in _HEADINGS or parent.block == "pre"
+    names = "" if is_named_by_content else f"{attributes.get('class', '')} {attributes.get('id', '')}"
     parts = ({part.lower() for part in _NAME_PART.findall(name)} for name in names.split())
     words = set().union(*(words for words in parts if not words & _QUALIFIERS))
     return bool(
         words & _FURNITURE_WORDS
-        or ("header" in words and not in_article)
+        or ("header" in words and not parent.in_article)
         or attributes.get("role") in _FURNITURE_ROLES
         or "hidden" in attributes
         or _INVISIBLE_STYLE.search(attributes.get("style", ""))

@@ -50,9 +50,10 @@ def test_text_is_kept_from_the_rise_of_a_surge_to_its_dive():
         ("<p>cut off <a href='x", "cut off"),
         ("<p>seen<p hidden>unseen<p style='display: none'>unseen<!-- never closed <p>", "seen"),
         (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "� A"),
+        ('<h2 id="on-cookies">On cookies</h2><pre>x <span class="comment"># why</span></pre>', "On cookies x # why"),
         (LINKS, ""),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_stripped_and_references_are_decoded_once(html, text):
     assert main_text(html) == text
