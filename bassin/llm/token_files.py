@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bassin.llm.batches import as_objects, text_of
+from bassin.llm.batches import as_objects, slices, text_of
 from bassin.llm.seekable import ShardReader, ShardWriter
 from bassin.llm.steps import stored
-from bassin.llm.tokenizing import id_count, with_token_ids
+from bassin.llm.tokenizing import MEMO_CHUNK_BYTES, TextEncoder, id_count
 from bassin.operators.ordering import with_running_total
 from bassin.storage.filesystem import qualified
 from bassin.storage.folder import Folder
@@ -62,8 +62,8 @@ class TokenFiles:
         texts = docs.select(F.col("doc_id").cast("bigint"), text_of("text").alias("text"))
         order = ["doc_id", F.xxhash64("text"), "origin"]
         ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
-        encoded = with_token_ids(ranged.sortWithinPartitions(*order), tokenizer_path, end_id).select("doc_id", "ids")
-        shards = stored(encoded.mapInArrow(partial(_write_shards, self.location, layout), _SHARDS))
+        write = partial(_write_shards, self.location, layout, TextEncoder(self.spark, tokenizer_path, end_id))
+        shards = stored(ranged.sortWithinPartitions(*order).mapInArrow(write, _SHARDS))
         ends = with_running_total(shards, "end", "n_tokens", ["shard"])
         manifest = ends.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
         manifest.write.parquet(f"{self.location}/manifest")
@@ -90,19 +90,21 @@ class TokenFiles:
         return documents.select("doc_id", "start", id_count("ids").alias("n_tokens"), "ids")
 
 
-def _write_shards(location: str, layout: ShardFormat, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    location: str, layout: ShardFormat, encode: TextEncoder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     folder, partition, attempt = Folder(location), TaskContext.get().partitionId(), uuid4().hex[:12]
-    for number, shard in enumerate(_filled_shards(layout, batches)):
+    for number, shard in enumerate(_filled_shards(layout, encode, batches)):
         name = f"part-{partition:08d}-{number:06d}-{attempt}.zst"
         folder.write(f"shards/{name}", shard.finish())
         doc_ids = pa.array([shard.doc_ids], pa.list_(pa.int64()))
         yield pa.record_batch({"shard": [name], "doc_ids": doc_ids, "n_tokens": [shard.n_tokens]})
 
 
-def _filled_shards(layout: ShardFormat, batches: Iterator[pa.RecordBatch]) -> Iterator[ShardWriter]:
+def _filled_shards(layout: ShardFormat, encode: TextEncoder, batches: Iterator) -> Iterator[ShardWriter]:
     shard = ShardWriter(layout.id_bytes, layout.level)
-    for batch in batches:
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), as_objects(batch["ids"])):
+    for docs in (batch[part] for batch in batches for part in slices(batch["text"], MEMO_CHUNK_BYTES)):
+        for doc_id, ids in zip(docs["doc_id"].to_pylist(), as_objects(encode(docs["text"]))):
             shard.add(doc_id, ids)
             if len(shard.content) >= layout.shard_bytes:
                 yield shard

@@ -13,8 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -42,13 +41,29 @@ def id_count(ids: str) -> Column:
 
 
 def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, text: str = "text") -> DataFrame:
-    """Add or replace `ids`: what a `tokenizers` file makes of each whole text, and then `end_id` if given.
+    """Add or replace `ids`, which a `TextEncoder` makes of each whole text. A null text is empty."""
+    encode = TextEncoder(docs.sparkSession, tokenizer_path, end_id)
+    return with_measures(docs, "ids binary", lambda texts: [encode(texts)], text_of(text), chunk_bytes=MEMO_CHUNK_BYTES)
 
-    No special token is added, and one that is spelt out in a text is ordinary text. A null text is
-    empty. The file is read where the job is submitted and sent to the executors.
+
+class TextEncoder:
+    """Inside tasks, gives what a `tokenizers` file makes of each text, and then `end_id` if there is one.
+
+    No special token is added, and one that is spelt out in a text is ordinary text. The file is read
+    where the job is submitted, sent to the executors and loaded by the first slice of each task.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return with_measures(docs, "ids binary", _Encoder(definition, end_id), text_of(text), chunk_bytes=MEMO_CHUNK_BYTES)
+
+    def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int | None):
+        self._definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+        self._end_id = end_id
+        self._encode = None
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        self._encode = self._encode or _load(self._definition.value)
+        ids, offsets = self._encode(texts)
+        if self._end_id is not None:
+            ids, offsets = np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return binary_array(ids, offsets)
 
 
 class SegmentMemo:
@@ -87,22 +102,6 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-class _Encoder:
-    """A tokenizer that is loaded by the first slice of each task."""
-
-    def __init__(self, definition: Broadcast, end_id: int | None):
-        self._definition = definition
-        self._end_id = end_id
-        self._encode = None
-
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        self._encode = self._encode or _load(self._definition.value)
-        ids, offsets = self._encode(texts)
-        if self._end_id is not None:
-            ids, offsets = np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-        return [binary_array(ids, offsets)]
-
-
 def _load(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     # Spark has given this task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
