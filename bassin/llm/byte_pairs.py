@@ -69,19 +69,27 @@ class BytePairCodec:
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes that `ids` stand for: none for null ids, and null if an id is unknown."""
-
-        def measure(values: pa.Array) -> list[pa.Array]:
-            data, offsets = flat_bytes(values)
-            ids, offsets = data.view(ID), offsets // ID.itemsize
-            is_unknown = ids >= len(self._spellings)
-            spelt, ends = flat_bytes(self._spellings.take(np.where(is_unknown, 0, ids)))
-            rows = np.arange(len(values))
-            is_spoilt = np.isin(rows, np.searchsorted(offsets, np.flatnonzero(is_unknown), "right") - 1)
-            return [binary_array(spelt, ends[offsets]).take(pa.array(rows, mask=is_spoilt))]
-
         ids = _binary_of("ids")
         whole_ids = F.when(F.length(ids) % ID.itemsize == 0, ids).otherwise(F.lit(b"\xff" * ID.itemsize))
-        return with_measures(encoded, "decoded binary", measure, whole_ids)
+        return with_measures(encoded, "decoded binary", lambda values: [self._decoded(values)], whole_ids)
+
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """`encode` and then `decode` in one step, which spares each task a second Python worker."""
+
+        def measure(texts: pa.Array) -> list[pa.Array]:
+            ids = binary_array(*self._id_memo(texts))
+            return [ids, self._decoded(ids)]
+
+        return self._encoded(docs, "ids binary, decoded binary", measure, text)
+
+    def _decoded(self, values: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(values)
+        ids, offsets = data.view(ID), offsets // ID.itemsize
+        is_unknown = ids >= len(self._spellings)
+        spelt, ends = flat_bytes(self._spellings.take(np.where(is_unknown, 0, ids)))
+        rows = np.arange(len(values))
+        is_spoilt = np.isin(rows, np.searchsorted(offsets, np.flatnonzero(is_unknown), "right") - 1)
+        return binary_array(spelt, ends[offsets]).take(pa.array(rows, mask=is_spoilt))
 
     def _encoded(self, docs: DataFrame, schema: str, measure: Callable, text: str) -> DataFrame:
         return with_measures(docs, schema, measure, text_of(text), chunk_bytes=MEMO_CHUNK_BYTES)

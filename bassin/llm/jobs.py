@@ -130,8 +130,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give the digests of both results."""
     codec = BytePairCodec(spark, tokenizer_file(RANKS, tokenizer_dir))
-    encoded = codec.encode(read(spark, data_dir, "documents", "doc_id", "text"))
-    return codec.decode(encoded).select(
+    return codec.round_trip(read(spark, data_dir, "documents", "doc_id", "text")).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
