@@ -81,14 +81,14 @@ class PrefixEncoder:
                 if token is not None:
                     pair = table[start - 1], token
                     fits = verdict_of(pair)
-                    if fits or (fits is None and self._judge(pair)):
+                    if fits or (fits is None and self._decide(pair)):
                         break
             else:
                 token = self._ranks[piece[:end]]
             table.append(token)
         return table
 
-    def _judge(self, pair: tuple[int, int]) -> bool:
+    def _decide(self, pair: tuple[int, int]) -> bool:
         if len(self._verdicts) >= _REMEMBERED_PAIRS:
             self._verdicts.clear()
         self._verdicts[pair] = self._stay_apart(*pair)

@@ -1,7 +1,7 @@
 """A tokenized corpus as seekable zstd shards in doc_id order, written and read by the executors.
 
     <location>/shards/      the shards, whose names sort in doc_id order
-    <location>/manifest/    Parquet, one row per shard: its name, doc_ids, n_tokens and start
+    <location>/manifest/    a table with one row per shard: its name, doc_ids, n_tokens and start
 
 Every task attempt writes under names of its own, and only shards in the manifest belong to the
 corpus. A lost or repeated task can therefore leave a stray file, but never a wrong corpus.
@@ -25,6 +25,7 @@ from bassin.llm.tokenizing import MEMO_CHUNK_BYTES, TextEncoder, id_count
 from bassin.operators.ordering import with_running_total
 from bassin.storage.filesystem import qualified
 from bassin.storage.folder import Folder
+from bassin.storage.table import Table
 
 _SHARDS = "shard string, doc_ids array<bigint>, n_tokens bigint"
 _DOCUMENTS_PER_BATCH = 256
@@ -49,11 +50,12 @@ class TokenFiles:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = qualified(spark, location)
+        self._manifest = Table(spark, f"{self.location}/manifest")
 
     def write(
         self, docs: DataFrame, tokenizer_path: str, end_id: int | None = None, layout: ShardFormat = ShardFormat()
     ) -> None:
-        """Encode every whole `text` and store it under its `doc_id`. The location must not hold a corpus yet.
+        """Encode every whole `text` and store it under its `doc_id`, atomically replacing any corpus before.
 
         A null text is empty. Null ids come first, and rows that share an id each get a frame, side
         by side. Other columns are ignored. An empty table makes a corpus without shards.
@@ -66,10 +68,10 @@ class TokenFiles:
         shards = stored(ranged.sortWithinPartitions(*order).mapInArrow(write, _SHARDS))
         ends = with_running_total(shards, "end", "n_tokens", ["shard"])
         manifest = ends.withColumn("start", F.col("end") - F.col("n_tokens")).drop("end")
-        manifest.write.parquet(f"{self.location}/manifest")
+        self._manifest.replace(manifest)
 
     def manifest(self) -> DataFrame:
-        return self.spark.read.schema(f"{_SHARDS}, start bigint").parquet(f"{self.location}/manifest")
+        return self._manifest.read()
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """`doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids` of every document,

@@ -74,8 +74,9 @@ def test_a_task_that_is_lost_after_writing_leaves_the_corpus_right(spark, tmp_pa
     assert marker.exists() and rows(files.read(), "doc_id", "start", "n_tokens") == [(0, 0, 1), (1, 1, 2)]
 
 
-def test_an_empty_table_makes_an_empty_corpus(spark, tmp_path, vocabulary):
+def test_a_corpus_is_replaced_as_a_whole_even_by_an_empty_table(spark, tmp_path, vocabulary):
     files = TokenFiles(spark, str(tmp_path))
+    files.write(documents(spark, ["earlier"]), vocabulary)
     files.write(documents(spark, []), vocabulary)
     assert files.read().isEmpty()
 
