@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bassin.llm.batches import binary_array, flat_bytes, text_of, with_measures
+from bassin.llm.batches import as_objects, binary_array, flat_bytes, text_of, with_measures
 from bassin.llm.prefix_bpe import PrefixEncoder
 from bassin.llm.tokenizing import ID, MEMO_CHUNK_BYTES, SegmentMemo
 
@@ -113,13 +113,18 @@ class BytePairCodec:
 
     @cached_property
     def _id_memo(self) -> SegmentMemo:
-        ids, table = self._encoder.ids, self._encoder.table
-        return SegmentMemo(lambda segments: [_packed(ids(table(segment.decode()))) for segment in segments])
+        return _memo_of(lambda segment: self._encoder.ids(self._encoder.table(segment)))
 
     @cached_property
     def _table_memo(self) -> SegmentMemo:
-        table = self._encoder.table
-        return SegmentMemo(lambda segments: [_packed(table(segment.decode())) for segment in segments])
+        return _memo_of(self._encoder.table)
+
+
+def _memo_of(encode: Callable[[str], list[int]]) -> SegmentMemo:
+    def encode_all(segments: pa.Array) -> pa.Array:
+        return pa.array([_packed(encode(segment.decode())) for segment in as_objects(segments)], pa.large_binary())
+
+    return SegmentMemo(encode_all)
 
 
 def _binary_of(column: str) -> Column:

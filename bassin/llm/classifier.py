@@ -60,10 +60,12 @@ class NeighbourVote:
         terms, votes = _examples(docs, labels, settings.max_examples)
         centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
         rarity = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1
-        weighted = (terms - centre) * rarity
-        strengths, axes = np.linalg.eigh(weighted.T @ weighted)
-        strongest = axes[:, strengths > 1e-9][:, -settings.dimensions :]
-        return cls(centre, rarity[:, None] * strongest, _unit_rows(weighted @ strongest), votes, settings)
+        blocks = np.array_split(terms, len(terms) // 1024 + 1)
+        scatter = sum(centred.T @ centred for centred in (block - centre for block in blocks))
+        strengths, axes = np.linalg.eigh(scatter * np.outer(rarity, rarity))
+        projection = rarity[:, None] * axes[:, strengths > 1e-9][:, -settings.dimensions :]
+        voters = np.concatenate([_unit_rows((block - centre) @ projection) for block in blocks])
+        return cls(centre, projection, voters, votes, settings)
 
     @property
     def prior(self) -> float:

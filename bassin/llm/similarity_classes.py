@@ -60,7 +60,7 @@ def similarity_classes(rows: DataFrame, similarity: ShingleSimilarity, tiling: T
     candidates = groups.select("tag").distinct().hint("merge")
     fetched = stored(lookup(tagged, candidates, ["tag"]).withColumns(facts))
     nodes = stored(fetched.groupBy("tag", "fingerprint", "size").agg(F.min("row").alias("node")))
-    texts = fetched.select(F.col("row").alias("node"), "text")
+    texts = fetched.select(F.col("row").alias("node"), "text").hint("merge")
 
     def verified(placements: DataFrame) -> DataFrame:
         members = F.collect_list(F.struct("node", "text")).alias("members")

@@ -7,8 +7,8 @@ distinct segment only once.
 """
 
 import os
-from collections.abc import Callable
-from itertools import batched, chain, pairwise
+from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from bassin.llm.batches import as_objects, binary_array, flat_bytes, offsets_of, text_of, with_measures
+from bassin.llm.batches import binary_array, flat_bytes, offsets_of, text_of, with_measures
 
 ID = np.dtype("<u4")
 
-# What a task remembers of encoded segments, and what a dictionary entry takes besides its content.
-_MEMO_BYTES, _ENTRY_BYTES = 96 << 20, 130
+# What a task remembers of encoded segments, and how much text it looks up there at a time.
+_MEMO_BYTES = 32 << 20
 MEMO_CHUNK_BYTES = 4 << 20
 
 _BYTES = np.arange(256)
@@ -69,37 +69,33 @@ class TextEncoder:
 class SegmentMemo:
     """Encodes texts segment by segment, passing to `encode` only segments that it does not remember."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._segments = self._results = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The joined results of each text's segments, as a ragged array of ids."""
-        if self._size > _MEMO_BYTES:
-            self._known, self._size = {}, 0
+        if self._segments.nbytes + self._results.nbytes > _MEMO_BYTES:
+            self._segments = self._results = pa.array([], pa.large_binary())
         data, offsets = flat_bytes(texts)
-        cuts = _safe_cuts(data, offsets)
-        coded = binary_array(data, cuts).dictionary_encode()
-        segments = as_objects(coded.dictionary)
-        results = list(map(self._known.get, segments))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._encode(segments[missing].tolist()), strict=True):
-            results[place] = self._known[segments[place]] = result
-            self._size += len(segments[place]) + len(result) + _ENTRY_BYTES
-        ids, ends = flat_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
+        cuts = np.flatnonzero(_is_safe_cut(data, offsets))
+        # A dictionary is in the order of first use, so known segments keep their places and new ones follow.
+        coded = pa.concat_arrays([self._segments, binary_array(data, cuts)]).dictionary_encode()
+        n_known, self._segments = len(self._segments), coded.dictionary
+        self._results = pa.concat_arrays([self._results, self._encode(coded.dictionary[n_known:])])
+        ids, ends = flat_bytes(self._results.take(coded.indices[n_known:]))
         return ids.view(ID), ends[np.searchsorted(cuts, offsets)] // ID.itemsize
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _is_safe_cut(data: np.ndarray, text_starts: Sequence[int]) -> np.ndarray:
     """Where a match of the byte-level split pattern begins, whatever surrounds it: at a space before
     something that is not white space, and at any other ASCII character after an ASCII letter."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_letter = _IS_LETTER[data]
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[:-2] |= (data[:-1] == 0x20) & _STARTS_NO_SPACE[data[1:]]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    is_cut[text_starts] = True
+    return is_cut
 
 
 def _load(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
@@ -110,8 +106,8 @@ def _load(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(inputs: list, is_pretokenized: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        rows = [row.ids for row in tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)]
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        rows = [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(rows), ID), offsets_of(np.fromiter(map(len, rows), np.int64))
 
     if not _splits_by_pattern_alone(tokenizer):
@@ -120,11 +116,13 @@ def _load(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]
     # A byte-level token is spelt with one character per byte.
     widths = np.array([len(tokenizer.id_to_token(token)) for token in range(tokenizer.get_vocab_size())])
 
-    def encode_segments(segments: list[bytes]) -> list[bytes]:
-        ids, _ = encode([[segment.decode() for segment in group] for group in batched(segments, 512)], True)
-        ends = np.searchsorted(offsets_of(widths[ids]), offsets_of(np.fromiter(map(len, segments), np.int64)))
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise((ends * ID.itemsize).tolist())]
+    def encode_segments(segments: pa.Array) -> pa.Array:
+        """The library is faster on fewer and longer texts, so segments stay joined wherever it will cut anyway."""
+        data, offsets = flat_bytes(segments)
+        is_break = ~_is_safe_cut(data, [])[offsets]
+        is_break[::256] = True
+        ids, _ = encode(binary_array(data, offsets[is_break]).cast(pa.large_string()).to_pylist())
+        return binary_array(ids, np.searchsorted(offsets_of(widths[ids]), offsets))
 
     return SegmentMemo(encode_segments)
 
