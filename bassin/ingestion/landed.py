@@ -116,7 +116,7 @@ class FileFolder:
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """A row is tiny beside the work that it stands for, so Spark must not merge partitions by their size."""
-        return rows.repartition(int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(self._spark.sparkContext.defaultParallelism)
 
     def _in_tasks(self, rows: DataFrame, step: Callable[[Folder, dict], Iterable[dict]], schema: str) -> DataFrame:
         location, arrow_schema = self._location, to_arrow_schema(StructType.fromDDL(schema))

@@ -37,7 +37,7 @@ class Model:
         """Store just the changes. Readers apply them one after another, so now and then they are folded in."""
         table = warehouse.table(self.layer, self.name)
         table.amend(feed, keys)
-        if len(table.commits()) > _MOST_AMENDMENTS:
+        if len(table.commits()[1:]) > _MOST_AMENDMENTS:
             self.store(warehouse, table.read())
         elif not warehouse.is_trial:
             self.register(warehouse)

@@ -198,10 +198,10 @@ def test_a_notice_reads_the_version_that_lies_at_its_path_and_no_other_file(spar
 
 def test_only_the_announced_ids_are_scanned_in_the_table(spark, inputs, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    _, wanted, _ = (inputs.file("raw/offers/current/a.json", []) for _ in range(3))
+    _, first, last, _ = (inputs.file("raw/offers/current/a.json", []) for _ in range(4))
     files = FileTable(spark, inputs.dir)
-    plan = final_plan(files.open(checkpoint(files.versions().where(f"file_id = {wanted}"))))
-    assert f"GreaterThanOrEqual(file_id,{wanted}), LessThanOrEqual(file_id,{wanted})" in plan
+    plan = final_plan(files.open(checkpoint(files.versions().where(f"file_id IN ({first}, {last})"))))
+    assert f"GreaterThanOrEqual(file_id,{first}), LessThanOrEqual(file_id,{last})" in plan
 
 
 def test_the_status_of_each_day_comes_from_the_history_alone(spark, inputs, warehouse):

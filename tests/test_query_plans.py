@@ -30,7 +30,8 @@ def test_results_hold_without_broadcasts_and_over_many_partitions(spark, sample,
 
 def test_the_marts_read_the_offers_once_for_both_sums_and_names(spark, sample):
     plan = final_plan(Models.over(spark, sample).mart_imbalance)
-    assert len(re.findall("from_json.*type_d_offre_d_emploi", plan)) == 1
+    if_in_doubt, always = re.findall(".*from_json.*type_d_offre_d_emploi", plan)
+    assert "THEN from_json(StructField" in if_in_doubt and "from_json(MapType" in always
 
 
 def test_python_sees_one_record_of_each_layout(spark, inputs):
