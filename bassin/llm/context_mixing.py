@@ -25,6 +25,7 @@ from bassin.llm.batches import binary_array, flat_bytes, odd_constants, text_of,
 # This byte never occurs in UTF-8. It is predicted after each text, and is the history before it.
 _END = 0xFF
 _HISTORY = 8
+_MULTIPLIERS = odd_constants(_HISTORY + 1)
 
 # The gate of a byte by the number of bytes of its word that come before it.
 _GATE_BY_DEPTH = np.array([0, 1, 1, 2, 2, 2, 3, 3], np.uint8)
@@ -34,7 +35,7 @@ _GATES = 4
 _STEP, _LIMIT = 1 / 14, 12
 
 # So many texts are read side by side, which keeps the working arrays in the processor's cache.
-_LANES = 64
+_LANES = 45
 _CELLS_PER_ROW = 4096
 _CHUNK_BYTES = 16 << 20
 
@@ -54,8 +55,8 @@ class MixingSettings:
     refinement_rate: float = 0.02
 
     def __post_init__(self):
-        if not all(1 <= order <= _HISTORY for order in self.orders) or not 8 <= self.table_bits <= 22:
-            raise ValueError(f"orders run from 1 to {_HISTORY} and table_bits from 8 to 22")
+        if len({*self.orders} & {*range(1, _HISTORY + 1)}) < len(self.orders) or not 8 <= self.table_bits <= 20:
+            raise ValueError(f"orders are distinct and run from 1 to {_HISTORY}, and table_bits from 8 to 20")
 
     @property
     def n_predictors(self) -> int:
@@ -98,9 +99,10 @@ class ContextMixer:
         evidence, settings = self.evidence, self.settings
 
         def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            bits = np.zeros(len(texts))
+            # NumPy puts a copy of its own in huge pages, which speeds up look-ups all over the table.
+            bits, table = np.zeros(len(texts)), evidence.value.copy()
             for lanes, blocks in _side_by_side(texts, settings):
-                bits[lanes] = _code_lengths(blocks, len(lanes), evidence.value, settings)
+                bits[lanes] = _code_lengths(blocks, len(lanes), table, settings)
             return pc.binary_length(texts).to_numpy() + 1, bits
 
         scored = with_measures(docs, "n_bytes bigint, bits double", measure, text_of(text), chunk_bytes=_CHUNK_BYTES)
@@ -111,7 +113,7 @@ class ContextMixer:
 @dataclass(frozen=True)
 class _Block:
     """The next bytes of the lanes that have not ended. Arrays are (lane, byte); `cells` is
-    (lane, half of the byte, predictor, byte). Bytes after the end mark are not `real`."""
+    (half of the byte, predictor, lane, byte). Bytes after the end mark are not `real`."""
 
     values: np.ndarray
     real: np.ndarray
@@ -143,7 +145,7 @@ def _side_by_side(texts: pa.Array, settings: MixingSettings) -> Iterator[tuple[n
 
 def _block(windows: np.ndarray, real: np.ndarray, settings: MixingSettings) -> _Block:
     """Hash the contexts of every byte of the windows, which begin with the bytes before the block."""
-    values = windows[:, _HISTORY:]
+    values = windows[:, _HISTORY:].copy()
     places = np.arange(windows.shape[1], dtype=np.int32)
     last_break = np.maximum.accumulate(((windows <= 0x20) | (windows == _END)) * places, axis=1)
     depths = np.minimum(places - last_break, _HISTORY - 1)[:, _HISTORY - 1 : -1]
@@ -152,23 +154,27 @@ def _block(windows: np.ndarray, real: np.ndarray, settings: MixingSettings) -> _
     history = np.ndarray(values.shape, "<u8", windows, strides=windows.strides).copy()
     contexts = [history >> 8 * (_HISTORY - order) for order in settings.orders]
     contexts.append(history >> (8 * (_HISTORY - 1 - depths)).astype(np.uint64))
-    hashes = np.stack(contexts, axis=1) * odd_constants(settings.n_predictors)[:, None]
-    slots = (hashes >> 64 - settings.table_bits).astype(np.int32)
-
-    high, low = (values >> 4).astype(np.int32)[:, None], (values & 15).astype(np.int32)[:, None]
-    next_slots = (slots + (high + 1) * 40503) & ((1 << settings.table_bits) - 1)
-    tables = np.arange(settings.n_predictors, dtype=np.int32)[:, None] << settings.table_bits
-    cells = np.stack([(slots + tables) << 4 | high, (next_slots + tables) << 4 | low], axis=1, dtype=np.intp)
+    high, low = (values >> 4).astype(np.int32), (values & 15).astype(np.int32)
+    table_size, stride = 16 << settings.table_bits, (high + 1) * (40503 << 4)
+    cells = np.empty((2, len(contexts), *values.shape), np.intp)
+    for predictor, context in enumerate(contexts):
+        slot = (context * _MULTIPLIERS[predictor] >> 64 - settings.table_bits).astype(np.int32) << 4
+        cells[0, predictor] = slot + high + predictor * table_size
+        cells[1, predictor] = (slot + stride & table_size - 1) + low + predictor * table_size
     return _Block(values, real, depths, cells)
 
 
 def _count(settings: MixingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(settings.n_cells + 1, np.int64)
+    counts = np.zeros(settings.n_cells, np.int64)
     for batch in batches:
+        # Narrow counters stay in the cache, and no batch is large enough to overflow them. The last takes the padding.
+        tally = np.zeros(len(counts) + 1, np.uint32)
         for _, blocks in _side_by_side(batch["text"], settings):
             for block in blocks:
-                np.add.at(counts, np.where(block.real[:, None, None], block.cells, settings.n_cells).ravel(), 1)
-    table = counts[:-1].reshape(-1, _CELLS_PER_ROW)
+                cells = block.cells if block.real.all() else np.where(block.real, block.cells, -1)
+                np.add.at(tally, cells.ravel(), np.uint32(1))
+        counts += tally[:-1]
+    table = counts.reshape(-1, _CELLS_PER_ROW)
     used = np.flatnonzero(table.any(axis=1))
     yield _row_batch(used, table[used])
 
@@ -201,29 +207,36 @@ def _evidence(counts: np.ndarray) -> np.ndarray:
 
 
 def _code_lengths(blocks: Iterator[_Block], n_lanes: int, evidence: np.ndarray, settings: MixingSettings) -> np.ndarray:
-    """The bits that each lane's text takes. Arrays are (lane, bit, ..., byte), and all log-odds are
-    those in favour of the bit that really comes, so the error of a prediction is sigmoid(-odds)."""
+    """The bits that each lane's text takes. All log-odds are those in favour of the bit that really comes.
+
+    Arrays are (bit, ..., lane, byte), so that whatever is the same for all bits is one long row.
+    """
     n_predictors = settings.n_predictors
-    weights = np.full((n_lanes, 8, _GATES, n_predictors), 1.1 / n_predictors, np.float32)
-    corrections = np.zeros(n_lanes * 8 * (2 * _LIMIT + 1), np.float32)
-    map_centres = (np.arange(n_lanes * 8) * (2 * _LIMIT + 1) + _LIMIT).astype(np.float32).reshape(n_lanes, 8, 1)
-    bit_masks = (128 >> np.arange(8)).astype(np.uint8)[:, None]
+    weights = np.full((8, n_lanes, _GATES, n_predictors), 1.1 / n_predictors, np.float32)
+    corrections = np.zeros(8 * n_lanes * (2 * _LIMIT + 1), np.float32)
+    map_centres = (np.arange(8 * n_lanes) * (2 * _LIMIT + 1) + _LIMIT).astype(np.float32).reshape(8, n_lanes, 1)
+    map_centres = map_centres.repeat(settings.update_every, axis=2)
+    bit_masks = (128 >> np.arange(8)).astype(np.uint8)[:, None, None]
+    gate_numbers = np.arange(_GATES, dtype=np.uint8)[:, None, None]
     nats = np.zeros(n_lanes)
     for block in blocks:
         active, size = block.values.shape
-        packed = evidence.take(block.cells).view(np.int8).reshape(active, 2, n_predictors, size, 4)
-        inputs = packed.transpose(0, 1, 4, 2, 3).astype(np.float32, order="C").reshape(active, 8, n_predictors, size)
-        gates = (_GATE_BY_DEPTH[block.depths][:, None] == np.arange(_GATES)[:, None]).astype(np.float32)
-        mixed = np.einsum("lbgs,lgs->lbs", (weights[:active] * _STEP) @ inputs, gates).clip(-_LIMIT, _LIMIT)
-
-        signs = (block.values[:, None] & bit_masks > 0).astype(np.float32) * 2 - 1
-        entries = (map_centres[:active] + np.rint(mixed * signs)).astype(np.intp)
-        real = block.real[:, None].astype(np.float32)
-        against = np.exp(-(mixed + corrections.take(entries) * signs)) * real
-        nats[:active] += np.log1p(against).reshape(active, -1).sum(axis=1)
-
-        errors = real / (1 + np.exp(mixed))
-        slopes = (errors[:, :, None] * gates[:, None]) @ inputs.swapaxes(2, 3)
-        weights[:active] += settings.mixer_rate * _STEP * slopes
-        np.add.at(corrections, entries.ravel(), (settings.refinement_rate * against / (1 + against) * signs).ravel())
+        packed = evidence.take(block.cells, mode="clip").view(np.int8).reshape(2, -1, 4)
+        inputs = packed.swapaxes(1, 2).astype(np.float32, order="C").reshape(8, n_predictors, active, size)
+        gates = (_GATE_BY_DEPTH.take(block.depths) == gate_numbers).astype(np.float32)
+        by_gate = np.empty((8, _GATES, active, size), np.float32)
+        np.matmul(weights[:, :active] * _STEP, inputs.swapaxes(1, 2), out=by_gate.swapaxes(1, 2))
+        mixed = np.multiply(by_gate, gates, out=by_gate).sum(axis=1).clip(-_LIMIT, _LIMIT)
+
+        signs = ((block.values & bit_masks > 0).view(np.int8) * 2 - 1).astype(np.float32)
+        entries = (np.rint(mixed * signs) + map_centres[:, :active]).astype(np.int32).astype(np.intp)
+        against = block.real.astype(np.float32) / np.exp(mixed, out=mixed)
+        refined = against / np.exp(corrections.take(entries, mode="clip") * signs)
+        surprise = refined + 1
+        nats[:active] += np.log(surprise).sum(axis=0).sum(axis=1)
+
+        errors = np.multiply((against / (against + 1))[:, None], gates, out=by_gate)
+        weights[:, :active] += settings.mixer_rate * _STEP * (errors.swapaxes(1, 2) @ inputs.transpose(0, 2, 3, 1))
+        signs *= settings.refinement_rate
+        np.add.at(corrections, entries.ravel(), (refined / surprise * signs).ravel())
     return nats / log(2)

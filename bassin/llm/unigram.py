@@ -23,7 +23,7 @@ from bassin.operators.joins import lookup
 END = ""
 
 # Large slices, since each one emits or looks up every distinct token once.
-_CHUNK_BYTES = 16 << 20
+_COUNTING_BYTES, _SCORING_BYTES = 16 << 20, 4 << 20
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class UnigramModel:
             return [pa.StructArray.from_arrays(list(fields.values()), list(fields))]
 
         schema = f"{name} struct<n_tokens: bigint, n_known: bigint, logs: double, rare: array<string>>"
-        return with_measures(docs, schema, measure, text_of(text), chunk_bytes=_CHUNK_BYTES)
+        return with_measures(docs, schema, measure, text_of(text), chunk_bytes=_SCORING_BYTES)
 
 
 def _coded_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -105,9 +105,11 @@ def _coded_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"], _CHUNK_BYTES):
+        for part in slices(batch["text"], _COUNTING_BYTES):
             tokens, codes, offsets = _coded_tokens(batch["text"][part])
             is_training = batch["is_training"][part].to_numpy(zero_copy_only=False)[owners_of(offsets)]
             count = np.bincount(codes[is_training], minlength=len(tokens))
             uses = np.bincount(codes, minlength=len(tokens))
             yield pa.record_batch({"token": tokens, "count": count, "uses": uses})
+    # The worker outlives the task, and would hold on to the memory of these large slices.
+    pa.default_memory_pool().release_unused()
