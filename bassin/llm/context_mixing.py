@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bassin.llm.batches import binary_array, flat_bytes, odd_constants, text_of, with_measures
 
+MIXING_MEASURES = "n_bytes bigint, bits double, bits_per_byte double, score double"
+
 # This byte never occurs in UTF-8. It is predicted after each text, and is the history before it.
 _END = 0xFF
 _HISTORY = 8
@@ -96,18 +97,16 @@ class ContextMixer:
         All four include the end mark, which is all there is to a null or empty text. Equal texts get
         equal results. Nothing is shuffled, and a text of any length is read one block at a time.
         """
-        evidence, settings = self.evidence, self.settings
-
-        def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            # NumPy puts a copy of its own in huge pages, which speeds up look-ups all over the table.
-            bits, table = np.zeros(len(texts)), evidence.value.copy()
-            for lanes, blocks in _side_by_side(texts, settings):
-                bits[lanes] = _code_lengths(blocks, len(lanes), table, settings)
-            return pc.binary_length(texts).to_numpy() + 1, bits
-
-        scored = with_measures(docs, "n_bytes bigint, bits double", measure, text_of(text), chunk_bytes=_CHUNK_BYTES)
-        bits = F.col("bits")
-        return scored.withColumns({"bits_per_byte": bits / F.col("n_bytes"), "score": -log10(2) * bits})
+        return with_measures(docs, MIXING_MEASURES, self.measure, text_of(text), chunk_bytes=_CHUNK_BYTES)
+
+    def measure(self, texts: pa.Array) -> list[np.ndarray]:
+        """Inside a task, the `MIXING_MEASURES` of a slice of texts."""
+        # NumPy puts a copy of its own in huge pages, which speeds up look-ups all over the table.
+        bits, table = np.zeros(len(texts)), self.evidence.value.copy()
+        for lanes, blocks in _side_by_side(texts, self.settings):
+            bits[lanes] = _code_lengths(blocks, len(lanes), table, self.settings)
+        n_bytes = pc.binary_length(texts).to_numpy() + 1
+        return [n_bytes, bits, bits / n_bytes, -log10(2) * bits]
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word frequencies, both learnt from nine tenths of them."""
     docs, is_training = read(spark, data_dir, "documents", "doc_id", "text"), fold(10) != 0
     mixer, unigrams = ContextMixer.fit(docs.where(is_training)), UnigramModel.fit(docs, is_training)
-    return unigrams.score(mixer.score(docs)).select(
+    return unigrams.score(docs, mixer=mixer).select(
         "doc_id",
         fold(10).eqNullSafe(0).alias("held_out"),
         "n_tokens",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bassin.llm.batches import coded_words, offsets_of, owners_of, row_sums, slices, text_of, with_measures
+from bassin.llm.context_mixing import MIXING_MEASURES, ContextMixer
 from bassin.llm.steps import stored
 from bassin.operators.frames import unused_name
 from bassin.operators.joins import lookup
@@ -23,7 +24,7 @@ from bassin.operators.joins import lookup
 END = ""
 
 # Large slices, since each one emits or looks up every distinct token once.
-_COUNTING_BYTES, _SCORING_BYTES = 16 << 20, 4 << 20
+_CHUNK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,18 @@ class UnigramModel:
         sums = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
         return cls(vocabulary, *(total or 0 for total in sums), smoothing)
 
-    def score(self, docs: DataFrame, text: str = "text", broadcast_tokens: int = 250_000) -> DataFrame:
+    def score(
+        self, docs: DataFrame, text: str = "text", broadcast_tokens: int = 250_000, mixer: ContextMixer | None = None
+    ) -> DataFrame:
         """Replace the text by `n_tokens`, `n_known` (seen in training) and `base_score`, its log10 probability.
 
         A token has the probability (count + smoothing) / (N + smoothing * (V + 1)), for N training
         tokens of which V are distinct. A null or empty text is the end token alone. Every row gets a
         result of its own; its other columns are kept unless they have one of those three names.
+        The columns of a `mixer` are added in the same step, which spares each task a second Python worker.
         """
         row, scores = unused_name(docs, "row"), unused_name(docs, "scores")
-        started = self._score_frequent_tokens(docs, text, scores, broadcast_tokens)
+        started = self._score_frequent_tokens(docs, text, scores, broadcast_tokens, mixer)
         started = stored(started.drop(text).withColumn(row, F.monotonically_increasing_id()))
 
         rare = started.select(F.col(row).alias("row"), F.explode(f"{scores}.rare").alias("token"))
@@ -71,7 +75,9 @@ class UnigramModel:
         results = {"n_tokens": n_tokens, "n_known": total("n_known"), "base_score": total("logs") - n_tokens * log_mass}
         return finished.withColumns(results).drop(row, scores, rest)
 
-    def _score_frequent_tokens(self, docs: DataFrame, text: str, name: str, limit: int) -> DataFrame:
+    def _score_frequent_tokens(
+        self, docs: DataFrame, text: str, name: str, limit: int, mixer: ContextMixer | None
+    ) -> DataFrame:
         """Add a struct of the sums over each text's frequent tokens, and the list of its other tokens."""
         # Fewer than 32 * limit tokens can each have such a share of all uses, which bounds what is ranked.
         is_frequent = F.col("uses") > self.n_uses // max(32 * limit, 1)
@@ -80,6 +86,7 @@ class UnigramModel:
         frequent, smoothing = docs.sparkSession.sparkContext.broadcast(frequent), self.smoothing
 
         def measure(texts: pa.Array) -> list[pa.Array]:
+            mixing = mixer.measure(texts) if mixer else []
             tokens, codes, offsets = _coded_tokens(texts)
             counts = frequent.value["count"].take(pc.index_in(tokens, frequent.value["token"]))
             is_rare, counts = counts.is_null().to_numpy(), counts.fill_null(0).to_numpy()
@@ -91,10 +98,11 @@ class UnigramModel:
                 "logs": np.add.reduceat(logs[codes], offsets[:-1]),
                 "rare": pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], tokens.take(codes[is_rare])),
             }
-            return [pa.StructArray.from_arrays(list(fields.values()), list(fields))]
+            return [pa.StructArray.from_arrays(list(fields.values()), list(fields)), *mixing]
 
         schema = f"{name} struct<n_tokens: bigint, n_known: bigint, logs: double, rare: array<string>>"
-        return with_measures(docs, schema, measure, text_of(text), chunk_bytes=_SCORING_BYTES)
+        schema += f", {MIXING_MEASURES}" if mixer else ""
+        return with_measures(docs, schema, measure, text_of(text), chunk_bytes=_CHUNK_BYTES)
 
 
 def _coded_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -105,7 +113,7 @@ def _coded_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"], _COUNTING_BYTES):
+        for part in slices(batch["text"], _CHUNK_BYTES):
             tokens, codes, offsets = _coded_tokens(batch["text"][part])
             is_training = batch["is_training"][part].to_numpy(zero_copy_only=False)[owners_of(offsets)]
             count = np.bincount(codes[is_training], minlength=len(tokens))
