@@ -10,11 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import regex
+from tokenizers import Regex, pre_tokenizers
 
 # The split pattern of byte-level tokenizers. Tokens never span two of its matches, the pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECE = regex.compile(SPLIT_PATTERN)
+# This engine has tiktoken's letters and digits. `regex` follows a later Unicode version, and knows more of them.
+_SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
 # A piece begins at a space before anything but white space, whatever else the text holds.
 _NEXT_CUT, _PREVIOUS_CUT = regex.compile(r" \S"), regex.compile(r"(?r) \S")
@@ -40,7 +42,7 @@ class PrefixEncoder:
 
     def table(self, text: str) -> list[int]:
         """The prefix table of a text."""
-        return [token for piece in _PIECE.findall(text) for token in self._extend([], piece.encode())]
+        return [token for piece in _pieces(text) for token in self._extend([], piece)]
 
     def ids(self, table: Sequence[int]) -> list[int]:
         """The encoding that a prefix table stands for, read from its end."""
@@ -61,12 +63,12 @@ class PrefixEncoder:
         first, changed = len(text[:low].encode()), len(text[:start].encode())
 
         intact, last = {}, first
-        for piece in map(str.encode, _PIECE.findall(text[low:high])):
+        for piece in _pieces(text[low:high]):
             intact[last] = table[last : min(last + len(piece), changed)].tolist()
             last += len(piece)
 
         entries, n_reused = [], 0
-        for piece in map(str.encode, _PIECE.findall(text[low:start] + replacement + text[stop:high])):
+        for piece in _pieces(text[low:start] + replacement + text[stop:high]):
             known = intact.get(first + len(entries), [])[: len(piece)]
             n_reused += len(known)
             entries += self._extend(known, piece)
@@ -116,3 +118,7 @@ class PrefixEncoder:
             if all(half < rank or self._widths[half] == 1 for half in halves) and self._stay_apart(*halves):
                 return halves
         raise ValueError(f"token {rank} is no merge of two earlier tokens")
+
+
+def _pieces(text: str) -> list[bytes]:
+    return [piece.encode() for piece, _ in _SPLITTER.pre_tokenize_str(text)]

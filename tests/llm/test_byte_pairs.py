@@ -41,6 +41,13 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
         assert decoded == (text or "").encode()
 
 
+def test_characters_of_any_unicode_version_are_split_as_tiktoken_splits_them(spark, codec):
+    # The apostrophe joins the character before it unless that is a letter, a digit or white space.
+    characters = [chr(point) for point in range(0x80, 0x40000, 13) if not 0xD800 <= point < 0xE000]
+    text = " ".join(f"{character}'s" for character in characters)
+    assert unpacked(codec.encode(documents(spark, [text])).first().ids) == library(RANKS).encode_ordinary(text)
+
+
 def test_an_edit_gives_what_encoding_the_edited_text_gives(spark, codec):
     random, texts = Random(0), jumbles(3000)
     edits = [
