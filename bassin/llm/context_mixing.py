@@ -10,6 +10,7 @@ start afresh for each text, so a score depends on nothing but the text and the c
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, pairwise
 from math import log, log10
 
 import numpy as np
@@ -19,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from bassin.llm.batches import binary_array, flat_bytes, odd_constants, text_of, with_measures
+from bassin.llm.batches import binary_array, flat_bytes, odd_constants, offsets_of, text_of, with_measures
 
 MIXING_MEASURES = "n_bytes bigint, bits double, bits_per_byte double, score double"
 
@@ -32,11 +33,23 @@ _MULTIPLIERS = odd_constants(_HISTORY + 1)
 _GATE_BY_DEPTH = np.array([0, 1, 1, 2, 2, 2, 3, 3], np.uint8)
 _GATES = 4
 
+# For each value of a byte: its bits as -1 and 1, and how far the cells of its two halves lie from the start of a slot.
+_VALUES = np.arange(256, dtype=np.uint32)
+_SIGNS = np.unpackbits(_VALUES.astype(np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
+_CELL_STEPS = np.column_stack([_VALUES >> 4, ((_VALUES >> 4) + 1) * (40503 << 4) + (_VALUES & 15)]).view(np.uint64)
+
+# A factor that copies a number into both halves of a 64-bit word.
+_TWICE = 1 << 32 | 1
+
 # Log-odds are stored as signed bytes in steps of this size, and mixed log-odds stay within the limit.
 _STEP, _LIMIT = 1 / 14, 12
 
 # So many texts are read side by side, which keeps the working arrays in the processor's cache.
-_LANES = 45
+_LANES = 24
+
+# Contexts are hashed and looked up for so many updates at a time, and counted for so many such stretches.
+_STEPS_PER_STRETCH, _STRETCHES_PER_TALLY = 12, 48
+
 _CELLS_PER_ROW = 4096
 _CHUNK_BYTES = 16 << 20
 
@@ -103,81 +116,95 @@ class ContextMixer:
         """Inside a task, the `MIXING_MEASURES` of a slice of texts."""
         # NumPy puts a copy of its own in huge pages, which speeds up look-ups all over the table.
         bits, table = np.zeros(len(texts)), self.evidence.value.copy()
-        for lanes, blocks in _side_by_side(texts, self.settings):
-            bits[lanes] = _code_lengths(blocks, len(lanes), table, self.settings)
+        for lanes, stretches in _side_by_side(texts, self.settings):
+            bits[lanes] = _code_lengths(stretches, len(lanes), table, self.settings)
         n_bytes = pc.binary_length(texts).to_numpy() + 1
         return [n_bytes, bits, bits / n_bytes, -log10(2) * bits]
 
 
-@dataclass(frozen=True)
-class _Block:
-    """The next bytes of the lanes that have not ended. Arrays are (lane, byte); `cells` is
-    (half of the byte, predictor, lane, byte). Bytes after the end mark are not `real`."""
+class _Stretch:
+    """The next blocks of several texts, as arrays of (block, byte). Bytes after an end mark are not `real`.
 
-    values: np.ndarray
-    real: np.ndarray
-    depths: np.ndarray
-    cells: np.ndarray
+    Each of the `steps` is a run of blocks, one for each lane that has not ended. A window is a block
+    with the bytes before it.
+    """
+
+    def __init__(self, windows: np.ndarray, real: np.ndarray, steps: list[slice]):
+        self.values, self.real, self.steps = windows[:, _HISTORY:].astype(np.intp), real, steps
+        self.depths = _word_depths(windows)[:, _HISTORY - 1 : -1]
+        # The eight bytes before each byte as one number, in which the latest byte is the highest.
+        self._history = np.ndarray(real.shape, "<u8", windows, strides=windows.strides).copy()
+
+    def slots(self, settings: MixingSettings) -> Iterator[np.ndarray]:
+        """For each predictor in turn, the hashed context of every byte."""
+        for order, multiplier in zip((*settings.orders, self.depths + 1), _MULTIPLIERS):
+            slots = self._history >> 8 * (_HISTORY - order)
+            slots *= multiplier
+            slots >>= 64 - settings.table_bits
+            yield slots
 
 
-def _side_by_side(texts: pa.Array, settings: MixingSettings) -> Iterator[tuple[np.ndarray, Iterator[_Block]]]:
-    """Groups of texts of similar length, longest first, each with its successive blocks."""
+def _side_by_side(texts: pa.Array, settings: MixingSettings) -> Iterator[tuple[np.ndarray, Iterator[_Stretch]]]:
+    """Groups of texts of similar length, longest first, each with its successive stretches."""
     size = settings.update_every
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     lengths = np.diff(offsets) + 1
     gap = np.full(_HISTORY + size, _END, np.uint8)
+    leading = sliding_window_view(np.arange(2 * size) < size, size)[::-1]
 
-    def blocks(lanes: np.ndarray) -> Iterator[_Block]:
+    def stretches(lanes: np.ndarray) -> Iterator[_Stretch]:
         spaced = [part for lane in lanes for part in (data[offsets[lane] : offsets[lane + 1]], gap)]
         windows = sliding_window_view(np.concatenate([gap[:_HISTORY], *spaced]), _HISTORY + size)
         strides = lengths[lanes] - 1 + len(gap)
         starts = np.cumsum(strides) - strides
-        for done in range(0, lengths[lanes[0]], size):
+        for first in range(0, lengths[lanes[0]], size * _STEPS_PER_STRETCH):
+            done = first + size * np.arange(_STEPS_PER_STRETCH)[:, None]
             left = lengths[lanes] - done
-            yield _block(windows[starts[left > 0] + done], np.arange(size) < left[left > 0, None], settings)
+            is_open = left > 0
+            steps = [slice(*ends) for ends in pairwise(offsets_of(is_open.sum(axis=1)).tolist()) if ends[0] < ends[1]]
+            yield _Stretch(windows[(starts + done)[is_open]], leading[np.minimum(left[is_open], size)], steps)
 
     longest_first = np.argsort(-lengths)
     for first in range(0, len(texts), _LANES):
         lanes = longest_first[first : first + _LANES]
-        yield lanes, blocks(lanes)
-
-
-def _block(windows: np.ndarray, real: np.ndarray, settings: MixingSettings) -> _Block:
-    """Hash the contexts of every byte of the windows, which begin with the bytes before the block."""
-    values = windows[:, _HISTORY:].copy()
-    places = np.arange(windows.shape[1], dtype=np.int32)
-    last_break = np.maximum.accumulate(((windows <= 0x20) | (windows == _END)) * places, axis=1)
-    depths = np.minimum(places - last_break, _HISTORY - 1)[:, _HISTORY - 1 : -1]
-
-    # The eight bytes before each byte as one number, in which the latest byte is the highest.
-    history = np.ndarray(values.shape, "<u8", windows, strides=windows.strides).copy()
-    contexts = [history >> 8 * (_HISTORY - order) for order in settings.orders]
-    contexts.append(history >> (8 * (_HISTORY - 1 - depths)).astype(np.uint64))
-    high, low = (values >> 4).astype(np.int32), (values & 15).astype(np.int32)
-    table_size, stride = 16 << settings.table_bits, (high + 1) * (40503 << 4)
-    cells = np.empty((2, len(contexts), *values.shape), np.intp)
-    for predictor, context in enumerate(contexts):
-        slot = (context * _MULTIPLIERS[predictor] >> 64 - settings.table_bits).astype(np.int32) << 4
-        cells[0, predictor] = slot + high + predictor * table_size
-        cells[1, predictor] = (slot + stride & table_size - 1) + low + predictor * table_size
-    return _Block(values, real, depths, cells)
+        yield lanes, stretches(lanes)
+
+
+def _word_depths(windows: np.ndarray) -> np.ndarray:
+    """How many bytes of a word end at each place, up to seven. Each step doubles how far back that is known."""
+    depths = ((windows > 0x20) & (windows != _END)).view(np.uint8).ravel()
+    for reach in (1, 2, 4):
+        depths[reach:] += (depths[reach:] == reach).view(np.uint8) * depths[:-reach]
+    return (depths - (depths >> 3)).reshape(windows.shape)
+
+
+def _cells(slots: np.ndarray, cell_steps: np.ndarray, settings: MixingSettings) -> np.ndarray:
+    """The cells of the two halves of each byte, side by side. Both are worked out at once in one 64-bit word."""
+    pairs = slots * np.uint64(16 * _TWICE)
+    pairs += cell_steps
+    pairs &= ((16 << settings.table_bits) - 1) * _TWICE
+    return pairs.view(np.int32)
 
 
 def _count(settings: MixingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(settings.n_cells, np.int64)
-    for batch in batches:
-        # Narrow counters stay in the cache, and no batch is large enough to overflow them. The last takes the padding.
-        tally = np.zeros(len(counts) + 1, np.uint32)
-        for _, blocks in _side_by_side(batch["text"], settings):
-            for block in blocks:
-                cells = block.cells if block.real.all() else np.where(block.real, block.cells, -1)
-                np.add.at(tally, cells.ravel(), np.uint32(1))
-        counts += tally[:-1]
+    """Most pairs of slot and byte recur, and sorting them is cheaper than visiting the table for each."""
+    counts = np.zeros((settings.n_predictors, 16 << settings.table_bits), np.int64)
+    groups = (stretches for batch in batches for _, stretches in _side_by_side(batch["text"], settings))
+    for parts in batched((_events(stretch, settings) for group in groups for stretch in group), _STRETCHES_PER_TALLY):
+        for own_counts, own_parts in zip(counts, zip(*parts)):
+            events, times = np.unique(np.concatenate(own_parts), return_counts=True)
+            np.add.at(own_counts, _cells(events >> 8, _CELL_STEPS.take(events & 255), settings), times.repeat(2))
     table = counts.reshape(-1, _CELLS_PER_ROW)
     used = np.flatnonzero(table.any(axis=1))
     yield _row_batch(used, table[used])
 
 
+def _events(stretch: _Stretch, settings: MixingSettings) -> list[np.ndarray]:
+    """For each predictor, the slot and the value of every real byte as one number."""
+    values, real = stretch.values.astype(np.uint32), ... if stretch.real.all() else stretch.real
+    return [(slots.astype(np.uint32) << 8 | values)[real].ravel() for slots in stretch.slots(settings)]
+
+
 def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -205,37 +232,75 @@ def _evidence(counts: np.ndarray) -> np.ndarray:
     return evidence.view(np.int32).ravel()
 
 
-def _code_lengths(blocks: Iterator[_Block], n_lanes: int, evidence: np.ndarray, settings: MixingSettings) -> np.ndarray:
+def _looked_up(stretch: _Stretch, evidence: np.ndarray, settings: MixingSettings) -> np.ndarray:
+    """The stored log-odds of a stretch, as (predictor, block, byte, bit)."""
+    cell_steps = _CELL_STEPS.take(stretch.values)
+    packed = np.empty((settings.n_predictors, len(stretch.values), 2 * settings.update_every), np.int32)
+    for found, table, slots in zip(packed, evidence.reshape(len(packed), -1), stretch.slots(settings)):
+        table.take(_cells(slots, cell_steps, settings), mode="wrap", out=found)
+    return packed.view(np.int8).reshape(len(packed), *stretch.values.shape, 8)
+
+
+def _code_lengths(
+    stretches: Iterator[_Stretch], n_lanes: int, evidence: np.ndarray, settings: MixingSettings
+) -> np.ndarray:
     """The bits that each lane's text takes. All log-odds are those in favour of the bit that really comes.
 
-    Arrays are (bit, ..., lane, byte), so that whatever is the same for all bits is one long row.
+    Arrays are (..., lane, byte, bit), the order in which the evidence is stored, so none is ever transposed.
     """
     n_predictors = settings.n_predictors
-    weights = np.full((8, n_lanes, _GATES, n_predictors), 1.1 / n_predictors, np.float32)
-    corrections = np.zeros(8 * n_lanes * (2 * _LIMIT + 1), np.float32)
-    map_centres = (np.arange(8 * n_lanes) * (2 * _LIMIT + 1) + _LIMIT).astype(np.float32).reshape(8, n_lanes, 1)
-    map_centres = map_centres.repeat(settings.update_every, axis=2)
-    bit_masks = (128 >> np.arange(8)).astype(np.uint8)[:, None, None]
-    gate_numbers = np.arange(_GATES, dtype=np.uint8)[:, None, None]
-    nats = np.zeros(n_lanes)
-    for block in blocks:
-        active, size = block.values.shape
-        packed = evidence.take(block.cells, mode="clip").view(np.int8).reshape(2, -1, 4)
-        inputs = packed.swapaxes(1, 2).astype(np.float32, order="C").reshape(8, n_predictors, active, size)
-        gates = (_GATE_BY_DEPTH.take(block.depths) == gate_numbers).astype(np.float32)
-        by_gate = np.empty((8, _GATES, active, size), np.float32)
-        np.matmul(weights[:, :active] * _STEP, inputs.swapaxes(1, 2), out=by_gate.swapaxes(1, 2))
-        mixed = np.multiply(by_gate, gates, out=by_gate).sum(axis=1).clip(-_LIMIT, _LIMIT)
-
-        signs = ((block.values & bit_masks > 0).view(np.int8) * 2 - 1).astype(np.float32)
-        entries = (np.rint(mixed * signs) + map_centres[:, :active]).astype(np.int32).astype(np.intp)
-        against = block.real.astype(np.float32) / np.exp(mixed, out=mixed)
-        refined = against / np.exp(corrections.take(entries, mode="clip") * signs)
-        surprise = refined + 1
-        nats[:active] += np.log(surprise).sum(axis=0).sum(axis=1)
-
-        errors = np.multiply((against / (against + 1))[:, None], gates, out=by_gate)
-        weights[:, :active] += settings.mixer_rate * _STEP * (errors.swapaxes(1, 2) @ inputs.transpose(0, 2, 3, 1))
-        signs *= settings.refinement_rate
-        np.add.at(corrections, entries.ravel(), (refined / surprise * signs).ravel())
+    weights = np.full((n_predictors, n_lanes, _GATES, 8), 1.1 / n_predictors * _STEP, np.float32)
+    first_gates, gate_numbers = np.arange(n_lanes)[:, None] * _GATES, np.arange(_GATES, dtype=np.uint8)[:, None]
+    refinement, nats = _AdaptiveMap(n_lanes, settings), np.zeros(n_lanes)
+    for stretch in stretches:
+        log_odds, gates = _looked_up(stretch, evidence, settings), _GATE_BY_DEPTH.take(stretch.depths)
+        for step in stretch.steps:
+            inputs, active = log_odds[:, step].astype(np.float32), step.stop - step.start
+            mixed = _mixed(inputs, weights, first_gates[:active] + gates[step])
+
+            chances = refinement.predict_and_learn(mixed, _SIGNS.take(stretch.values[step], axis=0))
+            chances[~stretch.real[step]] = 1
+            nats[:active] -= np.log(chances, out=chances).sum(axis=(1, 2))
+
+            inputs *= _chance_against(np.exp(mixed, out=mixed))
+            is_chosen = (gates[step, None] == gate_numbers).astype(np.float32)
+            weights[:, :active] += settings.mixer_rate * _STEP**2 * (is_chosen @ inputs)
     return nats / log(2)
+
+
+def _mixed(inputs: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The sum of the predictors' log-odds, under the set of weights that is `chosen` for each byte."""
+    mixed = np.zeros(inputs.shape[1:], np.float32)
+    for own_inputs, own_weights in zip(inputs, weights):
+        terms = own_weights.reshape(-1, 8).take(chosen, axis=0)
+        mixed += np.multiply(terms, own_inputs, out=terms)
+    return mixed.clip(-_LIMIT, _LIMIT, out=mixed)
+
+
+def _chance_against(odds: np.ndarray) -> np.ndarray:
+    total = odds + 1
+    return np.divide(1, total, out=total)
+
+
+class _AdaptiveMap:
+    """For each lane, place of a bit in its byte and rounded log-odds of a one: what to add to those log-odds."""
+
+    def __init__(self, n_lanes: int, settings: MixingSettings):
+        width = 2 * _LIMIT + 1
+        centres = (np.arange(n_lanes * 8, dtype=np.float32) * width + _LIMIT).reshape(n_lanes, 1, 8)
+        self._centres = centres.repeat(settings.update_every, axis=1)
+        self._errors = np.zeros(n_lanes * 8 * width, np.float32)
+        self._rate = settings.refinement_rate
+
+    def predict_and_learn(self, mixed: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        """The refined probability of each bit of a block, by the map as it was before the block."""
+        work = mixed * signs
+        entries = np.add(np.rint(work, out=work), self._centres[: len(mixed)], out=work).astype(np.intp)
+        (self._errors * self._rate).take(entries, mode="wrap", out=work)
+        work *= signs
+        odds = np.exp(np.add(work, mixed, out=work), out=work)
+        misses = _chance_against(odds)
+        odds *= misses
+        misses *= signs
+        np.add.at(self._errors, entries.ravel(), misses.ravel())
+        return odds
