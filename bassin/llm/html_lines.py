@@ -64,11 +64,24 @@ class _Element(NamedTuple):
     furniture: str | None = None
     in_article: bool = False
     in_link: bool = False
+    position: int = -1
 
 
 def page_lines(html: str) -> list[Line]:
     """The blocks of a page in order. Between two blocks there is a blank line for each container that is left
-    or entered, and one more beside a paragraph; within an article there is never more than one."""
+    or entered, and one more beside a paragraph; within an article there is never more than one.
+
+    A class such as "content-sidebar-wrap" can make the article itself look like furniture. If neither a headline
+    nor an article is left, the page is read again without the names of the elements around its article's headline.
+    """
+    page = _read(html)
+    if page.around_headline and not page.shows_headline and not any(line.in_article for line in page.lines):
+        page = _read(html, page.around_headline)
+    return page.lines
+
+
+def _read(html: str, unnamed: frozenset[int] = frozenset()) -> "_Page":
+    """Read the page, disregarding the class and id of the elements that start at the `unnamed` positions."""
     page, done = _Page(), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[done : markup.start()])
@@ -76,15 +89,17 @@ def page_lines(html: str) -> list[Line]:
         if markup["end"]:
             page.close(markup["tag"].lower())
         elif markup["tag"]:
-            page.open(markup["tag"].lower(), markup["attributes"])
+            page.open(markup["tag"].lower(), markup["attributes"], markup.start(), markup.start() not in unnamed)
     page.add_text(html[done:])
     page.end_line()
-    return page.lines
+    return page
 
 
 class _Page:
     def __init__(self):
         self.lines: list[Line] = []
+        self.around_headline: frozenset[int] = frozenset()
+        self.shows_headline = False
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -102,7 +117,7 @@ class _Page:
             if not element.in_link or element.block in _HEADINGS:
                 self._plain_chars += len(text.strip())
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int, is_named: bool) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self.end_line()
         if tag in _BLOCKS:
@@ -110,8 +125,13 @@ class _Page:
             while self._open[-1].block in _ENDED_BY_SIBLING.get(tag, "").split():
                 self._pop(self._open[-1].block)
         if tag not in _EMPTY and not (tag == "svg" and attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, _parsed(attributes)))
+            parsed = _parsed(attributes) if is_named else _parsed(attributes) | {"class": "", "id": ""}
+            self._open.append(_child(self._open[-1], tag, parsed, position))
             self._open_tags[tag] += 1
+        if tag == "h1":
+            self.shows_headline |= not self._open[-1].furniture
+            if self._open[-1].in_article and not self.around_headline:
+                self.around_headline = frozenset(element.position for element in self._open)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":
@@ -141,7 +161,7 @@ def _parsed(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)} if attributes else {}
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str], position: int) -> _Element:
     is_main = "main" in (tag, attributes.get("role"))
     is_article = is_main or "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
     # Some sites wrap the whole page in a form, or forget to close their header or menu.
@@ -156,6 +176,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
         furniture,
         parent.in_article or is_article,
         (tag == "a" and "href" in attributes) or (parent.in_link and not is_article),
+        position,
     )
 
 

@@ -24,6 +24,10 @@ LAYOUTS = {
     "furniture within": f'<article><header><h1><a href="/">A title</a></h1></header><p>{FIRST}<p class="ad">Buy'
     f'<p>Yes.<form><p>Sign up</p></form><div><div><p>{SECOND}</div></div><section id="comments"><article>{CHATTER}',
     "all in a form": f'<form><div class="has-sidebar"><article>{BODY}</article></div><button>Go</button></form>',
+    "misleading wrapper": f'<div class="content-sidebar-wrap"><article>{BODY}</article>'
+    f'<div class="sidebar">{CHATTER}</div></div><div>All rights reserved.</div>',
+    "misleading article": f'<article class="post comments-open">{BODY}<div id="comments">{CHATTER}</div></article>',
+    "teaser with a headline": f'<div class="related"><article><h1>Other</h1>{CHATTER}</article></div><div>{BODY}</div>',
     "picture and advert within": f'<div><h1>A title</h1><p>{FIRST}</p><div><img></div><div class="ads">Buy</div>'
     f"<p>Yes.</p><p>{SECOND}</p></div>",
     "scripts": f'<title>T</title><script>x = "</p><p>{CHATTER}"</SCRIPT ><!-- <p>{CHATTER} -->'
