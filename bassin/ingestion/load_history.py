@@ -64,9 +64,10 @@ class LoadHistory:
         A collected file has the date of its run, and any other the `stated` one. Failing that, a file
         that lands again under a known path begins the snapshot of its month, or year for the census.
         One under a new name is a correction or an addition, and joins the newest snapshot before it.
+        So does every version of an undated path that first landed in a period without a snapshot.
         """
         landed_on, given = F.col("landed_at").cast("date"), F.coalesce(_run_date(), F.lit(stated).cast("date"))
-        period = per_source(lambda dataset: F.trunc(landed_on, _PERIODS[dataset.frequency]))
+        period = _period_of(landed_on)
         known = self.loads.read().unionByName(files.withColumn("snapshot_date", given), allowMissingColumns=True)
         again = F.filter("periods", lambda _, place: (place > 0) | (F.size("days") > 0))
         calendars = (
@@ -75,13 +76,21 @@ class LoadHistory:
             .agg(
                 F.collect_set("snapshot_date").alias("days"),
                 F.sort_array(F.collect_set(F.when(F.isnull("snapshot_date"), period))).alias("periods"),
+                F.when(F.count_if("is_dated") == 0, F.min(period)).alias("debut"),
             )
-            .select("source_name", "periods", F.explode_outer(F.concat("days", again)).alias("day"))
+            .withColumn("day", F.explode_outer("days"))
+            .withColumn("again", F.explode_outer(again))
             .groupBy("source_name")
-            .agg(F.collect_set("day"), F.min(F.get("periods", 0)))
+            .agg(
+                F.collect_set("day"),
+                F.collect_set(_period_of(F.col("day"))),
+                F.min(F.get("periods", 0)),
+                F.sort_array(F.collect_set(F.when(F.isnotnull("again"), F.struct("again", "debut")))),
+            )
         )
         inferred = period
-        for source, days, first_period in calendars.collect():
+        for source, known_days, known_periods, first_period, returns in calendars.collect():
+            days = known_days + _opened_periods(known_periods, first_period, returns)
             newest_before = F.array_max(F.filter(F.lit(days).cast("array<date>"), lambda day: day <= landed_on))
             own = F.coalesce(newest_before, F.lit(first_period), period)
             inferred = F.when(F.col("source_name") == source, own).otherwise(inferred)
@@ -95,3 +104,20 @@ def delivery() -> Column:
 
 def _run_date() -> Column:
     return F.regexp_extract("file_path", COLLECTED_PART, 1).try_cast("date")
+
+
+def _period_of(day: Column) -> Column:
+    return per_source(lambda dataset: F.trunc(day, _PERIODS[dataset.frequency]))
+
+
+def _opened_periods(known: list[date], first: date | None, returns: list[tuple[date, date | None]]) -> list[date]:
+    """The periods in which a returning path begins a snapshot, besides the `known` ones and the `first` of this load.
+
+    `returns` has, in order, each period of a return with that of the path's debut, which is None for a dated path.
+    """
+    founded = [first] if first and all(first < period for period in known) else []
+    opened = []
+    for period, debut in returns:
+        if debut is None or debut in (*known, *founded, *opened):
+            opened.append(period)
+    return opened

@@ -16,6 +16,7 @@ from bassin.ingestion.layouts import OffersByYear
 from bassin.ingestion.raw_store import RawStore
 from bassin.ingestion.streams import keep_sweeping, sweep
 from bassin.models.jobs import stg_offers, stg_population
+from bassin.operators.frames import small_frame
 from bassin.sources.jobs import collect_offers
 from bassin.storage.scratch import checkpoint
 from bassin.storage.table import Table
@@ -144,9 +145,27 @@ def test_a_correction_hides_nothing_and_lasts_until_a_snapshot_is_stated(spark,
     assert staged_after("fix", 3, MARCH) == [1, 2, 3]
     assert rows(store.records(OFFERS), "snapshot_date") == [(FEBRUARY,)] * 3
     assert staged_after("fix", 4, APRIL) == [1, 2, 4]
+    assert rows(store.records(OFFERS), "snapshot_date") == [(FEBRUARY,)] * 4
     assert staged_after("offers_of_may", 5, MAY, snapshot_date=MAY) == [5]
 
 
+@pytest.mark.parametrize(
+    ("landings", "months"),
+    [
+        ([("all", 2), ("fix", 3), ("fix", 4)], [2, 2, 2]),
+        ([("all", 2), ("fix", 3), ("all", 4), ("fix", 5)], [2, 2, 4, 4]),
+        ([("north", 2), ("north", 3), ("south", 3), ("south", 4)], [2, 3, 3, 4]),
+    ],
+    ids=["repeated correction", "correction after a new snapshot", "zone that joins later"],
+)
+def test_only_a_path_that_came_with_a_snapshot_opens_another(spark, store, landings, months):
+    versions = [(at, path, datetime(2025, month, 3), "offers", "loaded") for at, (path, month) in enumerate(landings)]
+    schema = "file_id bigint, file_path string, landed_at timestamp_ntz, source_name string, outcome string"
+    files = small_frame(spark, versions, schema)
+    dated = rows(files.withColumns(store.log.dating(files, None)), "file_id", "snapshot_date")
+    assert [day for _, day in dated] == [date(2025, month, 1) for month in months]
+
+
 def test_large_files_are_read_in_pieces_and_loads_are_bounded_by_bytes(spark, landing, warehouse):
     records = [{"text": 'a "],[" \\', "list": [item, {"b": "é,\n"}]} if item % 3 else [item] for item in range(40)]
     lines = "".join(f"{as_text(record)}\r\n\n" for record in records)
