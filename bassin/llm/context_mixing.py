@@ -17,12 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bassin.llm.batches import binary_array, flat_bytes, odd_constants, offsets_of, text_of, with_measures
+from bassin.llm.batches import flat_bytes, odd_constants, offsets_of, text_of
+from bassin.llm.context_counts import STEP, ContextCounts, Evidence
+from bassin.llm.steps import numbered, stored
+from bassin.operators.frames import unused_name
+from bassin.operators.joins import lookup
 
-MIXING_MEASURES = "n_bytes bigint, bits double, bits_per_byte double, score double"
+_MEASURES = {"n_bytes": "bigint", "bits": "double", "bits_per_byte": "double", "score": "double"}
 
 # This byte never occurs in UTF-8. It is predicted after each text, and is the history before it.
 _END = 0xFF
@@ -33,37 +37,30 @@ _MULTIPLIERS = odd_constants(_HISTORY + 1)
 _GATE_BY_DEPTH = np.array([0, 1, 1, 2, 2, 2, 3, 3], np.uint8)
 _GATES = 4
 
-# For each value of a byte: its bits as -1 and 1, and how far the cells of its two halves lie from the start of a slot.
-_VALUES = np.arange(256, dtype=np.uint32)
-_SIGNS = np.unpackbits(_VALUES.astype(np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
-_CELL_STEPS = np.column_stack([_VALUES >> 4, ((_VALUES >> 4) + 1) * (40503 << 4) + (_VALUES & 15)]).view(np.uint64)
+# For each value of a byte: its bits as -1 and 1.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
-# A factor that copies a number into both halves of a 64-bit word.
-_TWICE = 1 << 32 | 1
-
-# Log-odds are stored as signed bytes in steps of this size, and mixed log-odds stay within the limit.
-_STEP, _LIMIT = 1 / 14, 12
+# Mixed log-odds stay within this limit.
+_LIMIT = 12
 
 # So many texts are read side by side, which keeps the working arrays in the processor's cache.
 _LANES = 24
 
 # Contexts are hashed and looked up for so many updates at a time, and counted for so many such stretches.
-_STEPS_PER_STRETCH, _STRETCHES_PER_TALLY = 12, 48
-
-_CELLS_PER_ROW = 4096
-_CHUNK_BYTES = 16 << 20
+_STEPS_PER_STRETCH, _STRETCHES_PER_TALLY = 12, 16
 
 
 @dataclass(frozen=True)
 class MixingSettings:
     """One predictor looks back on each of `orders` bytes, and one more on the current word.
 
-    Each hashes its contexts into 2**`table_bits` slots, which fixes the model's size at 64 bytes
-    per slot. Weights and map are updated after every `update_every` bytes, at the two rates.
+    The odds of at most 2**`table_bits` frequent pairs of context and byte are broadcast, at 16 bytes
+    each. All others are joined, so no score depends on that number. Weights and map are updated
+    after every `update_every` bytes, at the two rates.
     """
 
     orders: tuple[int, ...] = (2, 3, 4)
-    table_bits: int = 16
+    table_bits: int = 20
     update_every: int = 128
     mixer_rate: float = 0.007
     refinement_rate: float = 0.02
@@ -76,50 +73,48 @@ class MixingSettings:
     def n_predictors(self) -> int:
         return len(self.orders) + 1
 
-    @property
-    def n_cells(self) -> int:
-        """A slot has a cell for each of the 16 half-bytes that may follow its context."""
-        return self.n_predictors * 16 << self.table_bits
-
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """`evidence` has, for every cell, the log-odds in favour of each of the four bits of its half-byte."""
+    """`evidence` has the counts of every context of the training texts."""
 
-    evidence: Broadcast
+    evidence: ContextCounts
     settings: MixingSettings
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: MixingSettings = MixingSettings(), text: str = "text") -> "ContextMixer":
         """Count what follows each context in all texts, with A-Z in lower case.
 
-        Tasks count into tables of a fixed size, whose rows are shuffled and summed as they stream
-        in. A repeated row counts each time. Without any row, every bit starts at even odds.
+        A repeated row counts each time. A context that no text has gives every bit even odds.
         """
-        schema = "row int, counts binary"
-        partial_counts = docs.select(text_of(text).alias("text")).mapInArrow(partial(_count, settings), schema)
-        summed = partial_counts.repartition("row").mapInArrow(_add_rows, schema).toArrow()
-        counts = np.zeros((settings.n_cells // _CELLS_PER_ROW, _CELLS_PER_ROW), np.int64)
-        for batch in summed.to_batches():
-            counts[batch["row"].to_numpy()] = _table_rows(batch)
-        return cls(docs.sparkSession.sparkContext.broadcast(_evidence(counts.reshape(-1, 16))), settings)
+        texts = docs.select(text_of(text).alias("text"))
+        return cls(ContextCounts.count(texts, partial(_events, settings), 1 << settings.table_bits), settings)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add or replace `n_bytes`, `bits`, `bits_per_byte` and `score`, the log10 probability of the text.
 
         All four include the end mark, which is all there is to a null or empty text. Equal texts get
-        equal results. Nothing is shuffled, and a text of any length is read one block at a time.
+        equal results. A text of any length is read one block at a time.
         """
-        return with_measures(docs, MIXING_MEASURES, self.measure, text_of(text), chunk_bytes=_CHUNK_BYTES)
+        row = unused_name(docs, "row")
+        docs = numbered(docs, row)
+        return self.with_scores(docs, docs, row, text)
+
+    def with_scores(self, rows: DataFrame, docs: DataFrame, row: str, text: str = "text") -> DataFrame:
+        """Give `rows` the columns of `score` for `docs`, which were `numbered` in the column `row` that both have."""
+        texts = docs.select(F.col(row).alias("row"), text_of(text).alias("text"))
+        schema = ", ".join(f"{name} {kind}" for name, kind in {"row": "bigint", **_MEASURES}.items())
+        events_of, measure = partial(_events, self.settings), partial(_measure, self.settings)
+        scores = stored(self.evidence.map_texts(texts, events_of, measure, schema))
+        return lookup(rows.drop(*_MEASURES), scores.withColumnRenamed("row", row).hint("merge"), [row], "left")
 
-    def measure(self, texts: pa.Array) -> list[np.ndarray]:
-        """Inside a task, the `MIXING_MEASURES` of a slice of texts."""
-        # NumPy puts a copy of its own in huge pages, which speeds up look-ups all over the table.
-        bits, table = np.zeros(len(texts)), self.evidence.value.copy()
-        for lanes, stretches in _side_by_side(texts, self.settings):
-            bits[lanes] = _code_lengths(stretches, len(lanes), table, self.settings)
-        n_bytes = pc.binary_length(texts).to_numpy() + 1
-        return [n_bytes, bits, bits / n_bytes, -log10(2) * bits]
+
+def _measure(settings: MixingSettings, rows: pa.Array, texts: pa.Array, evidence: Evidence) -> pa.RecordBatch:
+    bits = np.zeros(len(texts))
+    for lanes, stretches in _side_by_side(texts, settings):
+        bits[lanes] = _code_lengths(stretches, len(lanes), evidence, settings)
+    n_bytes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    return pa.record_batch([rows, n_bytes, bits, bits / n_bytes, -log10(2) * bits], ["row", *_MEASURES])
 
 
 class _Stretch:
@@ -130,18 +125,22 @@ class _Stretch:
     """
 
     def __init__(self, windows: np.ndarray, real: np.ndarray, steps: list[slice]):
-        self.values, self.real, self.steps = windows[:, _HISTORY:].astype(np.intp), real, steps
+        self.values, self.real, self.steps = windows[:, _HISTORY:].astype(np.int64), real, steps
         self.depths = _word_depths(windows)[:, _HISTORY - 1 : -1]
         # The eight bytes before each byte as one number, in which the latest byte is the highest.
         self._history = np.ndarray(real.shape, "<u8", windows, strides=windows.strides).copy()
 
-    def slots(self, settings: MixingSettings) -> Iterator[np.ndarray]:
-        """For each predictor in turn, the hashed context of every byte."""
-        for order, multiplier in zip((*settings.orders, self.depths + 1), _MULTIPLIERS):
-            slots = self._history >> 8 * (_HISTORY - order)
-            slots *= multiplier
-            slots >>= 64 - settings.table_bits
-            yield slots
+    def events(self, settings: MixingSettings) -> Iterator[np.ndarray]:
+        """For each predictor in turn, the hashed context and the value of every real byte as one number."""
+        history, values = self._history[self.real], self.values[self.real].view(np.uint64)
+        for order, multiplier in zip((*settings.orders, self.depths[self.real] + 1), _MULTIPLIERS):
+            events = history >> 8 * (_HISTORY - order)
+            # Zero would have the same hash in all predictors.
+            events += 1
+            events *= multiplier
+            events &= ~np.uint64(255)
+            events |= values
+            yield events
 
 
 def _side_by_side(texts: pa.Array, settings: MixingSettings) -> Iterator[tuple[np.ndarray, Iterator[_Stretch]]]:
@@ -178,78 +177,30 @@ def _word_depths(windows: np.ndarray) -> np.ndarray:
     return (depths - (depths >> 3)).reshape(windows.shape)
 
 
-def _cells(slots: np.ndarray, cell_steps: np.ndarray, settings: MixingSettings) -> np.ndarray:
-    """The cells of the two halves of each byte, side by side. Both are worked out at once in one 64-bit word."""
-    pairs = slots * np.uint64(16 * _TWICE)
-    pairs += cell_steps
-    pairs &= ((16 << settings.table_bits) - 1) * _TWICE
-    return pairs.view(np.int32)
-
-
-def _count(settings: MixingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Most pairs of slot and byte recur, and sorting them is cheaper than visiting the table for each."""
-    counts = np.zeros((settings.n_predictors, 16 << settings.table_bits), np.int64)
-    groups = (stretches for batch in batches for _, stretches in _side_by_side(batch["text"], settings))
-    for parts in batched((_events(stretch, settings) for group in groups for stretch in group), _STRETCHES_PER_TALLY):
-        for own_counts, own_parts in zip(counts, zip(*parts)):
-            events, times = np.unique(np.concatenate(own_parts), return_counts=True)
-            np.add.at(own_counts, _cells(events >> 8, _CELL_STEPS.take(events & 255), settings), times.repeat(2))
-    table = counts.reshape(-1, _CELLS_PER_ROW)
-    used = np.flatnonzero(table.any(axis=1))
-    yield _row_batch(used, table[used])
-
-
-def _events(stretch: _Stretch, settings: MixingSettings) -> list[np.ndarray]:
-    """For each predictor, the slot and the value of every real byte as one number."""
-    values, real = stretch.values.astype(np.uint32), ... if stretch.real.all() else stretch.real
-    return [(slots.astype(np.uint32) << 8 | values)[real].ravel() for slots in stretch.slots(settings)]
-
-
-def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for row, counts in zip(batch["row"].to_pylist(), _table_rows(batch)):
-            sums[row] = sums.get(row, 0) + counts
-    yield _row_batch(np.array(list(sums)), np.array(list(sums.values()), np.int64))
-
-
-def _row_batch(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    packed = binary_array(counts.ravel(), np.arange(len(rows) + 1) * _CELLS_PER_ROW)
-    return pa.record_batch({"row": rows.astype(np.int32), "counts": packed.cast(pa.binary())})
-
-
-def _table_rows(batch: pa.RecordBatch) -> np.ndarray:
-    return flat_bytes(batch["counts"])[0].view(np.int64).reshape(-1, _CELLS_PER_ROW)
-
-
-def _evidence(counts: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov log-odds from the (slot, half-byte) counts, four signed bytes to a cell."""
-    evidence = np.empty((len(counts), 16, 4), np.int8)
-    for bit in range(4):
-        logs = np.log(counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3, dtype=np.float32) + 0.5)
-        odds = np.rint((logs - logs[:, :, ::-1]) / _STEP).clip(-127, 127).astype(np.int8)
-        evidence[:, :, bit] = np.repeat(odds.reshape(len(counts), -1), 8 >> bit, axis=1)
-    return evidence.view(np.int32).ravel()
+def _events(settings: MixingSettings, texts: pa.Array) -> Iterator[np.ndarray]:
+    """All events of the texts, for one predictor and several stretches at a time."""
+    stretches = (stretch for _, group in _side_by_side(texts, settings) for stretch in group)
+    for parts in batched((stretch.events(settings) for stretch in stretches), _STRETCHES_PER_TALLY):
+        yield from map(np.concatenate, zip(*parts))
 
 
-def _looked_up(stretch: _Stretch, evidence: np.ndarray, settings: MixingSettings) -> np.ndarray:
+def _looked_up(stretch: _Stretch, evidence: Evidence, settings: MixingSettings) -> np.ndarray:
     """The stored log-odds of a stretch, as (predictor, block, byte, bit)."""
-    cell_steps = _CELL_STEPS.take(stretch.values)
-    packed = np.empty((settings.n_predictors, len(stretch.values), 2 * settings.update_every), np.int32)
-    for found, table, slots in zip(packed, evidence.reshape(len(packed), -1), stretch.slots(settings)):
-        table.take(_cells(slots, cell_steps, settings), mode="wrap", out=found)
-    return packed.view(np.int8).reshape(len(packed), *stretch.values.shape, 8)
+    packed = np.zeros((settings.n_predictors, *stretch.values.shape), np.uint64)
+    for found, events in zip(packed, stretch.events(settings)):
+        found[stretch.real] = evidence.of(events)
+    return packed.view(np.int8).reshape(*packed.shape, 8)
 
 
 def _code_lengths(
-    stretches: Iterator[_Stretch], n_lanes: int, evidence: np.ndarray, settings: MixingSettings
+    stretches: Iterator[_Stretch], n_lanes: int, evidence: Evidence, settings: MixingSettings
 ) -> np.ndarray:
     """The bits that each lane's text takes. All log-odds are those in favour of the bit that really comes.
 
     Arrays are (..., lane, byte, bit), the order in which the evidence is stored, so none is ever transposed.
     """
     n_predictors = settings.n_predictors
-    weights = np.full((n_predictors, n_lanes, _GATES, 8), 1.1 / n_predictors * _STEP, np.float32)
+    weights = np.full((n_predictors, n_lanes, _GATES, 8), 1.1 / n_predictors * STEP, np.float32)
     first_gates, gate_numbers = np.arange(n_lanes)[:, None] * _GATES, np.arange(_GATES, dtype=np.uint8)[:, None]
     refinement, nats = _AdaptiveMap(n_lanes, settings), np.zeros(n_lanes)
     for stretch in stretches:
@@ -264,7 +215,7 @@ def _code_lengths(
 
             inputs *= _chance_against(np.exp(mixed, out=mixed))
             is_chosen = (gates[step, None] == gate_numbers).astype(np.float32)
-            weights[:, :active] += settings.mixer_rate * _STEP**2 * (is_chosen @ inputs)
+            weights[:, :active] += settings.mixer_rate * STEP**2 * (is_chosen @ inputs)
     return nats / log(2)
 
 

@@ -1,6 +1,7 @@
 """Intermediate tables for operators that take several passes over a corpus."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bassin.session import by_default
 from bassin.storage.scratch import materialize
@@ -16,3 +17,9 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     with by_default(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store rows with a unique number each, which counts up within each file. Their texts are packed tightly."""
+    with by_default(rows.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        return stored(rows.withColumn(name, F.monotonically_increasing_id()))

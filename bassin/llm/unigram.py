@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bassin.llm.batches import coded_words, offsets_of, owners_of, row_sums, slices, text_of, with_measures
-from bassin.llm.context_mixing import MIXING_MEASURES, ContextMixer
-from bassin.llm.steps import stored
+from bassin.llm.context_mixing import ContextMixer
+from bassin.llm.steps import numbered, stored
 from bassin.operators.frames import unused_name
 from bassin.operators.joins import lookup
 
@@ -55,17 +55,18 @@ class UnigramModel:
         A token has the probability (count + smoothing) / (N + smoothing * (V + 1)), for N training
         tokens of which V are distinct. A null or empty text is the end token alone. Every row gets a
         result of its own; its other columns are kept unless they have one of those three names.
-        The columns of a `mixer` are added in the same step, which spares each task a second Python worker.
+        The columns of a `mixer` are added from the same stored rows, which spares a second copy of the texts.
         """
         row, scores = unused_name(docs, "row"), unused_name(docs, "scores")
-        started = self._score_frequent_tokens(docs, text, scores, broadcast_tokens, mixer)
-        started = stored(started.drop(text).withColumn(row, F.monotonically_increasing_id()))
+        started = self._score_frequent_tokens(docs, text, scores, broadcast_tokens)
+        started = numbered(started if mixer else started.drop(text), row)
 
         rare = started.select(F.col(row).alias("row"), F.explode(f"{scores}.rare").alias("token"))
         count, rest = F.zeroifnull("count"), unused_name(started, "rest")
         sums = F.struct(F.count_if(count > 0).alias("n_known"), F.sum(F.log10(count + self.smoothing)).alias("logs"))
         rare_scores = lookup(rare, self.vocabulary.select("token", "count"), ["token"], "left")
         finished = lookup(started, rare_scores.groupBy(F.col("row").alias(row)).agg(sums.alias(rest)), [row], "left")
+        finished = mixer.with_scores(finished.drop(text), started, row, text) if mixer else finished
 
         def total(field: str) -> Column:
             return F.col(f"{scores}.{field}") + F.zeroifnull(f"{rest}.{field}")
@@ -75,9 +76,7 @@ class UnigramModel:
         results = {"n_tokens": n_tokens, "n_known": total("n_known"), "base_score": total("logs") - n_tokens * log_mass}
         return finished.withColumns(results).drop(row, scores, rest)
 
-    def _score_frequent_tokens(
-        self, docs: DataFrame, text: str, name: str, limit: int, mixer: ContextMixer | None
-    ) -> DataFrame:
+    def _score_frequent_tokens(self, docs: DataFrame, text: str, name: str, limit: int) -> DataFrame:
         """Add a struct of the sums over each text's frequent tokens, and the list of its other tokens."""
         # Fewer than 32 * limit tokens can each have such a share of all uses, which bounds what is ranked.
         is_frequent = F.col("uses") > self.n_uses // max(32 * limit, 1)
@@ -86,7 +85,6 @@ class UnigramModel:
         frequent, smoothing = docs.sparkSession.sparkContext.broadcast(frequent), self.smoothing
 
         def measure(texts: pa.Array) -> list[pa.Array]:
-            mixing = mixer.measure(texts) if mixer else []
             tokens, codes, offsets = _coded_tokens(texts)
             counts = frequent.value["count"].take(pc.index_in(tokens, frequent.value["token"]))
             is_rare, counts = counts.is_null().to_numpy(), counts.fill_null(0).to_numpy()
@@ -98,10 +96,9 @@ class UnigramModel:
                 "logs": np.add.reduceat(logs[codes], offsets[:-1]),
                 "rare": pa.ListArray.from_arrays(offsets_of(is_rare)[offsets], tokens.take(codes[is_rare])),
             }
-            return [pa.StructArray.from_arrays(list(fields.values()), list(fields)), *mixing]
+            return [pa.StructArray.from_arrays(list(fields.values()), list(fields))]
 
         schema = f"{name} struct<n_tokens: bigint, n_known: bigint, logs: double, rare: array<string>>"
-        schema += f", {MIXING_MEASURES}" if mixer else ""
         return with_measures(docs, schema, measure, text_of(text), chunk_bytes=_CHUNK_BYTES)
 
 

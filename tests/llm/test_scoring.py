@@ -50,6 +50,17 @@ def test_mixing_equals_the_model_played_bit_by_bit(spark):
         assert score == pytest.approx(-bits * log10(2))
 
 
+@pytest.mark.parametrize("table_bits", [8, 16])
+def test_contexts_keep_their_own_counts_however_few_are_broadcast(spark, settings, table_bits):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    mixing = MixingSettings(table_bits=table_bits, update_every=1)
+    training = ["\0" * 9, *(prose(seed, 100) for seed in range(8))]
+    texts = ["", "\0" * 5, training[1][:80], prose("held out", 20), "zq#xj 0917 ÿ"]
+    mixer = ContextMixer.fit(documents(spark, training).repartition(3), mixing)
+    scored = dict(rows(mixer.score(documents(spark, texts).coalesce(1)), "text", "bits"))
+    assert scored == pytest.approx({text: bit_by_bit(training, text, mixing) for text in texts}, rel=1e-4)
+
+
 @pytest.fixture(scope="module")
 def mixer(spark) -> ContextMixer:
     return ContextMixer.fit(documents(spark, [None, "", *(prose(seed, 400) for seed in range(50))]))
