@@ -56,7 +56,8 @@ class MixingSettings:
 
     The odds of at most 2**`table_bits` frequent pairs of context and byte are broadcast, at 16 bytes
     each. All others are joined, so no score depends on that number. Weights and map are updated
-    after every `update_every` bytes, at the two rates.
+    after every `update_every` bytes, at the two rates. They have most to learn at the start of a text,
+    and so are also updated after 1, 2, 4, 8... bytes of its first block.
     """
 
     orders: tuple[int, ...] = (2, 3, 4)
@@ -203,20 +204,28 @@ def _code_lengths(
     weights = np.full((n_predictors, n_lanes, _GATES, 8), 1.1 / n_predictors * STEP, np.float32)
     first_gates, gate_numbers = np.arange(n_lanes)[:, None] * _GATES, np.arange(_GATES, dtype=np.uint8)[:, None]
     refinement, nats = _AdaptiveMap(n_lanes, settings), np.zeros(n_lanes)
+    spans = _opening_spans(settings.update_every)
     for stretch in stretches:
         log_odds, gates = _looked_up(stretch, evidence, settings), _GATE_BY_DEPTH.take(stretch.depths)
         for step in stretch.steps:
-            inputs, active = log_odds[:, step].astype(np.float32), step.stop - step.start
-            mixed = _mixed(inputs, weights, first_gates[:active] + gates[step])
+            for span in spans:
+                inputs, active = log_odds[:, step, span].astype(np.float32), step.stop - step.start
+                mixed = _mixed(inputs, weights, first_gates[:active] + gates[step, span])
+
+                chances = refinement.predict_and_learn(mixed, _SIGNS.take(stretch.values[step, span], axis=0))
+                chances[~stretch.real[step, span]] = 1
+                nats[:active] -= np.log(chances, out=chances).sum(axis=(1, 2))
+
+                inputs *= _chance_against(np.exp(mixed, out=mixed))
+                is_chosen = (gates[step, None, span] == gate_numbers).astype(np.float32)
+                weights[:, :active] += settings.mixer_rate * STEP**2 * (is_chosen @ inputs)
+            spans = [slice(None)]
+    return nats / log(2)
 
-            chances = refinement.predict_and_learn(mixed, _SIGNS.take(stretch.values[step], axis=0))
-            chances[~stretch.real[step]] = 1
-            nats[:active] -= np.log(chances, out=chances).sum(axis=(1, 2))
 
-            inputs *= _chance_against(np.exp(mixed, out=mixed))
-            is_chosen = (gates[step, None] == gate_numbers).astype(np.float32)
-            weights[:, :active] += settings.mixer_rate * STEP**2 * (is_chosen @ inputs)
-    return nats / log(2)
+def _opening_spans(size: int) -> list[slice]:
+    """The first block of a text, cut at each power of two."""
+    return [slice(*ends) for ends in pairwise([0, *(1 << power for power in range((size - 1).bit_length())), size])]
 
 
 def _mixed(inputs: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -246,7 +255,8 @@ class _AdaptiveMap:
     def predict_and_learn(self, mixed: np.ndarray, signs: np.ndarray) -> np.ndarray:
         """The refined probability of each bit of a block, by the map as it was before the block."""
         work = mixed * signs
-        entries = np.add(np.rint(work, out=work), self._centres[: len(mixed)], out=work).astype(np.intp)
+        centres = self._centres[: len(mixed), : mixed.shape[1]]
+        entries = np.add(np.rint(work, out=work), centres, out=work).astype(np.intp)
         (self._errors * self._rate).take(entries, mode="wrap", out=work)
         work *= signs
         odds = np.exp(np.add(work, mixed, out=work), out=work)

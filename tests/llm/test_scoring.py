@@ -24,19 +24,23 @@ def bits_with_contexts(text: str, orders: tuple[int, ...]):
 
 
 def bit_by_bit(training: list[str], text: str, settings: MixingSettings) -> float:
-    """The code length under the textbook model, with exact contexts and an update after every bit."""
+    """The code length under the textbook model, with exact contexts. A stride of 1 updates after every bit."""
     seen = (step for each in training for step in bits_with_contexts(each, settings.orders))
     counts = Counter((context, bit) for bit, _, _, contexts in seen for context in contexts)
     weights = defaultdict(lambda: np.full(settings.n_predictors, 1.1 / settings.n_predictors))
-    corrections, total = defaultdict(float), 0.0
-    for bit, place, gate, contexts in bits_with_contexts(text, settings.orders):
+    corrections, total, pending, stride = defaultdict(float), 0.0, [], settings.update_every
+    for n_bits, (bit, place, gate, contexts) in enumerate(bits_with_contexts(text, settings.orders), 1):
         odds = [log((counts[context, 1] + 0.5) / (counts[context, 0] + 0.5)) for context in contexts]
         inputs = np.rint(np.array(odds) * 14) / 14
         mixed = float(np.clip(weights[place, gate] @ inputs, -12, 12))
         refined = 1 / (1 + exp(-mixed - corrections[place, round(mixed)]))
         total -= log2(refined if bit else 1 - refined)
-        weights[place, gate] += settings.mixer_rate * (bit - 1 / (1 + exp(-mixed))) * inputs
-        corrections[place, round(mixed)] += settings.refinement_rate * (bit - refined)
+        pending.append((weights, (place, gate), settings.mixer_rate * (bit - 1 / (1 + exp(-mixed))) * inputs))
+        pending.append((corrections, (place, round(mixed)), settings.refinement_rate * (bit - refined)))
+        if stride == 1 or n_bits % (8 * stride) == 0 or (8 <= n_bits < 8 * stride and n_bits.bit_count() == 1):
+            for table, key, change in pending:
+                table[key] += change
+            pending = []
     return total
 
 
@@ -79,6 +83,21 @@ def test_the_model_learns_from_the_text_that_it_reads(spark, mixer):
     assert mixer.score(docs).first().bits < 0.8 * frozen.score(docs).first().bits
 
 
+@pytest.mark.parametrize("still", ["mixer_rate", "refinement_rate"])
+def test_weights_and_map_each_learn_within_the_first_block(spark, mixer, still):
+    frozen = ContextMixer(mixer.evidence, MixingSettings(mixer_rate=0, refinement_rate=0))
+    learning = ContextMixer(mixer.evidence, MixingSettings(**{still: 0}))
+    docs = documents(spark, ["la la so " * 13])
+    assert learning.score(docs).first().bits < 0.999 * frozen.score(docs).first().bits
+
+
+def test_the_default_stride_equals_the_model_with_its_updates_held_back(spark):
+    training, texts = [prose(seed, 60) for seed in range(8)], [prose("short", 9), prose("long", 400)]
+    mixer = ContextMixer.fit(documents(spark, training))
+    scored = dict(rows(mixer.score(documents(spark, texts)), "text", "bits"))
+    assert scored == pytest.approx({text: bit_by_bit(training, text, mixer.settings) for text in texts}, rel=1e-4)
+
+
 def test_a_score_depends_on_its_own_text_alone(spark, mixer):
     docs = with_columns_named(documents(spark, ODD_TEXTS * 2), "score bits measures")
     scores = {doc_id: score for doc_id, score in rows(mixer.score(docs), "doc_id", "score")}
@@ -87,10 +106,13 @@ def test_a_score_depends_on_its_own_text_alone(spark, mixer):
     assert scores[0] == scores[1] and all(-np.inf < score < 0 for score in scores.values())
 
 
-def test_without_training_texts_every_bit_costs_one(spark):
+def test_without_training_texts_every_bit_costs_one_until_the_map_learns(spark):
     nothing = documents(spark, [])
     untrained = ContextMixer.fit(nothing)
-    assert untrained.score(documents(spark, ["abc"])).first().bits == pytest.approx(32)
+    unrefined = ContextMixer(untrained.evidence, MixingSettings(refinement_rate=0))
+    assert unrefined.score(documents(spark, ["abc"])).first().bits == pytest.approx(32)
+    scored = dict(rows(untrained.score(documents(spark, ["", "abc"])), "text", "bits"))
+    assert scored == pytest.approx({"": 8, "abc": bit_by_bit([], "abc", untrained.settings)})
     assert untrained.score(nothing).isEmpty()
     assert UnigramModel.fit(nothing, F.lit(True)).score(nothing).isEmpty()
 
