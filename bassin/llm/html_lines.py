@@ -69,7 +69,7 @@ class _Element(NamedTuple):
 
 def page_lines(html: str) -> list[Line]:
     """The blocks of a page in order. Between two blocks there is a blank line for each container that is left
-    or entered, and one more beside a paragraph; within an article there is never more than one.
+    or entered, and one more beside a paragraph.
 
     A class such as "content-sidebar-wrap" can make the article itself look like furniture. If neither a headline
     nor an article is left, the page is read again without the names of the elements around its article's headline.
@@ -144,7 +144,7 @@ class _Page:
             above, below = self._previous_owner, self._owner
             gap = max(0, above.depth - self._least_depth) + max(0, below.depth - self._least_depth)
             gap += above.block in _PARAGRAPHS or below.block in _PARAGRAPHS
-            self.lines += [BLANK] * (min(gap, 1) if above.in_article and below.in_article else gap)
+            self.lines += [BLANK] * gap
             self.lines.append(Line(text, min(self._plain_chars, len(text)), below.in_article))
             self._previous_owner, self._least_depth = below, min(below.depth, self._open[-1].depth)
         self._parts, self._plain_chars = [], 0

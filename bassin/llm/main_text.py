@@ -2,11 +2,12 @@
 
 With the markup stripped, an article is a stretch of long lines that lie close together. The text
 lengths are summed over a sliding window of lines: the sum surges where an article begins, and
-dives to nothing where it ends.
+dives to nothing where it ends. What a page marks as its article only helps to choose among the
+stretches so found.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -14,24 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bassin.llm.batches import text_of, with_measures
-from bassin.llm.html_lines import BLANK, Line, page_lines
+from bassin.llm.html_lines import Line, page_lines
 
 
 @dataclass(frozen=True)
 class LineBlocks:
     """Lengths are summed over `window` lines. A sum surges if it reaches `surge` characters, or half
     the page's greatest sum if that is less, so that a short article is found too.
-
-    On a page that marks an article, a character counts `emphasis` times inside it and as much less outside.
     """
 
     window: int = 3
     surge: int = 200
-    emphasis: int = 32
 
     def __post_init__(self):
-        if self.window < 2 or self.surge < 1 or self.emphasis < 1:
-            raise ValueError("a window has at least two lines, and surge and emphasis are positive")
+        if self.window < 2 or self.surge < 1:
+            raise ValueError("a window has at least two lines, and surge is positive")
 
 
 def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), html: str = "html") -> DataFrame:
@@ -50,9 +48,8 @@ def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks(), html: st
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    lines = _articles_set_apart(page_lines(html), blocks.window)
-    lengths = _weighted_lengths(lines, blocks.emphasis)
-    kept = (line for surge, dive in surges_and_dives(lengths, blocks) for line in _without_end_links(lines[surge:dive]))
+    lines = page_lines(html)
+    kept = (line for start, stop in _chosen_stretches(lines, blocks) for line in _without_end_links(lines[start:stop]))
     return " ".join(line.text for line in kept if line.text)
 
 
@@ -68,22 +65,33 @@ def surges_and_dives(lengths: Sequence[float], blocks: LineBlocks) -> Iterator[t
         start += len(stretch)
 
 
-def _articles_set_apart(lines: Sequence[Line], window: int) -> list[Line]:
-    """The lines with a full window of blank ones wherever an article begins or ends."""
-    spaced, in_article = [], False
-    for line in lines:
-        if line.text and line.in_article != in_article:
-            spaced += [BLANK] * window
-            in_article = line.in_article
-        spaced.append(line)
-    return spaced
-
+def _chosen_stretches(lines: Sequence[Line], blocks: LineBlocks) -> list[tuple[int, int]]:
+    """The stretches that lie mostly in a marked article, if the longest has as much text as all unmarked surges.
 
-def _weighted_lengths(lines: Sequence[Line], emphasis: int) -> list[float]:
-    """Links count for nothing, except that a run of them does not end an article."""
-    if not any(line.in_article and line.plain_chars for line in lines):
-        return [line.plain_chars for line in lines]
-    return [max(line.plain_chars * emphasis, 1) if line.in_article else line.plain_chars / emphasis for line in lines]
+    Otherwise the mark may be that of a teaser, and every surge is kept. Links count for nothing.
+    """
+    lengths = [line.plain_chars for line in lines]
+    sizes = {ends: sum(lengths[slice(*ends)]) for ends in surges_and_dives(lengths, replace(blocks, surge=1))}
+    claimed = [line.plain_chars * line.in_article for line in lines]
+    marked = {ends: size for ends, size in sizes.items() if 2 * sum(claimed[slice(*ends)]) > size}
+    surges = list(surges_and_dives(lengths, blocks))
+    unmarked = [ends for ends in surges if ends not in marked]
+    if max(marked.values(), default=0) >= sum(sizes[ends] for ends in unmarked):
+        return _joined(marked, lines)
+    # An article that surges keeps its short stretches too.
+    return _joined(sorted([*marked, *unmarked]), lines) if len(unmarked) < len(surges) else surges
+
+
+def _joined(stretches: Iterable[tuple[int, int]], lines: Sequence[Line]) -> list[tuple[int, int]]:
+    """Stretches that only an article's own links keep apart become one."""
+    joined: list[tuple[int, int]] = []
+    for start, stop in stretches:
+        while not lines[stop - 1].plain_chars:
+            stop -= 1
+        if joined and all(line.in_article for line in lines[joined[-1][1] - 1 : start + 1] if line.text):
+            start = joined.pop()[0]
+        joined.append((start, stop))
+    return joined
 
 
 def _without_end_links(lines: Sequence[Line]) -> Sequence[Line]:

@@ -28,6 +28,7 @@ LAYOUTS = {
     f'<div class="sidebar">{CHATTER}</div></div><div>All rights reserved.</div>',
     "misleading article": f'<article class="post comments-open">{BODY}<div id="comments">{CHATTER}</div></article>',
     "teaser with a headline": f'<div class="related"><article><h1>Other</h1>{CHATTER}</article></div><div>{BODY}</div>',
+    "unnamed teaser": f"<div>{BODY}</div><div><article><p>{prose(4, 12)}</p></article></div>",
     "picture and advert within": f'<div><h1>A title</h1><p>{FIRST}</p><div><img></div><div class="ads">Buy</div>'
     f"<p>Yes.</p><p>{SECOND}</p></div>",
     "scripts": f'<title>T</title><script>x = "</p><p>{CHATTER}"</SCRIPT ><!-- <p>{CHATTER} -->'
@@ -40,6 +41,17 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("n_teasers", [1, 8])
+def test_long_teasers_do_not_displace_an_unmarked_body(n_teasers):
+    assert ARTICLE in main_text(f"<div>{BODY}</div>" + f"<article><p>{CHATTER}</p></article>" * n_teasers)
+
+
+@pytest.mark.parametrize("after", ["", f"<div><p>{CHATTER * 5}</p></div>"], ids=["alone", "long comments"])
+def test_an_article_keeps_its_inner_links_and_short_end(after):
+    html = f'<article>{BODY}<ul><li><a href="/1">One</a><li><a href="/2">Two</a></ul><div><div><p>End.</article>'
+    assert main_text(html + after).startswith(f"{ARTICLE} One Two End.")
+
+
 def test_text_is_kept_from_the_rise_of_a_surge_to_its_dive():
     lengths = [9, 0, 0, 0, 5, 0, 150, 0, 80, 0, 0, 3, 0, 0, 0, 20, 0, 0, 0, 300]
     assert list(surges_and_dives(lengths, LineBlocks(window=3, surge=200))) == [(4, 14), (19, 20)]
