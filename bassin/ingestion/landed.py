@@ -170,7 +170,7 @@ def _unpacked(folder: Folder, path: str) -> Iterator[BinaryIO]:
 def _shares(piece_bytes: int, folder: Folder, version: dict) -> list[dict]:
     try:
         with folder.open(version["file_path"]) as stream:
-            return [{**version, "share": piece._asdict()} for piece in pieces_of(stream, piece_bytes)]
+            return [{**version, "share": piece._asdict()} for piece in pieces_of(stream, piece_bytes, stream.size())]
     except FileNotFoundError:
         return []
 

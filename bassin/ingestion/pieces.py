@@ -4,6 +4,7 @@ Nothing is validated here. A file is valid exactly if all its pieces are, and Sp
 """
 
 from collections.abc import Iterator
+from math import inf
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -36,14 +37,17 @@ class Piece(NamedTuple):
         return b"[" * (self.number > 0) + content + b"]" * (self.stop is not None)
 
 
-def pieces_of(stream: BinaryIO, piece_bytes: int) -> list[Piece]:
-    """Pieces of about `piece_bytes`, each cut at a comma or line feed that belongs to neither side."""
-    layout, cuts = _cuts(stream, piece_bytes) if len(stream.read(piece_bytes + 1)) > piece_bytes else (None, [])
+def pieces_of(stream: BinaryIO, piece_bytes: int, size: float = inf) -> list[Piece]:
+    """Pieces of about `piece_bytes`, each cut at a comma or line feed that belongs to neither side.
+
+    A stream that cannot seek beyond its end needs its `size`.
+    """
+    layout, cuts = _cuts(stream, piece_bytes, size) if len(stream.read(piece_bytes + 1)) > piece_bytes else (None, [])
     bounds = zip([0, *(cut + 1 for cut in cuts)], [*cuts, None])
     return [Piece(number, layout if cuts else None, *bound) for number, bound in enumerate(bounds)]
 
 
-def _cuts(stream: BinaryIO, piece_bytes: int) -> tuple[str | None, list[int]]:
+def _cuts(stream: BinaryIO, piece_bytes: int, size: float) -> tuple[str | None, list[int]]:
     """A file holds lines if its first line closes all that it opens and something follows. Else it is one value."""
     start, first_byte = _next_content(stream, 0)
     cuts, in_first_line = [], True
@@ -53,7 +57,7 @@ def _cuts(stream: BinaryIO, piece_bytes: int) -> tuple[str | None, list[int]]:
             in_first_line = False
             if depths[line_ends[0]] == 0:
                 if _next_content(stream, int(places[line_ends[0]]))[1]:
-                    return LINES, list(_line_cuts(stream, piece_bytes))
+                    return LINES, list(_line_cuts(stream, piece_bytes, size))
                 break
     return (ARRAY, cuts) if first_byte == b"[" else (None, [])
 
@@ -84,9 +88,16 @@ def _marks(stream: BinaryIO, place: int, block_bytes: int) -> Iterator[tuple[np.
         is_escaped = block.endswith(b"\\")
 
 
-def _line_cuts(stream: BinaryIO, piece_bytes: int) -> Iterator[int]:
-    place = stream.seek(0)
-    while block := stream.read(piece_bytes):
+def _line_cuts(stream: BinaryIO, piece_bytes: int, size: float) -> Iterator[int]:
+    """The next line feed after each step of `piece_bytes`. What is stepped over is not read."""
+    place = piece_bytes
+    while place < size:
+        stream.seek(place)
+        if not (block := stream.read(min(piece_bytes, 1 << 12))):
+            return
         if b"\n" in block:
-            yield place + block.rindex(b"\n")
-        place += len(block)
+            place += block.index(b"\n")
+            yield place
+            place += piece_bytes
+        else:
+            place += len(block)

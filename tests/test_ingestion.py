@@ -1,6 +1,7 @@
 """Loading landed files. The damaged files are made up for the tests."""
 
 import gzip
+import io
 import json
 import os
 import time
@@ -13,6 +14,7 @@ from bassin.datasets import OFFERS
 from bassin.ingestion import jobs, raw_store
 from bassin.ingestion.landed import FileFolder, FileTable
 from bassin.ingestion.layouts import OffersByYear
+from bassin.ingestion.pieces import pieces_of
 from bassin.ingestion.raw_store import RawStore
 from bassin.ingestion.streams import keep_sweeping, sweep
 from bassin.models.jobs import stg_offers, stg_population
@@ -166,6 +168,23 @@ def test_only_a_path_that_came_with_a_snapshot_opens_another(spark, store, landi
     assert [day for _, day in dated] == [date(2025, month, 1) for month in months]
 
 
+def test_json_lines_are_cut_without_reading_the_whole_file():
+    class Metered(io.BytesIO):
+        n_read = 0
+
+        def read(self, size=-1):
+            block = super().read(size)
+            self.n_read += len(block)
+            return block
+
+    records = ({"item": item, "text": "x" * (100_000 if item == 5000 else 80)} for item in range(40_000))
+    content = "".join(f"{json.dumps(record)}\n" for record in records).encode()
+    stream = Metered(content)
+    pieces = pieces_of(stream, 1 << 16)
+    assert len(pieces) > 50 and stream.n_read < len(content) / 5
+    assert b"\n".join(piece.read(stream, 1 << 20) for piece in pieces) == content
+
+
 def test_large_files_are_read_in_pieces_and_loads_are_bounded_by_bytes(spark, landing, warehouse):
     records = [{"text": 'a "],[" \\', "list": [item, {"b": "é,\n"}]} if item % 3 else [item] for item in range(40)]
     lines = "".join(f"{as_text(record)}\r\n\n" for record in records)
