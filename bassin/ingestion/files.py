@@ -9,7 +9,7 @@ from bassin.datasets import DATASETS
 from bassin.functions.json_text import elements_as_json, is_json, numbers_kept, numbers_restored, with_parsed
 from bassin.ingestion.pieces import ARRAY, LINES
 from bassin.operators.frames import with_column_once
-from bassin.storage.scratch import materialize
+from bassin.storage.scratch import materialize_large
 
 VERSION = ("file_id", "file_path", "landed_at")
 
@@ -89,7 +89,7 @@ class ParsedFiles:
 
     @classmethod
     def of(cls, opened: DataFrame) -> "ParsedFiles":
-        return cls(materialize(with_records(opened)))
+        return cls(materialize_large(with_records(opened)))
 
     def totals(self) -> DataFrame:
         """The pieces `with_file_totals` and without their records, which are therefore not shuffled."""

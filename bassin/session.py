@@ -2,8 +2,11 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,3 +58,29 @@ def by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(setting)
+
+
+def sibling(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, for one read or write. Jobs that run beside it notice nothing."""
+    return _session_with(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+
+
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of a sibling session as rows of `spark`. Their files are still read by the settings that opened them."""
+    view = f"handed_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@lru_cache(maxsize=32)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    # Each new session takes over `RDD.toDF`, which has to stay with the caller's.
+    to_frame = RDD.toDF
+    session = spark.newSession()
+    RDD.toDF = to_frame
+    for setting, value in settings - session.conf.getAll.items():
+        session.conf.set(setting, value)
+    return session

@@ -15,7 +15,7 @@ from bassin.operators.parallelism import spread
 from bassin.sources.landing import Landing
 from bassin.sources.paging import MAX_PAGES, RUN, RUN_YEAR, ZONE, Traffic
 from bassin.sources.services import Scope, Service
-from bassin.storage.scratch import checkpoint, materialize
+from bassin.storage.scratch import checkpoint, materialize_large
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def land_runs(
 ) -> Collection:
     """Land those runs of `responses` that their `traffic` shows to be complete, and report on all of them."""
     years = checkpoint(_years_to_play(traffic, newest_complete_only))
-    pages = materialize(_pages(responses, traffic.answers(years.where("is_complete")), datasets))
+    pages = materialize_large(_pages(responses, traffic.answers(years.where("is_complete")), datasets))
     runs = years.groupBy(*RUN, "is_complete").agg(
         _years_where("is_failed").alias("failed_years"), _years_where("is_capped").alias("capped_years")
     )

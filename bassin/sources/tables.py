@@ -11,6 +11,7 @@ from bassin.datasets import DATASETS, Dataset
 from bassin.operators.frames import union_labelled
 from bassin.operators.parallelism import concurrently, spread
 from bassin.storage.filesystem import glob, is_folder
+from bassin.storage.parquet import LARGE_ROWS, read_parquet
 
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 RAW_SCHEMA = "record_id bigint, source_file string, loaded_at timestamp_ntz, raw_data string, snapshot_date date"
@@ -31,6 +32,8 @@ SCHEMAS = {
     "file_notices": NOTICE_SCHEMA,
 }
 
+_PORTIONS = dict.fromkeys(("api_responses", "api_later_responses", "landed_files"), LARGE_ROWS)
+
 # Ingestion partitions a raw table by snapshot_date, and within that by the number of the load.
 LOAD = "load"
 
@@ -50,7 +53,7 @@ def has_raw_tables(spark: SparkSession, data_dir: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(_stored_schema(name)).parquet(table_location(data_dir, name)).drop(LOAD)
+    return read_parquet(spark, table_location(data_dir, name), _stored_schema(name), _PORTIONS.get(name, {})).drop(LOAD)
 
 
 def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
