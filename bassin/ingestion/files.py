@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bassin.datasets import DATASETS
 from bassin.functions.json_text import elements_as_json, is_json, numbers_kept, numbers_restored, with_parsed
-from bassin.ingestion.pieces import ARRAY, LINES
+from bassin.ingestion.pieces import ARRAY, LINES, RECORDS
 from bassin.operators.frames import with_column_once
 from bassin.storage.scratch import materialize_large
 
@@ -44,6 +44,7 @@ def with_records(pieces: DataFrame) -> DataFrame:
     lines = F.filter(all_lines, lambda line: F.ltrim(line, white_space) != "")
     records = (
         F.when(~is_eligible() | (in_array & (F.zeroifnull(F.array_size(elements)) == 0)), None)
+        .when(F.col("layout") == RECORDS, F.split(text, "\n"))
         .when(elements.isNotNull(), F.transform(elements_as_json(elements, F.col("array_text")), numbers_restored))
         .when(~starts_as_array & ~in_lines & is_json(text), F.array(F.btrim(text, white_space)))
         .when(F.forall(lines, is_json), lines)

@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from bassin.datasets import DATASETS
 from bassin.functions.periods import utc_time
+from bassin.functions.plain_json import record_lines
 from bassin.ingestion.files import in_current_folder
-from bassin.ingestion.pieces import Piece, pieces_of
+from bassin.ingestion.pieces import LINES, RECORDS, Piece, pieces_of
 from bassin.operators.frames import small_frame
 from bassin.operators.joins import BROADCAST_ROW_LIMIT
 from bassin.operators.parallelism import spread
@@ -127,13 +128,19 @@ class FileFolder:
                 results.append(result)
                 n_chars += len(result.get("file_text") or "")
                 if len(results) >= _ROWS_PER_BATCH or n_chars >= _TEXT_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                    yield pa.RecordBatch.from_pylist(_with_plain_records(results), arrow_schema)
                     results, n_chars = [], 0
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+            yield pa.RecordBatch.from_pylist(_with_plain_records(results), arrow_schema)
 
         return rows.mapInArrow(run, schema)
 
 
+def _with_plain_records(rows: list[dict]) -> list[dict]:
+    """The rows, with each `file_text` that needs no parsing in the layout `RECORDS`."""
+    plain = record_lines(None if row.get("layout") == LINES else row.get("file_text") for row in rows)
+    return [{**row, "layout": RECORDS, "file_text": lines} if lines else row for row, lines in zip(rows, plain)]
+
+
 def _identified(found: DataFrame) -> DataFrame:
     landed_at = utc_time(F.timestamp_micros(F.expr("modified div 1000")))
     return found.select(F.xxhash64(*found.columns).alias("file_id"), landed_at.alias("landed_at"), "*")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bassin.datasets import Dataset, per_source
-from bassin.operators.joins import BROADCAST_ROW_LIMIT, lookup
+from bassin.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, lookup
 from bassin.sources.landing import COLLECTED_PART
 from bassin.sources.tables import LOAD, RAW_SCHEMA, table_location
+from bassin.storage.scratch import checkpoint
 from bassin.storage.table import Table
 
 _LOADS = (
@@ -19,6 +20,7 @@ _LOADS = (
 _LANDINGS = "file_id bigint, file_path string, landed_at timestamp_ntz"
 _NOTICES = "file_id bigint, message_id bigint, deliveries bigint, first_delivered_at timestamp_ntz"
 _PERIODS = {"monthly": "month", "yearly": "year"}
+_ID_BLOCK_BITS = 12
 
 
 class LoadHistory:
@@ -43,20 +45,39 @@ class LoadHistory:
         the run before. Any other file is replaced by a later version of its path, or by a later
         snapshot that was collected or whose date was stated.
         """
+        files = self._files_in_force(dataset)
+        days, count = files.agg(F.collect_set("snapshot_date"), F.count("*")).first()
+        ids = F.broadcast(files.select("file_id")) if count <= BROADCAST_ROW_LIMIT else files.select("file_id")
+        records = self.records(dataset).where(F.col("snapshot_date").isin(days))
+        return records.join(ids, "file_id", "left_semi").drop("file_id", "item_number")
+
+    def still_in_force(self, rows: DataFrame, dataset: Dataset) -> DataFrame:
+        """The rows whose `record_id` is in force. A file's ids are one range, so it is met in a few blocks of ids."""
+        first, last, record = F.col("first_id"), F.col("last_record_id"), F.col("record_id")
+        blocks = F.sequence(F.shiftright(first, _ID_BLOCK_BITS), F.shiftright(last, _ID_BLOCK_BITS))
+        ranges = checkpoint(
+            self._files_in_force(dataset)
+            .where("record_count > 0")
+            .withColumn("first_id", last - F.col("record_count") + 1)
+            .select(first, last, F.explode(blocks).alias("block"))
+        )
+        is_within = (F.shiftright(record, _ID_BLOCK_BITS) == F.col("block")) & record.between(first, last)
+        return rows.join(broadcast_if_small(ranges), is_within, "left_semi")
+
+    def last_record_id(self) -> int:
+        return self.loads.read().agg(F.zeroifnull(F.max("last_record_id"))).first()[0]
+
+    def _files_in_force(self, dataset: Dataset) -> DataFrame:
         loaded = self.loads.read().where((F.col("source_name") == dataset.name) & (F.col("outcome") == "loaded"))
         is_collected = F.isnotnull(_run_date())
         age = F.struct(_run_date(), F.when(~is_collected, F.struct("landed_at", "last_record_id")))
         aged = loaded.withColumns({"is_collected": is_collected, "delivery": delivery(), "age": age})
         last_dated = loaded.agg(F.max(F.when(F.col("is_dated"), F.col("snapshot_date")))).scalar()
-        files = (
+        return (
             lookup(aged, aged.groupBy("delivery").agg(F.max("age").alias("newest")), ["delivery"])
             .where(F.col("age") == F.col("newest"))
             .where(F.col("is_collected") | ~(F.col("snapshot_date") < last_dated).eqNullSafe(True))
         )
-        days, count = files.agg(F.collect_set("snapshot_date"), F.count("*")).first()
-        ids = F.broadcast(files.select("file_id")) if count <= BROADCAST_ROW_LIMIT else files.select("file_id")
-        records = self.records(dataset).where(F.col("snapshot_date").isin(days))
-        return records.join(ids, "file_id", "left_semi").drop("file_id", "item_number")
 
     def dating(self, files: DataFrame, stated: date | None) -> dict[str, Column]:
         """For files that are about to be loaded: their `snapshot_date`, and whether it `is_dated` or inferred.

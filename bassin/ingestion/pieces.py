@@ -12,6 +12,9 @@ import numpy as np
 # A piece of an `ARRAY` lacks the brackets at its cuts, and one of `LINES` is whole lines.
 ARRAY, LINES = "array", "lines"
 
+# The layout of a text that was found to be valid, and reduced to one record per line.
+RECORDS = "records"
+
 _WHITE_SPACE = b" \t\r\n"
 _IS_MARK = np.isin(np.arange(256), list(b'"[]{},\n'))
 _DEPTH_CHANGE = np.isin(np.arange(256), list(b"[{")).astype(int) - np.isin(np.arange(256), list(b"]}"))

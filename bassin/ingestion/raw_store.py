@@ -15,6 +15,7 @@ from bassin.ingestion.load_history import LoadHistory, delivery
 from bassin.operators.joins import BROADCAST_ROW_LIMIT, lookup
 from bassin.operators.ordering import with_running_total
 from bassin.operators.parallelism import side_by_side
+from bassin.session import tuned
 from bassin.sources.tables import LOAD, table_location
 from bassin.storage.filesystem import glob, make_folder, move
 from bassin.storage.scratch import checkpoint
@@ -23,6 +24,9 @@ from bassin.storage.warehouse import RAW, Warehouse
 
 _FILE = ["file_id", "file_path"]
 
+# A task that may keep a file open for each source and snapshot need not sort its records.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass
 class RawStore:
@@ -103,12 +107,12 @@ class RawStore:
             lambda: with_running_total(totals, "end", count, ["landed_at", "file_path", "file_id", "piece"]),
             lambda: self.log.dating(totals, self.snapshot_date),
             parsed.pieces.count,
-            lambda: self.history().agg(F.zeroifnull(F.max("last_record_id"))).first()[0],
+            self.log.last_record_id,
         )
         now = utc_time(F.lit(datetime.now(UTC)))
         pieces = counted.withColumns({**dating, "end": F.col("end") + ids_before, "loaded_at": now})
         records = _raw_rows(parsed.beside_records(F.broadcast(pieces) if n_pieces <= BROADCAST_ROW_LIMIT else pieces))
-        records.write.parquet(self._unpublished(commit), partitionBy=["source_name", "snapshot_date"])
+        tuned(records, _UNSORTED).write.parquet(self._unpublished(commit), partitionBy=["source_name", "snapshot_date"])
         files = pieces.groupBy(pieces.drop("piece", "piece_records", "items_before", "end").columns)
         self.log.loads.write(files.agg(F.max("end").alias("last_record_id")).join(notices, _FILE), commit)
         self._publish(commit)

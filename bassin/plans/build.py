@@ -1,7 +1,7 @@
 """Building models into a warehouse, each checked before anything is built on it."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
 
@@ -16,6 +16,7 @@ from bassin.operators.frames import small_frame
 from bassin.operators.parallelism import concurrently, side_by_side
 from bassin.quality.checks import audit
 from bassin.quality.suite import CHECKS
+from bassin.session import SETTINGS, tuned
 from bassin.sources.snapshots import Records
 from bassin.storage.scratch import checkpoint
 from bassin.storage.table import Table
@@ -24,6 +25,10 @@ from bassin.storage.warehouse import QUALITY, Warehouse
 log = logging.getLogger(__name__)
 
 _RESULT_SCHEMA = "build int, model string, check_name string, column_name string, failures bigint, passed boolean"
+_COMPILED = {setting: SETTINGS[setting] for setting in ["spark.sql.codegen.hugeMethodLimit"]}
+
+# Gives the typed rows of a source's raw records.
+Staging = Callable[[DataFrame, Dataset], DataFrame]
 
 
 class Gate(StrEnum):
@@ -69,6 +74,7 @@ def build(
     datasets: Iterable[Dataset] = DATASETS,
     gate: str = Gate.STRICT,
     controls: Mapping[str, str] | None = None,
+    staging: Staging = stage,
 ) -> list[Outcome]:
     """Restage `datasets`, rebuild everything downstream of them and store the results of all checks.
 
@@ -76,7 +82,7 @@ def build(
     replaced atomically, so a build that stopped is simply run again. `controls` names a column to sum per model.
     """
     gate, selected = Gate(gate), affected_by(datasets)
-    builder = _Builder(warehouse, records, gate, controls or {})
+    builder = _Builder(warehouse, records, gate, controls or {}, staging)
     builder.inputs.update({name: MODELS[name].register(warehouse) for name in _other_parents(selected)})
     outcomes = []
     for wave in WAVES:
@@ -113,6 +119,7 @@ class _Builder:
     records: Records
     gate: Gate = Gate.STRICT
     controls: Mapping[str, str] = field(default_factory=dict)
+    staging: Staging = stage
     inputs: dict[str, DataFrame] = field(default_factory=dict)
 
     def attempt(self, model: Model) -> Outcome:
@@ -139,7 +146,7 @@ class _Builder:
     def _replace(self, model: Model) -> DataFrame:
         table = self.warehouse.table(model.layer, model.name)
         if model.dataset:
-            table.replace(stage(self.records(model.dataset), model.dataset))
+            table.replace(tuned(self.staging(self.records(model.dataset), model.dataset), _COMPILED))
         elif model.transform:
             table.replace(model.transform(*self._parents(model)), model.cluster_by)
         return model.register(self.warehouse)

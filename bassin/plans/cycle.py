@@ -4,7 +4,7 @@ A cycle is numbered by the day of its month's last run. Each of its results is w
 that number and its changes come last, so a cycle that stopped anywhere is simply played again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bassin.analytics.rankings import alert_lines, rate_alerts
-from bassin.datasets import DATASETS
+from bassin.datasets import DATASETS, Dataset
 from bassin.ingestion.landed import FileFolder
+from bassin.ingestion.load_history import LoadHistory
 from bassin.ingestion.raw_store import RawStore
 from bassin.ingestion.status import daily_status
 from bassin.ingestion.streams import sweep
+from bassin.models.staging import stage
 from bassin.operators.changes import change_feed, differs_in
 from bassin.operators.frames import small_frame
 from bassin.operators.parallelism import side_by_side
-from bassin.plans.build import build
+from bassin.plans.build import Staging, build
 from bassin.sources.collection import collect
 from bassin.sources.landing import Landing
 from bassin.sources.paging import ZONE
@@ -59,17 +61,19 @@ class Cycles:
         """Play, oldest first, each month that has a run after the last finished cycle."""
         days = sorted(day for (day,) in self.service.runs(scope).select("run_date").distinct().collect())
         outstanding = [day for day in days if day.toordinal() >= self.changes.next_version()]
+        staging = stage
         for month, run_dates in groupby(outstanding, key=lambda day: day.replace(day=1)):
-            self._play(month, [scope.on(day) for day in run_dates])
+            staging = self._play(month, [scope.on(day) for day in run_dates], staging)
 
-    def _play(self, month: date, scopes: Sequence[Scope]) -> None:
+    def _play(self, month: date, scopes: Sequence[Scope], staging: Staging) -> Staging:
+        """Play one cycle, and return the staging for the next, which reuses the rows that this one has typed."""
         spark, number, store = self.warehouse.spark, scopes[-1].run_date.toordinal(), RawStore(self.warehouse)
         mart, before = self.warehouse.table(MARTS, "mart_imbalance"), self._mart_at_start(number)
         # A later run of the month archives the snapshot before it, which must be loaded by then.
         for scope in scopes:
             collect(self.service, scope, self.landing)
             sweep(FileFolder(spark, self.landing.location), store)
-        build(self.warehouse, raw_records(spark, store.data_dir), DATASETS, self.gate)
+        outcomes = build(self.warehouse, raw_records(spark, store.data_dir), DATASETS, self.gate, staging=staging)
 
         def report(name: str, rows: DataFrame) -> None:
             self.warehouse.table(QUALITY, name).append_batch(rows.withColumn("cycle_month", F.lit(month)), number)
@@ -83,6 +87,8 @@ class Cycles:
         feed = change_feed(mart.read(before) if before else after.limit(0), after, _KEY, _differs)
         shown = ["change_type", *_COMPARED, "population_active", "score_desequilibre"]
         self.changes.append_batch(feed.select(F.lit(month).alias("cycle_month"), *_KEY, *shown), number)
+        built = {outcome.model.name: outcome.rows for outcome in outcomes}
+        return partial(_stage_new_records, store.log, built, store.log.last_record_id())
 
     def _mart_at_start(self, number: int) -> list[Commit]:
         """The content of the imbalance mart when this cycle was first begun, even if it has been rebuilt since."""
@@ -113,5 +119,13 @@ class Cycles:
         )
 
 
+def _stage_new_records(
+    history: LoadHistory, built: Mapping[str, DataFrame], last_typed: int, in_force: DataFrame, dataset: Dataset
+) -> DataFrame:
+    """A replaced record never comes back into force, so all that are needed up to `last_typed` have been `built`."""
+    kept = history.still_in_force(built[dataset.staging_model], dataset)
+    return stage(in_force.where(F.col("record_id") > last_typed), dataset).unionByName(kept)
+
+
 def _differs(old: Column, new: Column) -> Column:
     return differs_in(old, new, _COMPARED, {"population_active": _POPULATION_TOLERANCE})

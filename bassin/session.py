@@ -75,6 +75,11 @@ def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def tuned(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The rows in a sibling session, so that writing them runs under `settings`."""
+    return handed_to(sibling(rows.sparkSession, settings), rows)
+
+
 @lru_cache(maxsize=32)
 def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     # Each new session takes over `RDD.toDF`, which has to stay with the caller's.

@@ -1,14 +1,17 @@
 """Collecting runs from a service into the landing folder."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bassin.datasets import DATASETS, Dataset, per_source
 from bassin.functions.json_text import elements_as_json, numbers_kept, numbers_restored, with_parsed, without_keys
+from bassin.functions.plain_json import member_records
 from bassin.operators.frames import with_column_once
 from bassin.operators.joins import broadcast_if_small
 from bassin.operators.parallelism import spread
@@ -105,10 +108,25 @@ def _pages(responses: DataFrame, answers: DataFrame, datasets: Sequence[Dataset]
     bodies = spread(responses, "response_id").join(broadcast_if_small(checkpoint(places)), "response_id")
     members = ", ".join(sorted({f"{dataset.records_key}: array<string>" for dataset in datasets}))
     records = F.coalesce(per_source(_records_of_page, datasets), F.array())
-    bodies = with_column_once(bodies, "text", numbers_kept("body"))
-    return with_parsed(bodies, "answer", "text", f"struct<{members}>").select(
-        *RUN_YEAR, "page_ref", "page_order", "response_id", F.transform(records, numbers_restored).alias("records")
-    )
+    records = F.coalesce("plain_records", F.transform(records, numbers_restored))
+    page = [*RUN_YEAR, "page_ref", "page_order", "response_id"]
+    bodies = with_column_once(_cut_plain_pages(bodies.select(*page, "body"), datasets), "text", numbers_kept("body"))
+    return with_parsed(bodies, "answer", "text", f"struct<{members}>").select(*page, records.alias("records"))
+
+
+def _cut_plain_pages(bodies: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Swap the `body` of each answer for its `plain_records`, unless it has to be parsed to get them."""
+    layouts = {dataset.name: (dataset.records_key, dataset.dropped_keys) for dataset in datasets}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = zip(batch["source_name"].to_pylist(), batch["body"].cast(pa.large_binary()).to_pylist())
+            found = [member_records(body, *layouts[name]) if body and name in layouts else None for name, body in pages]
+            records = pa.array(found, pa.list_(pa.binary())).cast(pa.list_(batch["body"].type))
+            left = pc.if_else(records.is_null(), batch["body"], None)
+            yield batch.drop_columns("body").append_column("body", left).append_column("plain_records", records)
+
+    return bodies.mapInArrow(cut, ", ".join([*map(" ".join, bodies.dtypes), "plain_records array<string>"]))
 
 
 def _records_of_page(dataset: Dataset) -> Column:

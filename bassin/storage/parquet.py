@@ -12,7 +12,11 @@ from pyspark.sql.types import StructType
 from bassin.session import handed_to, sibling
 
 # For rows of up to some megabytes each.
-LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "8", "spark.sql.files.maxPartitionBytes": "16m"}
+LARGE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # The writer would otherwise buffer 100 to 10,000 rows before it first looks at their size.
 LARGE_ROW_OPTIONS = {

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.session import is_single_machine
+from bassin.session import is_single_machine, tuned
 from bassin.storage.parquet import LARGE_ROW_OPTIONS, LARGE_ROWS, read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,5 +47,5 @@ def materialize_large(rows: DataFrame) -> DataFrame:
     """`materialize` rows that each hold a whole page or file, of which a task writes and reads a few at a time."""
     spark = rows.sparkSession
     location = scratch_folder(spark, "rows")
-    rows.write.options(**LARGE_ROW_OPTIONS).parquet(location)
+    tuned(rows, LARGE_ROWS).write.options(**LARGE_ROW_OPTIONS).parquet(location)
     return read_parquet(spark, location, rows.schema, LARGE_ROWS)

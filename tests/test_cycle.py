@@ -7,13 +7,14 @@ import pytest
 
 from bassin.datasets import OFFERS
 from bassin.ingestion.raw_store import RawStore
+from bassin.models import staging
 from bassin.plans.build import ChecksFailed
 from bassin.plans.jobs import initial_load, monthly_cycle
 from bassin.sources.jobs import collect_offers, collection_resume
 from bassin.sources.landing import Landing
 from bassin.sources.services import LiveService, Request
 from bassin.storage.table import Table
-from bassin.storage.warehouse import MARTS, QUALITY, Warehouse
+from bassin.storage.warehouse import MARTS, QUALITY, STAGING, Warehouse
 from tests.support import (
     APRIL,
     MAY,
@@ -67,6 +68,24 @@ def test_months_are_caught_up_in_one_warehouse_and_neither_a_stop_nor_a_repeat_d
     assert rows(loads, "cycle_month", "files_loaded", "records_loaded") == [(APRIL, 3, 3), (MAY, 5, 4)]
 
 
+def test_catching_up_types_each_record_once(spark, inputs, landing, warehouse, monkeypatch):
+    typed, type_records = [], staging.type_records
+
+    def noting(records, *arguments):
+        typed.extend(rows(records, "record_id"))
+        return type_records(records, *arguments)
+
+    monkeypatch.setattr(staging, "type_records", noting)
+    for zone, size in (("a", 2), ("b", 5000), ("c", 2)):
+        inputs.complete_run("offers", *[offer(zone)] * size, zone=zone)
+    inputs.complete_run("offers", offer("a", offers=40), zone="a", run=MAY)
+    inputs.complete_run("offers", zone="c", run=MAY)
+    monthly_cycle(spark, inputs.dir, landing, warehouse, gate="warn")
+    staged = Warehouse(spark, warehouse).table(STAGING, "stg_offers").read()
+    assert rows(staged, "code_departement", OFFERS.measure) == [("a", 40)] + [("b", 10)] * 5000
+    assert len(typed) == len(set(typed)) == 5005
+
+
 def test_the_default_gate_leaves_a_failing_month_outstanding(spark, inputs, landing, warehouse):
     inputs.complete_run("offers", offer(type_d_emploi="Stage"))
     with pytest.raises(ChecksFailed, match="stg_offers"):
