@@ -9,7 +9,7 @@ from bassin.ingestion.landed import FileTable
 from bassin.models.lineage import MODELS
 from bassin.models.on_demand import Models
 from bassin.operators.frames import small_frame, union_all
-from bassin.operators.parallelism import side_by_side
+from bassin.operators.parallelism import materialize_bounded, side_by_side
 from bassin.sources.snapshots import previous_snapshot, raw_folder, raw_records
 from bassin.sources.tables import for_each_source, read_raw
 from bassin.storage.scratch import materialize
@@ -29,7 +29,8 @@ def raw_compaction(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the offer figures that the newest collection added, removed or revised."""
-    return revisions.offer_differences(read_raw(spark, data_dir, OFFERS))
+    raw = read_raw(spark, data_dir, OFFERS)
+    return materialize_bounded(revisions.offer_differences(raw), raw.count())
 
 
 def offers_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

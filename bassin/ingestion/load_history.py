@@ -9,6 +9,7 @@ from bassin.datasets import Dataset, per_source
 from bassin.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, lookup
 from bassin.sources.landing import COLLECTED_PART
 from bassin.sources.tables import LOAD, RAW_SCHEMA, table_location
+from bassin.storage.parquet import JSON_RECORDS, read_parquet
 from bassin.storage.scratch import checkpoint
 from bassin.storage.table import Table
 
@@ -35,8 +36,9 @@ class LoadHistory:
 
     def records(self, dataset: Dataset) -> DataFrame:
         """A source's raw table, with the `file_id` and `item_number` that each record came from."""
-        reader = self.loads.spark.read.schema(f"file_id bigint, item_number int, {RAW_SCHEMA}")
-        return reader.parquet(table_location(self._raw_folder, dataset.raw_table)).drop(LOAD)
+        schema = f"file_id bigint, item_number int, {RAW_SCHEMA}"
+        location = table_location(self._raw_folder, dataset.raw_table)
+        return read_parquet(self.loads.spark, location, schema, JSON_RECORDS).drop(LOAD)
 
     def records_in_force(self, dataset: Dataset) -> DataFrame:
         """The records of a source's raw table that nothing loaded since has replaced.

@@ -1,4 +1,4 @@
-"""Keeping all cores busy."""
+"""Keeping all cores busy, with tasks of bounded size."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,12 +8,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from bassin.session import handed_to, tuned
+from bassin.storage.scratch import materialize
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # A session setting, unset by default: the number of tasks among which JSON text is dealt before it is parsed.
 PARSING_TASKS_SETTING = "spark.bassin.parsingTasks"
 
+ROWS_PER_TASK = 250_000
+
 _CONCURRENT_ACTIONS = 12
 
 
@@ -26,6 +31,22 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(int(n_tasks), unique_key) if n_tasks else rows
 
 
+def in_bounded_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in a sibling session that deals `n_rows` among tasks of about `ROWS_PER_TASK` at most in each shuffle.
+
+    Spark merges shuffle partitions by their packed size, and repetitive keys take ten times that in memory.
+    Unlike a `repartition`, this leaves aggregates to reduce a hot key before it is shuffled.
+    """
+    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // ROWS_PER_TASK + 1)
+    settings = {"spark.sql.shuffle.partitions": str(n_tasks), "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+    return tuned(rows, settings)
+
+
+def materialize_bounded(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Compute the result of grouping `n_rows` now and `in_bounded_tasks`, and return it to its own session."""
+    return handed_to(rows.sparkSession, materialize(in_bounded_tasks(rows, n_rows)))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The results of independent Spark actions, which run at the same time and in the caller's job group."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -11,7 +11,7 @@ from bassin.datasets import DATASETS, Dataset
 from bassin.operators.frames import union_labelled
 from bassin.operators.parallelism import concurrently, spread
 from bassin.storage.filesystem import glob, is_folder
-from bassin.storage.parquet import LARGE_ROWS, read_parquet
+from bassin.storage.parquet import JSON_RECORDS, LARGE_ROWS, read_parquet
 
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 RAW_SCHEMA = "record_id bigint, source_file string, loaded_at timestamp_ntz, raw_data string, snapshot_date date"
@@ -32,7 +32,10 @@ SCHEMAS = {
     "file_notices": NOTICE_SCHEMA,
 }
 
-_PORTIONS = dict.fromkeys(("api_responses", "api_later_responses", "landed_files"), LARGE_ROWS)
+_PORTIONS = {
+    **{dataset.raw_table: JSON_RECORDS for dataset in DATASETS},
+    **dict.fromkeys(("api_responses", "api_later_responses", "landed_files"), LARGE_ROWS),
+}
 
 # Ingestion partitions a raw table by snapshot_date, and within that by the number of the load.
 LOAD = "load"

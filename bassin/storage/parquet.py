@@ -1,7 +1,7 @@
 """Reading and writing Parquet in portions that fit a task, whatever the caller's session is set to.
 
 Spark reads 4,096 rows at a time and gives a task up to 128 MB of packed bytes. Neither bounds the
-memory that it takes when a row is a whole page or file of JSON, which shrinks tens of times.
+memory that it takes: JSON shrinks tens of times, and a row may be a whole page or file of it.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from bassin.session import handed_to, sibling
 
+# For single JSON records: some hundred thousand to a task, which may have to sort or group them all.
+JSON_RECORDS = {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.openCostInBytes": "256k"}
+
 # For rows of up to some megabytes each.
 LARGE_ROWS = {
     "spark.sql.parquet.columnarReaderBatchSize": "8",

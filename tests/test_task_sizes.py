@@ -1,15 +1,20 @@
 """What one task holds at a time is bounded, whatever the session is set to. All records are made up for the tests."""
 
+from collections.abc import Callable
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bassin.catalogue import all_jobs
 from bassin.ingestion.files import ParsedFiles
 from bassin.ingestion.landed import FileTable
+from bassin.operators import parallelism
 from bassin.session import sibling
 from bassin.sources.tables import read_table
+from tests.support import offer
 
 
 def batches_read(table: DataFrame) -> int:
@@ -41,3 +46,35 @@ def test_a_sibling_session_follows_its_origin_and_leaves_it_alone(spark, setting
         assert sibling(spark, own).conf.getAll == before | own
         assert spark.conf.getAll == before
     assert spark.sparkContext.emptyRDD().toDF("x int").sparkSession is spark
+
+
+def test_raw_records_are_scanned_in_small_splits_however_few_the_cores(spark, inputs, settings):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    for number in range(6):
+        inputs.raw("offers", *({"noise": Random(f"{number} {item}").randbytes(50_000).hex()} for item in range(24)))
+    assert read_table(spark, inputs.dir, "offers_raw").select(F.spark_partition_id()).distinct().count() >= 3
+
+
+@pytest.fixture
+def widest_stage(spark, inputs, settings, monkeypatch) -> Callable[[str], tuple[int, int]]:
+    """Runs a job on 20 cells loaded twice, with two rows to a task. Gives its most tasks in a stage, and its rows."""
+    settings({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 2)
+    inputs.raw("offers", *(offer(str(item // 2)) for item in range(40)))
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs_so_far() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+        return set(tracker.getJobIdsForGroup())
+
+    def run(name: str) -> tuple[int, int]:
+        before, result = jobs_so_far(), all_jobs()[name](spark, inputs.dir)
+        assert result.sparkSession is spark
+        stages = [stage for job in jobs_so_far() - before for stage in tracker.getJobInfo(job).stageIds]
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage), result.count()
+
+    return run
+
+
+def test_snapshots_are_compared_by_more_tasks_as_they_grow(widest_stage):
+    assert widest_stage("snapshot_diff") == (21, 20)
