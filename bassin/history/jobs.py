@@ -9,7 +9,7 @@ from bassin.ingestion.landed import FileTable
 from bassin.models.lineage import MODELS
 from bassin.models.on_demand import Models
 from bassin.operators.frames import small_frame, union_all
-from bassin.operators.parallelism import materialize_bounded, side_by_side
+from bassin.operators.parallelism import in_bounded_tasks, materialize_bounded, side_by_side
 from bassin.sources.snapshots import previous_snapshot, raw_folder, raw_records
 from bassin.sources.tables import for_each_source, read_raw
 from bassin.storage.scratch import materialize
@@ -21,7 +21,8 @@ def raw_compaction(spark: SparkSession, data_dir: str, warehouse: str | None = N
     target = Warehouse.at(spark, warehouse)
 
     def store(dataset: Dataset) -> DataFrame:
-        compacted = revisions.compact(read_raw(spark, data_dir, dataset))
+        raw = read_raw(spark, data_dir, dataset)
+        compacted = in_bounded_tasks(revisions.compact(raw), raw.count())
         return target.replace(HISTORY, f"{dataset.name}_compacted", compacted).drop("raw_data")
 
     return for_each_source(spark, store)

@@ -78,3 +78,7 @@ def widest_stage(spark, inputs, settings, monkeypatch) -> Callable[[str], tuple[
 
 def test_snapshots_are_compared_by_more_tasks_as_they_grow(widest_stage):
     assert widest_stage("snapshot_diff") == (21, 20)
+
+
+def test_raw_tables_are_compacted_by_more_tasks_as_they_grow(widest_stage):
+    assert widest_stage("raw_compaction") == (21, 20)
