@@ -10,8 +10,10 @@ from bassin.datasets import DATASETS, OFFERS, Dataset
 from bassin.ingestion.files import ParsedFiles
 from bassin.operators.frames import with_column_once
 from bassin.operators.joins import broadcast_if_small
+from bassin.session import tuned
 from bassin.storage.filesystem import is_folder
 from bassin.storage.folder import Folder
+from bassin.storage.parquet import LARGE_ROWS
 from bassin.storage.partitioned import PartitionedTable
 from bassin.storage.warehouse import RAW, STAGING, Warehouse
 from bassin.vocabulary import TOTAL
@@ -47,7 +49,7 @@ class JsonLinesExport:
 
             for dataset in DATASETS:
                 Folder(root).create(f"{incoming}/ndjson/{dataset.name}")
-            contents.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+            tuned(contents, LARGE_ROWS).mapInArrow(write, "path string").write.format("noop").mode("append").save()
             if is_folder(self._warehouse.spark, self.location):
                 Folder(root).move("ndjson", f"superseded/ndjson-before-{incoming}")
             Folder(root).move(f"{incoming}/ndjson", "ndjson")

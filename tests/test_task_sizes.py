@@ -14,7 +14,7 @@ from bassin.ingestion.landed import FileTable
 from bassin.operators import parallelism
 from bassin.session import sibling
 from bassin.sources.tables import read_table
-from tests.support import offer
+from tests.support import LANDED, as_text, offer, rows
 
 
 def batches_read(table: DataFrame) -> int:
@@ -82,3 +82,21 @@ def test_snapshots_are_compared_by_more_tasks_as_they_grow(widest_stage):
 
 def test_raw_tables_are_compacted_by_more_tasks_as_they_grow(widest_stage):
     assert widest_stage("raw_compaction") == (21, 20)
+
+
+def test_the_export_hands_python_a_few_megabytes_at_a_time(spark, inputs, monkeypatch):
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 6 << 20:
+            raise ValueError(f"a batch has {batch.nbytes} bytes")
+        return batch
+
+    def watched(contents, step, schema):
+        return map_in_arrow(contents, lambda batches: step(map(small, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    text = as_text({"filler": "x" * 600_000})
+    inputs.add("landed_files", [(number, f"raw/offers/current/{number}.json", LANDED, text) for number in range(32)])
+    assert rows(all_jobs()["ndjson_export"](spark, inputs.dir), "line_count", "field_count") == [(1, 1)] * 32
