@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bassin.datasets import BENEFITS, DATASETS, OFFERS, POPULATION, Dataset
 from bassin.models.on_demand import Models
 from bassin.operators.frames import shared, union_labelled
-from bassin.operators.parallelism import concurrently
+from bassin.operators.parallelism import concurrently, materialize_bounded
 from bassin.quality import checks, drift, freshness, profiling, reconciliation, suite
 from bassin.quality.quarantine import triage
 from bassin.sources.snapshots import raw_records
@@ -135,7 +135,12 @@ def territory_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_audit_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Draw a few raw records from every loaded file, by a rule that an auditor can apply again."""
-    return for_each_source(spark, lambda dataset: profiling.audit_sample(read_raw(spark, data_dir, dataset), size))
+
+    def draw(dataset: Dataset) -> DataFrame:
+        raw = read_raw(spark, data_dir, dataset)
+        return materialize_bounded(profiling.audit_sample(raw, size), raw.count())
+
+    return for_each_source(spark, draw)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

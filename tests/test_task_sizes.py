@@ -100,3 +100,7 @@ def test_the_export_hands_python_a_few_megabytes_at_a_time(spark, inputs, monkey
     text = as_text({"filler": "x" * 600_000})
     inputs.add("landed_files", [(number, f"raw/offers/current/{number}.json", LANDED, text) for number in range(32)])
     assert rows(all_jobs()["ndjson_export"](spark, inputs.dir), "line_count", "field_count") == [(1, 1)] * 32
+
+
+def test_the_audit_sample_is_drawn_by_more_tasks_as_the_tables_grow(widest_stage):
+    assert widest_stage("raw_audit_sample") == (21, 10)
