@@ -81,6 +81,11 @@ class Models:
             raw = mentioning(raw, values)
         return stage(raw, dataset.only(*columns))
 
+    def row_count(self, dataset: Dataset) -> int:
+        """The number of a source's staged rows, found without parsing any."""
+        stored = self._stored.get(dataset.staging_model)
+        return (self._records(dataset) if stored is None else stored).count()
+
     def collected_offers(self, *columns: str) -> DataFrame:
         """The staged offers that were collected and have a job type of their own, with at least these columns."""
         offers = self.staged(OFFERS, *columns, *OFFER_COUNT_COLUMNS, needs=[[COLLECTED_OFFERS]])

@@ -113,7 +113,8 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_offer_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find offer figures that were loaded more than once, and by how much they inflate the sums."""
-    return reconciliation.duplicate_offer_cells(Models.over(spark, data_dir).offer_figures)
+    models = Models.over(spark, data_dir)
+    return materialize_bounded(reconciliation.duplicate_offer_cells(models.offer_figures), models.row_count(OFFERS))
 
 
 def offers_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

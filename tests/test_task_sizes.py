@@ -104,3 +104,7 @@ def test_the_export_hands_python_a_few_megabytes_at_a_time(spark, inputs, monkey
 
 def test_the_audit_sample_is_drawn_by_more_tasks_as_the_tables_grow(widest_stage):
     assert widest_stage("raw_audit_sample") == (21, 10)
+
+
+def test_duplicate_cells_are_sought_by_more_tasks_as_the_offers_grow(widest_stage):
+    assert widest_stage("duplicate_offer_cells") == (21, 20)
