@@ -5,10 +5,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bassin.datasets import BENEFITS, OFFERS
+from bassin.datasets import BENEFITS, JOBSEEKERS, OFFERS
 from bassin.learning import adjusted_series, alert_risk, forecast, spending, typology
 from bassin.models.marts import rate_panel
 from bassin.models.on_demand import Models
+from bassin.operators.parallelism import in_bounded_tasks
+from bassin.session import handed_to
 from bassin.vocabulary import ALERT_THRESHOLD, OFFER_CELL, SPENDING_FIGURES, TERRITORY_MONTH
 
 
@@ -41,4 +43,5 @@ def official_seasonal_adjustment(spark: SparkSession, data_dir: str, holidays: S
     """Take season and working days out of every job-seeker and offer series, beside the published adjusted figure."""
     models = Models.over(spark, data_dir)
     offers = models.staged(OFFERS, *OFFER_CELL, OFFERS.measure, "type_de_donnees")
-    return adjusted_series.adjust(models.stg_jobseekers, offers, holidays)
+    jobseekers = in_bounded_tasks(models.stg_jobseekers, models.row_count(JOBSEEKERS) + models.row_count(OFFERS))
+    return handed_to(spark, adjusted_series.adjust(jobseekers, handed_to(jobseekers.sparkSession, offers), holidays))

@@ -108,3 +108,7 @@ def test_the_audit_sample_is_drawn_by_more_tasks_as_the_tables_grow(widest_stage
 
 def test_duplicate_cells_are_sought_by_more_tasks_as_the_offers_grow(widest_stage):
     assert widest_stage("duplicate_offer_cells") == (21, 20)
+
+
+def test_series_are_gathered_and_fitted_by_more_tasks_as_they_multiply(widest_stage):
+    assert widest_stage("official_seasonal_adjustment") == (21, 20)
