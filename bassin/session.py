@@ -1,11 +1,12 @@
 """The Spark settings that suit these jobs. Results do not depend on any of them, and no job leaves one changed."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 from uuid import uuid4
 
 from pyspark import RDD
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -87,5 +88,7 @@ def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) ->
     session = spark.newSession()
     RDD.toDF = to_frame
     for setting, value in settings - session.conf.getAll.items():
-        session.conf.set(setting, value)
+        # A session that was joined again also lists settings that are fixed for the whole application.
+        with suppress(AnalysisException):
+            session.conf.set(setting, value)
     return session

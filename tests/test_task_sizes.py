@@ -40,12 +40,13 @@ def test_pages_and_files_are_read_and_stored_a_few_at_a_time(spark, inputs, sett
 
 
 def test_a_sibling_session_follows_its_origin_and_leaves_it_alone(spark, settings):
+    owner = spark.sparkContext.emptyRDD().toDF("x int").sparkSession
     for zone in ("Asia/Tokyo", "Europe/Paris"):
         settings({"spark.sql.session.timeZone": zone})
         before, own = spark.conf.getAll, {"spark.sql.shuffle.partitions": "3"}
         assert sibling(spark, own).conf.getAll == before | own
         assert spark.conf.getAll == before
-    assert spark.sparkContext.emptyRDD().toDF("x int").sparkSession is spark
+    assert spark.sparkContext.emptyRDD().toDF("x int").sparkSession is owner
 
 
 def test_raw_records_are_scanned_in_small_splits_however_few_the_cores(spark, inputs, settings):
