@@ -11,8 +11,9 @@ leading bits, so that all events of a context meet in one bucket.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,6 @@ STEP = 1 / 14
 # Distinct events in order, and how often each occurs.
 Tally = tuple[np.ndarray, np.ndarray]
 
-# Gives all events of a slice of texts, a bounded number at a time.
-EventsOf = Callable[[pa.Array], Iterable[np.ndarray]]
-
 # There is a bucket for about so many bytes of training text, which bounds the counts that a task holds.
 _BUCKET_BYTES, _LEAST_BUCKET_BITS = 4 << 20, 10
 
@@ -41,24 +39,22 @@ _CHUNK_BYTES = 8 << 20
 # Texts whose row numbers differ only in so many low bits are scored by one task.
 _GROUP_BITS = 11
 
+# So many events are worked on at a time, which keeps the working arrays in the processor's cache.
+PIECE_SIZE = 24 << 10
+
 _CONTEXTS_PER_ROW = 128
 _NOTHING = np.empty(0, np.uint64), np.empty(0, np.int64)
 
 
-@dataclass(frozen=True)
-class Evidence:
-    """What a task knows. `frequent` is (slot, 2): an event and its evidence. `rare` events are in order."""
+class SliceEvents(Protocol):
+    """`events` has every event of some texts at least once, and `tallies` add up to how often each occurs."""
+
+    events: list[np.ndarray]
+
+    def tallies(self) -> Iterable[Tally]: ...
 
-    frequent: np.ndarray
-    rare: np.ndarray
-    rare_evidence: np.ndarray
 
-    def of(self, events: np.ndarray) -> np.ndarray:
-        tags, found = self.frequent.take(_slots(events, len(self.frequent)), axis=0).T
-        missed = np.flatnonzero(tags != events)
-        missed = missed[events[missed].argsort()]
-        found[missed] = self.rare_evidence[self.rare.searchsorted(events[missed])]
-        return found
+EventsOf = Callable[[pa.Array], SliceEvents]
 
 
 @dataclass(frozen=True)
@@ -91,8 +87,9 @@ class ContextCounts:
     def map_texts(
         self, texts: DataFrame, events_of: EventsOf, step: Callable[..., pa.RecordBatch], schema: str
     ) -> DataFrame:
-        """The results of `step(rows, texts, evidence)` for slices of stored `texts`, with a `row` and a `text`.
+        """The results of `step(rows, events, evidence)` for slices of stored `texts`, with a `row` and a `text`.
 
+        The step gets what `events_of` made of the slice. The evidence of each event is written over that event.
         The rows must have been numbered in the order in which they were stored. A slice asks for its
         rare events in the name of its first row, so sorting puts the answers just before its texts.
         """
@@ -107,6 +104,11 @@ class ContextCounts:
         return met.mapInArrow(partial(_with_evidence, events_of, self.frequent, step), schema)
 
 
+def cache_pieces(*arrays: np.ndarray) -> list[np.ndarray]:
+    """Views that cut the arrays into pieces small enough for the processor's cache."""
+    return [each[start : start + PIECE_SIZE] for each in arrays for start in range(0, len(each), PIECE_SIZE)]
+
+
 def _slots(events: np.ndarray, n_slots: int) -> np.ndarray:
     slots = events >> 65 - n_slots.bit_length()
     slots ^= events & 255
@@ -156,7 +158,7 @@ def _summed(tallies: Iterable[Tally]) -> Tally:
 def _count(events_of: EventsOf, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], _CHUNK_BYTES):
-            events, counts = _summed(np.unique(some, return_counts=True) for some in events_of(batch["text"][part]))
+            events, counts = _summed(events_of(batch["text"][part]).tallies())
             yield _by_bucket(bits, events, counts=counts)
 
 
@@ -191,9 +193,10 @@ def _evidence(tally: Tally, asked: np.ndarray) -> np.ndarray:
     return evidence.view(np.uint64).ravel()
 
 
-def _rare(events: Iterable[np.ndarray], tags: np.ndarray) -> np.ndarray:
+def _rare(events: list[np.ndarray], tags: np.ndarray) -> np.ndarray:
     """The distinct events that are not broadcast, in order."""
-    return distinct(np.concatenate([some.compress(tags.take(_slots(some, len(tags))) != some) for some in events]))
+    missed = [some.compress(tags.take(_slots(some, len(tags)), mode="clip") != some) for some in cache_pieces(*events)]
+    return distinct(np.concatenate(missed))
 
 
 def _ask(
@@ -206,7 +209,7 @@ def _ask(
         for start, stop in pairwise([*starts.tolist(), len(rows)]):
             texts = batch["text"][start:stop]
             for part in slices(texts, _CHUNK_BYTES):
-                rare, row = _rare(events_of(texts[part]), tags), rows[start + part.start]
+                rare, row = _rare(events_of(texts[part]).events, tags), rows[start + part.start]
                 # A slice that needs nothing asks an empty question, whose answer still shows where it begins.
                 asked = _by_bucket(bits, rare) if len(rare) else _packed(np.array([~row]), np.array([0]), events=rare)
                 yield asked.append_column("row", pa.array(np.full(len(asked), row)))
@@ -226,18 +229,37 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield questions.select(["row", "bucket"]).append_column("evidence", evidence)
 
 
+def _into_evidence(events: list[np.ndarray], frequent: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:
+    """Overwrite each event by its evidence. `answers` has that of the distinct rare events, in order."""
+    pieces, places, missed = cache_pieces(*events), [], []
+    for some in pieces:
+        tags, found = frequent.take(_slots(some, len(frequent)), axis=0, mode="clip").T
+        places.append(np.flatnonzero(tags != some))
+        missed.append(some[places[-1]])
+        some[:] = found
+    missed = np.concatenate(missed)
+    order = missed.argsort()
+    starts = np.flatnonzero(run_starts(missed[order]))
+    if len(starts) != len(answers):
+        raise ValueError("the texts changed between two readings; they must be stored")
+    missed[order] = answers.repeat(np.diff(starts, append=len(missed)))
+    for some, own, start in zip(pieces, places, accumulate(map(len, places), initial=0)):
+        some[own] = missed[start : start + len(own)]
+    return events
+
+
 def _with_evidence(
     events_of: EventsOf, frequent: Broadcast, step: Callable[..., pa.RecordBatch], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The rare events are worked out again, since they would take several times the disk of their answers."""
     # NumPy puts a copy of its own in huge pages, which speeds up look-ups all over the table.
-    table, tags = frequent.value.copy(), frequent.value[:, 0].copy()
+    table = frequent.value.copy()
     for is_text, run in _runs(batches, "is_text"):
         part = pa.concat_batches(list(run))
         if not is_text:
             answers = _unpacked(part, "evidence")
             continue
-        rare = _rare(events_of(part["text"]), tags)
-        if len(rare) != len(answers):
-            raise ValueError("the texts changed between two readings; they must be stored")
-        yield step(part["row"], part["text"], Evidence(table, rare, answers))
+        found = events_of(part["text"])
+        yield step(part["row"], found, _into_evidence(found.events, table, answers))
+        # Two slices would otherwise be held at once.
+        del found

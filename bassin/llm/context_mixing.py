@@ -7,10 +7,10 @@ Weights and map learn while a text is read, always from bytes that have been sco
 start afresh for each text, so a score depends on nothing but the text and the corpus counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, pairwise
+from functools import cache, partial
+from itertools import compress, pairwise
 from math import log, log10
 
 import numpy as np
@@ -20,8 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bassin.llm.batches import flat_bytes, odd_constants, offsets_of, text_of
-from bassin.llm.context_counts import STEP, ContextCounts, Evidence
+from bassin.llm.batches import flat_bytes, odd_constants, offsets_of, run_starts, text_of
+from bassin.llm.context_counts import PIECE_SIZE, STEP, ContextCounts, Tally, cache_pieces
 from bassin.llm.steps import numbered, stored
 from bassin.operators.frames import unused_name
 from bassin.operators.joins import lookup
@@ -43,11 +43,14 @@ _SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(n
 # Mixed log-odds stay within this limit.
 _LIMIT = 12
 
-# So many texts are read side by side, which keeps the working arrays in the processor's cache.
-_LANES = 24
+# So many texts are read side by side: fewer take more calls, and more crowd the processor's cache.
+_LANES = 48
 
-# Contexts are hashed and looked up for so many updates at a time, and counted for so many such stretches.
-_STEPS_PER_STRETCH, _STRETCHES_PER_TALLY = 12, 16
+# Log-odds are gathered for so many updates at a time.
+_STEPS_PER_STRETCH = 12
+
+# A slice has 2**this slots in which to recognise the grams that it has met. No result depends on their number.
+_GRAM_SLOT_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -89,13 +92,13 @@ class ContextMixer:
         A repeated row counts each time. A context that no text has gives every bit even odds.
         """
         texts = docs.select(text_of(text).alias("text"))
-        return cls(ContextCounts.count(texts, partial(_events, settings), 1 << settings.table_bits), settings)
+        return cls(ContextCounts.count(texts, partial(_Slice, settings), 1 << settings.table_bits), settings)
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add or replace `n_bytes`, `bits`, `bits_per_byte` and `score`, the log10 probability of the text.
 
         All four include the end mark, which is all there is to a null or empty text. Equal texts get
-        equal results. A text of any length is read one block at a time.
+        equal results. No text is cut: a task holds the contexts of whole texts, and mixes them a block at a time.
         """
         row = unused_name(docs, "row")
         docs = numbered(docs, row)
@@ -105,96 +108,165 @@ class ContextMixer:
         """Give `rows` the columns of `score` for `docs`, which were `numbered` in the column `row` that both have."""
         texts = docs.select(F.col(row).alias("row"), text_of(text).alias("text"))
         schema = ", ".join(f"{name} {kind}" for name, kind in {"row": "bigint", **_MEASURES}.items())
-        events_of, measure = partial(_events, self.settings), partial(_measure, self.settings)
+        events_of, measure = partial(_Slice, self.settings), partial(_measure, self.settings)
         scores = stored(self.evidence.map_texts(texts, events_of, measure, schema))
         return lookup(rows.drop(*_MEASURES), scores.withColumnRenamed("row", row).hint("merge"), [row], "left")
 
 
-def _measure(settings: MixingSettings, rows: pa.Array, texts: pa.Array, evidence: Evidence) -> pa.RecordBatch:
-    bits = np.zeros(len(texts))
-    for lanes, stretches in _side_by_side(texts, settings):
-        bits[lanes] = _code_lengths(stretches, len(lanes), evidence, settings)
-    n_bytes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    return pa.record_batch([rows, n_bytes, bits, bits / n_bytes, -log10(2) * bits], ["row", *_MEASURES])
+class _Slice:
+    """The events of several texts by predictor. Their bytes and end marks form one ragged array, with `offsets`.
 
+    A *gram* is a byte with the longest context that fits beside it in 64 bits. It settles the events of
+    all orders up to that length, so those predictors have an event for each listed gram, and `codes` gives
+    the gram of each byte. Only the other predictors have an event for each byte to count and to look up.
+    """
 
-class _Stretch:
-    """The next blocks of several texts, as arrays of (block, byte). Bytes after an end mark are not `real`.
+    def __init__(self, settings: MixingSettings, texts: pa.Array):
+        data, real, self.offsets = _marked(texts)
+        self.values, self.depths = data[_HISTORY:][real], _word_depths(data)[real]
+        self.by_gram = [*(order < _HISTORY for order in settings.orders), False]
+        reach = max(compress(settings.orders, self.by_gram), default=0)
+        in_reach, n_bytes = np.uint64(2**64 - 2 ** (64 - 8 * reach)), len(self.values)
 
-    Each of the `steps` is a run of blocks, one for each lane that has not ended. A window is a block
-    with the bytes before it.
+        grams, part = _Grams(n_bytes), slice(0, 0)
+        self.codes = np.empty(n_bytes, np.uint32)
+        self.events = [np.empty(0 if by_gram else n_bytes, np.uint64) for by_gram in self.by_gram]
+        # The eight bytes before each byte as one number, in which the latest byte is the highest.
+        histories = np.ndarray(len(real), "<u8", data, strides=1)
+        for history, is_real in zip(cache_pieces(histories), cache_pieces(real)):
+            history = history.copy()[is_real]
+            part = slice(part.stop, part.stop + len(history))
+            values = self.values[part].astype(np.uint64)
+            self.codes[part] = grams.codes_of(history & in_reach | values)
+            for which, order in enumerate((*settings.orders, self.depths[part] + 1)):
+                if not self.by_gram[which]:
+                    self.events[which][part] = _hashed(history, order, values, which)
+        self.n_grams, listed = grams.count, grams.listed[: grams.count]
+        for which, order in compress(enumerate(settings.orders), self.by_gram):
+            self.events[which] = _hashed(listed, order, listed & 255, which)
+
+    def tallies(self) -> Iterator[Tally]:
+        """The tally of each predictor. Events are sorted in place, so the slice can no longer be scored."""
+        repeats = np.zeros(self.n_grams, np.int64)
+        for codes in cache_pieces(self.codes):
+            np.add.at(repeats, codes, 1)
+        for events, by_gram in zip(self.events, self.by_gram):
+            weights = repeats[events.argsort()] if by_gram else None
+            events.sort()
+            starts = np.flatnonzero(run_starts(events))
+            yield events[starts], np.add.reduceat(weights, starts) if by_gram else np.diff(starts, append=len(events))
+
+
+class _Grams:
+    """A list of grams, in which common ones come early. A gram's code is its place in the list.
+
+    A slot keeps the code of the first gram to find it free. A gram without a slot is listed each time it occurs.
     """
 
-    def __init__(self, windows: np.ndarray, real: np.ndarray, steps: list[slice]):
-        self.values, self.real, self.steps = windows[:, _HISTORY:].astype(np.int64), real, steps
-        self.depths = _word_depths(windows)[:, _HISTORY - 1 : -1]
-        # The eight bytes before each byte as one number, in which the latest byte is the highest.
-        self._history = np.ndarray(real.shape, "<u8", windows, strides=windows.strides).copy()
-
-    def events(self, settings: MixingSettings) -> Iterator[np.ndarray]:
-        """For each predictor in turn, the hashed context and the value of every real byte as one number."""
-        history, values = self._history[self.real], self.values[self.real].view(np.uint64)
-        for order, multiplier in zip((*settings.orders, self.depths[self.real] + 1), _MULTIPLIERS):
-            events = history >> 8 * (_HISTORY - order)
-            # Zero would have the same hash in all predictors.
-            events += 1
-            events *= multiplier
-            events &= ~np.uint64(255)
-            events |= values
-            yield events
-
-
-def _side_by_side(texts: pa.Array, settings: MixingSettings) -> Iterator[tuple[np.ndarray, Iterator[_Stretch]]]:
-    """Groups of texts of similar length, longest first, each with its successive stretches."""
-    size = settings.update_every
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    lengths = np.diff(offsets) + 1
-    gap = np.full(_HISTORY + size, _END, np.uint8)
-    leading = sliding_window_view(np.arange(2 * size) < size, size)[::-1]
+    def __init__(self, capacity: int):
+        self.listed, self.count = np.empty(capacity, np.uint64), 0
+        self._codes = np.zeros(1 << _GRAM_SLOT_BITS, np.uint32)
+
+    def codes_of(self, grams: np.ndarray) -> np.ndarray:
+        slots = (grams * _MULTIPLIERS[0] >> 64 - _GRAM_SLOT_BITS).view(np.int64)
+        codes = self._codes.take(slots, mode="clip")
+        new = np.flatnonzero(self.listed.take(codes, mode="clip") != grams) if self.count else np.arange(len(grams))
+        settling, first, self.count = new[codes[new] == 0], self.count, self.count + len(new)
+        self.listed[first : self.count], codes[new] = grams[new], np.arange(first, self.count, dtype=np.uint32)
+        self._codes[slots[settling]] = codes[settling]
+        return codes
+
+
+def _hashed(history: np.ndarray, order: int | np.ndarray, values: np.ndarray, predictor: int) -> np.ndarray:
+    """The events of a predictor: the hash of the latest `order` bytes of each history, and the value that follows."""
+    events = history >> np.uint64(8 * (_HISTORY - order))
+    # Zero would have the same hash in all predictors.
+    events += 1
+    events *= _MULTIPLIERS[predictor]
+    events &= ~np.uint64(255)
+    events |= values
+    return events
+
+
+def _marked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in lower case, each between a history and an end mark.
 
-    def stretches(lanes: np.ndarray) -> Iterator[_Stretch]:
-        spaced = [part for lane in lanes for part in (data[offsets[lane] : offsets[lane + 1]], gap)]
-        windows = sliding_window_view(np.concatenate([gap[:_HISTORY], *spaced]), _HISTORY + size)
-        strides = lengths[lanes] - 1 + len(gap)
-        starts = np.cumsum(strides) - strides
-        for first in range(0, lengths[lanes[0]], size * _STEPS_PER_STRETCH):
-            done = first + size * np.arange(_STEPS_PER_STRETCH)[:, None]
-            left = lengths[lanes] - done
-            is_open = left > 0
-            steps = [slice(*ends) for ends in pairwise(offsets_of(is_open.sum(axis=1)).tolist()) if ends[0] < ends[1]]
-            yield _Stretch(windows[(starts + done)[is_open]], leading[np.minimum(left[is_open], size)], steps)
-
-    longest_first = np.argsort(-lengths)
-    for first in range(0, len(texts), _LANES):
+    Also which bytes after the first history are *real*, that is predicted, and the offsets of the texts among those.
+    """
+    before, after, between = (pa.scalar(bytes([_END]) * size, pa.large_binary()) for size in (_HISTORY, 1, 0))
+    lowered = pc.ascii_lower(texts).cast(pa.large_binary())
+    data, offsets = flat_bytes(pc.binary_join_element_wise(before, lowered, after, between))
+    real = np.ones(len(data), bool)
+    real[offsets[:-1, None] + np.arange(_HISTORY)] = False
+    return data, real[_HISTORY:], offsets - _HISTORY * np.arange(len(offsets))
+
+
+def _word_depths(data: np.ndarray) -> np.ndarray:
+    """How many bytes of a word, up to seven, end before each byte after the first history."""
+    found, size = [], 8 * PIECE_SIZE
+    for start in range(_HISTORY, len(data), size):
+        window = data[start - _HISTORY : start + size]
+        depths = ((window > 0x20) & (window != _END)).view(np.uint8)
+        # Each step doubles how far back the depth is known.
+        for reach in (1, 2, 4):
+            depths[reach:] += (depths[reach:] == reach).view(np.uint8) * depths[:-reach]
+        found.append((depths - (depths >> 3))[_HISTORY - 1 : -1])
+    return np.concatenate(found)
+
+
+def _measure(settings: MixingSettings, rows: pa.Array, texts: _Slice, evidence: list[np.ndarray]) -> pa.RecordBatch:
+    """Texts of similar length are read side by side, longest first."""
+    n_bytes = np.diff(texts.offsets)
+    bits, longest_first, workspace = np.zeros(len(n_bytes)), np.argsort(-n_bytes), _workspace(settings)
+    for first in range(0, len(bits), _LANES):
         lanes = longest_first[first : first + _LANES]
-        yield lanes, stretches(lanes)
+        stretches = _stretches(texts, evidence, lanes, settings.update_every)
+        bits[lanes] = _code_lengths(stretches, len(lanes), settings, workspace)
+    return pa.record_batch([rows, n_bytes, bits, bits / n_bytes, -log10(2) * bits], ["row", *_MEASURES])
 
 
-def _word_depths(windows: np.ndarray) -> np.ndarray:
-    """How many bytes of a word end at each place, up to seven. Each step doubles how far back that is known."""
-    depths = ((windows > 0x20) & (windows != _END)).view(np.uint8).ravel()
-    for reach in (1, 2, 4):
-        depths[reach:] += (depths[reach:] == reach).view(np.uint8) * depths[:-reach]
-    return (depths - (depths >> 3)).reshape(windows.shape)
+@dataclass(frozen=True)
+class _Stretch:
+    """The next blocks of several texts, as arrays of (block, byte); `log_odds` is (predictor, block, byte, bit).
 
+    Each of the `steps` is a run of blocks, one for each lane that has not ended. What follows an end
+    mark is not `real` and may be anything, since nothing is scored after it.
+    """
 
-def _events(settings: MixingSettings, texts: pa.Array) -> Iterator[np.ndarray]:
-    """All events of the texts, for one predictor and several stretches at a time."""
-    stretches = (stretch for _, group in _side_by_side(texts, settings) for stretch in group)
-    for parts in batched((stretch.events(settings) for stretch in stretches), _STRETCHES_PER_TALLY):
-        yield from map(np.concatenate, zip(*parts))
+    values: np.ndarray
+    gates: np.ndarray
+    log_odds: np.ndarray
+    real: np.ndarray
+    steps: list[slice]
 
 
-def _looked_up(stretch: _Stretch, evidence: Evidence, settings: MixingSettings) -> np.ndarray:
-    """The stored log-odds of a stretch, as (predictor, block, byte, bit)."""
-    packed = np.zeros((settings.n_predictors, *stretch.values.shape), np.uint64)
-    for found, events in zip(packed, stretch.events(settings)):
-        found[stretch.real] = evidence.of(events)
-    return packed.view(np.int8).reshape(*packed.shape, 8)
+def _stretches(texts: _Slice, evidence: list[np.ndarray], lanes: np.ndarray, size: int) -> Iterator[_Stretch]:
+    starts, stops = texts.offsets[lanes], texts.offsets[lanes + 1]
+    leading = sliding_window_view(np.arange(2 * size) < size, size)[::-1]
+    for first in range(0, stops[0] - starts[0], size * _STEPS_PER_STRETCH):
+        blocks = starts + first + size * np.arange(_STEPS_PER_STRETCH)[:, None]
+        is_open = blocks < stops
+        steps = [slice(*ends) for ends in pairwise(offsets_of(is_open.sum(axis=1)).tolist()) if ends[0] < ends[1]]
+        blocks, real = blocks[is_open], leading[np.minimum((stops - blocks)[is_open], size)]
+        codes, values, depths = (_blocks(each, blocks, size) for each in (texts.codes, texts.values, texts.depths))
+        codes, packed = codes.astype(np.intp), np.empty((len(evidence), *real.shape), np.uint64)
+        for found, own, by_gram in zip(packed, evidence, texts.by_gram):
+            if by_gram:
+                own.take(codes, mode="clip", out=found)
+            else:
+                found[:] = _blocks(own, blocks, size)
+        yield _Stretch(values, _GATE_BY_DEPTH.take(depths), packed[..., None].view(np.int8), real, steps)
+
+
+def _blocks(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The `size` values from each start on. Where they run out, the last is repeated."""
+    if starts.max() + size > len(values):
+        return values.take(starts[:, None] + np.arange(size), mode="clip")
+    return np.ndarray((len(values) - size + 1, size), values.dtype, values, strides=values.strides * 2)[starts]
 
 
 def _code_lengths(
-    stretches: Iterator[_Stretch], n_lanes: int, evidence: Evidence, settings: MixingSettings
+    stretches: Iterator[_Stretch], n_lanes: int, settings: MixingSettings, workspace: Callable
 ) -> np.ndarray:
     """The bits that each lane's text takes. All log-odds are those in favour of the bit that really comes.
 
@@ -202,22 +274,30 @@ def _code_lengths(
     """
     n_predictors = settings.n_predictors
     weights = np.full((n_predictors, n_lanes, _GATES, 8), 1.1 / n_predictors * STEP, np.float32)
-    first_gates, gate_numbers = np.arange(n_lanes)[:, None] * _GATES, np.arange(_GATES, dtype=np.uint8)[:, None]
+    weight_sets = weights.reshape(n_predictors, -1, 8)
+    first_gates, gate_numbers = np.arange(n_lanes)[:, None] * _GATES, np.arange(_GATES, dtype=np.uint8)[:, None, None]
     refinement, nats = _AdaptiveMap(n_lanes, settings), np.zeros(n_lanes)
+    # NumPy compares with an array several times faster than it clips.
+    lowest, highest = (np.full((settings.update_every, 8), limit, np.float32) for limit in (-_LIMIT, _LIMIT))
     spans = _opening_spans(settings.update_every)
     for stretch in stretches:
-        log_odds, gates = _looked_up(stretch, evidence, settings), _GATE_BY_DEPTH.take(stretch.depths)
         for step in stretch.steps:
             for span in spans:
-                inputs, active = log_odds[:, step, span].astype(np.float32), step.stop - step.start
-                mixed = _mixed(inputs, weights, first_gates[:active] + gates[step, span])
-
-                chances = refinement.predict_and_learn(mixed, _SIGNS.take(stretch.values[step, span], axis=0))
-                chances[~stretch.real[step, span]] = 1
+                gates, real, active = stretch.gates[step, span], stretch.real[step, span], step.stop - step.start
+                inputs, mixed, signs, work, spare = workspace(gates.shape)
+                inputs[:] = stretch.log_odds[:, step, span]
+                _mix(inputs, weight_sets, first_gates[:active] + gates, mixed, work)
+                np.maximum(np.minimum(mixed, highest[span], out=mixed), lowest[span], out=mixed)
+
+                _SIGNS.take(stretch.values[step, span], axis=0, mode="clip", out=signs)
+                chances = refinement.predict_and_learn(mixed, signs, work, spare)
+                # The last lane has the shortest text.
+                if not real[-1, -1]:
+                    chances[~real] = 1
                 nats[:active] -= np.log(chances, out=chances).sum(axis=(1, 2))
 
-                inputs *= _chance_against(np.exp(mixed, out=mixed))
-                is_chosen = (gates[step, None, span] == gate_numbers).astype(np.float32)
+                inputs *= _chance_against(np.exp(mixed, out=mixed), mixed)
+                is_chosen = (gates == gate_numbers).astype(np.float32).swapaxes(0, 1)
                 weights[:, :active] += settings.mixer_rate * STEP**2 * (is_chosen @ inputs)
             spans = [slice(None)]
     return nats / log(2)
@@ -228,18 +308,29 @@ def _opening_spans(size: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *(1 << power for power in range((size - 1).bit_length())), size])]
 
 
-def _mixed(inputs: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The sum of the predictors' log-odds, under the set of weights that is `chosen` for each byte."""
-    mixed = np.zeros(inputs.shape[1:], np.float32)
-    for own_inputs, own_weights in zip(inputs, weights):
-        terms = own_weights.reshape(-1, 8).take(chosen, axis=0)
-        mixed += np.multiply(terms, own_inputs, out=terms)
-    return mixed.clip(-_LIMIT, _LIMIT, out=mixed)
+def _workspace(settings: MixingSettings) -> Callable:
+    """Gives the working arrays for a shape (lane, byte): the inputs and four more, always in the same memory."""
+    n_arrays = settings.n_predictors + 4
+    # Unlike NumPy's memory, Arrow's starts at a cache line, which speeds up vector arithmetic.
+    memory = pa.allocate_buffer(n_arrays * _LANES * settings.update_every * 8 * np.float32().nbytes)
+
+    @cache
+    def arrays(shape: tuple[int, int]) -> tuple[np.ndarray, ...]:
+        floats = np.ndarray((n_arrays, *shape, 8), np.float32, memory)
+        return floats[:-4], *floats[-4:]
+
+    return arrays
+
+
+def _mix(inputs: np.ndarray, weights: np.ndarray, chosen: np.ndarray, mixed: np.ndarray, work: np.ndarray) -> None:
+    """Put in `mixed` the sum of the predictors' log-odds, under the set of weights that is `chosen` for each byte."""
+    np.multiply(weights[0].take(chosen, axis=0, mode="clip", out=mixed), inputs[0], out=mixed)
+    for which in range(1, len(inputs)):
+        mixed += np.multiply(weights[which].take(chosen, axis=0, mode="clip", out=work), inputs[which], out=work)
 
 
-def _chance_against(odds: np.ndarray) -> np.ndarray:
-    total = odds + 1
-    return np.divide(1, total, out=total)
+def _chance_against(odds: np.ndarray, out: np.ndarray) -> np.ndarray:
+    return np.divide(1, np.add(odds, 1, out=out), out=out)
 
 
 class _AdaptiveMap:
@@ -252,15 +343,17 @@ class _AdaptiveMap:
         self._errors = np.zeros(n_lanes * 8 * width, np.float32)
         self._rate = settings.refinement_rate
 
-    def predict_and_learn(self, mixed: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    def predict_and_learn(
+        self, mixed: np.ndarray, signs: np.ndarray, work: np.ndarray, spare: np.ndarray
+    ) -> np.ndarray:
         """The refined probability of each bit of a block, by the map as it was before the block."""
-        work = mixed * signs
+        np.multiply(mixed, signs, out=work)
         centres = self._centres[: len(mixed), : mixed.shape[1]]
         entries = np.add(np.rint(work, out=work), centres, out=work).astype(np.intp)
         (self._errors * self._rate).take(entries, mode="wrap", out=work)
         work *= signs
         odds = np.exp(np.add(work, mixed, out=work), out=work)
-        misses = _chance_against(odds)
+        misses = _chance_against(odds, spare)
         odds *= misses
         misses *= signs
         np.add.at(self._errors, entries.ravel(), misses.ravel())

@@ -42,7 +42,9 @@ class UnigramModel:
         """Count the tokens of all rows for which `is_training` is true. A repeated row counts each time."""
         texts = docs.select(text_of(text).alias("text"), is_training.eqNullSafe(True).alias("is_training"))
         partial_counts = texts.mapInArrow(_count_tokens, "token string, count bigint, uses bigint")
-        totals = partial_counts.groupBy("token").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+        # Each slice is summed already, so summing again before the shuffle would cost more than it spares.
+        by_token = partial_counts.repartition("token").groupBy("token")
+        totals = by_token.agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
         vocabulary = stored(totals)
         sums = vocabulary.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
         return cls(vocabulary, *(total or 0 for total in sums), smoothing)
@@ -64,7 +66,8 @@ class UnigramModel:
         rare = started.select(F.col(row).alias("row"), F.explode(f"{scores}.rare").alias("token"))
         count, rest = F.zeroifnull("count"), unused_name(started, "rest")
         sums = F.struct(F.count_if(count > 0).alias("n_known"), F.sum(F.log10(count + self.smoothing)).alias("logs"))
-        rare_scores = lookup(rare, self.vocabulary.select("token", "count"), ["token"], "left")
+        # No token is null, and Spark sorts a plain key far faster than the struct that `lookup` joins on.
+        rare_scores = rare.join(self.vocabulary.select("token", "count"), "token", "left")
         finished = lookup(started, rare_scores.groupBy(F.col("row").alias(row)).agg(sums.alias(rest)), [row], "left")
         finished = mixer.with_scores(finished.drop(text), started, row, text) if mixer else finished
 

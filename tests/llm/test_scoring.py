@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
 from math import exp, log, log2, log10
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from bassin.llm import context_counts, context_mixing
 from bassin.llm.context_mixing import ContextMixer, MixingSettings
 from bassin.llm.unigram import UnigramModel
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_columns_named, words
@@ -65,6 +68,54 @@ def test_contexts_keep_their_own_counts_however_few_are_broadcast(spark, setting
     assert scored == pytest.approx({text: bit_by_bit(training, text, mixing) for text in texts}, rel=1e-4)
 
 
+@pytest.mark.parametrize("orders", [(), (7, 8, 1)])
+def test_contexts_of_any_length_equal_the_model_played_bit_by_bit(spark, orders):
+    mixing = MixingSettings(orders=orders, table_bits=8)
+    training = ["\0" * 9, "", *(prose(seed, 60) for seed in range(4))]
+    texts = ["", "\0" * 5, training[2], prose("held out", 40)]
+    mixer = ContextMixer.fit(documents(spark, training), mixing)
+    scored = dict(rows(mixer.score(documents(spark, texts).coalesce(1)), "text", "bits"))
+    assert scored == pytest.approx({text: bit_by_bit(training, text, mixing) for text in texts}, rel=1e-4)
+
+
+def test_counts_stay_exact_where_grams_share_slots_and_texts_span_pieces(monkeypatch):
+    mixing = MixingSettings()
+    texts = ["", "\0" * 9, "Antidisestablishment é", *(prose(seed % 3, 60) for seed in range(4))]
+    whole = [dict(zip(*tally)) for tally in context_mixing._Slice(mixing, pa.array(texts)).tallies()]
+    monkeypatch.setattr(context_mixing, "_GRAM_SLOT_BITS", 4)
+    monkeypatch.setattr(context_mixing, "PIECE_SIZE", 5)
+    monkeypatch.setattr(context_counts, "PIECE_SIZE", 5)
+    assert [dict(zip(*tally)) for tally in context_mixing._Slice(mixing, pa.array(texts)).tallies()] == whole
+    bits = [step for text in texts for step in bits_with_contexts(text, mixing.orders)]
+    for which, counts in enumerate(whole):
+        expected = Counter((contexts[which], bit) for bit, place, _, contexts in bits if place == 7)
+        assert sorted(counts.values()) == sorted(expected.values())
+
+
+def test_a_recurring_context_is_not_looked_up_again_for_every_byte(spark, monkeypatch):
+    looked_up, slots = [], context_counts._slots
+
+    def counted_slots(events, n_slots):
+        looked_up.append(len(events))
+        return slots(events, n_slots)
+
+    def flagged(batches, name, value):
+        return [batch.append_column(name, pa.array([value] * len(batch))) for batch in batches]
+
+    def map_texts_in_this_process(texts, events_of, step, schema):
+        batches, frequent = texts.toArrow().to_batches(), SimpleNamespace(value=np.zeros((256, 2), np.uint64))
+        answers = context_counts._answer(flagged(context_counts._ask(events_of, frequent, 4, batches), "asks", True))
+        met = flagged(answers, "is_text", False) + flagged(batches, "is_text", True)
+        scores = context_counts._with_evidence(events_of, frequent, step, met)
+        return spark.createDataFrame(pa.Table.from_batches(scores))
+
+    monkeypatch.setattr(context_counts, "_slots", counted_slots)
+    untrained = ContextMixer(SimpleNamespace(map_texts=map_texts_in_this_process), MixingSettings(refinement_rate=0))
+    scored = untrained.score(documents(spark, [prose("long", 80_000)])).first()
+    assert scored.bits == pytest.approx(8 * scored.n_bytes)
+    assert sum(looked_up) < 3 * scored.n_bytes
+
+
 @pytest.fixture(scope="module")
 def mixer(spark) -> ContextMixer:
     return ContextMixer.fit(documents(spark, [None, "", *(prose(seed, 400) for seed in range(50))]))
